@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.metrics import error_metrics
 from tickloom.operators.frames import local_frame
-from tickloom.operators.ridge import LinearModel, moments_by
+from tickloom.operators.logistic import fit_logistic, probability
+from tickloom.operators.ridge import moments_by
 from tickloom.operators.splits import time_split
 from tickloom.plans.features.definitions import TARGET
 from tickloom.plans.features.examples import MODEL_INPUTS
@@ -81,30 +80,14 @@ def select_forward(
     return local_frame(examples.sparkSession, steps, _SELECTION_REPORT)
 
 
-def fit_direction(train: DataFrame) -> LinearModel | None:
-    """Fit the log-odds of ``went_up`` with a penalty of half the squared weights; None unless both outcomes occur."""
-    by_outcome = moments_by(train, DIRECTION_INPUTS, "went_up")
-    if len(by_outcome) < 2:
-        return None
-    moments = by_outcome[False] + by_outcome[True]
-    means, scales = moments.scaler(DIRECTION_INPUTS)
-    standardised = ((F.col(name) - mean) / scale for name, mean, scale in zip(DIRECTION_INPUTS, means, scales))
-    vectors = train.select(array_to_vector(F.array(*standardised)).alias("features"), F.col("went_up").cast("double"))
-    # Spark minimises the mean loss, so the penalty on the summed loss is divided by the number of examples.
-    learner = LogisticRegression(labelCol="went_up", regParam=1 / moments.count, standardization=False, tol=1e-14)
-    fitted = learner.fit(vectors)
-    return LinearModel(list(DIRECTION_INPUTS), means, scales, fitted.coefficients.toArray().tolist(), fitted.intercept)
-
-
 def train_direction_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Fit the direction model, save it under ``direction_models``, and return its verdicts on the held-out hours."""
     examples = hourly_examples(spark, data_dir).withColumn("went_up", F.col(TARGET) > 0)
-    model = fit_direction(examples.where(~F.col("is_test")))
+    model = fit_logistic(examples.where(~F.col("is_test")), DIRECTION_INPUTS, "went_up")
     if model is None:
         return local_frame(spark, [], _DIRECTION_REPORT)
     save_bundle(Workspace(spark, model_dir).folder / "direction_models", model, "direction_logistic", "went_up", {})
-    p_up = 1 / (1 + F.exp(-model.predict()))
-    return examples.where("is_test").withColumn("p_up", p_up).select(*_DIRECTION_REPORT.names)
+    return examples.where("is_test").withColumn("p_up", probability(model.predict())).select(*_DIRECTION_REPORT.names)
 
 
 def sentiment_added_value(spark: SparkSession, data_dir: str) -> DataFrame:

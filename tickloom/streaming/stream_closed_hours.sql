@@ -1,4 +1,5 @@
 -- uses: stream_hourly_prices
--- Holds when no tick arrives behind the watermark, as when all ticks come in one batch.
+-- For ticks that all come in one batch. The watermark starts at 1970, so earlier hours are already behind it.
 FROM stream_hourly_prices
-WHERE ts_utc + INTERVAL 1 HOUR <= (SELECT max(tick_ts) FROM stream_hourly_prices) - INTERVAL 2 HOURS
+WHERE epoch(ts_utc) >= 0
+  AND ts_utc + INTERVAL 1 HOUR <= (SELECT max(tick_ts) FROM stream_hourly_prices) - INTERVAL 2 HOURS
