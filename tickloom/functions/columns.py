@@ -26,3 +26,12 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly ``value`` once per row, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
+
+
+def settled(value: Column) -> Column:
+    """A top-level column that later filters read instead of computing it again.
+
+    The optimizer copies a plain expression into every filter that it pushes down; it can't push
+    one through a generator.
+    """
+    return F.explode(F.array(value))

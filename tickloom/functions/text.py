@@ -13,15 +13,21 @@ GENERAL = "ALL"
 # The code points with the Unicode property White_Space.
 _SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
+# A run of white space other than one plain space, which is left alone.
+_UNTIDY_SPACE = r"(?U)\s(?:\s+|(?<! ))"
+
 
 def squeeze(text: ColumnOrName) -> Column:
     """Turn each run of Unicode white space into one space and trim the ends; null becomes ``''``."""
-    return F.coalesce(F.trim(F.regexp_replace(text, r"(?U)\s{2,}|[\s&&[^ ]]", " ")), F.lit(""))
+    return F.coalesce(F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " ")), F.lit(""))
 
 
 def symbol(text: ColumnOrName) -> Column:
     """An asset symbol or news tag, trimmed and upper-cased; null stays null."""
-    return F.upper(F.btrim(text, F.lit("".join(map(chr, _SPACES)))))
+    text = as_column(text)
+    # Trimming by a list of characters is slow, and needless if both ends are printable ASCII.
+    tight = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.upper(F.when(tight, text).otherwise(F.btrim(text, F.lit("".join(map(chr, _SPACES))))))
 
 
 def is_asset(tidy_symbol: ColumnOrName) -> Column:

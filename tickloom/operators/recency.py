@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import add_hours
-from tickloom.operators.skew import Lookup
+from tickloom.operators.skew import HotKeys, Lookup, hot_among
+from tickloom.sources.scratch import materialize
 
 DEFAULT_WINDOW_HOURS = 72
 MIN_WINDOW_HOURS = 24
@@ -21,11 +22,16 @@ def check_window(hours: int) -> int:
 
 
 class RecentWindow:
-    """For every asset of ``rows``, the stretch that begins ``hours`` before its newest ``ts_utc``."""
+    """For every asset of ``rows``, the stretch that begins ``hours`` before its newest ``ts_utc``; found in one scan."""
 
     def __init__(self, rows: DataFrame, hours: int) -> None:
         opens = add_hours(F.max("ts_utc"), -check_window(hours))
-        self._opens = Lookup(rows.groupBy("crypto").agg(opens.alias("_opens")), ["crypto"])
+        self._assets = materialize(rows.groupBy("crypto").agg(opens.alias("_opens"), F.count("*").alias("count")))
+        self._opens = Lookup(self._assets.drop("count"), ["crypto"])
+
+    def hot(self) -> HotKeys:
+        """The assets that have too many ``rows`` for one task."""
+        return hot_among(self._assets, "crypto")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows at or after the start of their asset's window; older ones never reach a later shuffle."""

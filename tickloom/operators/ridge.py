@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -108,30 +107,35 @@ class Moments:
         return [self.columns.index(name) for name in names]
 
 
-def _pairs(size: int) -> list[tuple[int, int]]:
-    return list(combinations_with_replacement(range(size), 2))
+def _moment_table(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """Per key, the array ``stats``: for each column its ``n``, ``mean``, ``low``, ``high`` and row of covariances.
 
-
-def _moment_aggregates(columns: Sequence[str]) -> list[Column]:
-    """``n``, then ``avg_i``, ``min_i``, ``max_i`` and ``cov_i_j`` (i <= j) by place in ``columns``."""
-    singles = [f"{kind}({name}) AS {kind}_{i}" for kind in ("avg", "min", "max") for i, name in enumerate(columns)]
-    products = [f"covar_pop({columns[i]}, {columns[j]}) AS cov_{i}_{j}" for i, j in _pairs(len(columns))]
-    return [F.expr(text) for text in ("count(*) AS n", *singles, *products)]
+    The matrix is aggregated line by line because whole-stage code generation gives up on an
+    aggregate with as many buffers as the whole matrix needs.
+    """
+    covariances = ", ".join(f"covar_pop(value, {name})" for name in columns)
+    line = (
+        "struct(place, count(*) AS n, avg(value) AS mean, min(value) AS low, max(value) AS high, "
+        f"array({covariances}) AS covariances) AS line"
+    )
+    return (
+        rows.select(key, *columns, F.posexplode(F.array(*columns)).alias("place", "value"))
+        .groupBy(key, "place")
+        .agg(F.expr(line))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list("line")).alias("stats"))
+    )
 
 
 def moments_by(rows: DataFrame, columns: Sequence[str], group: ColumnOrName) -> dict[object, Moments]:
     """The moments of ``columns`` for each of a few groups, such as folds or days, in one pass."""
-    size = len(columns)
 
-    def unpack(row: Row) -> Moments:
-        mean, low, high = (np.array([row[f"{kind}_{i}"] for i in range(size)]) for kind in ("avg", "min", "max"))
-        scatter = np.empty((size, size))
-        for i, j in _pairs(size):
-            scatter[i, j] = scatter[j, i] = row[f"cov_{i}_{j}"] * row["n"]
-        return Moments(list(columns), row["n"], mean, low, high, scatter)
+    def unpack(stats: list[Row]) -> Moments:
+        _, counts, mean, low, high, covariances = (np.array(values) for values in zip(*stats))
+        return Moments(list(columns), int(counts[0]), mean, low, high, covariances * counts[0])
 
-    grouped = rows.groupBy(as_column(group).alias("group")).agg(*_moment_aggregates(columns))
-    return {row["group"]: unpack(row) for row in grouped.collect()}
+    table = _moment_table(rows.withColumn("_group", as_column(group)), columns, "_group")
+    return {key: unpack(stats) for key, stats in table.collect()}
 
 
 def ridge_per_key(
@@ -144,24 +148,21 @@ def ridge_per_key(
     """
     size = len(inputs)
     places = range(size)
-    varies = [f"min_{i} < max_{i} AND cov_{i}_{i} > 0" for i in places]
-    means = [f"IF({varies[i]}, avg_{i}, min_{i})" for i in places]
-    scales = [f"IF({varies[i]}, sqrt(cov_{i}_{i}), 1)" for i in places]
-    unit = [*(f"IF({varies[i]}, 1 / sqrt(cov_{i}_{i}), 0)" for i in places), "1"]
-    equations = [
-        f"n * cov_{min(i, j)}_{max(i, j)} * {unit[i]} * {unit[j]} + {alpha if i == j else 0}D AS a_{i}_{j}"
+    varies = "s.low < s.high AND s.covariances[s.place] > 0"
+    scaler = _moment_table(rows, [*inputs, target], key).selectExpr(
+        "*",
+        "stats[0].n AS n_train",
+        f"stats[{size}].mean AS intercept",
+        f"transform(slice(stats, 1, {size}), s -> IF({varies}, s.mean, s.low)) AS means",
+        f"transform(slice(stats, 1, {size}), s -> IF({varies}, sqrt(s.covariances[s.place]), 1)) AS scales",
+        f"transform(stats, s -> IF(s.place = {size}, 1, IF({varies}, 1 / sqrt(s.covariances[s.place]), 0))) AS unit",
+    )
+    equations = (
+        f"n_train * stats[{i}].covariances[{j}] * unit[{i}] * unit[{j}] + {alpha if i == j else 0}D AS a_{i}_{j}"
         for i in places
         for j in range(size + 1)
-    ]
-    moments = rows.groupBy(key).agg(*_moment_aggregates([*inputs, target]))
-    system = moments.selectExpr(
-        key,
-        "n AS n_train",
-        f"array({', '.join(means)}) AS means",
-        f"array({', '.join(scales)}) AS scales",
-        f"avg_{size} AS intercept",
-        *equations,
     )
+    system = scaler.selectExpr("*", *equations)
     kept = [key, "n_train", "means", "scales", "intercept"]
     for pivot in places:
         system = system.selectExpr(*kept, *_eliminate(pivot, size))

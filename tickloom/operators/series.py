@@ -1,8 +1,8 @@
 """Row-based windows over tick series, exact even when one asset is too large for one task.
 
-A series has at most one row per ``crypto`` and ``ts_utc``. An ordinary asset is one window
-partition. A hot asset is cut, at minute boundaries, into slices of about ``spark.tickloom.sliceRows``
-rows. Only its per-minute row counts ever meet in one task, and the calendar bounds those.
+An ordinary asset is one window partition. A hot asset is cut, at minute boundaries, into slices of
+about ``spark.tickloom.sliceRows`` rows. Only its per-minute row counts ever meet in one task, and the
+calendar bounds those.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import minute_no
+from tickloom.operators.frames import union_all
 from tickloom.operators.skew import HotKeys
 from tickloom.session import slice_rows
 
@@ -20,69 +21,87 @@ WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
 def in_time_order() -> WindowSpec:
-    """One asset's rows, oldest first. Use it directly only on series that the calendar bounds, such as hourly ones."""
+    """One asset's rows, oldest first. Use it only on series that the calendar bounds, such as hourly ones."""
     return Window.partitionBy("crypto").orderBy("ts_utc")
 
 
-def scan_series(series: DataFrame, step: WindowStep, hot: HotKeys, before: int = 0, after: int = 0) -> DataFrame:
-    """Run ``step(rows, window)``, which adds columns that look ``before`` rows back and ``after`` rows ahead.
+def scan_series(ticks: DataFrame, step: WindowStep, hot: HotKeys, before: int = 0, after: int = 0) -> DataFrame:
+    """Keep the highest ``seq`` per ``crypto`` and ``ts_utc``, and run ``step(rows, window)`` over each series.
 
-    Each slice of a hot asset also gets copies of the neighbouring minutes that its edge rows look
-    into. The copies are dropped afterwards, so the result is that of one window per asset.
+    ``step`` adds columns that look at most ``before`` rows back and ``after`` rows ahead. Ordinary
+    assets need one shuffle and one sort for all of it. Each slice of a hot asset also gets copies of
+    the neighbouring minutes that its edge rows look into; the copies are dropped afterwards.
     """
-    if not hot:
-        return step(series, in_time_order())
-    end = F.col("_start") + F.col("_rows")
-    readers = F.collect_set("_home").over(_by_minute().rowsBetween(-after, 0))
-    if before:
-        readers = F.array_union(readers, F.sequence(_slice_at(series, end), _slice_at(series, end + before - 1)))
-    layout = _minute_layout(series, hot).select("crypto", "_minute", "_home", readers.alias("_readers"))
-    placed = _place(series, layout).withColumn("_slice", F.explode_outer("_readers")).drop("_readers")
-    scanned = step(placed, Window.partitionBy("crypto", "_slice").orderBy("ts_utc"))
-    return scanned.where(F.col("_slice").eqNullSafe(F.col("_home"))).drop("_slice", "_home")
+    parts = ["crypto"]
+    if hot:
+        is_hot = hot.covers("crypto")
+        ticks = union_all(ticks.where(~is_hot), _overlapping_slices(ticks.where(is_hot), before, after))
+        parts.append("_slice")
+    part = Window.partitionBy(*parts)
+    superseded = F.lead("ts_utc").over(part.orderBy("ts_utc", "seq")).eqNullSafe(F.col("ts_utc"))
+    series = ticks.withColumn("_superseded", superseded).where(~F.col("_superseded")).drop("_superseded")
+    scanned = step(series, part.orderBy("ts_utc"))
+    return scanned.where(F.col("_slice").eqNullSafe(F.col("_home"))).drop("_slice", "_home") if hot else scanned
 
 
 def number_series(series: DataFrame, hot: HotKeys) -> DataFrame:
     """Add ``row_no``, a row's place in its asset's series from 1, and ``series_rows``, that series' length."""
     whole = Window.partitionBy("crypto")
+    plain = {"row_no": F.row_number().over(in_time_order()).cast("long"), "series_rows": F.count("*").over(whole)}
     if not hot:
-        return series.withColumns(
-            {"row_no": F.row_number().over(in_time_order()).cast("long"), "series_rows": F.count("*").over(whole)}
-        )
+        return series.withColumns(plain)
     part = Window.partitionBy("crypto", "_home")
-    layout = _minute_layout(series, hot).select(
+    crowded = series.where(hot.covers("crypto"))
+    layout = _minute_layout(crowded).select(
         "crypto",
         "_minute",
         "_home",
         F.min("_start").over(part).alias("_offset"),
-        F.sum("_rows").over(whole).alias("_total"),
+        F.sum("_rows").over(whole).alias("series_rows"),
+    )
+    row_no = F.col("_offset") + F.row_number().over(part.orderBy("ts_utc"))
+    sliced = _place(crowded, layout).withColumn("row_no", row_no).drop("_home", "_offset")
+    return union_all(series.where(~hot.covers("crypto")).withColumns(plain), sliced)
+
+
+def _overlapping_slices(ticks: DataFrame, before: int, after: int) -> DataFrame:
+    """One copy of each distinct tick per ``_slice`` that reads it; ``_home`` is the slice that reports it.
+
+    Repeats are merged first, within each input partition, so a flood of copies never reaches a slice.
+    """
+    values = [name for name in ticks.columns if name not in ("crypto", "ts_utc")]
+    series = ticks.groupBy("crypto", "ts_utc").agg(*(F.max_by(name, "seq").alias(name) for name in values))
+    # A minute is read by the later minutes that begin fewer than ``before`` rows after it ends.
+    end = F.sum("_distinct").over(_by_minute())
+    reach = Window.partitionBy("crypto").orderBy("_end").rangeBetween(0, before - 1)
+    readers = F.collect_set("_home").over(_by_minute().rowsBetween(-after, 0))
+    if before:
+        readers = F.array_union(readers, F.collect_set("_next_home").over(reach))
+    layout = (
+        _minute_layout(ticks)
+        .withColumns({"_end": end, "_next_home": F.lead("_home").over(_by_minute())})
+        .select("crypto", "_minute", "_home", readers.alias("_readers"))
     )
-    numbers = {
-        "row_no": F.coalesce("_offset", F.lit(0)) + F.row_number().over(part.orderBy("ts_utc")),
-        "series_rows": F.coalesce("_total", F.count("*").over(part)),
-    }
-    return _place(series, layout).withColumns(numbers).drop("_home", "_offset", "_total")
+    return _place(series, layout).withColumn("_slice", F.explode("_readers")).drop("_readers")
 
 
 def _by_minute() -> WindowSpec:
     return Window.partitionBy("crypto").orderBy("_minute")
 
 
-def _slice_at(series: DataFrame, position: Column) -> Column:
-    return F.floor(position / slice_rows(series.sparkSession))
-
+def _minute_layout(ticks: DataFrame) -> DataFrame:
+    """For each minute of each asset: its row count, the rows before it and the slice it belongs to.
 
-def _minute_layout(series: DataFrame, hot: HotKeys) -> DataFrame:
-    """For each minute of a hot asset: its row count, the rows before it and the slice it belongs to."""
+    ``_distinct`` is a lower bound on its distinct times, from a 64-bit map of their hashes. That is
+    enough to size the overlaps, and unlike an exact count it needs no shuffle of the ticks.
+    """
     return (
-        series.where(hot.covers("crypto"))
-        .groupBy("crypto", minute_no("ts_utc").alias("_minute"))
-        .agg(F.count("*").alias("_rows"))
+        ticks.groupBy("crypto", minute_no("ts_utc").alias("_minute"))
+        .agg(F.count("*").alias("_rows"), F.expr("bit_count(bit_or(shiftleft(1L, hash(ts_utc))))").alias("_distinct"))
         .withColumn("_start", F.sum("_rows").over(_by_minute()) - F.col("_rows"))
-        .withColumn("_home", _slice_at(series, F.col("_start")))
+        .withColumn("_home", F.floor(F.col("_start") / slice_rows(ticks.sparkSession)))
     )
 
 
 def _place(series: DataFrame, layout: DataFrame) -> DataFrame:
-    """Give each row its minute's layout; rows of ordinary assets get nulls."""
-    return series.withColumn("_minute", minute_no("ts_utc")).join(layout, ["crypto", "_minute"], "left").drop("_minute")
+    return series.withColumn("_minute", minute_no("ts_utc")).join(layout, ["crypto", "_minute"]).drop("_minute")

@@ -33,14 +33,18 @@ class HotKeys:
 
 def hot_keys(rows: DataFrame, key: ColumnOrName = "crypto") -> HotKeys:
     """Count the rows per key, which scans one column, and return the keys above the slice size."""
+    return hot_among(rows.groupBy(as_column(key).alias("key")).count(), "key")
+
+
+def hot_among(counts: DataFrame, key: str) -> HotKeys:
+    """The non-null keys whose ``count`` is above the slice size."""
     found = (
-        rows.groupBy(as_column(key).alias("key"))
-        .count()
-        .where(F.col("count") > slice_rows(rows.sparkSession))
+        counts.where(F.col(key).isNotNull() & (F.col("count") > slice_rows(counts.sparkSession)))
+        .select(key, "count")
         .orderBy(F.desc("count"))
         .take(MAX_LISTED_KEYS + 1)
     )
-    return HotKeys(tuple(row["key"] for row in found), found[0]["count"] if found else 0)
+    return HotKeys(tuple(row[key] for row in found), found[0]["count"] if found else 0)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from tickloom.functions.metrics import error_metrics
 from tickloom.functions.numbers import share
 from tickloom.functions.times import utc_date
 from tickloom.plans.evaluation.outcomes import asset_predictions, evaluated, judge, prediction_outcomes
-from tickloom.plans.market.prices import QUANTILE_ACCURACY, asset_ticks, distinct_prices, hot_assets
+from tickloom.plans.market.prices import QUANTILE_ACCURACY, asset_ticks, hot_assets
 from tickloom.plans.market.recent import volatility_history
 from tickloom.plans.models.predictions import last_logged
 from tickloom.sources.tables import load
@@ -41,7 +41,7 @@ def forecast_error_bands_approx(spark: SparkSession, data_dir: str) -> DataFrame
 def signal_strength_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether signals labelled stronger were right more often, each labelled with the volatility known at its time."""
     ticks = load(spark, data_dir, "market_ticks")
-    market = volatility_history(distinct_prices(asset_ticks(ticks)), hot_assets(ticks))
+    market = volatility_history(asset_ticks(ticks), hot_assets(ticks))
     signals = evaluated(judge(last_logged(asset_predictions(load(spark, data_dir, "prediction_log"))), market))
     return signals.groupBy(
         "model_name", direction("yhat").alias("direction"), strength("yhat", "recent_vol").alias("strength")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import same_direction
 from tickloom.operators.recency import DEFAULT_WINDOW_HOURS, RecentWindow
-from tickloom.plans.market.prices import asset_ticks, distinct_prices, hot_assets, next_returns, of_assets
+from tickloom.plans.market.prices import asset_ticks, hot_assets, next_returns, of_assets
 from tickloom.plans.models.predictions import last_logged
 from tickloom.session import run_together
 from tickloom.sources.tables import load
@@ -32,7 +32,7 @@ def evaluated(outcomes: DataFrame) -> DataFrame:
 
 def all_outcomes(log: DataFrame, ticks: DataFrame) -> DataFrame:
     """The outcome of the last version of every logged prediction."""
-    actuals = next_returns(distinct_prices(asset_ticks(ticks)), hot_assets(ticks))
+    actuals = next_returns(asset_ticks(ticks), hot_assets(ticks))
     return judge(last_logged(asset_predictions(log)), actuals)
 
 
@@ -43,7 +43,7 @@ def recent_outcomes(log: DataFrame, ticks: DataFrame, hours: int = DEFAULT_WINDO
     """
     logged = asset_predictions(log)
     window, hot = run_together(log.sparkSession, lambda: RecentWindow(logged, hours), lambda: hot_assets(ticks))
-    return judge(last_logged(window.keep(logged)), next_returns(distinct_prices(window.keep(asset_ticks(ticks))), hot))
+    return judge(last_logged(window.keep(logged)), next_returns(window.keep(asset_ticks(ticks)), hot))
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

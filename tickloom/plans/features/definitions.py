@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.across import mean_of, scatter_of
 from tickloom.functions.columns import let
 from tickloom.functions.numbers import relative_change
 
@@ -24,16 +25,43 @@ TARGET = "return_1h_ahead"
 
 
 def with_features(prices: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add every feature to a price series. They share one sort, and those that aren't selected are never computed."""
-
-    def trailing(aggregate, column: str, rows: int) -> Column:
-        frame = window.rowsBetween(1 - rows, 0)
-        return F.when(F.count(column).over(frame) == rows, aggregate(column).over(frame))
-
-    returns = {name: relative_change("price_usd", F.lag("price_usd", rows).over(window)) for name, rows in RETURNS.items()}
-    means = {name: trailing(F.avg, "price_usd", rows) for name, rows in MEAN_PRICES.items()}
-    volatilities = {name: trailing(F.stddev_samp, "return_1h", rows) for name, rows in VOLATILITIES.items()}
-    return prices.withColumns(returns).withColumns(means | volatilities)
+    """Add every feature to a price series. They share one sort, and those that aren't selected are never computed.
+
+    Spark adds up a sliding frame afresh for every row. Lags are several times cheaper, so the 6-row
+    figures are formed from lagged prices, and the 24-row figures from four lagged 6-row blocks.
+    """
+    price = ["price_usd", *(f"_price_{back}" for back in range(1, 7))]
+    change = ["return_1h", *(f"_return_{back}" for back in range(1, 6))]
+    blocks = {name: [name, *(f"_{name}_{back}" for back in (6, 12, 18))] for name in ("ma_6", "_drift", "_scatter")}
+
+    def lagged(names: list[str], stride: int) -> dict[str, Column]:
+        return {name: F.lag(names[0], n * stride).over(window) for n, name in enumerate(names) if n}
+
+    # The scatter of 24 returns is that within the four blocks plus that between their means.
+    scatter_24 = f"{' + '.join(blocks['_scatter'])} + 6 * {scatter_of(blocks['_drift'])}"
+    return (
+        prices.withColumns(lagged(price, 1) | lagged(["price_usd", "_price_24"], 24))
+        .selectExpr("*", *(f"try_divide({price[n]}, {price[n + 1]}) - 1 AS {name}" for n, name in enumerate(change)))
+        .selectExpr(
+            *prices.columns,
+            "return_1h",
+            "try_divide(price_usd, _price_24) - 1 AS return_24h",
+            f"{mean_of(price[:3])} AS ma_3",
+            f"{mean_of(price[:6])} AS ma_6",
+            f"{mean_of(change)} AS _drift",
+            f"{scatter_of(change)} AS _scatter",
+        )
+        .withColumns({name: lag for names in blocks.values() for name, lag in lagged(names, 6).items()})
+        .selectExpr(
+            *prices.columns,
+            *RETURNS,
+            "ma_3",
+            "ma_6",
+            f"{mean_of(blocks['ma_6'])} AS ma_24",
+            "sqrt(_scatter / 5) AS vol_6",
+            f"sqrt(({scatter_24}) / 23) AS vol_24",
+        )
+    )
 
 
 def feature_of_newest(name: str, prices: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.series import scan_series
 from tickloom.operators.skew import hot_keys
 from tickloom.plans.features.definitions import TARGET, VOLATILITIES, with_features
-from tickloom.plans.market.prices import distinct_prices, is_priced
+from tickloom.plans.market.prices import priced_ticks
 from tickloom.sources.tables import load
 
 # The return model's inputs. They need only seven prices, so a new installation can train early.
@@ -22,8 +22,7 @@ def training_examples(ticks: DataFrame) -> DataFrame:
         ahead = {TARGET: F.lead("return_1h").over(window), "target_ts": F.lead("ts_utc").over(window)}
         return with_features(prices, window).withColumns(ahead)
 
-    prices = distinct_prices(ticks.where(is_priced()))
-    labelled = scan_series(prices, label, hot_keys(ticks), before=VOLATILITIES["vol_6"], after=1)
+    labelled = scan_series(priced_ticks(ticks), label, hot_keys(ticks), before=VOLATILITIES["vol_6"], after=1)
     return labelled.select("crypto", "ts_utc", *MODEL_INPUTS, TARGET, "target_ts").dropna()
 
 

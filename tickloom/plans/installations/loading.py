@@ -14,7 +14,7 @@ from tickloom.functions.times import parse_time
 from tickloom.operators.ranking import first_per_key
 from tickloom.schemas import DOUBLE, MARKET_ROW, NEWS_ITEM, PREDICTION, TIME
 from tickloom.sources.csv_text import csv_records, record_count
-from tickloom.sources.tables import load
+from tickloom.sources.tables import load_texts
 
 MARKET_FILES = ("market_history.csv", "market_latest.csv")
 PREDICTION_FILES = ("predictions_history.csv", "predictions_latest.csv")
@@ -65,15 +65,15 @@ def news_records(files: DataFrame) -> DataFrame:
 
 def market_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market CSV files of mixed dialects and column sets as one typed table."""
-    return market_records(load(spark, data_dir, "live_files"))
+    return market_records(load_texts(spark, data_dir, "live_files"))
 
 
 def prediction_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each installation's predictions under the standard column names."""
-    records = prediction_records(load(spark, data_dir, "live_files"))
+    records = prediction_records(load_texts(spark, data_dir, "live_files"))
     return records.select("folder", "record_no", "file_name", *PREDICTION.names)
 
 
 def news_csv_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """News CSV files whose columns go by different names, in the one news schema."""
-    return news_records(load(spark, data_dir, "live_files")).drop("file_name")
+    return news_records(load_texts(spark, data_dir, "live_files")).drop("file_name")

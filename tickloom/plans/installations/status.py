@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.json_values import as_type, parse_object, untyped_fields
 from tickloom.sources.csv_text import record_count
-from tickloom.sources.tables import load
+from tickloom.sources.tables import load, load_texts
 
 STATUS_FILE = "status.json"
 
@@ -76,4 +76,4 @@ def status_badges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every installation's time of last update and row counts, from its status file or else from its files."""
-    return folder_summaries(load(spark, data_dir, "live_files"))
+    return folder_summaries(load_texts(spark, data_dir, "live_files"))

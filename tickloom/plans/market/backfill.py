@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import relative_change
 from tickloom.functions.times import floor_hour
-from tickloom.operators.ranking import last_per_key
+from tickloom.operators.frames import union_all
+from tickloom.operators.ranking import first_per_key, last_per_key
 from tickloom.plans.market.prices import hourly_closes
 from tickloom.plans.market.quarantine import bad_charts, set_aside
 from tickloom.schemas import BOOLEAN, DOUBLE, MARKET_ROW, TEXT, TIME, record
@@ -69,7 +70,8 @@ def repair_gaps(spark: SparkSession, input_dir: str, output_dir: str) -> DataFra
     """
 
     def insert_missing(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        return stored.unionByName(offered.join(stored, _HOUR, "left_anti").withColumn("backfilled", F.lit(True)))
+        candidates = union_all(stored, offered.withColumns({"backfilled": F.lit(True), "offered": F.lit(True)}))
+        return first_per_key(candidates, _HOUR, [F.asc_nulls_first("offered")])
 
     table = hourly_history(Workspace(spark, output_dir))
     charted = chart_history(load(spark, input_dir, "chart_payloads"), load(spark, input_dir, "assets"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import settled
 from tickloom.functions.numbers import finite_columns, is_finite, relative_change
 from tickloom.functions.text import is_asset, symbol
 from tickloom.functions.times import floor_hour
@@ -29,12 +30,17 @@ def is_priced() -> Column:
 
 def of_assets(rows: DataFrame) -> DataFrame:
     """Trim and upper-case ``crypto`` and keep the rows where it names an asset."""
-    return rows.withColumn("crypto", symbol("crypto")).where(is_asset("crypto"))
+    return rows.withColumn("crypto", settled(symbol("crypto"))).where(is_asset("crypto"))
+
+
+def priced_ticks(ticks: DataFrame) -> DataFrame:
+    """The priced ticks, reduced to the four columns that make up a series."""
+    return ticks.where(is_priced()).select("crypto", "ts_utc", "price_usd", "seq")
 
 
 def asset_ticks(ticks: DataFrame) -> DataFrame:
-    """The priced ticks under tidied symbols, reduced to the four columns that reports need."""
-    return of_assets(ticks.where(is_priced()).select("crypto", "ts_utc", "price_usd", "seq"))
+    """The priced ticks of assets, under tidied symbols."""
+    return of_assets(priced_ticks(ticks))
 
 
 def hot_assets(ticks: DataFrame) -> HotKeys:
@@ -81,9 +87,9 @@ def with_next_return(prices: DataFrame, window: WindowSpec) -> DataFrame:
     )
 
 
-def next_returns(prices: DataFrame, hot: HotKeys) -> DataFrame:
-    """The distinct prices of tick series, each with the return that followed it."""
-    return scan_series(prices, with_next_return, hot, after=1)
+def next_returns(priced: DataFrame, hot: HotKeys) -> DataFrame:
+    """One price per symbol and time, the one that arrived last, with the return that followed it."""
+    return scan_series(priced, with_next_return, hot, after=1).drop("seq")
 
 
 def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +107,13 @@ def latest_market_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def realized_next_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return that really followed each price: the truth that predictions are judged by."""
     ticks = load(spark, data_dir, "market_ticks")
-    return next_returns(distinct_prices(asset_ticks(ticks)), hot_assets(ticks))
+    return next_returns(asset_ticks(ticks), hot_assets(ticks))
 
 
 def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tails of each asset's tick-to-tick returns, from mergeable quantile summaries."""
     ticks = load(spark, data_dir, "market_ticks")
-    returns = scan_series(distinct_prices(asset_ticks(ticks)), with_return, hot_assets(ticks), before=1)
+    returns = scan_series(asset_ticks(ticks), with_return, hot_assets(ticks), before=1)
     summary = (
         returns.where(F.col("return_1h").isNotNull())
         .groupBy("crypto")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import settled
 from tickloom.operators.frames import union_all
 from tickloom.sources.charts import chart_problem
 from tickloom.sources.feeds import feed_problem
@@ -20,7 +21,7 @@ def _bad(payloads: DataFrame, kind: str, landed_id: str, landed_at: str, problem
         F.col(landed_id).alias("landed_id"),
         F.col(landed_at).alias("landed_at"),
         "source",
-        problem.alias("reason"),
+        settled(problem).alias("reason"),
         "body",
     ).where(F.col("reason").isNotNull())
 

@@ -16,27 +16,22 @@ from tickloom.operators.ranking import top_per_key
 from tickloom.operators.recency import DEFAULT_WINDOW_HOURS, RecentWindow
 from tickloom.operators.series import in_time_order, scan_series
 from tickloom.operators.skew import HotKeys
-from tickloom.plans.market.prices import asset_ticks, distinct_prices, hot_assets, with_next_return, with_return
-from tickloom.session import run_together
+from tickloom.plans.market.prices import asset_ticks, distinct_prices, with_next_return, with_return
+from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import load
 
 VOLATILITY_ROWS = 12
 MIN_RETURNS = 6
 
 
-def window_prices(ticks: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
-    """The distinct prices in each asset's window."""
-    priced = asset_ticks(ticks)
-    return distinct_prices(RecentWindow(priced, hours).keep(priced))
-
-
 def headline_figures(ticks: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Per asset: newest time, price and return, recent volatility, and the size of the window.
 
     Only the last 13 prices are put in order. The window's number of returns is a plain count, since
     every non-zero price but the newest is followed by one.
     """
-    prices = window_prices(ticks, hours)
+    priced = asset_ticks(ticks)
+    prices = distinct_prices(RecentWindow(priced, hours).keep(priced))
     totals = prices.groupBy("crypto").agg(
         F.count("*").alias("window_rows"), F.count_if(F.col("price_usd") != 0).alias("non_zero")
     )
@@ -52,7 +47,7 @@ def headline_figures(ticks: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> Dat
     return figures.drop("non_zero")
 
 
-def volatility_history(prices: DataFrame, hot: HotKeys, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
+def volatility_history(priced: DataFrame, hot: HotKeys, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """For every non-zero price: the ``recent_vol`` of the window that ends with it, and the return that followed."""
     opens = add_hours("ts_utc", -hours)
     returns = [f"_return_{back}" for back in range(VOLATILITY_ROWS)]
@@ -69,9 +64,11 @@ def volatility_history(prices: DataFrame, hot: HotKeys, hours: int = DEFAULT_WIN
         enough = F.lag("ts_utc", MIN_RETURNS).over(window) >= opens
         return rows.withColumn("recent_vol", F.when(enough, F.col("recent_vol")))
 
-    gathered = scan_series(prices, gather_returns, hot, before=VOLATILITY_ROWS, after=1).where(F.col("price_usd") != 0)
-    measured = _with_deviation(gathered, returns, "recent_vol").select("crypto", "ts_utc", "actual_1h_ahead", "recent_vol")
-    return scan_series(measured, require_enough, hot, before=MIN_RETURNS)
+    gathered = scan_series(priced, gather_returns, hot, before=VOLATILITY_ROWS, after=1).where(F.col("price_usd") != 0)
+    measured = _with_deviation(gathered, returns, "recent_vol")
+    measured = measured.select("crypto", "ts_utc", "seq", "actual_1h_ahead", "recent_vol")
+    # The second scan skips the zero prices, of which any number may lie between two returns.
+    return scan_series(materialize(measured) if hot else measured, require_enough, hot, before=MIN_RETURNS).drop("seq")
 
 
 def _with_deviation(rows: DataFrame, columns: list[str], result: str) -> DataFrame:
@@ -90,9 +87,9 @@ def _with_deviation(rows: DataFrame, columns: list[str], result: str) -> DataFra
 
 def price_history_window(spark: SparkSession, data_dir: str, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Each asset's last ``hours`` of prices and observed returns: the data behind the price and return charts."""
-    ticks = load(spark, data_dir, "market_ticks")
-    prices, hot = run_together(spark, lambda: window_prices(ticks, hours), lambda: hot_assets(ticks))
-    return scan_series(prices, with_return, hot, before=1)
+    priced = asset_ticks(load(spark, data_dir, "market_ticks"))
+    window = RecentWindow(priced, hours)
+    return scan_series(window.keep(priced), with_return, window.hot(), before=1).drop("seq")
 
 
 def market_kpi_snapshot(spark: SparkSession, data_dir: str, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, let
+from tickloom.functions.columns import ColumnOrName
 from tickloom.functions.numbers import finite
+from tickloom.operators.ridge import MODEL_COLUMNS
 from tickloom.plans.features.serving import feature_history, latest_features
 from tickloom.plans.models.bundles import MAX_BUNDLES, Bundle, as_array, resolve
 from tickloom.schemas import FEATURES
@@ -31,38 +33,66 @@ def score(features: DataFrame, bundle: Bundle) -> DataFrame:
     return features.withColumns(stamped).where(F.lit(bundle.applicable))
 
 
-def _prediction_by(bundle: Column) -> Column:
-    """The prediction of a resolved bundle that is a value of the row, and so may differ from row to row."""
+def _by_feature(resolved: DataFrame) -> DataFrame:
+    """Restate each bundle over all features: ``base`` plus, per feature, ``(value - centre) * slope``.
 
-    def weighted(values: Column) -> Column:
-        terms = F.transform(
-            bundle["inputs"],
-            lambda name, i: (values[name] - bundle["means"][i]) / bundle["scales"][i] * bundle["weights"][i],
-        )
-        return F.aggregate(terms, bundle["intercept"], lambda so_far, term: so_far + term)
+    Then one expression serves every bundle, whatever inputs it lists, in whatever order and however often.
+    """
+
+    def total(term_of: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(F.transform("inputs", term_of), F.lit(0.0), lambda so_far, term: so_far + term)
+
+    def centre(feature: Column) -> Column:
+        return F.zeroifnull(F.get("means", F.array_position("inputs", feature).cast("int") - 1))
+
+    def rate(place: Column) -> Column:
+        return F.get("weights", place) / F.get("scales", place)
+
+    def slope(feature: Column) -> Column:
+        return total(lambda name, place: F.when(name == feature, rate(place)).otherwise(0.0))
 
-    return let(F.map_from_arrays(F.lit(list(FEATURES)), F.array(*map(zero_filled, FEATURES))), weighted)
+    names = F.lit(list(FEATURES))
+    restated = {
+        "base": F.col("intercept") + total(lambda name, place: (centre(name) - F.get("means", place)) * rate(place)),
+        "centres": F.transform(names, centre),
+        "slopes": F.transform(names, slope),
+    }
+    return resolved.withColumns(restated).drop("inputs", *MODEL_COLUMNS.names)
 
 
-def _score_with(features: DataFrame, bundles: Column) -> DataFrame:
-    """Score each row with those of its array of resolved ``bundles`` that can be applied."""
-    paired = features.withColumn("bundle", F.explode(F.filter(bundles, lambda bundle: bundle["applicable"])))
-    return paired.select("crypto", "ts_utc", _prediction_by(F.col("bundle")).alias("yhat"), "bundle.*")
+def _scored_by_each(features: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Each feature row scored by each applicable bundle, with the time at which the next bundle was saved."""
+    bundle = F.col("bundle")
+    terms = ((zero_filled(name) - bundle["centres"][i]) * bundle["slopes"][i] for i, name in enumerate(FEATURES))
+    return (
+        features.withColumn("saved", as_array(_by_feature(resolve(bundles))))
+        .select("*", F.posexplode("saved").alias("place", "bundle"))
+        .where(bundle["applicable"])
+        .select(
+            "crypto",
+            "ts_utc",
+            "bundle.*",
+            sum(terms, bundle["base"]).alias("yhat"),
+            F.get("saved", F.col("place") + 1)["saved_at"].alias("replaced_at"),
+        )
+    )
 
 
 def score_with_all(features: DataFrame, bundles: DataFrame) -> DataFrame:
     """One prediction per feature row and applicable bundle."""
-    return _score_with(features.withColumn("saved", as_array(resolve(bundles))), F.col("saved")).select(
+    return _scored_by_each(features, bundles).select(
         "bundle_id", "crypto", "ts_utc", "yhat", "yhat_type", "model_name", "used_fallback", "scaled"
     )
 
 
 def score_as_of(features: DataFrame, bundles: DataFrame) -> DataFrame:
     """Score each row with the bundle saved last by its time. If that one can't be applied, no older one stands in."""
-    saved_by_then = F.filter("saved", lambda bundle: bundle["saved_at"] <= F.col("ts_utc"))
-    in_force = F.array(F.try_element_at(saved_by_then, F.lit(-1)))
-    scored = _score_with(features.withColumn("saved", as_array(resolve(bundles))), in_force)
-    return scored.select("crypto", "ts_utc", "bundle_id", "yhat", "yhat_type", "model_name")
+    time, replaced_at = F.col("ts_utc"), F.col("replaced_at")
+    return (
+        _scored_by_each(features, bundles)
+        .where((F.col("saved_at") <= time) & (replaced_at.isNull() | (time < replaced_at)))
+        .select("crypto", "ts_utc", "bundle_id", "yhat", "yhat_type", "model_name")
+    )
 
 
 def inapplicable_bundles(bundles: DataFrame) -> DataFrame:

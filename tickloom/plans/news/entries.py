@@ -12,7 +12,7 @@ from tickloom.functions.times import utc_date
 from tickloom.operators.frames import union_all
 from tickloom.operators.ranking import first_per_key, top_per_key
 from tickloom.operators.skew import Lookup
-from tickloom.sources.tables import load, load_or_empty
+from tickloom.sources.tables import load, load_or_empty, load_texts
 
 POLL = ("run_ts", "source")
 ITEMS_PER_POLL = 50
@@ -70,7 +70,7 @@ def poll_counters(entries: DataFrame, history: DataFrame, limit: int = ITEMS_PER
 
 def news_entry_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed entry with normalised text, the text that is scored, and its stable id."""
-    return cleaned(load(spark, data_dir, "feed_entries")).select(
+    return cleaned(load_texts(spark, data_dir, "feed_entries")).select(
         "entry_id",
         "title",
         "link",

@@ -18,7 +18,7 @@ from tickloom.session import run_together
 from tickloom.sources.feeds import feed_items
 from tickloom.sources.published import Mark
 from tickloom.sources.scratch import materialize, scratch_folder
-from tickloom.sources.tables import load, load_or_empty
+from tickloom.sources.tables import load, load_or_empty, load_texts
 from tickloom.sources.workspace import Workspace, utc_now_text
 
 _WRITER = "feed_documents"
@@ -58,7 +58,7 @@ def ingest_feeds(
     """
     started, run_time = time.monotonic(), utc_now_text()
     workspace = Workspace(spark, output_dir)
-    feeds = load(spark, input_dir, "feed_documents")
+    feeds = load_texts(spark, input_dir, "feed_documents")
     if (ingested := workspace.news_history.position(_WRITER)) is not None:
         feeds = feeds.where(F.col("poll_id") > ingested)
     taken = materialize(feed_items(feeds).where(F.col("item_no") <= item_limit))
@@ -80,7 +80,7 @@ def ingest_feeds(
 
 def feed_document_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of the landed feeds as a flat row; ``within_limit`` marks those that an ingest run would take."""
-    items = feed_items(load(spark, data_dir, "feed_documents"))
+    items = feed_items(load_texts(spark, data_dir, "feed_documents"))
     return items.withColumn("within_limit", F.col("item_no") <= ITEMS_PER_POLL)
 
 

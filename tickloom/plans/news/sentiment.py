@@ -14,7 +14,7 @@ from tickloom.functions.text import squeeze
 from tickloom.operators.frames import local_frame
 from tickloom.operators.skew import Lookup
 from tickloom.schemas import INPUT_TABLES
-from tickloom.sources.tables import load
+from tickloom.sources.tables import load, load_texts
 
 # A sum s of valences is mapped to s / sqrt(s * s + SQUASH).
 SQUASH = 15
@@ -66,11 +66,10 @@ EMOJI = {
 }
 
 _MARKUP = r"</?[A-Za-z][^<>]*>|&#?\w+;"
-_SENTENCE_END = r"(?<=[.!?])\s+"
-_TOKEN = (
-    rf"(?i:(?:{'|'.join(idiom.replace(' ', '[ -]') for idiom in IDIOMS)})(?!\p{{L}}))"
-    r"|\p{L}+(?i:(?<=n)['’]t)?|\p{So}"
-)
+# "isn't" is read as "is nt", and "nt" as a negation.
+_CONTRACTION = r"(?i)(n)['’](t)\b"
+_SENTENCE_END = r"[.!?] "
+_TOKEN = rf"(?i:{'|'.join(idiom.replace(' ', '[ -]') for idiom in IDIOMS)})(?!\p{{L}})|\p{{L}}+|\p{{So}}"
 
 
 def entry_text() -> Column:
@@ -142,60 +141,47 @@ def rule_scores(items: DataFrame, lexicon: DataFrame) -> DataFrame:
     question marks push the total away from zero. ``positive`` and ``negative`` count the terms that
     ended up on each side.
     """
-    identity = [*_identity(items), "emphasis"]
-    sentence = Window.partitionBy(*identity, "sentence_no")
-    in_sentence = sentence.orderBy("place")
+    identity = _identity(items)
+    in_sentence = Window.partitionBy(*identity, "sentence_no").orderBy("place")
+    whole_sentence = in_sentence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    valence, place = F.col("valence"), F.col("place")
 
+    shouted = F.col("mixed_case") & F.col("token").rlike(r"\A[\p{Lu} -]{2,}\z")
     pushes = (
         F.coalesce(F.max(_push()).over(in_sentence.rangeBetween(-distance, -distance)), F.lit(0.0)) * decay
         for distance, decay in enumerate(BOOST_DECAY, start=1)
     )
-    valence = F.col("valence")
-    size = F.greatest(sum(pushes, F.abs(valence) + F.when(F.col("shouted"), CAPITALS).otherwise(0.0)), F.lit(0.0))
+    size = F.greatest(sum(pushes, F.abs(valence) + F.when(shouted, CAPITALS).otherwise(0.0)), F.lit(0.0))
     negation = F.when(_is_negated(in_sentence), NEGATION).otherwise(1.0)
-    whole_sentence = in_sentence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    turn = F.min(F.when(F.col("modifier") == "contrast", F.col("place"))).over(whole_sentence)
-    clause = F.when(F.col("place") < turn, BEFORE_CONTRAST).when(F.col("place") > turn, AFTER_CONTRAST).otherwise(1.0)
+    turn = F.min(F.when(F.col("modifier") == "contrast", place)).over(whole_sentence)
+    clause = F.when(place < turn, BEFORE_CONTRAST).when(place > turn, AFTER_CONTRAST).otherwise(1.0)
 
     total = F.round(F.sum("value"), 9)
     return (
         _known(_sentence_tokens(items), _rule_vocabulary(lexicon))
-        .repartition(*identity)
         .withColumn("value", F.signum(valence) * size * negation * clause)
         .groupBy(*identity)
         .agg(
-            _compound(total + F.signum(total) * F.col("emphasis")),
+            _compound(total + F.signum(total) * F.max("emphasis")),
             F.count_if(F.col("value") > 0).alias("positive"),
             F.count_if(F.col("value") < 0).alias("negative"),
         )
-        .drop("emphasis")
     )
 
 
 def _sentence_tokens(items: DataFrame) -> DataFrame:
     """One row per word, idiom or emoji, with its sentence, its place there and its text's punctuation ``emphasis``."""
-    text, token = F.col("text"), F.col("token")
-    questions = F.regexp_count(text, F.lit(r"\?"))
-    emphasis = F.least(F.regexp_count(text, F.lit("!")), F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION + F.when(
-        questions > 1, F.least(questions * QUESTION, F.lit(MAX_QUESTION_EMPHASIS))
-    ).otherwise(0.0)
-    sentences = items.withColumn("text", squeeze(F.regexp_replace(text, _MARKUP, " "))).select(
-        *_identity(items),
-        emphasis.alias("emphasis"),
-        text.rlike(r"\p{Ll}").alias("mixed_case"),
-        F.posexplode(F.split(text, _SENTENCE_END)).alias("sentence_no", "sentence"),
-    )
-    tokens = sentences.select(
-        "*", F.posexplode_outer(F.regexp_extract_all("sentence", F.lit(_TOKEN), 0)).alias("place", "token")
-    ).withColumn("word", F.replace(F.lower(token), F.lit("-"), F.lit(" ")))
-    word = F.col("word")
-    return tokens.select(
-        *_identity(items),
-        "emphasis",
-        "sentence_no",
-        "place",
-        F.when(word.endswith("n't") | word.endswith("n’t"), "n't").otherwise(word).alias("word"),
-        (F.col("mixed_case") & token.rlike(r"\A[\p{Lu} -]{2,}\z")).alias("shouted"),
+    text = F.col("text")
+    exclamations, questions = (F.regexp_count(text, F.lit(mark)) for mark in ("!", r"\?"))
+    asking = F.when(questions > 1, F.least(questions * QUESTION, F.lit(MAX_QUESTION_EMPHASIS))).otherwise(0.0)
+    emphasis = F.least(exclamations, F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION + asking
+    return (
+        items.withColumn("text", squeeze(F.regexp_replace(F.regexp_replace(text, _MARKUP, " "), _CONTRACTION, " $1$2")))
+        .withColumns({"emphasis": emphasis, "mixed_case": text.rlike(r"\p{Ll}")})
+        .select("*", F.posexplode(F.split(text, _SENTENCE_END)).alias("sentence_no", "sentence"))
+        .select("*", F.posexplode_outer(F.regexp_extract_all("sentence", F.lit(_TOKEN), 0)).alias("place", "token"))
+        .withColumn("word", F.replace(F.lower("token"), F.lit("-"), F.lit(" ")))
+        .drop("text", "sentence")
     )
 
 
@@ -204,14 +190,14 @@ def _rule_vocabulary(lexicon: DataFrame) -> DataFrame:
     additions = [
         *({"word": word, "valence": valence} for word, valence in (IDIOMS | EMOJI).items()),
         *({"word": word, "valence": 0.0, "modifier": "contrast"} for word in CONTRAST_WORDS),
-        {"word": "n't", "valence": 0.0, "modifier": "negate"},
+        {"word": "nt", "valence": 0.0, "modifier": "negate"},
     ]
     built_in = local_frame(lexicon.sparkSession, additions, INPUT_TABLES["sentiment_lexicon"])
     return lexicon.unionByName(built_in.join(lexicon, "word", "left_anti"))
 
 
 def _entries_and_lexicon(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    entries = load(spark, data_dir, "feed_entries").select("entry_id", entry_text())
+    entries = load_texts(spark, data_dir, "feed_entries").select("entry_id", entry_text())
     return entries, load(spark, data_dir, "sentiment_lexicon")
 
 

@@ -15,7 +15,7 @@ from tickloom.functions.columns import first_match
 from tickloom.functions.text import GENERAL
 from tickloom.operators.skew import Lookup
 from tickloom.plans.news.entries import cleaned
-from tickloom.sources.tables import load
+from tickloom.sources.tables import load, load_texts
 
 # Up to this many rules become one expression, which needs no shuffle. Larger rule sets are joined.
 MAX_INLINE_RULES = 100
@@ -63,5 +63,5 @@ def _match_by_join(texts: DataFrame, rules: DataFrame, identity: Sequence[str])
 
 def news_asset_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed entry tagged with the highest-priority asset whose keyword it mentions, or as general news."""
-    entries = cleaned(load(spark, data_dir, "feed_entries"))
+    entries = cleaned(load_texts(spark, data_dir, "feed_entries"))
     return tag_items(entries, load(spark, data_dir, "tag_rules"), ["entry_id"]).select("entry_id", "crypto", "rule_id")

@@ -11,10 +11,18 @@ from pyspark.sql import SparkSession
 SLICE_ROWS = "spark.tickloom.sliceRows"
 BROADCAST_BYTES = "spark.tickloom.broadcastBytes"
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the legacy INT96, this type has statistics, so filters on time can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a Python call site for every column expression costs more than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session for the jobs. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("tickloom").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("tickloom").config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

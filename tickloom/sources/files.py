@@ -26,6 +26,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes in this file or folder; 0 if it is missing."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
     def names(self) -> list[str]:
         """The sorted names in this folder, hidden ones left out; none if the folder is missing."""
         system, path = self._resolve()

@@ -15,6 +15,8 @@ from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.files import Location
 from tickloom.sources.workspace import Workspace
 
+_SMALLEST_SCAN_TASK = 4 * 1024 * 1024
+
 
 def find(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """The named table, or None if the folder doesn't hold it."""
@@ -32,6 +34,18 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table
 
 
+def load_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of texts that are costly to work on, spread by its id over all cores if its scan wouldn't use them.
+
+    Spark sizes scan tasks by compressed bytes, so a few megabytes, which may be minutes of parsing,
+    go to one task. A table that is large enough for every core is left as it lies.
+    """
+    table = load(spark, folder, name)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = (Location(spark, folder) / f"{name}.parquet").size() < cores * _SMALLEST_SCAN_TASK
+    return table.repartition(cores, table.columns[0]) if is_small else table
+
+
 def load_or_empty(spark: SparkSession, folder: str, name: str, fallback: str | None = None) -> DataFrame:
     """The named table; if it is missing or has no rows, the table ``fallback``; failing that, an empty one."""
     table = find(spark, folder, name)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.ranking import last_per_key
 from tickloom.operators.series import in_time_order
 from tickloom.plans.features.definitions import LOOKBACK_ROWS, with_features
 from tickloom.plans.market.ingest import merge_market_rows
-from tickloom.plans.market.prices import closing, hourly_closes, is_priced
+from tickloom.plans.market.prices import closing, hourly_closes, priced_ticks
 from tickloom.schemas import ARRIVAL, DOUBLE, FEATURE_ROW, MARKET_ROW, TEXT, TIME, record
 from tickloom.sources.published import Mark, Table, day_label, distinct_days
 from tickloom.sources.scratch import materialize, scratch_folder
@@ -43,15 +42,10 @@ def feature_table(workspace: Workspace) -> Table:
     return workspace.history("hourly_features", FEATURE_ROW)
 
 
-def _priced(ticks: DataFrame) -> DataFrame:
-    return ticks.where(is_priced()).select("crypto", "ts_utc", "price_usd", "seq")
-
-
-def _upsert_closes(table: Table, ticks: DataFrame, mark: Mark) -> None:
-    def later_close(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return last_per_key(stored.unionByName(fresh), ["crypto", "ts_utc"], ["tick_ts", "seq"])
-
-    table.upsert(hourly_closes(ticks, closing("seq")), later_close, mark=mark)
+def _merge_closes(stored: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Resample new ticks together with the ticks that close the stored hours."""
+    closing_ticks = stored.withColumn("ts_utc", F.col("tick_ts")).drop("tick_ts")
+    return hourly_closes(closing_ticks.unionByName(ticks), closing("seq"))
 
 
 def start_market_upsert(ticks: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -69,9 +63,9 @@ def start_hourly_prices(ticks: DataFrame, output_dir: str, every: str | None = N
     table = hourly_price_table(Workspace(ticks.sparkSession, output_dir))
 
     def step(batch: DataFrame, mark: Mark) -> None:
-        _upsert_closes(table, batch, mark)
+        table.upsert(batch, _merge_closes, mark=mark)
 
-    return start_batches(_priced(ticks), step, output_dir, "hourly_prices", every)
+    return start_batches(priced_ticks(ticks), step, output_dir, "hourly_prices", every)
 
 
 def start_closed_hours(
@@ -83,7 +77,7 @@ def start_closed_hours(
     """
     table = closed_hour_table(Workspace(ticks.sparkSession, output_dir))
     closes = (
-        _priced(ticks)
+        priced_ticks(ticks)
         .withWatermark("ts_utc", lateness)
         .groupBy("crypto", F.window("ts_utc", "1 hour"))
         .agg(closing("price_usd"), F.max("ts_utc").alias("tick_ts"))
@@ -103,12 +97,12 @@ def start_rolling_features(ticks: DataFrame, output_dir: str, every: str | None
     index = DayIndex(workspace, "feature_days", before=LOOKBACK_ROWS)
 
     def step(batch: DataFrame, mark: Mark) -> None:
-        _upsert_closes(closes, batch, mark)
         days = distinct_days(batch, day_label())
+        closes.replace(_merge_closes(closes.read(days), batch), days, mark)
         scope = index.update(batch, days, closes.read(days), mark)
         scope.replace(feature_table(workspace), with_features(scope.context(closes), in_time_order()), mark)
 
-    return start_batches(_priced(ticks), step, output_dir, "rolling_features", every)
+    return start_batches(priced_ticks(ticks), step, output_dir, "rolling_features", every)
 
 
 def _drained(start, spark: SparkSession, data_dir: str) -> Workspace:

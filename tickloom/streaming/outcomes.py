@@ -74,7 +74,7 @@ def start_prediction_outcomes(log: DataFrame, ticks: DataFrame, output_dir: str,
             lambda: predictions.upsert(conform(batch.where(~is_price), predictions.schema), last_prediction, mark=mark),
         )
         scope = index.update(batch, days, prices.read(days), mark)
-        series = scope.context(prices).drop("seq")
+        series = scope.context(prices)
         outcomes = judge(scope.context(predictions), next_returns(series, hot_keys(series)))
         scope.replace(daily, _daily_tallies(outcomes), mark)
         record_table(workspace).replace(_overall(daily.read()), mark=mark)
