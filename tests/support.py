@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickloom.operators.frames import local_frame
 from tickloom.schemas import INPUT_TABLES
+from tickloom.sources.files import Location
 from tickloom.sql_definitions import sql_definition
 
 START = datetime(2025, 3, 8, tzinfo=timezone.utc)
+_STOPPED = "stopped by the test"
 
 
 @contextmanager
@@ -37,6 +42,28 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def run_with_stops(job: Callable[[], object], tables: Sequence[str], version: int = 2) -> None:
+    """Run a job until it ends, killing it just before and just after it commits that version of each named table."""
+    pending = {(f"/{table}/_commits/{version:010d}.json", moment) for table in tables for moment in ("before", "after")}
+    publish = Location.publish_json
+
+    def stop_if_due(path: str, moment: str) -> None:
+        for stop in [stop for stop in set(pending) if path.endswith(stop[0]) and moment == stop[1]]:
+            pending.remove(stop)
+            raise InterruptedError(_STOPPED)
+
+    def interrupted(file: Location, content: dict) -> None:
+        stop_if_due(file.path, "before")
+        publish(file, content)
+        stop_if_due(file.path, "after")
+
+    with mock.patch.object(Location, "publish_json", interrupted):
+        while pending:
+            with pytest.raises((InterruptedError, StreamingQueryException), match=_STOPPED):
+                job()
+    job()
+
+
 def at(hours: float = 0, **offset: float) -> datetime:
     """A time relative to the start of the made-up history."""
     return START + timedelta(hours=hours, **offset)

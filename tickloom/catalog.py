@@ -16,6 +16,7 @@ from tickloom.plans.features.diagnostics import reported_change_reconciliation,
 from tickloom.plans.features.examples import feature_scaler_stats, training_set_build
 from tickloom.plans.features.serving import features_as_of_predictions, hourly_feature_history, live_features_build
 from tickloom.plans.installations.loading import market_csv_load, news_csv_standardize, prediction_csv_load
+from tickloom.plans.installations.records import installation_track_records
 from tickloom.plans.installations.status import status_badges, system_report
 from tickloom.plans.market.backfill import backfill_gap_repair, chart_point_rows, market_history_backfill
 from tickloom.plans.market.export import market_history_csv_export
@@ -36,7 +37,13 @@ from tickloom.plans.models.predictions import history_rescoring, live_prediction
 from tickloom.plans.models.scoring import all_bundles_scoring, point_in_time_scoring
 from tickloom.plans.models.training import per_asset_ridge_models, return_model_train, ridge_time_split_fit
 from tickloom.plans.models.validation import ridge_penalty_search, walk_forward_backtest
-from tickloom.plans.news.browsing import news_report, news_search_summary, opinionated_news_search, sentiment_histogram
+from tickloom.plans.news.browsing import (
+    news_front_page,
+    news_report,
+    news_search_summary,
+    opinionated_news_search,
+    sentiment_histogram,
+)
 from tickloom.plans.news.entries import (
     distinct_links_approx,
     news_entry_cleaning,
@@ -46,6 +53,7 @@ from tickloom.plans.news.entries import (
 from tickloom.plans.news.ingest import feed_document_items, news_feed_ingest
 from tickloom.plans.news.sentiment import news_full_rule_sentiment, news_lexicon_sentiment, news_modifier_sentiment
 from tickloom.plans.news.tagging import news_asset_tags
+from tickloom.plans.reports.inventory import history_inventory
 from tickloom.plans.reports.mood import asset_sentiment_summary, latest_batch_sentiment
 from tickloom.plans.reports.overview import overview_display_cards, overview_report
 from tickloom.plans.signals.experiments import direction_classifier, forward_feature_selection, sentiment_added_value
@@ -84,6 +92,7 @@ QUERIES = {
         market_csv_load,
         prediction_csv_load,
         news_csv_standardize,
+        installation_track_records,
         status_badges,
         system_report,
         chart_point_rows,
@@ -118,6 +127,7 @@ QUERIES = {
         news_report,
         sentiment_histogram,
         opinionated_news_search,
+        news_front_page,
         news_search_summary,
         news_entry_cleaning,
         news_unseen_entries,
@@ -129,6 +139,7 @@ QUERIES = {
         news_modifier_sentiment,
         news_full_rule_sentiment,
         news_asset_tags,
+        history_inventory,
         asset_sentiment_summary,
         latest_batch_sentiment,
         overview_report,

@@ -80,3 +80,11 @@ class Lookup:
         salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
         copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+
+def having_keys(ticks: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ticks whose key is among the distinct ones of ``wanted``. A short list becomes a filter on the scan."""
+    listed = wanted.select(key).take(MAX_LISTED_KEYS + 1)
+    if len(listed) <= MAX_LISTED_KEYS:
+        return ticks.where(F.col(key).isin([value for (value,) in listed]))
+    return Lookup(wanted.select(key), [key]).attach(ticks, spread_by=["seq"], how="left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import same_direction
 from tickloom.operators.recency import DEFAULT_WINDOW_HOURS, RecentWindow
+from tickloom.operators.skew import hot_keys
 from tickloom.plans.market.prices import asset_ticks, hot_assets, next_returns, of_assets
 from tickloom.plans.models.predictions import last_logged
 from tickloom.session import run_together
@@ -36,14 +37,13 @@ def all_outcomes(log: DataFrame, ticks: DataFrame) -> DataFrame:
     return judge(last_logged(asset_predictions(log)), actuals)
 
 
-def recent_outcomes(log: DataFrame, ticks: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
-    """The outcomes within ``hours`` of each asset's newest prediction.
+def outcomes_in_window(logged: DataFrame, priced: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
+    """The outcomes within ``hours`` of each asset's newest prediction, from predictions and ticks with tidied symbols.
 
     An outcome depends on no earlier price, so both tables are cut to the window before they are shuffled.
     """
-    logged = asset_predictions(log)
-    window, hot = run_together(log.sparkSession, lambda: RecentWindow(logged, hours), lambda: hot_assets(ticks))
-    return judge(last_logged(window.keep(logged)), next_returns(window.keep(asset_ticks(ticks)), hot))
+    window, hot = run_together(logged.sparkSession, lambda: RecentWindow(logged, hours), lambda: hot_keys(priced))
+    return judge(last_logged(window.keep(logged)), next_returns(window.keep(priced), hot))
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from tickloom.functions.metrics import error_metrics
 from tickloom.operators.ranking import top_per_key
 from tickloom.operators.recency import DEFAULT_WINDOW_HOURS, check_window
 from tickloom.operators.running import trailing_sums
-from tickloom.plans.evaluation.outcomes import evaluated, prediction_outcomes, recent_outcomes
+from tickloom.plans.evaluation.outcomes import asset_predictions, evaluated, outcomes_in_window, prediction_outcomes
+from tickloom.plans.market.prices import asset_ticks
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import load_or_empty
 
@@ -21,7 +22,13 @@ _SERIES = ("crypto", "model_name", "yhat_type")
 def _window_outcomes(spark: SparkSession, data_dir: str, hours: int) -> DataFrame:
     """Recent outcomes of the prediction history, or of the latest predictions while no history is stored."""
     log = load_or_empty(spark, data_dir, "prediction_log", fallback="predictions_latest")
-    return recent_outcomes(log, load_or_empty(spark, data_dir, "market_ticks"), hours)
+    return outcomes_in_window(asset_predictions(log), asset_ticks(load_or_empty(spark, data_dir, "market_ticks")), hours)
+
+
+def record_per_asset(outcomes: DataFrame) -> DataFrame:
+    """Per asset, all models together: its predictions, the evaluated ones, and their hit rate and mean absolute error."""
+    metrics = error_metrics("yhat", "actual_1h_ahead", "evaluated", "hit_rate", "mae")
+    return outcomes.groupBy("crypto").agg(F.count("*").alias("points_in_window"), *metrics)
 
 
 def rolling_record(outcomes: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
@@ -39,14 +46,7 @@ def rolling_record(outcomes: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> Da
 
 def track_record_report(spark: SparkSession, data_dir: str, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Each asset's direction hit rate and mean absolute error over its last ``hours`` of predictions."""
-    return (
-        _window_outcomes(spark, data_dir, hours)
-        .groupBy("crypto")
-        .agg(
-            F.count("*").alias("points_in_window"),
-            *error_metrics("yhat", "actual_1h_ahead", "evaluated", "hit_rate", "mae"),
-        )
-    )
+    return record_per_asset(_window_outcomes(spark, data_dir, hours))
 
 
 def track_record_series(spark: SparkSession, data_dir: str, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:

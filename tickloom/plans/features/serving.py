@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import hour_no
+from tickloom.functions.times import hour_no, hour_start
 from tickloom.operators.asof import hourly_as_of
 from tickloom.operators.ranking import top_per_key
 from tickloom.operators.series import in_time_order
+from tickloom.operators.skew import having_keys
 from tickloom.plans.features.definitions import LOOKBACK_ROWS, with_features
 from tickloom.plans.market.prices import hourly_closes, is_priced
 from tickloom.schemas import FEATURE_ROW, FEATURES
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import find, load, load_or_empty
 from tickloom.sources.workspace import Workspace
 
@@ -27,24 +28,43 @@ def newest_hours(hourly: DataFrame) -> DataFrame:
     return top_per_key(hourly, ["crypto"], [F.desc("ts_utc")], LOOKBACK_ROWS + 1, "age")
 
 
-def latest_features(history: DataFrame, delivered: DataFrame) -> DataFrame:
+def latest_features(history: DataFrame, delivered: DataFrame, recent_hours: int | None = None) -> DataFrame:
     """One feature row per symbol, as of the hour of its last row in ``delivered``.
 
     If that row has no time or no price, the symbol is left out rather than scored on stale figures.
+    ``recent_hours`` never changes the result: it spares a long history from being resampled in full.
     """
     as_of = delivered.groupBy("crypto").agg(F.max_by(F.when(is_priced(), F.col("ts_utc")), "seq").alias("as_of"))
-    known = hourly_closes(history).join(as_of, "crypto").where(F.col("ts_utc") <= F.col("as_of"))
+    known = _closes_up_to(history, as_of) if recent_hours is None else _recent_closes(history, as_of, recent_hours)
     return with_features(newest_hours(known), in_time_order()).where(F.col("age") == 1).select(*FEATURE_ROW.names)
 
 
-def build_features(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+def _closes_up_to(history: DataFrame, as_of: DataFrame) -> DataFrame:
+    return hourly_closes(history).join(as_of, "crypto").where(F.col("ts_utc") <= F.col("as_of"))
+
+
+def _recent_closes(history: DataFrame, as_of: DataFrame, hours: int) -> DataFrame:
+    """The closes of the last ``hours``, and older ones only for the symbols that have too few among them.
+
+    Both conditions reach the scan as literals, so it can skip files by their time and symbol ranges.
+    """
+    [(newest_hour,)] = as_of.agg(F.max(hour_no("as_of"))).collect()
+    is_recent = F.col("ts_utc") >= hour_start(F.lit((newest_hour or 0) - hours).cast("long"))
+    recent = materialize(_closes_up_to(history.where(is_recent), as_of))
+    served = recent.groupBy("crypto").count().where(F.col("count") > LOOKBACK_ROWS)
+    short = as_of.dropna().join(served, "crypto", "left_anti")
+    return recent.unionByName(_closes_up_to(having_keys(history.where(~is_recent), short, "crypto"), as_of))
+
+
+def build_features(spark: SparkSession, input_dir: str, output_dir: str, recent_hours: int | None = None) -> None:
     """Replace the latest features table, by an empty one if no latest row is usable.
 
     The input's history and latest table each stand in for the other if it is missing.
     """
     history = load_or_empty(spark, input_dir, "market_ticks", fallback="market_latest")
     latest = find(spark, input_dir, "market_latest")
-    Workspace(spark, output_dir).features_latest.replace(latest_features(history, history if latest is None else latest))
+    features = latest_features(history, history if latest is None else latest, recent_hours)
+    Workspace(spark, output_dir).features_latest.replace(features)
 
 
 def hourly_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,79 +1,46 @@
-"""Loading CSV files of mixed dialects into typed tables. A bad value becomes null, and its row stays."""
+"""Loading the CSV files of many installations, whatever their dialects, into typed tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickloom.functions.numbers import parse_number
-from tickloom.functions.text import GENERAL, symbol
-from tickloom.functions.times import parse_time
 from tickloom.operators.ranking import first_per_key
-from tickloom.schemas import DOUBLE, MARKET_ROW, NEWS_ITEM, PREDICTION, TIME
-from tickloom.sources.csv_text import csv_records, record_count
-from tickloom.sources.tables import load_texts
+from tickloom.schemas import PREDICTION
+from tickloom.sources.csv_tables import MARKET_CSV, NEWS_CSV, PREDICTION_CSV
+from tickloom.sources.csv_text import record_count
+from tickloom.sources.tables import load, load_texts
 
 MARKET_FILES = ("market_history.csv", "market_latest.csv")
 PREDICTION_FILES = ("predictions_history.csv", "predictions_latest.csv")
 NEWS_FILE = "news_latest.csv"
 
-# The header names that a column may go by, in order of preference.
-MARKET_NAMES = {"price_usd": ("close", "price_usd", "price", "close_usd")}
-PREDICTION_NAMES = {"yhat": ("yhat", "prediction"), "yhat_type": ("yhat_type", "target")}
-NEWS_NAMES = {
-    "ts_utc": ("ts_utc", "timestamp_utc", "timestamp", "published", "published_at", "time", "date"),
-    "source": ("source", "publisher", "site", "domain"),
-    "title": ("title", "headline", "name"),
-    "link": ("link", "url", "href"),
-}
-NEWS_DEFAULTS = {"crypto": GENERAL, "title": "", "link": ""}
-
-
-def typed_records(
-    files: DataFrame, schema: StructType, names: Mapping[str, Sequence[str]], defaults: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The files' records under a declared schema, with ``folder``, ``file_name``, ``record_no`` and tidied symbols."""
-    columns = {name: names.get(name, (name,)) for name in schema.names}
-    records = csv_records(files.select("folder", "file_name", "body"), columns, defaults)
-    parsers = {TIME: parse_time, DOUBLE: parse_number}
-    typed = {field.name: parsers[field.dataType](field.name) for field in schema if field.dataType in parsers}
-    return records.withColumns(typed | {"crypto": symbol("crypto")})
 
-
-def market_records(files: DataFrame) -> DataFrame:
-    """The records of all market files; ``usable`` ones have a time, a symbol and a price."""
-    records = typed_records(files.where(F.col("file_name").isin(*MARKET_FILES)), MARKET_ROW, MARKET_NAMES)
-    usable = F.col("ts_utc").isNotNull() & F.col("crypto").isNotNull() & F.col("price_usd").isNotNull()
-    return records.withColumn("usable", usable)
+def named(files: DataFrame, *file_names: str) -> DataFrame:
+    """The files that have one of these names."""
+    return files.where(F.col("file_name").isin(*file_names))
 
 
 def prediction_records(files: DataFrame) -> DataFrame:
     """The records of each folder's prediction history, or of its latest predictions if the history gives none."""
-    filled = files.where(F.col("file_name").isin(*PREDICTION_FILES)).where(record_count() > 0)
+    filled = named(files, *PREDICTION_FILES).where(record_count() > 0)
     preference = F.array_position(F.lit(list(PREDICTION_FILES)), F.col("file_name"))
-    return typed_records(first_per_key(filled, ["folder"], [preference]), PREDICTION, PREDICTION_NAMES)
-
-
-def news_records(files: DataFrame) -> DataFrame:
-    """The records of all news files. A file without a tag column holds general news."""
-    schema = StructType([field for field in NEWS_ITEM if field.name != "id"])
-    return typed_records(files.where(F.col("file_name") == NEWS_FILE), schema, NEWS_NAMES, NEWS_DEFAULTS)
+    return PREDICTION_CSV.read(first_per_key(filled, ["folder"], [preference]))
 
 
 def market_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market CSV files of mixed dialects and column sets as one typed table."""
-    return market_records(load_texts(spark, data_dir, "live_files"))
+    """Market CSV files of mixed dialects and column sets as one table; ``usable`` rows have time, symbol and price."""
+    records = MARKET_CSV.read(named(load_texts(spark, data_dir, "live_files"), *MARKET_FILES))
+    usable = F.col("ts_utc").isNotNull() & F.col("crypto").isNotNull() & F.col("price_usd").isNotNull()
+    return records.withColumn("usable", usable)
 
 
 def prediction_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each installation's predictions under the standard column names."""
-    records = prediction_records(load_texts(spark, data_dir, "live_files"))
+    records = prediction_records(load(spark, data_dir, "live_files"))
     return records.select("folder", "record_no", "file_name", *PREDICTION.names)
 
 
 def news_csv_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """News CSV files whose columns go by different names, in the one news schema."""
-    return news_records(load_texts(spark, data_dir, "live_files")).drop("file_name")
+    """News CSV files whose columns go by different names, in the one news schema. Untagged files are general news."""
+    return NEWS_CSV.read(named(load_texts(spark, data_dir, "live_files"), NEWS_FILE)).drop("file_name", "id")

@@ -49,7 +49,8 @@ def summarize_check(comparison: DataFrame) -> dict:
     if newest is None:
         return {}
     log.info("Bundle %s: %d missing and %d extra columns.", newest.bundle_id, len(newest.missing), len(newest.extra))
-    return newest.asDict() | {"missing_columns": len(newest.missing), "extra_columns": len(newest.extra)}
+    counts = {"missing_columns": len(newest.missing), "extra_columns": len(newest.extra)}
+    return {"ok": newest.comparable and not newest.missing, **counts, **newest.asDict()}
 
 
 def written_columns(spark: SparkSession, path: str) -> list[str]:

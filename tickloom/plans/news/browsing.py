@@ -89,6 +89,12 @@ def opinionated_news_search(
     return found.select("seq", "ts_utc", "crypto", "title", "source", "link", "sentiment")
 
 
+def news_front_page(spark: SparkSession, data_dir: str, pattern: str = "", non_zero_only: bool = False) -> DataFrame:
+    """The 120 newest distinct stories of all assets together, optionally narrowed as in a search."""
+    found = opinionated_news_search(spark, data_dir, pattern, non_zero_only)
+    return found.orderBy(F.desc_nulls_last("ts_utc"), "seq").limit(LISTED_ITEMS)
+
+
 def news_search_summary(spark: SparkSession, data_dir: str, pattern: str = INCIDENT_PATTERN) -> DataFrame:
     """Per tagged asset, the sentiment of the stories that a search finds. Unscored ones count in the shares' base."""
     stories = distinct_stories(load(spark, data_dir, "news_history")).withColumn("found", matches(pattern))

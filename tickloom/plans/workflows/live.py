@@ -16,18 +16,21 @@ from tickloom.session import run_together
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.workspace import Workspace
 
+# Enough history for the features of any asset that is polled in most hours.
+RECENT_HOURS = 48
 
-def run_cycle(spark: SparkSession, input_dir: str, output_dir: str, model_dir: str | None = None) -> list[dict]:
-    """Ingest the landed prices, rebuild the features and predict; returns the two status records.
+
+def run_cycle(spark: SparkSession, input_dir: str, output_dir: str, model_dir: str | None = None) -> dict:
+    """Ingest the landed prices, rebuild the features and predict.
 
     The model comes from ``model_dir``, else from ``output_dir`` if one was trained there, else from
     ``input_dir``. Every stage publishes whole tables and gives the same ones when repeated.
     """
     if model_dir is None:
         model_dir = output_dir if Workspace(spark, output_dir).bundles.names() else input_dir
-    ingested = ingest_snapshots(spark, input_dir, output_dir)
-    build_features(spark, output_dir, output_dir)
-    return [ingested, predict(spark, input_dir, model_dir, output_dir)]
+    ingest_snapshots(spark, input_dir, output_dir)
+    build_features(spark, output_dir, output_dir, RECENT_HOURS)
+    return predict(spark, input_dir, model_dir, output_dir)
 
 
 def bootstrap(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
@@ -45,7 +48,7 @@ def bootstrap(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
         backfill_history(spark, input_dir, output_dir)
     run_together(spark, train_once, lambda: build_features(spark, output_dir, output_dir))
     check = check_feature_table(spark, output_dir, workspace.features_latest.path)
-    if check["missing"]:
+    if not check["ok"]:
         raise ValueError(f"The feature table lacks the model's inputs {check['missing']}.")
     return predict(spark, output_dir, output_dir, output_dir)
 

@@ -1,8 +1,8 @@
 """Loading input tables by name, always with their declared schema.
 
 A table is ``<folder>/<name>.parquet``, a file or a folder of files; columns that it lacks are null.
-Where there is none, the table that the jobs published in that folder stands in for it, so every
-report runs on landed logs and on an installation's own output alike.
+Where there is none, the table that the jobs published in that folder stands in for it, and failing
+that the CSV file of a single-machine installation. So every report runs on all three alike.
 """
 
 from __future__ import annotations
@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.frames import conform, empty_frame
 from tickloom.schemas import INPUT_TABLES
+from tickloom.sources.csv_tables import MARKET_CSV, NEWS_CSV, PREDICTION_CSV, text_files
 from tickloom.sources.files import Location
 from tickloom.sources.workspace import Workspace
 
+_CSV_FILES = {
+    "market_ticks": (MARKET_CSV, "market_history.csv"),
+    "market_latest": (MARKET_CSV, "market_latest.csv"),
+    "prediction_log": (PREDICTION_CSV, "predictions_history.csv"),
+    "predictions_latest": (PREDICTION_CSV, "predictions_latest.csv"),
+    "news_history": (NEWS_CSV, "news_history.csv", "news_latest.csv"),
+}
+
 _SMALLEST_SCAN_TASK = 4 * 1024 * 1024
 
 
@@ -23,7 +32,10 @@ def find(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     landed = Location(spark, folder) / f"{name}.parquet"
     if landed.exists():
         return spark.read.schema(INPUT_TABLES[name]).parquet(str(landed))
-    return _published(Workspace(spark, folder), name)
+    table = _published(Workspace(spark, folder), name)
+    if table is None:
+        table = _from_text_files(Location(spark, folder), name)
+    return None if table is None else conform(table, INPUT_TABLES[name])
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,4 +81,14 @@ def _published(workspace: Workspace, name: str) -> DataFrame | None:
     if table is None or not table.exists():
         return None
     # Published tables hold no superseded rows, so their order in time can serve as order of arrival.
-    return conform(table.read().withColumn("seq", F.coalesce(F.unix_micros("ts_utc"), F.lit(0))), INPUT_TABLES[name])
+    return table.read().withColumn("seq", F.coalesce(F.unix_micros("ts_utc"), F.lit(0)))
+
+
+def _from_text_files(folder: Location, name: str) -> DataFrame | None:
+    if name == "live_files":
+        return text_files(folder) if folder.exists() else None
+    layout, *file_names = _CSV_FILES.get(name, (None,))
+    for file_name in file_names:
+        if (folder / file_name).exists():
+            return layout.read(text_files(folder / file_name)).withColumn("seq", F.col("record_no").cast("long"))
+    return None
