@@ -16,6 +16,8 @@ WORDS = (
     "aaa", "$AAA,", "aaa_2", "éaaa", "𝒜aaa", "aaa²", "Hot Coin", "hot\xa0coin", "hot", "coin", "b.b", "bxb", "c++",
     "gaïn", "<b>gain</b>", "&amp;", "🚀", "市場",
 )
+RULES = ((9, "AAA", "aaa"), (2, "HOT", "Hot Coin"), (5, "B", "b.b"), (7, "C", "c++"))
+VALENCES = {"gain": 1.9, "loss": -2.1, "hack": -0.2, "calm": 0.0}
 GAPS = (" ", " ", " ", "  ", "\t", "\n", "\xa0", "\u3000", ", ", ". ", "-")
 
 
@@ -39,10 +41,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "tag_rules": [
             {"rule_id": rule_id, "crypto": crypto, "keyword": keyword}
-            for rule_id, crypto, keyword in [(9, "AAA", "aaa"), (2, "HOT", "Hot Coin"), (5, "B", "b.b"), (7, "C", "c++")]
+            for rule_id, crypto, keyword in RULES
         ],
         "sentiment_lexicon": [
-            *({"word": word, "valence": v} for word, v in [("gain", 1.9), ("loss", -2.1), ("hack", -0.2), ("calm", 0.0)]),
+            *({"word": word, "valence": valence} for word, valence in VALENCES.items()),
             *({"word": word, "valence": 0.0, "modifier": "negate"} for word in ("not", "never")),
             {"word": "very", "valence": 0.0, "modifier": "boost"},
             {"word": "mildly", "valence": 0.4, "modifier": "damp"},
@@ -62,8 +64,10 @@ def _numbered(rng: random.Random, rows: list[dict], copies: float = 0.05) -> lis
 
 
 def _ticks(rng: random.Random) -> list[dict]:
+    steady = [at(rng.uniform(0, 120)) for _ in range(300)]
+    burst = [at(100, seconds=rng.uniform(0, 90)) for _ in range(130)]
     times = {
-        "HOT": [at(rng.uniform(0, 120)) for _ in range(300)] + [at(100, seconds=rng.uniform(0, 90)) for _ in range(130)],
+        "HOT": steady + burst,
         "AAA": [at(hour) for hour in range(130) if rng.random() < 0.9],
         "PEG": [at(hour) for hour in range(20, 110)],
         "GAP": [at(hour) for hour in [*range(20), 92, 93, 94, *range(300, 700, 13)]],
@@ -143,7 +147,8 @@ def _news(rng: random.Random) -> list[dict]:
 def _entries(rng: random.Random) -> list[dict]:
     polls = [(at(hour), source) for hour in (1, 23.9, 24, 70) for source in ("Daily", "Weekly")]
     return [
-        {"entry_id": 3 * n, "run_ts": run_ts, "source": source, "title": _text(rng), "link": _link(rng), "summary": _text(rng)}
+        {"entry_id": 3 * n, "run_ts": run_ts, "source": source}
+        | {"title": _text(rng), "link": _link(rng), "summary": _text(rng)}
         for n, (run_ts, source) in enumerate(rng.choices(polls, weights=[6, 1, 1, 1, 1, 1, 4, 1], k=320))
     ]
 
@@ -153,10 +158,8 @@ def _feeds(rng: random.Random) -> list[dict]:
         return "" if text is None else f"<{name}>{rng.choice([escape(text), f'<![CDATA[{text}]]>'])}</{name}>"
 
     def items(count: int) -> str:
-        return "".join(
-            f"<item>{element('title', _text(rng))}{element('link', _link(rng))}{element('description', _text(rng))}</item>"
-            for _ in range(count)
-        )
+        fields = ({"title": _text(rng), "link": _link(rng), "description": _text(rng)} for _ in range(count))
+        return "".join(f"<item>{''.join(element(*child) for child in item.items())}</item>" for item in fields)
 
     def feed(content: str) -> str:
         return f'<rss version="2.0">\n<channel><title>Channel</title><link>home</link>{content}</channel></rss>'
@@ -197,7 +200,8 @@ def _snapshots(rng: random.Random) -> list[dict]:
         json.dumps({coin: quote() for coin in ("a-coin", "h.o't", "peg", "unasked") if rng.random() < 0.9})
         for _ in range(70)
     ]
-    bad = [None, "", "[]", "{}", "null", "7", good[0][:-1], good[1] + "}", good[2] + " x", f"[{good[3]}]", "{},{}", "{'a':1}"]
+    mangled = [good[0][:-1], good[1] + "}", good[2] + " x", f"[{good[3]}]"]
+    bad = [None, "", "[]", "{}", "null", "7", *mangled, "{},{}", "{'a':1}"]
     symbols = ["AAA", "AAA", "TWIN", "HOT", "HOT", "PEG", "GAP", "aaa", "NOWHERE", None]
     return [
         {
@@ -235,7 +239,7 @@ def _charts(rng: random.Random) -> list[dict]:
         ("peg", chart(0, 9) + "]"),
     ]
     return [
-        {"payload_id": n, "coin_id": coin, "span_days": 7, "fetched_at_utc": at(200 + n), "source": "north", "body": body}
+        {"payload_id": n, "coin_id": coin, "fetched_at_utc": at(200 + n), "source": "north", "body": body}
         for n, (coin, body) in enumerate(bodies)
     ]
 
@@ -261,8 +265,12 @@ def _files() -> list[dict]:
             "market_latest.csv": '\ufeff\r\n"price";crypto;"a,b"\r\n3,5;x;y\r\n\r\n4;"y;z"\r\n',
             "predictions_history.csv": "ts_utc,crypto,prediction,target\n2025-03-09T02:30:00Z,aaa,0.1,next\n",
             "predictions_latest.csv": "yhat\n1\n",
-            "news_latest.csv": "date,published,site,name,sentiment\nx,2025-03-09 01:00:00,Daily,  A  title ,0.5\nx,,,,nan\n",
-            "status.json": '{"ok": true, "stage": "predict", "ts_utc": "", "updated_at_utc": "soon", "news_latest_rows": 9}',
+            "news_latest.csv": (
+                "date,published,site,name,sentiment\nx,2025-03-09 01:00:00,Daily,  A  title ,0.5\nx,,,,nan\n"
+            ),
+            "status.json": (
+                '{"ok": true, "stage": "predict", "ts_utc": "", "updated_at_utc": "soon", "news_latest_rows": 9}'
+            ),
         },
         "broken": {
             "market_history.csv": 'crypto,price\nAAA,1\nBBB,"2\n',

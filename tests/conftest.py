@@ -9,17 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
-from tickloom.session import BROADCAST_BYTES, SLICE_ROWS, build_session
-
-# Make a few hundred rows behave like very many: keys get split, and nothing is small enough to
-# broadcast. The time zone has a half-hour offset and changes its clocks within the made-up history.
-STRAINED = {
-    SLICE_ROWS: "40",
-    BROADCAST_BYTES: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/St_Johns",
-}
+from tests.support import STRAINED, settings, write_tables
+from tickloom.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

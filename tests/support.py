@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -17,14 +18,25 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tickloom.catalog import QUERIES
 from tickloom.operators.frames import local_frame
 from tickloom.schemas import INPUT_TABLES
+from tickloom.session import BROADCAST_BYTES, SLICE_ROWS
 from tickloom.sources.files import Location
 from tickloom.sql_definitions import sql_definition
 
 START = datetime(2025, 3, 8, tzinfo=timezone.utc)
 _STOPPED = "stopped by the test"
 
+# Make a few hundred rows behave like very many: keys get split, and nothing is small enough to
+# broadcast. The time zone has a half-hour offset and changes its clocks within the made-up history.
+STRAINED = {
+    SLICE_ROWS: "40",
+    BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
@@ -42,6 +54,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def run_side_by_side(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, Future]:
+    """Run many queries at once, which keeps all cores busy on small tables. Each future holds rows and final plan."""
+
+    def run(name: str) -> tuple[pa.Table, str]:
+        result = QUERIES[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; once the result has been computed, the plan that really ran."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+
+
 def run_with_stops(job: Callable[[], object], tables: Sequence[str], version: int = 2) -> None:
     """Run a job until it ends, killing it just before and just after it commits that version of each named table."""
     pending = {(f"/{table}/_commits/{version:010d}.json", moment) for table in tables for moment in ("before", "after")}
@@ -118,9 +146,12 @@ def by_sql(name: str, data_dir: str) -> pa.Table:
         return connection.sql(sql_definition(name)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[dict], rtol: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict], rtol: float = 1e-9
+) -> None:
     """Both sides have the same columns, types and rows, in any order; doubles may differ by rounding."""
-    actual = actual.toArrow()
+    if isinstance(actual, DataFrame):
+        actual = actual.toArrow()
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
     elif isinstance(expected, list):

@@ -24,7 +24,9 @@ def assert_quantiles(estimates: dict, quantiles: dict, values: list) -> None:
 
 
 def test_return_quantiles(spark, data_dir):
-    returns = grouped(by_sql("realized_next_returns", data_dir).to_pylist(), lambda row: row["crypto"], "actual_1h_ahead")
+    returns = grouped(
+        by_sql("realized_next_returns", data_dir).to_pylist(), lambda row: row["crypto"], "actual_1h_ahead"
+    )
     result = records(return_quantiles_approx(spark, data_dir), "crypto")
     assert [row["crypto"] for row in result] == sorted(returns)
     for row in result:
@@ -43,7 +45,9 @@ def test_error_bands(spark, data_dir):
 
 
 def test_distinct_links(spark, data_dir):
-    links = grouped(by_sql("clean_entries", data_dir).to_pylist(), lambda row: (row["source"], row["run_ts"].date()), "link")
+    links = grouped(
+        by_sql("clean_entries", data_dir).to_pylist(), lambda row: (row["source"], row["run_ts"].date()), "link"
+    )
     result = records(distinct_links_approx(spark, data_dir), "source", "utc_date")
     assert [(row["source"], row["utc_date"]) for row in result] == sorted(links)
     so_far = {}
@@ -52,5 +56,6 @@ def test_distinct_links(spark, data_dir):
         linked = [link for link in offered if link]
         so_far.setdefault(row["source"], set()).update(linked)
         assert (row["entries"], row["linked_entries"]) == (len(offered), len(linked))
-        for name, exact in [("distinct_links", len(set(linked))), ("distinct_links_so_far", len(so_far[row["source"]]))]:
+        truth = {"distinct_links": len(set(linked)), "distinct_links_so_far": len(so_far[row["source"]])}
+        for name, exact in truth.items():
             assert abs(row[name] - exact) <= (max(2, 0.05 * exact) if exact else 0)

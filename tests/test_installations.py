@@ -79,7 +79,8 @@ def test_market_files(spark, data_dir):
 def test_prediction_files(spark, data_dir):
     expected = []
     for folder, files in folders(data_dir).items():
-        name = "predictions_history.csv" if csv_rows(files.get("predictions_history.csv", "")) else "predictions_latest.csv"
+        has_history = csv_rows(files.get("predictions_history.csv", ""))
+        name = "predictions_history.csv" if has_history else "predictions_latest.csv"
         expected += [
             {
                 "folder": folder,

@@ -179,7 +179,8 @@ def features_of(prices: pd.Series) -> pd.DataFrame:
 
 def test_cold_start(spark, data_dir):
     history = by_sql("market_history_backfill", data_dir).to_pandas().sort_values("ts_utc")
-    rows = history[["crypto", "ts_utc"]].join(pd.concat(features_of(p) for _, p in history.groupby("crypto").price_usd)[INPUTS])
+    features = pd.concat(features_of(prices) for _, prices in history.groupby("crypto").price_usd)
+    rows = history[["crypto", "ts_utc"]].join(features[INPUTS])
     train, test = split_by_time(rows.assign(**{TARGET: rows.groupby("crypto").return_1h.shift(-1)}).dropna())
     newest = rows.groupby("crypto").tail(1)
     expected = newest.assign(yhat=Ridge(train, INPUTS).predict(newest.fillna(0)), n_train=len(train), n_test=len(test))
@@ -197,5 +198,7 @@ def test_recursive_forecast(spark, data_dir):
             yhat = terms.intercept.iloc[0] + (terms.weight * (inputs - terms["mean"]) / terms.scale).sum()
             prices.append(prices[-1] * (1 + yhat))
             when = rows.ts_utc.max() + timedelta(hours=step)
-            expected.append({"crypto": crypto, "step_no": step, "forecast_ts": when, "yhat": yhat, "forecast_price": prices[-1]})
+            expected.append(
+                {"crypto": crypto, "step_no": step, "forecast_ts": when, "yhat": yhat, "forecast_price": prices[-1]}
+            )
     assert_same_rows(recursive_return_forecast(spark, data_dir), expected)

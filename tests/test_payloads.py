@@ -61,7 +61,9 @@ def test_feed_ingest(spark, data_dir):
         known.add(item["link"])
         text = f"{item['title']} {item['summary']}".lower()
         total = sum(valences.get(word, 0) for word in re.findall("[a-z]+", text))
-        tags = (rule["crypto"] for rule in rules if re.search(rf"(?<!\w){re.escape(rule['keyword'].lower())}(?!\w)", text))
+        tags = (
+            rule["crypto"] for rule in rules if re.search(rf"(?<!\w){re.escape(rule['keyword'].lower())}(?!\w)", text)
+        )
         expected.append(
             {name: item[name] for name in ("poll_id", "item_no", "source", "title", "link")}
             | {

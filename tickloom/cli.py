@@ -100,7 +100,8 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
         elif kind == "bool":
             parser.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
         else:
-            parser.add_argument(option, type=_NUMBER_TYPES.get(kind, str), default=parameter.default, help="%(default)s")
+            convert = _NUMBER_TYPES.get(kind, str)
+            parser.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
     return parser
 
 
@@ -113,7 +114,8 @@ def build_parser() -> argparse.ArgumentParser:
         _add_command(commands, job.__name__.replace("_", "-"), job)
     queries = commands.add_parser("query", help="Run a query.").add_subparsers(required=True, metavar="NAME")
     for name, query in QUERIES.items():
-        _add_command(queries, name, query).add_argument("--save-to", help="a new folder for the whole result, as Parquet")
+        command = _add_command(queries, name, query)
+        command.add_argument("--save-to", help="a new folder for the result as Parquet; else 20 rows are shown")
     return parser
 
 

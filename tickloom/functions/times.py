@@ -55,7 +55,7 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def from_epoch_millis(millis: ColumnOrName) -> Column:
     """Read a possibly fractional number of milliseconds since 1970; null if no timestamp can hold it."""
-    return F.timestamp_micros((as_column(millis) * 1000).try_cast("long"))
+    return F.timestamp_micros(F.rint(as_column(millis) * 1000).try_cast("long"))
 
 
 def utc_text(time: ColumnOrName) -> Column:

@@ -10,39 +10,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import add_hours, hour_no
+from tickloom.operators.frames import union_all
 from tickloom.operators.skew import MAX_SALTS, HotKeys
 from tickloom.session import slice_rows
+from tickloom.sources.scratch import materialize
 
 
-def trailing_sums(rows: DataFrame, keys: Sequence[str], values: Sequence[str], hours: int) -> DataFrame:
+def trailing_sums(rows: DataFrame, keys: Sequence[str], values: Sequence[str], hours: int, hot: HotKeys) -> DataFrame:
     """Replace each of ``values`` by its sum over the key's rows from ``hours`` before ``ts_utc`` up to ``ts_utc``.
 
-    A sliding frame would add up every window afresh, in one task per key. Here a window is three
-    pieces: the row's own hour up to the row, the whole hours before it, and the rest of the hour in
-    which the window opens. A copy of each row is moved ``hours`` ahead, which puts that last piece
-    in the same partition as the first. Nothing is subtracted, so an outlier can't blur later sums.
+    A sliding frame would add up every window afresh, in one task per key. Here time is cut into
+    blocks, and a window is the end of one block, the start of another, and the whole blocks between
+    them. Nothing is subtracted, so an outlier can't blur later sums. The blocks of ordinary assets
+    are as long as the window, which leaves none in between; those of hot assets last one hour.
     """
-    moved = F.col("_moved")
-    both = rows.select(
-        F.struct(*keys).alias("_key"), "ts_utc", *values, F.explode(F.array(F.lit(False), F.lit(True))).alias("_moved")
-    ).withColumn("ts_utc", F.when(moved, add_hours("ts_utc", hours)).otherwise(F.col("ts_utc")))
-    both = both.withColumn("_hour", hour_no("ts_utc"))
+    rows = rows.select(F.struct(*keys).alias("_key"), "ts_utc", *values)
+    if not hot:
+        return _window_ends(rows, values, hours, hours).select("_key.*", "ts_utc", *values)
+    rows, is_hot = materialize(rows), hot.covers("_key.crypto")
+    between = Window.partitionBy("_key").orderBy("_block").rangeBetween(1 - hours, -1)
+    middles = (
+        rows.where(is_hot)
+        .groupBy("_key", hour_no("ts_utc").alias("_block"))
+        .agg(*(F.sum(name).alias(name) for name in values))
+        .withColumn("_middle", F.struct(*(F.sum(name).over(between).alias(name) for name in values)))
+        .drop(*values)
+    )
+    crowded = (
+        _window_ends(rows.where(is_hot), values, hours, 1)
+        .join(middles, ["_key", "_block"])
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_middle.{name}") for name in values})
+    )
+    ordinary = _window_ends(rows.where(~is_hot), values, hours, hours)
+    return union_all(ordinary, crowded).select("_key.*", "ts_utc", *values)
+
 
-    hour = Window.partitionBy("_key", "_hour")
+def _window_ends(rows: DataFrame, values: Sequence[str], hours: int, block_hours: int) -> DataFrame:
+    """Sum each row's own block up to the row, plus the rest of the block in which its window opens.
+
+    A copy of each row is moved ``hours`` ahead, which puts both pieces into the same partition.
+    """
+    moved = F.col("_moved")
+    block = Window.partitionBy("_key", "_block")
     ends = {
-        name: F.sum(F.when(~moved, F.col(name))).over(hour.orderBy("ts_utc"))
-        + F.sum(F.when(moved, F.col(name)).otherwise(0)).over(hour.orderBy(F.desc("ts_utc")))
+        name: F.sum(F.when(~moved, F.col(name))).over(block.orderBy("ts_utc"))
+        + F.sum(F.when(moved, F.col(name)).otherwise(0)).over(block.orderBy(F.desc("ts_utc")))
         for name in values
     }
-    between = Window.partitionBy("_key").orderBy("_hour").rangeBetween(1 - hours, -1)
-    middles = (
-        rows.groupBy(F.struct(*keys).alias("_key"), hour_no("ts_utc").alias("_hour"))
-        .agg(*(F.sum(name).alias(name) for name in values))
-        .select("_key", "_hour", *(F.sum(name).over(between).alias(f"_middle_{name}") for name in values))
-    )
-    joined = both.withColumns(ends).where(~moved).join(middles, ["_key", "_hour"])
-    return joined.select(
-        "_key.*", "ts_utc", *((F.col(name) + F.coalesce(f"_middle_{name}", F.lit(0))).alias(name) for name in values)
+    return (
+        rows.withColumn("_moved", F.explode(F.lit([False, True])))
+        .withColumn("ts_utc", F.when(moved, add_hours("ts_utc", hours)).otherwise(F.col("ts_utc")))
+        .withColumn("_block", F.floor(hour_no("ts_utc") / block_hours))
+        .withColumns(ends)
+        .where(~moved)
     )
 
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import minute_no
 from tickloom.operators.frames import union_all
 from tickloom.operators.skew import HotKeys
 from tickloom.session import slice_rows
+from tickloom.sources.scratch import materialize
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -50,7 +51,7 @@ def number_series(series: DataFrame, hot: HotKeys) -> DataFrame:
     plain = {"row_no": F.row_number().over(in_time_order()).cast("long"), "series_rows": F.count("*").over(whole)}
     if not hot:
         return series.withColumns(plain)
-    part = Window.partitionBy("crypto", "_home")
+    series, part = materialize(series), Window.partitionBy("crypto", "_home")
     crowded = series.where(hot.covers("crypto"))
     layout = _minute_layout(crowded).select(
         "crypto",

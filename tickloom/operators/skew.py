@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType
 
 from tickloom.functions.columns import ColumnOrName, as_column
 from tickloom.session import broadcast_bytes, slice_rows
@@ -48,10 +49,11 @@ def hot_among(counts: DataFrame, key: str) -> HotKeys:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a flat table, its text included, against the broadcast limit."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long"))
-    [(total,)] = table.agg(F.sum(row_bytes)).collect()
+    """Measure a table, its text and nested values included, against the broadcast limit."""
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    nested = [F.to_json(field.name) for field in table.schema if not isinstance(field.dataType, AtomicType)]
+    lengths = (F.zeroifnull(F.octet_length(value)) for value in [*texts, *nested])
+    [(total,)] = table.agg(F.sum(sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")))).collect()
     return (total or 0) <= broadcast_bytes(table.sparkSession)
 
 

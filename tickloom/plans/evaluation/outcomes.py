@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import same_direction
 from tickloom.operators.recency import DEFAULT_WINDOW_HOURS, RecentWindow
-from tickloom.operators.skew import hot_keys
+from tickloom.operators.skew import HotKeys, hot_keys
 from tickloom.plans.market.prices import asset_ticks, hot_assets, next_returns, of_assets
 from tickloom.plans.models.predictions import last_logged
 from tickloom.session import run_together
@@ -31,10 +31,9 @@ def evaluated(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("error").isNotNull())
 
 
-def all_outcomes(log: DataFrame, ticks: DataFrame) -> DataFrame:
+def all_outcomes(log: DataFrame, ticks: DataFrame, hot: HotKeys) -> DataFrame:
     """The outcome of the last version of every logged prediction."""
-    actuals = next_returns(asset_ticks(ticks), hot_assets(ticks))
-    return judge(last_logged(asset_predictions(log)), actuals)
+    return judge(last_logged(asset_predictions(log)), next_returns(asset_ticks(ticks), hot))
 
 
 def outcomes_in_window(logged: DataFrame, priced: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
@@ -48,4 +47,5 @@ def outcomes_in_window(logged: DataFrame, priced: DataFrame, hours: int = DEFAUL
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged prediction with the realised return, its error and whether the direction was right."""
-    return all_outcomes(load(spark, data_dir, "prediction_log"), load(spark, data_dir, "market_ticks"))
+    ticks = load(spark, data_dir, "market_ticks")
+    return all_outcomes(load(spark, data_dir, "prediction_log"), ticks, hot_assets(ticks))

@@ -9,10 +9,9 @@ from tickloom.functions.metrics import error_metrics
 from tickloom.operators.ranking import top_per_key
 from tickloom.operators.recency import DEFAULT_WINDOW_HOURS, check_window
 from tickloom.operators.running import trailing_sums
-from tickloom.plans.evaluation.outcomes import asset_predictions, evaluated, outcomes_in_window, prediction_outcomes
-from tickloom.plans.market.prices import asset_ticks
-from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import load_or_empty
+from tickloom.plans.evaluation.outcomes import all_outcomes, asset_predictions, evaluated, outcomes_in_window
+from tickloom.plans.market.prices import asset_ticks, hot_assets
+from tickloom.sources.tables import load, load_or_empty
 
 LISTED_PREDICTIONS = 20
 
@@ -22,20 +21,23 @@ _SERIES = ("crypto", "model_name", "yhat_type")
 def _window_outcomes(spark: SparkSession, data_dir: str, hours: int) -> DataFrame:
     """Recent outcomes of the prediction history, or of the latest predictions while no history is stored."""
     log = load_or_empty(spark, data_dir, "prediction_log", fallback="predictions_latest")
-    return outcomes_in_window(asset_predictions(log), asset_ticks(load_or_empty(spark, data_dir, "market_ticks")), hours)
+    ticks = load_or_empty(spark, data_dir, "market_ticks")
+    return outcomes_in_window(asset_predictions(log), asset_ticks(ticks), hours)
 
 
 def record_per_asset(outcomes: DataFrame) -> DataFrame:
-    """Per asset, all models together: its predictions, the evaluated ones, and their hit rate and mean absolute error."""
+    """Per asset, all models together: its predictions, the evaluated ones, their hit rate and mean error."""
     metrics = error_metrics("yhat", "actual_1h_ahead", "evaluated", "hit_rate", "mae")
     return outcomes.groupBy("crypto").agg(F.count("*").alias("points_in_window"), *metrics)
 
 
-def rolling_record(outcomes: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
+def rolling_record(log: DataFrame, ticks: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """At each evaluated prediction: count, hit rate and mean absolute error of its series over the last ``hours``."""
+    # A series has at most one evaluated prediction per price, so only assets with many ticks can be hot.
+    hot = hot_assets(ticks)
     terms = {"evaluated": F.lit(1), "hits": F.col("direction_hit").cast("int"), "miss": F.abs("error")}
-    rows = materialize(evaluated(outcomes).withColumns(terms).select(*_SERIES, "ts_utc", *terms))
-    return trailing_sums(rows, _SERIES, list(terms), check_window(hours)).select(
+    rows = evaluated(all_outcomes(log, ticks, hot)).withColumns(terms)
+    return trailing_sums(rows, _SERIES, list(terms), check_window(hours), hot).select(
         *_SERIES,
         "ts_utc",
         "evaluated",
@@ -64,4 +66,4 @@ def recent_evaluated_predictions(spark: SparkSession, data_dir: str, hours: int
 
 def rolling_track_record(spark: SparkSession, data_dir: str, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """How each model's trailing hit rate and error developed for each asset over the whole history."""
-    return rolling_record(prediction_outcomes(spark, data_dir), hours)
+    return rolling_record(load(spark, data_dir, "prediction_log"), load(spark, data_dir, "market_ticks"), hours)

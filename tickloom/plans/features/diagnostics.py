@@ -9,7 +9,7 @@ from tickloom.functions.numbers import finite
 from tickloom.functions.times import hours_between
 from tickloom.operators.series import in_time_order
 from tickloom.plans.features.definitions import RETURNS, with_features
-from tickloom.plans.features.examples import training_examples
+from tickloom.plans.features.examples import training_set_build
 from tickloom.plans.market.prices import closing, hourly_closes
 from tickloom.sources.tables import load
 
@@ -24,10 +24,10 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     Each hour is compared with the example of the tick that closed it. The two agree for hourly
     polled assets; for fast-ticking ones the model learns from far smaller moves than it is asked about.
     """
-    ticks = load(spark, data_dir, "market_ticks")
-    hourly = with_features(hourly_closes(ticks), in_time_order()).dropna(subset=_COMPARED_INPUTS)
+    closes = hourly_closes(load(spark, data_dir, "market_ticks"))
+    hourly = with_features(closes, in_time_order()).dropna(subset=_COMPARED_INPUTS)
     served = hourly.select("crypto", F.col("tick_ts").alias("ts_utc"), F.struct(*_COMPARED_INPUTS).alias("serve"))
-    trained = training_examples(ticks).select("crypto", "ts_utc", F.struct(*_COMPARED_INPUTS).alias("train"))
+    trained = training_set_build(spark, data_dir).select("crypto", "ts_utc", F.struct(*_COMPARED_INPUTS).alias("train"))
     serve, train = F.col("serve"), F.col("train")
     apart = (
         F.abs(train[name] - serve[name]) > _ABSOLUTE_TOLERANCE + _RELATIVE_TOLERANCE * F.abs(serve[name])

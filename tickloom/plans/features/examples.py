@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.operators.series import scan_series
-from tickloom.operators.skew import hot_keys
+from tickloom.operators.skew import HotKeys, hot_keys
 from tickloom.plans.features.definitions import TARGET, VOLATILITIES, with_features
 from tickloom.plans.market.prices import priced_ticks
 from tickloom.sources.tables import load
@@ -15,14 +15,14 @@ from tickloom.sources.tables import load
 MODEL_INPUTS = ("price_usd", "return_1h", "ma_3", "ma_6", "vol_6")
 
 
-def training_examples(ticks: DataFrame) -> DataFrame:
+def training_examples(ticks: DataFrame, hot: HotKeys) -> DataFrame:
     """One example per symbol and time that has all inputs and a next return, which became known at ``target_ts``."""
 
     def label(prices: DataFrame, window: WindowSpec) -> DataFrame:
         ahead = {TARGET: F.lead("return_1h").over(window), "target_ts": F.lead("ts_utc").over(window)}
         return with_features(prices, window).withColumns(ahead)
 
-    labelled = scan_series(priced_ticks(ticks), label, hot_keys(ticks), before=VOLATILITIES["vol_6"], after=1)
+    labelled = scan_series(priced_ticks(ticks), label, hot, before=VOLATILITIES["vol_6"], after=1)
     return labelled.select("crypto", "ts_utc", *MODEL_INPUTS, TARGET, "target_ts").dropna()
 
 
@@ -46,7 +46,8 @@ def scaler_stats(examples: DataFrame) -> DataFrame:
 
 def training_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return model's training table: five inputs and the next row's return."""
-    return training_examples(load(spark, data_dir, "market_ticks"))
+    ticks = load(spark, data_dir, "market_ticks")
+    return training_examples(ticks, hot_keys(ticks))
 
 
 def feature_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:

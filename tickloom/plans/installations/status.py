@@ -39,7 +39,7 @@ def _filled_text(value: Column) -> Column:
 
 
 def badges(files: DataFrame) -> DataFrame:
-    """Per folder: ``OK`` or ``FAILED`` if its status says true or false, else ``UPDATED``; with time, stage and message."""
+    """Per folder: ``OK`` or ``FAILED`` if its status says true or false, else ``UPDATED``; and what it reports."""
     succeeded = F.max(as_type(_first_present(*SUCCESS_KEYS), "BOOLEAN"))
     return (
         _with_status(files, [*SUCCESS_KEYS, *LAST_RUN_KEYS, "stage", "message"])

@@ -54,7 +54,8 @@ def backfill_history(spark: SparkSession, input_dir: str, output_dir: str) -> di
         lambda: set_aside(workspace, bad_charts(charts)),
     )
     workspace.market_latest.replace(last_per_key(workspace.market_history.read(), ["crypto"], ["ts_utc"]))
-    return workspace.record_status("backfill", **workspace.row_counts("market_latest", "market_history", "bad_payloads"))
+    counts = workspace.row_counts("market_latest", "market_history", "bad_payloads")
+    return workspace.record_status("backfill", **counts)
 
 
 def hourly_history(workspace: Workspace) -> Table:

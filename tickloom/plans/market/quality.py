@@ -35,7 +35,7 @@ def verdict_counts(ticks: DataFrame, usable: DataFrame) -> DataFrame:
     """
 
     def booked(rows: DataFrame, *entries: tuple[object, object]) -> DataFrame:
-        lines = (F.struct(F.lit(verdict).alias("verdict"), F.lit(n).cast("long").alias("rows")) for verdict, n in entries)
+        lines = (F.struct(F.lit(verdict).alias("verdict"), F.lit(count).alias("rows")) for verdict, count in entries)
         return rows.select("source", "fetch_date", "crypto", F.inline(F.array(*lines)))
 
     fetch_date = utc_date("fetched_at_utc").alias("fetch_date")

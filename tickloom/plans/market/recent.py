@@ -43,8 +43,8 @@ def headline_figures(ticks: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> Dat
         F.stddev_samp("return_1h").alias("recent_vol"),
     )
     returns = F.col("non_zero") - (F.col("latest_price") != 0).cast("int")
-    figures = newest.join(totals, "crypto").withColumn("recent_vol", F.when(returns >= MIN_RETURNS, F.col("recent_vol")))
-    return figures.drop("non_zero")
+    recent_vol = F.when(returns >= MIN_RETURNS, F.col("recent_vol"))
+    return newest.join(totals, "crypto").withColumn("recent_vol", recent_vol).drop("non_zero")
 
 
 def volatility_history(priced: DataFrame, hot: HotKeys, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:

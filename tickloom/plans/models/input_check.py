@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import FEATURE_ROW
@@ -40,7 +40,7 @@ def compare_columns(bundles: DataFrame, live_columns: Sequence[str]) -> DataFram
 def summarize_check(comparison: DataFrame) -> dict:
     """Log and return the missing and extra columns of the bundle in use."""
 
-    def names(status: str):
+    def names(status: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("status") == status, F.col("column_name")))).alias(status)
 
     comparable = F.bool_and(F.col("status") != "cannot_compare").alias("comparable")
@@ -64,7 +64,8 @@ def written_columns(spark: SparkSession, path: str) -> list[str]:
 
 def check_feature_table(spark: SparkSession, model_dir: str, table_path: str) -> dict:
     """Compare any written feature table with the model in use, and report the missing and extra columns."""
-    report = summarize_check(compare_columns(load(spark, model_dir, "model_bundles"), written_columns(spark, table_path)))
+    bundles = load(spark, model_dir, "model_bundles")
+    report = summarize_check(compare_columns(bundles, written_columns(spark, table_path)))
     if not report:
         raise FileNotFoundError(f"No model is saved in {model_dir}; train one first.")
     return report

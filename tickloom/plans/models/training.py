@@ -15,7 +15,7 @@ from tickloom.operators.series import number_series
 from tickloom.operators.skew import Lookup, hot_keys
 from tickloom.operators.splits import TEST_ONE_IN, is_random_test, time_split
 from tickloom.plans.features.definitions import TARGET
-from tickloom.plans.features.examples import MODEL_INPUTS, training_set_build
+from tickloom.plans.features.examples import MODEL_INPUTS, training_examples, training_set_build
 from tickloom.plans.models.bundles import current_bundle, save_bundle
 from tickloom.schemas import DOUBLE, LONG, TIME, record
 from tickloom.sources.scratch import materialize, scratch_folder
@@ -100,12 +100,14 @@ def train_asset_models(spark: SparkSession, history_dir: str, model_dir: str) ->
     Each symbol's newest fifth is held out. Its examples are reduced to moments where they lie, so a
     large asset costs no more memory than a small one.
     """
-    examples = stored_examples(spark, history_dir)
+    ticks = load(spark, history_dir, "market_ticks")
+    hot = hot_keys(ticks)
     count = F.col("series_rows")
     examples = materialize(
-        number_series(examples, hot_keys(examples))
+        number_series(training_examples(ticks, hot).drop("target_ts"), hot)
         .where(count >= MIN_EXAMPLES)
-        .select("crypto", "ts_utc", *MODEL_INPUTS, TARGET, (F.col("row_no") > count - F.ceil(count / TEST_ONE_IN)).alias("is_test"))
+        .withColumn("is_test", F.col("row_no") > count - F.ceil(count / TEST_ONE_IN))
+        .drop("row_no", "series_rows")
     )
     models = materialize(ridge_per_key(examples.where(~F.col("is_test")), "crypto", MODEL_INPUTS, TARGET))
     errors = (

@@ -47,7 +47,8 @@ def search_penalty(examples: DataFrame, alphas: Sequence[float] = ALPHAS, folds:
     fits = []
     for fold in by_fold:
         others = reduce(add, (by_fold[other] for other in sorted(by_fold) if other != fold))
-        fits += [{"fold": fold, "alpha": alpha, **asdict(others.ridge(MODEL_INPUTS, TARGET, alpha))} for alpha in alphas]
+        for alpha in alphas:
+            fits.append({"fold": fold, "alpha": alpha, **asdict(others.ridge(MODEL_INPUTS, TARGET, alpha))})
     models = local_frame(spark, fits, record(MODEL_COLUMNS, fold=INT, alpha=DOUBLE))
     scores = (
         _predicted(examples, models, "fold")

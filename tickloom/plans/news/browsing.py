@@ -44,7 +44,8 @@ def newest_per_asset(stories: DataFrame, limit: int = LISTED_ITEMS) -> DataFrame
     per_tag = top_per_key(stories, ["crypto"], newest_first, limit, "list_no")
     lists = _beside_general(per_tag.groupBy("crypto").agg(F.collect_list(F.struct(*fields)).alias("own")))
     merged = lists.select("crypto", F.inline(F.concat("own", F.coalesce("general", F.array()))))
-    return top_per_key(merged, ["crypto"], newest_first, limit, "list_no").select("crypto", "list_no", *merged.columns[1:])
+    listed = top_per_key(merged, ["crypto"], newest_first, limit, "list_no")
+    return listed.select("crypto", "list_no", *merged.columns[1:])
 
 
 def histogram(stories: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:

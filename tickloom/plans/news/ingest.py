@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import stable_id
-from tickloom.operators.frames import union_all
+from tickloom.operators.frames import empty_frame, union_all
 from tickloom.plans.news.entries import ITEMS_PER_POLL, unseen
 from tickloom.plans.news.sentiment import SCORERS, entry_text
 from tickloom.plans.news.tagging import tag_items
 from tickloom.schemas import NEWS_ITEM
-from tickloom.session import run_together
 from tickloom.sources.feeds import feed_items
 from tickloom.sources.published import Mark
 from tickloom.sources.scratch import materialize, scratch_folder
@@ -22,6 +21,7 @@ from tickloom.sources.tables import load, load_or_empty, load_texts
 from tickloom.sources.workspace import Workspace, utc_now_text
 
 _WRITER = "feed_documents"
+_FEED_ORDER = ("poll_id", "item_no")
 
 
 def news_items(
@@ -51,31 +51,35 @@ def ingest_feeds(
 ) -> dict:
     """Take the first ``item_limit`` items of each new feed, and publish those that are kept.
 
-    They replace the latest news table and are appended to the history. With ``skip_known_links``, an
-    item is dropped if its link is in the written history, in the input's ``news_history`` or in an
-    earlier item. The highest ``poll_id`` is committed together with the history, so a run that is
-    repeated after a stop appends nothing twice, not even items without a link.
+    They replace the latest news table and are appended to the history, which a first run starts from
+    the input's ``news_history``, if there is one. With ``skip_known_links``, an item is dropped if its
+    link is in the history or in an earlier item. The highest ``poll_id`` is committed together with
+    the history, so a run that is repeated after a stop appends nothing twice, not even items without
+    a link. ``scorer`` is ``lexicon``, ``modifiers`` or ``rules``.
     """
     started, run_time = time.monotonic(), utc_now_text()
     workspace = Workspace(spark, output_dir)
+    history = workspace.news_history
     feeds = load_texts(spark, input_dir, "feed_documents")
-    if (ingested := workspace.news_history.position(_WRITER)) is not None:
+    if (ingested := history.position(_WRITER)) is not None:
         feeds = feeds.where(F.col("poll_id") > ingested)
-    taken = materialize(feed_items(feeds).where(F.col("item_no") <= item_limit))
-    [(seen, last_poll)] = taken.agg(F.count("*"), F.max("poll_id")).collect()
+    items = materialize(feed_items(feeds).where(F.col("item_no") <= item_limit))
+    [(seen, last_poll)] = items.agg(F.count("*"), F.max("poll_id")).collect()
 
-    kept = 0
     if seen:
-        arrival = ["poll_id", "item_no"]
+        seed = empty_frame(spark, NEWS_ITEM) if history.exists() else load_or_empty(spark, input_dir, "news_history")
         if skip_known_links:
-            known = union_all(load_or_empty(spark, input_dir, "news_history"), workspace.news_history.read())
-            taken = unseen(taken, known, arrival)
+            items = unseen(items, union_all(seed, history.read()), _FEED_ORDER)
         rules, lexicon = load(spark, input_dir, "tag_rules"), load(spark, input_dir, "sentiment_lexicon")
-        workspace.news_latest.replace(news_items(taken, arrival, rules, lexicon, scorer))
-        latest = workspace.news_latest.read()
-        kept, _ = run_together(spark, latest.count, lambda: workspace.news_history.append(latest, Mark(_WRITER, last_poll)))
-    elapsed = round(time.monotonic() - started, 2)
-    return workspace.record_status("news", ts_utc=run_time, items_seen=seen, items_kept=kept, elapsed_sec=elapsed)
+        workspace.news_latest.replace(news_items(items, _FEED_ORDER, rules, lexicon, scorer))
+        history.append(union_all(seed, workspace.news_latest.read()), Mark(_WRITER, last_poll))
+    return workspace.record_status(
+        "news",
+        ts_utc=run_time,
+        items_seen=seen,
+        items_kept=workspace.news_latest.read().count() if seen else 0,
+        elapsed_sec=round(time.monotonic() - started, 2),
+    )
 
 
 def feed_document_items(spark: SparkSession, data_dir: str) -> DataFrame:

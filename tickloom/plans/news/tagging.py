@@ -46,19 +46,20 @@ def _match_inline(texts: DataFrame, rules: Sequence[Row]) -> DataFrame:
 
 
 def _match_by_join(texts: DataFrame, rules: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """A keyword can only match a text that has its first word, so each text tries just the rules filed under its words."""
-    filed = rules.groupBy(F.regexp_extract("keyword", _WORD, 0).alias("word")).agg(F.count("*").alias("_rules"))
+    """A keyword can only match a text that has its first word, so a text tries just the rules filed under its words."""
+    filed = rules.groupBy(F.regexp_extract("keyword", _WORD, 0).alias("word")).agg(
+        F.collect_list(F.struct("rule_id", "crypto", "pattern")).alias("_rules")
+    )
     words = F.array_union(F.regexp_extract_all("_text", F.lit(_WORD), 0), F.lit([""]))
-    mentions = Lookup(filed, ["word"]).attach(texts.select(*identity, F.explode(words).alias("word")), identity)
-    candidates = mentions.join(rules.withColumn("word", F.regexp_extract("keyword", _WORD, 0)), "word")
-    winners = (
-        texts.select(*identity, "_text")
-        .join(candidates, list(identity))
-        .where(F.regexp_like("_text", "pattern"))
+    candidates = (
+        Lookup(filed, ["word"])
+        .attach(texts.select(*identity, F.explode(words).alias("word")), spread_by=identity)
         .groupBy(*identity)
-        .agg(F.min("rule_id").alias("rule_id"), F.min_by("crypto", "rule_id").alias("crypto"))
+        .agg(F.flatten(F.collect_list("_rules")).alias("_rules"))
     )
-    return texts.join(winners, list(identity), "left")
+    winner = F.array_min(F.filter("_rules", lambda rule: F.regexp_like("_text", rule["pattern"])))
+    matched = texts.join(candidates, list(identity), "left").withColumn("_winner", winner)
+    return matched.select(*texts.columns, "_winner.rule_id", "_winner.crypto")
 
 
 def news_asset_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def traded_assets(ticks: DataFrame) -> DataFrame:
 
 
 def with_latest_mood(assets: DataFrame, news: DataFrame) -> DataFrame:
-    """Add the figures of the newest batch of news, the items that share the greatest ``ts_utc``, to each asset's row."""
+    """Add to each asset's row the figures of the newest batch of news: the items with the greatest ``ts_utc``."""
     batch = tidy_news(news.where(F.col("ts_utc") == news.agg(F.max("ts_utc")).scalar()))
     own = batch.groupBy("crypto").agg(tally().alias("own"))
     tallied = assets.join(own, "crypto", "left").withColumn("general", general_tally(batch))

@@ -50,9 +50,10 @@ def cards(figures: DataFrame) -> DataFrame:
 
 
 def overview_report(spark: SparkSession, data_dir: str, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
-    """Price, volatility, features, newest prediction and news sentiment of every asset. Missing tables count as empty."""
-    tables = (load_or_empty(spark, data_dir, name) for name in ("market_ticks", "prediction_log", "news_history"))
-    return overview(*tables, hours)
+    """Price, volatility, features, newest prediction and news mood of every asset. Missing tables count as empty."""
+    ticks, news = load_or_empty(spark, data_dir, "market_ticks"), load_or_empty(spark, data_dir, "news_history")
+    log = load_or_empty(spark, data_dir, "prediction_log", fallback="predictions_latest")
+    return overview(ticks, log, news, hours)
 
 
 def overview_display_cards(spark: SparkSession, data_dir: str, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:

@@ -33,7 +33,7 @@ _DIRECTION_REPORT = record(crypto=TEXT, ts_utc=TIME, went_up=BOOLEAN, p_up=DOUBL
 
 
 def hourly_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unified rows with all market features and a target, no news counting as 0; ``is_test`` marks the newest fifth."""
+    """The unified rows that have all features and a target, with no news as 0. ``is_test`` marks the newest fifth."""
     rows = unified_rows(spark, data_dir).select("crypto", "ts_utc", *CANDIDATES, TARGET)
     examples = materialize(rows.fillna(0.0, SENTIMENT_FEATURES).dropna())
     return examples.withColumn("is_test", time_split(examples).is_test)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.labels import NEUTRAL_BAND
@@ -33,7 +33,7 @@ def reactions(news: DataFrame, ticks: DataFrame) -> DataFrame:
     hot = hot_assets(ticks.select("crypto").union(items.select("crypto")))
     found = nearest_values(probes, distinct_prices(asset_ticks(ticks)), "price_usd", hot)
 
-    def price(side: str, horizon: int):
+    def price(side: str, horizon: int) -> Column:
         return F.max(F.when(F.col("horizon") == horizon, F.col(side)))
 
     prices = found.groupBy("crypto", F.col("published").alias("ts_utc")).agg(
@@ -41,11 +41,8 @@ def reactions(news: DataFrame, ticks: DataFrame) -> DataFrame:
         *(price("at_or_after", hours).alias(f"price_after_{hours}h") for hours in HORIZON_HOURS),
     )
     priced = Lookup(materialize(prices), ["crypto", "ts_utc"]).attach(items, spread_by=["seq"])
-    return priced.select(
-        *items.columns,
-        *prices.columns[2:],
-        *(relative_change(f"price_after_{hours}h", "price_before").alias(f"reaction_{hours}h") for hours in HORIZON_HOURS),
-    )
+    moves = {f"reaction_{hours}h": relative_change(f"price_after_{hours}h", "price_before") for hours in HORIZON_HOURS}
+    return priced.select(*items.columns, *prices.columns[2:]).withColumns(moves)
 
 
 def news_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,12 +54,13 @@ NEWS_CSV = CsvLayout(
 
 
 def text_files(root: Location) -> DataFrame:
-    """One row per CSV or status file at or below ``root``: its ``folder``, ``file_name`` and ``body``.
+    """One row per CSV or status file at or below ``root``, in the shape of the table ``live_files``.
 
     Spark doesn't list files of zero bytes, so those count as absent.
     """
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.csv,status.json}"}
     return root.spark.read.load(str(root), "binaryFile", **options).select(
+        F.xxhash64("path").alias("file_id"),
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),

@@ -29,13 +29,10 @@ _SMALLEST_SCAN_TASK = 4 * 1024 * 1024
 
 def find(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """The named table, or None if the folder doesn't hold it."""
-    landed = Location(spark, folder) / f"{name}.parquet"
-    if landed.exists():
-        return spark.read.schema(INPUT_TABLES[name]).parquet(str(landed))
-    table = _published(Workspace(spark, folder), name)
-    if table is None:
-        table = _from_text_files(Location(spark, folder), name)
-    return None if table is None else conform(table, INPUT_TABLES[name])
+    for source in (_landed, _published, _from_text_files):
+        if (table := source(Location(spark, folder), name)) is not None:
+            return _with_arrival(table) if "seq" in INPUT_TABLES[name].names else table
+    return None
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,10 +64,21 @@ def load_or_empty(spark: SparkSession, folder: str, name: str, fallback: str | N
     return empty_frame(spark, INPUT_TABLES[name]) if table is None else table
 
 
-def _published(workspace: Workspace, name: str) -> DataFrame | None:
+def _with_arrival(log: DataFrame) -> DataFrame:
+    """Where rows aren't numbered, as in a published table, their order in time serves as order of arrival."""
+    return log.withColumn("seq", F.coalesce("seq", F.unix_micros("ts_utc"), F.lit(0)))
+
+
+def _landed(folder: Location, name: str) -> DataFrame | None:
+    landed = folder / f"{name}.parquet"
+    return folder.spark.read.schema(INPUT_TABLES[name]).parquet(str(landed)) if landed.exists() else None
+
+
+def _published(folder: Location, name: str) -> DataFrame | None:
+    workspace = Workspace(folder.spark, str(folder))
     if name == "model_bundles":
         saved = workspace.bundles
-        return workspace.spark.read.schema(INPUT_TABLES[name]).json(str(saved)) if saved.names() else None
+        return folder.spark.read.schema(INPUT_TABLES[name]).json(str(saved)) if saved.names() else None
     table = {
         "market_ticks": workspace.market_history,
         "market_latest": workspace.market_latest,
@@ -78,10 +86,7 @@ def _published(workspace: Workspace, name: str) -> DataFrame | None:
         "predictions_latest": workspace.predictions_latest,
         "news_history": workspace.news_history,
     }.get(name)
-    if table is None or not table.exists():
-        return None
-    # Published tables hold no superseded rows, so their order in time can serve as order of arrival.
-    return table.read().withColumn("seq", F.coalesce(F.unix_micros("ts_utc"), F.lit(0)))
+    return conform(table.read(), INPUT_TABLES[name]) if table and table.exists() else None
 
 
 def _from_text_files(folder: Location, name: str) -> DataFrame | None:
@@ -90,5 +95,6 @@ def _from_text_files(folder: Location, name: str) -> DataFrame | None:
     layout, *file_names = _CSV_FILES.get(name, (None,))
     for file_name in file_names:
         if (folder / file_name).exists():
-            return layout.read(text_files(folder / file_name)).withColumn("seq", F.col("record_no").cast("long"))
+            records = layout.read(text_files(folder / file_name))
+            return conform(records.withColumn("seq", F.col("record_no").cast("long")), INPUT_TABLES[name])
     return None

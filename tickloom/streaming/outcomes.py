@@ -50,7 +50,9 @@ def _overall(daily: DataFrame) -> DataFrame:
     )
 
 
-def start_prediction_outcomes(log: DataFrame, ticks: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_prediction_outcomes(
+    log: DataFrame, ticks: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each asset's and model's record current, in whatever order predictions and prices come."""
     spark = log.sparkSession
     workspace = Workspace(spark, output_dir)

@@ -65,7 +65,8 @@ def start_live_predictions(
         hourly = hourly_closes(scope.context(history), (F.count("fetch_id") > 0).alias("fetched"))
         predictions = score(with_features(hourly, in_time_order()).where("fetched"), bundle)
         scope.replace(live_prediction_table(workspace), predictions, mark)
-        workspace.record_status("predict_stream", bundle.applicable, mark, market_rows=rows, model_name=bundle.model_name)
+        figures = {"market_rows": rows, "revised_days": len(scope.affected_days), "model_name": bundle.model_name}
+        workspace.record_status("predict_stream", bundle.applicable, mark, **figures)
 
     return start_batches(snapshots, step, output_dir, "live_predictions", every)
 
