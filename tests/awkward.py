@@ -134,7 +134,9 @@ def _news(rng: random.Random) -> list[dict]:
         {
             "ts_utc": rng.choice([at(rng.randrange(-30, 128)), at(rng.uniform(0, 128)), at(100, seconds=30), at(128)]),
             "source": rng.choice(["Daily", "Daily", "Night BULLETIN", "", None]),
-            "crypto": rng.choice(["ALL", "ALL", " all", "HOT", "HOT", "HOT", "aaa\u3000", "GAP", "ZERO", "NEW", "", None]),
+            "crypto": rng.choice(
+                ["ALL", "ALL", " all", "HOT", "HOT", "HOT", "aaa\u3000", "GAP", "ZERO", "NEW", "", None]
+            ),
             "title": _text(rng),
             "link": rng.choice([_link(rng), f"https://old.example/{n}", f"https://old.example/{n}"]),
             "sentiment": rng.choice([rng.uniform(-1, 1)] * 40 + edges + [1.5, -3.0, *JUNK_NUMBERS]),
@@ -226,7 +228,9 @@ def _charts(rng: random.Random) -> list[dict]:
             listed = [[time, rng.choice(choices)] for time, choices in zip(times, values) if rng.random() < 0.95]
             return [["noon", 1], None, 5, [], *listed, [times[3]], [times[5], level, "more"], [str(times[7]), 1]]
 
-        return json.dumps({"prices": pairs(3), "market_caps": pairs(1e9), "total_volumes": rng.choice([pairs(50), "no"])})
+        return json.dumps(
+            {"prices": pairs(3), "market_caps": pairs(1e9), "total_volumes": rng.choice([pairs(50), "no"])}
+        )
 
     bodies = [
         *(("a-coin", chart(first, 70)) for first in (-20, 30, 90)),
@@ -295,21 +299,33 @@ def _files() -> list[dict]:
         "worded": {"status.json": '{"status_ok": "true"}'},
         "silent": {"market_latest.csv": "other\n1\n"},
     }
-    files = [(folder, name, body) for folder, bodies in folders.items() for name, body in bodies.items()]
-    return [{"file_id": n, "folder": folder, "file_name": name, "body": body} for n, (folder, name, body) in enumerate(files)]
+    files = [
+        {"folder": folder, "file_name": name, "body": body}
+        for folder, bodies in folders.items()
+        for name, body in bodies.items()
+    ]
+    return [file | {"file_id": n} for n, file in enumerate(files)]
 
 
 def _bundles() -> list[dict]:
     wide = ["vol_24", "ma_24", "return_24h", "vol_6", "ma_6", "ma_3", "return_1h", "price_usd"]
     weights = [0.002, 1e-5, -0.001, 0.003, -2e-5, 1e-5, 0.002, 1e-5]
-    scaler = {"means": [0.01, 300.0, 0.0, 0.01, 300.0, 300.0, 0.0, 300.0], "scales": [0.9, 700, 0.5, 0.8, 700, 700, 0.1, 700]}
+    scaler = {
+        "means": [0.01, 300.0, 0.0, 0.01, 300.0, 300.0, 0.0, 300.0],
+        "scales": [0.9, 700, 0.5, 0.8, 700, 700, 0.1, 700],
+    }
     bundles = [
         {"coefficients": [1e-6] * 8},
         {"features": [], "feature_cols": ["ma_3", "MA_6", None], "coefficients": [1e-6] * 8, "saved_at": at(10)},
         {"features": ["ma_3", None], "coefficients": [1.0, 1.0], "saved_at": at(30.5)},
         {"features": ["ma_3", "ma_3"], "coefficients": [1.0, math.nan], "saved_at": at(40)},
         {"features": ["vol_6"], "scaler": {"means": [1.0], "scales": [0.0]}, "coefficients": [2.0], "saved_at": at(40)},
-        {"features": ["vol_6"], "scaler": {"means": [None], "scales": [2.0]}, "coefficients": [2.0], "saved_at": at(90)},
+        {
+            "features": ["vol_6"],
+            "scaler": {"means": [None], "scales": [2.0]},
+            "coefficients": [2.0],
+            "saved_at": at(90),
+        },
         {"features": ["crypto"], "scaler": {"means": None, "scales": None}, "coefficients": []},
         {"features": wide, "scaler": scaler, "coefficients": weights, "model_name": "current", "saved_at": at(60)},
     ]

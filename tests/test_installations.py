@@ -23,7 +23,9 @@ def csv_rows(body: str) -> list[dict]:
     *lines, last = (line for line in csv.reader(io.StringIO(text + "\nEND", newline=""), delimiter=separator) if line)
     if last != ["END"] or any(len(line) > len(lines[0]) for line in lines):
         return []
-    return [dict.fromkeys(lines[0]) | {name: value or None for name, value in zip(lines[0], line)} for line in lines[1:]]
+    return [
+        dict.fromkeys(lines[0]) | {name: value or None for name, value in zip(lines[0], line)} for line in lines[1:]
+    ]
 
 
 def pick(row: dict, *names: str, default: str | None = None) -> str | None:

@@ -45,10 +45,15 @@ def response(fetch_id: int, hours: float, price: float, status: int = 200) -> di
 
 def feed(poll_id: int, *links: str) -> dict:
     items = "".join(f"<item><title>very gain</title><link>{link}</link></item>" for link in links)
-    return {"poll_id": poll_id, "run_ts": at(poll_id), "source": "Daily", "body": f"<rss><channel>{items}</channel></rss>"}
+    return {
+        "poll_id": poll_id,
+        "run_ts": at(poll_id),
+        "source": "Daily",
+        "body": f"<rss><channel>{items}</channel></rss>",
+    }
 
 
-def test_cycle_survives_a_stop_around_every_commit(spark, awkward_dir, out, workspace):
+def test_cycle_survives_stops_around_its_commits(spark, awkward_dir, out, workspace):
     tables = ["market_history", "features_latest", "predictions_history"]
     run_with_stops(lambda: run_cycle(spark, awkward_dir, out), tables, version=1)
 
@@ -77,7 +82,9 @@ def test_ingest_builds_on_its_own_history(spark, tmp_path, out, workspace):
     assert workspace.market_history.read().columns == MARKET_ROW.names
     assert column(workspace.market_history.read(), "price_usd", "ts_utc") == [1.0, 3.0]
     assert column(workspace.market_latest.read(), "price_usd") == [3.0]
-    assert [(row["landed_id"], row["reason"]) for row in records(workspace.bad_payloads.read())] == [(4, "rate_limited")]
+    assert [(row["landed_id"], row["reason"]) for row in records(workspace.bad_payloads.read())] == [
+        (4, "rate_limited"),
+    ]
     assert (status["market_latest_rows"], status["market_history_rows"]) == (1, 2)
 
 
@@ -136,11 +143,11 @@ def test_nothing_to_score_fails_the_run_and_keeps_the_tables(spark, tmp_path, ou
 
 
 def test_rescoring_replaces_only_its_own_model(spark, tmp_path, out, workspace):
-    for name, weight in [("old", 1.0), ("new", 2.0), ("new", 3.0)]:
+    for name, weight in [("old", 1.0), ("../new*", 2.0), ("../new*", 3.0)]:
         bundle = PRICE_MODEL | {"model_name": name, "coefficients": [weight]}
         data_dir = write_tables(tmp_path / str(weight), market_ticks=[tick(1, "A", 0, 1.0)], model_bundles=[bundle])
         rescore_history(spark, data_dir, data_dir, out)
-    assert column(rescored_predictions(workspace).read(), "yhat", "model_name") == [3.0, 1.0]
+    assert [column(rescored_predictions(workspace, name).read(), "yhat") for name in ("old", "../new*")] == [[1], [3]]
 
 
 def test_training_saves_a_complete_bundle(spark, awkward_dir, out):
@@ -185,11 +192,10 @@ def test_inapplicable_bundles_are_reported(spark, awkward_dir):
     assert column(skipped, "bundle_id", "bundle_id") == [2, 3, 6]
 
 
-def test_validation_writes_usable_and_defective_rows(spark, awkward_dir, out):
+def test_validation_writes_usable_and_defective_rows(spark, awkward_dir, out, workspace):
     counts = validate_ticks(spark, awkward_dir, out).toArrow().to_pandas().groupby("verdict").row_count.sum()
-    [usable], [defective] = (list(Path(out, name).glob("write-*")) for name in ("usable_ticks", "quarantine/ticks"))
-    assert pq.read_table(usable).num_rows == counts["usable"]
-    verdicts = pq.read_table(defective).to_pandas().verdict.value_counts()
+    assert workspace.read("usable_ticks").count() == counts["usable"]
+    verdicts = workspace.read("quarantine/ticks").toArrow().to_pandas().verdict.value_counts()
     assert verdicts.to_dict() == counts[["no_time", "no_asset", "no_price"]].to_dict()
 
 

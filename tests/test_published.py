@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import at, column, frame, tick
 from tickloom.plans.market.ingest import merge_market_rows
 from tickloom.schemas import INPUT_TABLES
+from tickloom.sources import published
 from tickloom.sources.files import Location
 from tickloom.sources.published import Mark, Table
 from tickloom.sources.scratch import materialize, shared_folder
@@ -63,6 +64,14 @@ def test_a_replayed_mark_adds_nothing_and_each_writer_counts_for_itself(table, r
     assert column(table.read(), "seq", "seq") == [0, 2, 3, 5, 6]
 
 
+def test_a_scattered_day_is_gathered_without_forgetting_its_marks(table, rows, monkeypatch):
+    monkeypatch.setattr(published, "MAX_FOLDERS_PER_DAY", 2)
+    for seq in (0, 1, 2, 2):
+        table.append(rows(tick(seq, "A", 0, 1.0)), Mark("stream", seq))
+    assert len(table.folders()) == 1
+    assert column(table.read(), "seq", "seq") == [0, 1, 2]
+
+
 def test_a_table_can_be_emptied(table, rows):
     table.replace(rows(tick(1, "A", 0, 1.0)))
     table.replace(rows())

@@ -107,4 +107,7 @@ def test_reports_run_on_folders_of_csv_files(spark, tmp_path):
         ("west", "A", 0.0, 0.75),
     ]
     summaries = records(system_report(spark, str(tmp_path)), "folder")
-    assert [(row["updated_at"], row["market_history_rows"]) for row in summaries] == [("2025-03-08T01:00:00Z", 3), (None, 3)]
+    assert [(row["updated_at"], row["market_history_rows"]) for row in summaries] == [
+        ("2025-03-08T01:00:00Z", 3),
+        (None, 3),
+    ]

@@ -101,8 +101,12 @@ def test_sentiment_windows(replay, workspace, awkward_dir):
 
 def test_live_predictions(replay, workspace, awkward_dir):
     stops = ["market_history", "live_predictions"]
-    drain(predictions.start_live_predictions, replay("price_snapshots"), awkward_dir, str(workspace.folder), stops=stops)
-    assert_same_rows(predictions.live_prediction_table(workspace).read(), by_sql("stream_live_predictions", awkward_dir))
+    drain(
+        predictions.start_live_predictions, replay("price_snapshots"), awkward_dir, str(workspace.folder), stops=stops
+    )
+    assert_same_rows(
+        predictions.live_prediction_table(workspace).read(), by_sql("stream_live_predictions", awkward_dir)
+    )
     assert_same_rows(workspace.market_history.read(), by_sql("market_snapshot_ingest", awkward_dir))
     assert [status["batch"] for status in workspace.statuses("predict_stream")] == [0, 1, 2]
     failed = column(workspace.bad_payloads.read(), "landed_id")

@@ -115,7 +115,8 @@ def build_parser() -> argparse.ArgumentParser:
     queries = commands.add_parser("query", help="Run a query.").add_subparsers(required=True, metavar="NAME")
     for name, query in QUERIES.items():
         command = _add_command(queries, name, query)
-        command.add_argument("--save-to", help="a new folder for the result as Parquet; else 20 rows are shown")
+        command.add_argument("--save-to", help="a new folder for the whole result; without it, 20 rows are shown")
+        command.add_argument("--save-as", choices=("parquet", "csv", "json"), default="parquet")
     return parser
 
 
@@ -138,7 +139,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif getattr(options, "save_to", None):
-        result.write.parquet(options.save_to)
+        result.write.save(options.save_to, options.save_as, header=True, escape='"')
     elif isinstance(result, DataFrame):
         result.show(truncate=False)
     elif isinstance(result, Training):

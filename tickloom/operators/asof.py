@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_hour, minute_no
 from tickloom.operators.frames import union_all
+from tickloom.operators.series import merge_repeats
 from tickloom.operators.skew import HotKeys
 
 
@@ -15,28 +16,31 @@ def _carried(value: str, order: WindowSpec, until: int = Window.currentRow) -> C
     return F.last(value, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, until))
 
 
-def nearest_values(probes: DataFrame, series: DataFrame, value: str, hot: HotKeys) -> DataFrame:
-    """Add to each probe, by its ``crypto`` and ``ts_utc``, the series' nearest values on both sides.
+def nearest_values(probes: DataFrame, ticks: DataFrame, value: str, hot: HotKeys) -> DataFrame:
+    """Add to each probe, by its ``crypto`` and ``ts_utc``, the ``value`` of the nearest ticks on both sides.
 
-    ``at_or_before`` and ``at_or_after`` are found however far away they lie, and are null if the
-    series has none. A hot asset is searched minute by minute; a probe whose own minute can't answer
-    falls back on the closing or opening value of the nearest minute that can.
+    ``at_or_before`` and ``at_or_after`` are found however far away they lie, and are null if there is
+    no such tick; of ticks with the same time, the highest ``seq`` counts. A hot asset is searched
+    minute by minute, and a probe whose own minute can't answer falls back on the nearest that can.
     """
-    asked = probes.withColumn("_probe", F.lit(True))
-    timeline = union_all(series.select("crypto", "ts_utc", value, F.lit(False).alias("_probe")), asked)
     parts = ["crypto"]
+    ticks, asked = ticks.withColumn("_probe", F.lit(False)), probes.withColumn("_probe", F.lit(True))
+    timeline = union_all(ticks, asked)
     if hot:
-        timeline = timeline.withColumn("_minute", F.when(hot.covers("crypto"), minute_no("ts_utc")))
+        is_hot = hot.covers("crypto")
+        crowded = union_all(merge_repeats(ticks.where(is_hot)), asked.where(is_hot))
+        crowded = crowded.withColumn("_minute", minute_no("ts_utc"))
+        timeline = union_all(timeline.where(~is_hot), crowded)
         parts.append("_minute")
     part = Window.partitionBy(*parts)
     answers = timeline.withColumns(
         {
-            "at_or_before": _carried(value, part.orderBy("ts_utc", "_probe")),
-            "at_or_after": _carried(value, part.orderBy(F.desc("ts_utc"), "_probe")),
+            "at_or_before": _carried(value, part.orderBy("ts_utc", "_probe", "seq")),
+            "at_or_after": _carried(value, part.orderBy(F.desc("ts_utc"), "_probe", "seq")),
         }
     ).where("_probe")
     if hot:
-        answers = answers.join(_beyond_minute(timeline.where(hot.covers("crypto")), value), parts, "left").withColumns(
+        answers = answers.join(_beyond_minute(crowded, value), parts, "left").withColumns(
             {"at_or_before": F.coalesce("at_or_before", "_earlier"), "at_or_after": F.coalesce("at_or_after", "_later")}
         )
     return answers.select(*probes.columns, "at_or_before", "at_or_after")

@@ -26,6 +26,12 @@ def in_time_order() -> WindowSpec:
     return Window.partitionBy("crypto").orderBy("ts_utc")
 
 
+def merge_repeats(ticks: DataFrame) -> DataFrame:
+    """The row with the highest ``seq`` per ``crypto`` and ``ts_utc``. Floods of copies merge before the shuffle."""
+    values = [name for name in ticks.columns if name not in ("crypto", "ts_utc")]
+    return ticks.groupBy("crypto", "ts_utc").agg(*(F.max_by(name, "seq").alias(name) for name in values))
+
+
 def scan_series(ticks: DataFrame, step: WindowStep, hot: HotKeys, before: int = 0, after: int = 0) -> DataFrame:
     """Keep the highest ``seq`` per ``crypto`` and ``ts_utc``, and run ``step(rows, window)`` over each series.
 
@@ -66,12 +72,7 @@ def number_series(series: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def _overlapping_slices(ticks: DataFrame, before: int, after: int) -> DataFrame:
-    """One copy of each distinct tick per ``_slice`` that reads it; ``_home`` is the slice that reports it.
-
-    Repeats are merged first, within each input partition, so a flood of copies never reaches a slice.
-    """
-    values = [name for name in ticks.columns if name not in ("crypto", "ts_utc")]
-    series = ticks.groupBy("crypto", "ts_utc").agg(*(F.max_by(name, "seq").alias(name) for name in values))
+    """One copy of each distinct tick per ``_slice`` that reads it; ``_home`` is the slice that reports it."""
     # A minute is read by the later minutes that begin fewer than ``before`` rows after it ends.
     end = F.sum("_distinct").over(_by_minute())
     reach = Window.partitionBy("crypto").orderBy("_end").rangeBetween(0, before - 1)
@@ -83,7 +84,7 @@ def _overlapping_slices(ticks: DataFrame, before: int, after: int) -> DataFrame:
         .withColumns({"_end": end, "_next_home": F.lead("_home").over(_by_minute())})
         .select("crypto", "_minute", "_home", readers.alias("_readers"))
     )
-    return _place(series, layout).withColumn("_slice", F.explode("_readers")).drop("_readers")
+    return _place(merge_repeats(ticks), layout).withColumn("_slice", F.explode("_readers")).drop("_readers")
 
 
 def _by_minute() -> WindowSpec:

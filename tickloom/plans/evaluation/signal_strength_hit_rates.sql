@@ -5,7 +5,8 @@ WITH moves AS (
     WINDOW series AS (PARTITION BY crypto ORDER BY ts_utc)
 ), gathered AS (
     SELECT crypto, ts_utc,
-           list({'since': previous_ts, 'change': change}) OVER (PARTITION BY crypto ORDER BY ts_utc ROWS 11 PRECEDING) AS last_12,
+           list({'since': previous_ts, 'change': change})
+               OVER (PARTITION BY crypto ORDER BY ts_utc ROWS 11 PRECEDING) AS last_12,
            count(*) FILTER (price_usd <> 0) OVER (
                PARTITION BY crypto ORDER BY ts_utc RANGE INTERVAL 72 HOURS PRECEDING EXCLUDE CURRENT ROW
            ) AS window_returns

@@ -7,5 +7,7 @@ SELECT feature,
        min(value) AS min_value,
        max(value) AS max_value
 FROM unnest(['price_usd', 'return_1h', 'ma_3', 'ma_6', 'vol_6']) AS inputs(feature)
-LEFT JOIN (FROM training_set_build UNPIVOT (value FOR feature IN (price_usd, return_1h, ma_3, ma_6, vol_6))) USING (feature)
+LEFT JOIN (
+    FROM training_set_build UNPIVOT (value FOR feature IN (price_usd, return_1h, ma_3, ma_6, vol_6))
+) USING (feature)
 GROUP BY feature

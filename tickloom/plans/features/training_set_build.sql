@@ -4,7 +4,8 @@ WITH prices AS (
     WHERE crypto IS NOT NULL AND ts_utc IS NOT NULL AND isfinite(tick.price_usd)
     GROUP BY crypto, ts_utc
 ), moves AS (
-    SELECT *, price_usd / nullif(lag(price_usd) OVER (PARTITION BY crypto ORDER BY ts_utc), 0) - 1 AS return_1h FROM prices
+    SELECT *, price_usd / nullif(lag(price_usd) OVER (PARTITION BY crypto ORDER BY ts_utc), 0) - 1 AS return_1h
+    FROM prices
 )
 SELECT crypto, ts_utc, price_usd, return_1h,
        avg(price_usd) OVER (PARTITION BY crypto ORDER BY ts_utc ROWS 2 PRECEDING) AS ma_3,

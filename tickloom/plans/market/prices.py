@@ -48,11 +48,6 @@ def hot_assets(ticks: DataFrame) -> HotKeys:
     return hot_keys(ticks, symbol("crypto"))
 
 
-def distinct_prices(priced: DataFrame, *extras: Column) -> DataFrame:
-    """One price per symbol and time, the one that arrived last, with any further aggregates."""
-    return priced.groupBy("crypto", "ts_utc").agg(F.max_by("price_usd", "seq").alias("price_usd"), *extras)
-
-
 def closing(column: str) -> Column:
     """Aggregate: ``column`` of the tick that is latest by time, then by arrival."""
     return F.max_by(column, F.struct("ts_utc", "seq")).alias(column)

@@ -14,9 +14,9 @@ from tickloom.functions.numbers import relative_change
 from tickloom.functions.times import add_hours
 from tickloom.operators.ranking import top_per_key
 from tickloom.operators.recency import DEFAULT_WINDOW_HOURS, RecentWindow
-from tickloom.operators.series import in_time_order, scan_series
+from tickloom.operators.series import in_time_order, merge_repeats, scan_series
 from tickloom.operators.skew import HotKeys
-from tickloom.plans.market.prices import asset_ticks, distinct_prices, with_next_return, with_return
+from tickloom.plans.market.prices import asset_ticks, with_next_return, with_return
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import load
 
@@ -31,7 +31,7 @@ def headline_figures(ticks: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> Dat
     every non-zero price but the newest is followed by one.
     """
     priced = asset_ticks(ticks)
-    prices = distinct_prices(RecentWindow(priced, hours).keep(priced))
+    prices = merge_repeats(RecentWindow(priced, hours).keep(priced))
     totals = prices.groupBy("crypto").agg(
         F.count("*").alias("window_rows"), F.count_if(F.col("price_usd") != 0).alias("non_zero")
     )

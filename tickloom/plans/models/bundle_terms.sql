@@ -1,15 +1,19 @@
 -- One row per bundle and input, after the fallbacks for input list and scaler.
 WITH known AS (
     SELECT *, ['price_usd', 'return_1h', 'return_24h', 'ma_3', 'ma_6', 'ma_24', 'vol_6', 'vol_24'] AS all_features,
-           NOT coalesce(len(features) > 0 AND len([f FOR f IN features IF f IN all_features]) = len(features), false) AS used_fallback
+           NOT coalesce(len([f FOR f IN features IF f IN all_features]) = nullif(len(features), 0), false)
+               AS used_fallback
     FROM model_bundles
 ), chosen AS (
     SELECT *, if(used_fallback, all_features, features) AS inputs, len(inputs) AS n FROM known
 ), checked AS (
     SELECT *,
            len(coefficients) = n AND len([c FOR c IN coefficients IF isfinite(c)]) = n AS applicable,
-           coalesce(len(scaler.means) = n AND len([m FOR m IN scaler.means IF isfinite(m)]) = n
-                AND len(scaler.scales) = n AND len([s FOR s IN scaler.scales IF isfinite(s) AND s <> 0]) = n, false) AS scaled
+           coalesce(
+               len(scaler.means) = n AND len([m FOR m IN scaler.means IF isfinite(m)]) = n
+               AND len(scaler.scales) = n AND len([s FOR s IN scaler.scales IF isfinite(s) AND s <> 0]) = n,
+               false
+           ) AS scaled
     FROM chosen
 )
 SELECT bundle_id, saved_at, used_fallback, scaled, applicable, intercept,

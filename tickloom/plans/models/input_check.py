@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.schemas import FEATURE_ROW
 from tickloom.sources.files import Location
-from tickloom.sources.published import Table
+from tickloom.sources.published import read_parquet
 from tickloom.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def written_columns(spark: SparkSession, path: str) -> list[str]:
         raise FileNotFoundError(f"The feature table {path} is missing; build the features first.")
     if path.endswith(".csv"):
         return spark.read.csv(path, header=True).columns
-    return spark.read.parquet(*Table(spark, path, FEATURE_ROW).folders() or [path]).columns
+    return read_parquet(spark, path).columns
 
 
 def check_feature_table(spark: SparkSession, model_dir: str, table_path: str) -> dict:

@@ -1,6 +1,7 @@
 WITH lists AS (
     SELECT *,
-           ['ts_utc', 'crypto', 'price_usd', 'return_1h', 'return_24h', 'ma_3', 'ma_6', 'ma_24', 'vol_6', 'vol_24'] AS live,
+           ['ts_utc', 'crypto', 'price_usd', 'return_1h', 'return_24h',
+            'ma_3', 'ma_6', 'ma_24', 'vol_6', 'vol_24'] AS live,
            CASE WHEN len(features) > 0 THEN features WHEN len(feature_cols) > 0 THEN feature_cols END AS expected
     FROM model_bundles
 )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,18 +64,21 @@ def predict(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str)
     )
 
 
-def rescored_predictions(workspace: Workspace) -> Table:
-    """The table that :func:`rescore_history` maintains."""
-    return workspace.history("rescored_predictions", record(PREDICTION, filled_inputs=INT))
+def rescored_predictions(workspace: Workspace, model_name: str) -> Table:
+    """One model's predictions for the whole history. Each model has its own table, so none rewrites another's."""
+    name = f"rescored_predictions/model-{quote(model_name, safe='')}"
+    return workspace.table(name, record(PREDICTION, filled_inputs=INT))
 
 
-def rescore_history(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str) -> None:
-    """Score every hour of the history with the model in use, replacing that model's earlier rows and no others."""
+def rescore_history(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str) -> DataFrame:
+    """Score every hour of the history with the model in use, and publish that in place of its earlier predictions."""
     bundle = current_bundle(load(spark, model_dir, "model_bundles"))
     filled = sum((finite(name).isNull().cast("int") for name in bundle.model.inputs), F.lit(0))
     fresh = score(feature_history(load(spark, data_dir, "market_ticks")), bundle).withColumn("filled_inputs", filled)
-    table = rescored_predictions(Workspace(spark, output_dir))
-    table.replace(union_all(table.read().where(F.col("model_name") != bundle.model_name), fresh))
+    table = rescored_predictions(Workspace(spark, output_dir), bundle.model_name)
+    if bundle.applicable:
+        table.replace(fresh)
+    return table.read()
 
 
 def compact_predictions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -101,9 +106,7 @@ def live_prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol and hour scored with the current model; ``filled_inputs`` counts the inputs taken as 0."""
-    output_dir = scratch_folder(spark)
-    rescore_history(spark, data_dir, data_dir, output_dir)
-    rescored = rescored_predictions(Workspace(spark, output_dir)).read()
+    rescored = rescore_history(spark, data_dir, data_dir, scratch_folder(spark))
     return rescored.select("crypto", "ts_utc", "yhat", "yhat_type", "model_name", "filled_inputs")
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import scoring_text, squeeze, stable_id
 from tickloom.functions.times import utc_date
 from tickloom.operators.frames import union_all
 from tickloom.operators.ranking import first_per_key, top_per_key
-from tickloom.operators.skew import Lookup
+from tickloom.operators.skew import Lookup, fits_broadcast
 from tickloom.sources.tables import load, load_or_empty, load_texts
 
 POLL = ("run_ts", "source")
@@ -31,19 +31,22 @@ def first_of_poll(entries: DataFrame, limit: int = ITEMS_PER_POLL) -> DataFrame:
     return top_per_key(entries, POLL, ["entry_id"], limit, "item_no")
 
 
+def sharing_links(history: DataFrame, items: DataFrame) -> DataFrame:
+    """Narrow the history to the links of a batch of items, if the batch is small, so that it isn't shuffled whole."""
+    links = items.select("link").distinct()
+    return history.join(F.broadcast(links), "link", "left_semi") if fits_broadcast(links) else history
+
+
 def unseen(items: DataFrame, history: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """The items whose link is neither in ``history`` nor that of an earlier item. Items without a link all stay.
 
     ``arrival`` names the columns that identify and order the items. An item without a link is a
     story of its own, so those items don't pile up under one key.
     """
-
-    def by_link() -> Column:
-        return F.concat(F.lit("link:"), "link")
-
-    story = F.when(F.col("link") != "", by_link()).otherwise(F.concat_ws(":", F.lit("item"), *arrival))
+    by_link = F.concat(F.lit("link:"), "link")
+    story = F.when(F.col("link") != "", by_link).otherwise(F.concat_ws(":", F.lit("item"), *arrival))
     firsts = first_per_key(items.withColumn("story", story), ["story"], arrival)
-    return firsts.join(history.select(by_link().alias("story")).distinct(), "story", "left_anti").drop("story")
+    return firsts.join(history.select(by_link.alias("story")).distinct(), "story", "left_anti").drop("story")
 
 
 def poll_counters(entries: DataFrame, history: DataFrame, limit: int = ITEMS_PER_POLL) -> DataFrame:

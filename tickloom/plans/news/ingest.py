@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.text import stable_id
 from tickloom.operators.frames import empty_frame, union_all
-from tickloom.plans.news.entries import ITEMS_PER_POLL, unseen
+from tickloom.plans.news.entries import ITEMS_PER_POLL, sharing_links, unseen
 from tickloom.plans.news.sentiment import SCORERS, entry_text
 from tickloom.plans.news.tagging import tag_items
 from tickloom.schemas import NEWS_ITEM
@@ -69,7 +69,7 @@ def ingest_feeds(
     if seen:
         seed = empty_frame(spark, NEWS_ITEM) if history.exists() else load_or_empty(spark, input_dir, "news_history")
         if skip_known_links:
-            items = unseen(items, union_all(seed, history.read()), _FEED_ORDER)
+            items = unseen(items, sharing_links(union_all(seed, history.read()), items), _FEED_ORDER)
         rules, lexicon = load(spark, input_dir, "tag_rules"), load(spark, input_dir, "sentiment_lexicon")
         workspace.news_latest.replace(news_items(items, _FEED_ORDER, rules, lexicon, scorer))
         history.append(union_all(seed, workspace.news_latest.read()), Mark(_WRITER, last_poll))

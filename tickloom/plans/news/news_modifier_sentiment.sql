@@ -1,8 +1,10 @@
 -- uses: entry_words
 WITH terms AS (
     SELECT entry_id,
-           valence + sign(valence) * CASE lag(modifier) OVER words WHEN 'boost' THEN 0.293 WHEN 'damp' THEN -0.293 ELSE 0 END AS value,
-           coalesce('negate' IN (lag(modifier, 1) OVER words, lag(modifier, 2) OVER words, lag(modifier, 3) OVER words), false) AS flipped
+           valence + sign(valence) * CASE lag(modifier) OVER words
+                WHEN 'boost' THEN 0.293 WHEN 'damp' THEN -0.293 ELSE 0 END AS value,
+           coalesce('negate' IN (lag(modifier, 1) OVER words, lag(modifier, 2) OVER words,
+                   lag(modifier, 3) OVER words), false) AS flipped
     FROM entry_words
     WINDOW words AS (PARTITION BY entry_id ORDER BY place)
     QUALIFY valence <> 0

@@ -1,7 +1,8 @@
 -- uses: asset_rows, tidy_news
 -- Each asset's sentiment on every date with news and, under a null date, in the newest batch.
 WITH items AS (
-    SELECT (ts_utc AT TIME ZONE 'UTC')::DATE AS utc_date, crypto AS tag, sentiment FROM tidy_news WHERE ts_utc IS NOT NULL
+    SELECT (ts_utc AT TIME ZONE 'UTC')::DATE AS utc_date, crypto AS tag, sentiment
+    FROM tidy_news WHERE ts_utc IS NOT NULL
     UNION ALL
     SELECT NULL, crypto, sentiment FROM tidy_news WHERE ts_utc = (SELECT max(ts_utc) FROM tidy_news)
     UNION ALL

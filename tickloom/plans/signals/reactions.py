@@ -10,7 +10,7 @@ from tickloom.functions.numbers import finite, relative_change, share
 from tickloom.functions.times import add_hours
 from tickloom.operators.asof import nearest_values
 from tickloom.operators.skew import Lookup
-from tickloom.plans.market.prices import asset_ticks, distinct_prices, hot_assets, of_assets
+from tickloom.plans.market.prices import asset_ticks, hot_assets, of_assets
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import load
 
@@ -31,7 +31,7 @@ def reactions(news: DataFrame, ticks: DataFrame) -> DataFrame:
         .withColumn("ts_utc", add_hours("published", F.col("horizon")))
     )
     hot = hot_assets(ticks.select("crypto").union(items.select("crypto")))
-    found = nearest_values(probes, distinct_prices(asset_ticks(ticks)), "price_usd", hot)
+    found = nearest_values(probes, asset_ticks(ticks), "price_usd", hot)
 
     def price(side: str, horizon: int) -> Column:
         return F.max(F.when(F.col("horizon") == horizon, F.col(side)))

@@ -12,7 +12,7 @@ from tickloom.plans.market.ingest import ingest_snapshots
 from tickloom.plans.models.input_check import check_feature_table
 from tickloom.plans.models.predictions import predict
 from tickloom.plans.models.training import train_model
-from tickloom.session import run_together
+from tickloom.session import run_together, slice_rows
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.workspace import Workspace
 
@@ -28,8 +28,10 @@ def run_cycle(spark: SparkSession, input_dir: str, output_dir: str, model_dir: s
     """
     if model_dir is None:
         model_dir = output_dir if Workspace(spark, output_dir).bundles.names() else input_dir
-    ingest_snapshots(spark, input_dir, output_dir)
-    build_features(spark, output_dir, output_dir, RECENT_HOURS)
+    history_rows = ingest_snapshots(spark, input_dir, output_dir)["market_history_rows"]
+    # A history that one wave of tasks gets through is quicker to resample whole than in two steps.
+    is_long = history_rows > slice_rows(spark) * spark.sparkContext.defaultParallelism
+    build_features(spark, output_dir, output_dir, RECENT_HOURS if is_long else None)
     return predict(spark, input_dir, model_dir, output_dir)
 
 

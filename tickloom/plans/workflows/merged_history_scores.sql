@@ -7,7 +7,8 @@ WITH closes AS (
     WHERE crypto IS NOT NULL AND merged_history.ts_utc IS NOT NULL AND merged_history.price_usd IS NOT NULL
     GROUP BY 1, 2
 ), tails AS (
-    SELECT *, list_reverse(list(price_usd) OVER (PARTITION BY crypto ORDER BY ts_utc ROWS 24 PRECEDING)) AS prices FROM closes
+    SELECT *, list_reverse(list(price_usd) OVER (PARTITION BY crypto ORDER BY ts_utc ROWS 24 PRECEDING)) AS prices
+    FROM closes
 ), features AS (
     SELECT crypto, ts_utc, price_usd,
            moves[1] AS return_1h,

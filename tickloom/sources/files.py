@@ -6,6 +6,7 @@ import json
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DoubleType, StructType
 
 
 class Location:
@@ -71,3 +72,8 @@ class Location:
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def parquet_options(schema: StructType) -> dict[str, str]:
+    """Writer options that skip dictionaries for doubles. They rarely repeat, and the attempt takes half the time."""
+    return {f"parquet.enable.dictionary#{field.name}": "false" for field in schema if field.dataType == DoubleType()}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -21,7 +22,9 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import utc_date
 from tickloom.operators.frames import conform, empty_frame
-from tickloom.sources.files import Location
+from tickloom.sources.files import Location, parquet_options
+
+MAX_FOLDERS_PER_DAY = 48
 
 _DAY = "day"
 
@@ -90,8 +93,14 @@ class Table:
         self._commit(rows, lambda day: days is not None and day not in days, mark)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Add ``rows``. A write whose ``mark`` was committed before is skipped, so a replay adds nothing."""
+        """Add ``rows``. A write whose ``mark`` was committed before is skipped, so a replay adds nothing.
+
+        A day that many small appends have scattered is gathered into one folder again.
+        """
         self._commit(rows, lambda day: True, mark)
+        pieces = Counter(map(_day_of, self._head()["folders"]))
+        if scattered := {day for day, count in pieces.items() if count > MAX_FOLDERS_PER_DAY}:
+            self.replace(self.read(scattered), scattered)
 
     def upsert(
         self,
@@ -137,16 +146,22 @@ class Table:
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         """Write a new folder and return the names of the leaf folders that hold its files."""
         rows, target = conform(rows, self.schema), self._at(name)
+        options = {**parquet_options(self.schema), **self.options}
         if not self.split_by:
             rows = rows.sortWithinPartitions(*self.order) if self.order else rows
-            rows.write.save(str(target), self.file_format, **self.options)
+            rows.write.save(str(target), self.file_format, **options)
             return [name]
         # Rebalancing packs quiet days into few files and splits busy days over many tasks.
         by_day = rows.select("*", day_label(self.split_by)).hint("rebalance", _DAY)
         by_day = by_day.sortWithinPartitions(_DAY, *self.order)
-        by_day.write.save(str(target), self.file_format, partitionBy=_DAY, **self.options)
+        by_day.write.save(str(target), self.file_format, partitionBy=_DAY, **options)
         return [f"{name}/{day}" for day in target.names()]
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A published or a plain Parquet table, with the columns that its files really have."""
+    return spark.read.parquet(*Table(spark, path, StructType()).folders() or [path])
+
+
 def _day_of(folder: str) -> str:
     return folder.partition(f"/{_DAY}=")[2]

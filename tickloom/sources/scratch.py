@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.files import Location
+from tickloom.sources.files import Location, parquet_options
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -35,5 +35,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors, and later passes read only the columns they need.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options(rows.schema)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

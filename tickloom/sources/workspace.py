@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tickloom import schemas
 from tickloom.session import run_together
 from tickloom.sources.files import Location
-from tickloom.sources.published import Mark, Table
+from tickloom.sources.published import Mark, Table, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +54,10 @@ class Workspace:
         table.replace(rows)
         return table.read()
 
+    def read(self, name: str) -> DataFrame:
+        """Any Parquet table that was published in this folder."""
+        return read_parquet(self.spark, str(self.folder / name))
+
     def row_counts(self, *names: str) -> dict[str, int]:
         """``{"<name>_rows": n}`` for some of the tables above. Counting reads only the files' footers."""
         counts = run_together(self.spark, *(getattr(self, name).read().count for name in names))

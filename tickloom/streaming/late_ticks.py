@@ -23,7 +23,7 @@ _PROGRESS = record(crypto=TEXT, last_seq=LONG, newest_ts=TIME)
 
 def audit_table(workspace: Workspace) -> Table:
     """The ticks that were flagged as late."""
-    return workspace.table("late_ticks", _LATE_TICK)
+    return workspace.table("late_ticks", _LATE_TICK, split_by="newest_seen")
 
 
 def late_ticks(batch: DataFrame, progress: DataFrame, allowed_hours: int = ALLOWED_HOURS) -> DataFrame:

@@ -12,7 +12,7 @@ from tickloom.plans.market.ingest import merge_market_rows
 from tickloom.plans.market.prices import closing, hourly_closes, priced_ticks
 from tickloom.schemas import ARRIVAL, DOUBLE, FEATURE_ROW, MARKET_ROW, TEXT, TIME, record
 from tickloom.sources.published import Mark, Table, day_label, distinct_days
-from tickloom.sources.scratch import materialize, scratch_folder
+from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.day_index import DayIndex
 from tickloom.streaming.runner import read_stream, start_batches
@@ -73,7 +73,8 @@ def start_closed_hours(
 ) -> StreamingQuery:
     """Append each hour's close once, when the newest tick is ``lateness`` past its end; later ticks are dropped.
 
-    This is for readers that can't take revisions. Only the open hours are kept as state.
+    This is for readers that can't take revisions. Only the open hours are kept as state, and the
+    query's progress reports what was dropped as ``numRowsDroppedByWatermark``.
     """
     table = closed_hour_table(Workspace(ticks.sparkSession, output_dir))
     closes = (
@@ -85,7 +86,10 @@ def start_closed_hours(
     )
 
     def step(batch: DataFrame, mark: Mark) -> None:
-        table.append(materialize(batch), mark)
+        if table.has_seen(mark):
+            # Spark saves a batch's state only as the batch is read, so a replayed one is read as well.
+            batch.count()
+        table.append(batch, mark)
 
     return start_batches(closes, step, output_dir, "closed_hours", every)
 

@@ -8,16 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.labels import sentiment_index
 from tickloom.operators.frames import union_all
-from tickloom.plans.news.entries import ITEMS_PER_POLL, POLL, cleaned, first_of_poll, unseen
+from tickloom.plans.news.entries import ITEMS_PER_POLL, POLL, cleaned, first_of_poll, sharing_links, unseen
 from tickloom.plans.news.ingest import news_items
 from tickloom.plans.news.tallies import tally, tidy_news
 from tickloom.schemas import DOUBLE, LONG, NEWS_ITEM, TEXT, TIME, record
-from tickloom.session import run_together
 from tickloom.sources.published import Mark, Table, day_label, distinct_days
-from tickloom.sources.scratch import materialize, scratch_folder
+from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import load, load_or_empty
 from tickloom.sources.workspace import Workspace
-from tickloom.streaming.runner import read_stream, start_batches
+from tickloom.streaming.runner import computed_once, read_stream, start_batches
 
 _POLL_PROGRESS = record(run_ts=TIME, source=TEXT, offered=LONG)
 _WINDOW = record(crypto=TEXT, window_start=TIME, news_count=LONG, positive=LONG, negative=LONG, sentiment_index=DOUBLE)
@@ -54,13 +53,14 @@ def start_news_ingest(
     def append_new(batch: DataFrame, mark: Mark) -> None:
         earlier = polls.read(distinct_days(batch, day_label("run_ts")))
         seen = first_of_poll(batch, item_limit).join(earlier, list(POLL), "left")
-        seen = seen.where(F.col("item_no") + F.zeroifnull("offered") <= item_limit)
-        known = union_all(load_or_empty(spark, data_dir, "news_history"), history.read())
+        seen = cleaned(seen.where(F.col("item_no") + F.zeroifnull("offered") <= item_limit))
+        stored = union_all(load_or_empty(spark, data_dir, "news_history"), history.read())
         rules, lexicon = load(spark, data_dir, "tag_rules"), load(spark, data_dir, "sentiment_lexicon")
-        kept = materialize(news_items(unseen(cleaned(seen), known, ["entry_id"]), ["entry_id"], rules, lexicon, scorer))
-        items_seen, items_kept = run_together(spark, seen.count, kept.count)
-        workspace.record_status("news_stream", mark=mark, items_seen=items_seen, items_kept=items_kept)
-        history.append(kept, mark)
+        with computed_once(seen) as (seen, items_seen):
+            fresh = unseen(seen, sharing_links(stored, seen), ["entry_id"])
+            with computed_once(news_items(fresh, ["entry_id"], rules, lexicon, scorer)) as (kept, items_kept):
+                workspace.record_status("news_stream", mark=mark, items_seen=items_seen, items_kept=items_kept)
+                history.append(kept, mark)
 
     def add_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return stored.unionByName(fresh).groupBy(*POLL).agg(F.sum("offered").alias("offered"))
@@ -102,7 +102,8 @@ def start_sentiment_windows(
         return stored.join(fresh, ["crypto", "window_start"], "left_anti").unionByName(fresh)
 
     def step(batch: DataFrame, mark: Mark) -> None:
-        table.upsert(materialize(batch), revise, mark=mark)
+        with computed_once(batch) as (revised, _):
+            table.upsert(revised, revise, mark=mark)
 
     return start_batches(windows, step, output_dir, "sentiment_windows", every, output_mode="update")
 

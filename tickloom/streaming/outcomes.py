@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import day_no, hour_start
 from tickloom.operators.frames import conform, union_all
+from tickloom.operators.series import merge_repeats
 from tickloom.operators.skew import hot_keys
 from tickloom.plans.evaluation.outcomes import asset_predictions, judge
-from tickloom.plans.market.prices import asset_ticks, distinct_prices, next_returns
+from tickloom.plans.market.prices import asset_ticks, next_returns
 from tickloom.plans.models.predictions import last_logged
 from tickloom.schemas import ARRIVAL, DOUBLE, LONG, PREDICTION, TEXT, TIME, record
 from tickloom.session import run_together
@@ -62,7 +63,7 @@ def start_prediction_outcomes(
     index = DayIndex(workspace, "outcome_days", after=1)
 
     def last_price(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return distinct_prices(stored.unionByName(fresh), F.max("seq").alias("seq"))
+        return merge_repeats(stored.unionByName(fresh))
 
     def last_prediction(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return last_logged(stored.unionByName(fresh))

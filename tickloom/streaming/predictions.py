@@ -11,17 +11,17 @@ from tickloom.plans.features.definitions import LOOKBACK_ROWS, with_features
 from tickloom.plans.market.ingest import merge_market_rows
 from tickloom.plans.market.prices import hourly_closes
 from tickloom.plans.market.quarantine import bad_snapshots, set_aside
-from tickloom.plans.models.bundles import current_bundle
+from tickloom.plans.models.bundles import Bundle, current_bundle
 from tickloom.plans.models.scoring import score
 from tickloom.schemas import ARRIVAL, DOUBLE, LONG, MARKET_ROW, TEXT, TIME, record
 from tickloom.session import run_together
 from tickloom.sources.published import Mark, Table, day_label, distinct_days
-from tickloom.sources.scratch import materialize, scratch_folder
+from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.snapshots import snapshot_rows
 from tickloom.sources.tables import find, load
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.day_index import DayIndex
-from tickloom.streaming.runner import read_stream, start_batches
+from tickloom.streaming.runner import computed_once, read_stream, start_batches
 
 _LIVE_PREDICTION = record(crypto=TEXT, ts_utc=TIME, price_usd=DOUBLE, yhat=DOUBLE, yhat_type=TEXT, model_name=TEXT)
 
@@ -50,23 +50,25 @@ def start_live_predictions(
     history = response_history(workspace)
     index = DayIndex(workspace, "prediction_days", before=LOOKBACK_ROWS)
 
-    def step(batch: DataFrame, mark: Mark) -> None:
-        fresh = materialize(snapshot_rows(batch, load(spark, data_dir, "assets")))
-        bundle, rows, days, *_ = run_together(
-            spark,
-            lambda: current_bundle(load(spark, model_dir or data_dir, "model_bundles")),
-            fresh.count,
-            lambda: distinct_days(fresh, day_label()),
-            lambda: history.upsert(fresh, merge_market_rows, find(spark, data_dir, "market_ticks"), mark),
-            lambda: set_aside(workspace, bad_snapshots(batch)),
-        )
+    def predict_anew(fresh: DataFrame, bundle: Bundle, mark: Mark) -> None:
+        history.upsert(fresh, merge_market_rows, find(spark, data_dir, "market_ticks"), mark)
+        days = distinct_days(fresh, day_label())
         recounted = history.read(days if index.table.exists() else None)
         scope = index.update(fresh, days, hourly_closes(recounted), mark)
         hourly = hourly_closes(scope.context(history), (F.count("fetch_id") > 0).alias("fetched"))
         predictions = score(with_features(hourly, in_time_order()).where("fetched"), bundle)
         scope.replace(live_prediction_table(workspace), predictions, mark)
-        figures = {"market_rows": rows, "revised_days": len(scope.affected_days), "model_name": bundle.model_name}
-        workspace.record_status("predict_stream", bundle.applicable, mark, **figures)
+
+    def step(batch: DataFrame, mark: Mark) -> None:
+        bundle, rows, _ = run_together(
+            spark,
+            lambda: current_bundle(load(spark, model_dir or data_dir, "model_bundles")),
+            lambda: snapshot_rows(batch, load(spark, data_dir, "assets")),
+            lambda: set_aside(workspace, bad_snapshots(batch)),
+        )
+        with computed_once(rows) as (fresh, count):
+            predict_anew(fresh, bundle, mark)
+        workspace.record_status("predict_stream", bundle.applicable, mark, market_rows=count, model=bundle.model_name)
 
     return start_batches(snapshots, step, output_dir, "live_predictions", every)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,19 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Compute and count a batch's rows, and keep them cached while the batch lasts.
+
+    The lineage stays, so a lost executor's part is computed again, and nothing is left behind.
+    """
+    rows.persist()
+    try:
+        yield rows, rows.count()
+    finally:
+        rows.unpersist()
+
+
 def start_batches(
     stream: DataFrame, step: BatchStep, output_dir: str, name: str, every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
