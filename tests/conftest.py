@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future
+from functools import cache
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import STRAINED, settings, write_tables
+from tests.stops import stoppable
+from tests.support import STRAINED, run_all_queries, settings, write_tables
 from tickloom.session import build_session
+from tickloom.sources.files import Location
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +25,7 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, for which the optimizing compiler only costs time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
@@ -52,3 +59,20 @@ def data_dir(request) -> str:
     if request.param == "awkward":
         request.getfixturevalue("strained")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def all_runs(spark) -> Callable[[str], dict[str, Future]]:
+    return cache(lambda folder: run_all_queries(spark, folder))
+
+
+@pytest.fixture
+def answer(all_runs, data_dir) -> Callable[[str], pa.Table]:
+    """The rows of a query, by name. All queries run once per data set, when the first is asked for."""
+    return lambda name: all_runs(data_dir)[name].result().rows
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits() -> Iterator[None]:
+    with mock.patch.object(Location, "publish_json", stoppable(Location.publish_json)):
+        yield

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
-from unittest import mock
+from typing import NamedTuple
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,11 +20,9 @@ from tickloom.catalog import QUERIES
 from tickloom.operators.frames import local_frame
 from tickloom.schemas import INPUT_TABLES
 from tickloom.session import BROADCAST_BYTES, SLICE_ROWS
-from tickloom.sources.files import Location
 from tickloom.sql_definitions import sql_definition
 
 START = datetime(2025, 3, 8, tzinfo=timezone.utc)
-_STOPPED = "stopped by the test"
 
 # Make a few hundred rows behave like very many: keys get split, and nothing is small enough to
 # broadcast. The time zone has a half-hour offset and changes its clocks within the made-up history.
@@ -54,42 +50,32 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def run_side_by_side(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, Future]:
-    """Run many queries at once, which keeps all cores busy on small tables. Each future holds rows and final plan."""
+class Run(NamedTuple):
+    """A query's rows and the plan that produced them."""
+
+    rows: pa.Table
+    plan: str
 
-    def run(name: str) -> tuple[pa.Table, str]:
-        result = QUERIES[name](spark, data_dir)
-        return result.toArrow(), plan_of(result)
 
+def side_by_side(run: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Run many small jobs at once, which keeps all cores busy. A failure surfaces when its result is asked for."""
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 
-def plan_of(result: DataFrame) -> str:
-    """The physical plan as text; once the result has been computed, the plan that really ran."""
-    return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
-
+def run_all_queries(spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    """The :class:`Run` of every query on one folder."""
 
-def run_with_stops(job: Callable[[], object], tables: Sequence[str], version: int = 2) -> None:
-    """Run a job until it ends, killing it just before and just after it commits that version of each named table."""
-    pending = {(f"/{table}/_commits/{version:010d}.json", moment) for table in tables for moment in ("before", "after")}
-    publish = Location.publish_json
+    def run(name: str) -> Run:
+        result = QUERIES[name](spark, data_dir)
+        return Run(result.toArrow(), plan_of(result))
 
-    def stop_if_due(path: str, moment: str) -> None:
-        for stop in [stop for stop in set(pending) if path.endswith(stop[0]) and moment == stop[1]]:
-            pending.remove(stop)
-            raise InterruptedError(_STOPPED)
+    return side_by_side(run, reversed(QUERIES))
 
-    def interrupted(file: Location, content: dict) -> None:
-        stop_if_due(file.path, "before")
-        publish(file, content)
-        stop_if_due(file.path, "after")
 
-    with mock.patch.object(Location, "publish_json", interrupted):
-        while pending:
-            with pytest.raises((InterruptedError, StreamingQueryException), match=_STOPPED):
-                job()
-    job()
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; once the result has been computed, the plan that really ran."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def at(hours: float = 0, **offset: float) -> datetime:
@@ -125,9 +111,9 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def records(result: DataFrame, *order: str) -> list[dict]:
+def records(result: DataFrame | pa.Table, *order: str) -> list[dict]:
     """A result as plain Python rows with UTC times, optionally sorted."""
-    table = result.toArrow()
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import run_side_by_side, write_tables
+from tests.support import run_all_queries, write_tables
 from tickloom.catalog import QUERIES
 from tickloom.plans.models.training import NotEnoughExamples
 from tickloom.schemas import INPUT_TABLES
@@ -14,7 +14,7 @@ FIXED_ROWS = {"feature_scaler_stats": 5, "history_inventory": 3}
 @pytest.fixture(scope="module")
 def runs(spark, tmp_path_factory):
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in INPUT_TABLES})
-    return run_side_by_side(spark, empty_dir, list(QUERIES))
+    return run_all_queries(spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_EXAMPLES])

@@ -3,9 +3,8 @@
 import numpy as np
 
 from tests.support import by_sql, records
-from tickloom.plans.evaluation.comparison import ERROR_QUANTILES, forecast_error_bands_approx
-from tickloom.plans.market.prices import RETURN_QUANTILES, return_quantiles_approx
-from tickloom.plans.news.entries import distinct_links_approx
+from tickloom.plans.evaluation.comparison import ERROR_QUANTILES
+from tickloom.plans.market.prices import RETURN_QUANTILES
 
 
 def grouped(rows, key, value) -> dict:
@@ -23,32 +22,32 @@ def assert_quantiles(estimates: dict, quantiles: dict, values: list) -> None:
         assert np.abs(places - quantile * count).min() <= 0.001 * count + 1
 
 
-def test_return_quantiles(spark, data_dir):
+def test_return_quantiles(answer, data_dir):
     returns = grouped(
         by_sql("realized_next_returns", data_dir).to_pylist(), lambda row: row["crypto"], "actual_1h_ahead"
     )
-    result = records(return_quantiles_approx(spark, data_dir), "crypto")
+    result = records(answer("return_quantiles_approx"), "crypto")
     assert [row["crypto"] for row in result] == sorted(returns)
     for row in result:
         assert row["return_count"] == len(returns[row["crypto"]])
         assert_quantiles(row, RETURN_QUANTILES, returns[row["crypto"]])
 
 
-def test_error_bands(spark, data_dir):
+def test_error_bands(answer, data_dir):
     outcomes = by_sql("prediction_outcomes", data_dir).to_pylist()
     errors = grouped(outcomes, lambda row: (row["model_name"], row["ts_utc"].date()), "error")
-    for row in records(forecast_error_bands_approx(spark, data_dir)):
+    for row in records(answer("forecast_error_bands_approx")):
         values = errors.pop((row["model_name"], row["utc_date"]))
         assert row["evaluated"] == len(values)
         assert_quantiles(row, ERROR_QUANTILES, values)
     assert not errors
 
 
-def test_distinct_links(spark, data_dir):
+def test_distinct_links(answer, data_dir):
     links = grouped(
         by_sql("clean_entries", data_dir).to_pylist(), lambda row: (row["source"], row["run_ts"].date()), "link"
     )
-    result = records(distinct_links_approx(spark, data_dir), "source", "utc_date")
+    result = records(answer("distinct_links_approx"), "source", "utc_date")
     assert [(row["source"], row["utc_date"]) for row in result] == sorted(links)
     so_far = {}
     for row in result:

@@ -6,12 +6,13 @@ import csv
 import io
 import math
 import re
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from itertools import pairwise
+from statistics import fmean
 
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, read_rows, records
 from tests.test_payloads import parsed_object
-from tickloom.plans.installations.loading import market_csv_load, news_csv_standardize, prediction_csv_load
-from tickloom.plans.installations.status import COUNTED_TABLES, system_report
+from tickloom.plans.installations.status import COUNTED_TABLES
 
 csv.field_size_limit(10_000_000)
 
@@ -58,7 +59,7 @@ def folders(data_dir: str) -> dict[str, dict[str, str]]:
     return found
 
 
-def test_market_files(spark, data_dir):
+def test_market_files(answer, data_dir):
     expected = []
     for folder, files in folders(data_dir).items():
         for name in ("market_history.csv", "market_latest.csv"):
@@ -75,10 +76,10 @@ def test_market_files(spark, data_dir):
                     | {field: as_number(row.get(field)) for field in others}
                     | {"source": row.get("source"), "fetched_at_utc": as_time(row.get("fetched_at_utc"))}
                 )
-    assert_same_rows(market_csv_load(spark, data_dir), expected)
+    assert_same_rows(answer("market_csv_load"), expected)
 
 
-def test_prediction_files(spark, data_dir):
+def test_prediction_files(answer, data_dir):
     expected = []
     for folder, files in folders(data_dir).items():
         has_history = csv_rows(files.get("predictions_history.csv", ""))
@@ -96,10 +97,10 @@ def test_prediction_files(spark, data_dir):
             }
             for number, row in enumerate(csv_rows(files.get(name, "")), start=1)
         ]
-    assert_same_rows(prediction_csv_load(spark, data_dir), expected)
+    assert_same_rows(answer("prediction_csv_load"), expected)
 
 
-def test_news_files(spark, data_dir):
+def test_news_files(answer, data_dir):
     times = ("ts_utc", "timestamp_utc", "timestamp", "published", "published_at", "time", "date")
     expected = [
         {
@@ -115,10 +116,10 @@ def test_news_files(spark, data_dir):
         for folder, files in folders(data_dir).items()
         for number, row in enumerate(csv_rows(files.get("news_latest.csv", "")), start=1)
     ]
-    assert_same_rows(news_csv_standardize(spark, data_dir), expected)
+    assert_same_rows(answer("news_csv_standardize"), expected)
 
 
-def test_system_report(spark, data_dir):
+def test_system_report(answer, data_dir):
     expected = []
     for folder, files in folders(data_dir).items():
         status = parsed_object(files.get("status.json")) or {}
@@ -129,4 +130,34 @@ def test_system_report(spark, data_dir):
             counted = None if body is None else len(csv_rows(body))
             row[f"{table}_rows"] = reported if type(reported) is int and reported else counted
         expected.append(row)
-    assert_same_rows(system_report(spark, data_dir), expected)
+    assert_same_rows(answer("system_report"), expected)
+
+
+def test_track_records_of_installations(answer):
+    prices, logged = {}, {}
+    for row in records(answer("market_csv_load"), "record_no"):
+        if row["usable"] and row["file_name"] == "market_history.csv":
+            prices.setdefault((row["folder"], row["crypto"]), {})[row["ts_utc"]] = row["price_usd"]
+    for row in records(answer("prediction_csv_load"), "record_no"):
+        if row["ts_utc"] and row["crypto"] not in (None, "", "ALL"):
+            key = row["ts_utc"], row["model_name"], row["yhat_type"]
+            logged.setdefault((row["folder"], row["crypto"]), {})[key] = row["yhat"]
+
+    expected = []
+    for (folder, crypto), predictions in logged.items():
+        series = sorted(prices.get((folder, crypto), {}).items())
+        actuals = {time: later / price - 1 for (time, price), (_, later) in pairwise(series) if price}
+        opens = max(time for time, *_ in predictions) - timedelta(hours=72)
+        window = [(yhat, actuals.get(time)) for (time, *_), yhat in predictions.items() if time >= opens]
+        pairs = [pair for pair in window if None not in pair]
+        expected.append(
+            {
+                "folder": folder,
+                "crypto": crypto,
+                "points_in_window": len(window),
+                "evaluated": len(pairs),
+                "hit_rate": fmean(yhat * actual > 0 for yhat, actual in pairs) if pairs else None,
+                "mae": fmean(abs(yhat - actual) for yhat, actual in pairs) if pairs else None,
+            }
+        )
+    assert_same_rows(answer("installation_track_records"), expected)

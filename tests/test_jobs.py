@@ -9,7 +9,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, at, by_sql, column, read_rows, records, run_with_stops, tick, write_tables
+from tests.stops import run_with_stops
+from tests.support import assert_same_rows, at, by_sql, column, read_rows, records, tick, write_tables
 from tickloom.plans.features.serving import build_features
 from tickloom.plans.market.backfill import backfill_history, hourly_history, repair_gaps
 from tickloom.plans.market.export import export_history
@@ -55,7 +56,7 @@ def feed(poll_id: int, *links: str) -> dict:
 
 def test_cycle_survives_stops_around_its_commits(spark, awkward_dir, out, workspace):
     tables = ["market_history", "features_latest", "predictions_history"]
-    run_with_stops(lambda: run_cycle(spark, awkward_dir, out), tables, version=1)
+    run_with_stops(lambda: run_cycle(spark, awkward_dir, out), out, tables, version=1)
 
     expected = by_sql("hourly_live_cycle", awkward_dir).select(PREDICTION.names)
     assert_same_rows(workspace.predictions_latest.read(), expected)
@@ -82,9 +83,8 @@ def test_ingest_builds_on_its_own_history(spark, tmp_path, out, workspace):
     assert workspace.market_history.read().columns == MARKET_ROW.names
     assert column(workspace.market_history.read(), "price_usd", "ts_utc") == [1.0, 3.0]
     assert column(workspace.market_latest.read(), "price_usd") == [3.0]
-    assert [(row["landed_id"], row["reason"]) for row in records(workspace.bad_payloads.read())] == [
-        (4, "rate_limited"),
-    ]
+    [failed] = records(workspace.bad_payloads.read())
+    assert (failed["landed_id"], failed["reason"], failed["http_status"]) == (4, "rate_limited", 429)
     assert (status["market_latest_rows"], status["market_history_rows"]) == (1, 2)
 
 
@@ -107,7 +107,7 @@ def test_repairing_again_inserts_nothing(spark, awkward_dir, out, workspace):
 
 
 def test_bootstrap_goes_on_where_it_stopped(spark, awkward_dir, out, workspace):
-    run_with_stops(lambda: bootstrap(spark, awkward_dir, out), ["market_latest", "features_latest"], version=1)
+    run_with_stops(lambda: bootstrap(spark, awkward_dir, out), out, ["market_latest", "features_latest"], version=1)
     assert len(workspace.bundles.names()) == 1
     expected = cold_start_bootstrap(spark, awkward_dir).select("crypto", "ts_utc", "yhat")
     for table in (workspace.predictions_latest, workspace.predictions_history):
@@ -220,7 +220,7 @@ def feeds_dir(tmp_path, awkward_dir):
 
 def test_news_is_never_appended_twice(spark, feeds_dir, out, workspace):
     first = feeds_dir(feed(1, "a", "", "a", "b"))
-    run_with_stops(lambda: ingest_feeds(spark, first, out), ["news_latest", "news_history"], version=1)
+    run_with_stops(lambda: ingest_feeds(spark, first, out), out, ["news_latest", "news_history"], version=1)
     assert column(workspace.news_history.read(), "link", "link") == ["", "a", "b"]
 
     status = ingest_feeds(spark, feeds_dir(feed(1, "a", "", "a", "b"), feed(2, "b", "c", "")), out)

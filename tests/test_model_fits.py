@@ -12,11 +12,6 @@ import pytest
 
 from tests.support import assert_same_rows, by_sql
 from tickloom.plans.features.definitions import TARGET
-from tickloom.plans.models.forecast import recursive_return_forecast
-from tickloom.plans.models.training import per_asset_ridge_models, return_model_train, ridge_time_split_fit
-from tickloom.plans.models.validation import ridge_penalty_search, walk_forward_backtest
-from tickloom.plans.signals.experiments import direction_classifier, forward_feature_selection, sentiment_added_value
-from tickloom.plans.workflows.live import cold_start_bootstrap
 from tickloom.schemas import FEATURES
 
 INPUTS = ["price_usd", "return_1h", "ma_3", "ma_6", "vol_6"]
@@ -79,23 +74,23 @@ def hourly_examples(data_dir) -> pd.DataFrame:
     return rows.fillna(dict.fromkeys(SENTIMENT, 0.0)).dropna()
 
 
-def test_random_split(spark, data_dir, examples):
-    result = return_model_train(spark, data_dir)
-    rows = examples.drop(columns="target_ts").merge(result.select("crypto", "ts_utc", "split").toArrow().to_pandas())
+def test_random_split(answer, data_dir, examples):
+    result = answer("return_model_train")
+    rows = examples.drop(columns="target_ts").merge(result.select(["crypto", "ts_utc", "split"]).to_pandas())
     assert len(rows) == len(examples)
     assert abs((rows.split == "test").sum() - len(rows) / 5) <= 2 * math.sqrt(len(rows))
     rows["yhat"] = Ridge(rows[rows.split == "train"], INPUTS).predict(rows)
     assert_same_rows(result, rows.to_dict("records"), FIT_TOLERANCE)
 
 
-def test_time_split(spark, data_dir, examples):
+def test_time_split(answer, data_dir, examples):
     train, test = split_by_time(examples)
     model = Ridge(train, INPUTS)
     expected = {"cut_ts": train.ts_utc.max(), **model.named_parameters(), **model.report(test, "mae", "rmse", "r2")}
-    assert_same_rows(ridge_time_split_fit(spark, data_dir), [expected], FIT_TOLERANCE)
+    assert_same_rows(answer("ridge_time_split_fit"), [expected], FIT_TOLERANCE)
 
 
-def test_model_per_asset(spark, data_dir, examples):
+def test_model_per_asset(answer, data_dir, examples):
     expected = []
     for crypto, rows in examples.sort_values("ts_utc").groupby("crypto"):
         if len(rows) >= 60:
@@ -103,10 +98,10 @@ def test_model_per_asset(spark, data_dir, examples):
             model = Ridge(rows[:-held_out], INPUTS)
             report = model.report(rows[-held_out:], "mae", "rmse", "zero_rmse")
             expected.append({"crypto": crypto, **model.named_parameters(), **report})
-    assert_same_rows(per_asset_ridge_models(spark, data_dir), expected, FIT_TOLERANCE)
+    assert_same_rows(answer("per_asset_ridge_models"), expected, FIT_TOLERANCE)
 
 
-def test_penalty_search(spark, data_dir, examples):
+def test_penalty_search(answer, data_dir, examples):
     folds = (examples.ts_utc - pd.Timestamp(0, tz="UTC")).dt.days % 5
     expected = []
     for alpha in (0.1, 1.0, 10.0, 100.0, 1e3, 1e4, 1e5):
@@ -118,28 +113,28 @@ def test_penalty_search(spark, data_dir, examples):
         expected.append({"alpha": alpha, "examples": len(errors), **scores, "is_best": False})
     lowest = min(row["cv_rmse"] for row in expected)
     [row for row in expected if row["cv_rmse"] <= lowest * (1 + 1e-6)][-1]["is_best"] = True
-    assert_same_rows(ridge_penalty_search(spark, data_dir), expected, FIT_TOLERANCE)
+    assert_same_rows(answer("ridge_penalty_search"), expected, FIT_TOLERANCE)
 
 
-def test_walk_forward(spark, data_dir, examples):
+def test_walk_forward(answer, data_dir, examples):
     expected = [
         {"test_date": day.date(), **Ridge(known, INPUTS).report(rows, "mae", "rmse", "zero_rmse", "hit_rate")}
         for day, rows in examples.groupby(examples.ts_utc.dt.floor("D"))
         if len(known := examples[examples.target_ts < day]) >= 60
     ]
-    assert_same_rows(walk_forward_backtest(spark, data_dir), expected, FIT_TOLERANCE)
+    assert_same_rows(answer("walk_forward_backtest"), expected, FIT_TOLERANCE)
 
 
-def test_value_of_sentiment(spark, data_dir, hourly_examples):
+def test_value_of_sentiment(answer, data_dir, hourly_examples):
     train, test = split_by_time(hourly_examples)
     expected = [
         {"variant": variant, **Ridge(train, inputs).report(test, "mae", "rmse", "r2")}
         for variant, inputs in [("market", INPUTS), ("market_and_news", INPUTS + SENTIMENT)]
     ]
-    assert_same_rows(sentiment_added_value(spark, data_dir), expected, FIT_TOLERANCE)
+    assert_same_rows(answer("sentiment_added_value"), expected, FIT_TOLERANCE)
 
 
-def test_forward_selection(spark, data_dir, hourly_examples):
+def test_forward_selection(answer, data_dir, hourly_examples):
     train, test = split_by_time(hourly_examples)
     chosen, expected = [], []
     for number in range(1, 6):
@@ -148,10 +143,10 @@ def test_forward_selection(spark, data_dir, hourly_examples):
         best = np.argmax(errors <= errors.min() * (1 + 1e-6))
         chosen.append(left[best])
         expected.append({"round_no": number, "feature": left[best], "test_rmse": errors[best]})
-    assert_same_rows(forward_feature_selection(spark, data_dir), expected, FIT_TOLERANCE)
+    assert_same_rows(answer("forward_feature_selection"), expected, FIT_TOLERANCE)
 
 
-def test_direction_model(spark, data_dir, hourly_examples):
+def test_direction_model(answer, data_dir, hourly_examples):
     train, test = split_by_time(hourly_examples.assign(went_up=hourly_examples[TARGET] > 0))
     scaler = Ridge(train, ["return_1h", "return_24h", "vol_6", "vol_24", *SENTIMENT])
     design, parameters, penalty = scaler.design(train), np.zeros(7), np.diag([0.0] + [1.0] * 6)
@@ -160,7 +155,7 @@ def test_direction_model(spark, data_dir, hourly_examples):
         gradient = design.T @ (chance - train.went_up) + penalty @ parameters
         parameters -= np.linalg.solve(design.T * (chance * (1 - chance)) @ design + penalty, gradient)
     expected = test[["crypto", "ts_utc", "went_up"]].assign(p_up=1 / (1 + np.exp(-scaler.design(test) @ parameters)))
-    assert_same_rows(direction_classifier(spark, data_dir), expected.to_dict("records"), FIT_TOLERANCE)
+    assert_same_rows(answer("direction_classifier"), expected.to_dict("records"), FIT_TOLERANCE)
 
 
 def features_of(prices: pd.Series) -> pd.DataFrame:
@@ -177,7 +172,7 @@ def features_of(prices: pd.Series) -> pd.DataFrame:
     )
 
 
-def test_cold_start(spark, data_dir):
+def test_cold_start(answer, data_dir):
     history = by_sql("market_history_backfill", data_dir).to_pandas().sort_values("ts_utc")
     features = pd.concat(features_of(prices) for _, prices in history.groupby("crypto").price_usd)
     rows = history[["crypto", "ts_utc"]].join(features[INPUTS])
@@ -185,20 +180,21 @@ def test_cold_start(spark, data_dir):
     newest = rows.groupby("crypto").tail(1)
     expected = newest.assign(yhat=Ridge(train, INPUTS).predict(newest.fillna(0)), n_train=len(train), n_test=len(test))
     expected = expected.astype(object).where(expected.notna(), None)
-    assert_same_rows(cold_start_bootstrap(spark, data_dir), expected.to_dict("records"), FIT_TOLERANCE)
+    assert_same_rows(answer("cold_start_bootstrap"), expected.to_dict("records"), FIT_TOLERANCE)
 
 
-def test_recursive_forecast(spark, data_dir):
-    terms = by_sql("bundle_terms", data_dir).to_pandas().query("in_use").set_index("feature")
+def test_recursive_forecast(answer, data_dir):
+    terms = [term for term in by_sql("bundle_terms", data_dir).to_pylist() if term["in_use"]]
     expected = []
     for crypto, rows in by_sql("hourly_prices", data_dir).to_pandas().sort_values("ts_utc").groupby("crypto"):
         prices = list(rows.price_usd)
         for step in range(1, 25):
-            inputs = features_of(pd.Series(prices)).iloc[-1].fillna(0)[terms.index]
-            yhat = terms.intercept.iloc[0] + (terms.weight * (inputs - terms["mean"]) / terms.scale).sum()
+            inputs = features_of(pd.Series(prices)).iloc[-1].fillna(0)
+            parts = (term["weight"] * (inputs[term["feature"]] - term["mean"]) / term["scale"] for term in terms)
+            yhat = terms[0]["intercept"] + sum(parts)
             prices.append(prices[-1] * (1 + yhat))
             when = rows.ts_utc.max() + timedelta(hours=step)
             expected.append(
                 {"crypto": crypto, "step_no": step, "forecast_ts": when, "yhat": yhat, "forecast_price": prices[-1]}
             )
-    assert_same_rows(recursive_return_forecast(spark, data_dir), expected)
+    assert_same_rows(answer("recursive_return_forecast"), expected)

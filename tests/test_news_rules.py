@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_same_rows, by_sql, records
 from tickloom.operators.frames import local_frame
 from tickloom.plans.news.entries import cleaned
-from tickloom.plans.news.sentiment import news_full_rule_sentiment, rule_scores
+from tickloom.plans.news.sentiment import rule_scores
 from tickloom.plans.news.tagging import tag_items
 from tickloom.schemas import TEXT, record
 from tickloom.sources.tables import load
@@ -48,14 +48,14 @@ CASES = {
 
 def test_each_rule(spark, awkward_dir):
     items = local_frame(spark, [{"case": text[:40], "text": text} for text in CASES], record(case=TEXT, text=TEXT))
-    scores = rule_scores(items, load(spark, awkward_dir, "sentiment_lexicon"))
+    scores = rule_scores(items, load(spark, awkward_dir, "sentiment_lexicon"), ["case"])
     assert {row["case"]: row["sentiment"] for row in records(scores)} == {
         text[:40]: round(total / math.sqrt(total * total + 15), 4) for text, total in CASES.items()
     }
 
 
-def test_full_rules_score_every_entry_much_like_the_simpler_ones(spark, data_dir):
-    full = news_full_rule_sentiment(spark, data_dir).toArrow().sort_by("entry_id").to_pandas()
+def test_full_rules_score_every_entry_much_like_the_simpler_ones(answer, data_dir):
+    full = answer("news_full_rule_sentiment").sort_by("entry_id").to_pandas()
     simple = by_sql("news_modifier_sentiment", data_dir).sort_by("entry_id").to_pandas()
     assert list(full.entry_id) == list(simple.entry_id)
     assert full.sentiment.between(-1, 1).all()

@@ -9,8 +9,6 @@ import re
 from xml.etree import ElementTree
 
 from tests.support import assert_same_rows, read_rows
-from tickloom.plans.market.quarantine import failed_fetch_quarantine
-from tickloom.plans.news.ingest import feed_document_items, news_feed_ingest
 
 
 def parsed_items(body: str | None) -> list | None:
@@ -46,11 +44,11 @@ def expected_items(data_dir: str) -> list[dict]:
     ]
 
 
-def test_feed_items(spark, data_dir):
-    assert_same_rows(feed_document_items(spark, data_dir), expected_items(data_dir))
+def test_feed_items(answer, data_dir):
+    assert_same_rows(answer("feed_document_items"), expected_items(data_dir))
 
 
-def test_feed_ingest(spark, data_dir):
+def test_feed_ingest(answer, data_dir):
     known = {row["link"] for row in read_rows(data_dir, "news_history")}
     valences = {row["word"]: row["valence"] for row in read_rows(data_dir, "sentiment_lexicon")}
     rules = sorted(read_rows(data_dir, "tag_rules"), key=lambda rule: rule["rule_id"])
@@ -73,7 +71,7 @@ def test_feed_ingest(spark, data_dir):
                 "id": hashlib.md5(f"{item['link']}||{item['title']}".encode()).hexdigest(),
             }
         )
-    assert_same_rows(news_feed_ingest(spark, data_dir), expected)
+    assert_same_rows(answer("news_feed_ingest"), expected)
 
 
 def snapshot_reason(row: dict) -> str | None:
@@ -96,7 +94,7 @@ def feed_reason(row: dict) -> str | None:
     return None if items else "no_data"
 
 
-def test_quarantine(spark, data_dir):
+def test_quarantine(answer, data_dir):
     kinds = [
         ("snapshot", "price_snapshots", "fetch_id", "fetched_at_utc", snapshot_reason),
         ("chart", "chart_payloads", "payload_id", "fetched_at_utc", chart_reason),
@@ -115,4 +113,4 @@ def test_quarantine(spark, data_dir):
         for row in read_rows(data_dir, table)
         if reason(row)
     ]
-    assert_same_rows(failed_fetch_quarantine(spark, data_dir), expected)
+    assert_same_rows(answer("failed_fetch_quarantine"), expected)

@@ -4,25 +4,22 @@ import re
 
 import pytest
 
-from tests.support import STRAINED, assert_same_rows, by_sql, run_side_by_side, settings
+from tests.support import assert_same_rows, by_sql
 from tickloom.catalog import QUERIES
 from tickloom.sql_definitions import sql_definition
 
 STATED = [name for name in QUERIES if sql_definition(name)]
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def results(request, spark):
-    data_dir = request.getfixturevalue(f"{request.param}_dir")
-    with settings(spark, STRAINED if request.param == "awkward" else {}):
-        return data_dir, run_side_by_side(spark, data_dir, STATED)
-
-
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(results, name):
-    data_dir, runs = results
-    (rows, plan), expected = runs[name].result(), by_sql(name, data_dir)
+def test_query_equals_its_sql(answer, data_dir, name):
+    expected = by_sql(name, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(rows, expected)
+    assert_same_rows(answer(name), expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_plan_has_no_cross_join_no_python_and_no_global_window(all_runs, data_dir, name):
+    plan = all_runs(data_dir)[name].result().plan
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan)
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan), "a window without a key"
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))", plan)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.stops import run_with_stops
 from tests.support import (
+    STRAINED,
     arrow_table,
     assert_same_rows,
     at,
@@ -17,7 +21,8 @@ from tests.support import (
     column,
     read_rows,
     records,
-    run_with_stops,
+    settings,
+    side_by_side,
     tick,
     write_tables,
 )
@@ -36,19 +41,80 @@ def land(folder: Path, name: str, *batches: list[dict]) -> None:
         os.utime(table / f"part-{number}.parquet", (1e9 + number, 1e9 + number))
 
 
-@pytest.fixture
-def replay(spark, awkward_dir, tmp_path):
-    """An awkward table as a stream of three uneven batches, in random order or in that of one column."""
-
-    def stream(name: str, order: str | None = None):
-        rows = read_rows(awkward_dir, name)
-        if order:
-            rows.sort(key=lambda row: row[order])
-        cuts = [0, len(rows) * 2 // 3, len(rows) - 4, len(rows)]
-        land(tmp_path / "in", name, *(rows[start:end] for start, end in pairwise(cuts)))
-        return read_stream(spark, str(tmp_path / "in"), name, files_per_batch=1)
-
-    return stream
+def drain(start, *arguments, stops=()) -> None:
+    """Run a stream, whose output folder is its last argument, stopping it around its second commits."""
+    run_with_stops(lambda: start(*arguments).awaitTermination(), arguments[-1], stops, version=2)
+
+
+class Replay(NamedTuple):
+    """A streaming job, the tables that it is fed, where it is stopped, and where its result lies."""
+
+    start: Callable
+    inputs: list[str]
+    stops: list[str]
+    result: Callable
+    order: str | None = None
+    needs_data_dir: bool = False
+
+
+TICKS = ["market_ticks"]
+REPLAYS = {
+    "stream_prediction_outcomes": Replay(
+        outcomes.start_prediction_outcomes,
+        ["prediction_log", "market_ticks"],
+        ["state/outcome_prices", "state/daily_record"],
+        outcomes.record_table,
+    ),
+    "stream_live_predictions": Replay(
+        predictions.start_live_predictions,
+        ["price_snapshots"],
+        ["market_history", "live_predictions"],
+        predictions.live_prediction_table,
+        needs_data_dir=True,
+    ),
+    "stream_news_ingest": Replay(
+        news.start_news_ingest,
+        ["feed_entries"],
+        ["news_history", "state/poll_progress"],
+        news.entry_history,
+        order="entry_id",
+        needs_data_dir=True,
+    ),
+    "stream_rolling_features": Replay(
+        market.start_rolling_features, TICKS, ["state/feature_closes", "state/feature_days"], market.feature_table
+    ),
+    "stream_late_tick_audit": Replay(
+        late_ticks.start_late_tick_audit, TICKS, ["late_ticks", "state/asset_progress"], late_ticks.audit_table, "seq"
+    ),
+    "stream_sentiment_windows": Replay(
+        news.start_sentiment_windows, ["news_history"], ["sentiment_windows"], news.window_table
+    ),
+    "stream_market_upsert": Replay(market.start_market_upsert, TICKS, ["market_history"], market.tick_history),
+    "stream_hourly_prices": Replay(market.start_hourly_prices, TICKS, ["hourly_prices"], market.hourly_price_table),
+}
+
+
+@pytest.fixture(scope="module")
+def replayed(spark, awkward_dir, tmp_path_factory):
+    """Each job's workspace after the awkward tables came in three uneven batches, shuffled unless it needs an order."""
+
+    def run(name: str) -> Workspace:
+        replay, folder = REPLAYS[name], folders[name]
+        for table in replay.inputs:
+            rows = read_rows(awkward_dir, table)
+            if replay.order:
+                rows.sort(key=lambda row: row[replay.order])
+            cuts = [0, len(rows) * 2 // 3, len(rows) - 4, len(rows)]
+            land(folder, table, *(rows[start:end] for start, end in pairwise(cuts)))
+        arguments = [read_stream(spark, str(folder), table, files_per_batch=1) for table in replay.inputs]
+        if replay.needs_data_dir:
+            arguments.append(awkward_dir)
+        drain(replay.start, *arguments, str(folder / "out"), stops=replay.stops)
+        return Workspace(spark, str(folder / "out"))
+
+    folders = {name: tmp_path_factory.mktemp(name) for name in REPLAYS}
+    with settings(spark, STRAINED):
+        return side_by_side(run, REPLAYS)
 
 
 @pytest.fixture
@@ -56,69 +122,28 @@ def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "out"))
 
 
-def drain(start, *arguments, stops=()) -> None:
-    run_with_stops(lambda: start(*arguments).awaitTermination(), stops)
-
-
-def test_market_upsert(replay, workspace, awkward_dir):
-    drain(market.start_market_upsert, replay("market_ticks"), str(workspace.folder), stops=["market_history"])
-    assert_same_rows(market.tick_history(workspace).read(), by_sql("stream_market_upsert", awkward_dir))
-
-
-def test_hourly_prices(replay, workspace, awkward_dir):
-    drain(market.start_hourly_prices, replay("market_ticks"), str(workspace.folder), stops=["hourly_prices"])
-    closes = market.hourly_price_table(workspace).read().drop("seq")
-    assert_same_rows(closes, by_sql("stream_hourly_prices", awkward_dir))
+@pytest.mark.parametrize("name", REPLAYS)
+def test_replay_ends_with_the_batch_result(replayed, awkward_dir, name):
+    expected = by_sql(name, awkward_dir)
+    assert_same_rows(REPLAYS[name].result(replayed[name].result()).read().select(expected.column_names), expected)
 
 
-def test_rolling_features(replay, workspace, awkward_dir):
-    stops = ["feature_closes", "feature_days"]
-    drain(market.start_rolling_features, replay("market_ticks"), str(workspace.folder), stops=stops)
-    assert_same_rows(market.feature_table(workspace).read(), by_sql("stream_rolling_features", awkward_dir))
-
-
-def test_late_tick_audit(replay, workspace, awkward_dir, strained):
-    stops = ["late_ticks", "asset_progress"]
-    drain(late_ticks.start_late_tick_audit, replay("market_ticks", "seq"), str(workspace.folder), stops=stops)
-    assert_same_rows(late_ticks.audit_table(workspace).read(), by_sql("stream_late_tick_audit", awkward_dir))
-
-
-def test_news_ingest(replay, workspace, awkward_dir):
-    stops = ["news_history", "poll_progress"]
-    drain(news.start_news_ingest, replay("feed_entries", "entry_id"), awkward_dir, str(workspace.folder), stops=stops)
-    assert_same_rows(news.entry_history(workspace).read(), by_sql("stream_news_ingest", awkward_dir))
-
-    statuses, counters = workspace.statuses("news_stream"), by_sql("news_run_counters", awkward_dir).to_pandas()
+def test_news_ingest_counts_each_batch_once(replayed, awkward_dir):
+    statuses = replayed["stream_news_ingest"].result().statuses("news_stream")
+    counters = by_sql("news_run_counters", awkward_dir).to_pandas()
     assert [status["batch"] for status in statuses] == [0, 1, 2]
     assert sum(status["items_seen"] for status in statuses) == counters.seen.sum()
     assert sum(status["items_kept"] for status in statuses) == counters.kept.sum()
 
 
-def test_sentiment_windows(replay, workspace, awkward_dir):
-    drain(news.start_sentiment_windows, replay("news_history"), str(workspace.folder), stops=["sentiment_windows"])
-    assert_same_rows(news.window_table(workspace).read(), by_sql("stream_sentiment_windows", awkward_dir))
-
-
-def test_live_predictions(replay, workspace, awkward_dir):
-    stops = ["market_history", "live_predictions"]
-    drain(
-        predictions.start_live_predictions, replay("price_snapshots"), awkward_dir, str(workspace.folder), stops=stops
-    )
-    assert_same_rows(
-        predictions.live_prediction_table(workspace).read(), by_sql("stream_live_predictions", awkward_dir)
-    )
+def test_live_predictions_keep_history_status_and_quarantine(replayed, awkward_dir):
+    workspace = replayed["stream_live_predictions"].result()
     assert_same_rows(workspace.market_history.read(), by_sql("market_snapshot_ingest", awkward_dir))
     assert [status["batch"] for status in workspace.statuses("predict_stream")] == [0, 1, 2]
     failed = column(workspace.bad_payloads.read(), "landed_id")
     assert len(failed) == len(set(failed)) > 0
 
 
-def test_prediction_outcomes(replay, workspace, awkward_dir):
-    streams = replay("prediction_log"), replay("market_ticks")
-    drain(outcomes.start_prediction_outcomes, *streams, str(workspace.folder), stops=["outcome_prices", "daily_record"])
-    assert_same_rows(outcomes.record_table(workspace).read(), by_sql("stream_prediction_outcomes", awkward_dir))
-
-
 def test_late_tick_corrects_features_across_a_gap_and_rewrites_nothing_else(spark, tmp_path, workspace):
     hours = [*range(0, 72), *range(480, 600)]
     land(tmp_path, "market_ticks", [tick(n, "A", hour, 10.0 + n % 7) for n, hour in enumerate(hours)])

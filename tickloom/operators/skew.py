@@ -78,7 +78,8 @@ class Lookup:
         if not hot:
             return facts.join(self.table, self.keys, how)
         ways = min(hot.most_rows // slice_rows(facts.sparkSession) + 1, MAX_SALTS)
-        salts = F.when(hot.covers(key), ways).otherwise(1)
+        # Only the listed keys are copied. Any other key holds less than a thousandth of the rows.
+        salts = F.when(key.isin(*hot.values), ways).otherwise(1)
         salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
         copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")

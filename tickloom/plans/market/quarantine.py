@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import settled
-from tickloom.operators.frames import union_all
+from tickloom.operators.frames import conform, union_all
+from tickloom.schemas import BAD_PAYLOAD
 from tickloom.sources.charts import chart_problem
 from tickloom.sources.feeds import feed_problem
 from tickloom.sources.scratch import scratch_folder
@@ -16,14 +17,9 @@ from tickloom.sources.workspace import Workspace
 
 
 def _bad(payloads: DataFrame, kind: str, landed_id: str, landed_at: str, problem: Column) -> DataFrame:
-    return payloads.select(
-        F.lit(kind).alias("kind"),
-        F.col(landed_id).alias("landed_id"),
-        F.col(landed_at).alias("landed_at"),
-        "source",
-        settled(problem).alias("reason"),
-        "body",
-    ).where(F.col("reason").isNotNull())
+    judged = payloads.withColumn("reason", settled(problem)).where(F.col("reason").isNotNull())
+    named = judged.withColumnsRenamed({landed_id: "landed_id", landed_at: "landed_at"})
+    return conform(named.withColumn("kind", F.lit(kind)), BAD_PAYLOAD)
 
 
 def bad_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -63,4 +59,4 @@ def failed_fetch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_folder(spark)
     quarantine_payloads(spark, data_dir, output_dir)
     quarantined = Workspace(spark, output_dir).bad_payloads.read()
-    return quarantined.withColumn("body_chars", F.length("body").cast("long")).drop("body")
+    return quarantined.withColumn("body_chars", F.length("body").cast("long")).drop("http_status", "body")

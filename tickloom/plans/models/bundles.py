@@ -5,6 +5,7 @@ Older bundles are often incomplete, and :func:`resolve` holds the rules for usin
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -83,7 +84,8 @@ def current_bundle(bundles: DataFrame) -> Bundle:
     row = resolve(bundles).orderBy(F.desc("bundle_id")).first()
     if row is None:
         return _NO_BUNDLE
-    model = LinearModel(row.inputs, row.means, row.scales, row.weights, row.intercept)
+    weights = row.weights if row.applicable else [math.nan] * len(row.inputs)
+    model = LinearModel(row.inputs, row.means, row.scales, weights, row.intercept)
     return Bundle(row.bundle_id, row.model_name, row.yhat_type, model, row.applicable)
 
 

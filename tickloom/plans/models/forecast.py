@@ -21,7 +21,7 @@ def forecast(hourly: DataFrame, bundle: Bundle, steps: int = DEFAULT_STEPS) -> D
     """``steps`` predicted returns and prices per symbol; none if the bundle can't be applied.
 
     A symbol's last 25 prices are all the state that the recursion needs, so it runs as a fold within
-    one row and the number of steps adds no stage to the plan.
+    one row, over a path that lists its points newest first. More steps add no stage to the plan.
     """
 
     def point(price: Column, yhat: Column) -> Column:
@@ -40,9 +40,8 @@ def forecast(hourly: DataFrame, bundle: Bundle, steps: int = DEFAULT_STEPS) -> D
         .where(F.lit(bundle.applicable))
         .groupBy("crypto")
         .agg(F.max("ts_utc").alias("ts_utc"), F.sort_array(F.collect_list(observed))["point"].alias("path"))
+        .withColumn("path", F.aggregate(F.array_repeat(F.lit(0), steps), F.col("path"), extended))
     )
-    if bundle.applicable:
-        tails = tails.withColumn("path", F.aggregate(F.array_repeat(F.lit(0), steps), F.col("path"), extended))
     rows = tails.select("crypto", "ts_utc", F.posexplode(F.reverse(F.slice("path", 1, steps))).alias("done", "next"))
     step_no = F.col("done") + 1
     return rows.select(

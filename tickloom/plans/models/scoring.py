@@ -28,7 +28,7 @@ def score(features: DataFrame, bundle: Bundle) -> DataFrame:
     """Add ``yhat``, ``yhat_type`` and ``model_name``. A bundle that can't be applied gives no rows."""
     if not bundle.applicable:
         log.warning("The model in use (bundle %s) can't be applied; nothing is scored.", bundle.bundle_id)
-    yhat = bundle.model.predict(zero_filled) if bundle.applicable else F.lit(None).cast("double")
+    yhat = bundle.model.predict(zero_filled)
     stamped = {"yhat": yhat, "yhat_type": F.lit(bundle.yhat_type), "model_name": F.lit(bundle.model_name)}
     return features.withColumns(stamped).where(F.lit(bundle.applicable))
 

@@ -14,6 +14,7 @@ from tickloom.plans.news.entries import ITEMS_PER_POLL, sharing_links, unseen
 from tickloom.plans.news.sentiment import SCORERS, entry_text
 from tickloom.plans.news.tagging import tag_items
 from tickloom.schemas import NEWS_ITEM
+from tickloom.session import run_together
 from tickloom.sources.feeds import feed_items
 from tickloom.sources.published import Mark
 from tickloom.sources.scratch import materialize, scratch_folder
@@ -28,17 +29,13 @@ def news_items(
     items: DataFrame, identity: Sequence[str], rules: DataFrame, lexicon: DataFrame, scorer: str = "lexicon"
 ) -> DataFrame:
     """Tag, identify and score cleaned feed items: the ``identity`` columns and the seven fields of the history."""
-    described = tag_items(items, rules, identity).select(
-        *identity,
-        F.col("run_ts").alias("ts_utc"),
-        "source",
-        "crypto",
-        "title",
-        "link",
-        stable_id("link", "title").alias("id"),
-        entry_text(),
+    tagged, scores = run_together(
+        items.sparkSession,
+        lambda: tag_items(items, rules, identity),
+        lambda: SCORERS[scorer](items.select(*identity, entry_text()), lexicon, identity),
     )
-    return SCORERS[scorer](described, lexicon).select(*identity, *NEWS_ITEM.names)
+    described = tagged.withColumns({"ts_utc": F.col("run_ts"), "id": stable_id("link", "title")})
+    return described.join(scores, list(identity)).select(*identity, *NEWS_ITEM.names)
 
 
 def ingest_feeds(
@@ -69,7 +66,7 @@ def ingest_feeds(
     if seen:
         seed = empty_frame(spark, NEWS_ITEM) if history.exists() else load_or_empty(spark, input_dir, "news_history")
         if skip_known_links:
-            items = unseen(items, sharing_links(union_all(seed, history.read()), items), _FEED_ORDER)
+            items = materialize(unseen(items, sharing_links(union_all(seed, history.read()), items), _FEED_ORDER))
         rules, lexicon = load(spark, input_dir, "tag_rules"), load(spark, input_dir, "sentiment_lexicon")
         workspace.news_latest.replace(news_items(items, _FEED_ORDER, rules, lexicon, scorer))
         history.append(union_all(seed, workspace.news_latest.read()), Mark(_WRITER, last_poll))

@@ -1,75 +1,28 @@
 """Sentiment from a word lexicon, as a join of the texts' words with the lexicon table.
 
-The three scorers take items with a ``text`` column and return one row per item with ``sentiment``,
-from -1 to 1. All other columns identify the item and are kept. The rules and their constants are
-those published by Hutto and Gilbert (ICWSM 2014).
+The three scorers take items with a ``text`` column, which the ``identity`` columns tell apart. They
+return one row per item: those columns, a ``sentiment`` from -1 to 1, and counts that explain it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import squeeze
 from tickloom.operators.frames import local_frame
 from tickloom.operators.skew import Lookup
+from tickloom.plans.news import sentiment_rules as rules
 from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.tables import load, load_texts
 
-# A sum s of valences is mapped to s / sqrt(s * s + SQUASH).
-SQUASH = 15
-BOOST = 0.293
-NEGATION = -0.74
-NEGATION_REACH = 3
-CAPITALS = 0.733
-# What remains of a booster's effect one, two and three words later.
-BOOST_DECAY = (1.0, 0.95, 0.9)
-BEFORE_CONTRAST = 0.5
-AFTER_CONTRAST = 1.5
-EXCLAMATION = 0.292
-MAX_EXCLAMATIONS = 4
-QUESTION = 0.18
-MAX_QUESTION_EMPHASIS = 0.96
-
-CONTRAST_WORDS = ("but", "however")
-
-# Phrases and emoji of market news whose tone isn't the sum of their words, on the lexicon's scale of -4 to 4.
-IDIOMS = {
-    "all time high": 2.6,
-    "all time low": -2.6,
-    "bear market": -2.0,
-    "bull market": 2.0,
-    "bull run": 2.4,
-    "dead cat bounce": -1.8,
-    "free fall": -2.8,
-    "in the green": 1.5,
-    "in the red": -1.5,
-    "pump and dump": -2.8,
-    "rug pull": -3.2,
-    "to the moon": 2.8,
-}
-EMOJI = {
-    "\N{ROCKET}": 2.4,
-    "\N{CHART WITH UPWARDS TREND}": 1.8,
-    "\N{PARTY POPPER}": 2.2,
-    "\N{MONEY BAG}": 1.5,
-    "\N{GEM STONE}": 1.2,
-    "\N{THUMBS UP SIGN}": 1.8,
-    "\N{GRINNING FACE}": 2.0,
-    "\N{CHART WITH DOWNWARDS TREND}": -1.8,
-    "\N{THUMBS DOWN SIGN}": -1.8,
-    "\N{WARNING SIGN}": -1.4,
-    "\N{POLICE CARS REVOLVING LIGHT}": -1.6,
-    "\N{SKULL}": -2.2,
-    "\N{FACE SCREAMING IN FEAR}": -2.4,
-    "\N{LOUDLY CRYING FACE}": -2.1,
-}
-
 _MARKUP = r"</?[A-Za-z][^<>]*>|&#?\w+;"
 # "isn't" is read as "is nt", and "nt" as a negation.
 _CONTRACTION = r"(?i)(n)['’](t)\b"
 _SENTENCE_END = r"[.!?] "
-_TOKEN = rf"(?i:{'|'.join(idiom.replace(' ', '[ -]') for idiom in IDIOMS)})(?!\p{{L}})|\p{{L}}+|\p{{So}}"
+_TOKEN = rf"(?i:{'|'.join(idiom.replace(' ', '[ -]') for idiom in rules.IDIOMS)})(?!\p{{L}})|\p{{L}}+|\p{{So}}"
 
 
 def entry_text() -> Column:
@@ -77,62 +30,22 @@ def entry_text() -> Column:
     return F.concat_ws(". ", "title", "summary").alias("text")
 
 
-def _compound(total: Column) -> Column:
-    total = F.coalesce(total, F.lit(0.0))
-    return F.round(total / F.sqrt(total * total + SQUASH), 4).alias("sentiment")
-
-
-def _identity(items: DataFrame) -> list[str]:
-    return [name for name in items.columns if name != "text"]
-
-
-def _known(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Look words up, and drop the unknown ones before any shuffle. A text's first word stays, so no item is lost."""
-    entries = Lookup(vocabulary, ["word"]).attach(words, spread_by=[words.columns[0], "place"], how="left")
-    return entries.where(F.col("valence").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
-
-
-def _plain_words(items: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The lexicon words among the runs of a-z in each lower-cased text, with their ``place`` among all words."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0)
-    return _known(items.select(*_identity(items), F.posexplode_outer(words).alias("place", "word")), lexicon)
-
-
-def _push() -> Column:
-    """What a word adds to the size of a following valence."""
-    modifier = F.col("modifier")
-    return F.when(modifier == "boost", BOOST).when(modifier == "damp", -BOOST)
-
-
-def _is_negated(text_order: WindowSpec) -> Column:
-    reach = text_order.rangeBetween(-NEGATION_REACH, -1)
-    return (F.col("valence") != 0) & F.bool_or(F.col("modifier") == "negate").over(reach)
-
-
-def lexicon_scores(items: DataFrame, lexicon: DataFrame) -> DataFrame:
+def lexicon_scores(items: DataFrame, lexicon: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Sum the valences of all words; ``hits`` counts the words that have one."""
-    return (
-        _plain_words(items, lexicon)
-        .groupBy(*_identity(items))
-        .agg(F.count_if(F.col("valence") != 0).alias("hits"), _compound(F.sum("valence")))
-    )
+    hits = F.count_if(F.col("valence") != 0).alias("hits")
+    return _plain_words(items, lexicon, identity).groupBy(*identity).agg(hits, _squashed(F.sum("valence")))
 
 
-def modifier_scores(items: DataFrame, lexicon: DataFrame) -> DataFrame:
+def modifier_scores(items: DataFrame, lexicon: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Also honour a booster or damper right before a word, and a negation within three; ``negated`` counts those."""
-    in_text = Window.partitionBy(*_identity(items)).orderBy("place")
-    valence = F.col("valence")
-    pushed = valence + F.signum(valence) * F.coalesce(F.max(_push()).over(in_text.rangeBetween(-1, -1)), F.lit(0.0))
-    value = F.when(F.col("is_negated"), F.col("pushed") * NEGATION).otherwise(F.col("pushed"))
-    return (
-        _plain_words(items, lexicon)
-        .withColumns({"pushed": pushed, "is_negated": _is_negated(in_text)})
-        .groupBy(*_identity(items))
-        .agg(_compound(F.sum(value)), F.count_if("is_negated").alias("negated"))
-    )
+    in_text = Window.partitionBy(*identity).orderBy("place")
+    pushed = F.col("valence") + F.signum("valence") * _push_from(1, in_text)
+    words = _plain_words(items, lexicon, identity).withColumns({"pushed": pushed, "is_negated": _is_negated(in_text)})
+    value = F.col("pushed") * F.when(F.col("is_negated"), rules.NEGATION).otherwise(1.0)
+    return words.groupBy(*identity).agg(_squashed(F.sum(value)), F.count_if("is_negated").alias("negated"))
 
 
-def rule_scores(items: DataFrame, lexicon: DataFrame) -> DataFrame:
+def rule_scores(items: DataFrame, lexicon: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Score sentence by sentence with all rules, after removing markup.
 
     Idioms and emoji count like words. A word in capitals weighs more, unless the whole text is in
@@ -141,79 +54,100 @@ def rule_scores(items: DataFrame, lexicon: DataFrame) -> DataFrame:
     question marks push the total away from zero. ``positive`` and ``negative`` count the terms that
     ended up on each side.
     """
-    identity = _identity(items)
     in_sentence = Window.partitionBy(*identity, "sentence_no").orderBy("place")
     whole_sentence = in_sentence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     valence, place = F.col("valence"), F.col("place")
 
     shouted = F.col("mixed_case") & F.col("token").rlike(r"\A[\p{Lu} -]{2,}\z")
-    pushes = (
-        F.coalesce(F.max(_push()).over(in_sentence.rangeBetween(-distance, -distance)), F.lit(0.0)) * decay
-        for distance, decay in enumerate(BOOST_DECAY, start=1)
-    )
-    size = F.greatest(sum(pushes, F.abs(valence) + F.when(shouted, CAPITALS).otherwise(0.0)), F.lit(0.0))
-    negation = F.when(_is_negated(in_sentence), NEGATION).otherwise(1.0)
+    pushes = (_push_from(distance, in_sentence) * decay for distance, decay in enumerate(rules.BOOST_DECAY, start=1))
+    size = F.greatest(sum(pushes, F.abs(valence) + F.when(shouted, rules.CAPITALS).otherwise(0.0)), F.lit(0.0))
+    negation = F.when(_is_negated(in_sentence), rules.NEGATION).otherwise(1.0)
     turn = F.min(F.when(F.col("modifier") == "contrast", place)).over(whole_sentence)
-    clause = F.when(place < turn, BEFORE_CONTRAST).when(place > turn, AFTER_CONTRAST).otherwise(1.0)
+    clause = F.when(place < turn, rules.BEFORE_CONTRAST).when(place > turn, rules.AFTER_CONTRAST).otherwise(1.0)
 
+    terms = _known(_sentence_tokens(items), _rule_vocabulary(lexicon), identity)
+    terms = terms.withColumn("value", F.signum(valence) * size * negation * clause)
     total = F.round(F.sum("value"), 9)
-    return (
-        _known(_sentence_tokens(items), _rule_vocabulary(lexicon))
-        .withColumn("value", F.signum(valence) * size * negation * clause)
-        .groupBy(*identity)
-        .agg(
-            _compound(total + F.signum(total) * F.max("emphasis")),
-            F.count_if(F.col("value") > 0).alias("positive"),
-            F.count_if(F.col("value") < 0).alias("negative"),
-        )
+    return terms.groupBy(*identity).agg(
+        _squashed(total + F.signum(total) * F.max("emphasis")),
+        F.count_if(F.col("value") > 0).alias("positive"),
+        F.count_if(F.col("value") < 0).alias("negative"),
     )
 
 
+SCORERS = {"lexicon": lexicon_scores, "modifiers": modifier_scores, "rules": rule_scores}
+
+
+def _plain_words(items: DataFrame, lexicon: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The lexicon words among the runs of a-z in each lower-cased text, with their ``place`` among all words."""
+    runs = F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0)
+    return _known(items.select(*identity, F.posexplode_outer(runs).alias("place", "word")), lexicon, identity)
+
+
 def _sentence_tokens(items: DataFrame) -> DataFrame:
     """One row per word, idiom or emoji, with its sentence, its place there and its text's punctuation ``emphasis``."""
     text = F.col("text")
     exclamations, questions = (F.regexp_count(text, F.lit(mark)) for mark in ("!", r"\?"))
-    asking = F.when(questions > 1, F.least(questions * QUESTION, F.lit(MAX_QUESTION_EMPHASIS))).otherwise(0.0)
-    emphasis = F.least(exclamations, F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION + asking
+    asking = F.when(questions > 1, F.least(questions * rules.QUESTION, F.lit(rules.MAX_QUESTION_EMPHASIS)))
+    emphasis = F.least(exclamations, F.lit(rules.MAX_EXCLAMATIONS)) * rules.EXCLAMATION + asking.otherwise(0.0)
     return (
         items.withColumn("text", squeeze(F.regexp_replace(F.regexp_replace(text, _MARKUP, " "), _CONTRACTION, " $1$2")))
         .withColumns({"emphasis": emphasis, "mixed_case": text.rlike(r"\p{Ll}")})
         .select("*", F.posexplode(F.split(text, _SENTENCE_END)).alias("sentence_no", "sentence"))
         .select("*", F.posexplode_outer(F.regexp_extract_all("sentence", F.lit(_TOKEN), 0)).alias("place", "token"))
         .withColumn("word", F.replace(F.lower("token"), F.lit("-"), F.lit(" ")))
-        .drop("text", "sentence")
     )
 
 
+def _known(words: DataFrame, vocabulary: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Look words up and drop the unknown ones. A text's first word stays, so no item is lost."""
+    entries = Lookup(vocabulary, ["word"]).attach(words, spread_by=[*identity, "place"], how="left")
+    return entries.where(F.col("valence").isNotNull() | (F.zeroifnull("place") == 0))
+
+
+def _push_from(distance: int, word_order: WindowSpec) -> Column:
+    """What the word that stands ``distance`` places earlier adds to the size of a valence."""
+    modifier = F.col("modifier")
+    push = F.when(modifier == "boost", rules.BOOST).when(modifier == "damp", -rules.BOOST)
+    return F.coalesce(F.max(push).over(word_order.rangeBetween(-distance, -distance)), F.lit(0.0))
+
+
+def _is_negated(word_order: WindowSpec) -> Column:
+    reach = word_order.rangeBetween(-rules.NEGATION_REACH, -1)
+    return (F.col("valence") != 0) & F.bool_or(F.col("modifier") == "negate").over(reach)
+
+
+def _squashed(total: Column) -> Column:
+    total = F.coalesce(total, F.lit(0.0))
+    return F.round(total / F.sqrt(total * total + rules.SQUASH), 4).alias("sentiment")
+
+
 def _rule_vocabulary(lexicon: DataFrame) -> DataFrame:
     """The lexicon, plus the idioms, emoji and function words that it doesn't define itself."""
     additions = [
-        *({"word": word, "valence": valence} for word, valence in (IDIOMS | EMOJI).items()),
-        *({"word": word, "valence": 0.0, "modifier": "contrast"} for word in CONTRAST_WORDS),
+        *({"word": word, "valence": valence} for word, valence in (rules.IDIOMS | rules.EMOJI).items()),
+        *({"word": word, "valence": 0.0, "modifier": "contrast"} for word in rules.CONTRAST_WORDS),
         {"word": "nt", "valence": 0.0, "modifier": "negate"},
     ]
     built_in = local_frame(lexicon.sparkSession, additions, INPUT_TABLES["sentiment_lexicon"])
     return lexicon.unionByName(built_in.join(lexicon, "word", "left_anti"))
 
 
-def _entries_and_lexicon(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _score_entries(spark: SparkSession, data_dir: str, scorer: str) -> DataFrame:
     entries = load_texts(spark, data_dir, "feed_entries").select("entry_id", entry_text())
-    return entries, load(spark, data_dir, "sentiment_lexicon")
+    return SCORERS[scorer](entries, load(spark, data_dir, "sentiment_lexicon"), ["entry_id"])
 
 
 def news_lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every feed entry from the lexicon alone."""
-    return lexicon_scores(*_entries_and_lexicon(spark, data_dir))
+    return _score_entries(spark, data_dir, "lexicon")
 
 
 def news_modifier_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every feed entry, honouring negations and words that strengthen or weaken the next."""
-    return modifier_scores(*_entries_and_lexicon(spark, data_dir))
+    return _score_entries(spark, data_dir, "modifiers")
 
 
 def news_full_rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every feed entry, also weighing capitals, punctuation, contrast clauses, idioms and emoji."""
-    return rule_scores(*_entries_and_lexicon(spark, data_dir))
-
-
-SCORERS = {"lexicon": lexicon_scores, "modifiers": modifier_scores, "rules": rule_scores}
+    return _score_entries(spark, data_dir, "rules")

@@ -39,7 +39,7 @@ FEATURE_ROW = record(ts_utc=TIME, crypto=TEXT, **dict.fromkeys(FEATURES, DOUBLE)
 PREDICTION = record(ts_utc=TIME, crypto=TEXT, yhat=DOUBLE, yhat_type=TEXT, model_name=TEXT)
 NEWS_ITEM = record(ts_utc=TIME, source=TEXT, crypto=TEXT, title=TEXT, link=TEXT, sentiment=DOUBLE, id=TEXT)
 POLLED_NEWS_ITEM = record(record(poll_id=LONG, item_no=INT), NEWS_ITEM)
-BAD_PAYLOAD = record(kind=TEXT, landed_id=LONG, landed_at=TIME, source=TEXT, reason=TEXT, body=TEXT)
+BAD_PAYLOAD = record(kind=TEXT, landed_id=LONG, landed_at=TIME, source=TEXT, reason=TEXT, http_status=INT, body=TEXT)
 
 # Logs number their rows in order of arrival; rows with the same ``seq`` are copies of each other.
 ARRIVAL = record(seq=LONG)

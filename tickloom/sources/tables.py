@@ -14,6 +14,7 @@ from tickloom.operators.frames import conform, empty_frame
 from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.csv_tables import MARKET_CSV, NEWS_CSV, PREDICTION_CSV, text_files
 from tickloom.sources.files import Location
+from tickloom.sources.scratch import materialize
 from tickloom.sources.workspace import Workspace
 
 _CSV_FILES = {
@@ -51,7 +52,7 @@ def load_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     table = load(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    is_small = (Location(spark, folder) / f"{name}.parquet").size() < cores * _SMALLEST_SCAN_TASK
+    is_small = 0 < (Location(spark, folder) / f"{name}.parquet").size() < cores * _SMALLEST_SCAN_TASK
     return table.repartition(cores, table.columns[0]) if is_small else table
 
 
@@ -95,6 +96,7 @@ def _from_text_files(folder: Location, name: str) -> DataFrame | None:
     layout, *file_names = _CSV_FILES.get(name, (None,))
     for file_name in file_names:
         if (folder / file_name).exists():
-            records = layout.read(text_files(folder / file_name))
+            # Parsed once here, since most reports scan a table several times.
+            records = materialize(layout.read(text_files(folder / file_name)))
             return conform(records.withColumn("seq", F.col("record_no").cast("long")), INPUT_TABLES[name])
     return None

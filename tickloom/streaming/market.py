@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -109,7 +111,7 @@ def start_rolling_features(ticks: DataFrame, output_dir: str, every: str | None
     return start_batches(priced_ticks(ticks), step, output_dir, "rolling_features", every)
 
 
-def _drained(start, spark: SparkSession, data_dir: str) -> Workspace:
+def _drained(start: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str) -> Workspace:
     output_dir = scratch_folder(spark)
     start(read_stream(spark, data_dir, "market_ticks"), output_dir).awaitTermination()
     return Workspace(spark, output_dir)

@@ -47,20 +47,21 @@ def start_news_ingest(
     """
     spark = entries.sparkSession
     workspace = Workspace(spark, output_dir)
-    history = entry_history(workspace)
+    history, earlier_news = entry_history(workspace), load_or_empty(spark, data_dir, "news_history")
     polls = workspace.table("state/poll_progress", _POLL_PROGRESS, split_by="run_ts")
 
     def append_new(batch: DataFrame, mark: Mark) -> None:
         earlier = polls.read(distinct_days(batch, day_label("run_ts")))
         seen = first_of_poll(batch, item_limit).join(earlier, list(POLL), "left")
         seen = cleaned(seen.where(F.col("item_no") + F.zeroifnull("offered") <= item_limit))
-        stored = union_all(load_or_empty(spark, data_dir, "news_history"), history.read())
+        stored = union_all(earlier_news, history.read())
         rules, lexicon = load(spark, data_dir, "tag_rules"), load(spark, data_dir, "sentiment_lexicon")
-        with computed_once(seen) as (seen, items_seen):
-            fresh = unseen(seen, sharing_links(stored, seen), ["entry_id"])
-            with computed_once(news_items(fresh, ["entry_id"], rules, lexicon, scorer)) as (kept, items_kept):
-                workspace.record_status("news_stream", mark=mark, items_seen=items_seen, items_kept=items_kept)
-                history.append(kept, mark)
+        with (
+            computed_once(seen) as (seen, items_seen),
+            computed_once(unseen(seen, sharing_links(stored, seen), ["entry_id"])) as (kept, items_kept),
+        ):
+            workspace.record_status("news_stream", mark=mark, items_seen=items_seen, items_kept=items_kept)
+            history.append(news_items(kept, ["entry_id"], rules, lexicon, scorer), mark)
 
     def add_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return stored.unionByName(fresh).groupBy(*POLL).agg(F.sum("offered").alias("offered"))

@@ -47,11 +47,11 @@ def start_live_predictions(
     """
     spark = snapshots.sparkSession
     workspace = Workspace(spark, output_dir)
-    history = response_history(workspace)
+    history, seed = response_history(workspace), find(spark, data_dir, "market_ticks")
     index = DayIndex(workspace, "prediction_days", before=LOOKBACK_ROWS)
 
     def predict_anew(fresh: DataFrame, bundle: Bundle, mark: Mark) -> None:
-        history.upsert(fresh, merge_market_rows, find(spark, data_dir, "market_ticks"), mark)
+        history.upsert(fresh, merge_market_rows, seed, mark)
         days = distinct_days(fresh, day_label())
         recounted = history.read(days if index.table.exists() else None)
         scope = index.update(fresh, days, hourly_closes(recounted), mark)

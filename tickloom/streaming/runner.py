@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.operators.frames import empty_frame
 from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.files import Location
 from tickloom.sources.published import Mark
@@ -32,7 +33,8 @@ def computed_once(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
 
     The lineage stays, so a lost executor's part is computed again, and nothing is left behind.
     """
-    rows.persist()
+    # Spark doesn't merge the small shuffle partitions of a plan that it caches.
+    rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).persist()
     try:
         yield rows, rows.count()
     finally:
@@ -48,9 +50,12 @@ def start_batches(
     arrived and then stops. The mark names the checkpoint's query id, since batch numbers start
     again with a new checkpoint.
     """
-    checkpoint = Location(stream.sparkSession, output_dir) / f"checkpoints/{name}"
+    spark = stream.sparkSession
+    checkpoint = Location(spark, output_dir) / f"checkpoints/{name}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # A stateful query's own session has adaptive execution off. The union hands the batch to the caller's.
+        batch = empty_frame(spark, batch.schema).union(batch)
         step(batch, Mark((checkpoint / "metadata").read_json()["id"], batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
