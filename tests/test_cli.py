@@ -30,6 +30,11 @@ def test_failed_job_sets_the_exit_status(ticks_dir, tmp_path):
     assert main(["predict", "--data-dir", ticks_dir, "--model-dir", ticks_dir, "--output-dir", str(tmp_path)]) == 1
 
 
+def test_a_mistake_is_explained_in_one_line(ticks_dir, tmp_path, capsys):
+    assert main(["ingest-feeds", "--input-dir", ticks_dir, "--output-dir", str(tmp_path), "--scorer", "guess"]) == 1
+    assert "tickloom: The scorer must be one of lexicon, modifiers, rules" in capsys.readouterr().err
+
+
 def test_stream_takes_what_has_arrived(spark, ticks_dir, tmp_path):
     assert main(["start-market-upsert", "--input-dir", ticks_dir, "--output-dir", str(tmp_path)]) == 0
     assert len(column(Workspace(spark, str(tmp_path)).market_history.read(), "ts_utc")) == 100

@@ -9,6 +9,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tickloom.plans.market.quality import validate_ticks
 from tickloom.plans.market.quarantine import quarantine_payloads
 from tickloom.plans.models.input_check import check_feature_table
 from tickloom.plans.models.predictions import compact_predictions, predict, rescore_history
-from tickloom.plans.models.training import Training, train_asset_models, train_model
+from tickloom.plans.models.training import NotEnoughExamples, Training, train_asset_models, train_model
 from tickloom.plans.news.ingest import ingest_feeds
 from tickloom.plans.signals.experiments import train_direction_model
 from tickloom.plans.signals.unified import build_unified_features
@@ -130,11 +131,15 @@ def _call(spark: SparkSession, options: argparse.Namespace) -> object:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the job reports that it failed."""
+    """Run one command. The exit status is 1 if the job can't start or reports that it failed."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    result = _call(build_session(options.master), options)
+    try:
+        result = _call(build_session(options.master), options)
+    except (FileNotFoundError, NotEnoughExamples, ValueError) as problem:
+        print(f"tickloom: {problem}", file=sys.stderr)
+        return 1
 
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

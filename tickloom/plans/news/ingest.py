@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.text import stable_id
 from tickloom.operators.frames import empty_frame, union_all
 from tickloom.plans.news.entries import ITEMS_PER_POLL, sharing_links, unseen
-from tickloom.plans.news.sentiment import SCORERS, entry_text
+from tickloom.plans.news.sentiment import Scorer, entry_text, scorer_named
 from tickloom.plans.news.tagging import tag_items
 from tickloom.schemas import NEWS_ITEM
 from tickloom.session import run_together
@@ -26,13 +26,13 @@ _FEED_ORDER = ("poll_id", "item_no")
 
 
 def news_items(
-    items: DataFrame, identity: Sequence[str], rules: DataFrame, lexicon: DataFrame, scorer: str = "lexicon"
+    items: DataFrame, identity: Sequence[str], rules: DataFrame, lexicon: DataFrame, score: Scorer
 ) -> DataFrame:
     """Tag, identify and score cleaned feed items: the ``identity`` columns and the seven fields of the history."""
     tagged, scores = run_together(
         items.sparkSession,
         lambda: tag_items(items, rules, identity),
-        lambda: SCORERS[scorer](items.select(*identity, entry_text()), lexicon, identity),
+        lambda: score(items.select(*identity, entry_text()), lexicon, identity),
     )
     described = tagged.withColumns({"ts_utc": F.col("run_ts"), "id": stable_id("link", "title")})
     return described.join(scores, list(identity)).select(*identity, *NEWS_ITEM.names)
@@ -55,6 +55,7 @@ def ingest_feeds(
     a link. ``scorer`` is ``lexicon``, ``modifiers`` or ``rules``.
     """
     started, run_time = time.monotonic(), utc_now_text()
+    score = scorer_named(scorer)
     workspace = Workspace(spark, output_dir)
     history = workspace.news_history
     feeds = load_texts(spark, input_dir, "feed_documents")
@@ -68,7 +69,7 @@ def ingest_feeds(
         if skip_known_links:
             items = materialize(unseen(items, sharing_links(union_all(seed, history.read()), items), _FEED_ORDER))
         rules, lexicon = load(spark, input_dir, "tag_rules"), load(spark, input_dir, "sentiment_lexicon")
-        workspace.news_latest.replace(news_items(items, _FEED_ORDER, rules, lexicon, scorer))
+        workspace.news_latest.replace(news_items(items, _FEED_ORDER, rules, lexicon, score))
         history.append(union_all(seed, workspace.news_latest.read()), Mark(_WRITER, last_poll))
     return workspace.record_status(
         "news",

@@ -6,7 +6,7 @@ return one row per item: those columns, a ``sentiment`` from -1 to 1, and counts
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from tickloom.plans.news import sentiment_rules as rules
 from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.tables import load, load_texts
 
+Scorer = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 _MARKUP = r"</?[A-Za-z][^<>]*>|&#?\w+;"
 # "isn't" is read as "is nt", and "nt" as a negation.
 _CONTRACTION = r"(?i)(n)['’](t)\b"
@@ -75,7 +77,12 @@ def rule_scores(items: DataFrame, lexicon: DataFrame, identity: Sequence[str]) -
     )
 
 
-SCORERS = {"lexicon": lexicon_scores, "modifiers": modifier_scores, "rules": rule_scores}
+def scorer_named(name: str) -> Scorer:
+    """The scorer that a job's ``scorer`` option stands for."""
+    scorers = {"lexicon": lexicon_scores, "modifiers": modifier_scores, "rules": rule_scores}
+    if name not in scorers:
+        raise ValueError(f"The scorer must be one of {', '.join(scorers)}, not {name}.")
+    return scorers[name]
 
 
 def _plain_words(items: DataFrame, lexicon: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -133,21 +140,21 @@ def _rule_vocabulary(lexicon: DataFrame) -> DataFrame:
     return lexicon.unionByName(built_in.join(lexicon, "word", "left_anti"))
 
 
-def _score_entries(spark: SparkSession, data_dir: str, scorer: str) -> DataFrame:
+def _score_entries(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
     entries = load_texts(spark, data_dir, "feed_entries").select("entry_id", entry_text())
-    return SCORERS[scorer](entries, load(spark, data_dir, "sentiment_lexicon"), ["entry_id"])
+    return scorer(entries, load(spark, data_dir, "sentiment_lexicon"), ["entry_id"])
 
 
 def news_lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every feed entry from the lexicon alone."""
-    return _score_entries(spark, data_dir, "lexicon")
+    return _score_entries(spark, data_dir, lexicon_scores)
 
 
 def news_modifier_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every feed entry, honouring negations and words that strengthen or weaken the next."""
-    return _score_entries(spark, data_dir, "modifiers")
+    return _score_entries(spark, data_dir, modifier_scores)
 
 
 def news_full_rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every feed entry, also weighing capitals, punctuation, contrast clauses, idioms and emoji."""
-    return _score_entries(spark, data_dir, "rules")
+    return _score_entries(spark, data_dir, rule_scores)

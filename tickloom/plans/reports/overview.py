@@ -14,19 +14,21 @@ from tickloom.plans.evaluation.outcomes import asset_predictions
 from tickloom.plans.features.serving import latest_features
 from tickloom.plans.market.recent import headline_figures
 from tickloom.plans.reports.mood import SHARES, with_latest_mood
+from tickloom.session import run_together
 from tickloom.sources.tables import load_or_empty
 
 
 def overview(ticks: DataFrame, log: DataFrame, news: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Reduce each input to one row per asset, then join. A missing side gives nulls and never drops an asset."""
-    features = latest_features(ticks, ticks).select("crypto", "ma_6", "vol_6")
+    headline, features = run_together(
+        ticks.sparkSession, lambda: headline_figures(ticks, hours), lambda: latest_features(ticks, ticks)
+    )
     prediction = last_per_key(asset_predictions(log), ["crypto"], ["ts_utc", "seq"]).select(
         "crypto", F.col("ts_utc").alias("prediction_ts"), finite("yhat").alias("yhat"), "yhat_type", "model_name"
     )
     assembled = (
-        headline_figures(ticks, hours)
-        .drop("window_rows")
-        .join(features, "crypto", "left")
+        headline.drop("window_rows")
+        .join(features.select("crypto", "ma_6", "vol_6"), "crypto", "left")
         .join(prediction, "crypto", "left")
         .withColumns({"direction": direction("yhat"), "strength": strength("yhat", "recent_vol")})
     )

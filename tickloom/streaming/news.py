@@ -10,6 +10,7 @@ from tickloom.functions.labels import sentiment_index
 from tickloom.operators.frames import union_all
 from tickloom.plans.news.entries import ITEMS_PER_POLL, POLL, cleaned, first_of_poll, sharing_links, unseen
 from tickloom.plans.news.ingest import news_items
+from tickloom.plans.news.sentiment import scorer_named
 from tickloom.plans.news.tallies import tally, tidy_news
 from tickloom.schemas import DOUBLE, LONG, NEWS_ITEM, TEXT, TIME, record
 from tickloom.sources.published import Mark, Table, day_label, distinct_days
@@ -45,7 +46,7 @@ def start_news_ingest(
     Rules, lexicon and the earlier ``news_history`` come from ``data_dir``. The written history is the
     memory of links, so they are never forgotten; a count per poll carries the item limit across batches.
     """
-    spark = entries.sparkSession
+    spark, score = entries.sparkSession, scorer_named(scorer)
     workspace = Workspace(spark, output_dir)
     history, earlier_news = entry_history(workspace), load_or_empty(spark, data_dir, "news_history")
     polls = workspace.table("state/poll_progress", _POLL_PROGRESS, split_by="run_ts")
@@ -61,7 +62,7 @@ def start_news_ingest(
             computed_once(unseen(seen, sharing_links(stored, seen), ["entry_id"])) as (kept, items_kept),
         ):
             workspace.record_status("news_stream", mark=mark, items_seen=items_seen, items_kept=items_kept)
-            history.append(news_items(kept, ["entry_id"], rules, lexicon, scorer), mark)
+            history.append(news_items(kept, ["entry_id"], rules, lexicon, score), mark)
 
     def add_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return stored.unionByName(fresh).groupBy(*POLL).agg(F.sum("offered").alias("offered"))
