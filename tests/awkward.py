@@ -327,6 +327,12 @@ def _bundles() -> list[dict]:
             "saved_at": at(90),
         },
         {"features": ["crypto"], "scaler": {"means": None, "scales": None}, "coefficients": []},
+        {
+            "features": ["ma_3", "vol_6", "ma_3"],
+            "scaler": {"means": [1.0, 0.5, 7.0], "scales": [2.0, -3.0, 5.0]},
+            "coefficients": [1.0, 2.0, 3.0],
+            "saved_at": at(110),
+        },
         {"features": wide, "scaler": scaler, "coefficients": weights, "model_name": "current", "saved_at": at(60)},
     ]
     return [bundle | {"bundle_id": n, "intercept": 1e-4} for n, bundle in enumerate(bundles)]

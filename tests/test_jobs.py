@@ -142,6 +142,14 @@ def test_nothing_to_score_fails_the_run_and_keeps_the_tables(spark, tmp_path, ou
     assert column(workspace.predictions_history.read(), "yhat") == [2.0]
 
 
+def test_a_model_that_cannot_be_applied_fails_the_run_and_keeps_the_tables(spark, tmp_path, out, workspace):
+    good = write_tables(tmp_path / "good", market_ticks=[tick(1, "A", 0, 4.0)], model_bundles=[PRICE_MODEL])
+    broken = write_tables(tmp_path / "broken", model_bundles=[PRICE_MODEL | {"coefficients": []}])
+    build_features(spark, good, out)
+    assert [predict(spark, good, model_dir, out)["ok"] for model_dir in (good, broken)] == [True, False]
+    assert column(workspace.predictions_latest.read(), "yhat") == [2.0]
+
+
 def test_rescoring_replaces_only_its_own_model(spark, tmp_path, out, workspace):
     for name, weight in [("old", 1.0), ("../new*", 2.0), ("../new*", 3.0)]:
         bundle = PRICE_MODEL | {"model_name": name, "coefficients": [weight]}

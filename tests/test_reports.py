@@ -70,7 +70,7 @@ def test_coverage_falls_back_on_the_configured_assets(spark, tmp_path):
 
 
 def test_search_parameters(spark, tmp_path):
-    stories = [("Rate CUT", "Daily", 0.5), ("Rate cut 2", "Daily", 0.0), (None, None, None), ("calm", "Cutler", -0.5)]
+    stories = [("Rate CUT", "Daily", 0.5), ("Rate cut 2", "Daily", 0.0), (None, None, None), ("café", "Cutler", -0.5)]
     rows = [
         {"seq": seq, "link": str(seq), "title": title, "source": source, "sentiment": sentiment}
         for seq, (title, source, sentiment) in enumerate(stories)
@@ -82,6 +82,7 @@ def test_search_parameters(spark, tmp_path):
 
     assert found(" Cut ", True) == [0, 3]
     assert found(r"cut \S", False) == [1]
+    assert found("CAFÉ", False) == [3]
     assert found("  ", False) == [0, 1, 2, 3]
 
 

@@ -30,6 +30,7 @@ MODEL_COLUMNS = record(means=ArrayType(DOUBLE), scales=ArrayType(DOUBLE), weight
 
 
 def _linear(values: Sequence[Column], means, scales, weights, intercept) -> Column:
+    """The model's formula. Its parameters may be Python numbers or columns."""
     terms = ((value - means[i]) / scales[i] * weights[i] for i, value in enumerate(values))
     return sum(terms, F.lit(intercept))
 

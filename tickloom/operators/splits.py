@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MICROS_PER_HOUR
@@ -58,7 +58,7 @@ def time_split(examples: DataFrame) -> TimeSplit:
         bins = _histogram(times.where(F.col("micros").between(entry.low, entry.high)), next(finer))
 
 
-def _histogram(times: DataFrame, width: int) -> list:
+def _histogram(times: DataFrame, width: int) -> list[Row]:
     micros = F.col("micros")
     bins = times.groupBy(micros - F.pmod(micros, F.lit(width))).agg(
         F.min(micros).alias("low"), F.max(micros).alias("high"), F.count("*").alias("rows")

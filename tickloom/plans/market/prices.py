@@ -45,7 +45,7 @@ def asset_ticks(ticks: DataFrame) -> DataFrame:
 
 def hot_assets(ticks: DataFrame) -> HotKeys:
     """The tidied symbols whose ticks are too many for one task."""
-    return hot_keys(ticks, symbol("crypto"))
+    return hot_keys(of_assets(ticks))
 
 
 def closing(column: str) -> Column:

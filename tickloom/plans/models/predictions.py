@@ -40,14 +40,16 @@ def predict(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str)
     """Score the latest features in ``output_dir`` with the model in use, and publish the predictions there.
 
     The latest predictions are replaced and the history is upserted; a first run starts it from the
-    ``prediction_log`` in ``data_dir``, if there is one. With nothing to score, a failed status is
-    written and both tables are left alone.
+    ``prediction_log`` in ``data_dir``, if there is one. With nothing to score, or no model that
+    can be applied, a failed status is written and both tables are left alone.
     """
     workspace = Workspace(spark, output_dir)
     features = workspace.features_latest.read()
     if features.isEmpty():
         return workspace.record_status("predict", ok=False, message="There are no feature rows to score.")
     bundle = current_bundle(load(spark, model_dir, "model_bundles"))
+    if not bundle.applicable:
+        return workspace.record_status("predict", ok=False, message=f"Bundle {bundle.bundle_id} can't be applied.")
     fresh = score(features, bundle).select(*PREDICTION.names)
     logged = load_or_empty(spark, data_dir, "prediction_log")
     run_together(
@@ -57,7 +59,6 @@ def predict(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str)
     )
     return workspace.record_status(
         "predict",
-        ok=bundle.applicable,
         **workspace.row_counts("predictions_latest", "predictions_history"),
         model_name=bundle.model_name,
         target=bundle.yhat_type,

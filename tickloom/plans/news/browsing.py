@@ -24,7 +24,9 @@ def matches(pattern: str) -> Column:
     """Whether a regular expression is found in an item's title or outlet, case ignored. A blank one matches all."""
     if not pattern.strip():
         return F.lit(True)
-    title, source = (F.lower(name).rlike(f"(?i){pattern.strip()}") for name in ("title", "source"))
+    # ASCII letters are left to the flag, since their case has a meaning in escapes such as \S.
+    lowered = "".join(character if character.isascii() else character.lower() for character in pattern.strip())
+    title, source = (F.lower(name).rlike(f"(?i){lowered}") for name in ("title", "source"))
     return F.coalesce(title | source, F.lit(False))
 
 
