@@ -57,6 +57,26 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (total or 0) <= broadcast_bytes(table.sparkSession)
 
 
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table of any size with one row per key to ``facts``, whose hot keys are split over many tasks.
+
+    ``spread_by`` names columns of ``facts`` that vary within a key. The salt is their hash, so a
+    task that is run again after a lost executor sends every row to the same place.
+    """
+    key = F.xxhash64(*keys)
+    hot = hot_keys(facts, key)
+    if not hot:
+        return facts.join(table, list(keys), how)
+    ways = min(hot.most_rows // slice_rows(facts.sparkSession) + 1, MAX_SALTS)
+    # Only the listed keys are copied. Any other key holds less than a thousandth of the rows.
+    salts = F.when(key.isin(*hot.values), ways).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """A table with one row per key, measured once and then joined to any number of large tables."""
 
@@ -66,23 +86,10 @@ class Lookup:
         self.small = fits_broadcast(table)
 
     def attach(self, facts: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join the table to ``facts``: by broadcast if it is small, else by a shuffle with hot keys salted.
-
-        ``spread_by`` names columns of ``facts`` that vary within a key. The salt is their hash, so a
-        task that is run again after a lost executor sends every row to the same place.
-        """
+        """Join the table to ``facts``: by broadcast if it is small, else by :func:`salted_join`."""
         if self.small:
             return facts.join(F.broadcast(self.table), self.keys, how)
-        key = F.xxhash64(*self.keys)
-        hot = hot_keys(facts, key)
-        if not hot:
-            return facts.join(self.table, self.keys, how)
-        ways = min(hot.most_rows // slice_rows(facts.sparkSession) + 1, MAX_SALTS)
-        # Only the listed keys are copied. Any other key holds less than a thousandth of the rows.
-        salts = F.when(key.isin(*hot.values), ways).otherwise(1)
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-        copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(facts, self.table, self.keys, spread_by, how)
 
 
 def having_keys(ticks: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
