@@ -25,11 +25,13 @@ from tickloom.sources.scratch import materialize
 
 # The characters that end a sentence, and the lengths of the word beginnings that serve as stems.
 _SENTENCE_END = "[.!?\n。！？]"
-_STEM_LETTERS = (4, 5, 6)
+_STEM_LETTERS = range(3, 9)
 _SCORES = (
     "doc_id long, score double, n_sentences long, offending array<struct<start: long, length: long, score: double>>"
 )
 _LOWEST_BIAS = -14.0
+# The log likelihood ratio that a feature unrelated to the labels exceeds about once in a thousand.
+_LEAST_SURPRISE = 5.0
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class Training:
     max_examples: int = 20_000
     max_bytes: int = 64 * 1024 * 1024
     max_features: int = 10_000
-    penalty: float = 0.5
+    penalty: float = 0.1
     steps: int = 300
 
 
@@ -201,8 +203,8 @@ def _token_features(tokens: pa.Array) -> pa.Table:
     letters = _lengths(words)
     parts = [pa.table({"token": token[letters > 0], "feature": words.filter(letters > 0)})]
     for count in _STEM_LETTERS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.filter(letters >= count), 0, count), "*", "")
-        parts.append(pa.table({"token": token[letters >= count], "feature": stems}))
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.filter(letters > count), 0, count), "*", "")
+        parts.append(pa.table({"token": token[letters > count], "feature": stems}))
     return pa.concat_tables(parts)
 
 
@@ -231,10 +233,11 @@ def _leaning_features(sample: DataFrame, toxic_share: float, limit: int) -> list
     counts = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     texts, toxic = F.col("texts"), F.col("toxic")
     clean = texts - toxic
-    surprise = toxic * F.log(toxic / texts / toxic_share) + F.zeroifnull(clean * F.log(clean / texts / (1 - toxic_share)))
+    surprise = toxic * F.log(toxic / texts / toxic_share)
+    surprise += F.zeroifnull(clean * F.log(clean / texts / (1 - toxic_share)))
     odds_are_tripled = toxic * (1 - toxic_share) >= 3 * clean * toxic_share
-    leaning = counts.where((toxic >= 2) & odds_are_tripled).orderBy(surprise.desc(), "feature").limit(limit)
-    return leaning.select("feature").toArrow()["feature"].to_pylist()
+    leaning = counts.where(odds_are_tripled & (surprise >= _LEAST_SURPRISE))
+    return leaning.orderBy(surprise.desc(), "feature").limit(limit).toArrow()["feature"].to_pylist()
 
 
 def _fit(bags: pa.Table, features: int, training: Training) -> tuple[np.ndarray, float]:
