@@ -154,8 +154,9 @@ def _dropped(occurrences: DataFrame, rules: LineRules) -> DataFrame:
     marked = occurrences.join(F.broadcast(_hot_lines(occurrences, rules)), _LINE, "left")
     marked = marked.withColumn("run", F.zeroifnull(F.pmod(F.xxhash64("doc_id", "position"), "runs")))
     ordered = marked.repartitionByRange(*_LINE, "run").sortWithinPartitions(*_LINE, "run", "doc_id", "position")
-    run = Window.partitionBy(*_LINE, "run").orderBy("doc_id", "position")
-    streamed = ordered.withColumns({"place": F.row_number().over(run), "document": F.dense_rank().over(run)})
+    by_document = Window.partitionBy(*_LINE, "run").orderBy("doc_id")
+    run = by_document.orderBy("doc_id", "position")
+    streamed = ordered.withColumns({"place": F.row_number().over(run), "document": F.dense_rank().over(by_document)})
     whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     documents = F.coalesce("hot_documents", F.max("document").over(whole_run))
     is_first = F.coalesce(F.col("hot_first") == F.struct("doc_id", "position"), F.col("place") == 1)
