@@ -132,14 +132,17 @@ def score_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, *, text_col: str = "text") -> DataFrame:
-    """The rows, with all their columns, that :func:`score_toxicity` scores below ``threshold``. Nothing is shuffled."""
+    """The whole rows that :func:`score_toxicity` scores below ``threshold``. Nothing is shuffled."""
+    # Columns pass through the tasks under plain names, since Arrow batches can't take every name that Spark can.
+    numbered = docs.toDF(*(f"column_{place}" for place in range(len(docs.columns))))
+    text = numbered.columns[docs.columns.index(text_col)]
 
     def keep_clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_col):
-            _, scores = _Sentences(batch[text_col].fill_null("")).scores(model)
+        for batch in text_slices(batches, text):
+            _, scores = _Sentences(batch[text].fill_null("")).scores(model)
             yield batch.filter(scores < threshold)
 
-    return docs.mapInArrow(keep_clean, docs.schema)
+    return numbered.mapInArrow(keep_clean, numbered.schema).toDF(*docs.columns)
 
 
 class _Sentences:
