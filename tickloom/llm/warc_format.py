@@ -126,8 +126,8 @@ def decompressed(payload: bytes, coding: str, max_bytes: int) -> bytes:
         if coding == "zstd":
             content = zstandard.ZstdDecompressor().stream_reader(payload).read(max_bytes + 1)
         elif coding in ("gzip", "x-gzip", "deflate"):
-            is_bare = coding == "deflate" and int.from_bytes(payload[:2], "big") % 31
-            window = -zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32
+            has_header = coding != "deflate" or payload[0] & 0x0F == zlib.DEFLATED
+            window = zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS
             content = zlib.decompressobj(window).decompress(payload, max_bytes + 1)
         else:
             raise ValueError(f"unsupported content coding {coding}")
