@@ -20,11 +20,12 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import first_match, settled
 from tickloom.llm.corpus import id_and_text, named, one_per_id, without_ids
 from tickloom.llm.simhash import BITS, flip_masks, long_array
-from tickloom.operators.frames import union_all
+from tickloom.operators.frames import empty_frame, union_all
 from tickloom.operators.skew import Lookup, salted_join
 from tickloom.sources.scratch import materialize
 
@@ -171,7 +172,7 @@ def _matches(docs: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
     items = materialize(_distinct_items(items, rules))
     tally = items.groupBy("wanted").agg(F.count("*"), F.sum(F.col("length") - F.col("wanted") + 1)).collect()
     if not tally:
-        return docs.sparkSession.range(0).selectExpr(f"inline(from_json('[]', 'array<struct<{_MATCH_SCHEMA}>>'))")
+        return empty_frame(docs.sparkSession, StructType.fromDDL(_MATCH_SCHEMA))
     sizes, item_counts, window_counts = zip(*tally)
     index_rows = sum(window_counts) * sum(len(_block_flips(bits, rules)) for bits in rules.block_bits)
     scans = -(-index_rows // rules.index_rows)
@@ -261,7 +262,7 @@ def _passages(hits: DataFrame, rules: MatchRules) -> DataFrame:
     room = F.ceil(F.col("length") * (1 - rules.similarity)).cast("int")
     begin = F.greatest(first - room, F.lit(0))
     passage = F.slice("words", begin + 1, first + F.col("length") + room - begin)
-    return hits.select("doc_id", "item", "length", first.alias("first"), F.array_join(passage, " ").alias("passage"))
+    return hits.select("doc_id", "item", "length", begin.alias("begin"), F.array_join(passage, " ").alias("passage"))
 
 
 def _shingle_weights(items: DataFrame, item_count: int, rules: MatchRules) -> DataFrame:
@@ -270,23 +271,26 @@ def _shingle_weights(items: DataFrame, item_count: int, rules: MatchRules) -> Da
     counts = counts.groupBy("item", "item_id", "shingle").count()
     spread = counts.groupBy("shingle").agg(F.round(1000 * F.log1p(item_count / F.count("*"))).alias("rarity"))
     weights = salted_join(counts, spread, ["shingle"], spread_by=["item"])
-    weights = weights.selectExpr("item", "item_id", "shingle", "count * bigint(rarity) AS weight")
-    return materialize(weights.withColumn("total", F.expr("sum(weight) OVER (PARTITION BY item)")))
+    total = "sum(count * bigint(rarity)) OVER (PARTITION BY item) AS total"
+    return materialize(weights.selectExpr("item", "item_id", "shingle", "count", "bigint(rarity) AS rarity", total))
 
 
 def _verified(passages: DataFrame, weights: DataFrame, rules: MatchRules) -> DataFrame:
     worded = passages.withColumn("words", settled(F.split("passage", " ")))
-    shingle = F.explode(F.array_distinct(_shingles(F.col("words"), rules))).alias("shingle")
-    shingles = worded.select("doc_id", "item", "first", shingle)
-    shared = Lookup(weights, ["item", "shingle"]).attach(shingles, spread_by=["doc_id", "first"])
+    shingle = F.posexplode(_shingles(F.col("words"), rules)).alias("place", "shingle")
+    shingles = worded.select("doc_id", "item", "begin", shingle)
+    passage = ["doc_id", "item", "item_id", "total", "begin"]
     copies = (
-        shared.groupBy("doc_id", "item", "item_id", "first")
-        .agg((F.sum("weight") / F.max("total")).alias("similarity"))
+        Lookup(weights, ["item", "shingle"])
+        .attach(shingles, spread_by=["doc_id", "begin"])
+        .groupBy(*passage, "shingle", "count", "rarity")
+        .agg(F.expr("least(count(*), count) * rarity AS weight"), F.min("place").alias("place"))
+        .groupBy(*passage)
+        .agg(F.expr("sum(weight) / total AS similarity"), F.expr("-(begin + min(place)) AS earliness"))
         .where(F.col("similarity") >= rules.similarity)
     )
-    best = F.max(F.struct("similarity", (-F.col("first")).alias("earliness"))).alias("best")
     return (
         copies.groupBy("doc_id", "item", "item_id")
-        .agg(best)
-        .selectExpr("doc_id", "item_id", "best.similarity", "greatest(-best.earliness, 0) AS first_word")
+        .agg(F.max(F.struct("similarity", "earliness")).alias("best"))
+        .selectExpr("doc_id", "item_id", "best.similarity", "-best.earliness AS first_word")
     )
