@@ -24,11 +24,11 @@ def connected_components(links: DataFrame, chunk_links: int = 1_000_000) -> Data
     Paths shrink geometrically, and a hub's links are never gathered in one task. Each pass is
     written to the shared folder, so a lost executor repeats only part of that pass.
     """
-    stars = _merged(links, chunk_links)
+    stars = _merged(links, ["node", "root"], chunk_links)
     while not _is_settled(stars):
         lowest = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lower"))
         jumped = salted_join(stars, lowest, ["root"], spread_by=["node"], how="left")
-        stars = _merged(jumped.select("node", F.coalesce("lower", "root").alias("root")), chunk_links)
+        stars = _merged(jumped.select("node", F.coalesce("lower", "root").alias("root")), ["node"], chunk_links)
     return stars.distinct()
 
 
@@ -47,14 +47,16 @@ def star_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
     return nodes[is_member], nodes[root[is_member]]
 
 
-def _merged(links: DataFrame, chunk_links: int) -> DataFrame:
+def _merged(links: DataFrame, dealt_by: list[str], chunk_links: int) -> DataFrame:
+    """Merge links chunk by chunk. That leaves a node one link per chunk, after which they may be dealt by node."""
+
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in whole_groups(batches, ["node"], chunk_links):
+        for chunk in whole_groups(batches, dealt_by, chunk_links):
             stars = star_links(chunk["node"].to_numpy(), chunk["root"].to_numpy())
             yield pa.record_batch(list(stars), names=["node", "root"])
 
     downward = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
-    return materialize(downward.repartition("node").sortWithinPartitions("node").mapInArrow(merge, LINK_SCHEMA))
+    return materialize(downward.repartition(*dealt_by).sortWithinPartitions(*dealt_by).mapInArrow(merge, LINK_SCHEMA))
 
 
 def _is_settled(stars: DataFrame) -> bool:
