@@ -56,9 +56,11 @@ def test_every_link_of_hot_groups_and_chains_counts_once(spark, tile_rows):
     draw = np.random.default_rng(1)
     others = unit(draw.normal(size=(300, 32)))
     near_copies = at_cosine(np.repeat(others[:1], 200, axis=0), 0.998, draw)
+    looser_copies = at_cosine(np.repeat(others[:1], 60, axis=0), 0.98, draw)
     across = at_cosine(others[1:2], 0, draw)
     chain = np.vstack([math.cos(0.2 * step) * others[1] + math.sin(0.2 * step) * across for step in range(1, 12)])
-    vectors = draw.permutation(np.vstack([others, 3 * near_copies, np.repeat(near_copies[:2], 60, axis=0), chain]))
+    exact_copies = np.repeat(near_copies[:2], 60, axis=0)
+    vectors = draw.permutation(np.vstack([others, 3 * near_copies, looser_copies, exact_copies, chain]))
     labels = (np.arange(len(vectors)) % 9 == 0).astype(int)
     assert by_index(spark, vectors, labels, PivotIndex(tile_rows=tile_rows)) == by_brute_force(vectors, labels)
 

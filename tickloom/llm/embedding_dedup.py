@@ -8,6 +8,9 @@ are verified by their exact cosine.
 A pair is judged only in the list of its lowest shared pivots, so links are counted where they are
 found and never have to be shuffled. Long lists are cut into tiles that many tasks share. A tile
 returns only each vector's number of links and as few links as connect the same vectors.
+
+Vectors within half the threshold's angle of one pivot, its *ball*, all link with each other by the
+triangle inequality. They are counted instead of compared, so a flood of near copies takes linear time.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations, pairwise
-from math import isqrt
+from math import isqrt, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -28,12 +31,14 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tickloom.llm.batches import group_starts, whole_groups
 from tickloom.llm.components import connected_components, star_links
 from tickloom.llm.corpus import named, one_per_id
+from tickloom.operators.frames import union_all
 from tickloom.operators.skew import Lookup, salted_join
 from tickloom.sources.scratch import materialize
 
 _LIST = ["space", "pivots"]
 _TILE = [*_LIST, "row_block", "column_block"]
 _VECTORS_AT_ONCE = 256
+_NO_BALL = -1
 
 
 @dataclass(frozen=True)
@@ -109,7 +114,7 @@ def embedding_duplicates(
 
 
 def _search(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Per tile and linked ``node``: the vectors that it ``links`` with there, and the smallest it reaches."""
+    """Per tile or ball and linked ``node``: the vectors that it ``links`` with there, and the smallest it reaches."""
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     pivots = _choose_pivots(distinct, count, width, threshold, index)
     listed = min(index.listed, len(pivots))
@@ -118,9 +123,9 @@ def _search(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFra
     depth = min(2 if lists_are_long else 1, index.shared_listed, listed)
 
     keys = (f"shiftleft(bigint(own[{some[0]}]), 32) | own[{some[-1]}]" for some in combinations(range(listed), depth))
-    described = materialize(_with_signatures(distinct, pivots, index.signature))
-    described = described.selectExpr("*", f"sort_array(slice(signature, 1, {listed})) AS own")
-    postings = described.selectExpr("*", f"explode(array({', '.join(keys)})) AS pivots").drop("own")
+    described = materialize(_with_signatures(distinct, pivots, index.signature, threshold))
+    postings = described.selectExpr("*", f"sort_array(slice(signature, 1, {listed})) AS own")
+    postings = postings.selectExpr("*", f"explode(array({', '.join(keys)})) AS pivots").drop("own")
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, _TILE, 10_000):
@@ -128,16 +133,20 @@ def _search(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFra
                 yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["node", "links", "root"])
 
     tiles = _tiled(postings, index.tile_rows).repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
-    return tiles.mapInArrow(verify, "node long, links long, root long")
+    return union_all(tiles.mapInArrow(verify, "node long, links long, root long"), _links_within_balls(described))
+
+
+def _links_within_balls(described: DataFrame) -> DataFrame:
+    members = described.where(F.col("ball") != _NO_BALL).select("space", "ball", "node", "copies")
+    balls = members.groupBy("space", "ball").agg(F.sum("copies").alias("vectors"), F.min("node").alias("root"))
+    joined = salted_join(members, balls, ["space", "ball"], spread_by=["node"])
+    return joined.selectExpr("node", "vectors - copies AS links", "root")
 
 
 def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows of length 1, cut or padded with zeros to ``width``."""
-    values, lengths = vectors.flatten().to_numpy(), pc.list_value_length(vectors).to_numpy()
-    row = np.repeat(np.arange(len(vectors)), lengths)
-    place = np.arange(len(values)) - (np.cumsum(lengths) - lengths)[row]
+    """Vectors as rows of length 1, padded with zeros to ``width``."""
     matrix = np.zeros((len(vectors), width))
-    matrix[row[place < width], place[place < width]] = values[place < width]
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = vectors.flatten().to_numpy()
     return _normalized(matrix)
 
 
@@ -162,7 +171,9 @@ def _choose_pivots(distinct: DataFrame, count: int, width: int, threshold: float
     return sample[~np.concatenate(repeats)]
 
 
-def _with_signatures(distinct: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
+def _with_signatures(distinct: DataFrame, pivots: np.ndarray, length: int, threshold: float) -> DataFrame:
+    """Add each vector's ``signature``, and as its ``ball`` the nearest pivot if that is near enough."""
+    ball_cosine = sqrt((1 + threshold) / 2) + 1e-9
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
     length, width = min(length, len(pivots)), pivots.shape[1]
 
@@ -174,24 +185,38 @@ def _with_signatures(distinct: DataFrame, pivots: np.ndarray, length: int) -> Da
                 nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
                 order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
                 signatures = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-                yield some.append_column("signature", pa.array(list(signatures), pa.list_(pa.int32())))
+                balls = np.where(-distances.min(axis=1) >= ball_cosine, signatures[:, 0], _NO_BALL)
+                some = some.append_column("signature", pa.array(list(signatures), pa.list_(pa.int32())))
+                yield some.append_column("ball", pa.array(balls, pa.int32()))
 
-    schema = StructType([*distinct.schema]).add("signature", ArrayType(IntegerType()))
+    schema = StructType([*distinct.schema]).add("signature", ArrayType(IntegerType())).add("ball", IntegerType())
     return distinct.mapInArrow(describe, schema)
 
 
 def _tiled(postings: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal each list into blocks, and send a posting to the tile of its ``block`` with every block of its list."""
-    lengths = postings.groupBy(*_LIST).count().where(F.col("count") > tile_rows)
-    long_lists = materialize(lengths.select(*_LIST, F.ceil(F.col("count") / tile_rows).alias("blocks")))
-    blocks = F.coalesce("blocks", F.lit(1))
+    """Deal each list into blocks, and send a posting to the tile of its ``block`` with every block that it must meet.
+
+    The members of a long list's largest ball get blocks of their own, which needn't meet each other.
+    """
+    counts = postings.groupBy(*_LIST, "ball").count()
+    in_a_ball = F.when(F.col("ball") != _NO_BALL, F.struct("count", "ball"))
+    lengths = counts.groupBy(*_LIST).agg(F.sum("count").alias("length"), F.max(in_a_ball).alias("largest"))
+    long_lists = lengths.where(F.col("length") > tile_rows).select(
+        *_LIST,
+        F.col("largest.ball").alias("largest_ball"),
+        F.ceil(F.col("largest.count") / tile_rows).alias("ball_blocks"),
+        F.ceil((F.col("length") - F.zeroifnull("largest.count")) / tile_rows).alias("mixed_blocks"),
+    )
+    mixed, of_ball = F.coalesce("mixed_blocks", F.lit(1)), F.zeroifnull("ball_blocks")
+    is_member, draw = F.col("ball") == F.col("largest_ball"), F.hash("node")
     return (
-        Lookup(long_lists, _LIST)
+        Lookup(materialize(long_lists), _LIST)
         .attach(postings, spread_by=["node"], how="left")
-        .withColumn("block", F.pmod(F.hash("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .where(mixed > 0)
+        .withColumn("block", F.when(is_member, mixed + F.pmod(draw, of_ball)).otherwise(F.pmod(draw, mixed)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_member, mixed).otherwise(mixed + of_ball) - 1)))
         .withColumns({"row_block": F.least("block", "other"), "column_block": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .select(*postings.columns, "block", "row_block", "column_block")
     )
 
 
@@ -200,13 +225,14 @@ class _Block(NamedTuple):
 
     nodes: np.ndarray
     copies: np.ndarray
+    balls: np.ndarray
     signatures: np.ndarray
     vectors: np.ndarray
 
 
 def _verified_tiles(table: pa.Table, threshold: float, index: PivotIndex, depth: int) -> Iterator[np.ndarray]:
-    nodes, copies, keys, block, row_block, column_block = (
-        table[name].to_numpy() for name in ("node", "copies", "pivots", "block", "row_block", "column_block")
+    nodes, copies, balls, keys, block, row_block, column_block = (
+        table[name].to_numpy() for name in ("node", "copies", "ball", "pivots", "block", "row_block", "column_block")
     )
     signatures = pc.list_flatten(table["signature"]).to_numpy().reshape(len(table), -1)
     values = pc.list_flatten(table["vector"]).to_numpy()
@@ -214,7 +240,7 @@ def _verified_tiles(table: pa.Table, threshold: float, index: PivotIndex, depth:
 
     def side(start: int, stop: int) -> _Block:
         vectors = values[bounds[start] : bounds[stop]].reshape(stop - start, -1)
-        return _Block(nodes[start:stop], copies[start:stop], signatures[start:stop], vectors)
+        return _Block(nodes[start:stop], copies[start:stop], balls[start:stop], signatures[start:stop], vectors)
 
     for start, stop in pairwise([*group_starts(table, _TILE), len(table)]):
         middle = start + np.searchsorted(block[start:stop], column_block[start])
@@ -225,6 +251,7 @@ def _verified_tiles(table: pa.Table, threshold: float, index: PivotIndex, depth:
         else:
             continue
         candidates = _candidates(rows.signatures, columns.signatures, keys[start] & 0xFFFFFFFF, index, depth)
+        candidates &= (rows.balls[:, None] != columns.balls) | (columns.balls == _NO_BALL)
         if rows is columns:
             candidates = np.triu(candidates, 1)
         if candidates.any():
