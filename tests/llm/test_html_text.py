@@ -48,7 +48,10 @@ LAYOUTS = {
         "<table><tr><td rowspan=2>a<br>b<td colspan=2>wide cell<td>z<tr><td>c<td>d<td>e</table>",
         "a  wide cell  z\nb\n   c  d       e",
     ),
-    "nested table": ("<table>x<td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>", "x\na  b   c  f\n   dd  e"),
+    "nested table": (
+        "<table>x<td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>",
+        "x\na  b   c  f\n   dd  e",
+    ),
     "cut off": ("a<p class='b", "a"),
 }
 TAGS = "p div li ul ol dd table tr td caption tbody b a h1 pre br select option blockquote body".split()

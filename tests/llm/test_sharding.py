@@ -80,7 +80,8 @@ def test_odd_rows_all_get_a_slot(spark):
 
 
 def test_written_shards_hold_the_rows_in_slot_order(spark, tmp_path):
-    docs = table(spark, "doc_id long, text string, site int, shard string", ((n, "t" * n, n % 11, "") for n in range(90)))
+    rows = ((n, "t" * n, n % 11, "") for n in range(90))
+    docs = table(spark, "doc_id long, text string, site int, shard string", rows)
     plan = plan_shards(docs, 3, group_col="site")
     plan.write(str(tmp_path / "shards"))
     files = sorted(Path(tmp_path, "shards").glob("shard=*/*.parquet"))

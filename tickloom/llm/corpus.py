@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.ranking import last_per_key
+from tickloom.operators.skew import Lookup
 from tickloom.sources.files import Location
+from tickloom.sources.scratch import materialize
 
 _SMALLEST_SCAN_TASK = 4 * 1024 * 1024
 
@@ -49,6 +51,10 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, id_col: str, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is not a ``doc_id`` of ``unwanted``."""
+    """The whole rows of ``docs`` whose id is not among the distinct ``doc_id`` of ``unwanted``.
+
+    Ids that measure little are broadcast; only beyond that are the documents shuffled.
+    """
     whole = docs.select(named(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    return whole.join(unwanted.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    ids = Lookup(materialize(unwanted.select("doc_id")), ["doc_id"])
+    return ids.attach(whole, spread_by=["doc_id"], how="left_anti").select("row.*")

@@ -91,8 +91,8 @@ def _with_running_totals(rows: DataFrame) -> DataFrame:
     ranged = materialize(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     # One row per partition, which bounds both this window and the broadcast.
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = ranged.groupBy("part").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"), F.max("key").alias("last"))
-    parts = parts.select(
+    totals = F.count("*").alias("n"), F.sum("size").alias("bytes"), F.max("key").alias("last")
+    parts = ranged.groupBy("part").agg(*totals).select(
         "part",
         F.zeroifnull(F.sum("n").over(earlier_parts)).alias("rows_before"),
         F.zeroifnull(F.sum("bytes").over(earlier_parts)).alias("bytes_before"),
