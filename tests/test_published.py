@@ -65,7 +65,7 @@ def test_a_replayed_mark_adds_nothing_and_each_writer_counts_for_itself(table, r
 
 
 def test_a_scattered_day_is_gathered_without_forgetting_its_marks(table, rows, monkeypatch):
-    monkeypatch.setattr(published, "MAX_FOLDERS_PER_DAY", 2)
+    monkeypatch.setattr(published, "MAX_FOLDERS_PER_PART", 2)
     for seq in (0, 1, 2, 2):
         table.append(rows(tick(seq, "A", 0, 1.0)), Mark("stream", seq))
     assert len(table.folders()) == 1

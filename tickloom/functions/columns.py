@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def exactly(name: str) -> Column:
+    """The column with just this name, even if it holds dots or back quotes."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The value of the first ``(condition, value)`` pair whose condition holds, else ``default``."""
     chain = None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -37,6 +38,17 @@ def percent_text(fraction: ColumnOrName, decimals: int = 3) -> Column:
     return _framed(F.replace(_fixed(as_column(fraction) * 100, decimals), F.lit(",")), suffix="%")
 
 
+def shares_text(counts: Sequence[Column], total: Column) -> Column:
+    """Counts as ``41.7% / 33.3% / 25.0%`` of a total, exact halves to even; a lone dash for a total of 0."""
+
+    def percent(count: Column) -> Column:
+        tenths, twice_the_rest = F.call_function("div", count * 1000, total), count * 1000 % total * 2
+        tenths += ((twice_the_rest > total) | (twice_the_rest == total) & (tenths % 2 == 1)).cast("long")
+        return F.format_string("%d.%d%%", F.call_function("div", tenths, F.lit(10)), tenths % 10)
+
+    return _framed(F.when(total > 0, F.concat_ws(" / ", *map(percent, counts))))
+
+
 def minute_text(time: ColumnOrName) -> Column:
     """``2025-11-03 14:05 UTC``; a lone dash for null."""
     return _framed(F.substring_index(utc_text(time), ":", 2), suffix=" UTC")

@@ -38,6 +38,11 @@ def floor_hour(time: ColumnOrName) -> Column:
     return hour_start(hour_no(time))
 
 
+def floor_day(time: ColumnOrName) -> Column:
+    """The start of the UTC day that holds ``time``."""
+    return hour_start(day_no(time).cast("long") * 24)
+
+
 def utc_date(time: ColumnOrName) -> Column:
     """The UTC date of ``time``."""
     return F.date_from_unix_date(day_no(time))

@@ -97,4 +97,4 @@ def having_keys(ticks: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     listed = wanted.select(key).take(MAX_LISTED_KEYS + 1)
     if len(listed) <= MAX_LISTED_KEYS:
         return ticks.where(F.col(key).isin([value for (value,) in listed]))
-    return Lookup(wanted.select(key), [key]).attach(ticks, spread_by=["seq"], how="left_semi")
+    return Lookup(wanted.select(key), [key]).attach(ticks, spread_by=["ts_utc"], how="left_semi")

@@ -37,6 +37,7 @@ FEATURES = ("price_usd", "return_1h", "return_24h", "ma_3", "ma_6", "ma_24", "vo
 MARKET_ROW = record(ts_utc=TIME, crypto=TEXT, **dict.fromkeys(MARKET_NUMBERS, DOUBLE), source=TEXT, fetched_at_utc=TIME)
 FEATURE_ROW = record(ts_utc=TIME, crypto=TEXT, **dict.fromkeys(FEATURES, DOUBLE))
 PREDICTION = record(ts_utc=TIME, crypto=TEXT, yhat=DOUBLE, yhat_type=TEXT, model_name=TEXT)
+LIVE_PREDICTION = record(crypto=TEXT, ts_utc=TIME, price_usd=DOUBLE, yhat=DOUBLE, yhat_type=TEXT, model_name=TEXT)
 NEWS_ITEM = record(ts_utc=TIME, source=TEXT, crypto=TEXT, title=TEXT, link=TEXT, sentiment=DOUBLE, id=TEXT)
 POLLED_NEWS_ITEM = record(record(poll_id=LONG, item_no=INT), NEWS_ITEM)
 BAD_PAYLOAD = record(kind=TEXT, landed_id=LONG, landed_at=TIME, source=TEXT, reason=TEXT, http_status=INT, body=TEXT)
@@ -44,6 +45,10 @@ BAD_PAYLOAD = record(kind=TEXT, landed_id=LONG, landed_at=TIME, source=TEXT, rea
 # Logs number their rows in order of arrival; rows with the same ``seq`` are copies of each other.
 ARRIVAL = record(seq=LONG)
 
+# Where a published row came from. Every writer stores these columns, so that none loses another's order.
+MARKET_ORIGIN = record(ARRIVAL, fetch_id=LONG)
+NEWS_ORIGIN = record(ARRIVAL, entry_id=LONG)
+
 BUNDLE = record(
     bundle_id=LONG,
     model_name=TEXT,
@@ -73,5 +78,6 @@ INPUT_TABLES = {
         fetch_id=LONG, fetched_at_utc=TIME, source=TEXT, cryptos=ArrayType(TEXT), http_status=INT, body=TEXT
     ),
     "sentiment_lexicon": record(word=TEXT, valence=DOUBLE, modifier=TEXT),
+    "sentiment_phrases": record(phrase=TEXT, kind=TEXT, valence=DOUBLE),
     "tag_rules": record(rule_id=LONG, crypto=TEXT, keyword=TEXT),
 }

@@ -1,4 +1,4 @@
-"""The Spark session and the two settings that tune the library."""
+"""The Spark session and the settings that tune the library."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.tickloom.sliceRows"
 BROADCAST_BYTES = "spark.tickloom.broadcastBytes"
+KEY_BUCKETS = "spark.tickloom.keyBuckets"
+DAY_BUCKETS = "spark.tickloom.dayBuckets"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,6 +42,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def key_buckets(spark: SparkSession) -> int:
+    """The hash buckets of a new table that is kept by key."""
+    return int(spark.conf.get(KEY_BUCKETS, "16"))
+
+
+def day_buckets(spark: SparkSession) -> int:
+    """The asset buckets into which each day of a new history is divided."""
+    return int(spark.conf.get(DAY_BUCKETS, "1"))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps side by side and return their results once all have ended.
 

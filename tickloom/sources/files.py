@@ -32,13 +32,22 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength() if system.exists(path) else 0
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, hidden ones left out; none if the folder is missing."""
+    def names(self, by_time: bool = False) -> list[str]:
+        """The names in this folder, sorted or oldest first, hidden ones left out; none if the folder is missing."""
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        names = (child.getPath().getName() for child in system.listStatus(path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        found = ((by_time and one.getModificationTime(), one.getPath().getName()) for one in system.listStatus(path))
+        return [name for _, name in sorted(found) if not name.startswith((".", "_"))]
+
+    def read_start(self, size: int) -> bytes:
+        """The first ``size`` bytes of a file."""
+        system, path = self._resolve()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
 
     def read_json(self) -> dict:
         """The content of a small JSON file."""

@@ -3,8 +3,8 @@
 Spark writes each change into a new folder. The change takes effect when a small commit file
 appears that lists the folders making up the table. So a job that stops halfway leaves the earlier
 table readable, a job may read the table that it is rewriting, and no file is ever overwritten.
-Histories are kept in one folder per UTC day, and an upsert rewrites only the days that it touches.
-A table has one writer at a time.
+A table may be kept in parts, by UTC day, by the hash bucket of a key or by both, and an upsert
+rewrites only the parts that it touches. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,9 +24,7 @@ from tickloom.functions.times import utc_date
 from tickloom.operators.frames import conform, empty_frame
 from tickloom.sources.files import Location, parquet_options
 
-MAX_FOLDERS_PER_DAY = 48
-
-_DAY = "day"
+MAX_FOLDERS_PER_PART = 48
 
 
 class Mark(NamedTuple):
@@ -36,25 +34,23 @@ class Mark(NamedTuple):
     position: int
 
 
-def day_label(time: str = "ts_utc") -> Column:
-    """The name of the day folder that a row belongs to."""
-    return F.coalesce(utc_date(time).cast("string"), F.lit("unknown")).alias(_DAY)
-
-
-def distinct_days(rows: DataFrame, day: Column | str) -> set[str]:
-    """The day labels that occur in ``rows``."""
-    return {label for (label,) in rows.select(day).distinct().collect()}
-
-
 @dataclass(frozen=True)
 class Table:
-    """A published table. ``split_by`` names the time column that divides it into days; ``order`` sorts each file."""
+    """A published table.
+
+    ``split_by`` names the time column that divides it into days, and ``bucket_by`` the key whose hash
+    divides it, or each day, into ``buckets``; that number is fixed by the first write. ``order`` sorts each
+    file. The ``hidden`` columns are stored for the writers' sake and left out of what readers get.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     split_by: str | None = None
+    bucket_by: str | None = None
+    buckets: int = 1
     order: Sequence[str] = ()
+    hidden: StructType = field(default_factory=StructType)
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -62,22 +58,40 @@ class Table:
         """Whether anything, even an empty table, has been published."""
         return self._commit_file(1).exists()
 
-    def folders(self, days: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table's files now, for other tools to read."""
-        listed = self._head()["folders"]
-        return [f"{self.path}/{name}" for name in listed if days is None or _day_of(name) in days]
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._head()["version"]
+
+    def bucket_count(self) -> int:
+        """The buckets that the table really has."""
+        return self._head().get("buckets", 1)
+
+    def parts(self, since: int = 0) -> set[str]:
+        """The names of the parts that have rows, or of those written after the version ``since``."""
+        return {_part_of(name) for name in self._head()["folders"] if int(name.split("-")[1]) > since}
+
+    def parts_of(self, rows: DataFrame) -> set[str] | None:
+        """The names of the parts that ``rows`` fall into; None, meaning all, for a table that has no parts."""
+        if not (self.split_by or self.bucket_by):
+            return None
+        return {part for (part,) in rows.select(self._part_name(self.bucket_count())).distinct().collect()}
+
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the table's files now, for other tools to read. A date stands for all its parts."""
+        return [f"{self.path}/{name}" for name in self._head()["folders"] if _is_among(name, parts)]
 
     def superseded(self) -> list[str]:
         """The writes that the table no longer uses. They are left for the site's retention policy to remove."""
         in_use = {name.partition("/")[0] for name in self._head()["folders"]}
         return [f"{self.path}/{name}" for name in Location(self.spark, self.path).names() if name not in in_use]
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its days, as last committed. A missing table is empty."""
-        folders = self.folders(days)
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.load(folders, self.file_format, self.schema, **self.options)
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its parts, as last committed. A missing table is empty."""
+        return self._load(self.schema, parts)
+
+    def stored(self, parts: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the hidden columns too."""
+        return self._load(StructType([*self.schema, *self.hidden]), parts)
 
     def position(self, writer: str) -> int | None:
         """The last position that ``writer`` committed, if any."""
@@ -88,19 +102,19 @@ class Table:
         position = self.position(mark.writer)
         return position is not None and position >= mark.position
 
-    def replace(self, rows: DataFrame, days: Collection[str] | None = None, mark: Mark | None = None) -> None:
-        """Put ``rows`` in the place of the whole table, or of the given days."""
-        self._commit(rows, lambda day: days is not None and day not in days, mark)
+    def replace(self, rows: DataFrame, parts: Collection[str] | None = None, mark: Mark | None = None) -> None:
+        """Put ``rows`` in the place of the whole table, or of the given parts."""
+        self._commit(rows, parts, mark)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
+    def append(self, rows: DataFrame, mark: Mark | None = None, *further_marks: Mark) -> None:
         """Add ``rows``. A write whose ``mark`` was committed before is skipped, so a replay adds nothing.
 
-        A day that many small appends have scattered is gathered into one folder again.
+        A part that many small appends have scattered is gathered into one folder again.
         """
-        self._commit(rows, lambda day: True, mark)
-        pieces = Counter(map(_day_of, self._head()["folders"]))
-        if scattered := {day for day, count in pieces.items() if count > MAX_FOLDERS_PER_DAY}:
-            self.replace(self.read(scattered), scattered)
+        self._commit(rows, (), mark, *further_marks)
+        pieces = Counter(map(_part_of, self._head()["folders"]))
+        if scattered := {part for part, count in pieces.items() if count > MAX_FOLDERS_PER_PART}:
+            self.replace(self.stored(scattered), scattered)
 
     def upsert(
         self,
@@ -109,15 +123,15 @@ class Table:
         seed: DataFrame | None = None,
         mark: Mark | None = None,
     ) -> None:
-        """Rewrite the days that ``rows`` fall on as ``merge(stored, rows)``.
+        """Rewrite the parts that ``rows`` fall into as ``merge(stored, rows)``.
 
         A table that doesn't exist yet starts from ``seed``, or from nothing.
         """
         if not self.exists():
-            self.replace(merge(self.read() if seed is None else seed, rows), mark=mark)
+            self.replace(merge(self.stored() if seed is None else seed, rows), mark=mark)
             return
-        days = distinct_days(rows, day_label(self.split_by)) if self.split_by else None
-        self.replace(merge(self.read(days), rows), days, mark)
+        parts = self.parts_of(rows)
+        self.replace(merge(self.stored(parts), rows), parts, mark)
 
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -131,31 +145,47 @@ class Table:
         while self._commit_file(beyond).exists():
             beyond *= 2
         version = bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._commit_file(n).exists())
-        return self._commit_file(version).read_json() if version else {"version": 0, "folders": [], "marks": {}}
+        if not version:
+            return {"version": 0, "folders": [], "marks": {}, "buckets": self.buckets}
+        return self._commit_file(version).read_json()
+
+    def _load(self, schema: StructType, parts: Collection[str] | None) -> DataFrame:
+        folders = self.folders(parts)
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.load(folders, self.file_format, schema, **self.options)
+
+    def _part_name(self, buckets: int) -> Column:
+        """A date, a bucket's number, or both as ``2025-11-03_7``."""
+        pieces = [F.coalesce(utc_date(self.split_by).cast("string"), F.lit("unknown"))] if self.split_by else []
+        if self.bucket_by and (buckets > 1 or not self.split_by):
+            pieces.append(F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets)).cast("string"))
+        return F.concat_ws("_", *pieces)
 
-    def _commit(self, rows: DataFrame, keeps_day: Callable[[str], bool], mark: Mark | None) -> None:
+    def _commit(self, rows: DataFrame, replaced: Collection[str] | None, mark: Mark | None, *further: Mark) -> None:
         if mark and self.has_seen(mark):
             return
         head = self._head()
         version = head["version"] + 1
-        kept = [name for name in head["folders"] if keeps_day(_day_of(name))]
-        written = self._write(rows, f"write-{version:010d}-{uuid.uuid4().hex[:8]}")
-        marks = head["marks"] | ({mark.writer: mark.position} if mark else {})
-        self._commit_file(version).publish_json({"version": version, "folders": kept + written, "marks": marks})
+        kept = [name for name in head["folders"] if not _is_among(name, replaced)]
+        written = self._write(rows, f"write-{version:010d}-{uuid.uuid4().hex[:8]}", head.get("buckets", 1))
+        marks = head["marks"] | dict([mark, *further] if mark else further)
+        self._commit_file(version).publish_json(head | {"version": version, "folders": kept + written, "marks": marks})
 
-    def _write(self, rows: DataFrame, name: str) -> list[str]:
+    def _write(self, rows: DataFrame, name: str, buckets: int) -> list[str]:
         """Write a new folder and return the names of the leaf folders that hold its files."""
-        rows, target = conform(rows, self.schema), self._at(name)
+        rows, target = conform(rows, StructType([*self.schema, *self.hidden])), self._at(name)
         options = {**parquet_options(self.schema), **self.options}
-        if not self.split_by:
+        if not (self.split_by or self.bucket_by):
             rows = rows.sortWithinPartitions(*self.order) if self.order else rows
             rows.write.save(str(target), self.file_format, **options)
             return [name]
-        # Rebalancing packs quiet days into few files and splits busy days over many tasks.
-        by_day = rows.select("*", day_label(self.split_by)).hint("rebalance", _DAY)
-        by_day = by_day.sortWithinPartitions(_DAY, *self.order)
-        by_day.write.save(str(target), self.file_format, partitionBy=_DAY, **options)
-        return [f"{name}/{day}" for day in target.names()]
+        # Rebalancing packs quiet parts into few files and splits busy ones over many tasks.
+        part = "day" if self.split_by else "bucket"
+        by_part = rows.select("*", self._part_name(buckets).alias(part)).hint("rebalance", part)
+        by_part = by_part.sortWithinPartitions(part, *self.order)
+        by_part.write.save(str(target), self.file_format, partitionBy=part, **options)
+        return [f"{name}/{leaf}" for leaf in target.names()]
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -163,5 +193,9 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(*Table(spark, path, StructType()).folders() or [path])
 
 
-def _day_of(folder: str) -> str:
-    return folder.partition(f"/{_DAY}=")[2]
+def _part_of(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
+def _is_among(folder: str, parts: Collection[str] | None) -> bool:
+    return parts is None or _part_of(folder) in parts or _part_of(folder).partition("_")[0] in parts

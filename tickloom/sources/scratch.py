@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import slice_rows
 from tickloom.sources.files import Location, parquet_options
 
 SHARED_FOLDER = "spark.checkpoint.dir"
@@ -37,3 +40,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.options(**parquet_options(rows.schema)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Compute and count some rows, and keep them cached for a while, as a stream does for each batch.
+
+    The lineage stays, so a lost executor's part is computed again, and nothing is left behind.
+    """
+    spark, rows = rows.sparkSession, rows.persist()
+    try:
+        count = rows.count()
+        # Spark doesn't merge the small shuffle partitions of a plan that it caches.
+        yield rows.coalesce(max(spark.sparkContext.defaultParallelism, count // slice_rows(spark))), count
+    finally:
+        rows.unpersist()

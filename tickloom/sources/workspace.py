@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 import uuid
 from datetime import datetime, timezone
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.session import run_together
+from tickloom.session import day_buckets, key_buckets, run_together
 from tickloom.sources.files import Location
 from tickloom.sources.published import Mark, Table, read_parquet
 
@@ -31,22 +32,29 @@ class Workspace:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.bundles = self.folder / "model_bundles"
-        self.market_history = self.history("market_history", schemas.MARKET_ROW)
-        self.market_latest = self.table("market_latest", schemas.MARKET_ROW)
+        self.market_history = self.history("market_history", schemas.MARKET_ROW, hidden=schemas.MARKET_ORIGIN)
+        self.market_latest = self.table("market_latest", schemas.MARKET_ROW, hidden=schemas.MARKET_ORIGIN)
         self.features_latest = self.table("features_latest", schemas.FEATURE_ROW)
         self.predictions_history = self.history("predictions_history", schemas.PREDICTION)
         self.predictions_latest = self.table("predictions_latest", schemas.PREDICTION)
-        self.news_history = self.history("news_history", schemas.NEWS_ITEM)
+        self.live_predictions = self.history("live_predictions", schemas.LIVE_PREDICTION)
+        self.news_history = self.history("news_history", schemas.NEWS_ITEM, hidden=schemas.NEWS_ORIGIN)
         self.news_latest = self.table("news_latest", schemas.POLLED_NEWS_ITEM)
         self.bad_payloads = self.table("quarantine/payloads", schemas.BAD_PAYLOAD, split_by="landed_at")
+        self.bad_feeds = self.table("quarantine/feeds", schemas.BAD_PAYLOAD, split_by="landed_at")
 
     def table(self, name: str, schema: StructType, **layout) -> Table:
         """A table in this folder."""
         return Table(self.spark, str(self.folder / name), schema, **layout)
 
-    def history(self, name: str, schema: StructType) -> Table:
-        """A table that grows with time: one folder per day, each file ordered by asset and time."""
-        return self.table(name, schema, split_by="ts_utc", order=BY_ASSET_AND_TIME)
+    def history(self, name: str, schema: StructType, **layout) -> Table:
+        """A table that grows with time: one folder per day and asset bucket, each file ordered by asset and time."""
+        by_day = {"split_by": "ts_utc", "bucket_by": "crypto", "buckets": day_buckets(self.spark)}
+        return self.table(name, schema, **by_day | {"order": BY_ASSET_AND_TIME} | layout)
+
+    def keyed(self, name: str, schema: StructType, key: str = "crypto") -> Table:
+        """A table that grows with its keys, in hash buckets that are read and rewritten one by one."""
+        return self.table(name, schema, bucket_by=key, buckets=key_buckets(self.spark), order=[key])
 
     def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:
         """Replace a table by ``rows``, all or nothing, and return what was written."""
@@ -63,9 +71,12 @@ class Workspace:
         counts = run_together(self.spark, *(getattr(self, name).read().count for name in names))
         return {f"{name}_rows": count for name, count in zip(names, counts)}
 
-    def record_status(self, stage: str, ok: bool = True, mark: Mark | None = None, **figures) -> dict:
-        """Write and return one status record. Records are only ever added; a replayed ``mark`` adds none."""
-        status = {"ok": ok, "stage": stage, "updated_at_utc": utc_now_text(), **figures}
+    def record_status(self, stage: str, ok: bool | None = True, mark: Mark | None = None, **figures) -> dict:
+        """Write and return one status record. Records are only ever added; a replayed ``mark`` adds none.
+
+        A stage that takes whatever has landed, good or bad, passes no verdict: its ``ok`` is None.
+        """
+        status = {**({} if ok is None else {"ok": ok}), "stage": stage, "updated_at_utc": utc_now_text(), **figures}
         if mark:
             status["batch"] = mark.position
             name = f"{mark.writer}-{mark.position:010d}"
@@ -74,10 +85,26 @@ class Workspace:
         file = self.folder / f"status/{stage}/{name}.json"
         if not file.exists():
             file.publish_json(status)
-        log.log(logging.INFO if ok else logging.WARNING, "%s", status)
+        log.log(logging.WARNING if ok is False else logging.INFO, "%s", status)
         return status
 
-    def statuses(self, stage: str, last: int = 100) -> list[dict]:
-        """A stage's ``last`` status records, oldest first."""
+    def stages(self) -> list[str]:
+        """The stages that have written a status record."""
+        return (self.folder / "status").names()
+
+    def statuses(self, stage: str, last: int | None = None) -> list[dict]:
+        """All of a stage's status records, or its ``last`` few, oldest first. Unreadable ones are logged and passed."""
         folder = self.folder / f"status/{stage}"
-        return [(folder / name).read_json() for name in folder.names()[-last:]]
+        readable = filter(None, (_read_status(folder / name) for name in reversed(folder.names(by_time=True))))
+        return list(islice(readable, last))[::-1]
+
+
+def _read_status(file: Location) -> dict | None:
+    try:
+        status = file.read_json()
+    except ValueError:
+        status = None
+    if isinstance(status, dict):
+        return status
+    log.warning("The status record %s can't be read.", file)
+    return None
