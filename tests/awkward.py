@@ -174,6 +174,12 @@ def _feeds(rng: random.Random) -> list[dict]:
         f'<!-- first --><!DOCTYPE rss SYSTEM "feed.dtd">{feed(items(2))}<!-- last -->',
         f"<rss><channel>{items(2)}</channel><channel/><channel>{items(1)}<x>{items(1)}</x></channel></rss>",
         f"<feed><channel>{items(1)}</channel></feed>",
+        """<!DOCTYPE rss [<!ENTITY n "Hot &amp; coin"><!ENTITY none ''><!ENTITY n "second">]>"""
+        + feed("<item><title>&n;&none; gain <![CDATA[&n;]]> &lt;</title></item>"),
+        '<!DOCTYPE rss [<!ENTITY loop "a &loop;">]>' + feed("<item><title>&loop;</title></item>"),
+        '<!DOCTYPE rss [<!ENTITY outside SYSTEM "feed.txt">]>' + feed("<item><title>&outside;</title></item>"),
+        feed("<ITEM><title>no</title></ITEM><item><Title>no</Title><title><![CDATA[<Title>]]></title><LINK/></item>"),
+        f"<RSS><channel>{items(1)}</channel></RSS>",
         feed(items(2)) + "junk",
         feed(items(2)) + "<rss/>",
         feed(items(2))[:-3],

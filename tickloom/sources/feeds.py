@@ -20,16 +20,49 @@ _ENVELOPE = record(rss=ArrayType(_RSS), xs_any=_TEXTS, _VALUE=_TEXTS, _corrupt_r
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
 
 # What may only stand at the top of a document: byte-order mark, declaration and document type.
-# Document types are dropped unread, so a feed can't make the reader fetch or expand anything.
+# The XML reader never sees a document type, so a feed can't make it fetch or expand anything.
 _PROLOG = (
     r"(?s)\A\x{FEFF}?(?:<\?xml\s.*?\?>)?"
     r"(?:(?>\s+|<!--.*?-->|<\?.*?\?>)*+<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)?"
 )
+_ENTITY = r"""<!ENTITY\s+([^\s%]+)\s+(?:"([^"]*)"|'([^']*)')\s*>"""
+_LITERAL = r"<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?(?:-->|\z)"
+_MOST_EXPANDED_CHARS = 50_000_000
+
+# ``from_xml`` matches names whatever their case. This finds the text up to the next tag that it would mistake.
+_NAMES = "rss|channel|item|title|link|description"
+_LOOKALIKE = rf"/?+(?!(?:{_NAMES})[\s/>])(?=(?i:{_NAMES})[\s/>])"
+_UP_TO_LOOKALIKE = rf"(?s)\G(?:[^<]++|{_LITERAL}|<(?!{_LOOKALIKE}))*+<{_LOOKALIKE}"
+
+
+def _with_entities(content: Column) -> Column:
+    """Substitute the entities that the body declares itself, once.
+
+    External entities and those that refer to others stay undefined, which makes the feed unreadable. So
+    do all of them if they could swell it beyond ``_MOST_EXPANDED_CHARS``.
+    """
+    prolog = F.regexp_extract("body", _PROLOG, 0)
+    names, doubly_quoted, singly_quoted = (F.regexp_extract_all(prolog, F.lit(_ENTITY), group) for group in (1, 2, 3))
+    references = F.transform(names, lambda name: F.concat(F.lit("&"), name, F.lit(";")))
+    values = F.zip_with(doubly_quoted, singly_quoted, lambda one, other: F.concat(one, other))
+
+    def substitute(declared: Column) -> Column:
+        def replaced(piece: Column) -> Column:
+            place = F.array_position(declared["references"], piece).cast("int")
+            return F.coalesce(F.get(declared["values"], place - 1), piece)
+
+        pieces = F.regexp_extract_all(content, F.lit(rf"(?s){_LITERAL}|&[^&<;]*+;|[^&<]++|."), 0)
+        longest = F.array_max(F.transform(declared["values"], lambda value: F.length(value).cast("long")))
+        is_modest = longest * F.regexp_count(content, F.lit("&")) <= _MOST_EXPANDED_CHARS
+        return F.when(is_modest, F.array_join(F.transform(pieces, replaced), "")).otherwise(content)
+
+    substituted = let(F.struct(references.alias("references"), values.alias("values")), substitute)
+    return F.when(F.col("body").contains("<!ENTITY"), substituted).otherwise(content)
 
 
 def _document() -> Column:
-    enclosed = F.concat(F.lit("<landed-feed>"), F.regexp_replace("body", _PROLOG, ""), F.lit("</landed-feed>"))
-    return F.from_xml(enclosed, _ENVELOPE, _OPTIONS)
+    content = F.regexp_replace(_with_entities(F.regexp_replace("body", _PROLOG, "")), _UP_TO_LOOKALIKE, "$0other-")
+    return F.from_xml(F.concat(F.lit("<landed-feed>"), content, F.lit("</landed-feed>")), _ENVELOPE, _OPTIONS)
 
 
 def _size(values: Column) -> Column:
