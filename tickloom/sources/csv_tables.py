@@ -16,6 +16,7 @@ from tickloom.functions.numbers import parse_number
 from tickloom.functions.text import GENERAL, symbol
 from tickloom.functions.times import parse_time
 from tickloom.schemas import DOUBLE, MARKET_ROW, NEWS_ITEM, PREDICTION, TIME
+from tickloom.sources.csv_files import file_records
 from tickloom.sources.csv_text import csv_records
 from tickloom.sources.files import Location
 
@@ -30,10 +31,18 @@ class CsvLayout:
     names: Mapping[str, Sequence[str]]
     defaults: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, files: DataFrame) -> DataFrame:
-        """The records of all files, with ``folder``, ``file_name``, ``record_no`` and tidied symbols."""
-        columns = {name: self.names.get(name, (name,)) for name in self.schema.names}
-        records = csv_records(files.select("folder", "file_name", "body"), columns, self.defaults)
+    def read(self, files: DataFrame, keep: Sequence[str] = ("folder", "file_name")) -> DataFrame:
+        """The records of files held as text, with the columns to ``keep``, ``record_no`` and tidied symbols."""
+        return self._typed(csv_records(files.select(*keep, "body"), self._columns(), self.defaults))
+
+    def read_file(self, file: Location) -> DataFrame:
+        """The records of one file on disk, however large, with ``record_no`` and tidied symbols."""
+        return self._typed(file_records(file, self._columns(), self.defaults))
+
+    def _columns(self) -> dict[str, Sequence[str]]:
+        return {name: self.names.get(name, (name,)) for name in self.schema.names}
+
+    def _typed(self, records: DataFrame) -> DataFrame:
         typed = {item.name: _PARSERS[item.dataType](item.name) for item in self.schema if item.dataType in _PARSERS}
         return records.withColumns(typed | {"crypto": symbol("crypto")})
 
@@ -53,15 +62,17 @@ NEWS_CSV = CsvLayout(
 )
 
 
-def text_files(root: Location) -> DataFrame:
-    """One row per CSV or status file at or below ``root``, in the shape of the table ``live_files``.
+def listed_files(root: Location) -> DataFrame:
+    """One row per CSV or status file at or below ``root``: the columns of ``live_files``, and its ``length``.
 
-    Spark doesn't list files of zero bytes, so those count as absent.
+    ``file_id`` is the time of the last change. A body is read only if it is asked for. Spark doesn't list
+    files of zero bytes, so those count as absent.
     """
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.csv,status.json}"}
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": "{*_history.csv,*_latest.csv,status.json}"}
     return root.spark.read.load(str(root), "binaryFile", **options).select(
-        F.xxhash64("path").alias("file_id"),
+        F.unix_micros("modificationTime").alias("file_id"),
         F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        "length",
     )

@@ -49,6 +49,16 @@ def _unless_overlong(lines: Column) -> Column:
     return F.when(widest == F.size(F.get(lines, 0)), lines)
 
 
+def leaves_quote_open(text: Column, separator: str) -> Column:
+    """Whether a text ends inside a quoted field."""
+    return ~text.rlike(_QUOTES_CLOSE.replace("§", separator))
+
+
+def field_count(record: Column, separator: str) -> Column:
+    """The number of fields in the text of one record."""
+    return F.regexp_count(F.concat(record, F.lit(separator)), F.lit(f"{_FIELD}§".replace("§", separator)))
+
+
 def record_count() -> Column:
     """The number of records in ``body``; 0 for an empty, header-only or unreadable file."""
     return F.coalesce(F.array_size(_lines(F.col("body"))) - 1, F.lit(0)).cast("long")

@@ -7,12 +7,14 @@ that the CSV file of a single-machine installation. So every report runs on all
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.frames import conform, empty_frame
+from tickloom.operators.frames import conform, empty_frame, local_frame, union_all
 from tickloom.schemas import INPUT_TABLES
-from tickloom.sources.csv_tables import MARKET_CSV, NEWS_CSV, PREDICTION_CSV, text_files
+from tickloom.sources.csv_tables import MARKET_CSV, NEWS_CSV, PREDICTION_CSV, listed_files
 from tickloom.sources.files import Location
 from tickloom.sources.scratch import materialize
 from tickloom.sources.workspace import Workspace
@@ -66,7 +68,7 @@ def load_or_empty(spark: SparkSession, folder: str, name: str, fallback: str | N
 
 
 def _with_arrival(log: DataFrame) -> DataFrame:
-    """Where rows aren't numbered, as in a published table, their order in time serves as order of arrival."""
+    """Where rows aren't numbered, as in a table with one row per key, their order in time serves as arrival."""
     return log.withColumn("seq", F.coalesce("seq", F.unix_micros("ts_utc"), F.lit(0)))
 
 
@@ -80,6 +82,10 @@ def _published(folder: Location, name: str) -> DataFrame | None:
     if name == "model_bundles":
         saved = workspace.bundles
         return folder.spark.read.schema(INPUT_TABLES[name]).json(str(saved)) if saved.names() else None
+    if name == "live_files":
+        return _status_file(workspace)
+    if name == "prediction_log" and workspace.live_predictions.exists():
+        return conform(_batch_and_streamed_predictions(workspace), INPUT_TABLES[name])
     table = {
         "market_ticks": workspace.market_history,
         "market_latest": workspace.market_latest,
@@ -87,16 +93,36 @@ def _published(folder: Location, name: str) -> DataFrame | None:
         "predictions_latest": workspace.predictions_latest,
         "news_history": workspace.news_history,
     }.get(name)
-    return conform(table.read(), INPUT_TABLES[name]) if table and table.exists() else None
+    if not (table and table.exists()):
+        return None
+    return conform(table.stored() if name == "news_history" else table.read(), INPUT_TABLES[name])
+
+
+def _batch_and_streamed_predictions(workspace: Workspace) -> DataFrame:
+    """Where both predicted the same hour, the stream counts as later, since it follows every revision of a price."""
+    tables = (workspace.predictions_history, workspace.live_predictions)
+    return union_all(*(one.read().withColumn("seq", F.unix_micros("ts_utc") * 2 + n) for n, one in enumerate(tables)))
+
+
+def _status_file(workspace: Workspace) -> DataFrame | None:
+    """The stages' newest records as the one status file of an installation: all counts, and the last run's verdict."""
+    newest = [status for stage in workspace.stages() for status in workspace.statuses(stage, last=1)]
+    if not newest:
+        return None
+    newest.sort(key=lambda status: str(status.get("updated_at_utc", "")))
+    counts = {key: value for status in newest for key, value in status.items() if key.endswith("_rows")}
+    body = json.dumps(counts | newest[-1])
+    file = {"file_id": 0, "folder": str(workspace.folder), "file_name": "status.json", "body": body}
+    return local_frame(workspace.spark, [file], INPUT_TABLES["live_files"])
 
 
 def _from_text_files(folder: Location, name: str) -> DataFrame | None:
     if name == "live_files":
-        return text_files(folder) if folder.exists() else None
+        return listed_files(folder).drop("length") if folder.exists() else None
     layout, *file_names = _CSV_FILES.get(name, (None,))
     for file_name in file_names:
         if (folder / file_name).exists():
             # Parsed once here, since most reports scan a table several times.
-            records = materialize(layout.read(text_files(folder / file_name)))
-            return conform(records.withColumn("seq", F.col("record_no").cast("long")), INPUT_TABLES[name])
+            records = layout.read_file(folder / file_name).withColumnRenamed("record_no", "seq")
+            return materialize(conform(records, INPUT_TABLES[name]))
     return None
