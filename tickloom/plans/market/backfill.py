@@ -9,6 +9,7 @@ from tickloom.functions.numbers import relative_change
 from tickloom.functions.times import floor_hour
 from tickloom.operators.frames import union_all
 from tickloom.operators.ranking import first_per_key, last_per_key
+from tickloom.plans.market.ingest import response_ledger
 from tickloom.plans.market.prices import hourly_closes
 from tickloom.plans.market.quarantine import bad_charts, set_aside
 from tickloom.schemas import BOOLEAN, DOUBLE, MARKET_ROW, TEXT, TIME, record
@@ -48,10 +49,11 @@ def backfill_history(spark: SparkSession, input_dir: str, output_dir: str) -> di
     """Replace the market history and the latest table by what the landed charts say; quarantine bad charts."""
     workspace = Workspace(spark, output_dir)
     charts = load(spark, input_dir, "chart_payloads")
+    response_ledger(workspace).forget()
     run_together(
         spark,
         lambda: workspace.market_history.replace(chart_history(charts, load(spark, input_dir, "assets"))),
-        lambda: set_aside(workspace, bad_charts(charts)),
+        lambda: set_aside(workspace.bad_payloads, bad_charts(charts)),
     )
     workspace.market_latest.replace(last_per_key(workspace.market_history.read(), ["crypto"], ["ts_utc"]))
     counts = workspace.row_counts("market_latest", "market_history", "bad_payloads")

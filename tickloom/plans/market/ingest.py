@@ -12,6 +12,7 @@ from tickloom.operators.ranking import last_per_key
 from tickloom.plans.market.quarantine import bad_snapshots, set_aside
 from tickloom.schemas import MARKET_NUMBERS
 from tickloom.session import run_together
+from tickloom.sources.ledger import Ledger
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.snapshots import snapshot_rows
 from tickloom.sources.tables import find, load
@@ -28,29 +29,41 @@ def merge_market_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return last_per_key(both, ["ts_utc", "crypto"], precedence).withColumns(finite_columns(*MARKET_NUMBERS))
 
 
+def response_ledger(workspace: Workspace) -> Ledger:
+    """The price responses that have been merged into the market history."""
+    return Ledger(workspace, "price_snapshots", workspace.market_history)
+
+
 def ingest_snapshots(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
-    """Merge the landed price responses into the market history and replace the latest table.
+    """Merge the price responses that no run has taken yet into the market history and the latest table.
 
-    The first run starts from the input's ``market_ticks``, if there are any. Later runs rewrite only
-    the days that the responses fall on. Failed fetches go to the quarantine. Merging the same
-    responses again changes nothing, so a stopped run is simply run again.
+    The first run starts from the input's ``market_ticks``, if there are any. Later runs parse only new
+    responses, in whatever order they landed, and rewrite only the days that those fall on. Failed
+    fetches go to the quarantine. A stopped run is simply run again.
     """
     workspace = Workspace(spark, output_dir)
-    snapshots = load(spark, input_dir, "price_snapshots")
-    fresh = materialize(snapshot_rows(snapshots, load(spark, input_dir, "assets")))
-    run_together(
-        spark,
-        lambda: workspace.market_history.upsert(fresh, merge_market_rows, seed=find(spark, input_dir, "market_ticks")),
-        lambda: workspace.market_latest.replace(last_per_key(fresh, ["crypto"], ["fetch_id"])),
-        lambda: set_aside(workspace, bad_snapshots(snapshots)),
-    )
+    landed = load(spark, input_dir, "price_snapshots")
+    if claim := response_ledger(workspace).claim(landed, "fetch_id", "fetched_at_utc"):
+        snapshots, mark = claim
+        fresh, _ = run_together(
+            spark,
+            lambda: materialize(snapshot_rows(snapshots, load(spark, input_dir, "assets"))),
+            lambda: set_aside(workspace.bad_payloads, bad_snapshots(snapshots)),
+        )
+        workspace.market_latest.upsert(fresh, _newest_responses)
+        workspace.market_history.upsert(fresh, merge_market_rows, find(spark, input_dir, "market_ticks"), mark)
     return workspace.record_status(
         "market",
+        ok=None,
         ts_utc=f"{datetime.now(timezone.utc):%Y-%m-%dT%H}:00:00Z",
         **workspace.row_counts("market_latest", "market_history"),
     )
 
 
+def _newest_responses(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    return last_per_key(union_all(stored.dropna(subset="fetch_id"), fresh), ["crypto"], ["fetch_id", "fetched_at_utc"])
+
+
 def snapshot_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good price response as one typed row per symbol asked for, left-out symbols included."""
     return snapshot_rows(load(spark, data_dir, "price_snapshots"), load(spark, data_dir, "assets"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import settled
 from tickloom.operators.frames import conform, union_all
 from tickloom.schemas import BAD_PAYLOAD
+from tickloom.session import run_together
 from tickloom.sources.charts import chart_problem
 from tickloom.sources.feeds import feed_problem
+from tickloom.sources.published import Table
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.snapshots import snapshot_problem
 from tickloom.sources.tables import load_or_empty
@@ -37,26 +39,33 @@ def bad_feeds(feeds: DataFrame) -> DataFrame:
     return _bad(feeds, "feed", "poll_id", "run_ts", feed_problem())
 
 
-def set_aside(workspace: Workspace, bad: DataFrame) -> None:
-    """Add bad payloads to the quarantine table; one that is already there isn't added again."""
-    workspace.bad_payloads.upsert(
+def set_aside(quarantine: Table, bad: DataFrame) -> None:
+    """Add bad payloads to a quarantine table; one that is already there isn't added again."""
+    quarantine.upsert(
         bad, lambda stored, fresh: stored.unionByName(fresh.join(stored, ["kind", "landed_id"], "left_anti"))
     )
 
 
 def quarantine_payloads(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Check every landed response, chart and feed, and quarantine the bad ones with their bodies."""
-    bad = union_all(
+    """Check every landed response, chart and feed, and quarantine the bad ones with their bodies.
+
+    Feeds have a table of their own, so that the market and the news jobs may run at the same time.
+    """
+    workspace = Workspace(spark, output_dir)
+    prices = union_all(
         bad_snapshots(load_or_empty(spark, input_dir, "price_snapshots")),
         bad_charts(load_or_empty(spark, input_dir, "chart_payloads")),
-        bad_feeds(load_or_empty(spark, input_dir, "feed_documents")),
     )
-    set_aside(Workspace(spark, output_dir), bad)
+    feeds = bad_feeds(load_or_empty(spark, input_dir, "feed_documents"))
+    run_together(
+        spark, lambda: set_aside(workspace.bad_payloads, prices), lambda: set_aside(workspace.bad_feeds, feeds)
+    )
 
 
 def failed_fetch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the payloads that yield no data, and list them with reason and size."""
     output_dir = scratch_folder(spark)
     quarantine_payloads(spark, data_dir, output_dir)
-    quarantined = Workspace(spark, output_dir).bad_payloads.read()
+    workspace = Workspace(spark, output_dir)
+    quarantined = union_all(workspace.bad_payloads.read(), workspace.bad_feeds.read())
     return quarantined.withColumn("body_chars", F.length("body").cast("long")).drop("http_status", "body")

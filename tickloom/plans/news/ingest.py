@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import stable_id
-from tickloom.operators.frames import empty_frame, union_all
-from tickloom.plans.news.entries import ITEMS_PER_POLL, sharing_links, unseen
-from tickloom.plans.news.sentiment import Scorer, entry_text, scorer_named
+from tickloom.operators.frames import union_all
+from tickloom.plans.market.quarantine import bad_feeds, set_aside
+from tickloom.plans.news.entries import ITEMS_PER_POLL, unseen
+from tickloom.plans.news.history import NewsHistory
+from tickloom.plans.news.sentiment import Scorer, entry_text, load_lexicon, scorer_named
 from tickloom.plans.news.tagging import tag_items
 from tickloom.schemas import NEWS_ITEM
 from tickloom.session import run_together
 from tickloom.sources.feeds import feed_items
-from tickloom.sources.published import Mark
+from tickloom.sources.ledger import Ledger
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import load, load_or_empty, load_texts
 from tickloom.sources.workspace import Workspace, utc_now_text
 
-_WRITER = "feed_documents"
 _FEED_ORDER = ("poll_id", "item_no")
 
 
@@ -50,33 +51,41 @@ def ingest_feeds(
 
     They replace the latest news table and are appended to the history, which a first run starts from
     the input's ``news_history``, if there is one. With ``skip_known_links``, an item is dropped if its
-    link is in the history or in an earlier item. The highest ``poll_id`` is committed together with
-    the history, so a run that is repeated after a stop appends nothing twice, not even items without
-    a link. ``scorer`` is ``lexicon``, ``modifiers`` or ``rules``.
+    link is in the history or in an earlier item. Polls may land in any order, and each is taken once:
+    a run that is repeated after a stop appends nothing twice, not even items without a link. Feeds that
+    give no item go to the quarantine. ``scorer`` is ``lexicon``, ``modifiers`` or ``rules``.
     """
     started, run_time = time.monotonic(), utc_now_text()
     score = scorer_named(scorer)
     workspace = Workspace(spark, output_dir)
-    history = workspace.news_history
-    feeds = load_texts(spark, input_dir, "feed_documents")
-    if (ingested := history.position(_WRITER)) is not None:
-        feeds = feeds.where(F.col("poll_id") > ingested)
-    items = materialize(feed_items(feeds).where(F.col("item_no") <= item_limit))
-    [(seen, last_poll)] = items.agg(F.count("*"), F.max("poll_id")).collect()
-
-    if seen:
-        seed = empty_frame(spark, NEWS_ITEM) if history.exists() else load_or_empty(spark, input_dir, "news_history")
+    history, landed = NewsHistory(workspace), load_texts(spark, input_dir, "feed_documents")
+    seen = kept = 0
+    if claim := Ledger(workspace, "feed_polls", history.table).claim(landed, "poll_id", "run_ts"):
+        feeds, mark = claim
+        offered = items = materialize(feed_items(feeds).where(F.col("item_no") <= item_limit))
+        seed = load_or_empty(spark, input_dir, "news_history")
+        if history.table.exists():
+            seed = seed.limit(0)
         if skip_known_links:
-            items = materialize(unseen(items, sharing_links(union_all(seed, history.read()), items), _FEED_ORDER))
-        rules, lexicon = load(spark, input_dir, "tag_rules"), load(spark, input_dir, "sentiment_lexicon")
-        workspace.news_latest.replace(news_items(items, _FEED_ORDER, rules, lexicon, score))
-        history.append(union_all(seed, workspace.news_latest.read()), Mark(_WRITER, last_poll))
+            items = materialize(unseen(items, history.links_among(items, seed), _FEED_ORDER))
+        rules, lexicon = load(spark, input_dir, "tag_rules"), load_lexicon(spark, input_dir, scorer)
+        barren = feeds.join(offered.where("item_no = 1").select("poll_id"), "poll_id", "left_anti")
+        seen, kept, *_ = run_together(
+            spark,
+            offered.count,
+            items.count,
+            lambda: set_aside(workspace.bad_feeds, bad_feeds(barren)),
+            lambda: workspace.news_latest.replace(news_items(items, _FEED_ORDER, rules, lexicon, score)),
+        )
+        history.append(union_all(seed, workspace.news_latest.read()), [*_FEED_ORDER, "seq"], mark)
     return workspace.record_status(
         "news",
+        ok=None,
         ts_utc=run_time,
         items_seen=seen,
-        items_kept=workspace.news_latest.read().count() if seen else 0,
+        items_kept=kept,
         elapsed_sec=round(time.monotonic() - started, 2),
+        **workspace.row_counts("news_latest"),
     )
 
 

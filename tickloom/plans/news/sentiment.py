@@ -16,7 +16,7 @@ from tickloom.operators.frames import local_frame
 from tickloom.operators.skew import Lookup
 from tickloom.plans.news import sentiment_rules as rules
 from tickloom.schemas import INPUT_TABLES
-from tickloom.sources.tables import load, load_texts
+from tickloom.sources.tables import load, load_or_empty, load_texts
 
 Scorer = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
@@ -24,7 +24,6 @@ _MARKUP = r"</?[A-Za-z][^<>]*>|&#?\w+;"
 # "isn't" is read as "is nt", and "nt" as a negation.
 _CONTRACTION = r"(?i)(n)['’](t)\b"
 _SENTENCE_END = r"[.!?] "
-_TOKEN = rf"(?i:{'|'.join(idiom.replace(' ', '[ -]') for idiom in rules.IDIOMS)})(?!\p{{L}})|\p{{L}}+|\p{{So}}"
 
 
 def entry_text() -> Column:
@@ -67,7 +66,8 @@ def rule_scores(items: DataFrame, lexicon: DataFrame, identity: Sequence[str]) -
     turn = F.min(F.when(F.col("modifier") == "contrast", place)).over(whole_sentence)
     clause = F.when(place < turn, rules.BEFORE_CONTRAST).when(place > turn, rules.AFTER_CONTRAST).otherwise(1.0)
 
-    terms = _known(_sentence_tokens(items), _rule_vocabulary(lexicon), identity)
+    vocabulary = _rule_vocabulary(lexicon)
+    terms = _known(_sentence_tokens(items, _token_pattern(vocabulary)), vocabulary, identity)
     terms = terms.withColumn("value", F.signum(valence) * size * negation * clause)
     total = F.round(F.sum("value"), 9)
     return terms.groupBy(*identity).agg(
@@ -85,13 +85,32 @@ def scorer_named(name: str) -> Scorer:
     return scorers[name]
 
 
+def load_lexicon(spark: SparkSession, data_dir: str, scorer: str) -> DataFrame:
+    """The lexicon; for the ``rules`` scorer with the idioms, emoji and contrast words of ``sentiment_phrases``."""
+    lexicon = load(spark, data_dir, "sentiment_lexicon")
+    if scorer != "rules":
+        return lexicon
+    phrases = load_or_empty(spark, data_dir, "sentiment_phrases").select(
+        F.col("phrase").alias("word"), "valence", F.when(F.col("kind") == "contrast", "contrast").alias("modifier")
+    )
+    return phrases.unionByName(lexicon.join(phrases, "word", "left_anti"))
+
+
 def _plain_words(items: DataFrame, lexicon: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The lexicon words among the runs of a-z in each lower-cased text, with their ``place`` among all words."""
     runs = F.regexp_extract_all(F.lower("text"), F.lit("[a-z]+"), 0)
     return _known(items.select(*identity, F.posexplode_outer(runs).alias("place", "word")), lexicon, identity)
 
 
-def _sentence_tokens(items: DataFrame) -> DataFrame:
+def _token_pattern(vocabulary: DataFrame) -> Column:
+    """The regular expression for an idiom, the longest first, a word or an emoji. Idioms are a short, fixed list."""
+    idioms = vocabulary.where(F.col("word").rlike(r"\A\p{L}+( \p{L}+)+\z"))
+    choices = F.array_join(F.sort_array(F.collect_list("word"), asc=False), "|")
+    pattern = F.format_string(r"(?iu:%s)(?!\p{L})|\p{L}+|\p{So}", F.replace(choices, F.lit(" "), F.lit("[ -]")))
+    return idioms.agg(pattern).scalar()
+
+
+def _sentence_tokens(items: DataFrame, token: Column) -> DataFrame:
     """One row per word, idiom or emoji, with its sentence, its place there and its text's punctuation ``emphasis``."""
     text = F.col("text")
     exclamations, questions = (F.regexp_count(text, F.lit(mark)) for mark in ("!", r"\?"))
@@ -101,7 +120,8 @@ def _sentence_tokens(items: DataFrame) -> DataFrame:
         items.withColumn("text", squeeze(F.regexp_replace(F.regexp_replace(text, _MARKUP, " "), _CONTRACTION, " $1$2")))
         .withColumns({"emphasis": emphasis, "mixed_case": text.rlike(r"\p{Ll}")})
         .select("*", F.posexplode(F.split(text, _SENTENCE_END)).alias("sentence_no", "sentence"))
-        .select("*", F.posexplode_outer(F.regexp_extract_all("sentence", F.lit(_TOKEN), 0)).alias("place", "token"))
+        .withColumn("tokens", F.regexp_extract_all("sentence", token, 0))
+        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
         .withColumn("word", F.replace(F.lower("token"), F.lit("-"), F.lit(" ")))
     )
 
@@ -140,21 +160,21 @@ def _rule_vocabulary(lexicon: DataFrame) -> DataFrame:
     return lexicon.unionByName(built_in.join(lexicon, "word", "left_anti"))
 
 
-def _score_entries(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
+def _score_entries(spark: SparkSession, data_dir: str, scorer: str) -> DataFrame:
     entries = load_texts(spark, data_dir, "feed_entries").select("entry_id", entry_text())
-    return scorer(entries, load(spark, data_dir, "sentiment_lexicon"), ["entry_id"])
+    return scorer_named(scorer)(entries, load_lexicon(spark, data_dir, scorer), ["entry_id"])
 
 
 def news_lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every feed entry from the lexicon alone."""
-    return _score_entries(spark, data_dir, lexicon_scores)
+    return _score_entries(spark, data_dir, "lexicon")
 
 
 def news_modifier_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every feed entry, honouring negations and words that strengthen or weaken the next."""
-    return _score_entries(spark, data_dir, modifier_scores)
+    return _score_entries(spark, data_dir, "modifiers")
 
 
 def news_full_rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every feed entry, also weighing capitals, punctuation, contrast clauses, idioms and emoji."""
-    return _score_entries(spark, data_dir, rule_scores)
+    return _score_entries(spark, data_dir, "rules")

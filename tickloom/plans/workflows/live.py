@@ -1,4 +1,4 @@
-"""The two entry points that an installation is operated with. Both may be stopped at any moment and run again."""
+"""The entry points that an installation is operated with. All may be stopped at any moment and run again."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tickloom.plans.market.ingest import ingest_snapshots
 from tickloom.plans.models.input_check import check_feature_table
 from tickloom.plans.models.predictions import predict
 from tickloom.plans.models.training import train_model
+from tickloom.plans.news.ingest import ingest_feeds
 from tickloom.session import run_together, slice_rows
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.workspace import Workspace
@@ -35,10 +36,19 @@ def run_cycle(spark: SparkSession, input_dir: str, output_dir: str, model_dir: s
     return predict(spark, input_dir, model_dir, output_dir)
 
 
+def run_all_stages(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
+    """Run the hourly cycle and the news ingest side by side; they share no table. Returns the cycle's status."""
+    status, _ = run_together(
+        spark, lambda: run_cycle(spark, input_dir, output_dir), lambda: ingest_feeds(spark, input_dir, output_dir)
+    )
+    return status
+
+
 def bootstrap(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
     """Set up an empty folder from price charts alone: backfill, train, check the inputs, and predict.
 
-    A stage whose result has been published is skipped, so a restart goes on where the last run stopped.
+    Until a model has been saved, every run backfills anew, so one that found too little history
+    succeeds once more charts have landed. After that, a restart keeps the history and the model.
     """
     workspace = Workspace(spark, output_dir)
 
@@ -46,7 +56,7 @@ def bootstrap(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
         if not workspace.bundles.names():
             train_model(spark, output_dir, output_dir, by_time=True)
 
-    if not workspace.market_latest.exists():
+    if not (workspace.bundles.names() and workspace.market_latest.exists()):
         backfill_history(spark, input_dir, output_dir)
     run_together(spark, train_once, lambda: build_features(spark, output_dir, output_dir))
     check = check_feature_table(spark, output_dir, workspace.features_latest.path)
