@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -69,14 +70,14 @@ REPLAYS = {
         predictions.start_live_predictions,
         ["price_snapshots"],
         ["market_history", "live_predictions"],
-        predictions.live_prediction_table,
+        attrgetter("live_predictions"),
         needs_data_dir=True,
     ),
     "stream_news_ingest": Replay(
         news.start_news_ingest,
         ["feed_entries"],
         ["news_history", "state/poll_progress"],
-        news.entry_history,
+        attrgetter("news_history"),
         order="entry_id",
         needs_data_dir=True,
     ),
@@ -89,7 +90,7 @@ REPLAYS = {
     "stream_sentiment_windows": Replay(
         news.start_sentiment_windows, ["news_history"], ["sentiment_windows"], news.window_table
     ),
-    "stream_market_upsert": Replay(market.start_market_upsert, TICKS, ["market_history"], market.tick_history),
+    "stream_market_upsert": Replay(market.start_market_upsert, TICKS, ["market_history"], attrgetter("market_history")),
     "stream_hourly_prices": Replay(market.start_hourly_prices, TICKS, ["hourly_prices"], market.hourly_price_table),
 }
 
@@ -125,7 +126,7 @@ def workspace(spark, tmp_path) -> Workspace:
 @pytest.mark.parametrize("name", REPLAYS)
 def test_replay_ends_with_the_batch_result(replayed, awkward_dir, name):
     expected = by_sql(name, awkward_dir)
-    assert_same_rows(REPLAYS[name].result(replayed[name].result()).read().select(expected.column_names), expected)
+    assert_same_rows(REPLAYS[name].result(replayed[name].result()).stored().select(expected.column_names), expected)
 
 
 def test_news_ingest_counts_each_batch_once(replayed, awkward_dir):
@@ -184,7 +185,7 @@ def test_refetch_without_a_price_withdraws_the_prediction(spark, tmp_path, works
         land(tmp_path, "price_snapshots", [response | {"fetch_id": fetch_id}])
         snapshots = read_stream(spark, data_dir, "price_snapshots")
         drain(predictions.start_live_predictions, snapshots, data_dir, str(workspace.folder))
-        return column(predictions.live_prediction_table(workspace).read(), "yhat")
+        return column(workspace.live_predictions.read(), "yhat")
 
     assert predictions_after(1, '{"a": {"usd": 4}}') == [2.0]
     assert predictions_after(2, "{}", status=429) == [2.0]

@@ -6,64 +6,106 @@ row's neighbours. An index of rows per asset and day tells exactly which days do
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import floor_day
 from tickloom.operators.frames import conform, union_all
-from tickloom.schemas import BOOLEAN, LONG, TEXT, record
-from tickloom.sources.published import Mark, Table, day_label
+from tickloom.operators.skew import Lookup, having_keys
+from tickloom.schemas import LONG, TEXT, TIME, record
+from tickloom.session import run_together
+from tickloom.sources.published import Mark, Table
+from tickloom.sources.scratch import computed_once
 from tickloom.sources.workspace import Workspace
 
-_ASSET_DAY = ["crypto", "day"]
-_INDEX_ROW = record(crypto=TEXT, day=TEXT, rows=LONG, affected=BOOLEAN, needed=BOOLEAN)
+_ASSET_DAY = ["crypto", "day_start"]
+_INDEX_ROW = record(crypto=TEXT, ts_utc=TIME, rows=LONG)
 
 
-def _on_days(rows: DataFrame, asset_days: DataFrame, how: str) -> DataFrame:
-    return rows.select("*", day_label()).join(asset_days.select(*_ASSET_DAY), _ASSET_DAY, how).drop("day")
+class _AssetDays:
+    """Some asset-days, measured once, by which rows and parts of tables are picked."""
+
+    def __init__(self, asset_days: DataFrame) -> None:
+        self.lookup = Lookup(asset_days.select(*_ASSET_DAY), _ASSET_DAY)
+
+    def parts(self, table: Table) -> set[str]:
+        """The parts of ``table`` that hold these asset-days."""
+        return table.parts_of(self.lookup.table.withColumnRenamed("day_start", "ts_utc"))
+
+    def pick(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows on these asset-days, or with ``left_anti`` the others."""
+        dated = rows.withColumn("day_start", floor_day("ts_utc"))
+        return self.lookup.attach(dated, ["ts_utc"], how).select(*rows.columns)
 
 
-@dataclass(frozen=True)
 class Scope:
-    """The asset-days whose results a batch ``affected``, and those ``needed`` as input to compute them anew."""
+    """The asset-days whose results a batch affected, and those needed as input to compute them anew."""
 
-    index: DataFrame
-    affected_days: set[str]
-    needed_days: set[str]
+    def __init__(self, needed: DataFrame) -> None:
+        self.assets = needed.select("crypto").distinct()
+        self._needed, self._affected = run_together(
+            needed.sparkSession, lambda: _AssetDays(needed), lambda: _AssetDays(needed.where("affected"))
+        )
 
     def context(self, table: Table) -> DataFrame:
         """The rows of ``table`` that the affected results depend on."""
-        return _on_days(table.read(self.needed_days), self.index.where("needed"), "left_semi")
+        return self._needed.pick(table.stored(self._needed.parts(table)))
 
     def replace(self, table: Table, recomputed: DataFrame, mark: Mark) -> None:
         """Swap the affected asset-days of ``table`` for those of ``recomputed``. Rows that aren't there any more go."""
-        affected = self.index.where("affected")
-        untouched = _on_days(table.read(self.affected_days), affected, "left_anti")
-        fresh = _on_days(conform(recomputed, table.schema), affected, "left_semi")
-        table.replace(union_all(untouched, fresh), self.affected_days, mark)
+        parts = self._affected.parts(table)
+        untouched = self._affected.pick(table.read(parts), "left_anti")
+        table.replace(union_all(untouched, self._affected.pick(conform(recomputed, table.schema))), parts, mark)
 
 
 class DayIndex:
-    """Rows per asset and day of a series whose results look ``before`` rows back and ``after`` rows ahead."""
-
-    def __init__(self, workspace: Workspace, name: str, before: int = 0, after: int = 0) -> None:
-        self.table = workspace.table(f"state/{name}", _INDEX_ROW)
+    """Rows per asset and day of a series whose results look ``before`` rows back and ``after`` rows ahead.
+
+    The series is what ``series_of`` makes of the table ``source``. The index has the same parts as that
+    table, and recounts those that any writer has changed since.
+    """
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        source: Table,
+        series_of: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        before: int = 0,
+        after: int = 0,
+    ) -> None:
+        self.table = workspace.history(f"state/{name}", _INDEX_ROW, buckets=source.bucket_count())
+        self.source = source
+        self.series_of = series_of
         self.before = before
         self.after = after
 
-    def update(self, changes: DataFrame, days: set[str], series: DataFrame, mark: Mark) -> Scope:
-        """Recount ``days`` from ``series``, all its rows on those days, and return the scope of the ``changes``."""
-        entries = union_all(
-            self.table.read().where(~F.col("day").isin(*days)).select(*_ASSET_DAY, "rows"),
-            series.select("crypto", day_label(), F.lit(1).alias("rows")),
-            changes.select("crypto", day_label(), F.lit(0).alias("rows"), F.lit(True).alias("changed")),
-        )
-        counted = entries.groupBy(*_ASSET_DAY).agg(
-            F.sum("rows").alias("rows"), (F.count("changed") > 0).alias("changed")
+    @contextmanager
+    def scope(self, changes: DataFrame) -> Iterator[Scope]:
+        """The scope of ``changes`` that the source already holds. Only their assets' entries are looked at."""
+        self._recount()
+        with computed_once(self._needed(changes)) as (needed, _):
+            yield Scope(needed)
+
+    def _recount(self) -> None:
+        counted = self.table.position("source_version")
+        changed = self.source.parts(since=counted or 0)
+        series = self.series_of(self.source.stored(changed))
+        counts = series.groupBy("crypto", floor_day("ts_utc").alias("ts_utc")).agg(F.count("*").alias("rows"))
+        stale = None if counted is None else changed | (self.table.parts() - self.source.parts())
+        self.table.replace(counts, stale, Mark("source_version", self.source.version()))
+
+    def _needed(self, changes: DataFrame) -> DataFrame:
+        known = having_keys(self.table.read(), changes.select("crypto").distinct(), "crypto")
+        entries = union_all(known, changes.select("crypto", "ts_utc", F.lit(True).alias("changed")))
+        counted = entries.groupBy("crypto", floor_day("ts_utc").alias("day_start")).agg(
+            F.zeroifnull(F.sum("rows")).alias("rows"), (F.count("changed") > 0).alias("changed")
         )
-        forwards = Window.partitionBy("crypto").orderBy("day")
-        backwards = Window.partitionBy("crypto").orderBy(F.desc("day"))
+        forwards = Window.partitionBy("crypto").orderBy("day_start")
+        backwards = Window.partitionBy("crypto").orderBy(F.desc("day_start"))
         changed, end = F.col("changed"), F.col("end")
         start = end - F.col("rows")
         placed = counted.withColumn("end", F.sum("rows").over(forwards)).withColumns(
@@ -78,9 +120,4 @@ class DayIndex:
             return changed | F.coalesce(near, F.lit(False))
 
         reach = self.before + self.after
-        flags = {"affected": within(self.before, self.after), "needed": within(reach, reach)}
-        self.table.replace(placed.withColumns(flags), mark=mark)
-
-        index = self.table.read()
-        in_scope = index.where("needed").groupBy("day").agg(F.bool_or("affected")).collect()
-        return Scope(index, {day for day, affected in in_scope if affected}, {day for day, _ in in_scope})
+        return placed.where(within(reach, reach)).select(*_ASSET_DAY, within(self.before, self.after).alias("affected"))

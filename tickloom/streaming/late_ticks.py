@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import add_hours, hours_between
 from tickloom.operators.running import greatest_so_far
-from tickloom.operators.skew import Lookup, hot_keys
+from tickloom.operators.skew import HotKeys, Lookup, hot_keys
 from tickloom.schemas import DOUBLE, LONG, TEXT, TIME, record
+from tickloom.session import run_together
 from tickloom.sources.published import Mark, Table
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.workspace import Workspace
@@ -18,6 +19,7 @@ from tickloom.streaming.runner import read_stream, start_batches
 ALLOWED_HOURS = 2
 
 _LATE_TICK = record(seq=LONG, crypto=TEXT, ts_utc=TIME, source=TEXT, newest_seen=TIME, hours_late=DOUBLE)
+_UNORDERED_TICK = record(seq=LONG, crypto=TEXT, ts_utc=TIME, source=TEXT, last_seq=LONG, newest_ts=TIME)
 _PROGRESS = record(crypto=TEXT, last_seq=LONG, newest_ts=TIME)
 
 
@@ -26,16 +28,18 @@ def audit_table(workspace: Workspace) -> Table:
     return workspace.table("late_ticks", _LATE_TICK, split_by="newest_seen")
 
 
-def late_ticks(batch: DataFrame, progress: DataFrame, allowed_hours: int = ALLOWED_HOURS) -> DataFrame:
-    """The batch's ticks that lie more than ``allowed_hours`` before the newest time among their asset's earlier ones.
+def unordered_table(workspace: Workspace) -> Table:
+    """The ticks that couldn't be audited because a batch before theirs had reached their ``seq``."""
+    return workspace.table("quarantine/unordered_ticks", _UNORDERED_TICK, split_by="newest_ts")
 
-    ``progress`` holds each asset's last ``seq`` and newest time from earlier batches. A tick at or
-    below that ``seq`` is a repeated delivery.
+
+def late_ticks(ticks: DataFrame, hot: HotKeys, allowed_hours: int = ALLOWED_HOURS) -> DataFrame:
+    """The distinct ticks that lie more than ``allowed_hours`` before the newest time among their asset's earlier ones.
+
+    Each tick comes with ``newest_ts``, its asset's newest time in earlier batches.
     """
-    ticks = Lookup(progress, ["crypto"]).attach(batch.distinct(), spread_by=["seq"], how="left")
-    ticks = ticks.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
     return (
-        greatest_so_far(ticks, "ts_utc", "seq", "newest_seen", hot_keys(batch))
+        greatest_so_far(ticks, "ts_utc", "seq", "newest_seen", hot)
         .withColumn("newest_seen", F.greatest("newest_seen", "newest_ts"))
         .where(add_hours("ts_utc", allowed_hours) < F.col("newest_seen"))
         .withColumn("hours_late", hours_between("ts_utc", "newest_seen"))
@@ -45,16 +49,28 @@ def late_ticks(batch: DataFrame, progress: DataFrame, allowed_hours: int = ALLOW
 def start_late_tick_audit(
     ticks: DataFrame, output_dir: str, every: str | None = None, allowed_hours: int = ALLOWED_HOURS
 ) -> StreamingQuery:
-    """Append late ticks to the audit table. Batches must come in ``seq`` order; within one, order doesn't matter."""
+    """Append late ticks to the audit table.
+
+    Batches should come in ``seq`` order; within one, order doesn't matter. A tick at or below its asset's
+    last ``seq`` of earlier batches is either a repeat or out of order, and goes to the table of unordered ticks.
+    """
     workspace = Workspace(ticks.sparkSession, output_dir)
-    progress = workspace.table("state/asset_progress", _PROGRESS)
+    progress = workspace.keyed("state/asset_progress", _PROGRESS)
 
     def advance(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         both = stored.union(fresh.select("crypto", "seq", "ts_utc"))
         return both.groupBy("crypto").agg(*(F.max(name).alias(name) for name in ("last_seq", "newest_ts")))
 
     def step(batch: DataFrame, mark: Mark) -> None:
-        audit_table(workspace).append(late_ticks(batch, progress.read(), allowed_hours), mark)
+        earlier = Lookup(progress.read(progress.parts_of(batch)), ["crypto"])
+        placed = earlier.attach(batch, spread_by=["seq"], how="left")
+        is_behind = F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False))
+        late = late_ticks(placed.where(~is_behind).distinct(), hot_keys(batch), allowed_hours)
+        run_together(
+            workspace.spark,
+            lambda: audit_table(workspace).append(late, mark),
+            lambda: unordered_table(workspace).append(placed.where(is_behind), mark),
+        )
         progress.upsert(batch, advance, mark=mark)
 
     timed = ticks.select("seq", "crypto", "ts_utc", "source").dropna(subset=["crypto", "ts_utc"])

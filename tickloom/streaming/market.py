@@ -4,29 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.times import add_hours, floor_hour
 from tickloom.operators.series import in_time_order
+from tickloom.operators.skew import Lookup
 from tickloom.plans.features.definitions import LOOKBACK_ROWS, with_features
 from tickloom.plans.market.ingest import merge_market_rows
 from tickloom.plans.market.prices import closing, hourly_closes, priced_ticks
-from tickloom.schemas import ARRIVAL, DOUBLE, FEATURE_ROW, MARKET_ROW, TEXT, TIME, record
-from tickloom.sources.published import Mark, Table, day_label, distinct_days
-from tickloom.sources.scratch import scratch_folder
+from tickloom.schemas import ARRIVAL, DOUBLE, FEATURE_ROW, TEXT, TIME, record
+from tickloom.session import run_together
+from tickloom.sources.published import Mark, Table
+from tickloom.sources.scratch import computed_once, scratch_folder
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.day_index import DayIndex
 from tickloom.streaming.runner import read_stream, start_batches
 
-DEFAULT_LATENESS = "2 hours"
+DEFAULT_LATE_HOURS = 2
 
 _HOURLY_CLOSE = record(crypto=TEXT, ts_utc=TIME, price_usd=DOUBLE, tick_ts=TIME)
-
-
-def tick_history(workspace: Workspace) -> Table:
-    """The market history with each row's ``seq``, which decides whether a later arrival replaces it."""
-    return workspace.history("market_history", record(MARKET_ROW, ARRIVAL))
+_REFUSED_TICK = record(ARRIVAL, crypto=TEXT, ts_utc=TIME, price_usd=DOUBLE, newest_seen=TIME)
 
 
 def hourly_price_table(workspace: Workspace, name: str = "hourly_prices") -> Table:
@@ -39,6 +38,11 @@ def closed_hour_table(workspace: Workspace) -> Table:
     return workspace.history("closed_hours", _HOURLY_CLOSE)
 
 
+def refused_tick_table(workspace: Workspace) -> Table:
+    """The ticks that came after their hour was closed, each with its asset's newest time until then."""
+    return workspace.table("quarantine/refused_ticks", _REFUSED_TICK, split_by="newest_seen")
+
+
 def feature_table(workspace: Workspace) -> Table:
     """The features of every symbol and hour."""
     return workspace.history("hourly_features", FEATURE_ROW)
@@ -52,7 +56,7 @@ def _merge_closes(stored: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def start_market_upsert(ticks: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Upsert ticks into the market history, where the highest ``seq`` of a time and symbol wins."""
-    history = tick_history(Workspace(ticks.sparkSession, output_dir))
+    history = Workspace(ticks.sparkSession, output_dir).market_history
 
     def step(batch: DataFrame, mark: Mark) -> None:
         history.upsert(batch, merge_market_rows, mark=mark)
@@ -71,42 +75,45 @@ def start_hourly_prices(ticks: DataFrame, output_dir: str, every: str | None = N
 
 
 def start_closed_hours(
-    ticks: DataFrame, output_dir: str, every: str | None = None, lateness: str = DEFAULT_LATENESS
+    ticks: DataFrame, output_dir: str, every: str | None = None, late_hours: int = DEFAULT_LATE_HOURS
 ) -> StreamingQuery:
-    """Append each hour's close once, when the newest tick is ``lateness`` past its end; later ticks are dropped.
+    """Append each hour's close once, when its own asset's newest tick is ``late_hours`` past its end.
 
-    This is for readers that can't take revisions. Only the open hours are kept as state, and the
-    query's progress reports what was dropped as ``numRowsDroppedByWatermark``.
+    This is for readers that can't take revisions. A tick for an hour that an earlier batch closed goes
+    to the table of refused ticks. No asset's clock affects another's, and only open hours are kept as state.
     """
-    table = closed_hour_table(Workspace(ticks.sparkSession, output_dir))
-    closes = (
-        priced_ticks(ticks)
-        .withWatermark("ts_utc", lateness)
-        .groupBy("crypto", F.window("ts_utc", "1 hour"))
-        .agg(closing("price_usd"), F.max("ts_utc").alias("tick_ts"))
-        .select("crypto", F.col("window.start").alias("ts_utc"), "price_usd", "tick_ts")
-    )
+    workspace = Workspace(ticks.sparkSession, output_dir)
+    open_hours = workspace.keyed("state/open_hours", record(_HOURLY_CLOSE, ARRIVAL))
+    is_closed = F.coalesce(add_hours(floor_hour("ts_utc"), 1 + late_hours) <= F.col("newest_seen"), F.lit(False))
 
     def step(batch: DataFrame, mark: Mark) -> None:
-        if table.has_seen(mark):
-            # Spark saves a batch's state only as the batch is read, so a replayed one is read as well.
-            batch.count()
-        table.append(batch, mark)
-
-    return start_batches(closes, step, output_dir, "closed_hours", every)
+        parts = open_hours.parts_of(batch)
+        stored = open_hours.read(parts)
+        clocks = Lookup(stored.groupBy("crypto").agg(F.max("tick_ts").alias("newest_seen")), ["crypto"])
+        arrived = clocks.attach(batch, spread_by=["seq"], how="left")
+        closes = _merge_closes(stored, arrived.where(~is_closed).drop("newest_seen"))
+        newest_seen = F.max("tick_ts").over(Window.partitionBy("crypto"))
+        with computed_once(closes.withColumn("newest_seen", newest_seen)) as (hours, _):
+            run_together(
+                workspace.spark,
+                lambda: refused_tick_table(workspace).append(arrived.where(is_closed), mark),
+                lambda: closed_hour_table(workspace).append(hours.where(is_closed), mark),
+            )
+            open_hours.replace(hours.where(~is_closed), parts, mark)
+
+    return start_batches(priced_ticks(ticks), step, output_dir, "closed_hours", every)
 
 
 def start_rolling_features(ticks: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the hourly features current. A late tick changes its hour and corrects the 24 rows that follow it."""
     workspace = Workspace(ticks.sparkSession, output_dir)
     closes = hourly_price_table(workspace, "state/feature_closes")
-    index = DayIndex(workspace, "feature_days", before=LOOKBACK_ROWS)
+    index = DayIndex(workspace, "feature_days", closes, before=LOOKBACK_ROWS)
 
     def step(batch: DataFrame, mark: Mark) -> None:
-        days = distinct_days(batch, day_label())
-        closes.replace(_merge_closes(closes.read(days), batch), days, mark)
-        scope = index.update(batch, days, closes.read(days), mark)
-        scope.replace(feature_table(workspace), with_features(scope.context(closes), in_time_order()), mark)
+        closes.upsert(batch, _merge_closes, mark=mark)
+        with index.scope(batch) as scope:
+            scope.replace(feature_table(workspace), with_features(scope.context(closes), in_time_order()), mark)
 
     return start_batches(priced_ticks(ticks), step, output_dir, "rolling_features", every)
 
@@ -119,7 +126,7 @@ def _drained(start: Callable[..., StreamingQuery], spark: SparkSession, data_dir
 
 def stream_market_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that results from streaming all ticks into an empty one."""
-    return tick_history(_drained(start_market_upsert, spark, data_dir)).read()
+    return _drained(start_market_upsert, spark, data_dir).market_history.stored().drop("fetch_id")
 
 
 def stream_hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +135,7 @@ def stream_hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly closes that are final after all ticks have been streamed with a two-hour watermark."""
+    """The hourly closes that are final after all ticks have been streamed: two hours behind their asset's newest."""
     return closed_hour_table(_drained(start_closed_hours, spark, data_dir)).read()
 
 

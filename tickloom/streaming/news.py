@@ -7,30 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.labels import sentiment_index
+from tickloom.functions.times import add_hours, floor_hour
 from tickloom.operators.frames import union_all
-from tickloom.plans.news.entries import ITEMS_PER_POLL, POLL, cleaned, first_of_poll, sharing_links, unseen
+from tickloom.operators.skew import having_keys
+from tickloom.plans.news.entries import ITEMS_PER_POLL, POLL, cleaned, first_of_poll, unseen
+from tickloom.plans.news.history import NewsHistory
 from tickloom.plans.news.ingest import news_items
-from tickloom.plans.news.sentiment import scorer_named
+from tickloom.plans.news.sentiment import load_lexicon, scorer_named
 from tickloom.plans.news.tallies import tally, tidy_news
 from tickloom.schemas import DOUBLE, LONG, NEWS_ITEM, TEXT, TIME, record
-from tickloom.sources.published import Mark, Table, day_label, distinct_days
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.published import Mark, Table
+from tickloom.sources.scratch import computed_once, scratch_folder
 from tickloom.sources.tables import load, load_or_empty
 from tickloom.sources.workspace import Workspace
-from tickloom.streaming.runner import computed_once, read_stream, start_batches
+from tickloom.streaming.runner import read_stream, start_batches
+
+WINDOW_HOURS = 24
 
 _POLL_PROGRESS = record(run_ts=TIME, source=TEXT, offered=LONG)
+_SUMS = record(scored=LONG, total=DOUBLE, positive=LONG, negative=LONG)
 _WINDOW = record(crypto=TEXT, window_start=TIME, news_count=LONG, positive=LONG, negative=LONG, sentiment_index=DOUBLE)
-
-
-def entry_history(workspace: Workspace) -> Table:
-    """The news history, with the ``entry_id`` that each item came from."""
-    return workspace.history("news_history", record(record(entry_id=LONG), NEWS_ITEM))
+_WINDOW_KEY = ["crypto", "window_start"]
 
 
 def window_table(workspace: Workspace) -> Table:
     """The sentiment of each tag in 24-hour windows that start every hour."""
-    return workspace.table("sentiment_windows", _WINDOW, split_by="window_start", order=("crypto", "window_start"))
+    return workspace.history("sentiment_windows", _WINDOW, split_by="window_start", order=_WINDOW_KEY)
 
 
 def start_news_ingest(
@@ -43,78 +45,82 @@ def start_news_ingest(
 ) -> StreamingQuery:
     """Tag, score and append the entries that are new. Batches must come in ``entry_id`` order.
 
-    Rules, lexicon and the earlier ``news_history`` come from ``data_dir``. The written history is the
-    memory of links, so they are never forgotten; a count per poll carries the item limit across batches.
+    Rules, lexicon and the earlier ``news_history`` come from ``data_dir``. An index of the stored
+    links remembers them for good, and a count per poll carries the item limit across batches.
     """
     spark, score = entries.sparkSession, scorer_named(scorer)
     workspace = Workspace(spark, output_dir)
-    history, earlier_news = entry_history(workspace), load_or_empty(spark, data_dir, "news_history")
+    history, earlier_news = NewsHistory(workspace), load_or_empty(spark, data_dir, "news_history")
     polls = workspace.table("state/poll_progress", _POLL_PROGRESS, split_by="run_ts")
 
     def append_new(batch: DataFrame, mark: Mark) -> None:
-        earlier = polls.read(distinct_days(batch, day_label("run_ts")))
+        earlier = polls.read(polls.parts_of(batch))
         seen = first_of_poll(batch, item_limit).join(earlier, list(POLL), "left")
         seen = cleaned(seen.where(F.col("item_no") + F.zeroifnull("offered") <= item_limit))
-        stored = union_all(earlier_news, history.read())
-        rules, lexicon = load(spark, data_dir, "tag_rules"), load(spark, data_dir, "sentiment_lexicon")
+        rules, lexicon = load(spark, data_dir, "tag_rules"), load_lexicon(spark, data_dir, scorer)
         with (
             computed_once(seen) as (seen, items_seen),
-            computed_once(unseen(seen, sharing_links(stored, seen), ["entry_id"])) as (kept, items_kept),
+            computed_once(unseen(seen, history.links_among(seen, earlier_news), ["entry_id"])) as (kept, items_kept),
+            computed_once(news_items(kept, ["entry_id"], rules, lexicon, score)) as (items, _),
         ):
             workspace.record_status("news_stream", mark=mark, items_seen=items_seen, items_kept=items_kept)
-            history.append(news_items(kept, ["entry_id"], rules, lexicon, score), mark)
+            history.append(items, ["entry_id"], mark)
 
     def add_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return stored.unionByName(fresh).groupBy(*POLL).agg(F.sum("offered").alias("offered"))
 
     def step(batch: DataFrame, mark: Mark) -> None:
-        if not history.has_seen(mark):
+        if not history.table.has_seen(mark):
             append_new(batch, mark)
         polls.upsert(batch.select(*POLL, F.lit(1).alias("offered")), add_up, mark=mark)
 
     return start_batches(entries, step, output_dir, "news_ingest", every)
 
 
-def start_sentiment_windows(
-    news: DataFrame, output_dir: str, every: str | None = None, lateness: str | None = None
-) -> StreamingQuery:
+def start_sentiment_windows(news: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each tag's sliding 24-hour sentiment current, unfinished windows included.
 
-    By default an item counts however late it comes, and Spark keeps five numbers per tag and hour as
-    state. A ``lateness`` such as ``"7 days"`` lets it forget older windows and drop their items.
+    An item counts however late it comes. It is added to a written tally of its tag and hour, and the
+    windows that hold that hour are summed anew from those tallies. Executors keep no state.
     """
-    table = window_table(Workspace(news.sparkSession, output_dir))
-    scored = tidy_news(news).dropna(subset=["ts_utc", "sentiment"]).where(F.col("crypto") != "")
-    if lateness:
-        scored = scored.withWatermark("ts_utc", lateness)
-    windows = (
-        scored.groupBy("crypto", F.window("ts_utc", "24 hours", "1 hour"))
-        .agg(tally().alias("tally"))
-        .select(
-            "crypto",
-            F.col("window.start").alias("window_start"),
-            F.col("tally.scored").alias("news_count"),
-            "tally.positive",
-            "tally.negative",
-            sentiment_index(F.col("tally.total") / F.col("tally.scored")).alias("sentiment_index"),
-        )
-    )
-
-    def revise(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return stored.join(fresh, ["crypto", "window_start"], "left_anti").unionByName(fresh)
+    workspace = Workspace(news.sparkSession, output_dir)
+    windows = window_table(workspace)
+    hours = workspace.history("state/sentiment_hours", record(_SUMS, crypto=TEXT, ts_utc=TIME))
+    sums = [F.sum(name).alias(name) for name in _SUMS.names]
+
+    def add_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return union_all(stored, fresh).groupBy("crypto", "ts_utc").agg(*sums)
 
     def step(batch: DataFrame, mark: Mark) -> None:
-        with computed_once(batch) as (revised, _):
-            table.upsert(revised, revise, mark=mark)
+        tallies = batch.groupBy("crypto", floor_hour("ts_utc").alias("ts_utc")).agg(tally().alias("tally"))
+        with computed_once(tallies.select("crypto", "ts_utc", "tally.*")) as (fresh, _):
+            hours.upsert(fresh, add_up, mark=mark)
+            edges = F.array(*(add_hours("ts_utc", shift) for shift in (1 - WINDOW_HOURS, 0, WINDOW_HOURS - 1)))
+            nearby = hours.read(hours.parts_of(fresh.withColumn("ts_utc", F.explode(edges))))
+            nearby = having_keys(nearby, fresh.select("crypto").distinct(), "crypto")
+            touched = _in_windows(fresh).select(*_WINDOW_KEY).distinct()
+            summed = _in_windows(nearby).groupBy(*_WINDOW_KEY).agg(*sums).join(touched, _WINDOW_KEY, "left_semi")
+            index = sentiment_index(F.col("total") / F.col("scored"))
+            revised = summed.withColumns({"news_count": F.col("scored"), "sentiment_index": index})
+            parts = windows.parts_of(_in_windows(fresh))
+            untouched = windows.read(parts).join(touched, _WINDOW_KEY, "left_anti")
+            windows.replace(union_all(untouched, revised), parts, mark)
+
+    scored = tidy_news(news).dropna(subset=["ts_utc", "sentiment"]).where(F.col("crypto") != "")
+    return start_batches(scored, step, output_dir, "sentiment_windows", every)
+
 
-    return start_batches(windows, step, output_dir, "sentiment_windows", every, output_mode="update")
+def _in_windows(hourly: DataFrame) -> DataFrame:
+    """Each hourly row once for every ``window_start`` whose window holds it."""
+    hours_back = F.explode(F.sequence(F.lit(0), F.lit(WINDOW_HOURS - 1)))
+    return hourly.withColumn("back", hours_back).withColumn("window_start", add_hours("ts_utc", -F.col("back")))
 
 
 def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All items that were appended to the news history while the feed entries were streamed."""
     output_dir = scratch_folder(spark)
     start_news_ingest(read_stream(spark, data_dir, "feed_entries"), data_dir, output_dir).awaitTermination()
-    return entry_history(Workspace(spark, output_dir)).read()
+    return Workspace(spark, output_dir).news_history.stored().select("entry_id", *NEWS_ITEM.names)
 
 
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:

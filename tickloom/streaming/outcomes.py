@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import day_no, hour_start
+from tickloom.functions.times import floor_day
 from tickloom.operators.frames import conform, union_all
 from tickloom.operators.series import merge_repeats
-from tickloom.operators.skew import hot_keys
+from tickloom.operators.skew import having_keys, hot_keys
 from tickloom.plans.evaluation.outcomes import asset_predictions, judge
 from tickloom.plans.market.prices import asset_ticks, next_returns
 from tickloom.plans.models.predictions import last_logged
 from tickloom.schemas import ARRIVAL, DOUBLE, LONG, PREDICTION, TEXT, TIME, record
 from tickloom.session import run_together
-from tickloom.sources.published import Mark, Table, day_label, distinct_days
+from tickloom.sources.published import Mark, Table
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.day_index import DayIndex
@@ -32,11 +32,11 @@ _TALLY = record(crypto=TEXT, model_name=TEXT, **dict.fromkeys(_COUNTS, LONG))
 
 def record_table(workspace: Workspace) -> Table:
     """The running record per asset and model."""
-    return workspace.table("model_record", record(_TALLY, mae=DOUBLE))
+    return workspace.keyed("model_record", record(_TALLY, mae=DOUBLE))
 
 
 def _daily_tallies(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy("crypto", "model_name", hour_start(day_no("ts_utc").cast("long") * 24).alias("ts_utc")).agg(
+    return outcomes.groupBy("crypto", "model_name", floor_day("ts_utc").alias("ts_utc")).agg(
         F.count("error").alias("evaluated"),
         F.count_if(F.col("error").isNull()).alias("unevaluated"),
         F.count_if("direction_hit").alias("hits"),
@@ -60,7 +60,8 @@ def start_prediction_outcomes(
     prices = workspace.history("state/outcome_prices", record(ARRIVAL, crypto=TEXT, ts_utc=TIME, price_usd=DOUBLE))
     predictions = workspace.history("state/outcome_predictions", record(ARRIVAL, PREDICTION))
     daily = workspace.history("state/daily_record", record(_TALLY, ts_utc=TIME, absolute_error=DOUBLE))
-    index = DayIndex(workspace, "outcome_days", after=1)
+    index = DayIndex(workspace, "outcome_days", prices, after=1)
+    overall = record_table(workspace)
 
     def last_price(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return merge_repeats(stored.unionByName(fresh))
@@ -70,17 +71,17 @@ def start_prediction_outcomes(
 
     def step(batch: DataFrame, mark: Mark) -> None:
         is_price = F.col("price_usd").isNotNull()
-        days, *_ = run_together(
+        run_together(
             spark,
-            lambda: distinct_days(batch, day_label()),
             lambda: prices.upsert(conform(batch.where(is_price), prices.schema), last_price, mark=mark),
             lambda: predictions.upsert(conform(batch.where(~is_price), predictions.schema), last_prediction, mark=mark),
         )
-        scope = index.update(batch, days, prices.read(days), mark)
-        series = scope.context(prices)
-        outcomes = judge(scope.context(predictions), next_returns(series, hot_keys(series)))
-        scope.replace(daily, _daily_tallies(outcomes), mark)
-        record_table(workspace).replace(_overall(daily.read()), mark=mark)
+        with index.scope(batch) as scope:
+            series, predicted = run_together(spark, lambda: scope.context(prices), lambda: scope.context(predictions))
+            scope.replace(daily, _daily_tallies(judge(predicted, next_returns(series, hot_keys(series)))), mark)
+            parts = overall.parts_of(scope.assets)
+            others = overall.read(parts).join(scope.assets, "crypto", "left_anti")
+            overall.replace(union_all(others, _overall(having_keys(daily.read(), scope.assets, "crypto"))), parts, mark)
 
     both = union_all(asset_predictions(log), asset_ticks(ticks))
     return start_batches(both, step, output_dir, "prediction_outcomes", every)

@@ -13,27 +13,14 @@ from tickloom.plans.market.prices import hourly_closes
 from tickloom.plans.market.quarantine import bad_snapshots, set_aside
 from tickloom.plans.models.bundles import Bundle, current_bundle
 from tickloom.plans.models.scoring import score
-from tickloom.schemas import ARRIVAL, DOUBLE, LONG, MARKET_ROW, TEXT, TIME, record
 from tickloom.session import run_together
-from tickloom.sources.published import Mark, Table, day_label, distinct_days
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.published import Mark
+from tickloom.sources.scratch import computed_once, scratch_folder
 from tickloom.sources.snapshots import snapshot_rows
 from tickloom.sources.tables import find, load
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.day_index import DayIndex
-from tickloom.streaming.runner import computed_once, read_stream, start_batches
-
-_LIVE_PREDICTION = record(crypto=TEXT, ts_utc=TIME, price_usd=DOUBLE, yhat=DOUBLE, yhat_type=TEXT, model_name=TEXT)
-
-
-def response_history(workspace: Workspace) -> Table:
-    """The market history, each row with the ``fetch_id`` of its response or the ``seq`` it was stored under."""
-    return workspace.history("market_history", record(MARKET_ROW, ARRIVAL, fetch_id=LONG))
-
-
-def live_prediction_table(workspace: Workspace) -> Table:
-    """One prediction per symbol and hour that a response priced."""
-    return workspace.history("live_predictions", _LIVE_PREDICTION)
+from tickloom.streaming.runner import read_stream, start_batches
 
 
 def start_live_predictions(
@@ -47,24 +34,22 @@ def start_live_predictions(
     """
     spark = snapshots.sparkSession
     workspace = Workspace(spark, output_dir)
-    history, seed = response_history(workspace), find(spark, data_dir, "market_ticks")
-    index = DayIndex(workspace, "prediction_days", before=LOOKBACK_ROWS)
+    history, seed = workspace.market_history, find(spark, data_dir, "market_ticks")
+    index = DayIndex(workspace, "prediction_days", history, hourly_closes, before=LOOKBACK_ROWS)
 
     def predict_anew(fresh: DataFrame, bundle: Bundle, mark: Mark) -> None:
         history.upsert(fresh, merge_market_rows, seed, mark)
-        days = distinct_days(fresh, day_label())
-        recounted = history.read(days if index.table.exists() else None)
-        scope = index.update(fresh, days, hourly_closes(recounted), mark)
-        hourly = hourly_closes(scope.context(history), (F.count("fetch_id") > 0).alias("fetched"))
-        predictions = score(with_features(hourly, in_time_order()).where("fetched"), bundle)
-        scope.replace(live_prediction_table(workspace), predictions, mark)
+        with index.scope(fresh) as scope:
+            hourly = hourly_closes(scope.context(history), (F.count("fetch_id") > 0).alias("fetched"))
+            predictions = score(with_features(hourly, in_time_order()).where("fetched"), bundle)
+            scope.replace(workspace.live_predictions, predictions, mark)
 
     def step(batch: DataFrame, mark: Mark) -> None:
         bundle, rows, _ = run_together(
             spark,
             lambda: current_bundle(load(spark, model_dir or data_dir, "model_bundles")),
             lambda: snapshot_rows(batch, load(spark, data_dir, "assets")),
-            lambda: set_aside(workspace, bad_snapshots(batch)),
+            lambda: set_aside(workspace.bad_payloads, bad_snapshots(batch)),
         )
         with computed_once(rows) as (fresh, count):
             predict_anew(fresh, bundle, mark)
@@ -77,4 +62,4 @@ def stream_live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions that stand after all price responses have been streamed into the stored history."""
     output_dir = scratch_folder(spark)
     start_live_predictions(read_stream(spark, data_dir, "price_snapshots"), data_dir, output_dir).awaitTermination()
-    return live_prediction_table(Workspace(spark, output_dir)).read()
+    return Workspace(spark, output_dir).live_predictions.read()

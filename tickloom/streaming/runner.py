@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,23 +26,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-@contextmanager
-def computed_once(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Compute and count a batch's rows, and keep them cached while the batch lasts.
-
-    The lineage stays, so a lost executor's part is computed again, and nothing is left behind.
-    """
-    # Spark doesn't merge the small shuffle partitions of a plan that it caches.
-    rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).persist()
-    try:
-        yield rows, rows.count()
-    finally:
-        rows.unpersist()
-
-
-def start_batches(
-    stream: DataFrame, step: BatchStep, output_dir: str, name: str, every: str | None, output_mode: str = "append"
-) -> StreamingQuery:
+def start_batches(stream: DataFrame, step: BatchStep, output_dir: str, name: str, every: str | None) -> StreamingQuery:
     """Call ``step(batch, mark)`` for each micro-batch, with the checkpoint kept beside the tables it belongs to.
 
     ``every`` is a trigger interval such as ``"1 minute"``. Without it, the query takes what has
@@ -54,10 +37,10 @@ def start_batches(
     checkpoint = Location(spark, output_dir) / f"checkpoints/{name}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # A stateful query's own session has adaptive execution off. The union hands the batch to the caller's.
+        # A query runs in a copy of the session, with settings of its own. The union hands the batch to the caller's.
         batch = empty_frame(spark, batch.schema).union(batch)
         step(batch, Mark((checkpoint / "metadata").read_json()["id"], batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", str(checkpoint)).start()

@@ -1,5 +1,4 @@
 -- uses: stream_hourly_prices
--- For ticks that all come in one batch. The watermark starts at 1970, so earlier hours are already behind it.
+-- For ticks that all come in one batch, so that none is refused.
 FROM stream_hourly_prices
-WHERE epoch(ts_utc) >= 0
-  AND ts_utc + INTERVAL 1 HOUR <= (SELECT max(tick_ts) FROM stream_hourly_prices) - INTERVAL 2 HOURS
+QUALIFY ts_utc + INTERVAL 3 HOURS <= max(tick_ts) OVER (PARTITION BY crypto)
