@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import hour_no, hour_start
+from tickloom.functions.times import floor_hour, hour_no, hour_start
 from tickloom.operators.asof import hourly_as_of
 from tickloom.operators.ranking import top_per_key
 from tickloom.operators.series import in_time_order
 from tickloom.operators.skew import having_keys
 from tickloom.plans.features.definitions import LOOKBACK_ROWS, with_features
-from tickloom.plans.market.prices import hourly_closes, is_priced
+from tickloom.plans.market.prices import closing, hourly_closes, is_priced
 from tickloom.schemas import FEATURE_ROW, FEATURES
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import find, load, load_or_empty
@@ -28,17 +28,31 @@ def newest_hours(hourly: DataFrame) -> DataFrame:
     return top_per_key(hourly, ["crypto"], [F.desc("ts_utc")], LOOKBACK_ROWS + 1, "age")
 
 
-def latest_features(history: DataFrame, delivered: DataFrame, recent_hours: int | None = None) -> DataFrame:
-    """One feature row per symbol, as of the hour of its last row in ``delivered``.
+def latest_features(
+    history: DataFrame, delivered: DataFrame | None = None, recent_hours: int | None = None
+) -> DataFrame:
+    """One feature row per symbol, as of the hour of its last row in ``delivered``, or else in the history itself.
 
     If that row has no time or no price, the symbol is left out rather than scored on stale figures.
     ``recent_hours`` never changes the result: it spares a long history from being resampled in full.
     """
-    as_of = delivered.groupBy("crypto").agg(F.max_by(F.when(is_priced(), F.col("ts_utc")), "seq").alias("as_of"))
-    known = _closes_up_to(history, as_of) if recent_hours is None else _recent_closes(history, as_of, recent_hours)
+    if delivered is None and recent_hours is None:
+        known = _closes_up_to_last_row(history)
+    else:
+        last_priced = F.max_by(F.when(is_priced(), F.col("ts_utc")), "seq").alias("as_of")
+        as_of = (history if delivered is None else delivered).groupBy("crypto").agg(last_priced)
+        known = _closes_up_to(history, as_of) if recent_hours is None else _recent_closes(history, as_of, recent_hours)
     return with_features(newest_hours(known), in_time_order()).where(F.col("age") == 1).select(*FEATURE_ROW.names)
 
 
+def _closes_up_to_last_row(history: DataFrame) -> DataFrame:
+    """In one scan: a symbol's rows without time or price form one more group, so its last row is in any case seen."""
+    hours = history.groupBy("crypto", F.when(is_priced(), floor_hour("ts_utc")).alias("hour"))
+    closes = hours.agg(closing("price_usd"), F.max("seq").alias("last_seq")).withColumnRenamed("hour", "ts_utc")
+    as_of = F.max_by("ts_utc", "last_seq").over(Window.partitionBy("crypto"))
+    return closes.withColumn("as_of", as_of).where(F.col("ts_utc") <= F.col("as_of"))
+
+
 def _closes_up_to(history: DataFrame, as_of: DataFrame) -> DataFrame:
     return hourly_closes(history).join(as_of, "crypto").where(F.col("ts_utc") <= F.col("as_of"))
 
@@ -63,7 +77,7 @@ def build_features(spark: SparkSession, input_dir: str, output_dir: str, recent_
     """
     history = load_or_empty(spark, input_dir, "market_ticks", fallback="market_latest")
     latest = find(spark, input_dir, "market_latest")
-    features = latest_features(history, history if latest is None else latest, recent_hours)
+    features = latest_features(history, latest, recent_hours)
     Workspace(spark, output_dir).features_latest.replace(features)
 
 

@@ -6,7 +6,7 @@ Older bundles are often incomplete, and :func:`resolve` holds the rules for usin
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,9 +21,6 @@ from tickloom.sources.workspace import utc_now_text
 
 DEFAULT_MODEL_NAME = "model"
 
-# A bundle takes under a kilobyte, which bounds what :func:`as_array` sends to the executors.
-MAX_BUNDLES = 20_000
-
 
 @dataclass(frozen=True)
 class Bundle:
@@ -34,13 +31,14 @@ class Bundle:
     yhat_type: str
     model: LinearModel
     applicable: bool
+    used_fallback: bool = False
 
 
 _NO_BUNDLE = Bundle(None, DEFAULT_MODEL_NAME, TARGET, LinearModel([], [], [], [], 0.0), applicable=False)
 
 
-def resolve(bundles: DataFrame) -> DataFrame:
-    """Work out how each bundle is applied.
+def resolve(bundles: DataFrame, available: Sequence[str] = FEATURES) -> DataFrame:
+    """Work out how each bundle is applied to a table with the ``available`` features.
 
     Its ``inputs`` are those that ``features`` lists. If that list is missing, empty or names an
     unknown column, all features are used instead (``used_fallback``). A scaler counts only if it has
@@ -56,11 +54,11 @@ def resolve(bundles: DataFrame) -> DataFrame:
     def scaler_part(values: str, neutral: float) -> Column:
         return F.when(F.col("scaled"), F.col(values)).otherwise(F.array_repeat(F.lit(neutral), F.size("inputs")))
 
-    listed = holds_for_all("features", lambda name: name.isin(*FEATURES)) & (F.size("features") > 0)
+    listed = holds_for_all("features", lambda name: name.isin(*available)) & (F.size("features") > 0)
     scaler_fits = one_per_input("scaler.means") & one_per_input("scaler.scales", lambda x: is_finite(x) & (x != 0))
     return (
         bundles.withColumn("used_fallback", ~listed)
-        .withColumn("inputs", F.when(F.col("used_fallback"), F.lit(list(FEATURES))).otherwise(F.col("features")))
+        .withColumn("inputs", F.when(F.col("used_fallback"), F.lit(list(available))).otherwise(F.col("features")))
         .withColumn("scaled", scaler_fits)
         .select(
             "saved_at",
@@ -79,21 +77,14 @@ def resolve(bundles: DataFrame) -> DataFrame:
     )
 
 
-def current_bundle(bundles: DataFrame) -> Bundle:
+def current_bundle(bundles: DataFrame, available: Sequence[str] = FEATURES) -> Bundle:
     """The bundle in use: the one with the highest ``bundle_id``."""
-    row = resolve(bundles).orderBy(F.desc("bundle_id")).first()
+    row = resolve(bundles, available).orderBy(F.desc("bundle_id")).first()
     if row is None:
         return _NO_BUNDLE
     weights = row.weights if row.applicable else [math.nan] * len(row.inputs)
     model = LinearModel(row.inputs, row.means, row.scales, weights, row.intercept)
-    return Bundle(row.bundle_id, row.model_name, row.yhat_type, model, row.applicable)
-
-
-def as_array(resolved: DataFrame) -> Column:
-    """Resolved bundles as one array value, in the order in which they were saved, for use in any row."""
-    gathered = F.sort_array(F.collect_list(F.struct(*resolved.columns)))
-    too_many = F.raise_error(F.lit(f"More than {MAX_BUNDLES} saved models: score them a part at a time."))
-    return resolved.agg(F.when(F.count("*") > MAX_BUNDLES, too_many).otherwise(gathered)).scalar()
+    return Bundle(row.bundle_id, row.model_name, row.yhat_type, model, row.applicable, row.used_fallback)
 
 
 def save_bundle(folder: Location, model: LinearModel, name: str, target: str, metrics: Mapping[str, object]) -> int:

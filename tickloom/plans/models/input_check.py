@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import exactly
 from tickloom.schemas import FEATURE_ROW
+from tickloom.sources.csv_files import DIALECT, read_header
 from tickloom.sources.files import Location
 from tickloom.sources.published import read_parquet
 from tickloom.sources.tables import load
 
 log = logging.getLogger(__name__)
 
+SAMPLE_ROWS = 3
+
 
 def compare_columns(bundles: DataFrame, live_columns: Sequence[str]) -> DataFrame:
     """Per bundle and column name: ``ok``, ``missing`` from the table, or ``extra`` in it.
@@ -53,20 +58,38 @@ def summarize_check(comparison: DataFrame) -> dict:
     return {"ok": newest.comparable and not newest.missing, **counts, **newest.asDict()}
 
 
-def written_columns(spark: SparkSession, path: str) -> list[str]:
-    """The columns that a written table really has, be it a published table, Parquet, or CSV with a header."""
-    if not Location(spark, path).exists():
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """A written table with the columns that it really has, be it a published table, Parquet, or CSV with a header.
+
+    A CSV column is a number if all its filled fields are, ``nan`` and ``inf`` included.
+    """
+    location = Location(spark, path)
+    if not location.exists():
         raise FileNotFoundError(f"The feature table {path} is missing; build the features first.")
-    if path.endswith(".csv"):
-        return spark.read.csv(path, header=True).columns
-    return read_parquet(spark, path).columns
+    csv_files = [name for name in location.names() if name.endswith(".csv")]
+    if not csv_files:
+        return read_parquet(spark, path) if location.names() else spark.range(0).select()
+    _, separator = read_header(location if path.endswith(csv_files[0]) else location / csv_files[0])
+    table = spark.read.options(**DIALECT, sep=separator).csv(path)
+    numbers = {name: exactly(name).try_cast("double") for name in table.columns if name not in ("ts_utc", "crypto")}
+    if not numbers:
+        return table
+    all_parse = table.agg(*(F.count(exactly(name)) == F.count(number) for name, number in numbers.items())).first()
+    return table.withColumns({name: number for (name, number), parses in zip(numbers.items(), all_parse) if parses})
+
+
+def check_features(features: DataFrame, bundles: DataFrame) -> dict:
+    """A table's columns and three sample rows and, if a model is saved, the columns that it lacks or has extra."""
+    sample = features.limit(SAMPLE_ROWS).select(F.to_json(F.struct("*"), {"timeZone": "UTC"})).collect()
+    shown = {"columns": features.columns, "sample_rows": [json.loads(text) for (text,) in sample]}
+    return summarize_check(compare_columns(bundles, features.columns)) | shown
 
 
 def check_feature_table(spark: SparkSession, model_dir: str, table_path: str) -> dict:
-    """Compare any written feature table with the model in use, and report the missing and extra columns."""
+    """Compare any written feature table with the model in use: missing and extra columns, and three sample rows."""
     bundles = load(spark, model_dir, "model_bundles")
-    report = summarize_check(compare_columns(bundles, written_columns(spark, table_path)))
-    if not report:
+    report = check_features(read_feature_table(spark, table_path), bundles)
+    if "bundle_id" not in report:
         raise FileNotFoundError(f"No model is saved in {model_dir}; train one first.")
     return report
 

@@ -8,16 +8,24 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName
+from tickloom.functions.columns import ColumnOrName, exactly
 from tickloom.functions.numbers import finite
+from tickloom.functions.times import MICROS_PER_HOUR, floor_hour
+from tickloom.operators.asof import hourly_as_of
+from tickloom.operators.ranking import last_per_key
 from tickloom.operators.ridge import MODEL_COLUMNS
+from tickloom.operators.skew import Lookup
 from tickloom.plans.features.serving import feature_history, latest_features
-from tickloom.plans.models.bundles import MAX_BUNDLES, Bundle, as_array, resolve
+from tickloom.plans.models.bundles import Bundle, resolve
 from tickloom.schemas import FEATURES
+from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import load
+from tickloom.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+_BUNDLES_PER_BLOCK = 500
+
 
 def zero_filled(value: ColumnOrName) -> Column:
     """An input as the model sees it."""
@@ -28,7 +36,7 @@ def score(features: DataFrame, bundle: Bundle) -> DataFrame:
     """Add ``yhat``, ``yhat_type`` and ``model_name``. A bundle that can't be applied gives no rows."""
     if not bundle.applicable:
         log.warning("The model in use (bundle %s) can't be applied; nothing is scored.", bundle.bundle_id)
-    yhat = bundle.model.predict(zero_filled)
+    yhat = bundle.model.predict(lambda name: zero_filled(exactly(name).cast("double")))
     stamped = {"yhat": yhat, "yhat_type": F.lit(bundle.yhat_type), "model_name": F.lit(bundle.model_name)}
     return features.withColumns(stamped).where(F.lit(bundle.applicable))
 
@@ -60,39 +68,43 @@ def _by_feature(resolved: DataFrame) -> DataFrame:
     return resolved.withColumns(restated).drop("inputs", *MODEL_COLUMNS.names)
 
 
-def _scored_by_each(features: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Each feature row scored by each applicable bundle, with the time at which the next bundle was saved."""
-    bundle = F.col("bundle")
-    terms = ((zero_filled(name) - bundle["centres"][i]) * bundle["slopes"][i] for i, name in enumerate(FEATURES))
-    return (
-        features.withColumn("saved", as_array(_by_feature(resolve(bundles))))
-        .select("*", F.posexplode("saved").alias("place", "bundle"))
-        .where(bundle["applicable"])
-        .select(
-            "crypto",
-            "ts_utc",
-            "bundle.*",
-            sum(terms, bundle["base"]).alias("yhat"),
-            F.get("saved", F.col("place") + 1)["saved_at"].alias("replaced_at"),
-        )
-    )
+def _yhat() -> Column:
+    """The prediction of a feature row that has been joined to a restated bundle."""
+    terms = ((zero_filled(name) - F.col("centres")[i]) * F.col("slopes")[i] for i, name in enumerate(FEATURES))
+    return sum(terms, F.col("base")).alias("yhat")
 
 
 def score_with_all(features: DataFrame, bundles: DataFrame) -> DataFrame:
-    """One prediction per feature row and applicable bundle."""
-    return _scored_by_each(features, bundles).select(
-        "bundle_id", "crypto", "ts_utc", "yhat", "yhat_type", "model_name", "used_fallback", "scaled"
+    """One prediction per feature row and applicable bundle.
+
+    Bundles are dealt into blocks of a few hundred, and each row is joined to every block. So any number
+    of them can be scored: by broadcast while they measure little, else with the blocks spread over tasks.
+    """
+    blocks = bundles.count() // _BUNDLES_PER_BLOCK + 1
+    applicable = _by_feature(resolve(bundles).where("applicable"))
+    dealt = applicable.groupBy(F.pmod(F.hash("bundle_id"), F.lit(blocks)).alias("block"))
+    lookup = Lookup(materialize(dealt.agg(F.collect_list(F.struct(*applicable.columns)).alias("bundles"))), ["block"])
+    rows = features.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    paired = lookup.attach(rows.repartition("block", "crypto") if blocks > 1 else rows, spread_by=["crypto", "ts_utc"])
+    return paired.select(*features.columns, F.inline("bundles")).select(
+        "bundle_id", "crypto", "ts_utc", _yhat(), "yhat_type", "model_name", "used_fallback", "scaled"
     )
 
 
 def score_as_of(features: DataFrame, bundles: DataFrame) -> DataFrame:
-    """Score each row with the bundle saved last by its time. If that one can't be applied, no older one stands in."""
-    time, replaced_at = F.col("ts_utc"), F.col("replaced_at")
-    return (
-        _scored_by_each(features, bundles)
-        .where((F.col("saved_at") <= time) & (replaced_at.isNull() | (time < replaced_at)))
-        .select("crypto", "ts_utc", "bundle_id", "yhat", "yhat_type", "model_name")
-    )
+    """Score each hourly row with the bundle saved last by its time; if that can't be applied, no older one stands in.
+
+    The bundle in force is found once per distinct hour, so every row meets only its own.
+    """
+    first_hour = floor_hour(F.timestamp_micros(F.unix_micros("saved_at") + (MICROS_PER_HOUR - 1)))
+    saved = resolve(bundles.where(F.col("saved_at").isNotNull())).withColumn("ts_utc", first_hour)
+    changes = _by_feature(last_per_key(saved, ["ts_utc"], ["saved_at", "bundle_id"]))
+    hours = features.select(F.col("ts_utc").alias("hour")).distinct()
+    # Both sides have at most a row per hour, so they can be searched as the series of a single asset.
+    in_force = hourly_as_of(hours.withColumn("crypto", F.lit("")), "hour", changes.withColumn("crypto", F.lit("")))
+    in_force = in_force.where("applicable").drop("crypto", "ts_utc").withColumnRenamed("hour", "ts_utc")
+    paired = Lookup(materialize(in_force), ["ts_utc"]).attach(features, spread_by=["crypto"])
+    return paired.select("crypto", "ts_utc", "bundle_id", _yhat(), "yhat_type", "model_name")
 
 
 def inapplicable_bundles(bundles: DataFrame) -> DataFrame:
@@ -104,12 +116,17 @@ def inapplicable_bundles(bundles: DataFrame) -> DataFrame:
     )
 
 
-def all_bundles_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest features scored with every saved model, side by side. Bundles that can't be applied are logged."""
+def compare_bundles(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Score the latest features with every saved model, and publish the unusable ones as ``skipped_bundles``."""
     ticks, bundles = load(spark, data_dir, "market_ticks"), load(spark, data_dir, "model_bundles")
-    for bundle in inapplicable_bundles(bundles).take(MAX_BUNDLES):
-        log.warning("Bundle %s (%s) is skipped: %s inputs need as many finite coefficients, and it lists %s.", *bundle)
-    return score_with_all(latest_features(ticks, ticks), bundles)
+    if skipped := Workspace(spark, output_dir).publish("skipped_bundles", inapplicable_bundles(bundles)).count():
+        log.warning("%d bundles can't be applied; they are listed in %s/skipped_bundles.", skipped, output_dir)
+    return score_with_all(latest_features(ticks), bundles)
+
+
+def all_bundles_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest features scored with every saved model, side by side."""
+    return compare_bundles(spark, data_dir, scratch_folder(spark))
 
 
 def point_in_time_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
