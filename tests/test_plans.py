@@ -43,3 +43,16 @@ def test_repeats_and_all_features_of_a_series_share_one_sort(plan):
 @pytest.mark.parametrize("name", ["latest_market_rows", "news_unseen_entries", "opinionated_news_search"])
 def test_first_rows_are_picked_before_the_shuffle(plan, name):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan(name))
+
+
+def test_the_overview_scans_the_ticks_twice_after_finding_its_windows(plan):
+    assert len(re.findall("FileScan.*market_ticks", plan("overview_report"))) == 2
+
+
+def test_general_news_joins_the_features_without_a_shuffle_by_hour(spark, plan):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not re.search(r"hashpartitioning\(hour#\d+L, \d+\)", plan("sentiment_bucket_returns"))
+
+
+def test_past_hours_are_not_multiplied_by_the_bundles(plan):
+    assert "Generate" not in plan("point_in_time_scoring")

@@ -7,12 +7,11 @@ at least six returns. A return needs a non-zero previous price inside the window
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import relative_change
-from tickloom.functions.times import add_hours
-from tickloom.operators.ranking import top_per_key
+from tickloom.functions.times import add_hours, minute_no
 from tickloom.operators.recency import DEFAULT_WINDOW_HOURS, RecentWindow
 from tickloom.operators.series import in_time_order, merge_repeats, scan_series
 from tickloom.operators.skew import HotKeys
@@ -27,24 +26,37 @@ MIN_RETURNS = 6
 def headline_figures(ticks: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Per asset: newest time, price and return, recent volatility, and the size of the window.
 
-    Only the last 13 prices are put in order. The window's number of returns is a plain count, since
-    every non-zero price but the newest is followed by one.
+    Returns are worked out only for the last 13 prices. The window's number of returns is a plain count,
+    since every non-zero price but the newest is followed by one. Hot assets are cut down minute by minute first.
     """
     priced = asset_ticks(ticks)
-    prices = merge_repeats(RecentWindow(priced, hours).keep(priced))
-    totals = prices.groupBy("crypto").agg(
-        F.count("*").alias("window_rows"), F.count_if(F.col("price_usd") != 0).alias("non_zero")
-    )
-    tail = with_return(top_per_key(prices, ["crypto"], [F.desc("ts_utc")], VOLATILITY_ROWS + 1, "age"), in_time_order())
-    newest = tail.groupBy("crypto").agg(
-        F.max("ts_utc").alias("latest_ts"),
-        F.min_by("price_usd", "age").alias("latest_price"),
-        F.min_by("return_1h", "age").alias("last_return"),
-        F.stddev_samp("return_1h").alias("recent_vol"),
+    window = RecentWindow(priced, hours)
+    counts = {"window_rows": F.lit(1), "non_zero": (F.col("price_usd") != 0).cast("int")}
+    prices = merge_repeats(window.keep(priced)).withColumns(counts)
+    if hot := window.hot():
+        prices = _last_prices(prices, list(counts), F.when(hot.covers("crypto"), minute_no("ts_utc")))
+    newest = (
+        with_return(_last_prices(prices, list(counts)), in_time_order())
+        .groupBy("crypto")
+        .agg(
+            F.max("ts_utc").alias("latest_ts"),
+            F.min_by("price_usd", "age").alias("latest_price"),
+            F.min_by("return_1h", "age").alias("last_return"),
+            F.stddev_samp("return_1h").alias("recent_vol"),
+            *(F.sum(name).alias(name) for name in counts),
+        )
     )
     returns = F.col("non_zero") - (F.col("latest_price") != 0).cast("int")
-    recent_vol = F.when(returns >= MIN_RETURNS, F.col("recent_vol"))
-    return newest.join(totals, "crypto").withColumn("recent_vol", recent_vol).drop("non_zero")
+    return newest.withColumn("recent_vol", F.when(returns >= MIN_RETURNS, F.col("recent_vol"))).drop("non_zero")
+
+
+def _last_prices(prices: DataFrame, counts: list[str], *within: Column) -> DataFrame:
+    """The last 13 prices of each asset, or of each stretch ``within`` it. The newest carries the ``counts`` of all."""
+    newest_first = Window.partitionBy("crypto", *within).orderBy(F.desc("ts_utc"))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    aged = prices.withColumns({"age": F.row_number().over(newest_first)} | {n: F.sum(n).over(whole) for n in counts})
+    carried = {name: F.when(F.col("age") == 1, F.col(name)) for name in counts}
+    return aged.where(F.col("age") <= VOLATILITY_ROWS + 1).withColumns(carried)
 
 
 def volatility_history(priced: DataFrame, hot: HotKeys, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:

@@ -10,10 +10,11 @@ from tickloom.functions.numbers import share
 from tickloom.functions.text import GENERAL
 from tickloom.functions.times import hour_no
 from tickloom.operators.series import in_time_order
+from tickloom.operators.skew import Lookup
 from tickloom.plans.features.definitions import TARGET
 from tickloom.plans.features.serving import feature_history
 from tickloom.plans.news.tallies import tidy_news
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import load
 from tickloom.sources.workspace import Workspace
 
@@ -33,9 +34,8 @@ def with_sentiment(features: DataFrame, news: DataFrame) -> DataFrame:
     A row then needs two lookups, its own tag's and the general one, whatever the number of items.
     """
     scored = tidy_news(news).dropna(subset=["crypto", "ts_utc", "sentiment"])
-    hourly = scored.groupBy("crypto", hour_no("ts_utc").alias("published")).agg(
-        F.count("*").alias("items"), F.sum("sentiment").alias("total")
-    )
+    by_hour = scored.groupBy("crypto", hour_no("ts_utc").alias("published"))
+    hourly = materialize(by_hour.agg(F.count("*").alias("items"), F.sum("sentiment").alias("total")))
     published = F.col("published")
     fresh = published == F.col("hour")
     sums = F.struct(
@@ -62,12 +62,9 @@ def with_sentiment(features: DataFrame, news: DataFrame) -> DataFrame:
             F.try_divide(both(f"total_{span}"), both(f"items_{span}")).alias(f"sentiment_{span}"),
         )
     )
-    return (
-        features.withColumn("hour", hour_no("ts_utc"))
-        .join(per_tag.where(F.col("crypto") != GENERAL), ["crypto", "hour"], "left")
-        .join(general, "hour", "left")
-        .select(*features.columns, *figures)
-    )
+    rows = features.withColumn("hour", hour_no("ts_utc"))
+    rows = rows.join(per_tag.where(F.col("crypto") != GENERAL), ["crypto", "hour"], "left")
+    return Lookup(general, ["hour"]).attach(rows, spread_by=["crypto"], how="left").select(*features.columns, *figures)
 
 
 def unified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
