@@ -8,7 +8,7 @@ from tickloom.plans.models.training import NotEnoughExamples
 from tickloom.schemas import INPUT_TABLES
 
 NEED_EXAMPLES = ("return_model_train", "cold_start_bootstrap")
-FIXED_ROWS = {"feature_scaler_stats": 5, "history_inventory": 3}
+FIXED_ROWS = {"feature_scaler_stats": 5, "history_inventory": 3, "news_filtered_views": 4, "run_status_report": 3}
 
 
 @pytest.fixture(scope="module")

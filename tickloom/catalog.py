@@ -1,5 +1,6 @@
 """Every query of the form ``query(spark, data_dir)``, by name."""
 
+from tickloom.plans.evaluation.backtest import signal_strategy_backtest
 from tickloom.plans.evaluation.comparison import (
     forecast_error_bands_approx,
     model_leaderboard,
@@ -16,6 +17,7 @@ from tickloom.plans.features.diagnostics import reported_change_reconciliation,
 from tickloom.plans.features.examples import feature_scaler_stats, training_set_build
 from tickloom.plans.features.serving import features_as_of_predictions, hourly_feature_history, live_features_build
 from tickloom.plans.installations.loading import market_csv_load, news_csv_standardize, prediction_csv_load
+from tickloom.plans.installations.migration import installation_history_import
 from tickloom.plans.installations.records import installation_track_records
 from tickloom.plans.installations.status import status_badges, system_report
 from tickloom.plans.market.backfill import backfill_gap_repair, chart_point_rows, market_history_backfill
@@ -53,13 +55,16 @@ from tickloom.plans.news.entries import (
 from tickloom.plans.news.ingest import feed_document_items, news_feed_ingest
 from tickloom.plans.news.sentiment import news_full_rule_sentiment, news_lexicon_sentiment, news_modifier_sentiment
 from tickloom.plans.news.tagging import news_asset_tags
+from tickloom.plans.news.views import news_filtered_views
 from tickloom.plans.reports.inventory import history_inventory
 from tickloom.plans.reports.mood import asset_sentiment_summary, latest_batch_sentiment
 from tickloom.plans.reports.overview import overview_display_cards, overview_report
 from tickloom.plans.signals.experiments import direction_classifier, forward_feature_selection, sentiment_added_value
 from tickloom.plans.signals.reactions import news_price_reaction, outlet_sentiment_skill
 from tickloom.plans.signals.unified import sentiment_bucket_returns, sentiment_lead_lag_correlation, unified_feature_set
+from tickloom.plans.workflows.handoff import live_outputs_csv_handoff
 from tickloom.plans.workflows.live import cold_start_bootstrap, hourly_live_cycle
+from tickloom.plans.workflows.run_status import run_status_report
 from tickloom.streaming.late_ticks import stream_late_tick_audit
 from tickloom.streaming.market import (
     stream_closed_hours,
@@ -82,6 +87,7 @@ QUERIES = {
         track_record_series,
         recent_evaluated_predictions,
         rolling_track_record,
+        signal_strategy_backtest,
         train_serve_skew,
         reported_change_reconciliation,
         training_set_build,
@@ -93,6 +99,7 @@ QUERIES = {
         prediction_csv_load,
         news_csv_standardize,
         installation_track_records,
+        installation_history_import,
         status_badges,
         system_report,
         chart_point_rows,
@@ -129,6 +136,7 @@ QUERIES = {
         opinionated_news_search,
         news_front_page,
         news_search_summary,
+        news_filtered_views,
         news_entry_cleaning,
         news_unseen_entries,
         news_run_counters,
@@ -154,6 +162,8 @@ QUERIES = {
         sentiment_bucket_returns,
         hourly_live_cycle,
         cold_start_bootstrap,
+        run_status_report,
+        live_outputs_csv_handoff,
         stream_late_tick_audit,
         stream_market_upsert,
         stream_hourly_prices,

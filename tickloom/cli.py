@@ -17,18 +17,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.catalog import QUERIES
 from tickloom.plans.features.serving import build_features
+from tickloom.plans.installations.migration import import_installations
 from tickloom.plans.market.backfill import backfill_history, repair_gaps
 from tickloom.plans.market.export import export_history
 from tickloom.plans.market.ingest import ingest_snapshots
 from tickloom.plans.market.quality import validate_ticks
 from tickloom.plans.market.quarantine import quarantine_payloads
+from tickloom.plans.models.external import score_feature_table
 from tickloom.plans.models.input_check import check_feature_table
 from tickloom.plans.models.predictions import compact_predictions, predict, rescore_history
+from tickloom.plans.models.scoring import compare_bundles
 from tickloom.plans.models.training import NotEnoughExamples, Training, train_asset_models, train_model
 from tickloom.plans.news.ingest import ingest_feeds
+from tickloom.plans.news.views import list_news, summarize_news
 from tickloom.plans.signals.experiments import train_direction_model
 from tickloom.plans.signals.unified import build_unified_features
-from tickloom.plans.workflows.live import bootstrap, run_cycle
+from tickloom.plans.workflows.handoff import export_outputs
+from tickloom.plans.workflows.live import bootstrap, run_all_stages, run_cycle
+from tickloom.plans.workflows.run_status import report_stages
 from tickloom.session import build_session
 from tickloom.streaming.late_ticks import start_late_tick_audit
 from tickloom.streaming.market import (
@@ -45,6 +51,10 @@ from tickloom.streaming.runner import read_stream
 JOBS = (
     bootstrap,
     run_cycle,
+    run_all_stages,
+    report_stages,
+    export_outputs,
+    import_installations,
     ingest_snapshots,
     backfill_history,
     repair_gaps,
@@ -58,9 +68,13 @@ JOBS = (
     train_direction_model,
     check_feature_table,
     predict,
+    score_feature_table,
+    compare_bundles,
     rescore_history,
     compact_predictions,
     ingest_feeds,
+    list_news,
+    summarize_news,
     start_market_upsert,
     start_hourly_prices,
     start_closed_hours,
@@ -151,5 +165,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(json.dumps(result.metrics))
     elif result is not None:
         print(json.dumps(result))
-        return 0 if result["ok"] else 1
+        return 0 if result.get("ok", True) else 1
     return 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.display import number_text, percent_text
 from tickloom.functions.metrics import error_metrics
 from tickloom.operators.ranking import top_per_key
 from tickloom.operators.recency import DEFAULT_WINDOW_HOURS, check_window
@@ -46,9 +47,22 @@ def rolling_record(log: DataFrame, ticks: DataFrame, hours: int = DEFAULT_WINDOW
     )
 
 
-def track_record_report(spark: SparkSession, data_dir: str, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
-    """Each asset's direction hit rate and mean absolute error over its last ``hours`` of predictions."""
-    return record_per_asset(_window_outcomes(spark, data_dir, hours))
+def record_cards(record: DataFrame) -> DataFrame:
+    """Each asset's record as display text, with a dash for whatever is missing."""
+    return record.select(
+        "crypto",
+        percent_text("hit_rate", 1).alias("hit_rate_text"),
+        number_text("mae", 6).alias("mae_text"),
+        F.col("evaluated").cast("string").alias("evaluated_text"),
+    )
+
+
+def track_record_report(
+    spark: SparkSession, data_dir: str, hours: int = DEFAULT_WINDOW_HOURS, as_text: bool = False
+) -> DataFrame:
+    """Each asset's direction hit rate and mean absolute error over its last ``hours``, as figures or display text."""
+    record = record_per_asset(_window_outcomes(spark, data_dir, hours))
+    return record_cards(record) if as_text else record
 
 
 def track_record_series(spark: SparkSession, data_dir: str, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:

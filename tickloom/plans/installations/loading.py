@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.ranking import first_per_key
@@ -21,6 +21,11 @@ def named(files: DataFrame, *file_names: str) -> DataFrame:
     return files.where(F.col("file_name").isin(*file_names))
 
 
+def is_usable() -> Column:
+    """Whether a market record has a time, a symbol and a price."""
+    return F.col("ts_utc").isNotNull() & F.col("crypto").isNotNull() & F.col("price_usd").isNotNull()
+
+
 def prediction_records(files: DataFrame) -> DataFrame:
     """The records of each folder's prediction history, or of its latest predictions if the history gives none."""
     filled = named(files, *PREDICTION_FILES).where(record_count() > 0)
@@ -31,8 +36,7 @@ def prediction_records(files: DataFrame) -> DataFrame:
 def market_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market CSV files of mixed dialects and column sets as one table; ``usable`` rows have time, symbol and price."""
     records = MARKET_CSV.read(named(load_texts(spark, data_dir, "live_files"), *MARKET_FILES))
-    usable = F.col("ts_utc").isNotNull() & F.col("crypto").isNotNull() & F.col("price_usd").isNotNull()
-    return records.withColumn("usable", usable)
+    return records.withColumn("usable", is_usable())
 
 
 def prediction_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,28 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import finite_columns
 from tickloom.functions.times import floor_hour, hour_no, iso_text
 from tickloom.operators.ranking import last_per_key
 from tickloom.plans.market.prices import is_priced
 from tickloom.schemas import DOUBLE, MARKET_NUMBERS, MARKET_ROW, TEXT, record
+from tickloom.sources.csv_files import DIALECT
 from tickloom.sources.published import Table
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import load
 from tickloom.sources.workspace import BY_ASSET_AND_TIME, Workspace
 
-EXCHANGE_ROW = record(**{name: DOUBLE if name in MARKET_NUMBERS else TEXT for name in MARKET_ROW.names})
 
-# RFC 4180 quoting, with padding and line breaks inside fields left as they are.
-_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+def exchange_table(workspace: Workspace, name: str, schema: StructType) -> Table:
+    """A table as CSV files with a header, in which all but the numbers is text. Fields may hold line breaks."""
+    fields = record(**{field.name: DOUBLE if field.dataType == DOUBLE else TEXT for field in schema})
+    options = DIALECT | {"multiLine": "true", "lineSep": "\n"}
+    return workspace.table(name, fields, order=BY_ASSET_AND_TIME, file_format="csv", options=options)
 
 
 def exchange_rows(ticks: DataFrame) -> DataFrame:
@@ -43,9 +40,7 @@ def exchange_rows(ticks: DataFrame) -> DataFrame:
 
 def csv_export(workspace: Workspace) -> Table:
     """The published CSV files."""
-    return workspace.table(
-        "market_history_csv", EXCHANGE_ROW, order=BY_ASSET_AND_TIME, file_format="csv", options=_DIALECT
-    )
+    return exchange_table(workspace, "market_history_csv", MARKET_ROW)
 
 
 def export_history(spark: SparkSession, input_dir: str, output_dir: str) -> dict:

@@ -50,24 +50,29 @@ def newest_per_asset(stories: DataFrame, limit: int = LISTED_ITEMS) -> DataFrame
     return listed.select("crypto", "list_no", *merged.columns[1:])
 
 
-def histogram(stories: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Each tagged asset's item counts in equal bins from -1 to 1, general items and empty bins included."""
+def _edge(bin_no: Column, bins: int) -> Column:
+    return (bin_no * 2 - bins) / bins
 
-    def edge(bin_no: Column) -> Column:
-        return (bin_no * 2 - bins) / bins
 
+def histogram_bin(bins: int = HISTOGRAM_BINS) -> Column:
+    """Which of the equal bins from -1 to 1 holds ``sentiment``. An edge belongs to the bin that it starts."""
     # The estimate can be one off next to an edge, so it is checked against the very edges that are reported.
     sentiment = F.col("sentiment")
     estimate = F.least(F.greatest(F.floor((sentiment + 1) * bins / 2), F.lit(1)), F.lit(bins - 2)).cast("int")
-    bin_no = estimate - (sentiment < edge(estimate)).cast("int") + (sentiment >= edge(estimate + 1)).cast("int")
+    too_high, too_low = sentiment < _edge(estimate, bins), sentiment >= _edge(estimate + 1, bins)
+    return estimate - too_high.cast("int") + too_low.cast("int")
+
+
+def histogram(stories: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Each tagged asset's item counts in equal bins from -1 to 1, general items and empty bins included."""
     counts = F.array(*(F.count_if(F.col("bin_no") == n) for n in range(bins)))
-    per_tag = stories.withColumn("bin_no", bin_no).groupBy("crypto").agg(counts.alias("own"))
+    per_tag = stories.withColumn("bin_no", histogram_bin(bins)).groupBy("crypto").agg(counts.alias("own"))
     rows = _beside_general(per_tag).select("crypto", "general", F.posexplode("own").alias("bin_no", "items"))
     return rows.select(
         "crypto",
         "bin_no",
-        edge(F.col("bin_no")).alias("bin_start"),
-        edge(F.col("bin_no") + 1).alias("bin_end"),
+        _edge(F.col("bin_no"), bins).alias("bin_start"),
+        _edge(F.col("bin_no") + 1, bins).alias("bin_end"),
         (F.col("items") + F.zeroifnull(F.get("general", F.col("bin_no")))).alias("items"),
     )
 
