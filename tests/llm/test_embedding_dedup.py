@@ -50,6 +50,16 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, width):
     assert not links[1000:1500].any() and (links[:1500] == links[1500:]).all()
 
 
+def test_recall_in_a_dense_cluster(spark):
+    draw = np.random.default_rng(1)
+    others = unit(draw.normal(size=(400, 64)))
+    vectors = np.vstack([others, at_cosine(np.repeat(others[:1], 800, axis=0), math.sqrt(0.9), draw)])
+    labels = np.zeros(len(vectors), int)
+    found, true = by_index(spark, vectors, labels), by_brute_force(vectors, labels)
+    assert all(row["n_links"] <= exact["n_links"] for row, exact in zip(found, true))
+    assert sum(row["n_links"] for row in found) >= 0.95 * sum(row["n_links"] for row in true) > 1000
+
+
 @pytest.mark.usefixtures("strained")
 @pytest.mark.parametrize("tile_rows", [512, 100, 30])
 def test_every_link_of_hot_groups_and_chains_counts_once(spark, tile_rows):

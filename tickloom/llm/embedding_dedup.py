@@ -119,8 +119,8 @@ def _search(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFra
     pivots = _choose_pivots(distinct, count, width, threshold, index)
     listed = min(index.listed, len(pivots))
     # Candidates share two listed pivots, so where lists would be long they can be kept per pair of pivots.
-    lists_are_long = count * listed > len(pivots) * index.tile_rows
-    depth = min(2 if lists_are_long else 1, index.shared_listed, listed)
+    pairs_pay = count * listed > len(pivots) * index.tile_rows and len(pivots) > listed**2 / 2
+    depth = min(2 if pairs_pay else 1, index.shared_listed, listed)
 
     keys = (f"shiftleft(bigint(own[{some[0]}]), 32) | own[{some[-1]}]" for some in combinations(range(listed), depth))
     described = materialize(_with_signatures(distinct, pivots, index.signature, threshold))
@@ -158,14 +158,18 @@ def _normalized(matrix: np.ndarray) -> np.ndarray:
 
 
 def _choose_pivots(distinct: DataFrame, count: int, width: int, threshold: float, index: PivotIndex) -> np.ndarray:
-    """Sampled vectors, without those that nearly repeat an earlier one: their order would be mere noise."""
+    """Sampled vectors, without those within twice the threshold's angle of an earlier one.
+
+    Linked vectors would see closer pivots in unrelated orders, and miss each other where vectors lie dense.
+    """
+    too_close = 2 * threshold**2 - 1
     wanted = max(min(4 * isqrt(count), index.max_pivots, index.max_pivot_bytes // (8 * width)), 1)
     sample = distinct.orderBy(F.xxhash64("node")).limit(wanted).select("vector").toArrow()["vector"]
     if not len(sample):
         return np.ones((1, width))
     sample = _unit_rows(sample.combine_chunks(), width)
     repeats = [
-        np.tril(sample[start : start + _VECTORS_AT_ONCE] @ sample.T >= threshold, start - 1).any(axis=1)
+        np.tril(sample[start : start + _VECTORS_AT_ONCE] @ sample.T >= too_close, start - 1).any(axis=1)
         for start in range(0, len(sample), _VECTORS_AT_ONCE)
     ]
     return sample[~np.concatenate(repeats)]
