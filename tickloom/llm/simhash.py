@@ -95,7 +95,9 @@ def fingerprint_groups(fingerprints: DataFrame, radius: int = 3, cell_variants:
         return _links(batches, radius)
 
     cells = _variant_cells(distinct, (radius + 1) // 2, cell_variants)
-    links = cells.repartition("depth", "cell").sortWithinPartitions("depth", "cell").mapInArrow(link_cells, LINK_SCHEMA)
+    # A total order makes a task that is run again choose the same links, of which others may have read a part.
+    ordered = cells.repartition("depth", "cell").sortWithinPartitions("depth", "cell", "fingerprint")
+    links = ordered.mapInArrow(link_cells, LINK_SCHEMA)
     labelled = distinct.join(connected_components(links), "node", "left")
     labels = labelled.select("fingerprint", F.coalesce("root", "node").alias("component_id"))
     members = salted_join(fingerprints, labels, ["fingerprint"], spread_by=["doc_id"])
