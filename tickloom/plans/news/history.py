@@ -15,6 +15,7 @@ from tickloom.sources.workspace import Workspace
 
 _NEXT_SEQ = "next_seq"
 _VERSION = "history_version"
+_EARLIER_NEWS = Mark("earlier_news", 0)
 
 
 class NewsHistory:
@@ -40,7 +41,8 @@ class NewsHistory:
         """
         if not self.table.exists():
             return sharing_links(earlier_news, items)
-        self.links.append(_distinct_links(earlier_news), Mark("earlier_news", 0))
+        if not (self.links.has_seen(_EARLIER_NEWS) or earlier_news.isEmpty()):
+            self.links.append(_distinct_links(earlier_news), _EARLIER_NEWS)
         appended = self.table.stored(self.table.parts(since=self.links.position(_VERSION) or 0))
         is_new = F.col("seq").isNull() | (F.col("seq") >= (self.links.position(_NEXT_SEQ) or 0))
         marks = Mark(_VERSION, self.table.version()), Mark(_NEXT_SEQ, self.table.position(_NEXT_SEQ) or 0)
