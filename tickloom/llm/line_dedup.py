@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import let, settled
 from tickloom.llm.corpus import id_and_text, named, one_per_id
+from tickloom.operators.skew import Lookup
 from tickloom.sources.scratch import materialize
 
 _LINE = ["hash_high", "hash_low"]
@@ -58,14 +59,15 @@ def dedup_lines(
     """Apply :func:`keep_bitmaps` to every document: ``doc_id``, ``n_lines``, ``n_dropped``, ``text``, ``original``.
 
     ``text`` is the remaining lines, joined by ``\\n``. It is empty if all went, and unchanged, even if
-    null, if none did. ``original`` is the whole input row.
+    null, if none did. ``original`` is the whole input row. Bitmaps that measure little are broadcast; only
+    beyond that are the texts shuffled to meet them.
     """
     docs = one_per_id(docs, id_col, text_col)
     bitmaps = materialize(_bitmaps(id_and_text(docs, id_col, text_col), rules))
     whole = docs.select(named(id_col).cast("long").alias("doc_id"), F.struct("*").alias("original"))
     text = F.col("original")[text_col]
     kept = F.array_join(kept_lines(_lines(text), F.col("keep_bitmap")), "\n")
-    return whole.join(bitmaps, "doc_id", "left").select(
+    return Lookup(bitmaps, ["doc_id"]).attach(whole, spread_by=["doc_id"], how="left").select(
         "doc_id",
         F.size(_lines(text)).cast("long").alias("n_lines"),
         F.zeroifnull("n_dropped").alias("n_dropped"),
