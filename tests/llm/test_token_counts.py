@@ -8,7 +8,7 @@ import sentencepiece
 from tests.llm.support import by_id, corpus, prose
 from tests.support import read_rows, records
 from tickloom.llm.queries import document_token_counts
-from tickloom.llm.token_counts import SPACE_MARK, UNKNOWN_PENALTY, PrefixTrie, UnigramModel, count_tokens
+from tickloom.llm.token_counts import SPACE_MARK, UNKNOWN_PENALTY, PieceEndings, PrefixTrie, UnigramModel, count_tokens
 from tickloom.llm.token_ids import tokenizer_file
 
 SMALL = {" ": -2.0, "  ": -3.0, "a": -2.0, "b": -2.0, "ab": -4.0, " a": -3.5, "bab": -5.0, "abba": -9.0, "éa": -1.0}
@@ -40,18 +40,18 @@ def test_sample_documents(spark, sample_dir):
     assert sum(row["n_tokens"] for row in found.values()) == pytest.approx(by_merges, rel=0.06)
 
 
-@pytest.mark.parametrize("byte_fallback, max_nodes", [(True, 10**6), (False, 5)])
-def test_ties_unknown_characters_and_a_trie_that_starts_afresh(spark, byte_fallback, max_nodes):
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_ties_and_unknown_characters(spark, byte_fallback):
     draw, model = random.Random(1), UnigramModel(SMALL, byte_fallback)
     texts = ["".join(draw.choices(f"aaabbb  é😀\n{SPACE_MARK}", k=draw.randrange(25))) for _ in range(400)]
-    found = by_id(count_tokens(corpus(spark, enumerate(texts)), model, max_nodes=max_nodes))
+    found = by_id(count_tokens(corpus(spark, enumerate(texts)), model))
     assert [found[n]["n_tokens"] for n in range(len(texts))] == [viterbi_count(text, model) for text in texts]
 
 
 def test_a_shared_prefix_is_scored_once():
-    trie = PrefixTrie(UnigramModel(SMALL), max_nodes=100)
-    assert [trie.count(word) for word in (" abab", " abba", " ab", " abab")] == [2, 4, 2, 2]
-    assert len(trie) == len(" abab") + len("ba")
+    trie = PrefixTrie([" abab", " abba", " ab", " abab"])
+    assert trie.terminal_counts(PieceEndings(UnigramModel(SMALL))).tolist() == [2, 4, 2, 2]
+    assert len(trie.parents) == 1 + len(" abab") + len("ba")
 
 
 def test_odd_rows(spark):

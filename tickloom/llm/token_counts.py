@@ -1,19 +1,20 @@
 """Token counts under a unigram model, by dynamic programming shared along a trie.
 
-The best segmentation of a prefix doesn't depend on what follows it. Each task therefore inserts the
-distinct pre-tokens of its texts into a trie and computes one forward score per trie node, however
-many pre-tokens pass through it. The node at which a pre-token ends stores its token count. Nothing
-is shuffled, and no token sequence is ever built.
+The best segmentation of a prefix doesn't depend on what follows it. A task therefore inserts the
+distinct pre-tokens of a few megabytes of text into a trie and computes one forward score per node,
+however many pre-tokens pass through it. The node at which a pre-token ends stores its token count.
+Nothing is shuffled, and no token sequence is ever built.
 """
 
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -28,6 +29,10 @@ from tickloom.llm.token_ids import tokenizer_file
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# All code points and one more for the root, and the first that take two, three and four bytes.
+_CHARACTERS = 0x110001
+_UTF8_LIMITS = (0x80, 0x800, 0x10000)
+
 
 @dataclass(frozen=True)
 class UnigramModel:
@@ -64,84 +69,89 @@ class UnigramModel:
         return cls(dict(zip(pieces, scores)), any(is_byte))
 
 
-class PrefixTrie:
-    """Pre-tokens by their characters. Each node holds the score and token count of its prefix's best segmentation."""
+class PieceEndings:
+    """A model's pieces read backwards, so that all that end at some place are found in one walk towards the start."""
 
-    def __init__(self, model: UnigramModel, max_nodes: int) -> None:
-        self.max_nodes = max_nodes
+    def __init__(self, model: UnigramModel) -> None:
         self.byte_fallback = model.byte_fallback
         self.unknown_score = min(model.scores.values(), default=0.0) - UNKNOWN_PENALTY
-        # Listing every ending of a piece lets the search for pieces stop as soon as none can match.
-        self.endings = {piece[start:]: -math.inf for piece in model.scores for start in range(1, len(piece))}
-        self.endings.update(model.scores)
-        self._clear()
-
-    def __len__(self) -> int:
-        return len(self.children)
-
-    def count(self, pre_token: str) -> int:
-        """Insert a pre-token, scoring only the prefixes that are new, and return its number of tokens."""
-        if len(self.children) > self.max_nodes:
-            self._clear()
-        children, node, path = self.children, 0, [0]
-        for code_point in map(ord, pre_token):
-            edge = node * 0x110001 + code_point
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._add_node(pre_token, path)
-            path.append(node)
-        return self.tokens[node]
-
-    def _clear(self) -> None:
-        self.children: dict[int, int] = {}
-        self.forward = array("d", [0.0])
-        self.tokens = array("q", [0])
-
-    def _add_node(self, pre_token: str, path: list[int]) -> int:
-        """Score the prefix that is one character longer than ``path``. A tie goes to the longer last piece."""
-        endings, forward, end = self.endings, self.forward, len(path)
-        best, best_start = forward[path[-1]] + self.unknown_score, None
-        for start in range(end - 1, -1, -1):
-            score = endings.get(pre_token[start:end])
-            if score is None:
-                break
-            score += forward[path[start]]
-            if score >= best:
-                best, best_start = score, start
-        if best_start is None:
-            unknown = len(pre_token[end - 1].encode()) if self.byte_fallback else 1
-            self.tokens.append(self.tokens[path[-1]] + unknown)
-        else:
-            self.tokens.append(self.tokens[path[best_start]] + 1)
-        forward.append(best)
-        return len(forward) - 1
+        endings = ["", *{piece[start:] for piece in model.scores for start in range(len(piece))}]
+        numbers = {ending: number for number, ending in enumerate(endings)}
+        self.scores = np.array([model.scores.get(ending, -math.inf) for ending in endings])
+        self._steps = pd.Index([numbers[ending[1:]] * _CHARACTERS + ord(ending[0]) for ending in endings[1:]], "int64")
+
+    def extended(self, endings: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """The numbers of the endings with one more character in front; 0 where no piece ends like that."""
+        return self._steps.get_indexer(endings * _CHARACTERS + characters) + 1
+
+
+class PrefixTrie:
+    """Pre-tokens by their characters, as arrays. Node 0 is the root, and nodes are numbered level by level."""
+
+    def __init__(self, pre_tokens: list[str]) -> None:
+        text = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4")
+        ends = np.cumsum([len(pre_token) for pre_token in pre_tokens], dtype=np.int64)
+        unfinished, positions = np.arange(len(ends)), np.append(0, ends)[:-1]
+        self.terminals = np.zeros(len(ends), np.int64)
+        self.level_starts, edges = [1], [np.array([_CHARACTERS - 1])]
+        while len(unfinished):
+            children, new_edges = pd.factorize(self.terminals[unfinished] * _CHARACTERS + text[positions])
+            self.terminals[unfinished] = self.level_starts[-1] + children
+            self.level_starts.append(self.level_starts[-1] + len(new_edges))
+            edges.append(new_edges)
+            goes_on = positions + 1 < ends[unfinished]
+            unfinished, positions = unfinished[goes_on], positions[goes_on] + 1
+        self.parents, self.characters = np.divmod(np.concatenate(edges), _CHARACTERS)
+
+    def terminal_counts(self, pieces: PieceEndings) -> np.ndarray:
+        """The tokens in each pre-token's best segmentation. A tie goes to the longer last piece."""
+        node, origin, score, tokens = self._last_pieces(pieces)
+        forward = np.append(0.0, np.full(len(self.parents) - 1, -math.inf))
+        counts = np.zeros(len(self.parents), np.int64)
+        for first, end in pairwise(np.searchsorted(node, self.level_starts).tolist()):
+            reached = forward[origin[first:end]] + score[first:end]
+            np.maximum.at(forward, node[first:end], reached)
+            best = first + np.flatnonzero(reached == forward[node[first:end]])
+            counts[node[best]] = counts[origin[best]] + tokens[best]
+        return counts[self.terminals]
+
+    def _last_pieces(self, pieces: PieceEndings) -> list[np.ndarray]:
+        """Each way for a node's prefix to end, shortest first: the node, where the piece begins, score and tokens."""
+        node = origin = np.arange(1, len(self.parents), dtype=np.int32)
+        utf8_bytes = np.searchsorted(_UTF8_LIMITS, self.characters[node], side="right").astype(np.int8) + 1
+        unknown_tokens = utf8_bytes if pieces.byte_fallback else np.ones_like(utf8_bytes)
+        found = [(node, self.parents[node], np.full(len(node), pieces.unknown_score), unknown_tokens)]
+        endings = np.zeros(len(node), np.int64)
+        while len(node):
+            endings = pieces.extended(endings, self.characters[origin])
+            alive = np.flatnonzero(endings)
+            node, origin, endings = node[alive], self.parents[origin[alive]], endings[alive]
+            whole = np.flatnonzero(pieces.scores[endings] > -math.inf)
+            found.append((node[whole], origin[whole], pieces.scores[endings[whole]], np.ones(len(whole), np.int8)))
+        columns = [np.concatenate(column) for column in zip(*found)]
+        order = np.argsort(columns[0], kind="stable")
+        return [column[order] for column in columns]
 
 
 def count_tokens(
-    docs: DataFrame,
-    model: UnigramModel | None = None,
-    *,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    max_nodes: int = 1_000_000,
+    docs: DataFrame, model: UnigramModel | None = None, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_pre_tokens`` and ``n_bytes`` of every row's whole text.
 
     As in SentencePiece, a space is put before the text, and a pre-token is a run of spaces with the
     characters up to the next space. A null or empty text counts 0. Every row gets a result, also
-    repeated rows and those without an id; other columns are ignored, and no rows give none. A task
-    starts a new trie beyond ``max_nodes``, which bounds its memory and doesn't change the counts.
+    repeated rows and those without an id; other columns are ignored, and no rows give none.
     """
     model = model or UnigramModel.from_sentencepiece()
     shared = docs.sparkSession.sparkContext.broadcast((dict(model.scores), model.byte_fallback))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = None
+        pieces = None
         for batch in text_slices(batches):
-            trie = PrefixTrie(UnigramModel(*shared.value), max_nodes) if trie is None else trie
+            pieces = pieces or PieceEndings(UnigramModel(*shared.value))
             texts = pc.replace_substring(batch["text"], SPACE_MARK, " ")
             pre_tokens, sequence, bounds = distinct_chunks(texts, _space_run_starts)
-            tokens = np.fromiter(map(trie.count, pre_tokens), np.int64)
+            tokens = PrefixTrie(pre_tokens).terminal_counts(pieces)
             yield pa.record_batch(
                 [batch["doc_id"], sums_between(tokens[sequence], bounds), np.diff(bounds), batch["n_bytes"]],
                 names=["doc_id", "n_tokens", "n_pre_tokens", "n_bytes"],
