@@ -31,11 +31,15 @@ def shingles(text: str) -> list[tuple]:
 
 def test_window_fingerprints_are_the_majority_of_the_word_hashes(spark):
     text = words(random.Random(1), 75)
-    hashes = [xxhash.xxh64(word.encode(), seed=42).intdigest() for word in text]
+
+    def simhash(window: list[str]) -> int:
+        hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in window]
+        for place in (place for place in range(1, len(window)) if len(window[place].encode()) <= 3):
+            hashes[place] = xxhash.xxh64_intdigest(window[place - 1].encode(), hashes[place])
+        return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(window))
+
     expected = {
-        (start, size): sum(
-            1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes[start : start + size]) > size
-        )
+        (start, size): simhash(text[start : start + size])
         for size, step in WINDOW_STEPS.items()
         for start in range(0, len(text) - size + 1, step)
     }

@@ -31,6 +31,7 @@ from tickloom.sources.scratch import materialize
 
 # Window sizes in words, with the step between a document's windows. Odd sizes leave no bit tied.
 WINDOW_STEPS = {1: 1, 3: 1, 5: 1, 7: 1, 11: 2, 15: 2, 23: 2, 31: 4, 47: 4, 63: 4}
+_SHORT_WORD_BYTES = 3
 _MATCH_SCHEMA = "doc_id long, item_id long, similarity double, first_word int"
 
 
@@ -42,14 +43,14 @@ class MatchRules:
     shingle of ``shingle_words`` words weighs its count in the item times its inverse frequency among
     the items, so a template that many items share proves little. Windows are hit at ``radius``
     differing bits or fewer, through ``blocks`` blocks. No more than about ``index_rows`` index
-    entries of 48 bytes are broadcast at once; a larger benchmark takes several scans of the documents.
+    entries of 100 bytes are broadcast at once; a larger benchmark takes several scans of the documents.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
     radius: int = 7
     blocks: int = 4
-    index_rows: int = 2_000_000
+    index_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not (0 < self.similarity <= 1 and 2 <= self.blocks <= BITS):
@@ -119,18 +120,25 @@ def drop_contaminated(
     """The documents without :func:`benchmark_matches`, with all their columns."""
     docs = one_per_id(docs, id_col, text_col)
     matches = _matches(id_and_text(docs, id_col, text_col), items, rules)
-    return without_ids(docs, id_col, materialize(matches.select("doc_id").distinct()))
+    return without_ids(docs, id_col, matches.select("doc_id").distinct())
 
 
 def window_fingerprints(texts: DataFrame, steps: dict[int, int]) -> DataFrame:
     """A row per window of the array ``words``, adding its ``start``, ``size`` and ``fingerprint``.
 
     ``steps`` maps each window size to the distance between starts, a multiple of the least one.
+    Every word is a feature. A short one is hashed together with the word before it in the window, since
+    a few articles would otherwise outvote the rest and make unrelated windows look alike.
+
     Bit counts are kept in bit planes, 64 counters to a long, and a longer window adds to the counts
     of the shorter one with the same start.
     """
+
+    def feature(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", place - 1)))
+
     sizes = sorted(steps)
-    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    hashed = texts.withColumn("hashes", F.transform("words", feature))
     last_start = F.greatest(F.size("hashes") - sizes[0], F.lit(0))
     rows = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(min(steps.values())))))
     carried, planes = rows.columns, []
@@ -219,7 +227,8 @@ def _add_words(planes: Sequence[str], places: range) -> tuple[list[str], list[st
         return name
 
     summed: list[str] = []
-    carries = [term(f"coalesce(get(hashes, start + {place}), 0L)") for place in places]
+    first_word = "xxhash64(get(words, start))"
+    carries = [term(f"coalesce(get(hashes, start + {place}), 0L)" if place else first_word) for place in places]
     while waiting := deque([*planes[len(summed) : len(summed) + 1], *carries]):
         carries = []
         while len(waiting) > 1:
