@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import exactly
 from tickloom.operators.ranking import last_per_key
 from tickloom.operators.skew import Lookup
 from tickloom.sources.files import Location
@@ -23,12 +24,7 @@ def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     table = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
     is_small = Location(spark, f"{folder}/{name}.parquet").size() < cores * _SMALLEST_SCAN_TASK
-    return table.repartition(cores, named(table.columns[0])) if is_small else table
-
-
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or back quotes."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return table.repartition(cores, exactly(table.columns[0])) if is_small else table
 
 
 def one_per_id(rows: DataFrame, id_col: str, content_col: str) -> DataFrame:
@@ -37,8 +33,8 @@ def one_per_id(rows: DataFrame, id_col: str, content_col: str) -> DataFrame:
     Rows without an id are left out. Of several rows with one id, that with the greatest content
     stays. The ids alone are checked first, so a table that has no repeats is not shuffled.
     """
-    rows = rows.where(named(id_col).isNotNull())
-    if rows.groupBy(named(id_col).alias("id")).count().where("count > 1").count() == 0:
+    rows = rows.where(exactly(id_col).isNotNull())
+    if rows.groupBy(exactly(id_col).alias("id")).count().where("count > 1").count() == 0:
         return rows
     whole = rows.select(F.struct("*").alias("row"))
     row = F.col("row")
@@ -47,7 +43,8 @@ def one_per_id(rows: DataFrame, id_col: str, content_col: str) -> DataFrame:
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with an operator's own. Null text is empty."""
-    return docs.select(named(id_col).cast("long").alias("doc_id"), F.coalesce(named(text_col), F.lit("")).alias("text"))
+    text = F.coalesce(exactly(text_col), F.lit(""))
+    return docs.select(exactly(id_col).cast("long").alias("doc_id"), text.alias("text"))
 
 
 def without_ids(docs: DataFrame, id_col: str, unwanted: DataFrame) -> DataFrame:
@@ -55,6 +52,6 @@ def without_ids(docs: DataFrame, id_col: str, unwanted: DataFrame) -> DataFrame:
 
     Ids that measure little are broadcast; only beyond that are the documents shuffled.
     """
-    whole = docs.select(named(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    whole = docs.select(exactly(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
     ids = Lookup(materialize(unwanted.select("doc_id")), ["doc_id"])
     return ids.attach(whole, spread_by=["doc_id"], how="left_anti").select("row.*")

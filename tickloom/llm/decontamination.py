@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import first_match, settled
-from tickloom.llm.corpus import id_and_text, named, one_per_id, without_ids
+from tickloom.llm.corpus import id_and_text, one_per_id, without_ids
 from tickloom.llm.simhash import BITS, flip_masks, long_array
 from tickloom.operators.frames import empty_frame, union_all
 from tickloom.operators.skew import Lookup, salted_join
@@ -210,8 +210,8 @@ def _distinct_items(items: DataFrame, rules: MatchRules) -> DataFrame:
     shortest_copy = F.ceil(F.size("words") * rules.similarity - 1e-9)
     wanted = first_match((shortest_copy >= size + step - 1, size) for size, step in reversed(WINDOW_STEPS.items()))
     return (
-        items.groupBy(_words(named("text")).alias("words"))
-        .agg(F.min(named("item_id").cast("long")).alias("item_id"))
+        items.groupBy(_words(F.col("text")).alias("words"))
+        .agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
         .where(F.size("words") > 0)
         .withColumns({"item": F.xxhash64("words"), "length": F.size("words"), "wanted": wanted})
     )

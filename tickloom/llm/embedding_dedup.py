@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from tickloom.functions.columns import exactly
 from tickloom.llm.batches import group_starts, whole_groups
 from tickloom.llm.components import connected_components, star_links
-from tickloom.llm.corpus import named, one_per_id
+from tickloom.llm.corpus import one_per_id
 from tickloom.operators.frames import union_all
 from tickloom.operators.skew import Lookup, salted_join
 from tickloom.sources.scratch import materialize
@@ -83,9 +84,9 @@ def embedding_duplicates(
     greatest vector. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = one_per_id(vectors, id_col, vector_col).select(
-        named(id_col).cast("long").alias("vec_id"),
-        named(vector_col).alias("vector"),
-        (named(label_col) if label_col else F.lit(0)).alias("label"),
+        exactly(id_col).cast("long").alias("vec_id"),
+        exactly(vector_col).alias("vector"),
+        (exactly(label_col) if label_col else F.lit(0)).alias("label"),
     )
     is_finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
     is_usable = F.col("label").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)

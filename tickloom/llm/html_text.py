@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.functions.columns import exactly
 from tickloom.llm.batches import text_slices
-from tickloom.llm.corpus import named
 from tickloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Document, Element
 
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
@@ -48,7 +48,7 @@ def extract_text(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "
             columns = [pa.array(values, batch["html"].type) for values in (titles, texts)]
             yield pa.record_batch([batch["page_id"], *columns], names=["page_id", "title", "text"])
 
-    pages = pages.select(named(id_col).alias("page_id"), named(html_col).cast("string").alias("html"))
+    pages = pages.select(exactly(id_col).alias("page_id"), exactly(html_col).cast("string").alias("html"))
     schema = StructType([pages.schema["page_id"]]).add("title", "string").add("text", "string")
     return pages.mapInArrow(render_all, schema).withColumn("n_chars", F.length("text").cast("long"))
 

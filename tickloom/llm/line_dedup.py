@@ -13,8 +13,8 @@ from string import ascii_lowercase, ascii_uppercase, whitespace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import let, settled
-from tickloom.llm.corpus import id_and_text, named, one_per_id
+from tickloom.functions.columns import exactly, let, settled
+from tickloom.llm.corpus import id_and_text, one_per_id
 from tickloom.operators.skew import Lookup
 from tickloom.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def dedup_lines(
     """
     docs = one_per_id(docs, id_col, text_col)
     bitmaps = materialize(_bitmaps(id_and_text(docs, id_col, text_col), rules))
-    whole = docs.select(named(id_col).cast("long").alias("doc_id"), F.struct("*").alias("original"))
+    whole = docs.select(exactly(id_col).cast("long").alias("doc_id"), F.struct("*").alias("original"))
     text = F.col("original")[text_col]
     kept = F.array_join(kept_lines(_lines(text), F.col("keep_bitmap")), "\n")
     return Lookup(bitmaps, ["doc_id"]).attach(whole, spread_by=["doc_id"], how="left").select(

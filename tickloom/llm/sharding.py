@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import named
+from tickloom.functions.columns import exactly
 from tickloom.sources.scratch import materialize
 
 
@@ -60,8 +60,8 @@ def plan_shards(
     """
     if shards < 1 or fan_out < 2:
         raise ValueError("There must be at least one shard, and a fan-out of at least 2.")
-    content = F.coalesce(named(text_col), F.lit("")).cast("binary")
-    group, doc_id = F.xxhash64(named(group_col or text_col)), named(id_col).cast("long")
+    content = F.coalesce(exactly(text_col), F.lit("")).cast("binary")
+    group, doc_id = F.xxhash64(exactly(group_col or text_col)), exactly(id_col).cast("long")
     size, checksum = F.length(content).cast("long") + 1, F.crc32(content)
     rows = docs.select(group.alias("key"), doc_id.alias("doc_id"), checksum.alias("text_crc32"), size.alias("size"))
     placed = _with_running_totals(materialize(rows))

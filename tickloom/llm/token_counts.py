@@ -1,7 +1,7 @@
 """Token counts under a unigram model, by dynamic programming shared along a trie.
 
 The best segmentation of a prefix doesn't depend on what follows it. A task therefore inserts the
-distinct pre-tokens of a few megabytes of text into a trie and computes one forward score per node,
+distinct pre-tokens of a slice of its texts into a trie and computes one forward score per node,
 however many pre-tokens pass through it. The node at which a pre-token ends stores its token count.
 Nothing is shuffled, and no token sequence is ever built.
 """

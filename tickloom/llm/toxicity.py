@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import exactly
 from tickloom.llm.batches import text_slices
-from tickloom.llm.corpus import id_and_text, named
+from tickloom.llm.corpus import id_and_text
 from tickloom.operators.ranking import last_per_key
 from tickloom.sources.scratch import materialize
 
@@ -74,7 +75,7 @@ def train_toxicity(
     count once, and are toxic if any of their labels says so. Texts without a sentence teach nothing.
     Unless there are examples of both classes, the model has no features and scores all texts near 0.
     """
-    labels = labels.select(named(id_col).cast("long").alias("doc_id"), named(label_col).cast("boolean").alias("toxic"))
+    labels = labels.select(exactly(id_col).cast("long"), exactly(label_col).cast("boolean")).toDF("doc_id", "toxic")
     sample, examples, toxic_examples = _sample(id_and_text(docs, id_col, text_col), labels.dropna(), training)
     if not 0 < toxic_examples < examples:
         return ToxicityModel({}, _LOWEST_BIAS)

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.functions.columns import exactly
 from tickloom.llm.batches import SLICE_BYTES, text_slices
-from tickloom.llm.corpus import named
 from tickloom.llm.html_text import page_title, render
 from tickloom.llm.html_tree import Document
 from tickloom.llm.warc_format import (
@@ -67,7 +67,7 @@ def derive_records(
     fields = StructType.fromDDL(_DERIVED)
     arrow_fields = to_arrow_schema(fields)
     key = "source_key" if key_col.lower() in fields.names else key_col
-    records = records.select(named(key_col).alias("key"), named(record_col).cast("binary").alias("record"))
+    records = records.select(exactly(key_col).alias("key"), exactly(record_col).cast("binary").alias("record"))
 
     def derive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "record"):
