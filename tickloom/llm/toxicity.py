@@ -221,7 +221,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[Dat
     sizes = sizes.orderBy("draw", "key").limit(training.max_examples).toArrow().to_pandas()
     sizes = sizes[sizes["size"] <= training.max_bytes]
     within = sizes[sizes["size"].cumsum() <= training.max_bytes]
-    fits = (F.col("draw") <= int(max(within["draw"], default=0))) & (F.octet_length("text") <= training.max_bytes)
+    last_draw, last_key = max(zip(within["draw"], within["key"]), default=(0, 0))
+    fits = f"(draw, key) <= ({last_draw}L, {last_key}L) AND octet_length(text) <= {training.max_bytes}"
     tasks = min(int(within["size"].sum()) // (512 * 1024) + 1, docs.sparkSession.sparkContext.defaultParallelism)
     return sample.where(fits).repartition(tasks), len(within), int(within["toxic"].sum())
 
