@@ -76,8 +76,8 @@ def benchmark_matches(
 
     ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits, lower-cased, so
     case, punctuation and spacing don't hide a copy. A copy that is whole, or cut to no less than
-    ``rules.similarity`` of its words, is always found; an edited one if any of its windows stays
-    within the radius. Of equally good copies the first is reported.
+    ``rules.similarity`` of its words, always reaches verification; an edited one does if any of its
+    windows stays within the radius. Of equally good copies the first is reported.
 
     An item shorter than a shingle is one shingle. Null and empty texts match nothing, on either
     side; long ones count whole. Items with the same words are one item, under the smallest id that
