@@ -33,6 +33,7 @@ from tickloom.sources.scratch import materialize
 BITS = 64
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_535
+_FINGERPRINTS_PER_TASK = 100_000
 _FEWEST_CELL_BITS = 10
 _SPLIT_BITS = 8
 
@@ -128,7 +129,11 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 def _variant_cells(distinct: DataFrame, reach: int, cell_variants: int) -> DataFrame:
     """A record per fingerprint and cell that it has variants in, with the flips ``left`` for the bits above it."""
-    cells_wanted = 4 * distinct.count() * _ball_size(BITS, reach) // cell_variants
+    count = distinct.count()
+    cells_wanted = 4 * count * _ball_size(BITS, reach) // cell_variants
+    if count > _FINGERPRINTS_PER_TASK:
+        # Spark sizes tasks by what they read, and these write hundreds of times as much.
+        distinct = distinct.repartition(count // _FINGERPRINTS_PER_TASK + 1, "fingerprint")
     depth = min(max(cells_wanted.bit_length(), _FEWEST_CELL_BITS), BITS)
     whole_balls = distinct.withColumns({"cell": F.lit(0).cast("long"), "left": F.lit(reach)})
     records = _fix_bits(whole_balls, range(depth), reach)
