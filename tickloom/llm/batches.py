@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1536 * 1024
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -19,6 +19,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and would otherwise carry what one operator freed into the next one's tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:

@@ -25,7 +25,7 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 # Short words in Latin, Greek or Cyrillic, whose letters are the same in every version of Unicode in use.
 _PLAIN_WORD = re.compile(r"[\0-\u052f]{1,100}")
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
 _REMEMBERED_CHARS = 32
 
 
