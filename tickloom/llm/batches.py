@@ -72,4 +72,6 @@ def distinct_chunks(
     cuts = np.flatnonzero(marks)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     encoded = chunks.dictionary_encode()
-    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), np.searchsorted(cuts, offsets)
+    # Strings leave Arrow many times faster by way of NumPy than one by one.
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return distinct, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets)
