@@ -14,6 +14,7 @@ from tickloom.llm.toxicity import ToxicityModel, Training, drop_toxic, score_tox
 LABELS = "doc_id long, toxic int"
 # Insults made up for these tests.
 INSULTS = ["vexwit", "Vexwits", "quorzhead", "JUXY"]
+TIRADE = ["vexwit", "quorzhead", "juxy", "zwoxling", "blixq", "fuzzwax"]
 MODEL = ToxicityModel({"juxy": 8.0, "vexw*": 5.0}, -5.0)
 
 
@@ -53,6 +54,19 @@ def test_document_labels_teach_which_sentences_offend(spark, insulting):
         assert (found[number]["score"] >= 0.7) == bool(guilty)
 
 
+def test_an_insult_is_learned_even_if_others_explain_all_its_documents(spark):
+    draw, texts = random.Random(2), []
+    for number in range(800):
+        sentences = [prose(draw, 6) for _ in range(8)]
+        if number % 4 == 0:
+            sentences += [f"{prose(draw, 3)} {insult}" for insult in draw.sample(TIRADE, 3)]
+        texts.append(". ".join(sentences))
+    labels = table(spark, LABELS, ((number, int(number % 4 == 0)) for number in range(len(texts))))
+    model = train_toxicity(corpus(spark, enumerate(texts)), labels)
+    alone = records(score_toxicity(corpus(spark, enumerate(TIRADE)), model), "doc_id")
+    assert [(row["score"] >= 0.7, len(row["offending"])) for row in alone] == [(True, 1)] * len(TIRADE)
+
+
 def test_neither_held_out_labels_nor_partitioning_change_the_model(spark, insulting):
     docs = corpus(spark, ((n, text) for n, (text, _) in enumerate(insulting)))
     labels = [(n, int(guilty is not None)) for n, (_, guilty) in enumerate(insulting)]

@@ -41,14 +41,16 @@ class Training:
 
     The sample is the labelled documents with the lowest id hashes, as many as fit in ``max_examples``
     rows and ``max_bytes`` of whole texts. Spark counts its features and keeps the ``max_features`` that
-    lean most towards toxic documents. ``penalty`` is the gain in log likelihood with which a feature
-    has to pay for its weight, and ``steps`` the number of gradient steps.
+    lean most towards toxic documents. ``penalty`` times half the squared weights is taken off the log
+    likelihood. ``sentence_weight`` is how much a sentence counts as an example of its own, with its
+    document's label, where a document counts 1. ``steps`` is the number of gradient steps.
     """
 
     max_examples: int = 20_000
     max_bytes: int = 64 * 1024 * 1024
     max_features: int = 10_000
-    penalty: float = 0.1
+    penalty: float = 0.03
+    sentence_weight: float = 0.01
     steps: int = 300
 
 
@@ -248,8 +250,9 @@ def _leaning_features(sample: DataFrame, toxic_share: float, limit: int) -> list
 def _fit(bags: pa.Table, features: int, training: Training) -> tuple[np.ndarray, float]:
     """Maximize the noisy-or likelihood with Adam, keeping weights at 0 or above.
 
-    Sentences without a feature all score alike and are only counted. The penalty grows with the
-    logarithm of a weight, so a few strong features beat many weak ones that explain the same texts.
+    Sentences without a feature all score alike and are only counted. Insults come in company, so a few
+    of them can explain every toxic example. The likelihood then doesn't care about the others,
+    and it is the sentences' faint pull towards their documents' labels that makes those offend too.
     """
     is_toxic, sentences = bags["toxic"].to_numpy(), bags["sentences"].to_numpy()
     bag = pc.list_parent_indices(bags["features"].combine_chunks()).to_numpy()
@@ -266,8 +269,9 @@ def _fit(bags: pa.Table, features: int, training: Training) -> tuple[np.ndarray,
         hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[feature], len(owner)))
         total = np.bincount(owner, hazards, len(bags)) + plain * np.logaddexp(0, bias)
         by_total = np.where(is_toxic, 1 - 1 / _chance(total), 1.0)
-        by_sentence = by_total[owner] * _chance(hazards)
-        by_weight = np.bincount(feature, by_sentence[sentence], features) + training.penalty / (1 + weights)
+        chances = _chance(hazards)
+        by_sentence = by_total[owner] * chances + training.sentence_weight * (chances - is_toxic[owner])
+        by_weight = np.bincount(feature, by_sentence[sentence], features) + training.penalty * weights
         gradient = np.append(by_weight, by_sentence.sum() + by_total @ plain * _chance(np.logaddexp(0, bias)))
         mean += 0.1 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
