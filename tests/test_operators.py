@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, column, frame, records, settings, tick
+from tests.support import assert_same_rows, at, column, frame, plan_of, records, settings, tick
 from tickloom.operators import skew
+from tickloom.operators.asof import nearest_values
 from tickloom.operators.frames import local_frame
 from tickloom.operators.logistic import fit_logistic
 from tickloom.operators.ridge import moments_by
@@ -33,6 +34,22 @@ def ticks(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def burst(spark):
+    """2,000 ticks: most of one asset in the two milliseconds around the start of 1970, a few in other minutes."""
+    return spark.range(-1000, 1000).selectExpr(
+        "if(id % 200 = 7, 'QUIET', 'HOT') AS crypto",
+        "timestamp_micros(if(id % 100 = 0, id * 1000000, id)) AS ts_utc",
+        "id AS seq",
+        "double(hash(id)) AS price_usd",
+    )
+
+
+def measure(rows, window):
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumn("partition_rows", F.count("*").over(whole))
+
+
 def neighbours(rows, window):
     return rows.withColumns({"back": F.lag("seq", 7).over(window), "ahead": F.lead("seq", 2).over(window)})
 
@@ -45,15 +62,29 @@ def test_sliced_scan_equals_one_window(spark, ticks, slice_size):
 
 
 def test_no_window_holds_much_more_than_a_slice(ticks, strained):
-    def measure(rows, window):
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumn("partition_rows", F.count("*").over(whole))
-
     sizes = column(scan_series(ticks, measure, hot_keys(ticks), before=7, after=2), "partition_rows")
     assert len(sizes) == 671 + 5
     assert max(sizes) < 40 + 70 + 20
 
 
+def test_a_burst_within_one_minute_is_sliced_too(burst, strained):
+    sizes = column(scan_series(burst, measure, hot_keys(burst), before=7, after=2), "partition_rows")
+    assert len(sizes) == 2000 and max(sizes) <= 5 * 40
+
+
+@pytest.mark.parametrize("use_scratch", [True, False])
+def test_a_sliced_burst_equals_one_window(burst, strained, use_scratch):
+    sliced = scan_series(burst, neighbours, hot_keys(burst), before=7, after=2, use_scratch=use_scratch)
+    assert plan_of(sliced).count("Range (") == (1 if use_scratch else 3)
+    assert_same_rows(sliced, scan_series(burst, neighbours, HotKeys()))
+
+
+def test_numbering_and_lookups_across_the_cells_of_a_burst(burst, strained):
+    hot, probes, sparse = hot_keys(burst), burst.select("crypto", "ts_utc"), burst.where("seq % 150 = 1")
+    assert_same_rows(number_series(burst, hot), number_series(burst, HotKeys()))
+    assert_same_rows(*(nearest_values(probes, sparse, "price_usd", keys) for keys in (hot, HotKeys())))
+
+
 def test_every_key_is_split_when_too_many_are_hot(spark, ticks, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 0)
     with settings(spark, {SLICE_ROWS: "3"}):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, as_column
 
+MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 _LOCAL_TIME_LENGTH = len("2025-11-03 14:00:00")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import floor_hour, minute_no
+from tickloom.functions.times import floor_hour
 from tickloom.operators.frames import union_all
-from tickloom.operators.series import merge_repeats
+from tickloom.operators.series import merge_repeats, with_time_cells
 from tickloom.operators.skew import HotKeys
+from tickloom.sources.scratch import materialize
 
 
 def _carried(value: str, order: WindowSpec, until: int = Window.currentRow) -> Column:
@@ -21,7 +22,7 @@ def nearest_values(probes: DataFrame, ticks: DataFrame, value: str, hot: HotKeys
 
     ``at_or_before`` and ``at_or_after`` are found however far away they lie, and are null if there is
     no such tick; of ticks with the same time, the highest ``seq`` counts. A hot asset is searched
-    minute by minute, and a probe whose own minute can't answer falls back on the nearest that can.
+    in cells of a minute or less, and a probe whose own cell can't answer falls back on the nearest that can.
     """
     parts = ["crypto"]
     ticks, asked = ticks.withColumn("_probe", F.lit(False)), probes.withColumn("_probe", F.lit(True))
@@ -29,9 +30,9 @@ def nearest_values(probes: DataFrame, ticks: DataFrame, value: str, hot: HotKeys
     if hot:
         is_hot = hot.covers("crypto")
         crowded = union_all(merge_repeats(ticks.where(is_hot)), asked.where(is_hot))
-        crowded = crowded.withColumn("_minute", minute_no("ts_utc"))
+        crowded = with_time_cells(materialize(crowded))
         timeline = union_all(timeline.where(~is_hot), crowded)
-        parts.append("_minute")
+        parts.append("_cell")
     part = Window.partitionBy(*parts)
     answers = timeline.withColumns(
         {
@@ -40,24 +41,24 @@ def nearest_values(probes: DataFrame, ticks: DataFrame, value: str, hot: HotKeys
         }
     ).where("_probe")
     if hot:
-        answers = answers.join(_beyond_minute(crowded, value), parts, "left").withColumns(
+        answers = answers.join(_beyond_cell(crowded, value), parts, "left").withColumns(
             {"at_or_before": F.coalesce("at_or_before", "_earlier"), "at_or_after": F.coalesce("at_or_after", "_later")}
         )
     return answers.select(*probes.columns, "at_or_before", "at_or_after")
 
 
-def _beyond_minute(timeline: DataFrame, value: str) -> DataFrame:
-    """For each minute of the timeline, the last value before it and the first value after it."""
+def _beyond_cell(timeline: DataFrame, value: str) -> DataFrame:
+    """For each cell of the timeline, the last value before it and the first value after it."""
     valued_at = F.when(~F.col("_probe"), F.col("ts_utc"))
     asset = Window.partitionBy("crypto")
     return (
-        timeline.groupBy("crypto", "_minute")
+        timeline.groupBy("crypto", "_cell")
         .agg(F.min_by(value, valued_at).alias("_open"), F.max_by(value, valued_at).alias("_close"))
         .select(
             "crypto",
-            "_minute",
-            _carried("_close", asset.orderBy("_minute"), until=-1).alias("_earlier"),
-            _carried("_open", asset.orderBy(F.desc("_minute")), until=-1).alias("_later"),
+            "_cell",
+            _carried("_close", asset.orderBy("_cell"), until=-1).alias("_earlier"),
+            _carried("_open", asset.orderBy(F.desc("_cell")), until=-1).alias("_later"),
         )
     )
 

@@ -1,25 +1,27 @@
 """Row-based windows over tick series, exact even when one asset is too large for one task.
 
-An ordinary asset is one window partition. A hot asset is cut, at minute boundaries, into slices of
-about ``spark.tickloom.sliceRows`` rows. Only its per-minute row counts ever meet in one task, and the
-calendar bounds those.
+An ordinary asset is one window partition. A hot asset is cut, between cells of time, into slices of
+about ``spark.tickloom.sliceRows`` rows. A cell is a minute, or a small part of a minute that holds a burst.
+Only the row counts of an asset's cells ever meet in one task, and the calendar bounds those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import minute_no
+from tickloom.functions.times import MICROS_PER_MINUTE, minute_no
 from tickloom.operators.frames import union_all
-from tickloom.operators.skew import HotKeys
+from tickloom.operators.skew import HotKeys, hot_keys
 from tickloom.session import slice_rows
 from tickloom.sources.scratch import materialize
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
+_ASSET_CELL = ["crypto", "_cell"]
+
 
 def in_time_order() -> WindowSpec:
     """One asset's rows, oldest first. Use it only on series that the calendar bounds, such as hourly ones."""
@@ -32,17 +34,38 @@ def merge_repeats(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy("crypto", "ts_utc").agg(*(F.max_by(name, "seq").alias(name) for name in values))
 
 
-def scan_series(ticks: DataFrame, step: WindowStep, hot: HotKeys, before: int = 0, after: int = 0) -> DataFrame:
+def with_time_cells(crowded: DataFrame) -> DataFrame:
+    """Add ``_cell`` to the rows of hot assets: the microsecond at which a row's cell of time begins.
+
+    A minute in which an asset has more rows than a slice is divided into cells of as many microseconds
+    as a slice has rows, so none of them has more distinct times than that. Of very many such minutes the
+    fullest are divided; any other holds less than a thousandth of the rows.
+    """
+    minute, within = minute_no("ts_utc"), F.pmod(F.unix_micros("ts_utc"), F.lit(MICROS_PER_MINUTE))
+    asset_minute = F.xxhash64("crypto", minute)
+    is_burst = asset_minute.isin(*hot_keys(crowded, asset_minute).values)
+    offset = F.when(is_burst, within - within % slice_rows(crowded.sparkSession)).otherwise(0)
+    return crowded.withColumn("_cell", minute * MICROS_PER_MINUTE + offset)
+
+
+def scan_series(
+    ticks: DataFrame, step: WindowStep, hot: HotKeys, before: int = 0, after: int = 0, *, use_scratch: bool = True
+) -> DataFrame:
     """Keep the highest ``seq`` per ``crypto`` and ``ts_utc``, and run ``step(rows, window)`` over each series.
 
     ``step`` adds columns that look at most ``before`` rows back and ``after`` rows ahead. Ordinary
     assets need one shuffle and one sort for all of it. Each slice of a hot asset also gets copies of
-    the neighbouring minutes that its edge rows look into; the copies are dropped afterwards.
+    the neighbouring cells that its edge rows look into; the copies are dropped afterwards.
+
+    The ticks of hot assets are read and merged once, into a scratch table. That lasts as long as the
+    application, so a stream turns ``use_scratch`` off and has them read again instead.
     """
     parts = ["crypto"]
     if hot:
         is_hot = hot.covers("crypto")
-        ticks = union_all(ticks.where(~is_hot), _overlapping_slices(ticks.where(is_hot), before, after))
+        merged = merge_repeats(ticks.where(is_hot))
+        crowded = with_time_cells(materialize(merged) if use_scratch else merged)
+        ticks = union_all(ticks.where(~is_hot), _overlapping_slices(crowded, before, after))
         parts.append("_slice")
     part = Window.partitionBy(*parts)
     superseded = F.lead("ts_utc").over(part.orderBy("ts_utc", "seq")).eqNullSafe(F.col("ts_utc"))
@@ -58,10 +81,9 @@ def number_series(series: DataFrame, hot: HotKeys) -> DataFrame:
     if not hot:
         return series.withColumns(plain)
     series, part = materialize(series), Window.partitionBy("crypto", "_home")
-    crowded = series.where(hot.covers("crypto"))
-    layout = _minute_layout(crowded).select(
-        "crypto",
-        "_minute",
+    crowded = with_time_cells(series.where(hot.covers("crypto")))
+    layout = _cell_layout(crowded).select(
+        *_ASSET_CELL,
         "_home",
         F.min("_start").over(part).alias("_offset"),
         F.sum("_rows").over(whole).alias("series_rows"),
@@ -71,39 +93,34 @@ def number_series(series: DataFrame, hot: HotKeys) -> DataFrame:
     return union_all(series.where(~hot.covers("crypto")).withColumns(plain), sliced)
 
 
-def _overlapping_slices(ticks: DataFrame, before: int, after: int) -> DataFrame:
-    """One copy of each distinct tick per ``_slice`` that reads it; ``_home`` is the slice that reports it."""
-    # A minute is read by the later minutes that begin fewer than ``before`` rows after it ends.
-    end = F.sum("_distinct").over(_by_minute())
+def _overlapping_slices(series: DataFrame, before: int, after: int) -> DataFrame:
+    """One copy of each row per ``_slice`` that reads it; ``_home`` is the slice that reports it."""
+    # A cell is read by the later cells that begin fewer than ``before`` rows after it ends.
     reach = Window.partitionBy("crypto").orderBy("_end").rangeBetween(0, before - 1)
-    readers = F.collect_set("_home").over(_by_minute().rowsBetween(-after, 0))
+    readers = F.collect_set("_home").over(_by_cell().rowsBetween(-after, 0))
     if before:
         readers = F.array_union(readers, F.collect_set("_next_home").over(reach))
     layout = (
-        _minute_layout(ticks)
-        .withColumns({"_end": end, "_next_home": F.lead("_home").over(_by_minute())})
-        .select("crypto", "_minute", "_home", readers.alias("_readers"))
+        _cell_layout(series)
+        .withColumns({"_end": F.col("_start") + F.col("_rows"), "_next_home": F.lead("_home").over(_by_cell())})
+        .select(*_ASSET_CELL, "_home", readers.alias("_readers"))
     )
-    return _place(merge_repeats(ticks), layout).withColumn("_slice", F.explode("_readers")).drop("_readers")
+    return _place(series, layout).withColumn("_slice", F.explode("_readers")).drop("_readers")
 
 
-def _by_minute() -> WindowSpec:
-    return Window.partitionBy("crypto").orderBy("_minute")
+def _by_cell() -> WindowSpec:
+    return Window.partitionBy("crypto").orderBy("_cell")
 
 
-def _minute_layout(ticks: DataFrame) -> DataFrame:
-    """For each minute of each asset: its row count, the rows before it and the slice it belongs to.
-
-    ``_distinct`` is a lower bound on its distinct times, from a 64-bit map of their hashes. That is
-    enough to size the overlaps, and unlike an exact count it needs no shuffle of the ticks.
-    """
+def _cell_layout(series: DataFrame) -> DataFrame:
+    """For each cell of each asset: its row count, the rows before it and the slice it belongs to."""
     return (
-        ticks.groupBy("crypto", minute_no("ts_utc").alias("_minute"))
-        .agg(F.count("*").alias("_rows"), F.expr("bit_count(bit_or(shiftleft(1L, hash(ts_utc))))").alias("_distinct"))
-        .withColumn("_start", F.sum("_rows").over(_by_minute()) - F.col("_rows"))
-        .withColumn("_home", F.floor(F.col("_start") / slice_rows(ticks.sparkSession)))
+        series.groupBy(*_ASSET_CELL)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_start", F.sum("_rows").over(_by_cell()) - F.col("_rows"))
+        .withColumn("_home", F.floor(F.col("_start") / slice_rows(series.sparkSession)))
     )
 
 
 def _place(series: DataFrame, layout: DataFrame) -> DataFrame:
-    return series.withColumn("_minute", minute_no("ts_utc")).join(layout, ["crypto", "_minute"]).drop("_minute")
+    return series.join(layout, _ASSET_CELL).drop("_cell")

@@ -82,9 +82,9 @@ def with_next_return(prices: DataFrame, window: WindowSpec) -> DataFrame:
     )
 
 
-def next_returns(priced: DataFrame, hot: HotKeys) -> DataFrame:
+def next_returns(priced: DataFrame, hot: HotKeys, *, use_scratch: bool = True) -> DataFrame:
     """One price per symbol and time, the one that arrived last, with the return that followed it."""
-    return scan_series(priced, with_next_return, hot, after=1).drop("seq")
+    return scan_series(priced, with_next_return, hot, after=1, use_scratch=use_scratch).drop("seq")
 
 
 def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:

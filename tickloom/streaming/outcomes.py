@@ -78,7 +78,8 @@ def start_prediction_outcomes(
         )
         with index.scope(batch) as scope:
             series, predicted = run_together(spark, lambda: scope.context(prices), lambda: scope.context(predictions))
-            scope.replace(daily, _daily_tallies(judge(predicted, next_returns(series, hot_keys(series)))), mark)
+            returns = next_returns(series, hot_keys(series), use_scratch=False)
+            scope.replace(daily, _daily_tallies(judge(predicted, returns)), mark)
             parts = overall.parts_of(scope.assets)
             others = overall.read(parts).join(scope.assets, "crypto", "left_anti")
             overall.replace(union_all(others, _overall(having_keys(daily.read(), scope.assets, "crypto"))), parts, mark)
