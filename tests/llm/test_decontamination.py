@@ -29,6 +29,27 @@ def shingles(text: str) -> list[tuple]:
     return list(zip(*(found[start:] for start in range(5))))
 
 
+def containments(items: list[str], docs: list[str]) -> dict[tuple[int, int], float]:
+    """The weighted share of each item's shingles in each document, where it is 0.8 or more."""
+    wanted, held = ([Counter(shingles(text)) for text in texts] for texts in (items, docs))
+    spread = Counter(shingle for item in wanted for shingle in item)
+
+    def weight(counts: Counter) -> int:
+        return sum(count * round(1000 * math.log1p(len(items) / spread[one])) for one, count in counts.items())
+
+    shares = {
+        (doc_id, item_id): weight(item & doc) / weight(item)
+        for doc_id, doc in enumerate(held)
+        for item_id, item in enumerate(wanted)
+    }
+    return {pair: share for pair, share in shares.items() if share >= 0.8}
+
+
+def matched(spark, items: list[str], docs: list[str], rules: MatchRules = MatchRules()) -> dict[tuple[int, int], dict]:
+    matches = benchmark_matches(corpus(spark, enumerate(docs)), table(spark, ITEMS, enumerate(items)), rules)
+    return {(row["doc_id"], row["item_id"]): row for row in records(matches)}
+
+
 def test_window_fingerprints_are_the_majority_of_the_word_hashes(spark):
     text = words(random.Random(1), 75)
 
@@ -101,6 +122,34 @@ def test_whole_cut_and_edited_copies_get_their_exact_similarity(spark, index_row
     assert len(edited & found.keys()) >= 0.97 * len(edited) > 100
 
 
+@pytest.mark.parametrize("index_rows", [MatchRules.index_rows, 300])
+def test_copies_with_several_edited_words_are_found_at_every_offset(spark, index_rows):
+    # The items and their deliberately corrupted copies are made up for the test.
+    draw = random.Random(4)
+    items = [words(draw, length) for length in (15, 24, 38, 47, 59, 90)] + [words(draw, 12) * 5]
+    items += [items[4][:cut] + words(draw, 59 - cut) for cut in (30, 55)]
+    docs = [
+        " ".join([*words(draw, offset), *item[:place], *words(draw, added), *item[place + removed :], "end"])
+        for item in items
+        for place in range(0, len(item), 2)
+        for removed, added in [(1, 1), (3, 3), (2, 0), (0, 2)]
+        for offset in range(20, 24)
+    ]
+    items = [" ".join(item) for item in items]
+    expected, found = containments(items, docs), matched(spark, items, docs, MatchRules(index_rows=index_rows))
+    assert len(found) == len(expected) > 2000
+    assert {pair: row["similarity"] for pair, row in found.items()} == expected
+
+
+def test_the_first_word_is_that_of_the_best_copy(spark):
+    # The item and its deliberately corrupted copy are made up for the test.
+    item, gap = [f"word{number % 35}" for number in range(45)], ["gap"] * 100
+    edited = [*item[:20], "other", *item[21:]]
+    docs = [item[:6] + gap + item, edited + gap + item, edited + gap + edited, gap + item + item]
+    found = matched(spark, [" ".join(item)], [" ".join(doc) for doc in docs])
+    assert [found[doc_id, 0]["first_word"] for doc_id in range(4)] == [106, 145, 0, 100]
+
+
 @pytest.mark.usefixtures("strained")
 def test_odd_rows_on_both_sides(spark):
     draw = random.Random(3)

@@ -1,14 +1,15 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-1. Windows about as long as the items slide over every document, and each gets the SimHash of its
-   words. Item lengths are rounded down to a short ladder of sizes, so the work per word doesn't
-   grow with the number of different lengths.
-2. A fingerprint is cut into blocks and looked up in a broadcast multi-index of the items' own
-   windows. Fingerprints within the radius differ by at most ``radius // blocks`` bits in some block,
-   and the index lists all those neighbours, so none of them is missed.
-3. The passage around each hit is compared with the item exactly, by weighted word shingles.
-
-Windows are made and discarded inside the scan of the documents. Only passages that were hit are shuffled.
+1. The word shingle at every place of every document is looked up in a broadcast index of the items' shingles.
+2. A document is paired with an item if it holds one of the item's anchors: its rarest shingles, so many
+   that the others together weigh too little for a copy. No copy is missed, and a template that many
+   items share doesn't pair a document with them all.
+3. Each pair is compared exactly, by the weighted shingles of the item that the whole document holds.
+
+Shingles are made and discarded inside the scan of the documents. Only those that an item has are shuffled.
+
+:func:`window_fingerprints` and :func:`hamming_join` find windows with similar words by SimHash. Matching doesn't
+rely on them, since a few edits can move a copy's fingerprints beyond any useful radius.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.columns import first_match, settled
+from tickloom.functions.columns import settled
 from tickloom.llm.corpus import id_and_text, one_per_id, without_ids
 from tickloom.llm.simhash import BITS, flip_masks, long_array
 from tickloom.operators.frames import empty_frame, union_all
@@ -32,6 +33,7 @@ from tickloom.sources.scratch import materialize
 # Window sizes in words, with the step between a document's windows. Odd sizes leave no bit tied.
 WINDOW_STEPS = {1: 1, 3: 1, 5: 1, 7: 1, 11: 2, 15: 2, 23: 2, 31: 4, 47: 4, 63: 4}
 _SHORT_WORD_BYTES = 3
+_NOWHERE = 2**62
 _MATCH_SCHEMA = "doc_id long, item_id long, similarity double, first_word int"
 
 
@@ -39,11 +41,12 @@ _MATCH_SCHEMA = "doc_id long, item_id long, similarity double, first_word int"
 class MatchRules:
     """What counts as a copy of an item, and how it is searched for.
 
-    ``similarity`` is the least share of the item's shingle weight that a passage must hold. A
+    ``similarity`` is the least share of the item's shingle weight that a document must hold. A
     shingle of ``shingle_words`` words weighs its count in the item times its inverse frequency among
-    the items, so a template that many items share proves little. Windows are hit at ``radius``
-    differing bits or fewer, through ``blocks`` blocks. No more than about ``index_rows`` index
+    the items, so a template that many items share proves little. No more than about ``index_rows`` index
     entries of 100 bytes are broadcast at once; a larger benchmark takes several scans of the documents.
+
+    ``radius`` and ``blocks`` apply only to :func:`hamming_join`.
     """
 
     similarity: float = 0.8
@@ -72,12 +75,12 @@ def benchmark_matches(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``doc_id``, ``item_id``, ``similarity`` and ``first_word`` (from 0) of each item's best copy in each document.
+    """``doc_id``, ``item_id``, ``similarity`` and ``first_word`` (from 0) of each item that a document holds.
 
     ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits, lower-cased, so
-    case, punctuation and spacing don't hide a copy. A copy that is whole, or cut to no less than
-    ``rules.similarity`` of its words, always reaches verification; an edited one does if any of its
-    windows stays within the radius. Of equally good copies the first is reported.
+    case, punctuation and spacing don't hide a copy. Every document with ``rules.similarity`` of an
+    item's shingle weight is found, however the copy is cut, edited or interrupted. ``first_word``
+    begins the shortest passage that reaches the document's similarity, the first of equally short ones.
 
     An item shorter than a shingle is one shingle. Null and empty texts match nothing, on either
     side; long ones count whole. Items with the same words are one item, under the smallest id that
@@ -177,22 +180,20 @@ def hamming_join(windows: DataFrame, known: DataFrame, rules: MatchRules) -> Dat
 
 
 def _matches(docs: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
-    items = materialize(_distinct_items(items, rules))
-    tally = items.groupBy("wanted").agg(F.count("*"), F.sum(F.col("length") - F.col("wanted") + 1)).collect()
+    items = materialize(_distinct_items(items))
+    width = F.least(F.lit(rules.shingle_words), "length")
+    tally = items.groupBy(width).agg(F.count("*"), F.sum(F.col("length") - width + 1)).collect()
     if not tally:
         return empty_frame(docs.sparkSession, StructType.fromDDL(_MATCH_SCHEMA))
-    sizes, item_counts, window_counts = zip(*tally)
-    index_rows = sum(window_counts) * sum(len(_block_flips(bits, rules)) for bits in rules.block_bits)
-    scans = -(-index_rows // rules.index_rows)
+    widths, item_counts, shingle_counts = zip(*tally)
+    scans = -(-sum(shingle_counts) // rules.index_rows)
 
-    known = window_fingerprints(items, dict.fromkeys(sizes, 1)).where("size = wanted")
-    known = known.select("item", "length", F.col("start").alias("offset"), "size", "fingerprint")
-    worded = docs.select("doc_id", _words(F.col("text")).alias("words"))
-    windows = window_fingerprints(worded, {size: WINDOW_STEPS[size] for size in sizes})
-    scan = F.pmod(F.xxhash64("item", "offset"), F.lit(scans))
-    hits = (hamming_join(windows, known.where(scan == number), rules) for number in range(scans))
-    passages = materialize(union_all(*(_passages(found, rules) for found in hits)).distinct())
-    return _verified(passages, _shingle_weights(items, sum(item_counts), rules), rules)
+    weights = _shingle_weights(items, sum(item_counts), rules)
+    known = weights.select("shingle").distinct()
+    scan = F.pmod(F.xxhash64("shingle"), F.lit(scans))
+    hits = union_all(*(_shingle_hits(docs, known.where(scan == number), widths) for number in range(scans)))
+    held = materialize(hits.groupBy("doc_id", "shingle").agg(F.sort_array(F.collect_list("place")).alias("places")))
+    return _located(_verified(_candidates(held, weights, rules), held, weights, rules))
 
 
 def _words(text: Column) -> Column:
@@ -205,15 +206,12 @@ def _shingles(words: Column, rules: MatchRules) -> Column:
     return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
 
 
-def _distinct_items(items: DataFrame, rules: MatchRules) -> DataFrame:
-    """The items with the window size that each has ``wanted``: the largest that any cut copy is sure to fill."""
-    shortest_copy = F.ceil(F.size("words") * rules.similarity - 1e-9)
-    wanted = first_match((shortest_copy >= size + step - 1, size) for size, step in reversed(WINDOW_STEPS.items()))
+def _distinct_items(items: DataFrame) -> DataFrame:
     return (
         items.groupBy(_words(F.col("text")).alias("words"))
         .agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
         .where(F.size("words") > 0)
-        .withColumns({"item": F.xxhash64("words"), "length": F.size("words"), "wanted": wanted})
+        .withColumns({"item": F.xxhash64("words"), "length": F.size("words")})
     )
 
 
@@ -265,13 +263,21 @@ def _block_keys(rules: MatchRules) -> Column:
     )
 
 
-def _passages(hits: DataFrame, rules: MatchRules) -> DataFrame:
-    """The words at which each hit places its item, with room on both sides for inserted words."""
-    first = F.col("start") - F.col("offset")
-    room = F.ceil(F.col("length") * (1 - rules.similarity)).cast("int")
-    begin = F.greatest(first - room, F.lit(0))
-    passage = F.slice("words", begin + 1, first + F.col("length") + room - begin)
-    return hits.select("doc_id", "item", "length", begin.alias("begin"), F.array_join(passage, " ").alias("passage"))
+def _shingle_hits(docs: DataFrame, known: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Every ``place`` at which a document has a ``shingle`` of ``known``, which is broadcast."""
+    index = known.withColumn("key", F.xxhash64(F.split("shingle", " ")))
+    run = F.slice("words", F.col("place") + 1, F.col("width"))
+    return (
+        docs.select("doc_id", _words(F.col("text")).alias("words"))
+        .withColumn("width", F.explode(F.lit(sorted(widths))))
+        .where(F.size("words") >= F.col("width"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))))
+        .withColumn("key", F.xxhash64(run))
+        .join(F.broadcast(index), "key")
+        # Unlike an equality, this doesn't become a join key, so the words are joined only where the hashes agree.
+        .where(F.array_contains(F.array("shingle"), F.array_join(run, " ")))
+        .select("doc_id", "shingle", "place")
+    )
 
 
 def _shingle_weights(items: DataFrame, item_count: int, rules: MatchRules) -> DataFrame:
@@ -284,22 +290,45 @@ def _shingle_weights(items: DataFrame, item_count: int, rules: MatchRules) -> Da
     return materialize(weights.selectExpr("item", "item_id", "shingle", "count", "bigint(rarity) AS rarity", total))
 
 
-def _verified(passages: DataFrame, weights: DataFrame, rules: MatchRules) -> DataFrame:
-    worded = passages.withColumn("words", settled(F.split("passage", " ")))
-    shingle = F.posexplode(_shingles(F.col("words"), rules)).alias("place", "shingle")
-    shingles = worded.select("doc_id", "item", "begin", shingle)
-    passage = ["doc_id", "item", "item_id", "total", "begin"]
-    copies = (
-        Lookup(weights, ["item", "shingle"])
-        .attach(shingles, spread_by=["doc_id", "begin"])
-        .groupBy(*passage, "shingle", "count", "rarity")
-        .agg(F.expr("least(count(*), count) * rarity AS weight"), F.min("place").alias("place"))
-        .groupBy(*passage)
-        .agg(F.expr("sum(weight) / total AS similarity"), F.expr("-(begin + min(place)) AS earliness"))
+def _candidates(held: DataFrame, weights: DataFrame, rules: MatchRules) -> DataFrame:
+    """The pairs of ``doc_id`` and ``item`` in which the document holds one of the item's anchors."""
+    commonest_first = Window.partitionBy("item").orderBy("rarity", "shingle")
+    share = F.sum(F.col("count") * F.col("rarity")).over(commonest_first) / F.col("total")
+    anchors = weights.withColumn("share", share).where(F.col("share") >= rules.similarity)
+    anchored = Lookup(anchors.groupBy("shingle").agg(F.collect_list("item").alias("items")), ["shingle"])
+    pairs = anchored.attach(held, spread_by=["doc_id"]).select("doc_id", F.explode("items").alias("item"))
+    return pairs.distinct()
+
+
+def _verified(pairs: DataFrame, held: DataFrame, weights: DataFrame, rules: MatchRules) -> DataFrame:
+    """The shared shingles of the pairs with enough ``similarity``, and how many of their ``places`` are ``used``."""
+    shingles = F.collect_list(F.struct("shingle", "count", "rarity")).alias("shingles")
+    return (
+        Lookup(weights.groupBy("item", "item_id", "total").agg(shingles), ["item"])
+        .attach(pairs, spread_by=["doc_id"])
+        .select("doc_id", "item", "item_id", "total", F.inline("shingles"))
+        .join(held.hint("merge"), ["doc_id", "shingle"])
+        .withColumn("used", F.least(F.size("places"), "count").cast("int"))
+        .withColumn("similarity", F.expr("sum(used * rarity) OVER (PARTITION BY doc_id, item) / total"))
         .where(F.col("similarity") >= rules.similarity)
     )
+
+
+def _located(shared: DataFrame) -> DataFrame:
+    """One row per pair, with the ``first_word`` of the shortest passage that has each shingle ``used`` times.
+
+    A passage that begins after one place of a shingle must reach the place that is ``used`` further on.
+    """
+    pair = Window.partitionBy("doc_id", "item")
+    earlier = pair.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    successor = F.coalesce(F.get("places", F.col("number") + F.col("used")), F.lit(_NOWHERE))
+    match = ["doc_id", "item", "item_id", "similarity"]
     return (
-        copies.groupBy("doc_id", "item", "item_id")
-        .agg(F.max(F.struct("similarity", "earliness")).alias("best"))
-        .selectExpr("doc_id", "item_id", "best.similarity", "-best.earliness AS first_word")
+        shared.withColumn("least_end", F.max(F.get("places", F.col("used") - 1)).over(pair))
+        .select("*", F.posexplode("places").alias("number", "place"))
+        .select(*match, "least_end", "place", successor.alias("successor"))
+        .withColumn("span", F.greatest("least_end", F.max("successor").over(earlier)) - F.col("place"))
+        .groupBy(*match)
+        .agg(F.min(F.struct("span", "place"))["place"].alias("first_word"))
+        .drop("item")
     )
