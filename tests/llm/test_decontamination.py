@@ -184,3 +184,20 @@ def test_empty_tables(spark):
     assert [row["contaminated"] for row in records(flag_contaminated(docs, items.limit(0)))] == [False]
     assert flag_contaminated(docs.limit(0), items).count() == 0
     assert benchmark_matches(docs, items.limit(0)).dtypes == benchmark_matches(docs.limit(0), items).dtypes
+
+
+def test_a_copy_is_found_however_much_text_interrupts_it(spark):
+    # The items and the lines that interrupt them are made up for the test.
+    draw = random.Random(5)
+    items = [words(draw, length) for length in (25, 38, 59)]
+    docs = [
+        "\n".join(map(" ".join, [["before"] * 3, item[:place], ["between"] * inserted, item[place:]]))
+        for item in items
+        for place in range(5, len(item) - 4)
+        for inserted in (12, 20, 500)
+    ]
+    items = [" ".join(item) for item in items]
+    found = matched(spark, items, docs)
+    assert len(found) == len(docs)
+    assert {pair: row["similarity"] for pair, row in found.items()} == containments(items, docs)
+    assert {row["first_word"] for row in found.values()} == {3}
