@@ -16,6 +16,8 @@ from tickloom.llm.warc import derive_records, read_archives, write_archives
 
 PAGE = "<title>T</title><meta name=robots content=all><p>Café <a href='/next'>next</a><script>x</script>".encode()
 HTML = "Content-Type: text/html"
+NUMBERS = " ".join(map(str, range(5000))).encode()
+PACKERS = {"gzip": gzip.compress, "deflate": zlib.compress, "zstd": zstandard.compress}
 
 
 def sha1(content: bytes) -> str:
@@ -76,6 +78,7 @@ def test_codings_and_charsets_give_the_same_text(spark):
         response(PAGE, HTML, "Transfer-Encoding: chunked"),
         response(zlib.compress(PAGE), HTML, "Content-Encoding: deflate"),
         response(zlib.compress(PAGE)[2:-4], HTML, "Content-Encoding: deflate"),
+        response(zlib.compress(PAGE)[2:], HTML, "Content-Encoding: deflate"),
         response(zstandard.compress(PAGE), HTML, "Content-Encoding: zstd"),
         response(PAGE.decode().encode("cp850"), f'{HTML}; charset="IBM850"'),
         response(b"<meta charset=macintosh>" + PAGE.decode().encode("mac-roman"), HTML),
@@ -88,6 +91,32 @@ def test_codings_and_charsets_give_the_same_text(spark):
     assert texts == ["Café next".encode()] * len(sources)
 
 
+@pytest.mark.parametrize("coding", PACKERS)
+def test_all_members_and_frames_are_decoded(spark, coding):
+    pack, headers = PACKERS[coding], ("Content-Type: text/plain", f"Content-Encoding: {coding}")
+    packed = pack(NUMBERS[:9000]) + pack(b"") + pack(NUMBERS[9000:])
+    sources = [response(body, *headers) for body in (packed, packed + b"\0\0\r\n", packed + pack(b"!"))]
+    *rows, too_long = derived(spark, *sources, max_inflated_bytes=len(NUMBERS))
+    assert [row["content_length"] for row in rows[::2]] == [len(NUMBERS)] * 2
+    assert [(parsed(row["record"])[1], row["problem"]) for row in rows[::2]] == [(NUMBERS, None)] * 2
+    assert too_long["problem"] == f"the content inflates beyond {len(NUMBERS)} bytes"
+
+
+@pytest.mark.parametrize("coding", PACKERS)
+def test_content_that_breaks_off_is_reported_and_keeps_its_text(spark, coding):
+    # These deliberately damaged payloads are made up for the test.
+    first, second = PACKERS[coding](NUMBERS[:9000]), PACKERS[coding](NUMBERS[9000:])
+    half = second[: len(second) // 2]
+    bodies = [first + second[:1], first + half, first + second[:-1], first + b"stray bytes", first[:-1]]
+    rows = derived(spark, *(response(one, "Content-Type: text/plain", f"Content-Encoding: {coding}") for one in bodies))
+    cut, damaged = f"the {coding} content is cut short", f"damaged {coding} content"
+    assert [row["problem"] for row in rows if row["record_type"] == "metadata"] == [cut, cut, cut, damaged, cut]
+    for row in rows[:8:2]:
+        headers, text = parsed(row["record"])
+        assert row["problem"] and headers["WARC-Truncated"] == "unspecified"
+        assert NUMBERS.startswith(text) and len(text) >= 9000
+
+
 def test_odd_and_damaged_records(spark):
     sources = [
         None,

@@ -27,6 +27,7 @@ from tickloom.llm.batches import SLICE_BYTES, text_slices
 from tickloom.llm.html_text import page_title, render
 from tickloom.llm.html_tree import Document
 from tickloom.llm.warc_format import (
+    IncompleteContent,
     Message,
     decode_text,
     decompressed,
@@ -63,6 +64,9 @@ def derive_records(
     of other types than ``response`` give none. Repeated rows give the same records again, a null key is
     carried like any other, and other columns are ignored. A key named like an output column becomes
     ``source_key``. No rows give none.
+
+    Compressed content that breaks off after giving some text has a ``problem`` too. That text is
+    converted, and its record is marked ``WARC-Truncated``.
     """
     fields = StructType.fromDDL(_DERIVED)
     arrow_fields = to_arrow_schema(fields)
@@ -132,7 +136,7 @@ def _derivatives(content: bytes, max_inflated_bytes: int) -> list[dict]:
     payload = without_chunking(response) if response else source.body
     facts = _source_facts(source, response, payload)
     try:
-        text, page = _text_and_page(response or source, payload, max_inflated_bytes)
+        text, page, facts["problem"] = _converted(response or source, payload, max_inflated_bytes)
     except ValueError as problem:
         text, page, facts["problem"] = None, None, str(problem)
 
@@ -172,13 +176,23 @@ def _source_facts(source: Message, response: Message | None, payload: bytes) ->
     }
 
 
-def _text_and_page(message: Message, payload: bytes, max_inflated_bytes: int) -> tuple[str | None, dict | None]:
-    """The text of a payload, if it is text, and what a page says about itself, if it is HTML."""
+def _converted(message: Message, payload: bytes, max_inflated_bytes: int) -> tuple[str | None, dict | None, str | None]:
+    """The text and page of a payload, and the problem if they come from only a part of it."""
     content_type = message.get("Content-Type", "")
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in ("", "text/html", "application/xhtml+xml", "text/plain"):
-        return None, None
-    content = decompressed(payload, message.get("Content-Encoding", ""), max_inflated_bytes)
+        return None, None, None
+    try:
+        content, problem = decompressed(payload, message.get("Content-Encoding", ""), max_inflated_bytes), None
+    except IncompleteContent as incomplete:
+        if not incomplete.content:
+            raise
+        content, problem = incomplete.content, str(incomplete)
+    return *_text_and_page(content, content_type, media_type), problem
+
+
+def _text_and_page(content: bytes, content_type: str, media_type: str) -> tuple[str | None, dict | None]:
+    """The text of some content, if it is text, and what a page says about itself, if it is HTML."""
     if media_type == "text/plain":
         return decode_text(content, content_type), None
     if not media_type and not content[:1024].lstrip().lower().startswith((b"<!doctype html", b"<html")):
@@ -204,6 +218,7 @@ def _derivative(facts: dict, kind: str, ids: dict[str, str], media_type: str, bl
         ("WARC-Target-URI", facts["target_uri"]),
         ("WARC-Refers-To", facts["refers_to"]),
         ("WARC-Concurrent-To", ids.get("conversion") if kind == "metadata" else None),
+        ("WARC-Truncated", "unspecified" if kind == "conversion" and facts["problem"] else None),
         ("WARC-Block-Digest", own["block_digest"]),
         ("WARC-Source-Block-Digest", facts["source_block_digest"]),
         ("WARC-Source-Payload-Digest", facts["source_payload_digest"]),

@@ -20,6 +20,17 @@ _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1024 * 1024
+# The zstd decoder takes no limit on its output, but this much input inflates to about 32 MB at most.
+_INFLATE_BYTES = 1024
+_PADDING = re.compile(rb"[\0\r\n\t ]*")
+
+
+class IncompleteContent(ValueError):
+    """Coded content that breaks off. ``content`` is what it gave until then."""
+
+    def __init__(self, problem: str, content: bytes) -> None:
+        super().__init__(problem)
+        self.content = content
 
 
 class Message:
@@ -118,24 +129,32 @@ def without_chunking(response: Message) -> bytes:
 
 
 def decompressed(payload: bytes, coding: str, max_bytes: int) -> bytes:
-    """Undo a content coding. Raises ValueError if it is unknown or damaged, or inflates beyond ``max_bytes``."""
+    """Undo a content coding, through all its members or frames.
+
+    Raises ValueError if it is unknown or inflates beyond ``max_bytes``, and :class:`IncompleteContent`
+    if it is damaged or ends before its end marker.
+    """
     coding = coding.lower()
     if coding in ("", "identity") or not payload:
         return payload
-    try:
-        if coding == "zstd":
-            content = zstandard.ZstdDecompressor().stream_reader(payload).read(max_bytes + 1)
-        elif coding in ("gzip", "x-gzip", "deflate"):
-            has_header = coding != "deflate" or payload[0] & 0x0F == zlib.DEFLATED
-            window = zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS
-            content = zlib.decompressobj(window).decompress(payload, max_bytes + 1)
-        else:
-            raise ValueError(f"unsupported content coding {coding}")
-    except (zlib.error, zstandard.ZstdError) as error:
-        raise ValueError(f"damaged {coding} content") from error
-    if len(content) > max_bytes:
-        raise ValueError(f"the content inflates beyond {max_bytes} bytes")
-    return content
+    content, place = bytearray(), 0
+    while place < len(payload):
+        # Only a first stream may lack its header; stray bytes after it could otherwise decode as text.
+        has_header = coding != "deflate" or place > 0 or payload[0] & 0x0F == zlib.DEFLATED
+        decoder, sound = _decoder(coding, has_header), len(content)
+        while not decoder.eof:
+            piece = payload[place : place + _INFLATE_BYTES]
+            if not piece:
+                raise IncompleteContent(f"the {coding} content is cut short", bytes(content))
+            try:
+                content += decoder.decompress(piece)
+            except (zlib.error, zstandard.ZstdError) as error:
+                raise IncompleteContent(f"damaged {coding} content", bytes(content[:sound])) from error
+            if len(content) > max_bytes:
+                raise ValueError(f"the content inflates beyond {max_bytes} bytes")
+            place += len(piece) - len(decoder.unused_data)
+        place = _PADDING.match(payload, place).end()
+    return bytes(content)
 
 
 def decode_text(content: bytes, content_type: str) -> str:
@@ -156,6 +175,15 @@ def decode_text(content: bytes, content_type: str) -> str:
         return content.decode("cp1252", "replace")
 
 
+def _decoder(coding: str, has_header: bool):
+    """A decoder for one member or frame."""
+    if coding == "zstd":
+        return zstandard.ZstdDecompressor().decompressobj()
+    if coding not in ("gzip", "x-gzip", "deflate"):
+        raise ValueError(f"unsupported content coding {coding}")
+    return zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS)
+
+
 def _block_length(record: Message) -> int | None:
     length = record.get("Content-Length", "")
     return int(length) if re.fullmatch("[0-9]{1,18}", length) else None
