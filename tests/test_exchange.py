@@ -19,6 +19,7 @@ from tickloom.plans.workflows.handoff import LAYOUTS, export_outputs
 from tickloom.plans.workflows.live import run_cycle
 from tickloom.plans.workflows.run_status import report_stages
 from tickloom.schemas import MARKET_ROW, NEWS_ITEM, PREDICTION
+from tickloom.sources.csv_files import file_records
 from tickloom.sources.csv_tables import MARKET_CSV
 from tickloom.sources.files import Location
 from tickloom.sources.tables import load
@@ -159,6 +160,31 @@ def test_a_large_csv_history_is_read_by_many_tasks_in_record_order(spark, tmp_pa
     assert [(row["seq"], row["price_usd"]) for row in ticks] == [(number + 1, number) for number in range(5000)]
 
 
+@pytest.mark.parametrize("separator, line_end", [(",", "\n"), (";", "\r\n")])
+def test_fields_that_span_lines_are_read_by_many_tasks(spark, tmp_path, separator, line_end):
+    notes = ["plain", '"two\nlines"', '5" disk', '"a\r\n\n""b"",;\n"', '"\n"', '""', '"x\n1,y;z\nend"', '"é"']
+    rows = [[str(number), notes[number % 8], notes[number % 7]][: 3 if number % 11 else 2] for number in range(3000)]
+    rows[1500][1] = '"' + "longer than a block\n" * 1500 + '"'
+    lines = (separator.join(row) + line_end * (1 if number % 5 else 2) for number, row in enumerate(rows))
+    path, names = tmp_path / "notes.csv", ["id", "note", "more"]
+    path.write_bytes((line_end + separator.join(names) + line_end + "".join(lines).rstrip()).encode("utf-8-sig"))
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, small_tasks):
+        found = file_records(Location(spark, path), {name: [name] for name in names})
+    assert len(found.inputFiles()) > 5
+    with path.open(encoding="utf-8-sig", newline="") as text:
+        _, *expected = filter(None, csv.reader(text, delimiter=separator))
+    assert [list(row.values()) for row in records(found, "record_no")] == [
+        [number, *(field or None for field in [*row, ""][:3])] for number, row in enumerate(expected, 1)
+    ]
+
+
+@pytest.mark.parametrize("last, count", [("2,c", 2), ('2,"c', 0), ('2,"c\nd",e', 0)])
+def test_a_file_with_fields_that_span_lines_can_be_unreadable(spark, tmp_path, last, count):
+    (tmp_path / "notes.csv").write_text(f'id,note\n1,"a\nb"\n{last}\n')
+    assert file_records(Location(spark, tmp_path / "notes.csv"), {"id": ["id"]}).count() == count
+
+
 @pytest.mark.parametrize("name", ["market_history.csv", "market_latest.csv"])
 @pytest.mark.parametrize("folder", ["plain", "broken"])
 def test_awkward_csv_files_on_disk(spark, tmp_path, awkward_dir, folder, name):

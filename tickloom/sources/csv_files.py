@@ -1,15 +1,15 @@
-"""CSV files on disk, of any size, read by Spark's own reader in the dialects of ``csv_text``."""
+"""CSV files on disk, of any size, read by many tasks in the dialects of ``csv_text``."""
 
 from __future__ import annotations
 
 import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.schemas import TEXT, record
-from tickloom.sources.csv_text import field_count, leaves_quote_open
+from tickloom.sources.csv_text import field_count, field_values, leaves_quote_open
 from tickloom.sources.files import Location
 from tickloom.sources.scratch import materialize
 
@@ -31,23 +31,39 @@ def file_records(
 ) -> DataFrame:
     """One row per record of a file, numbered from 1 in ``record_no``; none if it is unreadable.
 
-    ``columns`` and ``defaults`` are as for ``csv_records``. Many tasks share the file, unless a quoted
-    field spans lines; then one task streams through it. It is never held whole.
+    ``columns`` and ``defaults`` are as for ``csv_records``. Many tasks share the file, even if quoted
+    fields span lines. It is never held whole.
     """
     header, separator = read_header(file)
     fields = [f"field_{place}" for place in range(max(len(header), 1))]
-    spans_lines, is_unclosed = _quoting(file, separator)
-    options = {"sep": separator, "multiLine": spans_lines, "columnNameOfCorruptRecord": "misfit"}
-    reader = file.spark.read.options(**DIALECT, **options).schema(record(**dict.fromkeys(fields, TEXT), misfit=TEXT))
-    raw = materialize(reader.csv(str(file)).select("*", *_position()))
-    is_unreadable = is_unclosed or not raw.where(field_count(F.col("misfit"), separator) > len(header)).isEmpty()
+    read = _joined_records if _spans_lines(file, separator) else _line_records
 
     def value(name: str) -> Column:
         found = next((fields[header.index(alias)] for alias in columns[name] if alias in header), None)
         text = F.nullif(found, F.lit("")) if found else F.lit((defaults or {}).get(name))
         return text.cast("string").alias(name)
 
-    return _numbered(raw.limit(0) if is_unreadable else raw).select("record_no", *map(value, columns))
+    return read(file, separator, fields).select("record_no", *map(value, columns))
+
+
+def _line_records(file: Location, separator: str, fields: Sequence[str]) -> DataFrame:
+    """``record_no`` and ``fields`` of a file that has one record per line."""
+    options = {"sep": separator, "columnNameOfCorruptRecord": "misfit"}
+    reader = file.spark.read.options(**DIALECT, **options).schema(record(**dict.fromkeys(fields, TEXT), misfit=TEXT))
+    raw = materialize(reader.csv(str(file)).select("*", *_position()))
+    is_readable = raw.where(field_count(F.col("misfit"), separator) > len(fields)).isEmpty()
+    return _numbered(raw if is_readable else raw.limit(0))
+
+
+def _joined_records(file: Location, separator: str, fields: Sequence[str]) -> DataFrame:
+    """``record_no`` and ``fields`` of a file whose records have to be put together from their lines."""
+    lines = F.sort_array(F.collect_list(F.struct("block", "place", "value")))["value"]
+    text = F.regexp_replace(F.array_join(lines, "\n"), r"\r\z", "")
+    texts = _record_lines(file, separator).where("record_no > 0").groupBy("record_no").agg(text.alias("text"))
+    raw = materialize(texts.select("record_no", field_values(F.col("text"), separator).alias("fields")))
+    is_readable = raw.where(F.size("fields") > len(fields)).isEmpty()
+    values = (F.get("fields", place).alias(name) for place, name in enumerate(fields))
+    return (raw if is_readable else raw.limit(0)).select("record_no", *values)
 
 
 def _position() -> list[Column]:
@@ -55,24 +71,54 @@ def _position() -> list[Column]:
     return [F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")]
 
 
-def _quoting(file: Location, separator: str) -> tuple[bool, bool]:
-    """Whether a quoted field spans lines, and whether the file ends inside one.
+def _spans_lines(file: Location, separator: str) -> bool:
+    """Whether some line ends inside a quoted field."""
+    text = F.col("value")
+    return not file.spark.read.text(str(file)).where(text.contains('"') & leaves_quote_open(text, separator)).isEmpty()
+
+
+def _record_lines(file: Location, separator: str) -> DataFrame:
+    """The lines of each record, with its ``record_no``, 0 for the header; none if the file ends inside quotes.
 
-    Some lines end the same way whether they begin inside quotes or not. After the last of those, only
-    the lines that turn the one state into the other matter.
+    Each block counts its records twice, as if it began outside quotes and inside them. A pass over one
+    row per block then tells which count holds.
     """
-    text = F.col("value")
-    lines = file.spark.read.text(str(file)).where(text.contains('"'))
-    lines = lines.select(
-        F.struct(*_position()).alias("position"),
-        leaves_quote_open(text, separator).alias("opens"),
-        leaves_quote_open(F.concat(F.lit('"'), text), separator).alias("stays_open"),
+    text, is_filled = F.col("value"), ~F.col("value").isin("", "\r")
+    in_block, in_file = Window.partitionBy("block").orderBy("place"), Window.orderBy("block")
+    lines = file.spark.read.text(str(file), lineSep="\n").select(
+        text,
+        *_position(),
+        (text.contains('"') & leaves_quote_open(text, separator)).alias("opens"),
+        (~text.contains('"') | leaves_quote_open(F.concat(F.lit('"'), text), separator)).alias("stays_open"),
     )
-    if lines.where("opens").isEmpty():
-        return False, False
-    lines = materialize(lines)
-    decisive = lines.where("opens = stays_open").agg(F.max("position")).scalar()
-    return True, lines.where(F.col("opens") & F.coalesce(F.col("position") >= decisive, F.lit(True))).count() % 2 == 1
+    states = {"ended_outside": "opens", "ended_inside": "stays_open"}
+    counts = {name: F.count_if(is_filled & ~F.col(state)).over(in_block) for name, state in states.items()}
+    lines = materialize(_running_quotes(lines, in_block).withColumns(counts))
+
+    ended = F.when(F.col("inside"), F.col("ended_inside")).otherwise(F.col("ended_outside"))
+    blocks = lines.groupBy("block").agg(*(F.max_by(name, "place").alias(name) for name in [*states, *states.values()]))
+    blocks = _running_quotes(blocks, in_file).withColumn("inside", F.lag("opens", 1, False).over(in_file))
+    blocks = materialize(blocks.withColumn("earlier", F.sum(ended).over(in_file) - ended))
+    [(is_unclosed,)] = blocks.agg(F.max_by("opens", "block")).collect()
+
+    is_open = F.when(F.col("inside"), F.col("stays_open")).otherwise(F.col("opens"))
+    lines = lines.join(F.broadcast(blocks.select("block", "inside", "earlier")), "block").where(is_filled | is_open)
+    lines = lines.withColumn("record_no", F.col("earlier") + ended - (~is_open).cast("long"))
+    return lines.limit(0) if is_unclosed else lines
+
+
+def _running_quotes(parts: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn ``opens`` and ``stays_open`` of each part of a text into those of all the parts up to it.
+
+    They say whether it ends inside quotes if it begins outside or inside them. Some parts end the same way
+    in both cases. After the last of those, only the parts that turn the one state into the other matter.
+    """
+    parts = parts.withColumn("opened", F.count_if("opens").over(order))
+    overruled = F.expr("if(opens = stays_open, opened - int(opens), NULL)")
+    parts = parts.withColumn("overruled", F.max(overruled).over(order))
+    opens = (F.col("opened") - F.zeroifnull("overruled")) % 2 == 1
+    parts = parts.withColumns({"opens": opens, "stays_open": opens != F.col("overruled").isNull()})
+    return parts.drop("opened", "overruled")
 
 
 def _numbered(raw: DataFrame) -> DataFrame:

@@ -59,6 +59,12 @@ def field_count(record: Column, separator: str) -> Column:
     return F.regexp_count(F.concat(record, F.lit(separator)), F.lit(f"{_FIELD}§".replace("§", separator)))
 
 
+def field_values(record: Column, separator: str) -> Column:
+    """The unquoted fields in the text of one record; empty ones are null."""
+    pattern = F.lit(f"({_FIELD})§".replace("§", separator))
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), pattern, 1), _unquoted)
+
+
 def record_count() -> Column:
     """The number of records in ``body``; 0 for an empty, header-only or unreadable file."""
     return F.coalesce(F.array_size(_lines(F.col("body"))) - 1, F.lit(0)).cast("long")
