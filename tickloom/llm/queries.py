@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.corpus import read_table, read_texts
 from tickloom.llm.decontamination import flag_contaminated
 from tickloom.llm.embedding_dedup import embedding_duplicates
+from tickloom.llm.exact_dedup import CopyRules, exact_duplicates, without_spaces
 from tickloom.llm.html_text import extract_text
 from tickloom.llm.line_dedup import LineRules, dedup_lines
 from tickloom.llm.packing import cut_pieces, pack_pieces
@@ -15,6 +16,7 @@ from tickloom.llm.sharding import plan_shards
 from tickloom.llm.simhash import simhash_groups
 from tickloom.llm.token_counts import count_tokens
 from tickloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tickloom.llm.whitening import fit_whitening, identity_error, whiten
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
@@ -23,6 +25,10 @@ MIN_COSINE = 0.93
 TOXIC_SCORE = 0.7
 BOILERPLATE = LineRules(min_documents=10, min_chars=1, keep_first=False)
 SEQUENCE_TOKENS = 1024
+WHITE_COMPONENTS = 8
+GRID_STEPS = 1024
+GRID_OFFSET = 100_000
+SAME_BUT_FOR_SPACES = CopyRules(normalize=without_spaces, merit=F.length)
 
 REPEATED_LINE_REPORT_SQL = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
@@ -40,6 +46,17 @@ FROM keyed JOIN verdicts USING (key)
 GROUP BY doc_id
 """
 
+EXACT_COPY_REPORT_SQL = r"""
+WITH normalised AS (
+    SELECT doc_id, length(coalesce(text, '')) AS code_points,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER (PARTITION BY content ORDER BY code_points DESC, doc_id) AS keep_id,
+    count(*) OVER (PARTITION BY content) AS group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256
+FROM normalised
+"""
+
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item, and the best such match."""
@@ -99,6 +116,39 @@ def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_layout(read_texts(spark, data_dir))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's value on each of the first eight whitened components, with figures to judge the fit by.
+
+    Vectors are first put on an integer grid, where ``deviation``, the squared distance from the mean times
+    ``n`` squared, is exact. It is null where a long can't hold it. A vector beyond the grid is left out.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", _on_grid).alias("x"))
+    model = fit_whitening(vectors, WHITE_COMPONENTS, vector_col="x")
+    whitened = whiten(vectors, model, vector_col="x").where("whitened IS NOT NULL")
+    count, totals = F.lit(model.moments.count).cast("long"), F.lit(model.moments.totals.tolist())
+    distances = F.zip_with(
+        "x", totals, lambda value, total: F.try_subtract(F.try_multiply(count, value), total.try_cast("long"))
+    )
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda done, d: F.try_add(done, F.try_multiply(d, d)))
+    measured = whitened.select("vec_id", "whitened", deviation.alias("deviation"))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened, len(model.variances))).alias("identity_error"),
+    )
+
+
+def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies, white space aside, the longest of them, and the digest that they share."""
+    digest = {"text_sha256": lambda text: F.unhex(F.sha2(text, 256))}
+    groups = exact_duplicates(read_texts(spark, data_dir), SAME_BUT_FOR_SPACES, digest)
+    return groups.withColumn("text_sha256", F.lower(F.hex("text_sha256")))
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The model that two thirds of the labels teach. The other third is held out to judge it by."""
     return train_toxicity(docs, labels.where(~_is_held_out()))
@@ -114,3 +164,8 @@ def packed_layout(docs: DataFrame) -> DataFrame:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def _on_grid(value: Column) -> Column:
+    scaled = value.cast("double") * GRID_STEPS
+    return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + GRID_OFFSET)
