@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,6 +42,13 @@ def by_id(result: DataFrame, key: str = "doc_id") -> dict:
     return keyed
 
 
+def in_duckdb(sql: str, folder: str, name: str) -> pa.Table:
+    """The result of a statement over one table of a folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return connection.sql(sql).to_arrow_table()
+
+
 def words(draw: random.Random, count: int) -> list[str]:
     """Invented words, a third of them from a handful of frequent ones."""
     syllables = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aeiouä"]

@@ -9,6 +9,7 @@ from tickloom.llm.corpus import read_table, read_texts
 from tickloom.llm.decontamination import flag_contaminated
 from tickloom.llm.embedding_dedup import embedding_duplicates
 from tickloom.llm.exact_dedup import CopyRules, exact_duplicates, without_spaces
+from tickloom.llm.hard_negatives import Mining, mine_hard_negatives
 from tickloom.llm.html_text import extract_text
 from tickloom.llm.line_dedup import LineRules, dedup_lines
 from tickloom.llm.packing import cut_pieces, pack_pieces
@@ -28,6 +29,8 @@ SEQUENCE_TOKENS = 1024
 WHITE_COMPONENTS = 8
 GRID_STEPS = 1024
 GRID_OFFSET = 100_000
+ANCHOR_ONE_IN = 100
+MINING = Mining(positives=5, negatives=10, min_percent=30, max_percent=90, scale=256)
 SAME_BUT_FOR_SPACES = CopyRules(normalize=without_spaces, merit=F.length)
 
 REPEATED_LINE_REPORT_SQL = r"""
@@ -149,6 +152,11 @@ def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("text_sha256")))
 
 
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Every hundredth vector with its five best positives, and ten hard negatives for each of those."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_ONE_IN == 0, MINING)
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The model that two thirds of the labels teach. The other third is held out to judge it by."""
     return train_toxicity(docs, labels.where(~_is_held_out()))
