@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
@@ -100,3 +101,17 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_running_count_and_a_tally_equal_a_recount_without_making_one(table, rows):
+    table, is_dear = replace(table, counted=True), {"dear": F.col("price_usd") > 1}
+    first = rows(tick(1, "A", 0, 1.0), tick(2, "A", 24, 2.0), tick(3, "A", None, None))
+    assert table.append(first, Mark("w", 0), tally=is_dear) == {"rows": 3, "dear": 1}
+    assert table.append(first, Mark("w", 0), tally=is_dear) == {"rows": 3, "dear": 1}
+    assert table.append(first.where("seq > 9").distinct(), tally=is_dear) == {"rows": 0, "dear": 0}
+    table.upsert(rows(tick(4, "A", 24, 4.0), tick(5, "B", 24, 5.0), tick(6, "A", 48, 6.0)), merge_market_rows)
+    assert table.read().count() == 5
+    with mock.patch.object(Table, "read", side_effect=AssertionError):
+        assert table.count() == 5
+        table.replace(first.limit(1))
+        assert table.count() == 1

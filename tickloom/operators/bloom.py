@@ -40,13 +40,14 @@ def words_hold(key: ColumnOrName) -> Column:
     return F.least(*(F.bit_get(word, bit) for word, bit in _bits(key).items())) == 1
 
 
-def probably_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+def probably_among(rows: DataFrame, key: str, wanted: DataFrame, capacity: int | None = None) -> DataFrame:
     """The rows whose ``key`` is that of a row of ``wanted``, and a few others, without shuffling ``rows``.
 
-    The filter is broadcast and never exceeds the broadcast limit. With more keys than that size is
-    meant for, it lets more of the other rows through, so an exact test has to follow.
+    The filter is sized for ``capacity`` keys, by default all that are wanted, but never exceeds the broadcast
+    limit. With more keys than it has room for, it lets more of the other rows through. An exact test has to follow.
     """
-    blocks = min(blocks_for(wanted.count()), broadcast_bytes(rows.sparkSession) // _BROADCAST_ROW_BYTES + 1)
+    most_blocks = broadcast_bytes(rows.sparkSession) // _BROADCAST_ROW_BYTES + 1
+    blocks = min(blocks_for(wanted.count() if capacity is None else capacity), most_blocks)
     bloom = wanted.groupBy(block_of(exactly(key), blocks).alias("block")).agg(*words_with(exactly(key)))
     whole = rows.select(block_of(exactly(key), blocks).alias("block"), F.struct("*").alias("row"))
     return whole.join(F.broadcast(bloom), "block").where(words_hold(F.col("row")[key])).select("row.*")

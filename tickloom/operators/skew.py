@@ -92,9 +92,14 @@ class Lookup:
         return salted_join(facts, self.table, self.keys, spread_by, how)
 
 
-def having_keys(ticks: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ticks whose key is among the distinct ones of ``wanted``. A short list becomes a filter on the scan."""
+def having_keys(
+    rows: DataFrame, wanted: DataFrame, key: str, *, spread_by: str = "ts_utc", exact: bool = True
+) -> DataFrame:
+    """The rows whose key is among the distinct ones of ``wanted``. A short list becomes a filter on the scan.
+
+    A long list takes a join, or is ignored where the result needn't be ``exact`` because a join follows anyway.
+    """
     listed = wanted.select(key).take(MAX_LISTED_KEYS + 1)
     if len(listed) <= MAX_LISTED_KEYS:
-        return ticks.where(F.col(key).isin([value for (value,) in listed]))
-    return Lookup(wanted.select(key), [key]).attach(ticks, spread_by=["ts_utc"], how="left_semi")
+        return rows.where(F.col(key).isin([value for (value,) in listed]))
+    return Lookup(wanted.select(key), [key]).attach(rows, [spread_by], "left_semi") if exact else rows

@@ -44,13 +44,12 @@ def predict(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str)
     can be applied, a failed status is written and both tables are left alone.
     """
     workspace = Workspace(spark, output_dir)
-    features = workspace.features_latest.read()
-    if features.isEmpty():
+    if not workspace.features_latest.count():
         return workspace.record_status("predict", ok=False, message="There are no feature rows to score.")
     bundle = current_bundle(load(spark, model_dir, "model_bundles"))
     if not bundle.applicable:
         return workspace.record_status("predict", ok=False, message=f"Bundle {bundle.bundle_id} can't be applied.")
-    fresh = score(features, bundle).select(*PREDICTION.names)
+    fresh = score(workspace.features_latest.read(), bundle).select(*PREDICTION.names)
     logged = load_or_empty(spark, data_dir, "prediction_log")
     run_together(
         spark,

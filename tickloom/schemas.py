@@ -45,9 +45,11 @@ BAD_PAYLOAD = record(kind=TEXT, landed_id=LONG, landed_at=TIME, source=TEXT, rea
 # Logs number their rows in order of arrival; rows with the same ``seq`` are copies of each other.
 ARRIVAL = record(seq=LONG)
 
+FETCHED_TICK = record(ARRIVAL, crypto=TEXT, ts_utc=TIME, price_usd=DOUBLE, fetched_at_utc=TIME)
+
 # Where a published row came from. Every writer stores these columns, so that none loses another's order.
 MARKET_ORIGIN = record(ARRIVAL, fetch_id=LONG)
-NEWS_ORIGIN = record(ARRIVAL, entry_id=LONG)
+NEWS_ORIGIN = record(ARRIVAL, entry_id=LONG, poll_id=LONG, item_no=INT, earlier_seq=LONG, scored_later=BOOLEAN)
 
 BUNDLE = record(
     bundle_id=LONG,
@@ -58,6 +60,7 @@ BUNDLE = record(
     scaler=record(means=ArrayType(DOUBLE), scales=ArrayType(DOUBLE)),
     coefficients=ArrayType(DOUBLE),
     intercept=DOUBLE,
+    pipeline_path=TEXT,
     saved_at=TIME,
     test_metrics=record(mae=DOUBLE, rmse=DOUBLE, r2=DOUBLE, n_train=LONG, n_test=LONG),
 )
@@ -79,5 +82,6 @@ INPUT_TABLES = {
     ),
     "sentiment_lexicon": record(word=TEXT, valence=DOUBLE, modifier=TEXT),
     "sentiment_phrases": record(phrase=TEXT, kind=TEXT, valence=DOUBLE),
+    "tag_patterns": record(rule_id=LONG, crypto=TEXT, pattern=TEXT),
     "tag_rules": record(rule_id=LONG, crypto=TEXT, keyword=TEXT),
 }

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 
@@ -22,11 +23,24 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def parent(self) -> Location:
+        """The folder that holds this file or folder."""
+        return Location(self.spark, self.path.rpartition("/")[0])
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         system, path = self._resolve()
         return system.exists(path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's file sources report it."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
+    def is_same(self, other: str) -> bool:
+        """Whether another path names the same place."""
+        return self.qualified() == Location(self.spark, other).qualified()
+
     def size(self) -> int:
         """The bytes in this file or folder; 0 if it is missing."""
         system, path = self._resolve()
@@ -51,17 +65,21 @@ class Location:
 
     def read_json(self) -> dict:
         """The content of a small JSON file."""
+        return json.loads(self.read_text())
+
+    def read_text(self) -> str:
+        """The content of a small file."""
         system, path = self._resolve()
         stream = system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def publish_json(self, content: dict) -> None:
         """Create a small JSON file that appears whole or not at all. An existing file is never replaced."""
         system, path = self._resolve()
-        _, draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")._resolve()
+        _, draft = (self.parent() / f".draft-{uuid.uuid4().hex}")._resolve()
         stream = system.create(draft, False)
         try:
             stream.write(json.dumps(content).encode() + b"\n")
@@ -70,6 +88,13 @@ class Location:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(f"{self.path} was written by another job in the meantime.")
 
+    def rename(self, name: str) -> None:
+        """Give a file another name in its folder. An existing file is never replaced."""
+        system, path = self._resolve()
+        _, renamed = (self.parent() / name)._resolve()
+        if system.exists(renamed) or not system.rename(path, renamed):
+            raise FileExistsError(f"{self.path} can't be renamed to {name}.")
+
     def make_temporary_folder(self, prefix: str) -> Location:
         """Create a new, uniquely named folder in this one. It is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -83,6 +108,11 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def plain_path(uri: str) -> Column:
+    """A column of file URIs, in any of the forms that Spark reports, as :meth:`Location.qualified` spells them."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"\A(\w+:)///", "$1/")
+
+
 def parquet_options(schema: StructType) -> dict[str, str]:
     """Writer options that skip dictionaries for doubles. They rarely repeat, and the attempt takes half the time."""
     return {f"parquet.enable.dictionary#{field.name}": "false" for field in schema if field.dataType == DoubleType()}

@@ -33,7 +33,8 @@ class Ledger:
         if last_run:
             self.taken.append(self.claimed.read(), Mark(self.name, last_run))
         entries = landed.withColumns({"landed_id": F.col(landed_id), "landed_at": F.col(landed_at)})
-        self.claimed.replace(entries.select(*_ENTRY.names).join(self.taken.read(), _ENTRY.names, "left_anti"))
+        taken = self.taken.read(self.taken.parts_of(entries) if last_run else None)
+        self.claimed.replace(entries.select(*_ENTRY.names).join(taken, _ENTRY.names, "left_anti"))
         if last_run:
             [(lowest,)] = self.claimed.read().agg(F.min("landed_id")).collect()
             if lowest is None:

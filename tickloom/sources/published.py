@@ -22,10 +22,13 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import utc_date
 from tickloom.operators.frames import conform, empty_frame
+from tickloom.operators.tally import Tally
 from tickloom.sources.files import Location, parquet_options
 
 MAX_FOLDERS_PER_PART = 48
 
+_ROWS = "row_count"
+
 
 class Mark(NamedTuple):
     """How far a writer has got, such as a stream's batch number. It is committed together with the rows."""
@@ -41,6 +44,9 @@ class Table:
     ``split_by`` names the time column that divides it into days, and ``bucket_by`` the key whose hash
     divides it, or each day, into ``buckets``; that number is fixed by the first write. ``order`` sorts each
     file. The ``hidden`` columns are stored for the writers' sake and left out of what readers get.
+    A ``counted`` table keeps a running count of its rows.
+
+    A write that is given a ``tally`` of named conditions returns how many ``rows`` it wrote and how many met each.
     """
 
     spark: SparkSession
@@ -51,6 +57,7 @@ class Table:
     buckets: int = 1
     order: Sequence[str] = ()
     hidden: StructType = field(default_factory=StructType)
+    counted: bool = False
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -93,28 +100,47 @@ class Table:
         """Like :meth:`read`, with the hidden columns too."""
         return self._load(StructType([*self.schema, *self.hidden]), parts)
 
+    def count(self) -> int:
+        """The number of rows: the running count if there is one, else from the files' footers."""
+        rows = self.position(_ROWS)
+        return self.read().count() if rows is None else rows
+
+    def positions(self) -> dict[str, int]:
+        """The last position that each writer committed."""
+        return self._head()["marks"]
+
     def position(self, writer: str) -> int | None:
         """The last position that ``writer`` committed, if any."""
-        return self._head()["marks"].get(writer)
+        return self.positions().get(writer)
 
     def has_seen(self, mark: Mark) -> bool:
         """Whether the write with this mark has been committed."""
         position = self.position(mark.writer)
         return position is not None and position >= mark.position
 
-    def replace(self, rows: DataFrame, parts: Collection[str] | None = None, mark: Mark | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        parts: Collection[str] | None = None,
+        mark: Mark | None = None,
+        *further_marks: Mark,
+        tally: Mapping[str, Column] | None = None,
+    ) -> dict[str, int]:
         """Put ``rows`` in the place of the whole table, or of the given parts."""
-        self._commit(rows, parts, mark)
+        return self._commit(rows, parts, mark, further_marks, tally)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None, *further_marks: Mark) -> None:
+    def append(
+        self, rows: DataFrame, mark: Mark | None = None, *further_marks: Mark, tally: Mapping[str, Column] | None = None
+    ) -> dict[str, int]:
         """Add ``rows``. A write whose ``mark`` was committed before is skipped, so a replay adds nothing.
 
         A part that many small appends have scattered is gathered into one folder again.
         """
-        self._commit(rows, (), mark, *further_marks)
+        counts = self._commit(rows, (), mark, further_marks, tally)
         pieces = Counter(map(_part_of, self._head()["folders"]))
         if scattered := {part for part, count in pieces.items() if count > MAX_FOLDERS_PER_PART}:
             self.replace(self.stored(scattered), scattered)
+        return counts
 
     def upsert(
         self,
@@ -162,28 +188,41 @@ class Table:
             pieces.append(F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets)).cast("string"))
         return F.concat_ws("_", *pieces)
 
-    def _commit(self, rows: DataFrame, replaced: Collection[str] | None, mark: Mark | None, *further: Mark) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        replaced: Collection[str] | None,
+        mark: Mark | None,
+        further: Sequence[Mark],
+        conditions: Mapping[str, Column] | None,
+    ) -> dict[str, int]:
         if mark and self.has_seen(mark):
-            return
-        head = self._head()
+            return Tally(conditions).recount(rows)
+        head, tally = self._head(), Tally({} if conditions is None and self.counted else conditions)
         version = head["version"] + 1
         kept = [name for name in head["folders"] if not _is_among(name, replaced)]
-        written = self._write(rows, f"write-{version:010d}-{uuid.uuid4().hex[:8]}", head.get("buckets", 1))
-        marks = head["marks"] | dict([mark, *further] if mark else further)
+        written = self._write(rows, f"write-{version:010d}-{uuid.uuid4().hex[:8]}", head.get("buckets", 1), tally)
+        counts, marks = tally.counts(), head["marks"] | dict([mark, *further] if mark else further)
+        marks.pop(_ROWS, None)
+        if self.counted:
+            gone = self.read(replaced).count() if 0 < len(kept) < len(head["folders"]) else 0
+            marks[_ROWS] = (self.count() - gone if kept else 0) + counts["rows"]
         self._commit_file(version).publish_json(head | {"version": version, "folders": kept + written, "marks": marks})
+        return counts
 
-    def _write(self, rows: DataFrame, name: str, buckets: int) -> list[str]:
+    def _write(self, rows: DataFrame, name: str, buckets: int, tally: Tally) -> list[str]:
         """Write a new folder and return the names of the leaf folders that hold its files."""
-        rows, target = conform(rows, StructType([*self.schema, *self.hidden])), self._at(name)
-        options = {**parquet_options(self.schema), **self.options}
+        rows = conform(tally.flagged(rows), StructType([*self.schema, *self.hidden, *tally.flags]))
+        target, options = self._at(name), {**parquet_options(self.schema), **self.options}
         if not (self.split_by or self.bucket_by):
+            rows = tally.watched(rows)
             rows = rows.sortWithinPartitions(*self.order) if self.order else rows
             rows.write.save(str(target), self.file_format, **options)
             return [name]
         # Rebalancing packs quiet parts into few files and splits busy ones over many tasks.
         part = "day" if self.split_by else "bucket"
         by_part = rows.select("*", self._part_name(buckets).alias(part)).hint("rebalance", part)
-        by_part = by_part.sortWithinPartitions(part, *self.order)
+        by_part = tally.watched(by_part).sortWithinPartitions(part, *self.order)
         by_part.write.save(str(target), self.file_format, partitionBy=part, **options)
         return [f"{name}/{leaf}" for leaf in target.names()]
 

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators.tally import Tally
 from tickloom.session import slice_rows
 from tickloom.sources.files import Location, parquet_options
 
@@ -42,6 +43,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the number of rows, which the write itself counts."""
+    tally = Tally({})
+    return materialize(tally.watched(rows)), tally.counts()["rows"]
+
+
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """Compute and count some rows, and keep them cached for a while, as a stream does for each batch.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.session import day_buckets, key_buckets, run_together
+from tickloom.session import day_buckets, key_buckets
 from tickloom.sources.files import Location
 from tickloom.sources.published import Mark, Table, read_parquet
 
@@ -32,14 +32,15 @@ class Workspace:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.bundles = self.folder / "model_bundles"
-        self.market_history = self.history("market_history", schemas.MARKET_ROW, hidden=schemas.MARKET_ORIGIN)
-        self.market_latest = self.table("market_latest", schemas.MARKET_ROW, hidden=schemas.MARKET_ORIGIN)
-        self.features_latest = self.table("features_latest", schemas.FEATURE_ROW)
-        self.predictions_history = self.history("predictions_history", schemas.PREDICTION)
-        self.predictions_latest = self.table("predictions_latest", schemas.PREDICTION)
+        market = {"hidden": schemas.MARKET_ORIGIN, "counted": True}
+        self.market_history = self.history("market_history", schemas.MARKET_ROW, **market)
+        self.market_latest = self.table("market_latest", schemas.MARKET_ROW, **market)
+        self.features_latest = self.table("features_latest", schemas.FEATURE_ROW, counted=True)
+        self.predictions_history = self.history("predictions_history", schemas.PREDICTION, counted=True)
+        self.predictions_latest = self.table("predictions_latest", schemas.PREDICTION, counted=True)
         self.live_predictions = self.history("live_predictions", schemas.LIVE_PREDICTION)
         self.news_history = self.history("news_history", schemas.NEWS_ITEM, hidden=schemas.NEWS_ORIGIN)
-        self.news_latest = self.table("news_latest", schemas.POLLED_NEWS_ITEM)
+        self.news_latest = self.table("news_latest", schemas.POLLED_NEWS_ITEM, counted=True)
         self.bad_payloads = self.table("quarantine/payloads", schemas.BAD_PAYLOAD, split_by="landed_at")
         self.bad_feeds = self.table("quarantine/feeds", schemas.BAD_PAYLOAD, split_by="landed_at")
 
@@ -52,6 +53,12 @@ class Workspace:
         by_day = {"split_by": "ts_utc", "bucket_by": "crypto", "buckets": day_buckets(self.spark)}
         return self.table(name, schema, **by_day | {"order": BY_ASSET_AND_TIME} | layout)
 
+    def payloads(self, name: str) -> Table:
+        """One of the input tables of landed payloads, as the intake of files writes it."""
+        fields = schemas.INPUT_TABLES[name]
+        [landed_at] = (field.name for field in fields if field.dataType == schemas.TIME)
+        return self.table(name, fields, split_by=landed_at, order=fields.names[:1])
+
     def keyed(self, name: str, schema: StructType, key: str = "crypto") -> Table:
         """A table that grows with its keys, in hash buckets that are read and rewritten one by one."""
         return self.table(name, schema, bucket_by=key, buckets=key_buckets(self.spark), order=[key])
@@ -67,9 +74,8 @@ class Workspace:
         return read_parquet(self.spark, str(self.folder / name))
 
     def row_counts(self, *names: str) -> dict[str, int]:
-        """``{"<name>_rows": n}`` for some of the tables above. Counting reads only the files' footers."""
-        counts = run_together(self.spark, *(getattr(self, name).read().count for name in names))
-        return {f"{name}_rows": count for name, count in zip(names, counts)}
+        """``{"<name>_rows": n}`` for some of the tables above, most of which keep a running count."""
+        return {f"{name}_rows": getattr(self, name).count() for name in names}
 
     def record_status(self, stage: str, ok: bool | None = True, mark: Mark | None = None, **figures) -> dict:
         """Write and return one status record. Records are only ever added; a replayed ``mark`` adds none.
@@ -79,15 +85,16 @@ class Workspace:
         status = {**({} if ok is None else {"ok": ok}), "stage": stage, "updated_at_utc": utc_now_text(), **figures}
         if mark:
             status["batch"] = mark.position
-            name = f"{mark.writer}-{mark.position:010d}"
-        else:
-            name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        file = self.folder / f"status/{stage}/{name}.json"
+        file = self._status_file(stage, mark)
         if not file.exists():
             file.publish_json(status)
         log.log(logging.WARNING if ok is False else logging.INFO, "%s", status)
         return status
 
+    def status_of(self, stage: str, mark: Mark) -> dict:
+        """The status record of one batch."""
+        return self._status_file(stage, mark).read_json()
+
     def stages(self) -> list[str]:
         """The stages that have written a status record."""
         return (self.folder / "status").names()
@@ -98,6 +105,11 @@ class Workspace:
         readable = filter(None, (_read_status(folder / name) for name in reversed(folder.names(by_time=True))))
         return list(islice(readable, last))[::-1]
 
+    def _status_file(self, stage: str, mark: Mark | None) -> Location:
+        if mark:
+            return self.folder / f"status/{stage}/{mark.writer}-{mark.position:010d}.json"
+        return self.folder / f"status/{stage}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json"
+
 
 def _read_status(file: Location) -> dict | None:
     try:
