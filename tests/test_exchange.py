@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import csv
 import math
+import random
 from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, at, by_sql, column, read_rows, records, settings, write_tables
+from tests.support import assert_same_rows, at, by_sql, column, frame, read_rows, records, settings, write_tables
 from tests.test_installations import as_number, as_time, csv_rows, folders, pick
 from tests.test_jobs import PRICE_MODEL, response
 from tickloom.plans.installations.migration import import_installations
@@ -19,8 +20,9 @@ from tickloom.plans.workflows.handoff import LAYOUTS, export_outputs
 from tickloom.plans.workflows.live import run_cycle
 from tickloom.plans.workflows.run_status import report_stages
 from tickloom.schemas import MARKET_ROW, NEWS_ITEM, PREDICTION
-from tickloom.sources.csv_files import file_records
+from tickloom.sources.csv_files import file_records, header_separator, text_lines
 from tickloom.sources.csv_tables import MARKET_CSV
+from tickloom.sources.csv_text import csv_records
 from tickloom.sources.files import Location
 from tickloom.sources.tables import load
 from tickloom.sources.workspace import Workspace
@@ -133,17 +135,19 @@ def test_the_cycle_continues_a_history_imported_from_disk(spark, tmp_path):
         "one site/market_history.csv": "ts_utc;crypto;close\n" + "2025-03-08 00:00:00;a;1\n" * 20 + "soon;a;1\n",
         "two/market_history.csv": 'crypto,price\nA,"1\n',
         "two/market_latest.csv": "ts_utc,crypto,price\n2025-03-08T00:00:00Z,A,3\n",
+        "zero+%/market_latest.csv": "",
     }
     for name, body in files.items():
         (tmp_path / "sites" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "sites" / name).write_text(body)
     workspace = Workspace(spark, str(tmp_path / "out"))
     for _ in range(2):
-        import_installations(spark, str(tmp_path / "sites"), str(workspace.folder), whole_file_bytes=100)
+        import_installations(spark, str(tmp_path / "sites"), str(workspace.folder))
     [quote] = records(workspace.read("imported_quotes"))
     assert [quote[name] for name in ("price_usd", "installations", "min_price")] == [3.0, 2, 1.0]
     assert column(workspace.read("quarantine/import_records"), "record_no") == [21]
-    assert column(workspace.read("quarantine/import_files"), "file_name") == ["market_history.csv"]
+    barren = column(workspace.read("quarantine/import_files"), "folder", "folder")
+    assert barren == [f"file:{tmp_path}/sites/{name}" for name in ("two", "zero+%")]
 
     tables = {"assets": [{"crypto": "A", "coin_id": "a"}], "model_bundles": [PRICE_MODEL]}
     input_dir = write_tables(tmp_path / "in", price_snapshots=[response(1, 1, 6)], **tables)
@@ -170,7 +174,7 @@ def test_fields_that_span_lines_are_read_by_many_tasks(spark, tmp_path, separato
     path.write_bytes((line_end + separator.join(names) + line_end + "".join(lines).rstrip()).encode("utf-8-sig"))
     small_tasks = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, small_tasks):
-        found = file_records(Location(spark, path), {name: [name] for name in names})
+        found = file_records(text_lines(Location(spark, path)), {name: [name] for name in names}).drop("file")
     assert len(found.inputFiles()) > 5
     with path.open(encoding="utf-8-sig", newline="") as text:
         _, *expected = filter(None, csv.reader(text, delimiter=separator))
@@ -182,7 +186,33 @@ def test_fields_that_span_lines_are_read_by_many_tasks(spark, tmp_path, separato
 @pytest.mark.parametrize("last, count", [("2,c", 2), ('2,"c', 0), ('2,"c\nd",e', 0)])
 def test_a_file_with_fields_that_span_lines_can_be_unreadable(spark, tmp_path, last, count):
     (tmp_path / "notes.csv").write_text(f'id,note\n1,"a\nb"\n{last}\n')
-    assert file_records(Location(spark, tmp_path / "notes.csv"), {"id": ["id"]}).count() == count
+    assert file_records(text_lines(Location(spark, tmp_path / "notes.csv")), {"id": ["id"]}).count() == count
+
+
+@pytest.mark.parametrize("quotes", [['"x"', '""'], ['"', '"', '"x\n"']])
+def test_files_on_disk_and_files_held_as_text_have_one_grammar(spark, tmp_path, quotes):
+    # The files are made-up noise.
+    draw, columns = random.Random(len(quotes)), {name: [name] for name in "abc"}
+    parts = ["x", "é", " ", "  ", ",", ";", "\r", "\n", "\n", "\r\n", *quotes]
+    headers = ["a,b,c\n", '\ufeff\r\n"c";a;b\r\n', "b\n", "", "c," + "long," * 20_000 + "a\n"]
+    starts = draw.choices(headers, [30, 30, 5, 5, 2], k=150)
+    bodies = {f"{n}.csv": start + "".join(draw.choices(parts, k=draw.randrange(25))) for n, start in enumerate(starts)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+    held = frame(spark, "live_files", [{"file_name": name, "body": body} for name, body in bodies.items()])
+    parsed = csv_records(held, columns)
+    expected = parsed.selectExpr("file_name", "bigint(record_no) AS record_no", *columns).toArrow()
+
+    spark.sparkContext.setJobGroup(str(tmp_path), "reading many files")
+    found = file_records(text_lines(Location(spark, tmp_path)), columns)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(tmp_path))) < 40
+    assert_same_rows(found.selectExpr("substring_index(file, '/', -1) AS file_name", "record_no", *columns), expected)
+    assert len(expected) > 200
+
+
+def test_the_separator_of_a_long_header(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("x" * 100_000 + ";y\n1,2")
+    assert header_separator(Location(spark, tmp_path / "wide.csv")) == ";"
 
 
 @pytest.mark.parametrize("name", ["market_history.csv", "market_latest.csv"])

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.frames import union_all
 from tickloom.operators.ranking import last_per_key
+from tickloom.operators.skew import Lookup
 from tickloom.plans.installations.loading import MARKET_FILES, is_usable, named
 from tickloom.schemas import MARKET_ROW
 from tickloom.session import run_together
-from tickloom.sources.csv_tables import MARKET_CSV, listed_files
+from tickloom.sources.csv_files import text_lines
+from tickloom.sources.csv_tables import MARKET_CSV, files_named, listed_files
 from tickloom.sources.files import Location
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import load_texts
 from tickloom.sources.workspace import Workspace
 
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
 _FILE = ["file_id", "folder", "file_name"]
 _QUOTED = [name for name in MARKET_ROW.names if name not in ("crypto", "ts_utc")]
 
@@ -38,19 +38,17 @@ def merged_quotes(records: DataFrame) -> DataFrame:
     return merged.select("crypto", "ts_utc", "last.*", "installations", "min_price", "max_price")
 
 
-def import_installations(
-    spark: SparkSession, input_dir: str, output_dir: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> dict:
+def import_installations(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
     """Merge the market files of all installations into the market history, which the hourly cycle can continue.
 
     ``input_dir`` holds the table ``live_files`` or, at any depth, the CSV files themselves, which then
-    count in the order in which they were last changed. Files over ``whole_file_bytes`` are shared
-    between tasks. Imported rows replace stored ones, except those from price responses. The table
+    count in the order in which they were last changed. They may be of any number and
+    size. Imported rows replace stored ones, except those from price responses. The table
     ``imported_quotes`` shows where installations disagree. Unusable records, and the files that are
     empty or unreadable, go to the quarantine. Importing the same files again changes nothing.
     """
     workspace = Workspace(spark, output_dir)
-    files, records = _market_files(Location(spark, input_dir), whole_file_bytes)
+    files, records = _market_files(Location(spark, input_dir))
     records = materialize(records)
     quotes, unusable, barren = run_together(
         spark,
@@ -70,22 +68,17 @@ def import_installations(
     return workspace.record_status("import", unusable_records=unusable, files_without_records=barren, **counts)
 
 
-def _market_files(folder: Location, whole_file_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _market_files(folder: Location) -> tuple[DataFrame, DataFrame]:
     """The market files of a folder, and their records."""
     if (folder / "live_files.parquet").exists():
         files = named(load_texts(folder.spark, str(folder), "live_files"), *MARKET_FILES)
         return files.select(*_FILE), MARKET_CSV.read(files, _FILE)
     if not folder.exists():
         raise FileNotFoundError(f"The folder {folder} is missing.")
-    files = named(listed_files(folder), *MARKET_FILES)
-    small = MARKET_CSV.read(files.where(F.col("length") <= whole_file_bytes), _FILE)
-    large = (
-        MARKET_CSV.read_file(Location(folder.spark, file.folder) / file.file_name).withColumns(
-            {name: F.lit(file[name]) for name in _FILE}
-        )
-        for file in files.where(F.col("length") > whole_file_bytes).select(*_FILE).collect()
-    )
-    return files.select(*_FILE), union_all(small, *large)
+    listed = named(listed_files(folder), *MARKET_FILES)
+    files = materialize(listed.select(*_FILE, F.concat_ws("/", "folder", "file_name").alias("path")))
+    records = MARKET_CSV.read_lines(text_lines(folder, **files_named(*MARKET_FILES)))
+    return files.drop("path"), Lookup(files, ["path"]).attach(records, spread_by=["record_no"]).drop("path")
 
 
 def installation_history_import(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import exactly
 from tickloom.schemas import FEATURE_ROW
-from tickloom.sources.csv_files import DIALECT, read_header
+from tickloom.sources.csv_files import DIALECT, header_separator
 from tickloom.sources.files import Location
 from tickloom.sources.published import read_parquet
 from tickloom.sources.tables import load
@@ -69,7 +69,7 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     csv_files = [name for name in location.names() if name.endswith(".csv")]
     if not csv_files:
         return read_parquet(spark, path) if location.names() else spark.range(0).select()
-    _, separator = read_header(location if path.endswith(csv_files[0]) else location / csv_files[0])
+    separator = header_separator(location if path.endswith(csv_files[0]) else location / csv_files[0])
     table = spark.read.options(**DIALECT, sep=separator).csv(path)
     numbers = {name: exactly(name).try_cast("double") for name in table.columns if name not in ("ts_utc", "crypto")}
     if not numbers:
@@ -94,6 +94,13 @@ def check_feature_table(spark: SparkSession, model_dir: str, table_path: str) ->
     return report
 
 
+def require_inputs(spark: SparkSession, model_dir: str, table_path: str) -> None:
+    """Raise ValueError unless a written feature table has every input of the model in use."""
+    check = check_feature_table(spark, model_dir, table_path)
+    if not check["ok"]:
+        raise ValueError(f"The feature table lacks the model's inputs {check['missing']}.")
+
+
 def model_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved model, which of its inputs the live feature table has or lacks, and which columns it ignores."""
     comparison = compare_columns(load(spark, data_dir, "model_bundles"), FEATURE_ROW.names)

@@ -1,110 +1,125 @@
-"""CSV files on disk, of any size, read by many tasks in the dialects of ``csv_text``."""
+"""CSV files on disk, of any number and size, read in one scan by the grammar of ``csv_text``.
+
+Many tasks share a file, even if quoted fields span lines, and no file is ever held whole.
+"""
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.schemas import TEXT, record
-from tickloom.sources.csv_text import field_count, field_values, leaves_quote_open
+from tickloom.operators.skew import Lookup
+from tickloom.sources.csv_text import field_values, header_places, leaves_quote_open, raw_fields
 from tickloom.sources.files import Location
 from tickloom.sources.scratch import materialize
 
-# RFC 4180 quoting, with padding inside fields left as it is.
+# For Spark's own CSV reader: RFC 4180 quoting, with padding inside fields left as it is.
 DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_HEADER_BYTES = 64 * 1024
+_BLOCK = ["file", "block"]
+
+
+def text_lines(place: Location, **options: str) -> DataFrame:
+    """The lines of a file, or of the files in a folder. Only a line feed ends a line."""
+    return place.spark.read.options(**options).text(str(place), lineSep="\n")
 
 
-def read_header(file: Location) -> tuple[list[str], str]:
-    """The names in a file's first line that isn't empty, and the separator between them."""
-    line = file.read_start(_HEADER_BYTES).decode("utf-8-sig", "replace").lstrip("\r\n").partition("\n")[0]
-    separator = ";" if ";" in line else ","
-    return next(csv.reader([line], delimiter=separator), []), separator
+def header_separator(file: Location) -> str:
+    """The separator of a file, by its first line that isn't empty, however long that is."""
+    size = 4096
+    while True:
+        start = file.read_start(size)
+        header, line_end, _ = start.decode("utf-8-sig", "replace").lstrip("\r\n").partition("\n")
+        if line_end or len(start) < size:
+            return ";" if ";" in header else ","
+        size *= 4
 
 
 def file_records(
-    file: Location, columns: Mapping[str, Sequence[str]], defaults: Mapping[str, str] | None = None
+    lines: DataFrame, columns: Mapping[str, Sequence[str]], defaults: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One row per record of a file, numbered from 1 in ``record_no``; none if it is unreadable.
+    """One row per record in ``text_lines``, with its ``file`` and ``record_no`` from 1; none for an unreadable file.
 
-    ``columns`` and ``defaults`` are as for ``csv_records``. Many tasks share the file, even if quoted
-    fields span lines. It is never held whole.
+    ``columns`` and ``defaults`` are as for ``csv_records``. The number of Spark jobs doesn't depend on the files.
     """
-    header, separator = read_header(file)
-    fields = [f"field_{place}" for place in range(max(len(header), 1))]
-    read = _joined_records if _spans_lines(file, separator) else _line_records
-
-    def value(name: str) -> Column:
-        found = next((fields[header.index(alias)] for alias in columns[name] if alias in header), None)
-        text = F.nullif(found, F.lit("")) if found else F.lit((defaults or {}).get(name))
-        return text.cast("string").alias(name)
+    text = F.col("value")
+    breaks_off = {mark: F.bool_or(text.contains('"') & leaves_quote_open(text, F.lit(mark))) for mark in ";,"}
+    has_semicolon = F.min_by(text.contains(";"), F.struct("block", "place"))
+    dialects = _located(lines.where(_is_filled())).groupBy("file").agg(
+        F.when(has_semicolon, ";").otherwise(",").alias("separator"),
+        F.when(has_semicolon, breaks_off[";"]).otherwise(breaks_off[","]).alias("spans_lines"),
+    )
+    dialects = materialize(dialects)
+    read = _line_records if dialects.where("spans_lines").isEmpty() else _joined_records
+    texts = read(lines, Lookup(dialects.drop("spans_lines"), ["file"]))
+    records = materialize(texts.select("file", "record_no", raw_fields(text, F.col("separator")).alias("_fields")))
 
-    return read(file, separator, fields).select("record_no", *map(value, columns))
+    header = F.any_value(F.when(F.col("record_no") == 0, F.col("_fields")), ignoreNulls=True).alias("header")
+    headers = records.groupBy("file").agg(header, F.max(F.size("_fields")).alias("widest"))
+    readable = headers.where("widest = size(header)").select("file", *header_places(F.col("header"), columns))
+    placed = Lookup(materialize(readable), ["file"]).attach(records.where("record_no > 0"), spread_by=["record_no"])
+    return placed.select("file", "record_no", *field_values(F.col("_fields"), columns, defaults or {}))
 
 
-def _line_records(file: Location, separator: str, fields: Sequence[str]) -> DataFrame:
-    """``record_no`` and ``fields`` of a file that has one record per line."""
-    options = {"sep": separator, "columnNameOfCorruptRecord": "misfit"}
-    reader = file.spark.read.options(**DIALECT, **options).schema(record(**dict.fromkeys(fields, TEXT), misfit=TEXT))
-    raw = materialize(reader.csv(str(file)).select("*", *_position()))
-    is_readable = raw.where(field_count(F.col("misfit"), separator) > len(fields)).isEmpty()
-    return _numbered(raw if is_readable else raw.limit(0))
+def _is_filled() -> Column:
+    return ~F.col("value").isin("", "\r")
 
 
-def _joined_records(file: Location, separator: str, fields: Sequence[str]) -> DataFrame:
-    """``record_no`` and ``fields`` of a file whose records have to be put together from their lines."""
-    lines = F.sort_array(F.collect_list(F.struct("block", "place", "value")))["value"]
-    text = F.regexp_replace(F.array_join(lines, "\n"), r"\r\z", "")
-    texts = _record_lines(file, separator).where("record_no > 0").groupBy("record_no").agg(text.alias("text"))
-    raw = materialize(texts.select("record_no", field_values(F.col("text"), separator).alias("fields")))
-    is_readable = raw.where(F.size("fields") > len(fields)).isEmpty()
-    values = (F.get("fields", place).alias(name) for place, name in enumerate(fields))
-    return (raw if is_readable else raw.limit(0)).select("record_no", *values)
+def _located(lines: DataFrame) -> DataFrame:
+    """Add where a scanned line lies: its ``file``, the ``block`` of that file, and a ``place`` that counts up in it."""
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.make_valid_utf8("value").alias("value"),
+    )
 
 
-def _position() -> list[Column]:
-    """Where a scanned row lies: the ``block`` of the file, and a ``place`` that counts up within it."""
-    return [F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")]
+def _line_records(lines: DataFrame, separators: Lookup) -> DataFrame:
+    """Number the records, 0 for the header, of files that have one per line. Only a row per block is shuffled."""
+    filled = _located(lines.where(_is_filled()))
+    blocks = filled.groupBy(*_BLOCK).agg(F.count("*").alias("records"), F.max("place").alias("last_place"))
+    shift = F.sum("records").over(Window.partitionBy("file").orderBy("block")) - 1 - F.col("last_place")
+    shifts = materialize(separators.attach(blocks.select(*_BLOCK, shift.alias("shift")), spread_by=["block"]))
+    return Lookup(shifts, _BLOCK).attach(filled, ["place"]).withColumn("record_no", F.col("place") + F.col("shift"))
 
 
-def _spans_lines(file: Location, separator: str) -> bool:
-    """Whether some line ends inside a quoted field."""
-    text = F.col("value")
-    return not file.spark.read.text(str(file)).where(text.contains('"') & leaves_quote_open(text, separator)).isEmpty()
+def _joined_records(lines: DataFrame, separators: Lookup) -> DataFrame:
+    """Number the records, 0 for the header, of files where they have to be put together from their lines."""
+    parts = F.sort_array(F.collect_list(F.struct("block", "place", "value")))["value"]
+    numbered = _record_lines(separators.attach(_located(lines), spread_by=["block"]))
+    return numbered.groupBy("file", "separator", "record_no").agg(F.array_join(parts, "\n").alias("value"))
 
 
-def _record_lines(file: Location, separator: str) -> DataFrame:
-    """The lines of each record, with its ``record_no``, 0 for the header; none if the file ends inside quotes.
+def _record_lines(lines: DataFrame) -> DataFrame:
+    """The lines of each record, with its ``record_no``; none of a file that ends inside quotes.
 
     Each block counts its records twice, as if it began outside quotes and inside them. A pass over one
     row per block then tells which count holds.
     """
-    text, is_filled = F.col("value"), ~F.col("value").isin("", "\r")
-    in_block, in_file = Window.partitionBy("block").orderBy("place"), Window.orderBy("block")
-    lines = file.spark.read.text(str(file), lineSep="\n").select(
-        text,
-        *_position(),
+    text, separator = F.col("value"), F.col("separator")
+    in_block, in_file = Window.partitionBy(*_BLOCK).orderBy("place"), Window.partitionBy("file").orderBy("block")
+    lines = lines.select(
+        "*",
         (text.contains('"') & leaves_quote_open(text, separator)).alias("opens"),
         (~text.contains('"') | leaves_quote_open(F.concat(F.lit('"'), text), separator)).alias("stays_open"),
     )
     states = {"ended_outside": "opens", "ended_inside": "stays_open"}
-    counts = {name: F.count_if(is_filled & ~F.col(state)).over(in_block) for name, state in states.items()}
+    counts = {name: F.count_if(_is_filled() & ~F.col(state)).over(in_block) for name, state in states.items()}
     lines = materialize(_running_quotes(lines, in_block).withColumns(counts))
 
     ended = F.when(F.col("inside"), F.col("ended_inside")).otherwise(F.col("ended_outside"))
-    blocks = lines.groupBy("block").agg(*(F.max_by(name, "place").alias(name) for name in [*states, *states.values()]))
+    blocks = lines.groupBy(*_BLOCK).agg(*(F.max_by(name, "place").alias(name) for name in [*states, *states.values()]))
     blocks = _running_quotes(blocks, in_file).withColumn("inside", F.lag("opens", 1, False).over(in_file))
-    blocks = materialize(blocks.withColumn("earlier", F.sum(ended).over(in_file) - ended))
-    [(is_unclosed,)] = blocks.agg(F.max_by("opens", "block")).collect()
+    is_unclosed = F.max_by("opens", "block").over(Window.partitionBy("file"))
+    blocks = blocks.withColumns({"earlier": F.sum(ended).over(in_file) - ended, "is_unclosed": is_unclosed})
+    starts = materialize(blocks.where("NOT is_unclosed").select(*_BLOCK, "inside", "earlier"))
 
     is_open = F.when(F.col("inside"), F.col("stays_open")).otherwise(F.col("opens"))
-    lines = lines.join(F.broadcast(blocks.select("block", "inside", "earlier")), "block").where(is_filled | is_open)
-    lines = lines.withColumn("record_no", F.col("earlier") + ended - (~is_open).cast("long"))
-    return lines.limit(0) if is_unclosed else lines
+    lines = Lookup(starts, _BLOCK).attach(lines, spread_by=["place"]).where(_is_filled() | is_open)
+    return lines.withColumn("record_no", F.col("earlier") + ended - (~is_open).cast("long"))
 
 
 def _running_quotes(parts: DataFrame, order: WindowSpec) -> DataFrame:
@@ -119,11 +134,3 @@ def _running_quotes(parts: DataFrame, order: WindowSpec) -> DataFrame:
     opens = (F.col("opened") - F.zeroifnull("overruled")) % 2 == 1
     parts = parts.withColumns({"opens": opens, "stays_open": opens != F.col("overruled").isNull()})
     return parts.drop("opened", "overruled")
-
-
-def _numbered(raw: DataFrame) -> DataFrame:
-    """Add ``record_no``. The window and the broadcast hold one row per block of the file."""
-    blocks = raw.groupBy("block").agg(F.count("*").alias("records"), F.max("place").alias("last_place"))
-    shift = F.sum("records").over(Window.orderBy("block")) - F.col("last_place")
-    shifts = materialize(blocks.select("block", shift.alias("shift")))
-    return raw.join(F.broadcast(shifts), "block").withColumn("record_no", F.col("place") + F.col("shift"))

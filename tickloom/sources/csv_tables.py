@@ -15,10 +15,11 @@ from pyspark.sql.types import StructType
 from tickloom.functions.numbers import parse_number
 from tickloom.functions.text import GENERAL, symbol
 from tickloom.functions.times import parse_time
-from tickloom.schemas import DOUBLE, MARKET_ROW, NEWS_ITEM, PREDICTION, TIME
-from tickloom.sources.csv_files import file_records
+from tickloom.operators.frames import local_frame, union_all
+from tickloom.schemas import DOUBLE, MARKET_ROW, NEWS_ITEM, PREDICTION, TEXT, TIME, record
+from tickloom.sources.csv_files import file_records, text_lines
 from tickloom.sources.csv_text import csv_records
-from tickloom.sources.files import Location
+from tickloom.sources.files import Location, plain_path
 
 _PARSERS = {TIME: parse_time, DOUBLE: parse_number}
 
@@ -37,7 +38,12 @@ class CsvLayout:
 
     def read_file(self, file: Location) -> DataFrame:
         """The records of one file on disk, however large, with ``record_no`` and tidied symbols."""
-        return self._typed(file_records(file, self._columns(), self.defaults))
+        return self.read_lines(text_lines(file)).drop("path")
+
+    def read_lines(self, lines: DataFrame) -> DataFrame:
+        """The records in the ``text_lines`` of any number of files, with ``path``, ``record_no`` and tidied symbols."""
+        records = file_records(lines, self._columns(), self.defaults)
+        return self._typed(records.withColumn("path", plain_path("file")).drop("file"))
 
     def _columns(self) -> dict[str, Sequence[str]]:
         return {name: self.names.get(name, (name,)) for name in self.schema.names}
@@ -62,17 +68,28 @@ NEWS_CSV = CsvLayout(
 )
 
 
+def files_named(*patterns: str) -> dict[str, str]:
+    """Reader options for the files at any depth whose names match one of some patterns."""
+    return {"recursiveFileLookup": "true", "pathGlobFilter": "{" + ",".join(patterns) + "}"}
+
+
 def listed_files(root: Location) -> DataFrame:
-    """One row per CSV or status file at or below ``root``: the columns of ``live_files``, and its ``length``.
+    """One row per CSV or status file at or below ``root``, with the columns of ``live_files``.
 
-    ``file_id`` is the time of the last change. A body is read only if it is asked for. Spark doesn't list
-    files of zero bytes, so those count as absent.
+    ``file_id`` is the time of the last change, or 0 for a file of zero bytes. A body is read only if it is asked for.
     """
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "{*_history.csv,*_latest.csv,status.json}"}
-    return root.spark.read.load(str(root), "binaryFile", **options).select(
+    scan = root.spark.read.load(str(root), "binaryFile", **files_named("*_history.csv", "*_latest.csv", "status.json"))
+    filled = scan.select(
+        plain_path("_metadata.file_path").alias("path"),
         F.unix_micros("modificationTime").alias("file_id"),
-        F.regexp_replace("path", "/[^/]*$", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-        "length",
+    )
+    # A scan passes over empty files, but the listing that it was planned from has them.
+    listing = local_frame(root.spark, ({"uri": uri} for uri in scan.inputFiles()), record(uri=TEXT))
+    empty = listing.select(plain_path("uri").alias("path")).join(filled, "path", "left_anti")
+    return union_all(filled, empty).select(
+        F.zeroifnull("file_id").alias("file_id"),
+        F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.coalesce("body", F.lit("")).alias("body"),
     )

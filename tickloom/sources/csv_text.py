@@ -10,7 +10,7 @@ an unclosed quote, or with a record longer than its header, is unreadable and gi
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +24,24 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:§{_FIELD})*+"
 _QUOTES_CLOSE = rf"\A{_FIELD}(?:(?:§|\r?\n){_FIELD})*+\z"
 
 
+def _pattern(template: str, separator: Column) -> Column:
+    return F.when(separator == ";", template.replace("§", ";")).otherwise(template.replace("§", ","))
+
+
+def _fields(record: Column, separator: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, separator), _pattern(f"({_FIELD})§", separator), 1)
+
+
 def _lines(body: Column) -> Column:
     """A file as an array of lines, header first, each an array of raw fields; null if it is unreadable."""
 
     def split(file: Column) -> Column:
         text, separator = file["text"], file["separator"]
+        records = F.regexp_extract_all(text, _pattern(_RECORD, separator), 0)
+        lines = F.transform(records, lambda record: _fields(record, separator))
+        return F.when(~leaves_quote_open(text, separator), let(lines, _unless_overlong))
 
-        def pattern(template: str) -> Column:
-            return F.when(separator == ";", template.replace("§", ";")).otherwise(template.replace("§", ","))
-
-        lines = F.transform(
-            F.regexp_extract_all(text, pattern(_RECORD), 0),
-            lambda line: F.regexp_extract_all(F.concat(line, separator), pattern(f"({_FIELD})§"), 1),
-        )
-        return F.when(F.regexp_like(text, pattern(_QUOTES_CLOSE)), let(lines, _unless_overlong))
-
-    text = F.regexp_replace(body, r"\A\x{FEFF}?(?:\r?\n)*+", "")
+    text = F.regexp_replace(body, r"\A\x{FEFF}?(?:\r?\n)*+|\r\z", "")
     separator = F.when(body.rlike(r"\A\x{FEFF}?(?:\r?\n)*+[^\n;]*+;"), ";").otherwise(",")
     return let(F.struct(text.alias("text"), separator.alias("separator")), split)
 
@@ -49,20 +51,27 @@ def _unless_overlong(lines: Column) -> Column:
     return F.when(widest == F.size(F.get(lines, 0)), lines)
 
 
-def leaves_quote_open(text: Column, separator: str) -> Column:
+def leaves_quote_open(text: Column, separator: Column) -> Column:
     """Whether a text ends inside a quoted field."""
-    return ~text.rlike(_QUOTES_CLOSE.replace("§", separator))
+    return ~F.regexp_like(text, _pattern(_QUOTES_CLOSE, separator))
 
 
-def field_count(record: Column, separator: str) -> Column:
-    """The number of fields in the text of one record."""
-    return F.regexp_count(F.concat(record, F.lit(separator)), F.lit(f"{_FIELD}§".replace("§", separator)))
+def raw_fields(record: Column, separator: Column) -> Column:
+    """The fields, quotes and all, in the text of one record that ends before its line feed."""
+    return _fields(F.regexp_replace(record, r"\r\z", ""), separator)
 
 
-def field_values(record: Column, separator: str) -> Column:
-    """The unquoted fields in the text of one record; empty ones are null."""
-    pattern = F.lit(f"({_FIELD})§".replace("§", separator))
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), pattern, 1), _unquoted)
+def header_places(header: Column, columns: Mapping[str, Sequence[str]]) -> list[Column]:
+    """Under the name of each of ``columns``, its index among the raw fields of a header; null if it isn't there."""
+    return [_place_in(header, aliases).alias(name) for name, aliases in columns.items()]
+
+
+def field_values(fields: Column, columns: Iterable[str], defaults: Mapping[str, str]) -> list[Column]:
+    """The text of each of ``columns`` in the raw fields of a record that has the :func:`header_places` beside it."""
+    return [
+        F.when(F.col(name).isNull(), defaults.get(name)).otherwise(_unquoted(F.get(fields, name))).alias(name)
+        for name in columns
+    ]
 
 
 def record_count() -> Column:
@@ -79,21 +88,15 @@ def csv_records(
     preference. A column that the header lacks takes its value from ``defaults``, or null. Empty
     fields, and those that a short record lacks, are null.
     """
-    defaults = defaults or {}
     kept = [name for name in files.columns if name != "body"]
     lines = F.col("_lines")
-    located = files.select(*kept, _lines(F.col("body")).alias("_lines")).withColumns(
-        {name: _place_in(F.get(lines, 0), aliases) for name, aliases in columns.items()}
-    )
+    located = files.select(*kept, _lines(F.col("body")).alias("_lines"))
+    located = located.select("*", *header_places(F.get(lines, 0), columns))
     records = located.select(
         *kept, *columns, F.posexplode(F.slice(lines, 2, F.size(lines))).alias("record_no", "_fields")
     )
-
-    def value(name: str) -> Column:
-        place = F.col(name)
-        return F.when(place.isNull(), defaults.get(name)).otherwise(_unquoted(F.get("_fields", place))).alias(name)
-
-    return records.select(*kept, (F.col("record_no") + 1).alias("record_no"), *map(value, columns))
+    values = field_values(F.col("_fields"), columns, defaults or {})
+    return records.select(*kept, (F.col("record_no") + 1).alias("record_no"), *values)
 
 
 def _place_in(header: Column, aliases: Sequence[str]) -> Column:

@@ -8,6 +8,7 @@ that the CSV file of a single-machine installation. So every report runs on all
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from tickloom.operators.frames import conform, empty_frame, local_frame, union_a
 from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.csv_tables import MARKET_CSV, NEWS_CSV, PREDICTION_CSV, listed_files
 from tickloom.sources.files import Location
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize_counted
 from tickloom.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 _CSV_FILES = {
     "market_ticks": (MARKET_CSV, "market_history.csv"),
     "market_latest": (MARKET_CSV, "market_latest.csv"),
@@ -34,6 +37,8 @@ def find(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """The named table, or None if the folder doesn't hold it."""
     for source in (_landed, _published, _from_text_files):
         if (table := source(Location(spark, folder), name)) is not None:
+            if name == "model_bundles":
+                return _with_full_paths(table, folder)
             return _with_arrival(table) if "seq" in INPUT_TABLES[name].names else table
     return None
 
@@ -72,6 +77,13 @@ def _with_arrival(log: DataFrame) -> DataFrame:
     return log.withColumn("seq", F.coalesce("seq", F.unix_micros("ts_utc"), F.lit(0)))
 
 
+def _with_full_paths(bundles: DataFrame, folder: str) -> DataFrame:
+    """A bundle names its pipeline relative to the folder, so that the folder can be moved."""
+    path = F.col("pipeline_path")
+    full_path = F.when(path.rlike(r"\A(/|\w+:)"), path).otherwise(F.concat(F.lit(f"{folder}/"), path))
+    return bundles.withColumn("pipeline_path", full_path)
+
+
 def _landed(folder: Location, name: str) -> DataFrame | None:
     landed = folder / f"{name}.parquet"
     return folder.spark.read.schema(INPUT_TABLES[name]).parquet(str(landed)) if landed.exists() else None
@@ -92,6 +104,7 @@ def _published(folder: Location, name: str) -> DataFrame | None:
         "prediction_log": workspace.predictions_history,
         "predictions_latest": workspace.predictions_latest,
         "news_history": workspace.news_history,
+        **{landed: workspace.payloads(landed) for landed in ("price_snapshots", "chart_payloads", "feed_documents")},
     }.get(name)
     if not (table and table.exists()):
         return None
@@ -118,11 +131,14 @@ def _status_file(workspace: Workspace) -> DataFrame | None:
 
 def _from_text_files(folder: Location, name: str) -> DataFrame | None:
     if name == "live_files":
-        return listed_files(folder).drop("length") if folder.exists() else None
+        return listed_files(folder) if folder.exists() else None
     layout, *file_names = _CSV_FILES.get(name, (None,))
     for file_name in file_names:
         if (folder / file_name).exists():
             # Parsed once here, since most reports scan a table several times.
             records = layout.read_file(folder / file_name).withColumnRenamed("record_no", "seq")
-            return materialize(conform(records, INPUT_TABLES[name]))
+            table, count = materialize_counted(conform(records, INPUT_TABLES[name]))
+            if not count:
+                log.warning("%s is empty or unreadable, and counts as a table without rows.", folder / file_name)
+            return table
     return None
