@@ -13,10 +13,14 @@ from tickloom.operators.skew import having_keys
 from tickloom.plans.features.definitions import LOOKBACK_ROWS, with_features
 from tickloom.plans.market.prices import closing, hourly_closes, is_priced
 from tickloom.schemas import FEATURE_ROW, FEATURES
+from tickloom.session import slice_rows
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import find, load, load_or_empty
 from tickloom.sources.workspace import Workspace
 
+# Enough history for the features of any asset that is polled in most hours.
+RECENT_HOURS = 48
+
 
 def feature_history(ticks: DataFrame) -> DataFrame:
     """The features of every symbol and hour that has a price."""
@@ -28,6 +32,11 @@ def newest_hours(hourly: DataFrame) -> DataFrame:
     return top_per_key(hourly, ["crypto"], [F.desc("ts_utc")], LOOKBACK_ROWS + 1, "age")
 
 
+def recent_hours_for(spark: SparkSession, history_rows: int) -> int | None:
+    """The ``recent_hours`` that suit a history. One that a single wave of tasks gets through is resampled whole."""
+    return RECENT_HOURS if history_rows > slice_rows(spark) * spark.sparkContext.defaultParallelism else None
+
+
 def latest_features(
     history: DataFrame, delivered: DataFrame | None = None, recent_hours: int | None = None
 ) -> DataFrame:

@@ -11,15 +11,21 @@ from tickloom.functions.numbers import finite
 from tickloom.operators.ranking import last_per_key
 from tickloom.operators.recency import DEFAULT_WINDOW_HOURS
 from tickloom.plans.evaluation.outcomes import asset_predictions
-from tickloom.plans.features.serving import latest_features
+from tickloom.plans.features.serving import latest_features, recent_hours_for
 from tickloom.plans.market.recent import headline_figures
 from tickloom.plans.reports.mood import SHARES, with_latest_mood
+from tickloom.session import run_together
 from tickloom.sources.tables import load_or_empty
 
 
 def overview(ticks: DataFrame, log: DataFrame, news: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Reduce each input to one row per asset, then join. A missing side gives nulls and never drops an asset."""
-    headline, features = headline_figures(ticks, hours), latest_features(ticks)
+    spark = ticks.sparkSession
+    headline, features = run_together(
+        spark,
+        lambda: headline_figures(ticks, hours),
+        lambda: latest_features(ticks, recent_hours=recent_hours_for(spark, ticks.count())),
+    )
     prediction = last_per_key(asset_predictions(log), ["crypto"], ["ts_utc", "seq"]).select(
         "crypto", F.col("ts_utc").alias("prediction_ts"), finite("yhat").alias("yhat"), "yhat_type", "model_name"
     )

@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.plans.features.examples import MODEL_INPUTS
-from tickloom.plans.features.serving import build_features
+from tickloom.plans.features.serving import build_features, recent_hours_for
 from tickloom.plans.market.backfill import backfill_history
 from tickloom.plans.market.ingest import ingest_snapshots
-from tickloom.plans.models.input_check import check_feature_table
+from tickloom.plans.models.input_check import require_inputs
 from tickloom.plans.models.predictions import predict
 from tickloom.plans.models.training import train_model
 from tickloom.plans.news.ingest import ingest_feeds
-from tickloom.session import run_together, slice_rows
+from tickloom.session import run_together
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.workspace import Workspace
 
-# Enough history for the features of any asset that is polled in most hours.
-RECENT_HOURS = 48
-
 
 def run_cycle(spark: SparkSession, input_dir: str, output_dir: str, model_dir: str | None = None) -> dict:
     """Ingest the landed prices, rebuild the features and predict.
@@ -30,9 +27,7 @@ def run_cycle(spark: SparkSession, input_dir: str, output_dir: str, model_dir: s
     if model_dir is None:
         model_dir = output_dir if Workspace(spark, output_dir).bundles.names() else input_dir
     history_rows = ingest_snapshots(spark, input_dir, output_dir)["market_history_rows"]
-    # A history that one wave of tasks gets through is quicker to resample whole than in two steps.
-    is_long = history_rows > slice_rows(spark) * spark.sparkContext.defaultParallelism
-    build_features(spark, output_dir, output_dir, RECENT_HOURS if is_long else None)
+    build_features(spark, output_dir, output_dir, recent_hours_for(spark, history_rows))
     return predict(spark, input_dir, model_dir, output_dir)
 
 
@@ -59,9 +54,7 @@ def bootstrap(spark: SparkSession, input_dir: str, output_dir: str) -> dict:
     if not (workspace.bundles.names() and workspace.market_latest.exists()):
         backfill_history(spark, input_dir, output_dir)
     run_together(spark, train_once, lambda: build_features(spark, output_dir, output_dir))
-    check = check_feature_table(spark, output_dir, workspace.features_latest.path)
-    if not check["ok"]:
-        raise ValueError(f"The feature table lacks the model's inputs {check['missing']}.")
+    require_inputs(spark, output_dir, workspace.features_latest.path)
     return predict(spark, output_dir, output_dir, output_dir)
 
 
