@@ -49,6 +49,10 @@ class LinearModel:
         """The prediction as a plain expression; ``value_of`` supplies each input by its name."""
         return _linear([value_of(name) for name in self.inputs], self.means, self.scales, self.weights, self.intercept)
 
+    def with_prediction(self, rows: DataFrame, name: str, value_of: Callable[[str], Column] = F.col) -> DataFrame:
+        """Add the prediction as ``name``."""
+        return rows.withColumn(name, self.predict(value_of))
+
 
 def predict_from_columns(inputs: Sequence[str]) -> Column:
     """The prediction for rows that were joined to their model's :data:`MODEL_COLUMNS`."""

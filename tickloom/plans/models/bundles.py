@@ -1,5 +1,6 @@
-"""Saved models. A bundle holds a linear model with its scaler, input list, target, name and test metrics.
+"""Saved models. A bundle holds a model with its scaler, input list, target, name and test metrics.
 
+The model is a linear one, given by its coefficients, or any fitted Spark ML pipeline, saved beside the bundle.
 Older bundles are often incomplete, and :func:`resolve` holds the rules for using them anyway.
 """
 
@@ -9,27 +10,30 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import is_finite
 from tickloom.operators.ridge import LinearModel
 from tickloom.plans.features.definitions import TARGET
+from tickloom.plans.models.pipelines import FittedPipeline, load_stages, save_stages
 from tickloom.schemas import FEATURES
 from tickloom.sources.files import Location
 from tickloom.sources.workspace import utc_now_text
 
 DEFAULT_MODEL_NAME = "model"
 
+Model = LinearModel | FittedPipeline
+
 
 @dataclass(frozen=True)
 class Bundle:
-    """One resolved bundle. ``applicable`` is false if it lacks a finite coefficient for each input."""
+    """One resolved bundle. It is ``applicable`` with a finite coefficient for each input, or a pipeline for them."""
 
     bundle_id: int | None
     model_name: str
     yhat_type: str
-    model: LinearModel
+    model: Model
     applicable: bool
     used_fallback: bool = False
 
@@ -43,6 +47,7 @@ def resolve(bundles: DataFrame, available: Sequence[str] = FEATURES) -> DataFram
     Its ``inputs`` are those that ``features`` lists. If that list is missing, empty or names an
     unknown column, all features are used instead (``used_fallback``). A scaler counts only if it has
     a finite mean and a finite, non-zero scale per input (``scaled``); otherwise inputs stay as they are.
+    A pipeline reads its inputs by name, so it can't be applied to others.
     """
 
     def holds_for_all(values: str, test: Callable[[Column], Column]) -> Column:
@@ -56,6 +61,7 @@ def resolve(bundles: DataFrame, available: Sequence[str] = FEATURES) -> DataFram
 
     listed = holds_for_all("features", lambda name: name.isin(*available)) & (F.size("features") > 0)
     scaler_fits = one_per_input("scaler.means") & one_per_input("scaler.scales", lambda x: is_finite(x) & (x != 0))
+    is_linear = F.col("pipeline_path").isNull()
     return (
         bundles.withColumn("used_fallback", ~listed)
         .withColumn("inputs", F.when(F.col("used_fallback"), F.lit(list(available))).otherwise(F.col("features")))
@@ -72,7 +78,8 @@ def resolve(bundles: DataFrame, available: Sequence[str] = FEATURES) -> DataFram
             "intercept",
             "used_fallback",
             "scaled",
-            one_per_input("coefficients").alias("applicable"),
+            "pipeline_path",
+            F.when(is_linear, one_per_input("coefficients")).otherwise(~F.col("used_fallback")).alias("applicable"),
         )
     )
 
@@ -80,15 +87,24 @@ def resolve(bundles: DataFrame, available: Sequence[str] = FEATURES) -> DataFram
 def current_bundle(bundles: DataFrame, available: Sequence[str] = FEATURES) -> Bundle:
     """The bundle in use: the one with the highest ``bundle_id``."""
     row = resolve(bundles, available).orderBy(F.desc("bundle_id")).first()
-    if row is None:
-        return _NO_BUNDLE
-    weights = row.weights if row.applicable else [math.nan] * len(row.inputs)
-    model = LinearModel(row.inputs, row.means, row.scales, weights, row.intercept)
-    return Bundle(row.bundle_id, row.model_name, row.yhat_type, model, row.applicable, row.used_fallback)
+    return _NO_BUNDLE if row is None else _loaded(bundles.sparkSession, row)
+
+
+def pipeline_bundles(resolved: DataFrame) -> list[Bundle]:
+    """The applicable ones among resolved bundles that hold a pipeline, which only the application can load."""
+    rows = resolved.where(F.col("applicable") & F.col("pipeline_path").isNotNull()).collect()
+    return [_loaded(resolved.sparkSession, row) for row in rows]
+
 
+def save_bundle(folder: Location, model: Model, name: str, target: str, metrics: Mapping[str, object]) -> int:
+    """Save a model as the next bundle in ``folder``, a JSON file that any tool can read, and return its id.
 
-def save_bundle(folder: Location, model: LinearModel, name: str, target: str, metrics: Mapping[str, object]) -> int:
-    """Save a model as the next bundle in ``folder``, a JSON file that any tool can read, and return its id."""
+    A pipeline is written beside that folder first, so no reader ever finds a bundle without its model.
+    """
+    if isinstance(model, FittedPipeline):
+        parameters = {"pipeline_path": save_stages(model.stages, folder.parent())}
+    else:
+        parameters = {"coefficients": model.weights, "intercept": model.intercept}
     saved = folder.names()
     bundle_id = int(saved[-1].removesuffix(".json")) + 1 if saved else 1
     (folder / f"{bundle_id:010d}.json").publish_json(
@@ -98,10 +114,18 @@ def save_bundle(folder: Location, model: LinearModel, name: str, target: str, me
             "target": target,
             "features": model.inputs,
             "scaler": {"means": model.means, "scales": model.scales},
-            "coefficients": model.weights,
-            "intercept": model.intercept,
+            **parameters,
             "test_metrics": dict(metrics),
             "saved_at": utc_now_text(),
         }
     )
     return bundle_id
+
+
+def _loaded(spark: SparkSession, row: Row) -> Bundle:
+    if row.applicable and row.pipeline_path is not None:
+        model = FittedPipeline(row.inputs, row.means, row.scales, load_stages(spark, row.pipeline_path))
+    else:
+        weights = row.weights if row.applicable else [math.nan] * len(row.inputs)
+        model = LinearModel(row.inputs, row.means, row.scales, weights, row.intercept)
+    return Bundle(row.bundle_id, row.model_name, row.yhat_type, model, row.applicable, row.used_fallback)

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import share
 from tickloom.functions.times import utc_date
-from tickloom.operators.ridge import LinearModel
 from tickloom.plans.features.serving import feature_history
-from tickloom.plans.models.bundles import current_bundle
+from tickloom.plans.models.bundles import Model, current_bundle
 from tickloom.sources.tables import load
 
 OUTLIER_Z = 3
 
 
-def daily_drift(features: DataFrame, model: LinearModel) -> DataFrame:
+def daily_drift(features: DataFrame, model: Model) -> DataFrame:
     """Per UTC day and model input: how often it is missing, and how its values lie on the model's own scale."""
 
     def standardised(place: int, name: str) -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import let
+from tickloom.functions.columns import let, settled
 from tickloom.functions.times import add_hours
+from tickloom.operators.ridge import LinearModel
 from tickloom.plans.features.definitions import feature_of_newest
 from tickloom.plans.features.serving import newest_hours
 from tickloom.plans.market.prices import hourly_closes
@@ -22,17 +25,20 @@ def forecast(hourly: DataFrame, bundle: Bundle, steps: int = DEFAULT_STEPS) -> D
 
     A symbol's last 25 prices are all the state that the recursion needs, so it runs as a fold within
     one row, over a path that lists its points newest first. More steps add no stage to the plan.
+    A pipeline can't be called inside a fold, so it is applied step by step, in the same stage.
     """
 
     def point(price: Column, yhat: Column) -> Column:
         return F.struct(price.alias("price"), yhat.alias("yhat"))
 
-    def predicted(prices: Column) -> Column:
-        return bundle.model.predict(lambda name: let(feature_of_newest(name, prices), zero_filled))
+    def inputs(prices: Column) -> Callable[[str], Column]:
+        return lambda name: let(feature_of_newest(name, prices), zero_filled)
+
+    def followed(path: Column, predicted: Column) -> Column:
+        return F.array_prepend(path, let(predicted, lambda yhat: point(path[0]["price"] * (1 + yhat), yhat)))
 
     def extended(path: Column, _: Column) -> Column:
-        following = let(let(path["price"], predicted), lambda yhat: point(path[0]["price"] * (1 + yhat), yhat))
-        return F.array_prepend(path, following)
+        return followed(path, let(path["price"], lambda prices: bundle.model.predict(inputs(prices))))
 
     observed = F.struct("age", point(F.col("price_usd"), F.lit(None).cast("double")).alias("point"))
     tails = (
@@ -40,8 +46,13 @@ def forecast(hourly: DataFrame, bundle: Bundle, steps: int = DEFAULT_STEPS) -> D
         .where(F.lit(bundle.applicable))
         .groupBy("crypto")
         .agg(F.max("ts_utc").alias("ts_utc"), F.sort_array(F.collect_list(observed))["point"].alias("path"))
-        .withColumn("path", F.aggregate(F.array_repeat(F.lit(0), steps), F.col("path"), extended))
     )
+    if isinstance(bundle.model, LinearModel):
+        tails = tails.withColumn("path", F.aggregate(F.array_repeat(F.lit(0), steps), F.col("path"), extended))
+    else:
+        for _ in range(steps):
+            tails = bundle.model.with_prediction(tails, "yhat", inputs(F.col("path.price")))
+            tails = tails.select("crypto", "ts_utc", settled(followed(F.col("path"), F.col("yhat"))).alias("path"))
     rows = tails.select("crypto", "ts_utc", F.posexplode(F.reverse(F.slice("path", 1, steps))).alias("done", "next"))
     step_no = F.col("done") + 1
     return rows.select(

@@ -12,11 +12,12 @@ from tickloom.functions.columns import ColumnOrName, exactly
 from tickloom.functions.numbers import finite
 from tickloom.functions.times import MICROS_PER_HOUR, floor_hour
 from tickloom.operators.asof import hourly_as_of
+from tickloom.operators.frames import union_all
 from tickloom.operators.ranking import last_per_key
 from tickloom.operators.ridge import MODEL_COLUMNS
 from tickloom.operators.skew import Lookup
 from tickloom.plans.features.serving import feature_history, latest_features
-from tickloom.plans.models.bundles import Bundle, resolve
+from tickloom.plans.models.bundles import Bundle, pipeline_bundles, resolve
 from tickloom.schemas import FEATURES
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import load
@@ -36,9 +37,9 @@ def score(features: DataFrame, bundle: Bundle) -> DataFrame:
     """Add ``yhat``, ``yhat_type`` and ``model_name``. A bundle that can't be applied gives no rows."""
     if not bundle.applicable:
         log.warning("The model in use (bundle %s) can't be applied; nothing is scored.", bundle.bundle_id)
-    yhat = bundle.model.predict(lambda name: zero_filled(exactly(name).cast("double")))
-    stamped = {"yhat": yhat, "yhat_type": F.lit(bundle.yhat_type), "model_name": F.lit(bundle.model_name)}
-    return features.withColumns(stamped).where(F.lit(bundle.applicable))
+    predicted = bundle.model.with_prediction(features, "yhat", lambda name: zero_filled(exactly(name).cast("double")))
+    stamps = {"yhat_type": F.lit(bundle.yhat_type), "model_name": F.lit(bundle.model_name)}
+    return predicted.withColumns(stamps).where(F.lit(bundle.applicable))
 
 
 def _by_feature(resolved: DataFrame) -> DataFrame:
@@ -79,16 +80,22 @@ def score_with_all(features: DataFrame, bundles: DataFrame) -> DataFrame:
 
     Bundles are dealt into blocks of a few hundred, and each row is joined to every block. So any number
     of them can be scored: by broadcast while they measure little, else with the blocks spread over tasks.
+    Each pipeline takes a pass of its own.
     """
     blocks = bundles.count() // _BUNDLES_PER_BLOCK + 1
-    applicable = _by_feature(resolve(bundles).where("applicable"))
+    pipelines = pipeline_bundles(resolve(bundles))
+    features = materialize(features) if pipelines else features
+    applicable = _by_feature(resolve(bundles).where("applicable AND pipeline_path IS NULL"))
     dealt = applicable.groupBy(F.pmod(F.hash("bundle_id"), F.lit(blocks)).alias("block"))
     lookup = Lookup(materialize(dealt.agg(F.collect_list(F.struct(*applicable.columns)).alias("bundles"))), ["block"])
     rows = features.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     paired = lookup.attach(rows.repartition("block", "crypto") if blocks > 1 else rows, spread_by=["crypto", "ts_utc"])
-    return paired.select(*features.columns, F.inline("bundles")).select(
+    linear = paired.select(*features.columns, F.inline("bundles")).select(
         "bundle_id", "crypto", "ts_utc", _yhat(), "yhat_type", "model_name", "used_fallback", "scaled"
     )
+    unscaled = features.withColumns({"used_fallback": F.lit(False), "scaled": F.lit(False)})
+    others = (score(unscaled, one).withColumn("bundle_id", F.lit(one.bundle_id)) for one in pipelines)
+    return union_all(linear, *others).select(*linear.columns)
 
 
 def score_as_of(features: DataFrame, bundles: DataFrame) -> DataFrame:
@@ -103,8 +110,13 @@ def score_as_of(features: DataFrame, bundles: DataFrame) -> DataFrame:
     # Both sides have at most a row per hour, so they can be searched as the series of a single asset.
     in_force = hourly_as_of(hours.withColumn("crypto", F.lit("")), "hour", changes.withColumn("crypto", F.lit("")))
     in_force = in_force.where("applicable").drop("crypto", "ts_utc").withColumnRenamed("hour", "ts_utc")
-    paired = Lookup(materialize(in_force), ["ts_utc"]).attach(features, spread_by=["crypto"])
-    return paired.select("crypto", "ts_utc", "bundle_id", _yhat(), "yhat_type", "model_name")
+    in_force = materialize(in_force)
+    pipelines = pipeline_bundles(resolve(bundles).join(in_force, "bundle_id", "left_semi"))
+    paired = Lookup(in_force, ["ts_utc"]).attach(features, spread_by=["crypto"])
+    paired = materialize(paired) if pipelines else paired
+    others = (score(paired.where(F.col("bundle_id") == one.bundle_id), one) for one in pipelines)
+    scored = union_all(paired.where("pipeline_path IS NULL").select("*", _yhat()), *others)
+    return scored.select("crypto", "ts_utc", "bundle_id", "yhat", "yhat_type", "model_name")
 
 
 def inapplicable_bundles(bundles: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tickloom.operators.skew import Lookup, hot_keys
 from tickloom.operators.splits import TEST_ONE_IN, is_random_test, time_split
 from tickloom.plans.features.definitions import TARGET
 from tickloom.plans.features.examples import MODEL_INPUTS, training_examples, training_set_build
-from tickloom.plans.models.bundles import current_bundle, save_bundle
+from tickloom.plans.models.bundles import Model, current_bundle, save_bundle
 from tickloom.schemas import DOUBLE, LONG, TIME, record
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import load
@@ -46,7 +46,7 @@ class NotEnoughExamples(RuntimeError):
 class Training:
     """A fitted model, its test metrics, and the examples it came from with their ``split``."""
 
-    model: LinearModel
+    model: Model
     metrics: dict
     examples: DataFrame
     cut: datetime | None = None
