@@ -10,6 +10,7 @@ from tickloom.operators.frames import conform, union_all
 from tickloom.schemas import BAD_PAYLOAD
 from tickloom.session import run_together
 from tickloom.sources.charts import chart_problem
+from tickloom.sources.feed_dialects import any_feed_problem
 from tickloom.sources.feeds import feed_problem
 from tickloom.sources.published import Table
 from tickloom.sources.scratch import scratch_folder
@@ -34,9 +35,9 @@ def bad_charts(charts: DataFrame) -> DataFrame:
     return _bad(charts, "chart", "payload_id", "fetched_at_utc", chart_problem())
 
 
-def bad_feeds(feeds: DataFrame) -> DataFrame:
-    """The feeds that can't be read or hold no item, each with its reason."""
-    return _bad(feeds, "feed", "poll_id", "run_ts", feed_problem())
+def bad_feeds(feeds: DataFrame, any_dialect: bool = False) -> DataFrame:
+    """The feeds that hold no item or can't be read, as RSS 2.0 or in ``any_dialect``, each with its reason."""
+    return _bad(feeds, "feed", "poll_id", "run_ts", any_feed_problem() if any_dialect else feed_problem())
 
 
 def set_aside(quarantine: Table, bad: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Landed RSS feeds."""
+"""Landed RSS 2.0 feeds, read strictly. ``feed_dialects`` also reads other dialects and damaged feeds."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickloom.functions.columns import let
+from tickloom.functions.markup import with_characters, without_literals
 from tickloom.functions.text import squeeze
 from tickloom.schemas import TEXT, record
 
@@ -27,7 +28,8 @@ _PROLOG = (
 )
 _ENTITY = r"""<!ENTITY\s+([^\s%]+)\s+(?:"([^"]*)"|'([^']*)')\s*>"""
 _LITERAL = r"<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?(?:-->|\z)"
-_MOST_EXPANDED_CHARS = 50_000_000
+# A feed whose entities add more than this to it is taken for an attack.
+_MOST_ADDED_BYTES = 32 * 1024 * 1024
 
 # ``from_xml`` matches names whatever their case. This finds the text up to the next tag that it would mistake.
 _NAMES = "rss|channel|item|title|link|description"
@@ -35,33 +37,48 @@ _LOOKALIKE = rf"/?+(?!(?:{_NAMES})[\s/>])(?=(?i:{_NAMES})[\s/>])"
 _UP_TO_LOOKALIKE = rf"(?s)\G(?:[^<]++|{_LITERAL}|<(?!{_LOOKALIKE}))*+<{_LOOKALIKE}"
 
 
-def _with_entities(content: Column) -> Column:
-    """Substitute the entities that the body declares itself, once.
+def with_own_entities() -> Column:
+    """The body without its prolog, with the entities that it declares substituted; null if they swell it too far.
 
-    External entities and those that refer to others stay undefined, which makes the feed unreadable. So
-    do all of them if they could swell it beyond ``_MOST_EXPANDED_CHARS``.
+    Entities may refer to each other. External ones, and those that refer to themselves, stay undefined,
+    which makes the feed unreadable.
     """
-    prolog = F.regexp_extract("body", _PROLOG, 0)
+    prolog, content = F.regexp_extract("body", _PROLOG, 0), F.regexp_replace("body", _PROLOG, "")
+    prolog = F.regexp_replace(prolog, f"(?s)({_ENTITY})|<!--.*?-->", "$1")
     names, doubly_quoted, singly_quoted = (F.regexp_extract_all(prolog, F.lit(_ENTITY), group) for group in (1, 2, 3))
     references = F.transform(names, lambda name: F.concat(F.lit("&"), name, F.lit(";")))
-    values = F.zip_with(doubly_quoted, singly_quoted, lambda one, other: F.concat(one, other))
+    values = F.zip_with(doubly_quoted, singly_quoted, lambda one, other: with_characters(F.concat(one, other)))
 
     def substitute(declared: Column) -> Column:
-        def replaced(piece: Column) -> Column:
-            place = F.array_position(declared["references"], piece).cast("int")
-            return F.coalesce(F.get(declared["values"], place - 1), piece)
+        def value_of(reference: Column) -> Column:
+            return F.get(declared["values"], F.array_position(declared["references"], reference).cast("int") - 1)
 
-        pieces = F.regexp_extract_all(content, F.lit(rf"(?s){_LITERAL}|&[^&<;]*+;|[^&<]++|."), 0)
-        longest = F.array_max(F.transform(declared["values"], lambda value: F.length(value).cast("long")))
-        is_modest = longest * F.regexp_count(content, F.lit("&")) <= _MOST_EXPANDED_CHARS
-        return F.when(is_modest, F.array_join(F.transform(pieces, replaced), "")).otherwise(content)
+        def used_in(text: Column) -> Column:
+            return F.array_intersect(declared["references"], F.regexp_extract_all(text, F.lit("&[^&<;]++;"), 0))
+
+        def with_entity(text: Column, reference: Column) -> Column:
+            size = F.octet_length(text).cast("long")
+            uses = (size - F.octet_length(F.replace(text, reference))) / F.octet_length(reference)
+            grown = size + uses * (F.octet_length(value_of(reference)) - F.octet_length(reference))
+            is_modest = grown - F.octet_length("body") <= _MOST_ADDED_BYTES
+            return F.when(is_modest, F.replace(text, reference, value_of(reference)))
+
+        def one_level_deeper(state: Column, _: Column) -> Column:
+            due = used_in(F.array_join(F.transform(state["due"], value_of), " "))
+            # Without a circle, the outermost of the entities that were due can't be due again.
+            is_circular = F.size(F.array_except(state["due"], due)) == 0
+            text = F.aggregate(state["due"], state["text"], with_entity)
+            return F.when(is_circular, state).otherwise(F.struct(text.alias("text"), due.alias("due")))
+
+        start = let(without_literals(content), lambda text: F.struct(text.alias("text"), used_in(text).alias("due")))
+        return F.aggregate(declared["references"], start, one_level_deeper)["text"]
 
     substituted = let(F.struct(references.alias("references"), values.alias("values")), substitute)
     return F.when(F.col("body").contains("<!ENTITY"), substituted).otherwise(content)
 
 
-def _document() -> Column:
-    content = F.regexp_replace(_with_entities(F.regexp_replace("body", _PROLOG, "")), _UP_TO_LOOKALIKE, "$0other-")
+def _document(expanded: Column) -> Column:
+    content = F.regexp_replace(expanded, _UP_TO_LOOKALIKE, "$0other-")
     return F.from_xml(F.concat(F.lit("<landed-feed>"), content, F.lit("</landed-feed>")), _ENVELOPE, _OPTIONS)
 
 
@@ -82,13 +99,19 @@ def _items(document: Column) -> Column:
 
 def feed_problem() -> Column:
     """Why a feed yields no data; null for a good one."""
-    count = F.array_size(let(_document(), _items))
-    return let(count, lambda items: F.when(items.isNull(), "bad_body").when(items == 0, "no_data"))
+
+    def problem(expanded: Column) -> Column:
+        count = F.array_size(let(_document(expanded), _items))
+        of_items = let(count, lambda items: F.when(items.isNull(), "bad_body").when(items == 0, "no_data"))
+        return F.when(expanded.isNull() & F.col("body").isNotNull(), "entity_bomb").otherwise(of_items)
+
+    return let(with_own_entities(), problem)
 
 
 def feed_items(feeds: DataFrame) -> DataFrame:
     """One row per item of each well-formed feed, with cleaned title, link and summary. Other feeds give none."""
-    items = feeds.select("poll_id", "run_ts", "source", F.posexplode(let(_document(), _items)).alias("place", "item"))
+    found = let(_document(with_own_entities()), _items)
+    items = feeds.select("poll_id", "run_ts", "source", F.posexplode(found).alias("place", "item"))
     return items.select(
         "poll_id",
         (F.col("place") + 1).alias("item_no"),
