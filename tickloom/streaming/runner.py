@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.frames import empty_frame
 from tickloom.schemas import INPUT_TABLES
-from tickloom.sources.files import Location
+from tickloom.sources.files import Location, plain_path
 from tickloom.sources.published import Mark
+from tickloom.streaming.progress import OnProgress, ProgressListener
 
 BatchStep = Callable[[DataFrame, Mark], None]
 
@@ -26,15 +29,24 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def start_batches(stream: DataFrame, step: BatchStep, output_dir: str, name: str, every: str | None) -> StreamingQuery:
+def start_batches(
+    stream: DataFrame,
+    step: BatchStep,
+    output_dir: str,
+    name: str,
+    every: str | None,
+    on_progress: OnProgress | None = None,
+) -> StreamingQuery:
     """Call ``step(batch, mark)`` for each micro-batch, with the checkpoint kept beside the tables it belongs to.
 
     ``every`` is a trigger interval such as ``"1 minute"``. Without it, the query takes what has
     arrived and then stops. The mark names the checkpoint's query id, since batch numbers start
-    again with a new checkpoint.
+    again with a new checkpoint. ``on_progress`` gets Spark's report on each batch.
     """
     spark = stream.sparkSession
-    checkpoint = Location(spark, output_dir) / f"checkpoints/{name}"
+    checkpoint = _checkpoint(Location(spark, output_dir), name)
+    if on_progress:
+        spark.streams.addListener(ProgressListener(checkpoint, on_progress))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # A query runs in a copy of the session, with settings of its own. The union hands the batch to the caller's.
@@ -44,3 +56,26 @@ def start_batches(stream: DataFrame, step: BatchStep, output_dir: str, name: str
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", str(checkpoint)).start()
+
+
+def files_of_batch(output_folder: Location, name: str, batch_no: int) -> DataFrame:
+    """The ``path`` and ``arrived_at`` of every file in a batch of a query whose one source is a folder.
+
+    This is the list that the query's checkpoint holds. Unlike the batch's rows, it includes empty files.
+    """
+    checkpoint = _checkpoint(output_folder, name)
+
+    def listings_up_to(batch: int) -> int:
+        offset = (checkpoint / f"offsets/{batch}").read_text().splitlines()[-1]
+        return json.loads(offset)["logOffset"] + 1
+
+    listings = range(listings_up_to(batch_no - 1) if batch_no else 0, listings_up_to(batch_no))
+    logs = [checkpoint / f"sources/0/{number}{ending}" for number in listings for ending in ("", ".compact")]
+    reader = checkpoint.spark.read.schema("path string, timestamp long, batchId long")
+    entries = reader.json([str(log) for log in logs if log.exists()]).where(F.col("batchId").isin(*listings))
+    arrived_at = F.timestamp_millis("timestamp").alias("arrived_at")
+    return entries.select(plain_path("path").alias("path"), arrived_at).distinct()
+
+
+def _checkpoint(output_folder: Location, name: str) -> Location:
+    return output_folder / f"checkpoints/{name}"
