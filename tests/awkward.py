@@ -19,6 +19,12 @@ WORDS = (
 RULES = ((9, "AAA", "aaa"), (2, "HOT", "Hot Coin"), (5, "B", "b.b"), (7, "C", "c++"))
 VALENCES = {"gain": 1.9, "loss": -2.1, "hack": -0.2, "calm": 0.0}
 GAPS = (" ", " ", " ", "  ", "\t", "\n", "\xa0", "\u3000", ", ", ". ", "-")
+PHRASES = {
+    "idiom": {"to the moon": 2.8, "to the moon landing": -1.0, "moon dust": -2.8, "all time high": 2.6}
+    | {"not gain": 0.0, "but still": 1.0, "loss loss": -3.0},
+    "emoji": {"🚀": 2.4, "📉": -1.8},
+    "contrast": {"but": 0.0},
+}
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -49,6 +55,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             {"word": "very", "valence": 0.0, "modifier": "boost"},
             {"word": "mildly", "valence": 0.4, "modifier": "damp"},
         ],
+        "sentiment_phrases": [
+            {"phrase": phrase, "kind": kind, "valence": valence}
+            for kind, valences in PHRASES.items()
+            for phrase, valence in valences.items()
+        ],
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 

@@ -1,56 +1,65 @@
-"""The sentiment rules one by one, and the two ways of matching keywords. The headlines are made up."""
+"""The sentiment rules one by one, phrase matching, and the two ways of matching keywords. The headlines are made up."""
 
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tests.support import assert_same_rows, by_sql, records
+from tests.support import assert_same_rows, by_sql, column, records
 from tickloom.operators.frames import local_frame
+from tickloom.operators.phrases import find_phrases, leftmost_longest
 from tickloom.plans.news.entries import cleaned
-from tickloom.plans.news.sentiment import rule_scores
+from tickloom.plans.news.sentiment import load_lexicon, rule_scores
 from tickloom.plans.news.tagging import tag_items
-from tickloom.schemas import TEXT, record
+from tickloom.schemas import LONG, TEXT, record
 from tickloom.sources.tables import load
 
 GAIN, LOSS = 1.9, -2.1
 
-# Each text with the sum that the rules should give it.
+# Each text with the number of its terms and the sum that the rules should give it.
 CASES = {
-    "": 0,
-    "The market is calm!!!": 0,
-    "A gain": GAIN,
-    "A GAIN today": GAIN + 0.733,
-    "A GAIN TODAY": GAIN,
-    "very gain": GAIN + 0.293,
-    "very big fat loss": LOSS - 0.293 * 0.9,
-    "very big fat old loss": LOSS,
-    "not a big gain": GAIN * -0.74,
-    "It isn't a loss": LOSS * -0.74,
-    "It wasn’t very gain": (GAIN + 0.293) * -0.74,
-    "Maybe not. Gain ahead": GAIN,
-    "gain, but loss": GAIN * 0.5 + LOSS * 1.5,
-    "loss but calm. gain": LOSS * 0.5 + GAIN,
-    "gain!": GAIN + 0.292,
-    "loss!!!!!!": LOSS - 4 * 0.292,
-    "loss?": LOSS,
-    "loss??": LOSS - 2 * 0.18,
-    "To the Moon": 2.8,
-    "to the moonlight": 0,
-    "never an all-time\xa0high": 2.6 * -0.74,
-    "calm 🚀🚀": 4.8,
-    "gain📉": GAIN - 1.8,
-    '<p class="loss">gain</p>&loss;': GAIN,
-    "calm " * 20_000 + "loss": LOSS,
+    "": (0, 0),
+    "The market is calm!!!": (0, 0),
+    "A gain": (1, GAIN),
+    "A GAIN today": (1, GAIN + 0.733),
+    "A GAIN TODAY": (1, GAIN),
+    "very gain": (1, GAIN + 0.293),
+    "very big loss": (1, LOSS),
+    "not a big gain": (1, GAIN * -0.74),
+    "not a big old gain": (1, GAIN),
+    "Not very LOSS": (1, (LOSS - 0.733 - 0.293) * -0.74),
+    "Maybe not. Loss ahead": (1, LOSS * -0.74),
+    "gain, but loss": (2, GAIN * 0.5 + LOSS * 1.5),
+    "loss but calm. gain but": (2, LOSS * 0.5 + GAIN * 1.5),
+    "gain but still loss": (3, GAIN * 0.5 + 1.0 + LOSS * 1.5),
+    "gain!": (1, GAIN + 0.292),
+    "loss!!!!!!": (1, LOSS - 4 * 0.292),
+    "loss??": (1, LOSS),
+    "to the moon, moon dust!": (2, 0),
+    "To the Moon": (1, 2.8),
+    "TO THE MOON now": (1, 2.8 + 0.733),
+    "to the moonlight": (0, 0),
+    "to the moon dust": (1, 2.8),
+    "to the moon landing": (1, -1.0),
+    "never an all-time\xa0high": (1, 2.6 * -0.74),
+    "not gain loss": (1, LOSS * -0.74),
+    "calm 🚀🚀": (2, 4.8),
+    "not 🚀 very 📉 gain": (3, 2.4 - 1.8 + (GAIN + 0.293) * -0.74),
+    "to 🚀 the moon📉but🚀": (4, (2.8 + 2.4 - 1.8) * 0.5 + 2.4 * 1.5),
+    '<p class="loss">gain</p>': (2, LOSS + GAIN),
+    "calm " * 20_000 + "loss": (1, LOSS),
 }
 
 
 def test_each_rule(spark, awkward_dir):
     items = local_frame(spark, [{"case": text[:40], "text": text} for text in CASES], record(case=TEXT, text=TEXT))
-    scores = rule_scores(items, load(spark, awkward_dir, "sentiment_lexicon"), ["case"])
-    assert {row["case"]: row["sentiment"] for row in records(scores)} == {
-        text[:40]: round(total / math.sqrt(total * total + 15), 4) for text, total in CASES.items()
+    scores = rule_scores(items, load_lexicon(spark, awkward_dir, "rules"), ["case"])
+    assert {row["case"]: (row["hits"], row["sentiment"]) for row in records(scores)} == {
+        text[:40]: (hits, round(total / math.sqrt(total * total + 15), 4)) for text, (hits, total) in CASES.items()
     }
 
 
@@ -62,6 +71,26 @@ def test_full_rules_score_every_entry_much_like_the_simpler_ones(answer, data_di
     assert full.sentiment.corr(simple.sentiment) > 0.7
 
 
+@pytest.mark.parametrize("phrase_count, letters", [(20, "abc"), (30_000, "abcdefghijklmnop")])
+def test_overlapping_phrases_match_as_by_a_plain_scan(spark, phrase_count, letters):
+    draw = random.Random(phrase_count)
+    phrases = {" ".join(draw.choices(letters, k=draw.choice([2, 3, 3, 5, 5, 5]))) for _ in range(phrase_count)}
+    texts = [draw.choices(letters + "Az", k=draw.randrange(60)) for _ in range(200)]
+
+    def scan(words: list[str], place: int = 0) -> list[str]:
+        if place >= len(words):
+            return []
+        runs = [" ".join(words[place:stop]) for stop in range(len(words), place, -1)]
+        found = next((run for run in runs if run.lower() in phrases), None)
+        return [found, *scan(words, place + len(found.split()))] if found else scan(words, place + 1)
+
+    rows = ({"n": number, "words": words} for number, words in enumerate(texts))
+    table = local_frame(spark, ({"phrase": phrase} for phrase in phrases), record(phrase=TEXT))
+    found = find_phrases(local_frame(spark, rows, record(n=LONG, words=ArrayType(TEXT))), table, ["n"])
+    chosen = leftmost_longest(F.collect_list(F.struct("written", "place", "length")))["written"].alias("chosen")
+    assert column(found.groupBy("n").agg(chosen), "chosen", "n") == list(filter(None, map(scan, texts)))
+
+
 @pytest.mark.parametrize("max_inline_rules", [0, 100])
 def test_joined_and_inline_rules_tag_alike(spark, data_dir, max_inline_rules):
     entries = cleaned(load(spark, data_dir, "feed_entries"))

@@ -11,19 +11,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.text import squeeze
-from tickloom.operators.frames import local_frame
+from tickloom.operators.frames import union_all
+from tickloom.operators.phrases import find_phrases, leftmost_longest
 from tickloom.operators.skew import Lookup
 from tickloom.plans.news import sentiment_rules as rules
-from tickloom.schemas import INPUT_TABLES
 from tickloom.sources.tables import load, load_or_empty, load_texts
 
 Scorer = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
-_MARKUP = r"</?[A-Za-z][^<>]*>|&#?\w+;"
-# "isn't" is read as "is nt", and "nt" as a negation.
-_CONTRACTION = r"(?i)(n)['’](t)\b"
-_SENTENCE_END = r"[.!?] "
+_TERMS = "array<struct<place: double, length: int, valence: double, value: double>>"
 
 
 def entry_text() -> Column:
@@ -47,34 +43,44 @@ def modifier_scores(items: DataFrame, lexicon: DataFrame, identity: Sequence[str
 
 
 def rule_scores(items: DataFrame, lexicon: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Score sentence by sentence with all rules, after removing markup.
+    """Also weigh idioms, emoji, capitals, a contrast and exclamation marks; ``hits`` counts the terms with a valence.
 
-    Idioms and emoji count like words. A word in capitals weighs more, unless the whole text is in
-    capitals. Boosters, dampers and negations (``n't`` too) reach three words ahead within the
-    sentence. What follows a contrast word outweighs what precedes it. Exclamation marks and repeated
-    question marks push the total away from zero. ``positive`` and ``negative`` count the terms that
-    ended up on each side.
+    ``lexicon`` also has the phrases, with their ``kind`` as the modifier. An idiom takes the place of its words,
+    the leftmost first and then the longest. A word or idiom in capitals weighs more, unless the whole text is in
+    capitals. Modifiers count even inside idioms, but not for emoji. What follows the first contrast word
+    outweighs what precedes it, and exclamation marks push the total away from zero.
     """
-    in_sentence = Window.partitionBy(*identity, "sentence_no").orderBy("place")
-    whole_sentence = in_sentence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    valence, place = F.col("valence"), F.col("place")
-
-    shouted = F.col("mixed_case") & F.col("token").rlike(r"\A[\p{Lu} -]{2,}\z")
-    pushes = (_push_from(distance, in_sentence) * decay for distance, decay in enumerate(rules.BOOST_DECAY, start=1))
-    size = F.greatest(sum(pushes, F.abs(valence) + F.when(shouted, rules.CAPITALS).otherwise(0.0)), F.lit(0.0))
-    negation = F.when(_is_negated(in_sentence), rules.NEGATION).otherwise(1.0)
-    turn = F.min(F.when(F.col("modifier") == "contrast", place)).over(whole_sentence)
-    clause = F.when(place < turn, rules.BEFORE_CONTRAST).when(place > turn, rules.AFTER_CONTRAST).otherwise(1.0)
-
-    vocabulary = _rule_vocabulary(lexicon)
-    terms = _known(_sentence_tokens(items, _token_pattern(vocabulary)), vocabulary, identity)
-    terms = terms.withColumn("value", F.signum(valence) * size * negation * clause)
-    total = F.round(F.sum("value"), 9)
-    return terms.groupBy(*identity).agg(
-        _squashed(total + F.signum(total) * F.max("emphasis")),
-        F.count_if(F.col("value") > 0).alias("positive"),
-        F.count_if(F.col("value") < 0).alias("negative"),
+    text, place = F.col("text"), F.col("place")
+    exclamations = F.least(F.regexp_count(text, F.lit("!")), F.lit(rules.MAX_EXCLAMATIONS))
+    signs = union_all(
+        _worded_terms(items, lexicon, identity),
+        _emoji(items, lexicon, identity),
+        items.select(*identity, exclamations.alias("exclamations")),
     )
+    in_text = Window.partitionBy(*identity).orderBy("place")
+    pushed = F.col("valence") + F.signum("valence") * (F.col("stress") + _push_from(1, in_text))
+    valued = signs.withColumn("value", pushed * F.when(_is_negated(in_text), rules.NEGATION).otherwise(1.0))
+    # An emoji stands between two words.
+    as_emoji = F.struct((place - 0.5).alias("place"), "length", F.col("emoji").alias("valence"), F.col("emoji"))
+    gathered = valued.groupBy(*identity).agg(
+        F.collect_list(F.when(F.col("length") > 0, F.struct(place, "length", "valence", "value"))).alias("worded"),
+        F.collect_list(F.when(F.col("emoji").isNotNull(), as_emoji)).alias("emoji"),
+        F.min(F.when(F.col("is_contrast"), place)).alias("turn"),
+        F.max("exclamations").alias("exclamations"),
+    )
+
+    def add_term(total: Column, term: Column) -> Column:
+        weight = F.when(term["place"] < F.col("turn"), rules.BEFORE_CONTRAST)
+        return total + term["value"] * weight.when(term["place"] > F.col("turn"), rules.AFTER_CONTRAST).otherwise(1.0)
+
+    def exclaimed(total: Column) -> Column:
+        direction = F.when(F.abs(total) > rules.NEUTRAL, F.signum(total)).otherwise(0.0)
+        return total + direction * F.col("exclamations") * rules.EXCLAMATION
+
+    both = F.concat(leftmost_longest(F.col("worded")).cast(_TERMS), F.col("emoji").cast(_TERMS))
+    terms = gathered.withColumn("terms", F.filter(both, lambda term: term["valence"] != 0))
+    summed = terms.withColumn("total", F.aggregate("terms", F.lit(0.0), add_term, exclaimed))
+    return summed.select(*identity, F.size("terms").cast("long").alias("hits"), _squashed(F.col("total")))
 
 
 def scorer_named(name: str) -> Scorer:
@@ -90,10 +96,8 @@ def load_lexicon(spark: SparkSession, data_dir: str, scorer: str) -> DataFrame:
     lexicon = load(spark, data_dir, "sentiment_lexicon")
     if scorer != "rules":
         return lexicon
-    phrases = load_or_empty(spark, data_dir, "sentiment_phrases").select(
-        F.col("phrase").alias("word"), "valence", F.when(F.col("kind") == "contrast", "contrast").alias("modifier")
-    )
-    return phrases.unionByName(lexicon.join(phrases, "word", "left_anti"))
+    phrases = load_or_empty(spark, data_dir, "sentiment_phrases")
+    return lexicon.unionByName(phrases.withColumnsRenamed({"phrase": "word", "kind": "modifier"}))
 
 
 def _plain_words(items: DataFrame, lexicon: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -102,28 +106,34 @@ def _plain_words(items: DataFrame, lexicon: DataFrame, identity: Sequence[str])
     return _known(items.select(*identity, F.posexplode_outer(runs).alias("place", "word")), lexicon, identity)
 
 
-def _token_pattern(vocabulary: DataFrame) -> Column:
-    """The regular expression for an idiom, the longest first, a word or an emoji. Idioms are a short, fixed list."""
-    idioms = vocabulary.where(F.col("word").rlike(r"\A\p{L}+( \p{L}+)+\z"))
-    choices = F.array_join(F.sort_array(F.collect_list("word"), asc=False), "|")
-    pattern = F.format_string(r"(?iu:%s)(?!\p{L})|\p{L}+|\p{So}", F.replace(choices, F.lit(" "), F.lit("[ -]")))
-    return idioms.agg(pattern).scalar()
-
-
-def _sentence_tokens(items: DataFrame, token: Column) -> DataFrame:
-    """One row per word, idiom or emoji, with its sentence, its place there and its text's punctuation ``emphasis``."""
-    text = F.col("text")
-    exclamations, questions = (F.regexp_count(text, F.lit(mark)) for mark in ("!", r"\?"))
-    asking = F.when(questions > 1, F.least(questions * rules.QUESTION, F.lit(rules.MAX_QUESTION_EMPHASIS)))
-    emphasis = F.least(exclamations, F.lit(rules.MAX_EXCLAMATIONS)) * rules.EXCLAMATION + asking.otherwise(0.0)
-    return (
-        items.withColumn("text", squeeze(F.regexp_replace(F.regexp_replace(text, _MARKUP, " "), _CONTRACTION, " $1$2")))
-        .withColumns({"emphasis": emphasis, "mixed_case": text.rlike(r"\p{Ll}")})
-        .select("*", F.posexplode(F.split(text, _SENTENCE_END)).alias("sentence_no", "sentence"))
-        .withColumn("tokens", F.regexp_extract_all("sentence", token, 0))
-        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
-        .withColumn("word", F.replace(F.lower("token"), F.lit("-"), F.lit(" ")))
+def _worded_terms(items: DataFrame, lexicon: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Every occurrence of a lexicon word, contrast word or idiom, with the ``stress`` that capitals give it."""
+    kind = F.coalesce("modifier", F.lit(""))
+    is_word = ~kind.isin("idiom", "emoji", "contrast") & ~F.col("word").contains(" ")
+    valences = (F.max(F.when(is_source, F.col("valence"))) for is_source in (kind == "idiom", is_word))
+    phrases = (
+        lexicon.where(is_word | kind.isin("idiom", "contrast"))
+        .groupBy(F.col("word").alias("phrase"))
+        .agg(
+            F.coalesce(*valences).alias("valence"),
+            F.max(F.when(is_word, kind)).alias("modifier"),
+            F.bool_or(kind == "contrast").alias("is_contrast"),
+        )
     )
+    words = F.regexp_extract_all("text", F.lit("[A-Za-z]+"), 0)
+    texts = items.select(*identity, words.alias("words"), F.col("text").rlike("[a-z]").alias("has_small_letters"))
+    is_shouted = F.col("has_small_letters") & (F.col("written") == F.upper("written"))
+    found = find_phrases(texts, phrases, identity).withColumn("stress", is_shouted.cast("int") * rules.CAPITALS)
+    return found.select(*identity, "place", "length", "valence", "stress", "modifier", "is_contrast")
+
+
+def _emoji(items: DataFrame, lexicon: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The valence of every listed ``emoji`` in the texts, with the ``place`` of the word after it."""
+    listed = lexicon.where(F.col("modifier") == "emoji").select("word", F.col("valence").alias("emoji"))
+    beyond_ascii = items.where(F.octet_length("text") > F.length("text"))
+    gaps = beyond_ascii.select(*identity, F.posexplode(F.split("text", "[A-Za-z]+")).alias("place", "gap"))
+    characters = F.explode(F.regexp_extract_all("gap", F.lit(r"\P{ASCII}"), 0)).alias("word")
+    return Lookup(listed, ["word"]).attach(gaps.select(*identity, "place", characters), identity).drop("word")
 
 
 def _known(words: DataFrame, vocabulary: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -149,17 +159,6 @@ def _squashed(total: Column) -> Column:
     return F.round(total / F.sqrt(total * total + rules.SQUASH), 4).alias("sentiment")
 
 
-def _rule_vocabulary(lexicon: DataFrame) -> DataFrame:
-    """The lexicon, plus the idioms, emoji and function words that it doesn't define itself."""
-    additions = [
-        *({"word": word, "valence": valence} for word, valence in (rules.IDIOMS | rules.EMOJI).items()),
-        *({"word": word, "valence": 0.0, "modifier": "contrast"} for word in rules.CONTRAST_WORDS),
-        {"word": "nt", "valence": 0.0, "modifier": "negate"},
-    ]
-    built_in = local_frame(lexicon.sparkSession, additions, INPUT_TABLES["sentiment_lexicon"])
-    return lexicon.unionByName(built_in.join(lexicon, "word", "left_anti"))
-
-
 def _score_entries(spark: SparkSession, data_dir: str, scorer: str) -> DataFrame:
     entries = load_texts(spark, data_dir, "feed_entries").select("entry_id", entry_text())
     return scorer_named(scorer)(entries, load_lexicon(spark, data_dir, scorer), ["entry_id"])
@@ -176,5 +175,5 @@ def news_modifier_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_full_rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment of every feed entry, also weighing capitals, punctuation, contrast clauses, idioms and emoji."""
+    """The sentiment of every feed entry, also weighing capitals, exclamations, contrasts, idioms and emoji."""
     return _score_entries(spark, data_dir, "rules")

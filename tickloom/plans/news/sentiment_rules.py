@@ -1,4 +1,4 @@
-"""The constants and word lists of the sentiment rules.
+"""The constants of the sentiment rules.
 
 The rules and their weights are those published by Hutto and Gilbert (ICWSM 2014).
 """
@@ -6,9 +6,8 @@ The rules and their weights are those published by Hutto and Gilbert (ICWSM 2014
 # A sum s of valences is mapped to s / sqrt(s * s + SQUASH).
 SQUASH = 15
 
-# What a booster adds to the size of a valence, and what remains of that one, two and three words later.
+# What a booster adds to the size of a valence.
 BOOST = 0.293
-BOOST_DECAY = (1.0, 0.95, 0.9)
 
 # The factor on a valence that follows a negation within so many words.
 NEGATION = -0.74
@@ -20,42 +19,8 @@ CAPITALS = 0.733
 # The factors on the valences on either side of a contrast word.
 BEFORE_CONTRAST = 0.5
 AFTER_CONTRAST = 1.5
-CONTRAST_WORDS = ("but", "however")
 
-# What each mark adds to the size of a text's sum, and where that stops.
+# What each exclamation mark adds to the size of a text's sum, where that stops, and the sums too small to have a side.
 EXCLAMATION = 0.292
 MAX_EXCLAMATIONS = 4
-QUESTION = 0.18
-MAX_QUESTION_EMPHASIS = 0.96
-
-# Phrases and emoji of market news whose tone isn't the sum of their words, on the lexicon's scale of -4 to 4.
-IDIOMS = {
-    "all time high": 2.6,
-    "all time low": -2.6,
-    "bear market": -2.0,
-    "bull market": 2.0,
-    "bull run": 2.4,
-    "dead cat bounce": -1.8,
-    "free fall": -2.8,
-    "in the green": 1.5,
-    "in the red": -1.5,
-    "pump and dump": -2.8,
-    "rug pull": -3.2,
-    "to the moon": 2.8,
-}
-EMOJI = {
-    "\N{ROCKET}": 2.4,
-    "\N{CHART WITH UPWARDS TREND}": 1.8,
-    "\N{PARTY POPPER}": 2.2,
-    "\N{MONEY BAG}": 1.5,
-    "\N{GEM STONE}": 1.2,
-    "\N{THUMBS UP SIGN}": 1.8,
-    "\N{GRINNING FACE}": 2.0,
-    "\N{CHART WITH DOWNWARDS TREND}": -1.8,
-    "\N{THUMBS DOWN SIGN}": -1.8,
-    "\N{WARNING SIGN}": -1.4,
-    "\N{POLICE CARS REVOLVING LIGHT}": -1.6,
-    "\N{SKULL}": -2.2,
-    "\N{FACE SCREAMING IN FEAR}": -2.4,
-    "\N{LOUDLY CRYING FACE}": -2.1,
-}
+NEUTRAL = 1e-9
