@@ -95,18 +95,23 @@ def test_late_and_empty_polls(spark, tmp_path, out, workspace, lookups):
     assert column(workspace.bad_feeds.read(), "reason", "landed_id") == ["no_data", "bad_body"]
 
 
-def test_batch_and_streamed_news_share_links_and_one_order_of_arrival(spark, tmp_path, out, lookups):
+@pytest.mark.parametrize("step, fresh", [(1, ["z", "a", "m"]), (-1, ["z", "m", "a"])])
+def test_batch_and_streamed_news_share_links_and_one_order_of_arrival(spark, tmp_path, out, lookups, step, fresh):
     earlier = [{"seq": seq, "ts_utc": at(1), "link": link} for seq, link in [(9, "second"), (2, "first")]]
     entries = [
         {"entry_id": n, "run_ts": at(1), "source": "Daily", "link": link} for n, link in enumerate(["z", "m", "first"])
     ]
-    tables = {"news_history": earlier, "feed_documents": [feed(1, "z", "a")], "feed_entries": entries}
+    tables = {"news_history": earlier, "feed_documents": [feed(1, "z", "a", "second")], "feed_entries": entries}
     input_dir = write_tables(tmp_path / "in", **tables, **lookups)
-    ingest_feeds(spark, input_dir, out)
-    drain(news.start_news_ingest, read_stream(spark, input_dir, "feed_entries"), input_dir, out)
+    batch_then_stream = [
+        lambda: ingest_feeds(spark, input_dir, out),
+        lambda: drain(news.start_news_ingest, read_stream(spark, input_dir, "feed_entries"), input_dir, out),
+    ]
+    for ingest in batch_then_stream[::step]:
+        ingest()
     listed = records(news_front_page(spark, out))
-    assert [row["link"] for row in listed] == ["first", "second", "z", "a", "m"]
-    assert len({row["seq"] for row in listed}) == 5
+    assert [row["link"] for row in listed] == ["first", "second", *fresh]
+    assert len({row["seq"] for row in listed}) == load(spark, out, "news_history").count() == 5
 
 
 def test_bootstrap_succeeds_once_enough_charts_have_landed(spark, tmp_path, out, awkward_dir):

@@ -126,7 +126,11 @@ def workspace(spark, tmp_path) -> Workspace:
 @pytest.mark.parametrize("name", REPLAYS)
 def test_replay_ends_with_the_batch_result(replayed, awkward_dir, name):
     expected = by_sql(name, awkward_dir)
-    assert_same_rows(REPLAYS[name].result(replayed[name].result()).stored().select(expected.column_names), expected)
+    stored = REPLAYS[name].result(replayed[name].result()).stored()
+    if name == "stream_news_ingest":
+        assert stored.where("entry_id IS NULL").count() == len(read_rows(awkward_dir, "news_history"))
+        stored = stored.where("entry_id IS NOT NULL")
+    assert_same_rows(stored.select(expected.column_names), expected)
 
 
 def test_news_ingest_counts_each_batch_once(replayed, awkward_dir):

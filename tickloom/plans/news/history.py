@@ -7,48 +7,88 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.frames import empty_frame, union_all
+from tickloom.operators.skew import having_keys
 from tickloom.plans.news.entries import sharing_links
-from tickloom.schemas import TEXT, record
+from tickloom.schemas import INPUT_TABLES, TEXT, record
+from tickloom.sources.key_summary import KeySummary
 from tickloom.sources.published import Mark
 from tickloom.sources.scratch import computed_once
+from tickloom.sources.tables import load_or_empty
 from tickloom.sources.workspace import Workspace
 
 _NEXT_SEQ = "next_seq"
 _VERSION = "history_version"
-_EARLIER_NEWS = Mark("earlier_news", 0)
+_SEEDED = Mark("earlier_news", 0)
+
+
+def distinct_links(news: DataFrame) -> DataFrame:
+    """The links that identify a story: all but null and the empty one."""
+    return news.where(F.col("link") != "").select("link").distinct()
+
+
+def link_summary(workspace: Workspace) -> KeySummary:
+    """The summary of all stored links."""
+    return KeySummary(workspace, "state/news_link_summary", "link")
 
 
 class NewsHistory:
-    """The history that batch and streaming ingests share, with an index of its links in hash buckets."""
+    """The history that batch and streaming ingests share.
+
+    It takes over the ``news_history`` of ``earlier_dir``, once, with the first items that are appended. Its
+    links are kept in an index, sorted within hash buckets, behind a summary that clears new links unseen.
+    """
 
-    def __init__(self, workspace: Workspace) -> None:
+    def __init__(self, workspace: Workspace, earlier_dir: str) -> None:
         self.table = workspace.news_history
         self.links = workspace.keyed("state/news_links", record(link=TEXT), "link")
+        self.summary = link_summary(workspace)
+        self._workspace = workspace
+        self._earlier_dir = earlier_dir
 
-    def append(self, items: DataFrame, arrival: Sequence[str], mark: Mark) -> None:
+    def append(self, items: DataFrame, arrival: Sequence[str], mark: Mark | None = None) -> None:
         """Add items. Each gets a ``seq`` above all earlier ones, rising in the order of the ``arrival`` columns."""
         first = self.table.position(_NEXT_SEQ) or 0
-        numbered = items.orderBy(*arrival).withColumn("seq", F.monotonically_increasing_id() + first)
+        both = union_all(self._earlier_news().withColumnRenamed("seq", "earlier_seq"), items)
+        numbered = both.orderBy(*arrival, "earlier_seq").withColumn("seq", F.monotonically_increasing_id() + first)
         with computed_once(numbered) as (numbered, count):
-            next_seq = numbered.agg(F.max("seq")).first()[0] + 1 if count else first
-            self.table.append(numbered, mark, Mark(_NEXT_SEQ, next_seq))
+            last, earlier = numbered.agg(F.max("seq"), F.count("earlier_seq")).first() if count else (first - 1, 0)
+            self.table.append(numbered, mark, Mark(_NEXT_SEQ, last + 1), *([_SEEDED] if earlier else []))
 
-    def links_among(self, items: DataFrame, earlier_news: DataFrame) -> DataFrame:
-        """The stored links that those of ``items`` may repeat, counting ``earlier_news`` as stored.
+    def take_over_earlier_news(self) -> None:
+        """Store the earlier news now, if there is any that no append has stored yet."""
+        if not self._earlier_news().isEmpty():
+            self.append(self.table.read(parts=()), arrival=())
 
-        The index first takes in what was appended since it was last asked. Only the buckets that the
-        items' links fall into are read.
+    def links_among(self, items: DataFrame) -> DataFrame:
+        """The stored links that those of ``items`` may repeat, counting the earlier news as stored.
+
+        Only the links that the summary doesn't clear are looked up, and only in their own buckets of the index.
         """
+        earlier = self._earlier_news()
         if not self.table.exists():
-            return sharing_links(earlier_news, items)
-        if not (self.links.has_seen(_EARLIER_NEWS) or earlier_news.isEmpty()):
-            self.links.append(_distinct_links(earlier_news), _EARLIER_NEWS)
-        appended = self.table.stored(self.table.parts(since=self.links.position(_VERSION) or 0))
-        is_new = F.col("seq").isNull() | (F.col("seq") >= (self.links.position(_NEXT_SEQ) or 0))
-        marks = Mark(_VERSION, self.table.version()), Mark(_NEXT_SEQ, self.table.position(_NEXT_SEQ) or 0)
-        self.links.append(_distinct_links(appended.where(is_new)), *marks)
-        return sharing_links(self.links.read(self.links.parts_of(items)), items)
+            return sharing_links(earlier, items)
+        self._catch_up()
+        suspects = self.summary.suspects(distinct_links(items))
+        with computed_once(suspects) as (suspects, _):
+            indexed = having_keys(self.links.read(self.links.parts_of(suspects)), suspects, "link", spread_by="link")
+        return union_all(indexed, earlier.select("link"))
 
+    def _earlier_news(self) -> DataFrame:
+        spark = self.table.spark
+        is_own = self.table.exists() and self._workspace.folder.is_same(self._earlier_dir)
+        if is_own or self.table.has_seen(_SEEDED):
+            return empty_frame(spark, INPUT_TABLES["news_history"])
+        return load_or_empty(spark, self._earlier_dir, "news_history")
 
-def _distinct_links(news: DataFrame) -> DataFrame:
-    return news.where(F.col("link") != "").select("link").distinct()
+    def _catch_up(self) -> None:
+        """Take in what was appended since the last time. The summary goes first, so it never lags behind the index."""
+        version, next_seq = Mark(_VERSION, self.table.version()), Mark(_NEXT_SEQ, self.table.position(_NEXT_SEQ) or 0)
+        appended = self.table.stored(self.table.parts(since=self.links.position(_VERSION) or 0))
+        is_new = F.col("seq").isNull() | (F.col("seq") >= (self.links.position(_NEXT_SEQ) or 0))
+        fresh = distinct_links(appended.where(is_new))
+        if self.summary.needs_rebuild():
+            self.summary.rebuild(self.links.read().union(fresh).distinct(), version)
+        else:
+            self.summary.extend(fresh, version)
+        self.links.append(fresh, version, next_seq)

@@ -9,34 +9,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import stable_id
-from tickloom.operators.frames import union_all
 from tickloom.plans.market.quarantine import bad_feeds, set_aside
 from tickloom.plans.news.entries import ITEMS_PER_POLL, unseen
 from tickloom.plans.news.history import NewsHistory
-from tickloom.plans.news.sentiment import Scorer, entry_text, load_lexicon, scorer_named
+from tickloom.plans.news.patterns import PatternIndex
+from tickloom.plans.news.sentiment import entry_text, load_lexicon, scorer_named
 from tickloom.plans.news.tagging import tag_items
 from tickloom.schemas import NEWS_ITEM
 from tickloom.session import run_together
+from tickloom.sources.feed_dialects import any_feed_items
 from tickloom.sources.feeds import feed_items
 from tickloom.sources.ledger import Ledger
-from tickloom.sources.scratch import materialize, scratch_folder
-from tickloom.sources.tables import load, load_or_empty, load_texts
+from tickloom.sources.scratch import materialize, materialize_counted, scratch_folder
+from tickloom.sources.tables import find, load, load_texts
 from tickloom.sources.workspace import Workspace, utc_now_text
 
+NO_SCORER = "none"
+
 _FEED_ORDER = ("poll_id", "item_no")
 
 
-def news_items(
-    items: DataFrame, identity: Sequence[str], rules: DataFrame, lexicon: DataFrame, score: Scorer
-) -> DataFrame:
-    """Tag, identify and score cleaned feed items: the ``identity`` columns and the seven fields of the history."""
-    tagged, scores = run_together(
-        items.sparkSession,
-        lambda: tag_items(items, rules, identity),
-        lambda: score(items.select(*identity, entry_text()), lexicon, identity),
-    )
-    described = tagged.withColumns({"ts_utc": F.col("run_ts"), "id": stable_id("link", "title")})
-    return described.join(scores, list(identity)).select(*identity, *NEWS_ITEM.names)
+class NewsDesk:
+    """Tags, identifies and scores items by the rules and the lexicon in ``data_dir``.
+
+    Tags come from the keywords of ``tag_rules`` or, ``by_patterns``, from the regular expressions of ``tag_patterns``.
+    While there is no lexicon, or with the scorer ``none``, sentiment is null, to be filled in later.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, scorer: str = "lexicon", by_patterns: bool = False) -> None:
+        self._spark, self._data_dir, self._scorer = spark, data_dir, scorer
+        self._score = None if scorer == NO_SCORER else scorer_named(scorer)
+        self._patterns = PatternIndex(load(spark, data_dir, "tag_patterns")) if by_patterns else None
+
+    def can_score(self) -> bool:
+        """Whether items get a sentiment now."""
+        return self._score is not None and find(self._spark, self._data_dir, "sentiment_lexicon") is not None
+
+    def describe(self, items: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Cleaned feed items as their ``identity`` columns and the seven fields of the history."""
+        tagged, scores = run_together(
+            self._spark, lambda: self._tagged(items, identity), lambda: self._scores(items, identity)
+        )
+        if scores is None:
+            scored = tagged.withColumn("sentiment", F.lit(None).cast("double"))
+        else:
+            scored = tagged.join(scores, list(identity))
+        stamped = scored.withColumns({"ts_utc": F.col("run_ts"), "id": stable_id("link", "title")})
+        return stamped.select(*identity, *NEWS_ITEM.names)
+
+    def _tagged(self, items: DataFrame, identity: Sequence[str]) -> DataFrame:
+        if self._patterns:
+            return self._patterns.tag(items, identity)
+        return tag_items(items, load(self._spark, self._data_dir, "tag_rules"), identity)
+
+    def _scores(self, items: DataFrame, identity: Sequence[str]) -> DataFrame | None:
+        if not self.can_score():
+            return None
+        lexicon = load_lexicon(self._spark, self._data_dir, self._scorer)
+        return self._score(items.select(*identity, entry_text()), lexicon, identity)
 
 
 def ingest_feeds(
@@ -46,44 +76,46 @@ def ingest_feeds(
     item_limit: int = ITEMS_PER_POLL,
     skip_known_links: bool = True,
     scorer: str = "lexicon",
+    any_dialect: bool = False,
+    by_patterns: bool = False,
 ) -> dict:
     """Take the first ``item_limit`` items of each new feed, and publish those that are kept.
 
-    They replace the latest news table and are appended to the history, which a first run starts from
-    the input's ``news_history``, if there is one. With ``skip_known_links``, an item is dropped if its
+    They replace the latest news table and are appended to the history, which starts from the
+    input's ``news_history``, if there is one. With ``skip_known_links``, an item is dropped if its
     link is in the history or in an earlier item. Polls may land in any order, and each is taken once:
-    a run that is repeated after a stop appends nothing twice, not even items without a link. Feeds that
-    give no item go to the quarantine. ``scorer`` is ``lexicon``, ``modifiers`` or ``rules``.
+    a run that is repeated after a stop appends nothing twice, not even items without a link.
+
+    Feeds must be well-formed RSS 2.0, unless ``any_dialect`` also admits Atom, RSS 1.0 and damaged ones.
+    Those that give no item go to the quarantine. ``by_patterns`` tags by ``tag_patterns`` instead of
+    ``tag_rules``. ``scorer`` is ``lexicon``, ``modifiers``, ``rules`` or ``none``. With ``none``, or without a
+    lexicon, sentiment is stored as null, and ``score_unscored_news`` can fill it in later.
     """
     started, run_time = time.monotonic(), utc_now_text()
-    score = scorer_named(scorer)
-    workspace = Workspace(spark, output_dir)
-    history, landed = NewsHistory(workspace), load_texts(spark, input_dir, "feed_documents")
+    desk, workspace = NewsDesk(spark, input_dir, scorer, by_patterns), Workspace(spark, output_dir)
+    history, landed = NewsHistory(workspace, input_dir), load_texts(spark, input_dir, "feed_documents")
     seen = kept = 0
     if claim := Ledger(workspace, "feed_polls", history.table).claim(landed, "poll_id", "run_ts"):
         feeds, mark = claim
-        offered = items = materialize(feed_items(feeds).where(F.col("item_no") <= item_limit))
-        seed = load_or_empty(spark, input_dir, "news_history")
-        if history.table.exists():
-            seed = seed.limit(0)
-        if skip_known_links:
-            items = materialize(unseen(items, history.links_among(items, seed), _FEED_ORDER))
-        rules, lexicon = load(spark, input_dir, "tag_rules"), load_lexicon(spark, input_dir, scorer)
-        barren = feeds.join(offered.where("item_no = 1").select("poll_id"), "poll_id", "left_anti")
-        seen, kept, *_ = run_together(
-            spark,
-            offered.count,
-            items.count,
-            lambda: set_aside(workspace.bad_feeds, bad_feeds(barren)),
-            lambda: workspace.news_latest.replace(news_items(items, _FEED_ORDER, rules, lexicon, score)),
+        read = any_feed_items if any_dialect else feed_items
+        items, seen = materialize_counted(read(feeds).where(F.col("item_no") <= item_limit))
+        barren = feeds.join(items.where("item_no = 1").select("poll_id"), "poll_id", "left_anti")
+
+        def publish_latest() -> int:
+            new = materialize(unseen(items, history.links_among(items), _FEED_ORDER)) if skip_known_links else items
+            return workspace.news_latest.replace(desk.describe(new, _FEED_ORDER), tally={})["rows"]
+
+        kept, _ = run_together(
+            spark, publish_latest, lambda: set_aside(workspace.bad_feeds, bad_feeds(barren, any_dialect))
         )
-        history.append(union_all(seed, workspace.news_latest.read()), [*_FEED_ORDER, "seq"], mark)
+        history.append(workspace.news_latest.read(), _FEED_ORDER, mark)
     return workspace.record_status(
         "news",
         ok=None,
         ts_utc=run_time,
         items_seen=seen,
         items_kept=kept,
+        sentiment_enabled=desk.can_score(),
         elapsed_sec=round(time.monotonic() - started, 2),
         **workspace.row_counts("news_latest"),
     )

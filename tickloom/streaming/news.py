@@ -12,13 +12,11 @@ from tickloom.operators.frames import union_all
 from tickloom.operators.skew import having_keys
 from tickloom.plans.news.entries import ITEMS_PER_POLL, POLL, cleaned, first_of_poll, unseen
 from tickloom.plans.news.history import NewsHistory
-from tickloom.plans.news.ingest import news_items
-from tickloom.plans.news.sentiment import load_lexicon, scorer_named
+from tickloom.plans.news.ingest import NewsDesk
 from tickloom.plans.news.tallies import tally, tidy_news
 from tickloom.schemas import DOUBLE, LONG, NEWS_ITEM, TEXT, TIME, record
 from tickloom.sources.published import Mark, Table
 from tickloom.sources.scratch import computed_once, scratch_folder
-from tickloom.sources.tables import load, load_or_empty
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.runner import read_stream, start_batches
 
@@ -35,6 +33,11 @@ def window_table(workspace: Workspace) -> Table:
     return workspace.history("sentiment_windows", _WINDOW, split_by="window_start", order=_WINDOW_KEY)
 
 
+def streamed_news(workspace: Workspace) -> DataFrame:
+    """The items of the news history that came as streamed entries."""
+    return workspace.news_history.stored().dropna(subset="entry_id").select("entry_id", *NEWS_ITEM.names)
+
+
 def start_news_ingest(
     entries: DataFrame,
     data_dir: str,
@@ -42,28 +45,30 @@ def start_news_ingest(
     every: str | None = None,
     item_limit: int = ITEMS_PER_POLL,
     scorer: str = "lexicon",
+    by_patterns: bool = False,
 ) -> StreamingQuery:
     """Tag, score and append the entries that are new. Batches must come in ``entry_id`` order.
 
     Rules, lexicon and the earlier ``news_history`` come from ``data_dir``. An index of the stored
     links remembers them for good, and a count per poll carries the item limit across batches.
+    ``scorer`` and ``by_patterns`` are as for the batch ingest, with which the stream may take turns.
     """
-    spark, score = entries.sparkSession, scorer_named(scorer)
-    workspace = Workspace(spark, output_dir)
-    history, earlier_news = NewsHistory(workspace), load_or_empty(spark, data_dir, "news_history")
+    spark = entries.sparkSession
+    desk, workspace = NewsDesk(spark, data_dir, scorer, by_patterns), Workspace(spark, output_dir)
+    history = NewsHistory(workspace, data_dir)
     polls = workspace.table("state/poll_progress", _POLL_PROGRESS, split_by="run_ts")
 
     def append_new(batch: DataFrame, mark: Mark) -> None:
         earlier = polls.read(polls.parts_of(batch))
         seen = first_of_poll(batch, item_limit).join(earlier, list(POLL), "left")
         seen = cleaned(seen.where(F.col("item_no") + F.zeroifnull("offered") <= item_limit))
-        rules, lexicon = load(spark, data_dir, "tag_rules"), load_lexicon(spark, data_dir, scorer)
         with (
             computed_once(seen) as (seen, items_seen),
-            computed_once(unseen(seen, history.links_among(seen, earlier_news), ["entry_id"])) as (kept, items_kept),
-            computed_once(news_items(kept, ["entry_id"], rules, lexicon, score)) as (items, _),
+            computed_once(unseen(seen, history.links_among(seen), ["entry_id"])) as (kept, items_kept),
+            computed_once(desk.describe(kept, ["entry_id"])) as (items, _),
         ):
-            workspace.record_status("news_stream", mark=mark, items_seen=items_seen, items_kept=items_kept)
+            counts = {"items_seen": items_seen, "items_kept": items_kept}
+            workspace.record_status("news_stream", mark=mark, **counts, sentiment_enabled=desk.can_score())
             history.append(items, ["entry_id"], mark)
 
     def add_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -120,7 +125,7 @@ def stream_news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All items that were appended to the news history while the feed entries were streamed."""
     output_dir = scratch_folder(spark)
     start_news_ingest(read_stream(spark, data_dir, "feed_entries"), data_dir, output_dir).awaitTermination()
-    return Workspace(spark, output_dir).news_history.stored().select("entry_id", *NEWS_ITEM.names)
+    return streamed_news(Workspace(spark, output_dir))
 
 
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
