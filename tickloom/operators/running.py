@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import add_hours, hour_no
@@ -94,3 +94,10 @@ def greatest_so_far(rows: DataFrame, value: str, order: str, result: str, hot: H
         .withColumn(result, F.greatest("_start", F.max(value).over(within)))
         .drop("_range", "_start")
     )
+
+
+def greatest_before(rows: DataFrame, count: int, value: Column, order: str, result: str) -> DataFrame:
+    """Like :func:`greatest_so_far` with all ``count`` rows as one series, which is split once a task can't take it."""
+    series = rows.select(F.struct("*").alias("row"), F.lit("").alias("crypto"), value.alias("value"), order)
+    hot = HotKeys(("",), count) if count > slice_rows(rows.sparkSession) else HotKeys()
+    return greatest_so_far(series, "value", order, result, hot).select("row.*", result)

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep published tables up to date.
 
 Each ``start_*`` function takes streaming DataFrames, from files or any other source, and an output
-folder, and returns the running query. Data counts however late it comes, so all state lives in
-published tables rather than in executors' memory. Every write is tied to its batch
+folder, and returns the running query. Where data counts however late it comes, state lives in published
+tables; only the price bars use Spark's state store and a watermark. Every write is tied to its batch
 number, which makes a batch that is replayed after a stop harmless.
 """
