@@ -1,6 +1,7 @@
 """Every query of the form ``query(spark, data_dir)``, by name."""
 
 from tickloom.plans.evaluation.backtest import signal_strategy_backtest
+from tickloom.plans.evaluation.colocated import model_consensus_outcomes
 from tickloom.plans.evaluation.comparison import (
     forecast_error_bands_approx,
     model_leaderboard,
@@ -22,6 +23,7 @@ from tickloom.plans.installations.records import installation_track_records
 from tickloom.plans.installations.status import status_badges, system_report
 from tickloom.plans.market.backfill import backfill_gap_repair, chart_point_rows, market_history_backfill
 from tickloom.plans.market.export import market_history_csv_export
+from tickloom.plans.market.exposure import market_exposure_report
 from tickloom.plans.market.ingest import market_snapshot_ingest, snapshot_payload_rows
 from tickloom.plans.market.prices import (
     hourly_prices,
@@ -38,6 +40,7 @@ from tickloom.plans.models.input_check import model_contract_check
 from tickloom.plans.models.predictions import history_rescoring, live_prediction_run, prediction_history_compact
 from tickloom.plans.models.scoring import all_bundles_scoring, point_in_time_scoring
 from tickloom.plans.models.training import per_asset_ridge_models, return_model_train, ridge_time_split_fit
+from tickloom.plans.models.trees import tree_model_rollout
 from tickloom.plans.models.validation import ridge_penalty_search, walk_forward_backtest
 from tickloom.plans.news.browsing import (
     news_front_page,
@@ -53,6 +56,8 @@ from tickloom.plans.news.entries import (
     news_unseen_entries,
 )
 from tickloom.plans.news.ingest import feed_document_items, news_feed_ingest
+from tickloom.plans.news.link_screen import known_link_screen
+from tickloom.plans.news.revision import news_deferred_scoring
 from tickloom.plans.news.sentiment import news_full_rule_sentiment, news_lexicon_sentiment, news_modifier_sentiment
 from tickloom.plans.news.tagging import news_asset_tags
 from tickloom.plans.news.views import news_filtered_views
@@ -65,6 +70,7 @@ from tickloom.plans.signals.unified import sentiment_bucket_returns, sentiment_l
 from tickloom.plans.workflows.handoff import live_outputs_csv_handoff
 from tickloom.plans.workflows.live import cold_start_bootstrap, hourly_live_cycle
 from tickloom.plans.workflows.run_status import run_status_report
+from tickloom.streaming.bars import stream_price_bars
 from tickloom.streaming.late_ticks import stream_late_tick_audit
 from tickloom.streaming.market import (
     stream_closed_hours,
@@ -75,6 +81,7 @@ from tickloom.streaming.market import (
 from tickloom.streaming.news import stream_news_ingest, stream_sentiment_windows
 from tickloom.streaming.outcomes import stream_prediction_outcomes
 from tickloom.streaming.predictions import stream_live_predictions
+from tickloom.streaming.stale_prices import stream_stale_price_alerts
 
 QUERIES = {
     query.__name__: query
@@ -83,6 +90,7 @@ QUERIES = {
         forecast_error_bands_approx,
         signal_strength_hit_rates,
         prediction_outcomes,
+        model_consensus_outcomes,
         track_record_report,
         track_record_series,
         recent_evaluated_predictions,
@@ -118,6 +126,7 @@ QUERIES = {
         failed_fetch_quarantine,
         price_history_window,
         market_kpi_snapshot,
+        market_exposure_report,
         feature_drift_report,
         recursive_return_forecast,
         model_contract_check,
@@ -129,6 +138,7 @@ QUERIES = {
         return_model_train,
         ridge_time_split_fit,
         per_asset_ridge_models,
+        tree_model_rollout,
         ridge_penalty_search,
         walk_forward_backtest,
         news_report,
@@ -143,6 +153,8 @@ QUERIES = {
         distinct_links_approx,
         feed_document_items,
         news_feed_ingest,
+        news_deferred_scoring,
+        known_link_screen,
         news_lexicon_sentiment,
         news_modifier_sentiment,
         news_full_rule_sentiment,
@@ -168,6 +180,8 @@ QUERIES = {
         stream_market_upsert,
         stream_hourly_prices,
         stream_closed_hours,
+        stream_stale_price_alerts,
+        stream_price_bars,
         stream_rolling_features,
         stream_news_ingest,
         stream_sentiment_windows,

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.catalog import QUERIES
+from tickloom.plans.evaluation.colocated import colocate_histories, colocated_outcomes, consensus_outcomes
 from tickloom.plans.features.serving import build_features
 from tickloom.plans.installations.migration import import_installations
 from tickloom.plans.market.backfill import backfill_history, repair_gaps
 from tickloom.plans.market.export import export_history
+from tickloom.plans.market.exposure import report_exposure
 from tickloom.plans.market.ingest import ingest_snapshots
 from tickloom.plans.market.quality import validate_ticks
 from tickloom.plans.market.quarantine import quarantine_payloads
@@ -28,7 +30,10 @@ from tickloom.plans.models.input_check import check_feature_table
 from tickloom.plans.models.predictions import compact_predictions, predict, rescore_history
 from tickloom.plans.models.scoring import compare_bundles
 from tickloom.plans.models.training import NotEnoughExamples, Training, train_asset_models, train_model
+from tickloom.plans.models.trees import roll_out_trees, train_tree_model
 from tickloom.plans.news.ingest import ingest_feeds
+from tickloom.plans.news.link_screen import screen_links
+from tickloom.plans.news.revision import retag_news, score_unscored_news
 from tickloom.plans.news.views import list_news, summarize_news
 from tickloom.plans.signals.experiments import train_direction_model
 from tickloom.plans.signals.unified import build_unified_features
@@ -36,6 +41,8 @@ from tickloom.plans.workflows.handoff import export_outputs
 from tickloom.plans.workflows.live import bootstrap, run_all_stages, run_cycle
 from tickloom.plans.workflows.run_status import report_stages
 from tickloom.session import build_session
+from tickloom.streaming.bars import start_price_bars
+from tickloom.streaming.intake import start_file_intake, take_in_files
 from tickloom.streaming.late_ticks import start_late_tick_audit
 from tickloom.streaming.market import (
     start_closed_hours,
@@ -47,6 +54,7 @@ from tickloom.streaming.news import start_news_ingest, start_sentiment_windows
 from tickloom.streaming.outcomes import start_prediction_outcomes
 from tickloom.streaming.predictions import start_live_predictions
 from tickloom.streaming.runner import read_stream
+from tickloom.streaming.stale_prices import start_stale_price_alerts
 
 JOBS = (
     bootstrap,
@@ -55,15 +63,19 @@ JOBS = (
     report_stages,
     export_outputs,
     import_installations,
+    take_in_files,
     ingest_snapshots,
     backfill_history,
     repair_gaps,
     validate_ticks,
     quarantine_payloads,
     export_history,
+    report_exposure,
     build_features,
     build_unified_features,
     train_model,
+    train_tree_model,
+    roll_out_trees,
     train_asset_models,
     train_direction_model,
     check_feature_table,
@@ -72,14 +84,23 @@ JOBS = (
     compare_bundles,
     rescore_history,
     compact_predictions,
+    colocate_histories,
+    colocated_outcomes,
+    consensus_outcomes,
     ingest_feeds,
+    score_unscored_news,
+    retag_news,
+    screen_links,
     list_news,
     summarize_news,
+    start_file_intake,
     start_market_upsert,
     start_hourly_prices,
     start_closed_hours,
     start_rolling_features,
     start_late_tick_audit,
+    start_price_bars,
+    start_stale_price_alerts,
     start_live_predictions,
     start_prediction_outcomes,
     start_news_ingest,
