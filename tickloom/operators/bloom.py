@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, exactly
+from tickloom.functions.columns import ColumnOrName
 from tickloom.session import broadcast_bytes
 
 WORDS = tuple(f"word_{number}" for number in range(8))
@@ -48,9 +48,9 @@ def probably_among(rows: DataFrame, key: str, wanted: DataFrame, capacity: int |
     """
     most_blocks = broadcast_bytes(rows.sparkSession) // _BROADCAST_ROW_BYTES + 1
     blocks = min(blocks_for(wanted.count() if capacity is None else capacity), most_blocks)
-    bloom = wanted.groupBy(block_of(exactly(key), blocks).alias("block")).agg(*words_with(exactly(key)))
-    whole = rows.select(block_of(exactly(key), blocks).alias("block"), F.struct("*").alias("row"))
-    return whole.join(F.broadcast(bloom), "block").where(words_hold(F.col("row")[key])).select("row.*")
+    bloom = wanted.groupBy(block_of(key, blocks).alias("_block")).agg(*words_with(key))
+    asked = rows.join(F.broadcast(bloom), block_of(key, blocks) == F.col("_block"))
+    return asked.where(words_hold(key)).drop(*bloom.columns)
 
 
 def _bits(key: ColumnOrName) -> dict[str, Column]:
