@@ -52,15 +52,28 @@ LAYOUTS = {
         "<table>x<td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>",
         "x\na  b   c  f\n   dd  e",
     ),
+    "wide cell": (f"<table><td>{'w' * 90}<td>a<tr><td>b<td>c</table>", f"{'w' * 90}  a\n{'b':92}c"),
+    "hidden page": ("<body hidden>x<p>y", ""),
+    "invisible page": ("<html style=visibility:hidden><body>x<b style=visibility:visible>a</b>", "a"),
     "cut off": ("a<p class='b", "a"),
 }
 TAGS = "p div li ul ol dd table tr td caption tbody b a h1 pre br select option blockquote body".split()
 
 
+@pytest.mark.parametrize("unclosed", ["", "<font>", "<section><em>"])
 @pytest.mark.parametrize("name", LAYOUTS)
-def test_layout(name):
+def test_layout(name, unclosed):
     page, expected = LAYOUTS[name]
-    assert render(Document(page)) == expected
+    assert render(Document(unclosed * 2000 + page)) == expected
+
+
+def test_the_innermost_table_stays_aligned_and_hidden_text_hidden_inside_endless_tables():
+    page = "<table><td>" * 2000 + "<div hidden><b>x</b>no</div><table><td>1<td>34<tr><td>56<td>78"
+    assert render(Document(page)) == "1   34\n56  78"
+
+
+def test_endless_misnesting_takes_linear_time():
+    assert render(Document("<b>" * 50_000 + "<div>" * 50_000 + "</b></i></ul>" * 50_000 + "x")) == "x"
 
 
 @settings(deadline=None, database=None, max_examples=300)

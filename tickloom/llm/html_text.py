@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import zip_longest
 
 import pyarrow as pa
@@ -24,11 +25,28 @@ _INDENTS = {"blockquote": "    ", "dd": "    "}
 _SPACE_RUN = re.compile(" {2,}")
 _WHOLE_NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 _COLUMN_GAP = 2
-_WIDEST_COLUMN = 80
-_WIDEST_TABLE = 1000
+_BOXED = _PREFORMATTED | {"li", "table", *_INDENTS}
 
+# A piece of writing. It yields the pieces that must be done before it goes on, which spares Python's call stack.
+_Work = Iterator["_Work"]
+_Row = list[tuple[Element, list[str]]]
 
-def extract_text(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
+
+@dataclass(frozen=True)
+class Layout:
+    """Limits on the white space that a page's layout may add. No visible text is ever lost or run together.
+
+    A table cell is set off by at most ``max_gap`` spaces. List items, quotations and tables that hold more
+    than ``max_nesting`` further levels of such are mere scaffolding, and are written without indenting or aligning.
+    """
+
+    max_gap: int = 500
+    max_nesting: int = 50
+
+
+def extract_text(
+    pages: DataFrame, layout: Layout = Layout(), *, id_col: str = "page_id", html_col: str = "html"
+) -> DataFrame:
     """``page_id``, ``title``, ``text`` and ``n_chars`` of every row's whole page.
 
     All visible text is kept, menus and footers too. Scripts, styles, templates, comments, closed
@@ -44,7 +62,7 @@ def extract_text(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "
     def render_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
             documents = (Document(html or "") for html in batch["html"].to_pylist())
-            titles, texts = zip(*((page_title(document), render(document)) for document in documents))
+            titles, texts = zip(*((page_title(document), render(document, layout)) for document in documents))
             columns = [pa.array(values, batch["html"].type) for values in (titles, texts)]
             yield pa.record_batch([batch["page_id"], *columns], names=["page_id", "title", "text"])
 
@@ -53,9 +71,16 @@ def extract_text(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "
     return pages.mapInArrow(render_all, schema).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def render(document: Document) -> str:
+def render(document: Document, layout: Layout = Layout()) -> str:
     """The visible text of a page."""
-    return "\n".join(_Box().add_children(document.root, False).finish())
+    page = _Box(layout.max_gap, _scaffolding(document, layout.max_nesting))
+    unfinished = [page.add_children(document.root, False)] if document.root.displayed else []
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return "\n".join(page.finish())
 
 
 def page_title(document: Document) -> str | None:
@@ -66,10 +91,23 @@ def page_title(document: Document) -> str | None:
     return None
 
 
+def _scaffolding(document: Document, max_nesting: int) -> set[Element]:
+    """The elements that have more than ``max_nesting`` levels of boxes within them."""
+    if sum(element.tag in _BOXED for element in document.elements) <= max_nesting:
+        return set()
+    levels: dict[Element, int] = {}
+    for element in reversed(document.elements):
+        inner = (child for child in element.children if not isinstance(child, str))
+        levels[element] = max((levels.get(child, 0) + (child.tag in _BOXED) for child in inner), default=0)
+    return {element for element, count in levels.items() if count > max_nesting}
+
+
 class _Box:
     """The lines of a page, list item, quotation or table cell, as they are written."""
 
-    def __init__(self, in_list: bool = False) -> None:
+    def __init__(self, max_gap: int, scaffolding: set[Element], in_list: bool = False) -> None:
+        self.max_gap = max_gap
+        self.scaffolding = scaffolding
         self.in_list = in_list
         self.lines: list[str] = []
         self.words: list[str] = []
@@ -84,18 +122,14 @@ class _Box:
             self.lines.pop()
         return self.lines
 
-    def add_children(self, parent: Element, verbatim: bool) -> _Box:
-        """Write what an element holds, keeping its white space if ``verbatim``."""
-        for child in parent.children:
-            self._add(child, parent, verbatim)
-        return self
-
-    def _add(self, child: Element | str, parent: Element, verbatim: bool) -> None:
-        if not isinstance(child, str):
-            if child.displayed:
-                self._add_element(child, verbatim)
-        elif parent.visible and not parent.folded:
-            self._add_text(child, verbatim)
+    def add_children(self, parent: Element, verbatim: bool, children: list[Element | str] | None = None) -> _Work:
+        """Write what an element holds, or some of its ``children``, keeping their white space if ``verbatim``."""
+        for child in parent.children if children is None else children:
+            if not isinstance(child, str):
+                if child.displayed:
+                    yield self._add_element(child, verbatim)
+            elif parent.visible and not parent.folded:
+                self._add_text(child, verbatim)
 
     def _add_text(self, text: str, verbatim: bool) -> None:
         if verbatim:
@@ -112,34 +146,40 @@ class _Box:
         if text:
             self.words.append(text)
 
-    def _add_element(self, element: Element, verbatim: bool) -> None:
+    def _add_element(self, element: Element, verbatim: bool) -> _Work:
         tag, display, white_space = element.tag, element.style.get("display"), element.style.get("white-space")
         verbatim = white_space.startswith(("pre", "break")) if white_space else verbatim or tag in _PREFORMATTED
         is_block = tag in _OWN_LINE if display is None or tag == "table" else display in _BLOCK_DISPLAYS
         if tag == "br":
             self._end_line()
         elif not is_block:
-            self.add_children(element, verbatim)
+            yield from self.add_children(element, verbatim)
         else:
             is_spaced = tag in _SPACED and not (tag in LISTS and self.in_list)
             self._end_block(is_spaced)
-            self._add_block(element, verbatim)
+            add = self._add_list if tag in LISTS else self._add_box if tag in _BOXED else self.add_children
+            yield from add(element, verbatim)
             self._end_block(is_spaced)
 
-    def _add_block(self, element: Element, verbatim: bool) -> None:
-        tag = element.tag
-        if tag == "table":
-            self._add_lines(_aligned(self._table_rows(element, verbatim)))
-        elif tag in LISTS:
-            outer = self.next_number, self.number_step
-            self.next_number, self.number_step = _numbering(element)
-            self.add_children(element, verbatim)
-            self.next_number, self.number_step = outer
-        elif tag == "li" or tag in _INDENTS or tag in _PREFORMATTED:
-            lead = self._marker(element) if tag == "li" else _INDENTS.get(tag, "")
-            self._add_lines(_Box(tag == "li").add_children(element, verbatim).finish(), lead)
+    def _add_list(self, listing: Element, verbatim: bool) -> _Work:
+        outer = self.next_number, self.number_step
+        self.next_number, self.number_step = _numbering(listing)
+        yield from self.add_children(listing, verbatim)
+        self.next_number, self.number_step = outer
+
+    def _add_box(self, element: Element, verbatim: bool) -> _Work:
+        marker = self._marker(element) if element.tag == "li" else ""
+        if element in self.scaffolding:
+            self._add_text(marker, verbatim)
+            yield from self.add_children(element, verbatim)
+        elif element.tag == "table":
+            rows: list[_Row] = []
+            yield from self._read_rows(element, verbatim, rows)
+            self._add_lines(_aligned(rows, self.max_gap))
         else:
-            self.add_children(element, verbatim)
+            inner = _Box(self.max_gap, self.scaffolding, element.tag == "li")
+            yield from inner.add_children(element, verbatim)
+            self._add_lines(inner.finish(), marker or _INDENTS.get(element.tag, ""))
 
     def _marker(self, item: Element) -> str:
         if self.next_number is None:
@@ -148,17 +188,19 @@ class _Box:
         self.next_number = number + self.number_step
         return f"{number}. "
 
-    def _table_rows(self, part: Element, verbatim: bool) -> list[list[tuple[Element, list[str]]]]:
-        """The cells of each row with their lines. Captions and stray content are written above the table."""
+    def _read_rows(self, part: Element, verbatim: bool, rows: list[_Row]) -> _Work:
+        """Add each row's cells with their lines to ``rows``. Captions and stray content are written above the table."""
         head, body, foot, cells = [], [], [], []
         for child in part.children:
             if isinstance(child, str) or not (child.tag in CELLS or child.tag in ROW_GROUPS or child.tag == "tr"):
-                self._add(child, part, verbatim)
+                yield from self.add_children(part, verbatim, [child])
             elif child.displayed and child.tag in CELLS:
-                cells.append((child, _Box().add_children(child, verbatim).finish()))
+                cell = _Box(self.max_gap, self.scaffolding)
+                yield from cell.add_children(child, verbatim)
+                cells.append((child, cell.finish()))
             elif child.displayed:
-                {"thead": head, "tfoot": foot}.get(child.tag, body).extend(self._table_rows(child, verbatim))
-        return [*([cells] if cells else []), *head, *body, *foot]
+                yield self._read_rows(child, verbatim, {"thead": head, "tfoot": foot}.get(child.tag, body))
+        rows += [*([cells] if cells else []), *head, *body, *foot]
 
     def _add_lines(self, lines: Iterable[str], lead: str = "") -> None:
         """Write finished lines, the first behind ``lead`` and the others indented as far."""
@@ -204,31 +246,31 @@ def _width(line: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in line if not unicodedata.combining(char))
 
 
-def _aligned(rows: list[list[tuple[Element, list[str]]]]) -> Iterator[str]:
+def _aligned(rows: list[_Row], max_gap: int) -> Iterator[str]:
     """The lines of a table. Padding is limited, so one huge cell or row can't inflate all the others."""
     placed = list(_on_grid(rows))
     ending_at: dict[int, list[tuple[int, int]]] = {}
     for first, end, lines in (cell for row in placed for cell in row):
         width = max(map(_width, lines), default=0)
         ending_at.setdefault(first, [])
-        ending_at.setdefault(end, []).append((first, width and min(width, _WIDEST_COLUMN) + _COLUMN_GAP))
+        ending_at.setdefault(end, []).append((first, width and width + _COLUMN_GAP))
     starts, position = {}, 0
     for column in sorted(ending_at):
         position = max([position, *(starts[first] + width for first, width in ending_at[column])])
-        starts[column] = min(position, _WIDEST_TABLE)
+        starts[column] = position
 
     for row in placed:
         for texts in zip_longest(*(lines for _, _, lines in row)):
             parts, position = [], 0
             for (first, _, _), text in zip(row, texts):
                 if text:
-                    gap = max(starts[first] - position, _COLUMN_GAP if parts else 0)
+                    gap = max(min(starts[first] - position, max_gap), _COLUMN_GAP if parts else 0)
                     parts.append(" " * gap + text)
                     position += gap + _width(text)
             yield "".join(parts)
 
 
-def _on_grid(rows: list[list[tuple[Element, list[str]]]]) -> Iterator[list[tuple[int, int, list[str]]]]:
+def _on_grid(rows: list[_Row]) -> Iterator[list[tuple[int, int, list[str]]]]:
     """Each row's cells as their first column, the column after their last, and their lines."""
     spanned: dict[int, tuple[int, int]] = {}
     for number, row in enumerate(rows):

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Collection
 from html import unescape
 
-MAX_DEPTH = 150
-
 
 def _tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -73,27 +73,78 @@ class Element:
             hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
             hidden = style.get("display", "none" if hidden else "") == "none" or tag in _NEVER_SHOWN
             self.displayed = parent.displayed and not hidden and not (parent.folded and tag != "summary")
-            visibility = style.get("visibility")
-            self.visible = visibility == "visible" or parent.visible and visibility not in ("hidden", "collapse")
             self.foreign = self.foreign or parent.foreign
+            self.inherit_visibility(parent)
+
+    def inherit_visibility(self, parent: Element) -> None:
+        """Be as visible as the parent, unless the own style says otherwise."""
+        visibility = self.style.get("visibility")
+        self.visible = visibility == "visible" or parent.visible and visibility not in ("hidden", "collapse")
+
+
+class _OpenElements:
+    """The stack of open elements. It is indexed by tag, so no search costs more for being deep in a page."""
+
+    def __init__(self, root: Element) -> None:
+        self.current = root
+        self.stack: list[Element | None] = [root]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._inline_depths: list[int] = []
+
+    def push(self, element: Element) -> None:
+        """Open an element inside the current one."""
+        self._depths[element.tag].append(len(self.stack))
+        if element.tag not in BLOCKS:
+            self._inline_depths.append(len(self.stack))
+        self.stack.append(element)
+        self.current = element
+
+    def find(self, tags: Collection[str], scopes: Collection[str]) -> int:
+        """The depth of the innermost open element among ``tags``, or 0 if one of ``scopes`` is open inside it."""
+        depth = self._innermost(tags)
+        return depth if depth and self._innermost(scopes) <= depth else 0
+
+    def close(self, depth: int) -> None:
+        """End the element at ``depth`` and all inside it."""
+        stack = self.stack
+        while len(stack) > depth or stack[-1] is None:
+            if element := stack.pop():
+                self._depths[element.tag].pop()
+                if element.tag not in BLOCKS:
+                    self._inline_depths.pop()
+        self.current = stack[-1]
+
+    def close_inline(self, depth: int) -> None:
+        """End the elements from ``depth`` on, except blocks. They leave gaps, so that the blocks keep their depths."""
+        while self._inline_depths and self._inline_depths[-1] >= depth:
+            place = self._inline_depths.pop()
+            self._depths[self.stack[place].tag].pop()
+            self.stack[place] = None
+        self.close(len(self.stack))
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        innermost = 0
+        for tag in tags:
+            if (depths := self._depths.get(tag)) and depths[-1] > innermost:
+                innermost = depths[-1]
+        return innermost
 
 
 class Document:
     """The tree of a page under ``root``, and all its ``elements`` in source order.
 
-    Any text is accepted, in time linear in its length. Elements nested deeper than ``MAX_DEPTH``
-    become siblings, as in browsers, and keep their text.
+    Any text is accepted, however deeply it nests, in time linear in its length.
     """
 
     def __init__(self, html: str) -> None:
         self.root = Element("html")
         self.elements: list[Element] = []
-        self._open = [self.root]
+        self._open = opened = _OpenElements(self.root)
         html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
         position = 0
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
-                self._open[-1].children.append(_decoded(html[position : markup.start()]))
+                opened.current.children.append(_decoded(html[position : markup.start()]))
             position = markup.end()
             closes, tag, source = markup.groups()
             if tag is None:
@@ -101,17 +152,28 @@ class Document:
             tag = tag.lower()
             if closes:
                 self._end(tag)
-            elif (element := self._start(tag, source)) is self._open[-1] and tag in _RAW_TEXT:
+            elif (element := self._start(tag, source)) is opened.current and tag in _RAW_TEXT:
                 end = _RAW_TEXT_ENDS[tag].search(html, position)
                 text, position = html[position : end.start()], end.end()
                 element.children.append(_decoded(text) if tag in ("textarea", "title") else text)
-                self._open.pop()
-        self._open[-1].children.append(_decoded(html[position:]))
+                self._end(tag)
+        opened.current.children.append(_decoded(html[position:]))
+        if not self.root.visible:
+            self._pass_down_visibility()
+
+    def _pass_down_visibility(self) -> None:
+        """The style of ``html`` or ``body`` holds for the whole page, even if the tag comes late."""
+        for parent in [self.root, *self.elements]:
+            for child in parent.children:
+                if not isinstance(child, str):
+                    child.inherit_visibility(parent)
 
     def _start(self, tag: str, source: str) -> Element | None:
         if tag in ("html", "head", "body"):
             # These are implied anyway, and whatever belongs in a head hides itself.
-            self.elements.append(Element(tag, source))
+            self.elements.append(whole := Element(tag, source, self.root))
+            if tag != "head":
+                self.root.displayed, self.root.visible = whole.displayed, whole.visible
             return None
         if tag in _TABLE_PARTS and not self._enter_table(tag):
             return None
@@ -119,29 +181,27 @@ class Document:
             self._close(("p",), _SCOPES)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        element = Element(tag, source, self._open[-1])
-        stays_open = tag not in _VOID and not (element.foreign and source.endswith("/"))
-        if stays_open and len(self._open) > MAX_DEPTH:
-            self._open.pop()
-        self._open[-1].children.append(element)
+        element = Element(tag, source, self._open.current)
+        self._open.current.children.append(element)
         self.elements.append(element)
-        if stays_open:
-            self._open.append(element)
+        if tag not in _VOID and not (element.foreign and source.endswith("/")):
+            self._open.push(element)
         return element
 
     def _enter_table(self, tag: str) -> bool:
         """End what is open inside the parent of a table part, and imply a missing row. False outside a table."""
         parents = ROW_GROUPS | {"tr"} if tag in CELLS else ROW_GROUPS if tag == "tr" else frozenset()
-        if not (depth := self._find(parents | {"table"}, _TABLE_SCOPES)):
+        if not (depth := self._open.find(parents | {"table"}, _TABLE_SCOPES)):
             return False
-        del self._open[depth + 1 :]
-        if tag in CELLS and self._open[-1].tag != "tr":
+        self._open.close(depth + 1)
+        if tag in CELLS and self._open.current.tag != "tr":
             self._start("tr", "")
         return True
 
     def _end(self, tag: str) -> None:
-        if self._open[-1].tag == tag and len(self._open) > 1:
-            self._open.pop()
+        opened = self._open
+        if opened.current.tag == tag and opened.current is not self.root:
+            opened.close(len(opened.stack) - 1)
         elif tag == "br":
             self._start(tag, "")
         elif tag in _TABLE_PARTS or tag in _TABLE_SCOPES:
@@ -149,24 +209,14 @@ class Document:
         elif tag in BLOCKS or tag in _SCOPES or tag in _NEVER_SHOWN:
             scopes = _SCOPES | LISTS if tag == "li" else _SCOPES
             if not self._close(HEADINGS if tag in HEADINGS else (tag,), scopes) and tag == "p":
-                self._open[-1].children.append(Element("p", "", self._open[-1]))
-        elif depth := self._find((tag,), _SCOPES):
+                opened.current.children.append(Element("p", "", opened.current))
+        elif depth := opened.find((tag,), _SCOPES):
             # An inline element that ends inside a block doesn't end that block.
-            self._open[depth:] = [element for element in self._open[depth + 1 :] if element.tag in BLOCKS]
-
-    def _find(self, tags, scopes) -> int:
-        """The depth of the innermost open element among ``tags``, or 0 if one of ``scopes`` comes first."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self._open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in scopes:
-                break
-        return 0
-
-    def _close(self, tags, scopes) -> bool:
-        if depth := self._find(tags, scopes):
-            del self._open[depth:]
+            opened.close_inline(depth)
+
+    def _close(self, tags: Collection[str], scopes: Collection[str]) -> bool:
+        if depth := self._open.find(tags, scopes):
+            self._open.close(depth)
         return bool(depth)
 
 
