@@ -13,6 +13,7 @@ import zstandard
 from tests.llm.support import table, with_clashes
 from tests.support import records
 from tickloom.llm.warc import derive_records, read_archives, write_archives
+from tickloom.llm.warc_format import Message, without_chunking
 
 PAGE = "<title>T</title><meta name=robots content=all><p>Café <a href='/next'>next</a><script>x</script>".encode()
 HTML = "Content-Type: text/html"
@@ -164,3 +165,36 @@ def test_reading_goes_on_past_damage(spark, tmp_path):
     assert [row["record"].strip() for row in rows] == [
         record.strip() for record in (first, b"stray bytes", second, first, second, b"")
     ]
+
+
+def test_every_written_record_can_be_read_by_its_offset(spark, tmp_path):
+    sources = [response(PAGE, HTML, number=number) for number in range(3)]
+    write_archives(table(spark, "record binary", zip(sources)).coalesce(1), str(tmp_path / "crawl"))
+    [file] = (tmp_path / "crawl").glob("*.warc.gz")
+    rest = file.read_bytes()
+    for source in sources:
+        member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        assert member.decompress(rest) == source
+        rest = member.unused_data
+    assert not rest
+
+
+def dechunked(body: bytes) -> tuple[bytes, str | None]:
+    return without_chunking(Message(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + body))
+
+
+@pytest.mark.parametrize("body", [b"1\nChapter one", b"0\r\nNote: x\r\n", b"2024\nin brief", b"a\r\nlong first line"])
+def test_a_body_that_only_looks_chunked_stays_whole(body):
+    assert dechunked(body) == (body, None)
+
+
+def test_no_cut_or_damaged_chunk_loses_text_without_a_problem(spark):
+    whole, text = b"5\r\nfirst\r\n7;x\r\n second\r\n0\r\nTrailer: y\r\n\r\n", b"first second"
+    assert dechunked(whole) == (text, None)
+    for place in range(len(whole)):
+        for body in (whole[:place], whole[:place] + whole[place + 1 :], whole[:place] + b"?" + whole[place:]):
+            content, problem = dechunked(body)
+            assert content in (text, body) or problem
+    conversion, _ = derived(spark, response(whole[:19], "Content-Type: text/plain", "Transfer-Encoding: chunked"))
+    headers, block = parsed(conversion["record"])
+    assert (block, headers["WARC-Truncated"]) == (b"first sec", "unspecified") and conversion["problem"]

@@ -38,6 +38,7 @@ from tickloom.llm.warc_format import (
     split_records,
     without_chunking,
 )
+from tickloom.sources.files import Location
 
 _DERIVED = (
     "record_type string, record_id string, refers_to string, target_uri string, warc_date string, http_status int, "
@@ -65,7 +66,7 @@ def derive_records(
     carried like any other, and other columns are ignored. A key named like an output column becomes
     ``source_key``. No rows give none.
 
-    Compressed content that breaks off after giving some text has a ``problem`` too. That text is
+    Chunked or compressed content that breaks off after giving some text has a ``problem`` too. That text is
     converted, and its record is marked ``WARC-Truncated``.
     """
     fields = StructType.fromDDL(_DERIVED)
@@ -108,10 +109,32 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_archives(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the non-null values of ``record`` into the new folder ``path``, one archive per partition."""
-    # The text writer copies bytes as they are and ends each value with the line feed that is cut off here.
-    content = records.where("record IS NOT NULL").selectExpr("string(substring(record, 1, length(record) - 1))")
-    content.write.text(path, compression=compression, lineSep="\n")
+    """Write the non-null values of ``record`` into the new folder ``path``, one archive per partition.
+
+    ``compression`` is ``none`` or ``gzip``, where every record is a member of its own, to be read by its offset.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError(f"The compression must be gzip or none, not {compression}.")
+
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "record"):
+            members = [_gzip_member(record) for record in batch["record"].to_pylist()]
+            yield pa.record_batch([members], schema=batch.schema)
+
+    content, last_byte, ending = records.select("record").dropna(), "\n", ".warc"
+    if compression == "gzip":
+        content, last_byte, ending = content.mapInArrow(compress, "record binary"), "\0", ".warc.gz"
+    # The text writer copies bytes as they are and ends each value with the byte that is cut off here.
+    content.selectExpr("string(substring(record, 1, length(record) - 1))").write.text(path, "none", last_byte)
+    folder = Location(records.sparkSession, path)
+    for name in folder.names():
+        (folder / name).rename(name.removesuffix(".txt") + ending)
+
+
+def _gzip_member(record: bytes) -> bytes:
+    """A record in gzip that ends in a zero byte. Only from 16 MB on does that take a further, empty member."""
+    member = gzip.compress(record, 6, mtime=0)
+    return member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0)
 
 
 def _archive_records(content: pa.Buffer) -> Iterator[bytes]:
@@ -133,12 +156,13 @@ def _derivatives(content: bytes, max_inflated_bytes: int) -> list[dict]:
         return [{"record_type": "rejected", "problem": "no WARC-Record-ID"}]
 
     response = Message(source.body) if source.body.startswith(b"HTTP/") else None
-    payload = without_chunking(response) if response else source.body
+    payload, broken_chunks = without_chunking(response) if response else (source.body, None)
     facts = _source_facts(source, response, payload)
     try:
         text, page, facts["problem"] = _converted(response or source, payload, max_inflated_bytes)
     except ValueError as problem:
         text, page, facts["problem"] = None, None, str(problem)
+    facts["problem"] = broken_chunks or facts["problem"]
 
     metadata = {
         "warc_headers": source.header_values(),

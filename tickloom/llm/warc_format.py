@@ -22,6 +22,8 @@ _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1024 * 1024
 # The zstd decoder takes no limit on its output, but this much input inflates to about 32 MB at most.
 _INFLATE_BYTES = 1024
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,8})[ \t]*(?:;[^\r\n]*)?(\r?\n)")
+_TRAILERS = re.compile(rb"(?:[\w-]+:.*\n)*\s*")
 _PADDING = re.compile(rb"[\0\r\n\t ]*")
 
 
@@ -115,17 +117,30 @@ def matches_digest(content: bytes, labelled: str | None) -> bool | None:
     return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def without_chunking(response: Message) -> bytes:
-    """The body without its transfer coding. Crawlers often remove the chunks but keep the header."""
+def without_chunking(response: Message) -> tuple[bytes, str | None]:
+    """The body without its transfer coding, and the problem if the chunks break off.
+
+    Crawlers often remove the chunks but keep the header. So a body that doesn't begin with a well-framed
+    chunk is taken whole, even if its first line could be a length.
+    """
+    body = response.body
     if "chunked" not in response.get("Transfer-Encoding", "").lower():
-        return response.body
-    stream, chunks = io.BytesIO(response.body), []
-    while size := re.fullmatch(rb"([0-9a-fA-F]{1,8})[ \t]*(;.*)?\r?\n", stream.readline()):
-        if not int(size[1], 16):
-            return b"".join(chunks)
-        chunks.append(stream.read(int(size[1], 16)))
-        stream.readline()
-    return b"".join(chunks) or response.body
+        return body, None
+    chunks, place = [], 0
+    while size := _CHUNK_SIZE.match(body, place):
+        start, end = size.end(), size.end() + int(size[1], 16)
+        if start == end:
+            if (_TRAILERS if chunks else _PADDING).fullmatch(body, start):
+                return b"".join(chunks), None
+            break
+        if body.startswith(size[2], end):
+            place = end + len(size[2])
+        elif chunks or (end >= len(body) - 1 and size[2] == b"\r\n"):
+            place = len(body)
+        else:
+            break
+        chunks.append(body[start:end])
+    return (b"".join(chunks), "the chunked content breaks off") if chunks else (body, None)
 
 
 def decompressed(payload: bytes, coding: str, max_bytes: int) -> bytes:
