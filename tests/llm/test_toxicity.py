@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 
 import pytest
@@ -93,6 +94,31 @@ def test_scores_are_the_noisy_or_of_whole_texts(spark):
     assert (kept.columns, set(by_id(kept))) == (docs.columns, {1, 2, 3, None})
 
 
+def test_scores_equal_those_of_a_plain_loop(spark, insulting):
+    model = ToxicityModel({"juxy": 6.0, "vexw*": 3.5, "vexwits": 1.0, "ba": 2.0, "de": 1.0}, -5.0)
+
+    def score(text: str) -> float:
+        chances = []
+        for sentence in filter(str.strip, re.split("[.!?\n]", text)):
+            words = re.findall(r"\w+", sentence.lower())
+            features = {*words, *(f"{word[:count]}*" for word in words for count in range(3, 9) if len(word) > count)}
+            chances.append(1 / (1 + math.exp(-model.bias - sum(model.weights.get(one, 0) for one in features))))
+        leak = max((chance for chance in chances if chance < 0.1), default=0)
+        return 1 - (1 - leak) * math.prod(1 - chance for chance in chances if chance >= 0.1)
+
+    texts = [text for text, _ in insulting]
+    found = records(score_toxicity(corpus(spark, enumerate(texts)), model), "doc_id")
+    assert [row["score"] for row in found] == pytest.approx(list(map(score, texts)))
+
+
+def test_length_alone_makes_no_text_toxic(spark):
+    half = "The table is here. " * 50_000
+    docs = corpus(spark, [(1, half * 2), (2, f"{half}Juxy! {half}")])
+    clean, insulted = records(score_toxicity(docs, MODEL), "doc_id")
+    assert clean["score"] < 0.01 and insulted["score"] > 0.9
+    assert [span["start"] for span in insulted["offending"]] == [len(half)]
+
+
 def test_empty_tables_and_labels_that_teach_nothing(spark):
     docs, labels = corpus(spark, [(1, None), (2, "."), (3, "one"), (4, "two")]), [(1, 1), (2, 0), (3, 1), (4, 0)]
     for known in ([], labels[:2], labels):

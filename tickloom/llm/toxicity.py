@@ -4,10 +4,14 @@ A sentence scores ``p = sigmoid(bias + the weights of its features)``, and a doc
 ``1 - prod(1 - p)``. Only documents have labels, so training has to work out which sentences are to
 blame, and the trained model can point at them. Features are lower-cased words and their first
 letters, which stand in for stems in any language. No word list is used.
+
+The noisy-or is leaky. Sentences without real evidence against them count only once, together, as the
+highest among them. Otherwise their tiny scores would add up, and any long enough book would be toxic.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,6 +28,8 @@ from tickloom.llm.corpus import id_and_text
 from tickloom.operators.ranking import last_per_key
 from tickloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The characters that end a sentence, and the lengths of the word beginnings that serve as stems.
 _SENTENCE_END = "[.!?\n。！？]"
 _STEM_LETTERS = range(3, 9)
@@ -31,6 +37,8 @@ _SCORES = (
     "doc_id long, score double, n_sentences long, offending array<struct<start: long, length: long, score: double>>"
 )
 _LOWEST_BIAS = -14.0
+# The score from which a sentence counts as evidence of its own.
+_LEAST_EVIDENCE = 0.1
 # The log likelihood ratio that a feature unrelated to the labels exceeds about once in a thousand.
 _LEAST_SURPRISE = 5.0
 
@@ -111,9 +119,9 @@ def score_toxicity(
     """``doc_id``, ``score``, ``n_sentences`` and the ``offending`` sentences of every row's whole text.
 
     Offending sentences are those that score ``sentence_threshold`` or more, each with its ``start`` (from
-    0) and ``length`` in code points. Only the text enters a score. A null or blank text has no sentence
-    and scores 0. Every row gets a result, also repeated rows and those without an id; other columns
-    are ignored, and no rows give none.
+    0) and ``length`` in code points. Only the text enters a score, and its length alone doesn't raise it.
+    A null or blank text has no sentence and scores 0. Every row gets a result, also repeated rows and those
+    without an id; other columns are ignored, and no rows give none.
     """
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +198,10 @@ class _Sentences:
         sentence, feature = self.occurrences(list(model.weights))
         weights = np.array(list(model.weights.values()), float)
         hazards = np.logaddexp(0, model.bias + np.bincount(sentence, weights[feature], len(self.owner)))
-        return _chance(hazards), _chance(np.bincount(self.owner, hazards, len(self.bounds) - 1))
+        chances, leaks = _chance(hazards), np.zeros(len(self.bounds) - 1)
+        is_faint = chances < _LEAST_EVIDENCE
+        np.maximum.at(leaks, self.owner[is_faint], hazards[is_faint])
+        return chances, _chance(leaks + np.bincount(self.owner[~is_faint], hazards[~is_faint], len(leaks)))
 
 
 def _lengths(texts: pa.Array) -> np.ndarray:
@@ -244,7 +255,10 @@ def _leaning_features(sample: DataFrame, toxic_share: float, limit: int) -> list
     surprise += F.zeroifnull(clean * F.log(clean / texts / (1 - toxic_share)))
     odds_are_tripled = toxic * (1 - toxic_share) >= 3 * clean * toxic_share
     leaning = counts.where(odds_are_tripled & (surprise >= _LEAST_SURPRISE))
-    return leaning.orderBy(surprise.desc(), "feature").limit(limit).toArrow()["feature"].to_pylist()
+    features = leaning.orderBy(surprise.desc(), "feature").limit(limit + 1).toArrow()["feature"].to_pylist()
+    if len(features) > limit:
+        log.warning("More than max_features = %d features lean towards toxic texts; the weakest are left out.", limit)
+    return features[:limit]
 
 
 def _fit(bags: pa.Table, features: int, training: Training) -> tuple[np.ndarray, float]:
