@@ -10,12 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import corpus, prose, table
-from tests.support import read_rows, records
+from tests.support import assert_same_rows, read_rows, records
 from tickloom.llm.packing import assemble_sequences, cut_pieces, fullest_pattern, pack_pieces, plan_sequences
-from tickloom.llm.queries import sequence_layout
+from tickloom.llm.queries import packed_layout, sequence_layout
 from tickloom.llm.token_ids import TextEncoder, packed_ids, tokenizer_file
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -100,5 +101,29 @@ def test_a_hot_length_is_seated_alike_however_it_is_partitioned(spark):
         pack_pieces(pieces, 32)
 
 
+@pytest.mark.parametrize("shortest, longest", [(520, 700), (400, 900), (1000, 1000)])
+def test_lengths_that_combine_badly_are_cut_to_fill_the_gaps(spark, shortest, longest):
+    draw = random.Random(1)
+    lengths = [draw.randint(shortest, longest) for _ in range(3000)]
+    pieces = table(spark, "doc_id long, start long, length long", ((n, 0, length) for n, length in enumerate(lengths)))
+    packed, covered = records(pack_pieces(pieces), "doc_id", "start"), Counter()
+    for piece in packed:
+        assert piece["start"] == covered[piece["doc_id"]] and piece["length"] > 0
+        covered[piece["doc_id"]] += piece["length"]
+    filled = sequence_lengths(packed)
+    assert covered == dict(enumerate(lengths)) and max(filled) == 1024 and sum(filled) >= 0.995 * 1024 * len(filled)
+    assert sum(piece["length"] == lengths[piece["doc_id"]] for piece in packed) > len(lengths) / 2
+
+
+def test_pieces_that_were_cut_again_have_the_checksums_of_their_ids(spark):
+    draw = random.Random(2)
+    rows = [(number, prose(draw, 250)) for number in range(30)]
+    docs = corpus(spark, [*rows, *rows[:9], *((None, text) for _, text in rows[:9])])
+    packed = pack_pieces(cut_pieces(docs)).withColumnRenamed("ids", "ids_crc32")
+    layout = packed_layout(docs)
+    assert_same_rows(layout, packed.withColumn("ids_crc32", F.crc32("ids_crc32")).select(layout.columns))
+    assert layout.where("start > 0").count() > 10
+
+
 def test_no_documents(spark):
     assert assemble_sequences(pack_pieces(cut_pieces(corpus(spark, [])))).count() == 0

@@ -1,10 +1,13 @@
 """Packing tokenized documents into training sequences by minimum bin slack.
 
-Documents are cut only where they exceed a sequence. The pieces are then counted by length, and that
+Documents are first cut only where they exceed a sequence. The pieces are then counted by length, and that
 histogram, which has no more entries than a sequence has tokens, is all that the planner sees. It
 finds the multiset of remaining lengths that fills a sequence best, uses it as often as the counts
 allow, and goes on. Every piece finds its seat from its rank among the pieces of its length.
 
+Some lengths can't be combined well: pieces of 600 tokens leave 424 free in every sequence. Then the
+emptiest sequences are given up, and their pieces are cut to fill the largest gaps of the others.
+
     sequences = assemble_sequences(pack_pieces(cut_pieces(docs)))
 """
 
@@ -12,9 +15,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,15 +27,39 @@ from tickloom.llm.batches import text_slices
 from tickloom.llm.corpus import id_and_text
 from tickloom.llm.simhash import long_array
 from tickloom.llm.token_ids import ID_BYTES, TextEncoder, packed_ids, tokenizer_file
+from tickloom.operators.bloom import probably_among
 from tickloom.operators.frames import local_frame
 from tickloom.sources.scratch import materialize
 
+MAX_PADDING = 0.005
+
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SEATS = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
+_PLACED = ("sequence_id", "offset")
 _MOST_STRIPES = 65_536
 _FEWEST_STRIPE_ROWS = 256
 
 
+class _Gaps(NamedTuple):
+    """A stretch of ``gap`` tokens from ``first_offset`` on, in ``gaps`` sequences from ``first_sequence`` on."""
+
+    first_sequence: int
+    gaps: int
+    first_offset: int
+    gap: int
+
+
+class _Pieces(NamedTuple):
+    """The pieces of one length that have the ranks from ``first_rank`` to before ``end_rank``."""
+
+    length: int
+    first_rank: int
+    end_rank: int
+
+
+# Some pieces, laid end to end over some gaps. ``lead`` is how far into the gaps the first of them begins.
+_SEAT = (*_Pieces._fields, *_Gaps._fields, "lead")
+
+
 def cut_pieces(
     docs: DataFrame,
     capacity: int = 1024,
@@ -70,28 +98,37 @@ def cut_pieces(
     return id_and_text(docs, id_col, text_col).mapInArrow(cut, _PIECE)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 1024, max_padding: float = MAX_PADDING) -> DataFrame:
     """Add ``sequence_id`` (from 0) and ``offset`` (gapless from 0 within the sequence) to every piece.
 
     ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; any other length is an
-    error. Further columns are carried along, except that the two new ones replace their namesakes.
-    Pieces of equal length are dealt out by id and start, so the result doesn't depend on
+    error. Pieces are cut further, with their ``ids``, only as far as it takes to bring the share of padding
+    down to ``max_padding``; with 1, none is. Other columns are carried along, except that the two new ones replace
+    their namesakes. Pieces of equal length are dealt out by id and start, so the result doesn't depend on
     partitioning. No pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(pieces.groupBy(length).count().collect())
-    if None in counts:
-        raise ValueError(f"{counts[None]} pieces don't have a length from 1 to {capacity}.")
+    parts, _ = _seated(pieces, capacity, max_padding)
+    piece = F.col("piece").withField("start", F.col("start")).withField("length", F.col("length"))
+    if "ids" in pieces.columns:
+        piece = piece.withField("ids", _part_of("piece.ids"))
+    return parts.withColumn("piece", piece).select("piece.*", *_PLACED)
 
-    # The plan has a few rows per distinct length, however many pieces there are.
-    seats = local_frame(pieces.sparkSession, _seats(plan_sequences(counts, capacity)), StructType.fromDDL(_SEATS))
-    seated = _ranked(pieces, counts, capacity).join(F.broadcast(seats), "length")
-    return seated.where("rank >= first_rank AND rank < end_rank").selectExpr(
-        "piece.*",
-        "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
-        "first_offset + (rank - first_rank) % per_sequence * length AS offset",
-    )
+
+def checksummed_layout(docs: DataFrame, capacity: int = 1024, max_padding: float = MAX_PADDING) -> DataFrame:
+    """The packed pieces of documents with ``doc_id`` and ``text``, with ``ids_crc32`` in place of their ids.
+
+    No ids are stored or shuffled, except that documents whose pieces had to be cut are tokenized again.
+    """
+    docs = id_and_text(docs, "doc_id", "text")
+    key = F.struct("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens").alias("piece")
+    parts, has_cuts = _seated(cut_pieces(docs, capacity).select(key).select("piece.*"), capacity, max_padding)
+    checksum = F.col("piece.ids_crc32")
+    if has_cuts:
+        parts = materialize(parts)
+        cut_docs = probably_among(docs, "doc_id", parts.where("length < piece.length").select("piece.doc_id"))
+        ids = cut_pieces(cut_docs, capacity).select(key, "ids").dropDuplicates(["piece"])
+        parts, checksum = parts.join(ids.hint("merge"), "piece", "left"), F.coalesce(F.crc32(_part_of("ids")), checksum)
+    return parts.select("piece.doc_id", "start", "length", checksum.alias("ids_crc32"), "piece.doc_tokens", *_PLACED)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -157,25 +194,80 @@ def fullest_pattern(remaining: Mapping[int, int], capacity: int) -> Counter:
     return pattern
 
 
-def _seats(patterns: list[tuple[Counter, int]]) -> Iterator[dict[str, int]]:
-    """For each pattern and length, the ranks that it takes and where it puts them."""
+def _seated(pieces: DataFrame, capacity: int, max_padding: float) -> tuple[DataFrame, bool]:
+    """Each ``piece`` with the ``start``, ``length`` and place of each of its parts, and whether any has several."""
+    if not 0 <= max_padding <= 1:
+        raise ValueError("The padding is a share from 0 to 1.")
+    pieces = materialize(pieces.drop(*_PLACED))
+    length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    counts = dict(pieces.groupBy(length).count().collect())
+    if None in counts:
+        raise ValueError(f"{counts[None]} pieces don't have a length from 1 to {capacity}.")
+
+    patterns = plan_sequences(counts, capacity)
+    tokens = sum(length * count for length, count in counts.items())
+    allowed = max(-(-tokens // capacity), int(tokens / max(capacity * (1 - max_padding), 1)))
+    # The plan has a few rows per distinct length, however many pieces there are.
+    plan = (dict(zip(_SEAT, seat)) for seat in _seats(patterns, capacity, allowed))
+    seats = local_frame(pieces.sparkSession, plan, StructType.fromDDL(", ".join(f"{name} long" for name in _SEAT)))
+    parts = (
+        _ranked(pieces, counts, capacity)
+        .join(F.broadcast(seats), "length")
+        .withColumn("begin", F.expr("lead + (rank - first_rank) * length"))
+        .where("rank >= first_rank AND rank < end_rank AND begin + length > 0 AND begin < gaps * gap")
+        .withColumn("last", F.expr("least((begin + length - 1) DIV gap, gaps - 1)"))
+        .withColumn("n", F.expr("explode(sequence(greatest(begin, 0) DIV gap, last))"))
+        .withColumn("part_begin", F.expr("greatest(begin, n * gap)"))
+        .selectExpr(
+            "piece",
+            "piece.start + part_begin - begin AS start",
+            "least(begin + length, (n + 1) * gap) - part_begin AS length",
+            "first_sequence + n AS sequence_id",
+            "first_offset + part_begin - n * gap AS offset",
+        )
+    )
+    return parts, sum(uses for _, uses in patterns) > allowed
+
+
+def _part_of(ids: str) -> Column:
+    return F.expr(f"substring({ids}, int(start - piece.start) * {ID_BYTES} + 1, int(length) * {ID_BYTES})")
+
+
+def _seats(patterns: list[tuple[Counter, int]], capacity: int, allowed: int) -> Iterator[tuple[int, ...]]:
+    """The seats of the ``allowed`` fullest sequences' own pieces, and then those of the other pieces in their gaps."""
     seated: Counter = Counter()
-    sequence = 0
-    for pattern, uses in patterns:
-        offset = 0
+    sequence, free = 0, []
+    for pattern, uses in sorted(patterns, key=lambda planned: -sum(planned[0].elements())):
+        uses, offset = min(uses, allowed - sequence), 0
+        if not uses:
+            break
         for length, count in sorted(pattern.items(), reverse=True):
-            yield {
-                "length": length,
-                "first_rank": seated[length],
-                "end_rank": seated[length] + uses * count,
-                "per_sequence": count,
-                "first_sequence": sequence,
-                "first_offset": offset,
-            }
-            seated[length] += uses * count
-            offset += count * length
+            own = _Pieces(length, seated[length], seated[length] + uses * count)
+            yield *own, *_Gaps(sequence, uses, offset, count * length), 0
+            seated[length], offset = own.end_rank, offset + count * length
+        free.append(_Gaps(sequence, uses, offset, capacity - offset))
         sequence += uses
 
+    totals: Counter = Counter()
+    for pattern, uses in patterns:
+        totals.update({length: uses * count for length, count in pattern.items()})
+    yield from _fillers((_Pieces(length, seated[length], total) for length, total in sorted(totals.items())), free)
+
+
+def _fillers(left_over: Iterable[_Pieces], free: list[_Gaps]) -> Iterator[tuple[int, ...]]:
+    """Lay pieces end to end over the ``free`` gaps, from the last of those backwards."""
+    filled = 0
+    for pieces in left_over:
+        tokens, lead = pieces.length * (pieces.end_rank - pieces.first_rank), filled
+        while tokens:
+            yield *pieces, *free[-1], lead
+            room = free[-1].gaps * free[-1].gap
+            used = min(tokens, room - filled)
+            tokens, filled = tokens - used, filled + used
+            if filled == room:
+                free.pop()
+                filled, lead = 0, lead - room
+
 
 def _ranked(pieces: DataFrame, counts: Mapping[int, int], capacity: int) -> DataFrame:
     """Each whole ``piece`` with its ``length`` and its ``rank``, from 0, among the pieces of that length.

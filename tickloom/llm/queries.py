@@ -12,7 +12,7 @@ from tickloom.llm.exact_dedup import CopyRules, exact_duplicates, without_spaces
 from tickloom.llm.hard_negatives import Mining, mine_hard_negatives
 from tickloom.llm.html_text import extract_text
 from tickloom.llm.line_dedup import LineRules, dedup_lines
-from tickloom.llm.packing import cut_pieces, pack_pieces
+from tickloom.llm.packing import checksummed_layout
 from tickloom.llm.sharding import plan_shards
 from tickloom.llm.simhash import simhash_groups
 from tickloom.llm.token_counts import count_tokens
@@ -164,10 +164,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def packed_layout(docs: DataFrame) -> DataFrame:
     """Where the pieces of ``docs`` lie in their training sequences, with a checksum in place of their ids."""
-    pieces = cut_pieces(docs, SEQUENCE_TOKENS)
-    return pack_pieces(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"), SEQUENCE_TOKENS
-    )
+    return checksummed_layout(docs, SEQUENCE_TOKENS)
 
 
 def _is_held_out() -> Column:
