@@ -44,6 +44,7 @@ def test_sample_documents(spark, sample_dir):
 def test_ties_and_unknown_characters(spark, byte_fallback):
     draw, model = random.Random(1), UnigramModel(SMALL, byte_fallback)
     texts = ["".join(draw.choices(f"aaabbb  é😀\n{SPACE_MARK}", k=draw.randrange(25))) for _ in range(400)]
+    texts += ["".join(draw.choices("aaabbbé😀", k=draw.randrange(400, 700))) for _ in range(40)]
     found = by_id(count_tokens(corpus(spark, enumerate(texts)), model))
     assert [found[n]["n_tokens"] for n in range(len(texts))] == [viterbi_count(text, model) for text in texts]
 

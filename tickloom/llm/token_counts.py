@@ -9,6 +9,7 @@ Nothing is shuffled, and no token sequence is ever built.
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -31,6 +32,8 @@ UNKNOWN_PENALTY = 10.0
 
 # All code points and one more for the root, and the first that take two, three and four bytes.
 _CHARACTERS = 0x110001
+# Each level of a trie has a fixed cost, however few pre-tokens reach it.
+_DEEPEST_TRIE = 512
 _UTF8_LIMITS = (0x80, 0x800, 0x10000)
 
 
@@ -78,12 +81,38 @@ class PieceEndings:
         endings = ["", *{piece[start:] for piece in model.scores for start in range(len(piece))}]
         numbers = {ending: number for number, ending in enumerate(endings)}
         self.scores = np.array([model.scores.get(ending, -math.inf) for ending in endings])
+        self._longest = max(map(len, endings))
+        self._by_text = dict(zip(endings, self.scores.tolist()))
         self._steps = pd.Index([numbers[ending[1:]] * _CHARACTERS + ord(ending[0]) for ending in endings[1:]], "int64")
 
     def extended(self, endings: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """The numbers of the endings with one more character in front; 0 where no piece ends like that."""
         return self._steps.get_indexer(endings * _CHARACTERS + characters) + 1
 
+    def count_alone(self, pre_token: str) -> int:
+        """The tokens in one pre-token's best segmentation, by the recurrence of the trie in a plain loop."""
+        recent = deque([(0.0, 0)], maxlen=self._longest + 1)
+        for end, character in enumerate(pre_token, start=1):
+            forward, count = recent[0]
+            best = forward + self.unknown_score, count + (len(character.encode()) if self.byte_fallback else 1)
+            for length, (forward, count) in enumerate(recent, start=1):
+                if (score := self._by_text.get(pre_token[end - length : end])) is None:
+                    break
+                if forward + score >= best[0]:
+                    best = forward + score, count + 1
+            recent.appendleft(best)
+        return recent[0][1]
+
+
+def pre_token_counts(pre_tokens: list[str], pieces: PieceEndings) -> np.ndarray:
+    """The tokens in each pre-token. A very long one shares next to nothing, and stays out of the trie."""
+    long_ones = {place: text for place, text in enumerate(pre_tokens) if len(text) > _DEEPEST_TRIE}
+    if long_ones:
+        pre_tokens = [" " if place in long_ones else text for place, text in enumerate(pre_tokens)]
+    counts = PrefixTrie(pre_tokens).terminal_counts(pieces)
+    counts[list(long_ones)] = [pieces.count_alone(text) for text in long_ones.values()]
+    return counts
+
 
 class PrefixTrie:
     """Pre-tokens by their characters, as arrays. Node 0 is the root, and nodes are numbered level by level."""
@@ -151,7 +180,7 @@ def count_tokens(
             pieces = pieces or PieceEndings(UnigramModel(*shared.value))
             texts = pc.replace_substring(batch["text"], SPACE_MARK, " ")
             pre_tokens, sequence, bounds = distinct_chunks(texts, _space_run_starts)
-            tokens = PrefixTrie(pre_tokens).terminal_counts(pieces)
+            tokens = pre_token_counts(pre_tokens, pieces)
             yield pa.record_batch(
                 [batch["doc_id"], sums_between(tokens[sequence], bounds), np.diff(bounds), batch["n_bytes"]],
                 names=["doc_id", "n_tokens", "n_pre_tokens", "n_bytes"],
