@@ -1,4 +1,4 @@
-"""Window fingerprints, the Hamming index and the verification, each against brute force."""
+"""Benchmark matches and their similarities against brute force."""
 
 import math
 import random
@@ -6,19 +6,10 @@ import re
 from collections import Counter
 
 import pytest
-import xxhash
 
 from tests.llm.support import by_id, corpus, prose, table, words
 from tests.support import read_rows, records
-from tickloom.llm.decontamination import (
-    WINDOW_STEPS,
-    MatchRules,
-    benchmark_matches,
-    drop_contaminated,
-    flag_contaminated,
-    hamming_join,
-    window_fingerprints,
-)
+from tickloom.llm.decontamination import MatchRules, benchmark_matches, drop_contaminated, flag_contaminated
 from tickloom.llm.queries import contamination_report
 
 ITEMS = "item_id long, text string"
@@ -50,39 +41,6 @@ def matched(spark, items: list[str], docs: list[str], rules: MatchRules = MatchR
     return {(row["doc_id"], row["item_id"]): row for row in records(matches)}
 
 
-def test_window_fingerprints_are_the_majority_of_the_word_hashes(spark):
-    text = words(random.Random(1), 75)
-
-    def simhash(window: list[str]) -> int:
-        hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in window]
-        for place in (place for place in range(1, len(window)) if len(window[place].encode()) <= 3):
-            hashes[place] = xxhash.xxh64_intdigest(window[place - 1].encode(), hashes[place])
-        return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(window))
-
-    expected = {
-        (start, size): simhash(text[start : start + size])
-        for size, step in WINDOW_STEPS.items()
-        for start in range(0, len(text) - size + 1, step)
-    }
-    windows = window_fingerprints(table(spark, "words array<string>", [(text,), ([],)]), WINDOW_STEPS)
-    assert {(row["start"], row["size"]): row["fingerprint"] % 2**64 for row in records(windows)} == expected
-
-
-@pytest.mark.parametrize("radius, blocks", [(7, 4), (3, 4), (8, 3), (9, 5)])
-def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius, blocks):
-    draw = random.Random(radius)
-    known = [draw.getrandbits(64) - 2**63 for _ in range(20)]
-    masks = [sum(draw.sample([*(1 << bit for bit in range(63)), -(2**63)], n % 12)) for n in range(600)]
-    probes = {draw.choice(known) ^ mask for mask in masks}
-    schema = "size long, fingerprint long"
-    windows = table(spark, schema, ((size, value) for value in probes for size in (11, 15)))
-    index = table(spark, schema, ((11, value) for value in known))
-    found = records(hamming_join(windows, index, MatchRules(radius=radius, blocks=blocks)))
-    assert {(row["size"], row["fingerprint"], row["known_fingerprint"]) for row in found} == {
-        (11, probe, value) for probe in probes for value in known if ((probe ^ value) % 2**64).bit_count() <= radius
-    }
-
-
 def test_sample_documents(spark, sample_dir):
     items = [set(shingles(row["text"])) for row in read_rows(sample_dir, "benchmark")]
     texts = {row["doc_id"]: set(shingles(row["text"])) for row in read_rows(sample_dir, "documents")}

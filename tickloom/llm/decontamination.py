@@ -1,38 +1,32 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-1. The word shingle at every place of every document is looked up in a broadcast index of the items' shingles.
+1. The word shingle at every place of every document is looked up in a Bloom filter of the items' shingles.
 2. A document is paired with an item if it holds one of the item's anchors: its rarest shingles, so many
    that the others together weigh too little for a copy. No copy is missed, and a template that many
    items share doesn't pair a document with them all.
 3. Each pair is compared exactly, by the weighted shingles of the item that the whole document holds.
 
-Shingles are made and discarded inside the scan of the documents. Only those that an item has are shuffled.
-
-:func:`window_fingerprints` and :func:`hamming_join` find windows with similar words by SimHash. Matching doesn't
-rely on them, since a few edits can move a copy's fingerprints beyond any useful radius.
+The documents are scanned once, however large the benchmark is. Shingles are made and discarded inside
+that scan, and only those that pass the filter are shuffled.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.columns import settled
 from tickloom.llm.corpus import id_and_text, one_per_id, without_ids
-from tickloom.llm.simhash import BITS, flip_masks, long_array
-from tickloom.operators.frames import empty_frame, union_all
+from tickloom.operators.bloom import probably_among
+from tickloom.operators.frames import empty_frame
 from tickloom.operators.skew import Lookup, salted_join
 from tickloom.sources.scratch import materialize
 
-# Window sizes in words, with the step between a document's windows. Odd sizes leave no bit tied.
-WINDOW_STEPS = {1: 1, 3: 1, 5: 1, 7: 1, 11: 2, 15: 2, 23: 2, 31: 4, 47: 4, 63: 4}
-_SHORT_WORD_BYTES = 3
+# Documents have far more shingles than items do, so a filter with room to spare saves much shuffling.
+_FILTER_SLACK = 2
 _NOWHERE = 2**62
 _MATCH_SCHEMA = "doc_id long, item_id long, similarity double, first_word int"
 
@@ -43,28 +37,17 @@ class MatchRules:
 
     ``similarity`` is the least share of the item's shingle weight that a document must hold. A
     shingle of ``shingle_words`` words weighs its count in the item times its inverse frequency among
-    the items, so a template that many items share proves little. No more than about ``index_rows`` index
-    entries of 100 bytes are broadcast at once; a larger benchmark takes several scans of the documents.
-
-    ``radius`` and ``blocks`` apply only to :func:`hamming_join`.
+    the items, so a template that many items share proves little. The filter has room for at most
+    ``index_rows`` shingles, at three bytes each. Beyond that it lets more through, which changes no result.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
-    radius: int = 7
-    blocks: int = 4
-    index_rows: int = 1_000_000
+    index_rows: int = 10_000_000
 
     def __post_init__(self) -> None:
-        if not (0 < self.similarity <= 1 and 2 <= self.blocks <= BITS):
-            raise ValueError("The similarity must lie in (0, 1], and there must be 2 to 64 blocks.")
-        if self.radius < 0 or min(self.shingle_words, self.index_rows) < 1:
-            raise ValueError("The radius can't be negative, and shingle_words and index_rows must be positive.")
-
-    @property
-    def block_bits(self) -> list[range]:
-        """The fingerprint bits of each block."""
-        return [range(*ends) for ends in pairwise(BITS * block // self.blocks for block in range(self.blocks + 1))]
+        if not 0 < self.similarity <= 1 or min(self.shingle_words, self.index_rows) < 1:
+            raise ValueError("The similarity must lie in (0, 1], and shingle_words and index_rows must be positive.")
 
 
 def benchmark_matches(
@@ -126,59 +109,6 @@ def drop_contaminated(
     return without_ids(docs, id_col, matches.select("doc_id").distinct())
 
 
-def window_fingerprints(texts: DataFrame, steps: dict[int, int]) -> DataFrame:
-    """A row per window of the array ``words``, adding its ``start``, ``size`` and ``fingerprint``.
-
-    ``steps`` maps each window size to the distance between starts, a multiple of the least one.
-    Every word is a feature. A short one is hashed together with the word before it in the window, since
-    a few articles would otherwise outvote the rest and make unrelated windows look alike.
-
-    Bit counts are kept in bit planes, 64 counters to a long, and a longer window adds to the counts
-    of the shorter one with the same start.
-    """
-
-    def feature(word: Column, place: Column) -> Column:
-        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get("words", place - 1)))
-
-    sizes = sorted(steps)
-    hashed = texts.withColumn("hashes", F.transform("words", feature))
-    last_start = F.greatest(F.size("hashes") - sizes[0], F.lit(0))
-    rows = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(min(steps.values())))))
-    carried, planes = rows.columns, []
-    rungs = sorted({*sizes, *(size for size in WINDOW_STEPS if 15 <= size < sizes[-1])})
-    for counted, size in pairwise([0, *rungs]):
-        terms, planes = _add_words(planes, range(counted, size))
-        # Each generator begins a new generated method, which keeps them small enough for the JIT compiler.
-        majority = settled(F.expr(_at_least(planes, size // 2 + 1))).alias(f"majority_{size}")
-        rows = rows.selectExpr("*", *terms).select(*carried, *planes, majority)
-        carried = [*carried, f"majority_{size}"]
-    rows = rows.select(
-        *texts.columns,
-        "start",
-        F.posexplode(F.array(*(f"majority_{size}" for size in sizes))).alias("rung", "fingerprint"),
-    )
-    size, step = (long_array(values)[F.col("rung")] for values in (sizes, [steps[size] for size in sizes]))
-    fits = (F.col("start") % step == 0) & (F.col("start") + size <= F.size("words"))
-    return rows.where(fits).select(*texts.columns, "start", size.alias("size"), "fingerprint")
-
-
-def hamming_join(windows: DataFrame, known: DataFrame, rules: MatchRules) -> DataFrame:
-    """Pair rows of equal ``size`` whose ``fingerprint`` is within the radius, once per block that finds them.
-
-    The index of ``known`` is broadcast, so the caller must have bounded it.
-    """
-    flips = F.array(*(long_array(_block_flips(bits, rules)) for bits in rules.block_bits))
-    index = (
-        known.select("*", F.posexplode(_block_keys(rules)).alias("block", "exact"))
-        .withColumn("flips", F.explode(flips[F.col("block")]))
-        .withColumn("key", F.col("exact").bitwiseXOR(F.col("flips")))
-        .withColumnRenamed("fingerprint", "known_fingerprint")
-        .drop("size", "block", "exact", "flips")
-    )
-    hits = windows.withColumn("key", F.explode(_block_keys(rules))).join(F.broadcast(index), "key")
-    return hits.where(F.expr("bit_count(fingerprint ^ known_fingerprint)") <= rules.radius).drop("key")
-
-
 def _matches(docs: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
     items = materialize(_distinct_items(items))
     width = F.least(F.lit(rules.shingle_words), "length")
@@ -186,12 +116,9 @@ def _matches(docs: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
     if not tally:
         return empty_frame(docs.sparkSession, StructType.fromDDL(_MATCH_SCHEMA))
     widths, item_counts, shingle_counts = zip(*tally)
-    scans = -(-sum(shingle_counts) // rules.index_rows)
 
     weights = _shingle_weights(items, sum(item_counts), rules)
-    known = weights.select("shingle").distinct()
-    scan = F.pmod(F.xxhash64("shingle"), F.lit(scans))
-    hits = union_all(*(_shingle_hits(docs, known.where(scan == number), widths) for number in range(scans)))
+    hits = _shingle_hits(docs, weights, widths, min(_FILTER_SLACK * sum(shingle_counts), rules.index_rows))
     held = materialize(hits.groupBy("doc_id", "shingle").agg(F.sort_array(F.collect_list("place")).alias("places")))
     return _located(_verified(_candidates(held, weights, rules), held, weights, rules))
 
@@ -215,69 +142,19 @@ def _distinct_items(items: DataFrame) -> DataFrame:
     )
 
 
-def _add_words(planes: Sequence[str], places: range) -> tuple[list[str], list[str]]:
-    """Carry-save adders that count the hashes at ``places`` into the bit planes: their terms, and the new planes."""
-    terms: list[str] = []
-
-    def term(expression: str) -> str:
-        name = f"term_{places.stop}_{len(terms)}"
-        terms.append(f"{expression} AS {name}")
-        return name
-
-    summed: list[str] = []
-    first_word = "xxhash64(get(words, start))"
-    carries = [term(f"coalesce(get(hashes, start + {place}), 0L)" if place else first_word) for place in places]
-    while waiting := deque([*planes[len(summed) : len(summed) + 1], *carries]):
-        carries = []
-        while len(waiting) > 1:
-            one, two = waiting.popleft(), waiting.popleft()
-            three = waiting.popleft() if waiting else "0L"
-            waiting.append(term(f"{one} ^ {two} ^ {three}"))
-            carries.append(term(f"({one} & {two}) | ({three} & ({one} | {two}))"))
-        summed.append(waiting[0])
-    return terms, summed[: places.stop.bit_length()]
-
-
-def _at_least(planes: Sequence[str], count: int) -> str:
-    """The long whose bits are set where the counter in the planes has reached ``count``."""
-    reached = "-1L"
-    for place, plane in enumerate(planes):
-        reached = f"({plane} {'&' if count >> place & 1 else '|'} {reached})"
-    return reached
-
-
-def _block_flips(bits: range, rules: MatchRules) -> list[int]:
-    return flip_masks(range(len(bits)), rules.radius // rules.blocks)
-
-
-def _block_keys(rules: MatchRules) -> Column:
-    """One long per block: its bits, below the window size and the block's number."""
-    widest = max(map(len, rules.block_bits))
-    return F.array(
-        *(
-            F.shiftrightunsigned("fingerprint", bits.start)
-            .bitwiseAND((1 << len(bits)) - 1)
-            .bitwiseOR(F.shiftleft(F.col("size").cast("long") * rules.blocks + block, widest))
-            for block, bits in enumerate(rules.block_bits)
-        )
-    )
-
-
-def _shingle_hits(docs: DataFrame, known: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Every ``place`` at which a document has a ``shingle`` of ``known``, which is broadcast."""
-    index = known.withColumn("key", F.xxhash64(F.split("shingle", " ")))
+def _shingle_hits(docs: DataFrame, known: DataFrame, widths: Sequence[int], capacity: int) -> DataFrame:
+    """Every ``place`` at which a document has a ``shingle`` of ``known``, and a few that later joins will discard."""
     run = F.slice("words", F.col("place") + 1, F.col("width"))
-    return (
+    places = (
         docs.select("doc_id", _words(F.col("text")).alias("words"))
         .withColumn("width", F.explode(F.lit(sorted(widths))))
         .where(F.size("words") >= F.col("width"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))))
         .withColumn("key", F.xxhash64(run))
-        .join(F.broadcast(index), "key")
-        # Unlike an equality, this doesn't become a join key, so the words are joined only where the hashes agree.
-        .where(F.array_contains(F.array("shingle"), F.array_join(run, " ")))
-        .select("doc_id", "shingle", "place")
     )
+    keys = known.select(F.xxhash64(F.split("shingle", " ")).alias("key"))
+    hits = probably_among(places, "key", keys, capacity)
+    return hits.select("doc_id", F.array_join(run, " ").alias("shingle"), "place")
 
 
 def _shingle_weights(items: DataFrame, item_count: int, rules: MatchRules) -> DataFrame:
