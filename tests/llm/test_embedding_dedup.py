@@ -1,12 +1,14 @@
 """The pivot index against all cosines."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.llm.support import smallest_reachable, table, with_clashes
 from tests.support import read_rows, records
+from tickloom.llm import embedding_dedup
 from tickloom.llm.embedding_dedup import PivotIndex, embedding_duplicates
 from tickloom.llm.queries import near_duplicate_embeddings
 
@@ -40,6 +42,32 @@ def test_sample_embeddings(spark, sample_dir):
     assert records(near_duplicate_embeddings(spark, sample_dir), "vec_id") == by_brute_force(vectors, labels)
 
 
+def test_sample_embeddings_with_planted_near_copies(spark, sample_dir, tmp_path):
+    rows = read_rows(sample_dir, "embeddings")
+    vectors, labels = (np.array([row[name] for row in rows]) for name in ("embedding", "label"))
+    vectors = np.vstack([vectors, at_cosine(unit(vectors[:200]), 0.97, np.random.default_rng(1))])
+    labels = np.append(labels, labels[:200] + np.arange(200) // 150)
+    planted = table(spark, SCHEMA, zip(range(len(labels)), vectors.tolist(), labels.tolist()))
+    planted.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = records(near_duplicate_embeddings(spark, str(tmp_path)), "vec_id")
+    assert found == by_brute_force(vectors, labels) and sum(row["n_links"] for row in found) == 300
+
+
+def test_vectors_that_share_a_direction_are_not_all_compared(spark):
+    def tile_rows(count: int) -> int:
+        # Unrelated vectors have a cosine of 0.8, and the planted pairs one just above the threshold.
+        draw = np.random.default_rng(count)
+        own = unit(draw.normal(size=(count - 1000, 63)))
+        own = np.vstack([own, at_cosine(own[:1000], 0.651, draw)])
+        vectors = np.hstack([np.full((count, 1), math.sqrt(0.8)), math.sqrt(0.2) * own])
+        with mock.patch.object(embedding_dedup, "_tiled", wraps=embedding_dedup._tiled) as tiled:
+            found = by_index(spark, vectors, np.zeros(count, int))
+        assert sum(row["n_links"] > 0 for row in found[:1000]) >= 950
+        return embedding_dedup._tiled(*tiled.call_args.args).count()
+
+    assert tile_rows(16_000) < 2.5 * tile_rows(8000)
+
+
 @pytest.mark.parametrize("width", [64, 256])
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark, width):
     draw = np.random.default_rng(width)

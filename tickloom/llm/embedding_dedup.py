@@ -11,12 +11,16 @@ returns only each vector's number of links and as few links as connect the same
 
 Vectors within half the threshold's angle of one pivot, its *ball*, all link with each other by the
 triangle inequality. They are counted instead of compared, so a flood of near copies takes linear time.
+
+Many models put even unrelated vectors close together. Those are told apart by their directions from the
+common centre, where linked vectors lie further apart too. The index then takes more pivots, and as
+much longer signatures as it needs to find pairs that are planted in the sample.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, pairwise
 from math import isqrt, sqrt
 from typing import NamedTuple
@@ -40,6 +44,10 @@ _LIST = ["space", "pivots"]
 _TILE = [*_LIST, "row_block", "column_block"]
 _VECTORS_AT_ONCE = 256
 _NO_BALL = -1
+_FEW_PIVOTS = 512
+_CROWDED_VECTORS_PER_PIVOT = 16
+_PLANTED_PAIRS = 500
+_PLANTED_RECALL = 0.98
 
 
 @dataclass(frozen=True)
@@ -49,7 +57,8 @@ class PivotIndex:
     A vector's signature is its ``signature`` nearest pivots, and it is listed under the first ``listed``.
     Two vectors are candidates if they share ``shared_listed`` of those and ``shared_signature`` of the
     whole signature. Pivots are fitted on a sample: the distinct vectors with the lowest hashes, four times
-    the square root of their number but no more than ``max_pivots`` or ``max_pivot_bytes``.
+    the square root of their number, or a sixteenth if they are crowded, but no more than ``max_pivots`` or
+    ``max_pivot_bytes``. Equally near pivots come in an order that only the vector and the pivots decide.
     ``tile_rows`` is about the most vectors on each side of a tile; it doesn't change the result.
     """
 
@@ -117,10 +126,11 @@ def embedding_duplicates(
 def _search(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """Per tile or ball and linked ``node``: the vectors that it ``links`` with there, and the smallest it reaches."""
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    pivots = _choose_pivots(distinct, count, width, threshold, index)
-    listed = min(index.listed, len(pivots))
+    pivots, index = _fit_index(distinct, count, width, threshold, index)
+    known = len(pivots.points)
+    listed = min(index.listed, known)
     # Candidates share two listed pivots, so where lists would be long they can be kept per pair of pivots.
-    pairs_pay = count * listed > len(pivots) * index.tile_rows and len(pivots) > listed**2 / 2
+    pairs_pay = count * PivotIndex.listed**2 > known * index.tile_rows * listed and known > listed**2 / 2
     depth = min(2 if pairs_pay else 1, index.shared_listed, listed)
 
     keys = (f"shiftleft(bigint(own[{some[0]}]), 32) | own[{some[-1]}]" for some in combinations(range(listed), depth))
@@ -158,39 +168,97 @@ def _normalized(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
 
 
-def _choose_pivots(distinct: DataFrame, count: int, width: int, threshold: float, index: PivotIndex) -> np.ndarray:
-    """Sampled vectors, without those within twice the threshold's angle of an earlier one.
+class _Pivots:
+    """Unit vectors as reference ``points``. Nearness to them is the cosine as seen from ``centre``."""
+
+    def __init__(self, points: np.ndarray, centre: np.ndarray | None = None) -> None:
+        self.points = points
+        self.centre = np.zeros(points.shape[1]) if centre is None else centre
+        self.directions = points if centre is None else _normalized(points - centre)
+
+    def signatures(self, vectors: np.ndarray, length: int) -> np.ndarray:
+        """The numbers of each unit vector's nearest pivots, the nearest first."""
+        distances = (self.centre - vectors) @ self.directions.T
+        nearest = np.argpartition(distances, min(length, len(self.points)) - 1, axis=1)[:, :length]
+        order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
+        return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+
 
-    Linked vectors would see closer pivots in unrelated orders, and miss each other where vectors lie dense.
+def _fit_index(
+    distinct: DataFrame, count: int, width: int, threshold: float, index: PivotIndex
+) -> tuple[_Pivots, PivotIndex]:
+    """Sampled vectors as pivots, and the shape of the index that suits them.
+
+    Pivots within twice the threshold's angle of an earlier one are left out, since linked vectors would see
+    them in unrelated orders. If that leaves few, the vectors are crowded, and the index is widened instead.
+    """
+
+    def sample(size: int) -> np.ndarray:
+        size = max(min(size, index.max_pivots, index.max_pivot_bytes // (8 * width)), 1)
+        vectors = distinct.orderBy(F.xxhash64("node")).limit(size).select("vector").toArrow()["vector"]
+        return _unit_rows(vectors.combine_chunks(), width) if len(vectors) else np.ones((1, width))
+
+    points = sample(4 * isqrt(count))
+    closeness = _closeness_to_earlier(points)
+    sparse = _Pivots(points[closeness < 2 * threshold**2 - 1])
+    if 2 * len(sparse.points) >= (closeness < threshold).sum():
+        return sparse, index
+    points = sample(count // _CROWDED_VECTORS_PER_PIVOT + _PLANTED_PAIRS)
+    points = points[_closeness_to_earlier(points) < threshold]
+    probes, points = np.split(points, [min(_PLANTED_PAIRS, len(points) // 2)])
+    crowded = _Pivots(points, points.mean(axis=0))
+    widened = _widened(index, crowded, probes, threshold)
+    return (crowded, widened) if widened else (sparse, index)
+
+
+def _closeness_to_earlier(points: np.ndarray) -> np.ndarray:
+    """Each point's greatest cosine with one before it."""
+    places, closeness = np.arange(len(points)), []
+    for some in np.split(places, places[_VECTORS_AT_ONCE::_VECTORS_AT_ONCE]):
+        closeness.append((points[some] @ points.T).max(axis=1, where=places < some[:, None], initial=-np.inf))
+    return np.concatenate(closeness)
+
+
+def _widened(index: PivotIndex, pivots: _Pivots, probes: np.ndarray, threshold: float) -> PivotIndex | None:
+    """The narrowest shape that pairs nearly every probe with a neighbour at the threshold.
+
+    The neighbour is the probe turned about the centre, towards another vector. None if the lists
+    would hold as many pairs as there are; it is then cheaper to compare the crowd tile by tile.
     """
-    too_close = 2 * threshold**2 - 1
-    wanted = max(min(4 * isqrt(count), index.max_pivots, index.max_pivot_bytes // (8 * width)), 1)
-    sample = distinct.orderBy(F.xxhash64("node")).limit(wanted).select("vector").toArrow()["vector"]
-    if not len(sample):
-        return np.ones((1, width))
-    sample = _unit_rows(sample.combine_chunks(), width)
-    repeats = [
-        np.tril(sample[start : start + _VECTORS_AT_ONCE] @ sample.T >= too_close, start - 1).any(axis=1)
-        for start in range(0, len(sample), _VECTORS_AT_ONCE)
-    ]
-    return sample[~np.concatenate(repeats)]
-
-
-def _with_signatures(distinct: DataFrame, pivots: np.ndarray, length: int, threshold: float) -> DataFrame:
+    radius = np.linalg.norm(probes - pivots.centre, axis=1, keepdims=True)
+    outwards = _normalized(probes - pivots.centre)
+    towards = np.roll(outwards, 1, axis=0)
+    sideways = _normalized(towards - outwards * np.vecdot(towards, outwards)[:, None])
+    cosine = np.maximum(1 - (1 - threshold) / np.maximum(radius**2, 1e-12), -1)
+    neighbours = pivots.centre + radius * (cosine * outwards + np.sqrt(1 - cosine**2) * sideways)
+
+    widths = range(index.listed, isqrt(len(pivots.points)) + 1)
+    shapes = [replace(index, listed=listed, signature=listed * index.signature // index.listed) for listed in widths]
+    longest = shapes[-1].signature if shapes else 1
+    agree = pivots.signatures(probes, longest)[:, :, None] == pivots.signatures(neighbours, longest)[:, None, :]
+
+    def recall(shape: PivotIndex) -> float:
+        listed, described = (agree[:, :first, :first].sum(axis=(1, 2)) for first in (shape.listed, shape.signature))
+        return np.mean((listed >= shape.shared_listed) & (described >= shape.shared_signature))
+
+    return next((shape for shape in shapes if recall(shape) >= _PLANTED_RECALL), None)
+
+
+def _with_signatures(distinct: DataFrame, pivots: _Pivots, length: int, threshold: float) -> DataFrame:
     """Add each vector's ``signature``, and as its ``ball`` the nearest pivot if that is near enough."""
     ball_cosine = sqrt((1 + threshold) / 2) + 1e-9
-    shared = distinct.sparkSession.sparkContext.broadcast(pivots)
-    length, width = min(length, len(pivots)), pivots.shape[1]
+    shared, width = distinct.sparkSession.sparkContext.broadcast((pivots.points, pivots.centre)), len(pivots.centre)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        points, centre = shared.value
+        known = _Pivots(points, centre if centre.any() else None)
         for batch in batches:
             for start in range(0, len(batch), _VECTORS_AT_ONCE):
                 some = batch.slice(start, _VECTORS_AT_ONCE)
-                distances = -_unit_rows(some["vector"], width) @ shared.value.T
-                nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
-                order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-                signatures = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-                balls = np.where(-distances.min(axis=1) >= ball_cosine, signatures[:, 0], _NO_BALL)
+                vectors = _unit_rows(some["vector"], width)
+                signatures = known.signatures(vectors, length)
+                nearest = signatures[:, 0]
+                balls = np.where(np.vecdot(vectors, points[nearest]) >= ball_cosine, nearest, _NO_BALL)
                 some = some.append_column("signature", pa.array(list(signatures), pa.list_(pa.int32())))
                 yield some.append_column("ball", pa.array(balls, pa.int32()))
 
@@ -267,25 +335,41 @@ def _candidates(rows: np.ndarray, columns: np.ndarray, last_pivot: int, index: P
     """The pairs of signatures that share enough pivots, and whose lowest shared listed pivots name this list."""
     common = np.intersect1d(rows, columns)
 
-    def ranks(signatures: np.ndarray) -> np.ndarray:
-        """For each vector and common pivot, its place in the signature, or one beyond the end."""
+    def entries(signatures: np.ndarray) -> np.ndarray:
+        """The vector, the number among the common pivots and the place in the signature of each use of one."""
         spots = np.searchsorted(common, signatures).clip(max=len(common) - 1)
         vector, place = np.nonzero(common[spots] == signatures)
-        found = np.full((len(signatures), len(common)), index.signature, np.int16)
-        found[vector, spots[vector, place]] = place
-        return found
+        return np.stack([vector, spots[vector, place], place])
 
-    def shared(first: int, pivots: slice = slice(None)) -> np.ndarray:
-        return (left[:, pivots] < first).astype(np.float32) @ (right[:, pivots] < first).astype(np.float32).T
+    def shared(first: int, pivots: int = len(common)) -> np.ndarray:
+        sides = (side[:2, (side[1] < pivots) & (side[2] < first)] for side in (left, right))
+        return _shared_counts(*sides, (len(rows), len(columns)), pivots)
 
-    left, right, length = ranks(rows), ranks(columns), rows.shape[1]
+    left, right, length = entries(rows), entries(columns), rows.shape[1]
     return (
-        (shared(index.listed, slice(np.searchsorted(common, last_pivot, side="right"))) == depth)
+        (shared(index.listed, np.searchsorted(common, last_pivot, side="right")) == depth)
         & (shared(index.listed) >= min(index.shared_listed, length))
         & (shared(index.signature) >= min(index.shared_signature, length))
     )
 
 
+def _shared_counts(left: np.ndarray, right: np.ndarray, shape: tuple[int, int], pivots: int) -> np.ndarray:
+    """How many pivots each two vectors share, given each side's pairs of a vector and a pivot.
+
+    With few pivots that is a matrix product. With many, each is rare, and it is cheaper to walk their lists.
+    """
+    (row, row_pivot), (column, column_pivot) = left, right
+    if pivots <= _FEW_PIVOTS:
+        row_has, column_has = (np.zeros((size, pivots), np.float32) for size in shape)
+        row_has[row, row_pivot] = column_has[column, column_pivot] = 1
+        return row_has @ column_has.T
+    lengths = np.bincount(column_pivot, minlength=pivots)
+    partners = lengths[row_pivot]
+    spots = np.arange(partners.sum()) + np.repeat(np.cumsum(lengths)[row_pivot] - np.cumsum(partners), partners)
+    pairs = np.repeat(row * shape[1], partners) + column[np.argsort(column_pivot)][spots]
+    return np.bincount(pairs, minlength=shape[0] * shape[1]).reshape(shape)
+
+
 def _verified(rows: _Block, columns: _Block, candidates: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
     """The nodes that candidates link, their numbers of links and their roots, if there are any."""
     wanted_rows, wanted_columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
