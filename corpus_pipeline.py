@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.llm.corpus import read_table, read_texts
 from tickloom.llm.decontamination import drop_contaminated
 from tickloom.llm.line_dedup import drop_repeated_lines
+from tickloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tickloom.llm.queries import (
     BOILERPLATE,
     MAX_BIT_DISTANCE,
+    SEQUENCE_TOKENS,
     SHINGLE_WORDS,
     TOXIC_SCORE,
     packed_layout,
@@ -69,3 +71,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Apply the stages and keep what a trainer needs: the new tables ``documents``, cleaned, and ``sequences``."""
+    docs = read_texts(spark, sf_dir)
+    *earlier, last_filter, _ = (stage for _, stage in STAGES)
+    for stage in earlier:
+        docs = materialize(stage(spark, docs, sf_dir))
+    last_filter(spark, docs, sf_dir).write.parquet(f"{output_dir}/documents.parquet")
+    pieces = pack_pieces(cut_pieces(read_texts(spark, output_dir), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    assemble_sequences(pieces, SEQUENCE_TOKENS).write.parquet(f"{output_dir}/sequences.parquet")

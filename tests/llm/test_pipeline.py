@@ -1,13 +1,17 @@
 """The stages in a row, on a made-up corpus in which every stage has something to catch."""
 
 import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import by_id, prose, table, with_clashes
 from tests.support import assert_same_rows, records
 from tickloom.llm.corpus import read_table
+from tickloom.llm.token_ids import tokenizer_file
 from tickloom.sources.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -55,6 +59,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
     assert_same_rows(pieces, corpus_pipeline.STAGES[-1][1](spark, docs, corpus_dir))
 
 
+def test_written_sequences_decode_to_the_cleaned_documents(spark, corpus_dir, tmp_path):
+    corpus_pipeline.write_training_set(spark, corpus_dir, str(tmp_path))
+    parts, tokenizer = defaultdict(dict), Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    for sequence in records(read_table(spark, str(tmp_path), "sequences")):
+        ids = np.frombuffer(sequence["ids"], "<u4")
+        for piece in sequence["pieces"]:
+            parts[piece["doc_id"]][piece["start"]] = ids[piece["offset"] :][: piece["length"]]
+    joined = {doc_id: np.concatenate([found[start] for start in sorted(found)]) for doc_id, found in parts.items()}
+    cleaned = {row["doc_id"]: row["text"] or "" for row in records(read_table(spark, str(tmp_path), "documents"))}
+    assert {doc_id: tokenizer.decode(ids[:-1].tolist()) for doc_id, ids in joined.items()} == cleaned
+    assert len(cleaned) == 82
+
+
 def test_empty_tables(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))
     assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
