@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
-import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
