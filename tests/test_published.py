@@ -115,3 +115,13 @@ def test_a_running_count_and_a_tally_equal_a_recount_without_making_one(table, r
         assert table.count() == 5
         table.replace(first.limit(1))
         assert table.count() == 1
+
+
+def test_a_new_hour_is_added_and_a_refetch_rewrites_only_that_hour(table, rows):
+    table = replace(table, merges_by_hour=True, counted=True)
+    table.replace(rows(tick(1, "A", 0, 1.0), tick(2, "A", 1, 2.0), tick(3, "A", None, 3.0)))
+    [morning] = table.folders({str(at(0).date())})
+    table.upsert(rows(tick(4, "A", 2, 4.0), tick(5, "B", 2.5, 5.0)), merge_market_rows)
+    table.upsert(rows(tick(6, "A", 2, 6.0), tick(7, "A", None, 7.0)), merge_market_rows)
+    assert morning in table.folders() and len(table.folders()) == 3 and table.count() == 5
+    assert column(table.read(), "price_usd", "ts_utc") == [1.0, 2.0, 6.0, 5.0, 7.0]

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import utc_date
+from tickloom.functions.times import hour_no, utc_date
 from tickloom.operators.frames import conform, empty_frame
 from tickloom.operators.tally import Tally
-from tickloom.sources.files import Location, parquet_options
+from tickloom.sources.files import Location, parquet_options, plain_path
 
 MAX_FOLDERS_PER_PART = 48
 
@@ -44,7 +44,8 @@ class Table:
     ``split_by`` names the time column that divides it into days, and ``bucket_by`` the key whose hash
     divides it, or each day, into ``buckets``; that number is fixed by the first write. ``order`` sorts each
     file. The ``hidden`` columns are stored for the writers' sake and left out of what readers get.
-    A ``counted`` table keeps a running count of its rows.
+    A ``counted`` table keeps a running count of its rows. In one that ``merges_by_hour``, no upsert changes
+    the rows of another hour than its own.
 
     A write that is given a ``tally`` of named conditions returns how many ``rows`` it wrote and how many met each.
     """
@@ -58,6 +59,7 @@ class Table:
     order: Sequence[str] = ()
     hidden: StructType = field(default_factory=StructType)
     counted: bool = False
+    merges_by_hour: bool = False
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -151,14 +153,24 @@ class Table:
     ) -> None:
         """Rewrite the parts that ``rows`` fall into as ``merge(stored, rows)``.
 
-        A table that doesn't exist yet starts from ``seed``, or from nothing.
+        A table that doesn't exist yet starts from ``seed``, or from nothing. Where merges go by hour, only
+        the folders that hold the same hours are rewritten, so rows of a new hour are simply added.
         """
         if not self.exists():
             self.replace(merge(self.stored() if seed is None else seed, rows), mark=mark)
             return
         parts = self.parts_of(rows)
+        if self.merges_by_hour and self.folders(parts):
+            parts = self._folders_sharing_hours(rows, parts)
         self.replace(merge(self.stored(parts), rows), parts, mark)
 
+    def _folders_sharing_hours(self, rows: DataFrame, parts: Collection[str]) -> set[str]:
+        hour = F.struct(hour_no(self.split_by).alias("number")).alias("hour")
+        folder = F.regexp_extract(plain_path("file_path"), r"([^/]+/[^/]+)/[^/]+\z", 1)
+        stored = self.read(parts).select(hour, "_metadata.file_path").distinct()
+        shared = stored.join(rows.select(hour).distinct(), "hour", "left_semi")
+        return {name for (name,) in shared.select(folder).distinct().collect()}
+
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -237,4 +249,5 @@ def _part_of(folder: str) -> str:
 
 
 def _is_among(folder: str, parts: Collection[str] | None) -> bool:
-    return parts is None or _part_of(folder) in parts or _part_of(folder).partition("_")[0] in parts
+    """Whether a folder is named by itself, by its part or by its date."""
+    return parts is None or any(name in parts for name in (folder, _part_of(folder), _part_of(folder).split("_")[0]))

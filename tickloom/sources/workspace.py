@@ -51,7 +51,7 @@ class Workspace:
     def history(self, name: str, schema: StructType, **layout) -> Table:
         """A table that grows with time: one folder per day and asset bucket, each file ordered by asset and time."""
         by_day = {"split_by": "ts_utc", "bucket_by": "crypto", "buckets": day_buckets(self.spark)}
-        return self.table(name, schema, **by_day | {"order": BY_ASSET_AND_TIME} | layout)
+        return self.table(name, schema, **by_day | {"order": BY_ASSET_AND_TIME, "merges_by_hour": True} | layout)
 
     def payloads(self, name: str) -> Table:
         """One of the input tables of landed payloads, as the intake of files writes it."""
