@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from unittest import mock
 
 import pytest
 
@@ -18,6 +19,7 @@ from tickloom.plans.news.ingest import ingest_feeds
 from tickloom.plans.workflows.live import bootstrap
 from tickloom.schemas import record
 from tickloom.session import DAY_BUCKETS
+from tickloom.sources.published import Table
 from tickloom.sources.tables import load
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming import late_ticks, market, news, outcomes, predictions
@@ -156,6 +158,18 @@ def test_a_one_row_batch_rewrites_one_part_of_each_table(spark, tmp_path, out, w
     assert_same_rows(outcomes.record_table(workspace).read(), by_sql("stream_prediction_outcomes", str(tmp_path)))
 
 
+def test_a_batch_reads_only_the_days_near_it_however_long_the_history_is(spark, tmp_path, out, workspace):
+    land(tmp_path, "market_ticks", [tick(hour, "A", hour, 10.0 + hour % 7) for hour in range(24 * 30)])
+    ticks = read_stream(spark, str(tmp_path), "market_ticks")
+    drain(market.start_rolling_features, ticks, out)
+    land(tmp_path, "market_ticks", [tick(9999, "A", 24 * 30, 5.0)])
+    with mock.patch.object(Table, "_load", autospec=True, side_effect=Table._load) as loads:
+        drain(market.start_rolling_features, ticks, out)
+    folders = [folder for call in loads.call_args_list for folder in call.args[0].folders(call.args[2])]
+    assert min(folder.rpartition("=")[2] for folder in folders) == str(at(24 * 28).date())
+    assert_same_rows(market.feature_table(workspace).read(), by_sql("hourly_feature_history", str(tmp_path)))
+
+
 def test_all_status_records_are_returned(workspace):
     for number in range(120):
         workspace.record_status("stage", number=number)

@@ -22,6 +22,7 @@ from tickloom.sources.scratch import computed_once
 from tickloom.sources.workspace import Workspace
 
 _ASSET_DAY = ["crypto", "day_start"]
+_NEARBY_DAYS = 2
 _INDEX_ROW = record(crypto=TEXT, ts_utc=TIME, rows=LONG)
 
 
@@ -54,6 +55,14 @@ class Scope:
         """The rows of ``table`` that the affected results depend on."""
         return self._needed.pick(table.stored(self._needed.parts(table)))
 
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """The rows on the affected asset-days."""
+        return self._affected.pick(rows)
+
+    def outdated(self, table: Table) -> DataFrame:
+        """The rows of ``table`` that :meth:`replace` would take out."""
+        return self.affected(table.read(self._affected.parts(table)))
+
     def replace(self, table: Table, recomputed: DataFrame, mark: Mark) -> None:
         """Swap the affected asset-days of ``table`` for those of ``recomputed``. Rows that aren't there any more go."""
         parts = self._affected.parts(table)
@@ -98,8 +107,26 @@ class DayIndex:
         stale = None if counted is None else changed | (self.table.parts() - self.source.parts())
         self.table.replace(counts, stale, Mark("source_version", self.source.version()))
 
+    def _entries_around(self, changes: DataFrame) -> DataFrame:
+        """The changed assets' entries near the changed days, and farther ones where those hold too few rows."""
+        changed_day = floor_day("ts_utc")
+        spans = changes.groupBy("crypto").agg(F.min(changed_day).alias("since"), F.max(changed_day).alias("until"))
+        changed, stored = _dates(self.table.parts_of(changes)), _dates(self.table.parts())
+        earlier = sorted(day for day in stored if day < min(changed, default=""))[:-_NEARBY_DAYS]
+        later = sorted(day for day in stored if day > max(changed, default=""))[_NEARBY_DAYS:]
+        nearby = having_keys(self.table.read(stored.difference(earlier, later)), spans, "crypto")
+
+        def farther(days: list[str], is_on_that_side: Column) -> list[DataFrame]:
+            margin = F.zeroifnull(F.sum(F.when(is_on_that_side, F.col("rows")))).alias("margin")
+            short = spans.join(nearby, "crypto", "left").groupBy("crypto").agg(margin)
+            short = short.where(F.col("margin") < self.before + self.after)
+            return [having_keys(self.table.read(days), short, "crypto")] if days and not short.isEmpty() else []
+
+        day = F.col("ts_utc")
+        return union_all(nearby, *farther(earlier, day < F.col("since")), *farther(later, day > F.col("until")))
+
     def _needed(self, changes: DataFrame) -> DataFrame:
-        known = having_keys(self.table.read(), changes.select("crypto").distinct(), "crypto")
+        known = self._entries_around(changes)
         entries = union_all(known, changes.select("crypto", "ts_utc", F.lit(True).alias("changed")))
         counted = entries.groupBy("crypto", floor_day("ts_utc").alias("day_start")).agg(
             F.zeroifnull(F.sum("rows")).alias("rows"), (F.count("changed") > 0).alias("changed")
@@ -121,3 +148,7 @@ class DayIndex:
 
         reach = self.before + self.after
         return placed.where(within(reach, reach)).select(*_ASSET_DAY, within(self.before, self.after).alias("affected"))
+
+
+def _dates(parts: set[str]) -> set[str]:
+    return {part.partition("_")[0] for part in parts}

@@ -20,7 +20,7 @@ from tickloom.sources.published import Mark, Table
 from tickloom.sources.scratch import computed_once, scratch_folder
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.day_index import DayIndex
-from tickloom.streaming.runner import read_stream, start_batches
+from tickloom.streaming.runner import cached, read_stream, start_batches
 
 DEFAULT_LATE_HOURS = 2
 
@@ -115,7 +115,7 @@ def start_rolling_features(ticks: DataFrame, output_dir: str, every: str | None
         with index.scope(batch) as scope:
             scope.replace(feature_table(workspace), with_features(scope.context(closes), in_time_order()), mark)
 
-    return start_batches(priced_ticks(ticks), step, output_dir, "rolling_features", every)
+    return start_batches(priced_ticks(ticks), cached(step), output_dir, "rolling_features", every)
 
 
 def _drained(start: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str) -> Workspace:

@@ -3,6 +3,7 @@
 A stream-stream join can't do this: a prediction waits without limit, and a late price changes which
 price is the next one, so outcomes have to be taken back. Both streams are upserted into tables
 instead, and the record is kept per asset, model and day, of which a batch recomputes only a few.
+The totals change by the difference that those make.
 """
 
 from __future__ import annotations
@@ -14,17 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import floor_day
 from tickloom.operators.frames import conform, union_all
 from tickloom.operators.series import merge_repeats
-from tickloom.operators.skew import having_keys, hot_keys
+from tickloom.operators.skew import hot_keys
 from tickloom.plans.evaluation.outcomes import asset_predictions, judge
 from tickloom.plans.market.prices import asset_ticks, next_returns
 from tickloom.plans.models.predictions import last_logged
 from tickloom.schemas import ARRIVAL, DOUBLE, LONG, PREDICTION, TEXT, TIME, record
 from tickloom.session import run_together
 from tickloom.sources.published import Mark, Table
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import computed_once, scratch_folder
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.day_index import DayIndex
-from tickloom.streaming.runner import read_stream, start_batches
+from tickloom.streaming.runner import cached, read_stream, start_batches
 
 _COUNTS = ("evaluated", "unevaluated", "hits")
 _TALLY = record(crypto=TEXT, model_name=TEXT, **dict.fromkeys(_COUNTS, LONG))
@@ -44,10 +45,13 @@ def _daily_tallies(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _overall(daily: DataFrame) -> DataFrame:
-    return daily.groupBy("crypto", "model_name").agg(
+def _revised(totals: DataFrame, outdated: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The running record without some ``outdated`` daily tallies, and with the ``fresh`` ones."""
+    standing = totals.withColumn("absolute_error", F.col("mae") * F.col("evaluated"))
+    withdrawn = outdated.withColumns({name: -F.col(name) for name in (*_COUNTS, "absolute_error")})
+    return union_all(standing, withdrawn, fresh).groupBy("crypto", "model_name").agg(
         *(F.sum(name).alias(name) for name in _COUNTS),
-        F.try_divide(F.sum("absolute_error"), F.sum("evaluated")).alias("mae"),
+        F.try_divide(F.abs(F.sum("absolute_error")), F.sum("evaluated")).alias("mae"),
     )
 
 
@@ -79,13 +83,14 @@ def start_prediction_outcomes(
         with index.scope(batch) as scope:
             series, predicted = run_together(spark, lambda: scope.context(prices), lambda: scope.context(predictions))
             returns = next_returns(series, hot_keys(series), use_scratch=False)
-            scope.replace(daily, _daily_tallies(judge(predicted, returns)), mark)
-            parts = overall.parts_of(scope.assets)
-            others = overall.read(parts).join(scope.assets, "crypto", "left_anti")
-            overall.replace(union_all(others, _overall(having_keys(daily.read(), scope.assets, "crypto"))), parts, mark)
+            with computed_once(scope.affected(_daily_tallies(judge(predicted, returns)))) as (fresh, _):
+                # The totals go first, while the daily table still tells what has to be taken out of them.
+                parts = overall.parts_of(scope.assets)
+                overall.replace(_revised(overall.read(parts), scope.outdated(daily), fresh), parts, mark)
+                scope.replace(daily, fresh, mark)
 
     both = union_all(asset_predictions(log), asset_ticks(ticks))
-    return start_batches(both, step, output_dir, "prediction_outcomes", every)
+    return start_batches(both, cached(step), output_dir, "prediction_outcomes", every)
 
 
 def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

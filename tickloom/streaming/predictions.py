@@ -20,7 +20,7 @@ from tickloom.sources.snapshots import snapshot_rows
 from tickloom.sources.tables import find, load
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.day_index import DayIndex
-from tickloom.streaming.runner import read_stream, start_batches
+from tickloom.streaming.runner import cached, read_stream, start_batches
 
 
 def start_live_predictions(
@@ -55,7 +55,7 @@ def start_live_predictions(
             predict_anew(fresh, bundle, mark)
         workspace.record_status("predict_stream", bundle.applicable, mark, market_rows=count, model=bundle.model_name)
 
-    return start_batches(snapshots, step, output_dir, "live_predictions", every)
+    return start_batches(snapshots, cached(step), output_dir, "live_predictions", every)
 
 
 def stream_live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,18 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def cached(step: BatchStep) -> BatchStep:
+    """A step that uses its batch several times, with the batch read from its source only once."""
+
+    def on_cached(batch: DataFrame, mark: Mark) -> None:
+        try:
+            step(batch.persist(), mark)
+        finally:
+            batch.unpersist()
+
+    return on_cached
+
+
 def start_batches(
     stream: DataFrame,
     step: BatchStep,
