@@ -19,6 +19,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One micro-batch generates more classes than the default 100, which would all be compiled again each time.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # By default, a stream starts one task for each new file just to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Recording a Python call site for every column expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
