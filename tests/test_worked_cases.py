@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from statistics import stdev
+from statistics import mean, pstdev, stdev
 
 import pytest
 
@@ -118,3 +118,75 @@ def test_a_reaction_takes_the_nearest_prices_however_far_away(run):
     ticks = prices((0, 2.0), (2, 3.0), (500, 1.0))
     found = run("news_price_reaction", "seq reaction_1h reaction_24h", news_history=news, market_ticks=ticks)
     assert found == [(1, 0.5, -0.5), (2, None, None), (4, None, None)]
+
+
+def near(*rows: tuple) -> list:
+    return [pytest.approx(row) for row in rows]
+
+
+def test_the_long_windows_fill_at_the_24th_and_25th_row(run):
+    series = [1e9 + hour * hour for hour in range(26)]
+    returns = [now / before - 1 for before, now in zip(series, series[1:])]
+    found = run("hourly_feature_history", "price_usd ma_24 vol_24", market_ticks=prices(*enumerate(series)))
+    assert [row[1] for row in found[22:]] == [None, *(mean(series[start : start + 24]) for start in range(3))]
+    assert [row[2] for row in found[23:]] == [None, *near(stdev(returns[:24]), stdev(returns[1:]))]
+
+
+def test_three_predictions_of_which_one_is_right_and_one_is_open(run):
+    tables = {"market_ticks": prices((0, 1.0), (1, 2.0), (2, 1.0)), "prediction_log": logged((0, 0.5), (1, 1), (2, 1))}
+    board = run("model_leaderboard", "predictions evaluated mae rmse bias r2 hit_rate zero_mae", **tables)
+    assert board == near((3, 2, 1.0, 1.25**0.5, 0.5, 1 - 2.5 / 1.125, 0.5, 0.75))
+    assert run("recent_evaluated_predictions", "list_no ts_utc error") == [(1, at(1), 1.5), (2, at(0), -0.5)]
+    assert run("track_record_series", "ts_utc actual_1h_ahead error") == [(at(0), 1.0, -0.5), (at(1), -0.5, 1.5)]
+
+
+def test_a_gap_and_the_stale_features_inside_it(run):
+    tables = {"market_ticks": prices((0.5, 2.0), (4, 3.0)), "prediction_log": logged((-1, 1), (0.25, 1), (3.9, 1))}
+    gaps = run("history_gap_report", "gap_start gap_end missing_hours return_across", **tables)
+    assert gaps == [(at(1), at(3), 3, 0.5)]
+    stale = run("features_as_of_predictions", "target_ts feature_ts hours_stale price_usd")
+    assert stale == [(at(0.25), at(0), 0, 2.0), (at(3.9), at(0), 3, 2.0)]
+
+
+def test_a_second_tick_in_an_hour_skews_training_against_serving(run):
+    ticks = prices(*((hour, 1.0) for hour in range(6)), (6, 2.0), (6.5, 1.0), (7, 1.0))
+    skew = run("train_serve_skew", "compared differing train_vol serve_vol train_abs_return", market_ticks=ticks)
+    assert skew == near((1, 1, stdev([0, 0, 0, 0, 1, -0.5]), 0, 0.5))
+    stats = run("feature_scaler_stats", "feature examples mean_value std_value scale_value")
+    expected = [("ma_3", 2, 4 / 3, 0, 1), ("ma_6", 2, 7 / 6, 0, 1), ("price_usd", 2, 1.5, 0.5, 0.5)]
+    assert stats[:4] == near(*expected, ("return_1h", 2, 0.25, 0.75, 0.75))
+
+
+def test_a_missing_hour_stretches_the_daily_change(run):
+    ticks = prices(*((hour, 100.0) for hour in range(24)), (24, 110.0), (26, 120.0))
+    columns = "compared stretched mean_abs_diff max_abs_diff mean_abs_diff_unstretched"
+    found = run("reported_change_reconciliation", columns, market_ticks=[row | {"pct_change_24h": 12} for row in ticks])
+    assert found == near((2, 1, 5, 8, 2))
+
+
+def test_drift_is_measured_on_the_saved_scale(run):
+    model = bundle(1, 0, 2) | {"features": ["price_usd", "ma_6"], "scaler": {"means": [2, 0], "scales": [2, 1]}}
+    tables = {"market_ticks": prices((0, 0.0), (1, 8.0), (2, 10.0)), "model_bundles": [model]}
+    found = run("feature_drift_report", "input_no feature_rows missing mean_z std_z beyond_3_share", **tables)
+    assert found == near((1, 3, 0, 2, pstdev([-1, 3, 4]), 1 / 3), (2, 3, 3, None, None, None))
+
+
+def test_unscored_items_count_in_a_search_but_not_in_a_days_mood(run):
+    stories = [story(1, "a ", 0.5), story(2, "ALL", 0.1), story(3, "A", None), story(4, "A", -0.3, link="link 1")]
+    tables = {"news_history": [row | {"title": "Hacked"} for row in stories], "market_ticks": prices((0, 1.0))}
+    figures = "sentiment_score sentiment_index pos_pct neu_pct neg_pct"
+    assert run("news_search_summary", f"items_shown {figures}", **tables) == near((3, 0.3, 65, 100 / 3, 100 / 3, 0))
+    assert run("asset_sentiment_summary", f"bucket {figures}") == near(("Slightly positive", 0.1, 55, *[100 / 3] * 3))
+
+
+def test_news_that_foretells_the_next_hour(run):
+    stories = [story(1, "A", 0.5, 0), story(2, "A", -0.25, 1), story(3, "ALL", 0.25, 2)]
+    tables = {"news_history": stories, "market_ticks": prices(*enumerate([4.0, 8.0, 4.0, 6.0, 6.0]))}
+    unified = run("unified_feature_set", "ts_utc news_count_1h sentiment_1h news_count_24h sentiment_24h", **tables)
+    assert [row[1:] for row in unified[1:4]] == near((1, -0.25, 2, 0.125), (1, 0.25, 3, 1 / 6), (0, None, 3, 1 / 6))
+    lags = run("sentiment_lead_lag_correlation", "lag_hours pairs correlation")
+    assert lags[5:8] == near((-1, 1, None), (0, 2, None), (1, 3, 1))
+    buckets = run("sentiment_bucket_returns", "bucket asset_hours mean_next_return up_share")
+    assert buckets == [("Negative", 1, -0.5, 0), ("No news", 1, 0, 0), ("Positive", 2, 0.75, 1)]
+    skill = run("outlet_sentiment_skill", "items mean_sentiment calls hit_rate mean_signed_reaction")
+    assert skill == [(2, 0.125, 2, 1, 0.75)]
