@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import add_hours, hour_no
 from tickloom.operators.frames import union_all
+from tickloom.operators.series import with_time_cells
 from tickloom.operators.skew import MAX_SALTS, HotKeys
 from tickloom.session import slice_rows
 from tickloom.sources.scratch import materialize
@@ -20,50 +21,56 @@ def trailing_sums(rows: DataFrame, keys: Sequence[str], values: Sequence[str], h
     """Replace each of ``values`` by its sum over the key's rows from ``hours`` before ``ts_utc`` up to ``ts_utc``.
 
     A sliding frame would add up every window afresh, in one task per key. Here time is cut into
-    blocks, and a window is the end of one block, the start of another, and the whole blocks between
-    them. Nothing is subtracted, so an outlier can't blur later sums. The blocks of ordinary assets
-    are as long as the window, which leaves none in between; those of hot assets last one hour.
+    cells, and a window is the end of one cell, the start of another, and the whole cells between
+    them. Nothing is subtracted, so an outlier can't blur later sums. The cells of ordinary assets
+    are as long as the window, which leaves none in between; those of hot assets last a minute, or less in a burst.
     """
-    rows = rows.select(F.struct(*keys).alias("_key"), "ts_utc", *values)
+    rows, result = rows.select(F.struct(*keys).alias("_key"), "ts_utc", *values), ["_key.*", "ts_utc", *values]
+    doubled = _with_moved_copies(materialize(rows) if hot else rows, hours).withColumn("crypto", F.col("_key.crypto"))
+    in_long_cells = doubled.withColumn("_cell", F.floor(hour_no("ts_utc") / hours))
     if not hot:
-        return _window_ends(rows, values, hours, hours).select("_key.*", "ts_utc", *values)
-    rows, is_hot = materialize(rows), hot.covers("_key.crypto")
-    between = Window.partitionBy("_key").orderBy("_block").rangeBetween(1 - hours, -1)
-    middles = (
-        rows.where(is_hot)
-        .groupBy("_key", hour_no("ts_utc").alias("_block"))
-        .agg(*(F.sum(name).alias(name) for name in values))
-        .withColumn("_middle", F.struct(*(F.sum(name).over(between).alias(name) for name in values)))
-        .drop(*values)
+        return _window_ends(in_long_cells, values).select(*result)
+    is_hot = hot.covers("crypto")
+    crowded = with_time_cells(doubled.where(is_hot))
+    completed = (
+        _window_ends(crowded, values)
+        .join(_window_middles(crowded, values, hours), ["_key", "_cell"])
+        .withColumns({name: F.col(name) + F.col("_middle")[name] for name in values})
     )
-    crowded = (
-        _window_ends(rows.where(is_hot), values, hours, 1)
-        .join(middles, ["_key", "_block"])
-        .withColumns({name: F.col(name) + F.zeroifnull(f"_middle.{name}") for name in values})
-    )
-    ordinary = _window_ends(rows.where(~is_hot), values, hours, hours)
-    return union_all(ordinary, crowded).select("_key.*", "ts_utc", *values)
+    return union_all(_window_ends(in_long_cells.where(~is_hot), values), completed).select(*result)
 
 
-def _window_ends(rows: DataFrame, values: Sequence[str], hours: int, block_hours: int) -> DataFrame:
-    """Sum each row's own block up to the row, plus the rest of the block in which its window opens.
+def _with_moved_copies(rows: DataFrame, hours: int) -> DataFrame:
+    """Add a copy of each row that is ``_moved`` ``hours`` ahead, which puts both ends of a window into one cell."""
+    doubled = rows.withColumn("_moved", F.explode(F.lit([False, True])))
+    return doubled.withColumn("ts_utc", add_hours("ts_utc", F.col("_moved").cast("long") * hours))
 
-    A copy of each row is moved ``hours`` ahead, which puts both pieces into the same partition.
-    """
-    moved = F.col("_moved")
-    block = Window.partitionBy("_key", "_block")
+
+def _window_ends(doubled: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Sum each row's own cell up to the row, plus the rest of the cell in which its window opens."""
+    moved, cell = F.col("_moved"), Window.partitionBy("_key", "_cell")
     ends = {
-        name: F.sum(F.when(~moved, F.col(name))).over(block.orderBy("ts_utc"))
-        + F.sum(F.when(moved, F.col(name)).otherwise(0)).over(block.orderBy(F.desc("ts_utc")))
+        name: F.sum(F.when(~moved, F.col(name))).over(cell.orderBy("ts_utc"))
+        + F.sum(F.when(moved, F.col(name)).otherwise(0)).over(cell.orderBy(F.desc("ts_utc")))
         for name in values
     }
-    return (
-        rows.withColumn("_moved", F.explode(F.lit([False, True])))
-        .withColumn("ts_utc", F.when(moved, add_hours("ts_utc", hours)).otherwise(F.col("ts_utc")))
-        .withColumn("_block", F.floor(hour_no("ts_utc") / block_hours))
-        .withColumns(ends)
-        .where(~moved)
+    return doubled.withColumns(ends).where(~moved)
+
+
+def _window_middles(doubled: DataFrame, values: Sequence[str], hours: int) -> DataFrame:
+    """Per cell, the ``_middle`` that all windows ending in it share: whole hours, and the cells on either side."""
+    moved, same_hour = F.col("_moved"), Window.partitionBy("_key", "_hour")
+    cells = doubled.groupBy("_key", "_cell", hour_no("ts_utc").alias("_hour")).agg(
+        F.struct(*(F.sum(F.when(~moved, F.col(name))).alias(name) for name in values)).alias("_closing"),
+        F.struct(*(F.sum(F.when(moved, F.col(name))).alias(name) for name in values)).alias("_opening"),
     )
+    parts = [
+        (F.col("_closing"), Window.partitionBy("_key").orderBy("_hour").rangeBetween(1 - hours, -1)),
+        (F.col("_closing"), same_hour.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)),
+        (F.col("_opening"), same_hour.orderBy(F.desc("_cell")).rowsBetween(Window.unboundedPreceding, -1)),
+    ]
+    middles = (sum(F.zeroifnull(F.sum(sums[name]).over(span)) for sums, span in parts).alias(name) for name in values)
+    return cells.select("_key", "_cell", F.struct(*middles).alias("_middle"))
 
 
 def greatest_so_far(rows: DataFrame, value: str, order: str, result: str, hot: HotKeys) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import minute_no
+from tickloom.operators.frames import union_all
+from tickloom.operators.series import with_time_cells
 from tickloom.operators.skew import HotKeys
 from tickloom.plans.evaluation.outcomes import all_outcomes, evaluated
 from tickloom.plans.market.prices import hot_assets
+from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import load
 
 _SERIES = ("crypto", "model_name", "yhat_type")
@@ -18,11 +20,12 @@ def strategy_results(outcomes: DataFrame, hot: HotKeys) -> DataFrame:
     """Per asset, model and target: periods, total gain, gain of staying long, turnover and worst drawdown.
 
     A stretch of periods is described by a few numbers from which those of a longer stretch follow, and
-    a single period is the shortest stretch. Hot assets are folded minute by minute first.
+    a single period is the shortest stretch. Hot assets are first folded within each of their cells of time.
     """
     position = F.signum("yhat").cast("long")
     gain = position * F.col("actual_1h_ahead")
-    stretches = evaluated(outcomes).withColumns(
+    periods = evaluated(outcomes).select(*_SERIES, "ts_utc", "yhat", "actual_1h_ahead")
+    stretches = (materialize(periods) if hot else periods).withColumns(
         {
             "periods": F.lit(1),
             "total_gain": gain,
@@ -36,8 +39,9 @@ def strategy_results(outcomes: DataFrame, hot: HotKeys) -> DataFrame:
         }
     )
     if hot:
-        minutes = stretches.withColumn("minute", F.when(hot.covers("crypto"), minute_no("ts_utc")))
-        stretches = _folded(minutes, *_SERIES, "minute")
+        is_hot = hot.covers("crypto")
+        cells = _folded(with_time_cells(stretches.where(is_hot)), *_SERIES, "_cell")
+        stretches = union_all(stretches.where(~is_hot), cells)
     return _folded(stretches, *_SERIES).select(
         *_SERIES,
         "periods",

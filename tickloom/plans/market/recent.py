@@ -7,13 +7,14 @@ at least six returns. A return needs a non-zero previous price inside the window
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import relative_change
-from tickloom.functions.times import add_hours, minute_no
+from tickloom.functions.times import add_hours
+from tickloom.operators.frames import union_all
 from tickloom.operators.recency import DEFAULT_WINDOW_HOURS, RecentWindow
-from tickloom.operators.series import in_time_order, merge_repeats, scan_series
+from tickloom.operators.series import in_time_order, merge_repeats, scan_series, with_time_cells
 from tickloom.operators.skew import HotKeys
 from tickloom.plans.market.prices import asset_ticks, with_next_return, with_return
 from tickloom.sources.scratch import materialize
@@ -27,14 +28,16 @@ def headline_figures(ticks: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> Dat
     """Per asset: newest time, price and return, recent volatility, and the size of the window.
 
     Returns are worked out only for the last 13 prices. The window's number of returns is a plain count,
-    since every non-zero price but the newest is followed by one. Hot assets are cut down minute by minute first.
+    since every non-zero price but the newest is followed by one. Hot assets are first cut down per cell of time.
     """
     priced = asset_ticks(ticks)
     window = RecentWindow(priced, hours)
     counts = {"window_rows": F.lit(1), "non_zero": (F.col("price_usd") != 0).cast("int")}
     prices = merge_repeats(window.keep(priced)).withColumns(counts)
     if hot := window.hot():
-        prices = _last_prices(prices, list(counts), F.when(hot.covers("crypto"), minute_no("ts_utc")))
+        is_hot = hot.covers("crypto")
+        crowded = with_time_cells(materialize(prices.where(is_hot)))
+        prices = union_all(prices.where(~is_hot), _last_prices(crowded, list(counts), "_cell"))
     newest = (
         with_return(_last_prices(prices, list(counts)), in_time_order())
         .groupBy("crypto")
@@ -50,7 +53,7 @@ def headline_figures(ticks: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> Dat
     return newest.withColumn("recent_vol", F.when(returns >= MIN_RETURNS, F.col("recent_vol"))).drop("non_zero")
 
 
-def _last_prices(prices: DataFrame, counts: list[str], *within: Column) -> DataFrame:
+def _last_prices(prices: DataFrame, counts: list[str], *within: str) -> DataFrame:
     """The last 13 prices of each asset, or of each stretch ``within`` it. The newest carries the ``counts`` of all."""
     newest_first = Window.partitionBy("crypto", *within).orderBy(F.desc("ts_utc"))
     whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
