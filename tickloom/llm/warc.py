@@ -11,11 +11,10 @@ records. Nothing is shuffled.
 from __future__ import annotations
 
 import gzip
-import io
 import json
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from tickloom.functions.columns import exactly
 from tickloom.llm.batches import SLICE_BYTES, text_slices
 from tickloom.llm.html_text import page_title, render
 from tickloom.llm.html_tree import Document
+from tickloom.llm.warc_files import archive_records, open_stored
 from tickloom.llm.warc_format import (
     IncompleteContent,
     Message,
@@ -35,7 +35,6 @@ from tickloom.llm.warc_format import (
     format_record,
     matches_digest,
     parse_record,
-    split_records,
     without_chunking,
 )
 from tickloom.sources.files import Location
@@ -84,20 +83,26 @@ def derive_records(
     return records.mapInArrow(derive, StructType([records.schema["key"], *fields])).withColumnRenamed("key", key)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, *, streamed: bool | None = None) -> DataFrame:
     """``path``, ``record_no`` and the whole ``record`` for the plain or gzipped archives under ``path``.
 
-    A task holds one file, as stored, and inflates it a record at a time. Files of the customary
-    gigabyte fit; Spark refuses those over 2 GB. Damage comes out as records that :func:`derive_records` rejects.
+    Spark lists the files and deals them to tasks. A task streams its files, of any size, and holds one record
+    at a time. That takes a file system which Arrow can open on the executors; by default one file is tried first.
+    On any other, or with ``streamed=False``, Spark hands over each stored file whole, up to 2 GB. The rows are
+    the same either way. Damage comes out as records that :func:`derive_records` rejects, and an empty file gives none.
     """
     schema = "path string, record_no long, record binary"
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    files = spark.read.format("binaryFile").load(path).selectExpr("*", "_metadata.file_path AS uri")
+    if streamed is None:
+        streamed = _can_stream(files)
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for number, record in enumerate(_archive_records(content.as_buffer())):
+            for name, source in zip(batch["path"].to_pylist(), batch[1]):
+                stored = open_stored(source.as_py()) if streamed else pa.BufferReader(source.as_buffer())
+                for number, record in enumerate(archive_records(stored)):
                     rows.append({"path": name, "record_no": number, "record": record})
                     size += len(record)
                     if size >= SLICE_BYTES:
@@ -105,7 +110,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(split, schema)
+    return files.select("path", "uri" if streamed else "content").mapInArrow(split, schema)
 
 
 def write_archives(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -137,12 +142,17 @@ def _gzip_member(record: bytes) -> bytes:
     return member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0)
 
 
-def _archive_records(content: pa.Buffer) -> Iterator[bytes]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    try:
-        yield from split_records(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield b""
+def _can_stream(files: DataFrame) -> bool:
+    """Whether a task can open one of the files by itself, and finds it as long as Spark does."""
+
+    def try_opening(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with suppress(OSError, pa.ArrowException), open_stored(batch["uri"][0].as_py()) as stored:
+                if stored.size() == batch["length"][0].as_py():
+                    yield batch
+
+    first = files.select("uri", "length").limit(1)
+    return not first.mapInArrow(try_opening, first.schema).isEmpty()
 
 
 def _derivatives(content: bytes, max_inflated_bytes: int) -> list[dict]:
