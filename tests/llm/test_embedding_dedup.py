@@ -78,6 +78,27 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, width):
     assert not links[1000:1500].any() and (links[:1500] == links[1500:]).all()
 
 
+def test_only_vectors_that_may_link_are_sent_to_their_tiles(spark):
+    draw = np.random.default_rng(4)
+    firsts = unit(draw.normal(size=(3000, 64)))
+    vectors = np.vstack([firsts, at_cosine(firsts[:50], 0.98, draw)])
+    with mock.patch.object(embedding_dedup, "_by_tile", wraps=embedding_dedup._by_tile) as by_tile:
+        assert by_index(spark, vectors, np.zeros(3050, int)) == by_brute_force(vectors, np.zeros(3050, int))
+    sketched, exact = (call.args[0] for call in by_tile.call_args_list)
+    assert dict(sketched.dtypes)["vector"] == "array<tinyint>"
+    assert {row["node"] for row in records(exact.select("node"))} == {*range(50), *range(3000, 3050)}
+
+
+@pytest.mark.parametrize("width", [600, 70_000])
+def test_a_link_survives_the_worst_rounding(spark, width):
+    # The small components round in opposite directions, so the sketches lie much further apart than the vectors.
+    vectors = np.array([[127, *[0.499] * width], [127, *[0.501] * width]])
+    rows = table(spark, SCHEMA, [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)])
+    cosine = np.dot(*unit(vectors))
+    for threshold, links in [(cosine - 1e-9, 1), (cosine + 1e-9, 0)]:
+        assert [row["n_links"] for row in records(embedding_duplicates(rows, threshold))] == [links] * 2
+
+
 def test_recall_in_a_dense_cluster(spark):
     draw = np.random.default_rng(1)
     others = unit(draw.normal(size=(400, 64)))

@@ -9,6 +9,10 @@ A pair is judged only in the list of its lowest shared pivots, so links are coun
 found and never have to be shuffled. Long lists are cut into tiles that many tasks share. A tile
 returns only each vector's number of links and as few links as connect the same vectors.
 
+A posting carries a *sketch* of one byte per component in place of its vector. Rounding turns a vector by
+a bounded angle, so sketches rule out most candidates and never a link. Only the postings that may
+still link get their vectors, and meet in their tiles again to be verified.
+
 Vectors within half the threshold's angle of one pivot, its *ball*, all link with each other by the
 triangle inequality. They are counted instead of compared, so a flood of near copies takes linear time.
 
@@ -22,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import combinations, pairwise
-from math import isqrt, sqrt
+from math import acos, asin, cos, isqrt, pi, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -30,19 +34,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tickloom.functions.columns import exactly
 from tickloom.llm.batches import group_starts, whole_groups
 from tickloom.llm.components import connected_components, star_links
 from tickloom.llm.corpus import one_per_id
+from tickloom.operators.bloom import probably_among
 from tickloom.operators.frames import union_all
 from tickloom.operators.skew import Lookup, salted_join
 from tickloom.sources.scratch import materialize
 
 _LIST = ["space", "pivots"]
 _TILE = [*_LIST, "row_block", "column_block"]
+_DESCRIBED = "node long, copies long, space long, vector array<byte>, signature array<int>, ball int"
 _VECTORS_AT_ONCE = 256
+_POSTINGS_AT_ONCE = 10_000
+_SKETCH_STEPS = 127
 _NO_BALL = -1
 _FEW_PIVOTS = 512
 _CROWDED_VECTORS_PER_PIVOT = 16
@@ -138,13 +145,27 @@ def _search(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFra
     postings = described.selectExpr("*", f"sort_array(slice(signature, 1, {listed})) AS own")
     postings = postings.selectExpr("*", f"explode(array({', '.join(keys)})) AS pivots").drop("own")
 
+    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, _TILE, _POSTINGS_AT_ONCE):
+            may_link = np.zeros(len(table), bool)
+            for tile in _candidate_tiles(table, index, depth):
+                may_link[_not_ruled_out(*tile, threshold)] = True
+            yield from table.drop_columns("vector").filter(may_link).to_batches()
+
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, _TILE, 10_000):
-            if found := list(_verified_tiles(table, threshold, index, depth)):
+        for table in whole_groups(batches, _TILE, _POSTINGS_AT_ONCE):
+            tiles = _candidate_tiles(table, index, depth)
+            if found := [links for tile in tiles for links in _verified(*tile, threshold)]:
                 yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["node", "links", "root"])
 
-    tiles = _tiled(postings, index.tile_rows).repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
-    return union_all(tiles.mapInArrow(verify, "node long, links long, root long"), _links_within_balls(described))
+    sketched = _by_tile(_tiled(postings, index.tile_rows))
+    suspects = materialize(sketched.mapInArrow(screen, sketched.drop("vector").schema))
+    exact = _by_tile(suspects.join(probably_among(distinct.select("node", "vector"), "node", suspects), "node"))
+    return union_all(exact.mapInArrow(verify, "node long, links long, root long"), _links_within_balls(described))
+
+
+def _by_tile(postings: DataFrame) -> DataFrame:
+    return postings.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
 
 
 def _links_within_balls(described: DataFrame) -> DataFrame:
@@ -245,7 +266,7 @@ def _widened(index: PivotIndex, pivots: _Pivots, probes: np.ndarray, threshold:
 
 
 def _with_signatures(distinct: DataFrame, pivots: _Pivots, length: int, threshold: float) -> DataFrame:
-    """Add each vector's ``signature``, and as its ``ball`` the nearest pivot if that is near enough."""
+    """Put each vector's sketch in its place. Add its ``signature``, and as ``ball`` the nearest pivot if it is near."""
     ball_cosine = sqrt((1 + threshold) / 2) + 1e-9
     shared, width = distinct.sparkSession.sparkContext.broadcast((pivots.points, pivots.centre)), len(pivots.centre)
 
@@ -259,11 +280,19 @@ def _with_signatures(distinct: DataFrame, pivots: _Pivots, length: int, threshol
                 signatures = known.signatures(vectors, length)
                 nearest = signatures[:, 0]
                 balls = np.where(np.vecdot(vectors, points[nearest]) >= ball_cosine, nearest, _NO_BALL)
+                some = some.drop_columns("vector").append_column("vector", _sketches(some["vector"], vectors))
                 some = some.append_column("signature", pa.array(list(signatures), pa.list_(pa.int32())))
                 yield some.append_column("ball", pa.array(balls, pa.int32()))
 
-    schema = StructType([*distinct.schema]).add("signature", ArrayType(IntegerType())).add("ball", IntegerType())
-    return distinct.mapInArrow(describe, schema)
+    return distinct.mapInArrow(describe, _DESCRIBED)
+
+
+def _sketches(vectors: pa.Array, padded: np.ndarray) -> pa.Array:
+    """The ``padded`` rows of some vectors at their own lengths, scaled to fill a byte and rounded."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    rounded = np.rint(padded / np.abs(padded).max(axis=1, keepdims=True) * _SKETCH_STEPS).astype(np.int8)
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, rounded[np.arange(padded.shape[1]) < lengths[:, None]])
 
 
 def _tiled(postings: DataFrame, tile_rows: int) -> DataFrame:
@@ -294,8 +323,9 @@ def _tiled(postings: DataFrame, tile_rows: int) -> DataFrame:
 
 
 class _Block(NamedTuple):
-    """The postings on one side of a tile."""
+    """The postings on one side of a tile, which begin at the row ``start`` of their table."""
 
+    start: int
     nodes: np.ndarray
     copies: np.ndarray
     balls: np.ndarray
@@ -303,7 +333,8 @@ class _Block(NamedTuple):
     vectors: np.ndarray
 
 
-def _verified_tiles(table: pa.Table, threshold: float, index: PivotIndex, depth: int) -> Iterator[np.ndarray]:
+def _candidate_tiles(table: pa.Table, index: PivotIndex, depth: int) -> Iterator[tuple[_Block, _Block, np.ndarray]]:
+    """The rows and the columns of each tile that has candidates, and which of their pairs those are."""
     nodes, copies, balls, keys, block, row_block, column_block = (
         table[name].to_numpy() for name in ("node", "copies", "ball", "pivots", "block", "row_block", "column_block")
     )
@@ -313,7 +344,7 @@ def _verified_tiles(table: pa.Table, threshold: float, index: PivotIndex, depth:
 
     def side(start: int, stop: int) -> _Block:
         vectors = values[bounds[start] : bounds[stop]].reshape(stop - start, -1)
-        return _Block(nodes[start:stop], copies[start:stop], balls[start:stop], signatures[start:stop], vectors)
+        return _Block(start, nodes[start:stop], copies[start:stop], balls[start:stop], signatures[start:stop], vectors)
 
     for start, stop in pairwise([*group_starts(table, _TILE), len(table)]):
         middle = start + np.searchsorted(block[start:stop], column_block[start])
@@ -328,7 +359,7 @@ def _verified_tiles(table: pa.Table, threshold: float, index: PivotIndex, depth:
         if rows is columns:
             candidates = np.triu(candidates, 1)
         if candidates.any():
-            yield from _verified(rows, columns, candidates, threshold)
+            yield rows, columns, candidates
 
 
 def _candidates(rows: np.ndarray, columns: np.ndarray, last_pivot: int, index: PivotIndex, depth: int) -> np.ndarray:
@@ -370,6 +401,21 @@ def _shared_counts(left: np.ndarray, right: np.ndarray, shape: tuple[int, int],
     return np.bincount(pairs, minlength=shape[0] * shape[1]).reshape(shape)
 
 
+def _not_ruled_out(rows: _Block, columns: _Block, candidates: np.ndarray, threshold: float) -> np.ndarray:
+    """The places in their table of the sketches that have a candidate whose vector may reach the threshold."""
+    wanted = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
+    angle, directions = acos(np.clip(threshold, -1, 1)), []
+    for side, places in zip((rows, columns), wanted):
+        sketches = side.vectors[places].astype(float)
+        lengths = np.sqrt(np.vecdot(sketches, sketches))
+        # No component was rounded by more than a half, which bounds the sine of the angle that a sketch is off by.
+        sine = sqrt(sketches.shape[1]) / 2 / lengths.min()
+        angle += asin(sine) if sine < 1 else pi
+        directions.append(sketches / lengths[:, None])
+    is_near = candidates[np.ix_(*wanted)] & (directions[0] @ directions[1].T >= cos(min(angle, pi)) - 1e-9)
+    return np.append(rows.start + wanted[0][is_near.any(axis=1)], columns.start + wanted[1][is_near.any(axis=0)])
+
+
 def _verified(rows: _Block, columns: _Block, candidates: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
     """The nodes that candidates link, their numbers of links and their roots, if there are any."""
     wanted_rows, wanted_columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
