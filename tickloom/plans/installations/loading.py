@@ -5,46 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.ranking import first_per_key
 from tickloom.schemas import PREDICTION
 from tickloom.sources.csv_tables import MARKET_CSV, NEWS_CSV, PREDICTION_CSV
-from tickloom.sources.csv_text import record_count
-from tickloom.sources.tables import load, load_texts
+from tickloom.sources.installations import installation_files
 
 MARKET_FILES = ("market_history.csv", "market_latest.csv")
 PREDICTION_FILES = ("predictions_history.csv", "predictions_latest.csv")
 NEWS_FILE = "news_latest.csv"
 
 
-def named(files: DataFrame, *file_names: str) -> DataFrame:
-    """The files that have one of these names."""
-    return files.where(F.col("file_name").isin(*file_names))
-
-
 def is_usable() -> Column:
     """Whether a market record has a time, a symbol and a price."""
     return F.col("ts_utc").isNotNull() & F.col("crypto").isNotNull() & F.col("price_usd").isNotNull()
 
 
-def prediction_records(files: DataFrame) -> DataFrame:
-    """The records of each folder's prediction history, or of its latest predictions if the history gives none."""
-    filled = named(files, *PREDICTION_FILES).where(record_count() > 0)
-    preference = F.array_position(F.lit(list(PREDICTION_FILES)), F.col("file_name"))
-    return PREDICTION_CSV.read(first_per_key(filled, ["folder"], [preference]))
-
-
 def market_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market CSV files of mixed dialects and column sets as one table; ``usable`` rows have time, symbol and price."""
-    records = MARKET_CSV.read(named(load_texts(spark, data_dir, "live_files"), *MARKET_FILES))
-    return records.withColumn("usable", is_usable())
+    records = installation_files(spark, data_dir).records(MARKET_CSV, *MARKET_FILES)
+    return records.drop("file_id").withColumn("usable", is_usable())
 
 
 def prediction_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each installation's predictions under the standard column names."""
-    records = prediction_records(load(spark, data_dir, "live_files"))
+    records = installation_files(spark, data_dir).preferred_records(PREDICTION_CSV, *PREDICTION_FILES)
     return records.select("folder", "record_no", "file_name", *PREDICTION.names)
 
 
 def news_csv_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """News CSV files whose columns go by different names, in the one news schema. Untagged files are general news."""
-    return NEWS_CSV.read(named(load_texts(spark, data_dir, "live_files"), NEWS_FILE)).drop("file_name", "id")
+    return installation_files(spark, data_dir).records(NEWS_CSV, NEWS_FILE).drop("file_id", "file_name", "id")

@@ -7,18 +7,14 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.frames import union_all
 from tickloom.operators.ranking import last_per_key
-from tickloom.operators.skew import Lookup
-from tickloom.plans.installations.loading import MARKET_FILES, is_usable, named
+from tickloom.plans.installations.loading import MARKET_FILES, is_usable
 from tickloom.schemas import MARKET_ROW
 from tickloom.session import run_together
-from tickloom.sources.csv_files import text_lines
-from tickloom.sources.csv_tables import MARKET_CSV, files_named, listed_files
-from tickloom.sources.files import Location
+from tickloom.sources.csv_tables import MARKET_CSV
+from tickloom.sources.installations import FILE_KEY, installation_files, named
 from tickloom.sources.scratch import materialize, scratch_folder
-from tickloom.sources.tables import load_texts
 from tickloom.sources.workspace import Workspace
 
-_FILE = ["file_id", "folder", "file_name"]
 _QUOTED = [name for name in MARKET_ROW.names if name not in ("crypto", "ts_utc")]
 
 
@@ -27,7 +23,7 @@ def merged_quotes(records: DataFrame) -> DataFrame:
 
     A folder's quote is its last usable record, in order of ``file_id`` and then ``record_no``.
     """
-    arrival = [*_FILE, "record_no"]
+    arrival = [*FILE_KEY, "record_no"]
     quotes = last_per_key(records.where(is_usable()), ["folder", "crypto", "ts_utc"], arrival)
     merged = quotes.groupBy("crypto", "ts_utc").agg(
         F.max_by(F.struct("folder", *_QUOTED), F.struct(*arrival)).alias("last"),
@@ -48,14 +44,15 @@ def import_installations(spark: SparkSession, input_dir: str, output_dir: str) -
     empty or unreadable, go to the quarantine. Importing the same files again changes nothing.
     """
     workspace = Workspace(spark, output_dir)
-    files, records = _market_files(Location(spark, input_dir))
-    records = materialize(records)
+    source = installation_files(spark, input_dir)
+    files = named(source.listing, *MARKET_FILES).select(*FILE_KEY)
+    records = materialize(source.records(MARKET_CSV, *MARKET_FILES))
     quotes, unusable, barren = run_together(
         spark,
         lambda: workspace.publish("imported_quotes", merged_quotes(records)),
         lambda: workspace.publish("quarantine/import_records", records.where(~is_usable())).count(),
         lambda: workspace.publish(
-            "quarantine/import_files", files.join(records.where("record_no = 1"), _FILE, "left_anti")
+            "quarantine/import_files", files.join(records.where("record_no = 1"), FILE_KEY, "left_anti")
         ).count(),
     )
 
@@ -68,19 +65,6 @@ def import_installations(spark: SparkSession, input_dir: str, output_dir: str) -
     return workspace.record_status("import", unusable_records=unusable, files_without_records=barren, **counts)
 
 
-def _market_files(folder: Location) -> tuple[DataFrame, DataFrame]:
-    """The market files of a folder, and their records."""
-    if (folder / "live_files.parquet").exists():
-        files = named(load_texts(folder.spark, str(folder), "live_files"), *MARKET_FILES)
-        return files.select(*_FILE), MARKET_CSV.read(files, _FILE)
-    if not folder.exists():
-        raise FileNotFoundError(f"The folder {folder} is missing.")
-    listed = named(listed_files(folder), *MARKET_FILES)
-    files = materialize(listed.select(*_FILE, F.concat_ws("/", "folder", "file_name").alias("path")))
-    records = MARKET_CSV.read_lines(text_lines(folder, **files_named(*MARKET_FILES)))
-    return files.drop("path"), Lookup(files, ["path"]).attach(records, spread_by=["record_no"]).drop("path")
-
-
 def installation_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """One history from the market files of all installations, with the spread of their prices at each time."""
     output_dir = scratch_folder(spark)

@@ -9,28 +9,28 @@ from tickloom.functions.text import is_asset
 from tickloom.operators.recency import DEFAULT_WINDOW_HOURS
 from tickloom.plans.evaluation.outcomes import outcomes_in_window
 from tickloom.plans.evaluation.track_record import record_per_asset
-from tickloom.plans.installations.loading import named, prediction_records
+from tickloom.plans.installations.loading import PREDICTION_FILES
 from tickloom.plans.market.prices import priced_ticks
 from tickloom.session import run_together
-from tickloom.sources.csv_tables import MARKET_CSV
+from tickloom.sources.csv_tables import MARKET_CSV, PREDICTION_CSV
+from tickloom.sources.installations import FILE_KEY, installation_files
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import load_texts
 
 
 def _as_series(records: DataFrame) -> DataFrame:
     """Make each folder's asset a series of its own, in which a later record of a file replaces an earlier one."""
     timed = records.where(is_asset("crypto") & F.col("ts_utc").isNotNull())
     keyed = timed.withColumns({"crypto": F.to_json(F.struct("folder", "crypto")), "seq": F.col("record_no")})
-    return keyed.drop("folder", "file_name", "record_no")
+    return keyed.drop(*FILE_KEY, "record_no")
 
 
 def installation_track_records(spark: SparkSession, data_dir: str, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Per installation and asset, the recent hit rate and mean absolute error, from its own CSV files alone."""
-    files = load_texts(spark, data_dir, "live_files")
+    files = installation_files(spark, data_dir)
     logged, priced = run_together(
         spark,
-        lambda: materialize(_as_series(prediction_records(files))),
-        lambda: materialize(priced_ticks(_as_series(MARKET_CSV.read(named(files, "market_history.csv"))))),
+        lambda: materialize(_as_series(files.preferred_records(PREDICTION_CSV, *PREDICTION_FILES))),
+        lambda: materialize(priced_ticks(_as_series(files.records(MARKET_CSV, "market_history.csv")))),
     )
     record = record_per_asset(outcomes_in_window(logged, priced, hours)).withColumnRenamed("crypto", "series")
     unpacked = record.withColumn("series", F.from_json("series", "folder string, crypto string"))

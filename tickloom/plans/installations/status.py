@@ -11,10 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.json_values import as_type, parse_object, untyped_fields
-from tickloom.sources.csv_text import record_count
-from tickloom.sources.tables import load, load_texts
-
-STATUS_FILE = "status.json"
+from tickloom.sources.installations import STATUS_FILE, FilesAsText, installation_files
+from tickloom.sources.tables import find, load_texts
 
 # The keys under which writers report success and their last run, in order of preference.
 SUCCESS_KEYS = ("ok", "success", "is_ok", "status_ok")
@@ -53,7 +51,7 @@ def badges(files: DataFrame) -> DataFrame:
 
 
 def folder_summaries(files: DataFrame) -> DataFrame:
-    """Per folder: the time of its last update, and each table's rows as reported, or else as counted in its file."""
+    """Per folder: the time of its last update, and each table's rows as reported, or else its file's ``records``."""
 
     def rows(table: str) -> Column:
         reported = F.nullifzero(F.max(as_type(_first_present(f"{table}_rows"), "BIGINT")))
@@ -63,7 +61,6 @@ def folder_summaries(files: DataFrame) -> DataFrame:
     updated_at = F.coalesce(*(_filled_text(_first_present(key)) for key in UPDATE_KEYS))
     return (
         _with_status(files, [*UPDATE_KEYS, *(f"{table}_rows" for table in COUNTED_TABLES)])
-        .withColumn("records", F.when(F.col("file_name").endswith(".csv"), record_count()))
         .groupBy("folder")
         .agg(F.max(updated_at).alias("updated_at"), *map(rows, COUNTED_TABLES))
     )
@@ -71,9 +68,12 @@ def folder_summaries(files: DataFrame) -> DataFrame:
 
 def status_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each installation's last run, labelled OK, FAILED or UPDATED."""
-    return badges(load(spark, data_dir, "live_files"))
+    stored = find(spark, data_dir, "live_files")
+    return badges(installation_files(spark, data_dir).listing if stored is None else stored)
 
 
 def system_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every installation's time of last update and row counts, from its status file or else from its files."""
-    return folder_summaries(load_texts(spark, data_dir, "live_files"))
+    if find(spark, data_dir, "live_files") is None:
+        return folder_summaries(installation_files(spark, data_dir).counted())
+    return folder_summaries(FilesAsText(load_texts(spark, data_dir, "live_files")).counted())

@@ -1,4 +1,4 @@
-"""The CSV and status files that single-machine installations keep, read as typed tables.
+"""The CSV files that single-machine installations keep, read as typed tables.
 
 A value that isn't a valid time or number becomes null, and its row stays.
 """
@@ -9,14 +9,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import parse_number
 from tickloom.functions.text import GENERAL, symbol
 from tickloom.functions.times import parse_time
-from tickloom.operators.frames import local_frame, union_all
-from tickloom.schemas import DOUBLE, MARKET_ROW, NEWS_ITEM, PREDICTION, TEXT, TIME, record
+from tickloom.schemas import DOUBLE, MARKET_ROW, NEWS_ITEM, PREDICTION, TIME
 from tickloom.sources.csv_files import file_records, text_lines
 from tickloom.sources.csv_text import csv_records
 from tickloom.sources.files import Location, plain_path
@@ -66,30 +64,3 @@ NEWS_CSV = CsvLayout(
     },
     defaults={"crypto": GENERAL, "title": "", "link": ""},
 )
-
-
-def files_named(*patterns: str) -> dict[str, str]:
-    """Reader options for the files at any depth whose names match one of some patterns."""
-    return {"recursiveFileLookup": "true", "pathGlobFilter": "{" + ",".join(patterns) + "}"}
-
-
-def listed_files(root: Location) -> DataFrame:
-    """One row per CSV or status file at or below ``root``, with the columns of ``live_files``.
-
-    ``file_id`` is the time of the last change, or 0 for a file of zero bytes. A body is read only if it is asked for.
-    """
-    scan = root.spark.read.load(str(root), "binaryFile", **files_named("*_history.csv", "*_latest.csv", "status.json"))
-    filled = scan.select(
-        plain_path("_metadata.file_path").alias("path"),
-        F.unix_micros("modificationTime").alias("file_id"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-    # A scan passes over empty files, but the listing that it was planned from has them.
-    listing = local_frame(root.spark, ({"uri": uri} for uri in scan.inputFiles()), record(uri=TEXT))
-    empty = listing.select(plain_path("uri").alias("path")).join(filled, "path", "left_anti")
-    return union_all(filled, empty).select(
-        F.zeroifnull("file_id").alias("file_id"),
-        F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.coalesce("body", F.lit("")).alias("body"),
-    )
