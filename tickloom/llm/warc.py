@@ -65,8 +65,9 @@ def derive_records(
     carried like any other, and other columns are ignored. A key named like an output column becomes
     ``source_key``. No rows give none.
 
-    Chunked or compressed content that breaks off after giving some text has a ``problem`` too. That text is
-    converted, and its record is marked ``WARC-Truncated``.
+    The codings gzip, deflate, zstd and br are undone, also one on top of another. Chunked or compressed content
+    that breaks off after giving some text has a ``problem`` too. That text is converted, and its record is
+    marked ``WARC-Truncated``.
     """
     fields = StructType.fromDDL(_DERIVED)
     arrow_fields = to_arrow_schema(fields)
@@ -217,7 +218,7 @@ def _converted(message: Message, payload: bytes, max_inflated_bytes: int) -> tup
     if media_type not in ("", "text/html", "application/xhtml+xml", "text/plain"):
         return None, None, None
     try:
-        content, problem = decompressed(payload, message.get("Content-Encoding", ""), max_inflated_bytes), None
+        content, problem = decompressed(payload, message.items("Content-Encoding"), max_inflated_bytes), None
     except IncompleteContent as incomplete:
         if not incomplete.content:
             raise

@@ -7,9 +7,11 @@ import codecs
 import hashlib
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from typing import BinaryIO
 
+import pyarrow as pa
 import zstandard
 
 RECORD_END = b"\r\n\r\n"
@@ -21,9 +23,12 @@ _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1024 * 1024
 # The zstd decoder takes no limit on its output, but this much input inflates to about 32 MB at most.
 _INFLATE_BYTES = 1024
+_BROTLI_STEPS = (65536, 256, 1)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,8})[ \t]*(?:;[^\r\n]*)?(\r?\n)")
 _TRAILERS = re.compile(rb"(?:[\w-]+:.*\n)*\s*")
 _PADDING = re.compile(rb"[\0\r\n\t ]*")
+# A tag, and then no control character: compressed bytes don't look like this for long.
+_PLAIN_MARKUP = re.compile(rb"(?:\xef\xbb\xbf)?\s*<[a-zA-Z!?][^\0-\x08\x0e-\x1a]*")
 
 
 class IncompleteContent(ValueError):
@@ -50,6 +55,11 @@ class Message:
         """The first value of a header, whatever the case of its name."""
         return self._first_values.get(name.lower(), default)
 
+    def items(self, name: str) -> list[str]:
+        """The lower-cased items of a comma-separated header, from all its lines."""
+        listed = ",".join(value for given, value in self.headers if given.lower() == name.lower())
+        return listed.lower().replace(",", " ").split()
+
     def header_values(self) -> dict[str, str | list[str]]:
         """The headers by name; a repeated one has the list of its values."""
         values: dict[str, list[str]] = {}
@@ -142,15 +152,46 @@ def without_chunking(response: Message) -> tuple[bytes, str | None]:
     return (b"".join(chunks), "the chunked content breaks off") if chunks else (body, None)
 
 
-def decompressed(payload: bytes, coding: str, max_bytes: int) -> bytes:
-    """Undo a content coding, through all its members or frames.
+def decompressed(payload: bytes, codings: Sequence[str], max_bytes: int) -> bytes:
+    """Undo content codings, given in the order in which they were applied, through all their members or frames.
 
-    Raises ValueError if it is unknown or inflates beyond ``max_bytes``, and :class:`IncompleteContent`
-    if it is damaged or ends before its end marker.
+    Crawlers often inflate a page but keep its header, so plain markup that doesn't decode is taken as it is.
+    Raises ValueError if a coding is unknown or inflates beyond ``max_bytes``, and :class:`IncompleteContent`
+    if one is damaged or ends before its end marker. The codings inside it are still undone as far as they reach.
     """
-    coding = coding.lower()
-    if coding in ("", "identity") or not payload:
-        return payload
+    problem = None
+    for coding in reversed(codings):
+        if coding == "identity" or not payload:
+            continue
+        try:
+            payload = _from_brotli(payload, max_bytes) if coding == "br" else _inflated(payload, coding, max_bytes)
+        except IncompleteContent as incomplete:
+            if not _PLAIN_MARKUP.fullmatch(payload):
+                payload, problem = incomplete.content, problem or str(incomplete)
+    if problem:
+        raise IncompleteContent(problem, payload)
+    return payload
+
+
+def decode_text(content: bytes, content_type: str) -> str:
+    """Decode by byte-order mark, declared charset or a page's own, else as UTF-8 or, failing that, Windows-1252."""
+    names = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
+    sources = [content_type.encode(), content[:1024] if "html" in content_type.lower() else b""]
+    names += [found[1].decode() for source in sources if (found := _CHARSET.search(source))]
+    for name in names:
+        try:
+            codec = codecs.lookup(name).name
+            text = content.decode("cp1252" if codec in ("ascii", "iso8859-1") else codec, "replace")
+            return text if codec == "utf-8" else text.encode(errors="replace").decode()
+        except (LookupError, UnicodeError):
+            continue
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return content.decode("cp1252", "replace")
+
+
+def _inflated(payload: bytes, coding: str, max_bytes: int) -> bytes:
     content, place = bytearray(), 0
     while place < len(payload):
         # Only a first stream may lack its header; stray bytes after it could otherwise decode as text.
@@ -171,22 +212,21 @@ def decompressed(payload: bytes, coding: str, max_bytes: int) -> bytes:
     return bytes(content)
 
 
-def decode_text(content: bytes, content_type: str) -> str:
-    """Decode by byte-order mark, declared charset or a page's own, else as UTF-8 or, failing that, Windows-1252."""
-    names = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
-    sources = [content_type.encode(), content[:1024] if "html" in content_type.lower() else b""]
-    names += [found[1].decode() for source in sources if (found := _CHARSET.search(source))]
-    for name in names:
-        try:
-            codec = codecs.lookup(name).name
-            text = content.decode("cp1252" if codec in ("ascii", "iso8859-1") else codec, "replace")
-            return text if codec == "utf-8" else text.encode(errors="replace").decode()
-        except (LookupError, UnicodeError):
-            continue
-    try:
-        return content.decode()
-    except UnicodeDecodeError:
-        return content.decode("cp1252", "replace")
+def _from_brotli(payload: bytes, max_bytes: int) -> bytes:
+    """Arrow's reader discards what a failing read had decoded, so a break is approached again in smaller steps.
+
+    It doesn't tell where a stream ends, so stray bytes after one count as a break too, with all the content.
+    """
+    content = bytearray()
+    for step in _BROTLI_STEPS:
+        with suppress(OSError), pa.CompressedInputStream(pa.BufferReader(payload), "brotli") as stream:
+            stream.read(len(content))
+            while piece := stream.read(step):
+                content += piece
+                if len(content) > max_bytes:
+                    raise ValueError(f"the content inflates beyond {max_bytes} bytes")
+            return bytes(content)
+    raise IncompleteContent("the br content breaks off", bytes(content))
 
 
 def _decoder(coding: str, has_header: bool):
