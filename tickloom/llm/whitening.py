@@ -2,6 +2,8 @@
 
     model = fit_whitening(vectors, components=256)
     whiten(vectors, model).write.parquet("whitened")
+    save_whitening(spark, model, "whitening")
+    whiten(later_vectors, load_whitening(spark, "whitening"))
 
 One pass over all vectors gives their scatter matrix. Every batch is centred before it is multiplied, so
 a large common offset costs no precision, and the tasks' sums are merged in a tree. Only one matrix of
@@ -17,7 +19,7 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tickloom.functions.columns import exactly
@@ -25,6 +27,12 @@ from tickloom.llm.eigen import eigenpairs
 from tickloom.llm.vectors import as_vectors, sound_rows, usual_width
 
 _MOMENTS = "task long, count long, totals array<double>, mean array<double>, scatter array<double>"
+# A saved model has a row per dimension. There are never more components, so row i also holds component i.
+_SAVED = pa.schema(
+    {"place": pa.int32(), "count": pa.int64()}
+    | dict.fromkeys(("total", "mean", "variance"), pa.float64())
+    | dict.fromkeys(("scatter", "component"), pa.list_(pa.float64()))
+)
 
 
 @dataclass(frozen=True)
@@ -76,7 +84,12 @@ class Whitening:
 
 
 def fit_whitening(
-    vectors: DataFrame, components: int | None = None, *, vector_col: str = "embedding", width: int | None = None
+    vectors: DataFrame,
+    components: int | None = None,
+    *,
+    vector_col: str = "embedding",
+    width: int | None = None,
+    earlier: Whitening | None = None,
 ) -> Whitening:
     """Find the first ``components`` principal components, or all, of every usable vector in a table.
 
@@ -85,13 +98,18 @@ def fit_whitening(
     ignored. Directions without variance can't be scaled and give no component, so there are none
     for fewer than two distinct vectors. Where variances tie, any orthogonal choice may come out.
     Raises ValueError for values so large that their squares overflow.
+
+    The vectors of an ``earlier`` model count as well, without being read again, and their width then holds.
     """
     if components is not None and components < 1:
         raise ValueError("At least one component must be asked for.")
-    if width is None:
-        usual = usual_width(vectors, exactly(vector_col))
-        width = usual.width if usual else 0
-    moments = vector_moments(vectors, width, vector_col)
+    if earlier and earlier.moments.count:
+        moments = earlier.moments + vector_moments(vectors, len(earlier.moments.mean), vector_col)
+    else:
+        if width is None:
+            usual = usual_width(vectors, exactly(vector_col))
+            width = usual.width if usual else 0
+        moments = vector_moments(vectors, width, vector_col)
     if not np.isfinite(moments.scatter).all():
         raise ValueError("The vectors are too large for their variance to be computed.")
     variances, directions = eigenpairs(moments.scatter)
@@ -103,14 +121,15 @@ def whiten(
 ) -> DataFrame:
     """Every row with its whitened vector, one value per component, in ``output_col``; null if it isn't usable.
 
-    All other columns are kept, except that the new one replaces its namesake. No rows give none.
+    All other columns are kept, even two of one name, except that the new one replaces its namesakes in any
+    letter case. No rows give none.
     """
     projection = model.components.T / np.sqrt(model.variances)
     shared = vectors.sparkSession.sparkContext.broadcast((model.moments.mean, projection))
-    kept = [name for name in vectors.columns if name != output_col]
     # Columns pass through the tasks under plain names, since Arrow batches can't take every name that Spark can.
-    plain = {name: f"column_{place}" for place, name in enumerate(vectors.columns)}
-    numbered, source = vectors.toDF(*plain.values()), plain[vector_col]
+    names = {f"column_{place}": name for place, name in enumerate(vectors.columns)}
+    kept = {plain: name for plain, name in names.items() if name.lower() != output_col.lower()}
+    numbered, source = vectors.toDF(*names), vectors.columns.index(vector_col)
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mean, weights = shared.value
@@ -119,7 +138,33 @@ def whiten(
             yield batch.append_column("whitened", as_vectors((matrix - mean) @ weights, places, len(batch)))
 
     projected = numbered.mapInArrow(project, StructType([*numbered.schema]).add("whitened", ArrayType(DoubleType())))
-    return projected.select(*(plain[name] for name in kept), "whitened").toDF(*kept, output_col)
+    return projected.select(*kept, "whitened").toDF(*kept.values(), output_col)
+
+
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write a model into the new Parquet folder ``path``, so that later vectors can be brought into the same space."""
+    moments, width = model.moments, len(model.moments.mean)
+    unused = [None] * (width - len(model.variances))
+    columns = {
+        "place": range(width),
+        "count": [moments.count] * width,
+        "total": moments.totals,
+        "mean": moments.mean,
+        "variance": [*model.variances, *unused],
+        "scatter": list(moments.scatter),
+        "component": [*model.components, *unused],
+    }
+    spark.createDataFrame(pa.table(columns, schema=_SAVED)).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that :func:`save_whitening` wrote, bit for bit."""
+    saved = spark.read.parquet(path).toArrow().sort_by("place")
+    totals, mean, variances = (saved[name].drop_null().to_numpy() for name in ("total", "mean", "variance"))
+    scatter, components = (saved[name].combine_chunks().flatten().to_numpy() for name in ("scatter", "component"))
+    count, width = saved["count"][0].as_py() if len(saved) else 0, len(saved)
+    moments = Moments(count, totals, mean, scatter.reshape(width, width))
+    return Whitening(moments, variances, components.reshape(len(variances), width))
 
 
 def identity_error(whitened: DataFrame, components: int, vector_col: str = "whitened") -> float:
