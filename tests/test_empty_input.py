@@ -7,7 +7,7 @@ from tickloom.catalog import QUERIES
 from tickloom.plans.models.training import NotEnoughExamples
 from tickloom.schemas import INPUT_TABLES
 
-NEED_EXAMPLES = ("return_model_train", "cold_start_bootstrap", "tree_model_rollout")
+NEED_EXAMPLES = ("return_model_train", "cold_start_bootstrap", "tree_model_rollout", "model_challenge")
 FIXED_ROWS = {"feature_scaler_stats": 5, "history_inventory": 3, "news_filtered_views": 4, "run_status_report": 3}
 
 

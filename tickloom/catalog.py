@@ -34,10 +34,12 @@ from tickloom.plans.market.prices import (
 from tickloom.plans.market.quality import asset_coverage, history_gap_report, market_tick_validation
 from tickloom.plans.market.quarantine import failed_fetch_quarantine
 from tickloom.plans.market.recent import market_kpi_snapshot, price_history_window
+from tickloom.plans.models.attribution import prediction_attribution
 from tickloom.plans.models.drift import feature_drift_report
 from tickloom.plans.models.forecast import recursive_return_forecast
 from tickloom.plans.models.input_check import model_contract_check
 from tickloom.plans.models.predictions import history_rescoring, live_prediction_run, prediction_history_compact
+from tickloom.plans.models.promotion import model_challenge
 from tickloom.plans.models.scoring import all_bundles_scoring, point_in_time_scoring
 from tickloom.plans.models.training import per_asset_ridge_models, return_model_train, ridge_time_split_fit
 from tickloom.plans.models.trees import tree_model_rollout
@@ -139,6 +141,8 @@ QUERIES = {
         ridge_time_split_fit,
         per_asset_ridge_models,
         tree_model_rollout,
+        model_challenge,
+        prediction_attribution,
         ridge_penalty_search,
         walk_forward_backtest,
         news_report,

@@ -25,9 +25,11 @@ from tickloom.plans.market.exposure import report_exposure
 from tickloom.plans.market.ingest import ingest_snapshots
 from tickloom.plans.market.quality import validate_ticks
 from tickloom.plans.market.quarantine import quarantine_payloads
+from tickloom.plans.models.attribution import explain_predictions
 from tickloom.plans.models.external import score_feature_table
 from tickloom.plans.models.input_check import check_feature_table
 from tickloom.plans.models.predictions import compact_predictions, predict, rescore_history
+from tickloom.plans.models.promotion import challenge_model, restore_model
 from tickloom.plans.models.scoring import compare_bundles
 from tickloom.plans.models.training import NotEnoughExamples, Training, train_asset_models, train_model
 from tickloom.plans.models.trees import roll_out_trees, train_tree_model
@@ -76,10 +78,13 @@ JOBS = (
     train_model,
     train_tree_model,
     roll_out_trees,
+    challenge_model,
+    restore_model,
     train_asset_models,
     train_direction_model,
     check_feature_table,
     predict,
+    explain_predictions,
     score_feature_table,
     compare_bundles,
     rescore_history,

@@ -105,20 +105,36 @@ def save_bundle(folder: Location, model: Model, name: str, target: str, metrics:
         parameters = {"pipeline_path": save_stages(model.stages, folder.parent())}
     else:
         parameters = {"coefficients": model.weights, "intercept": model.intercept}
-    saved = folder.names()
-    bundle_id = int(saved[-1].removesuffix(".json")) + 1 if saved else 1
-    (folder / f"{bundle_id:010d}.json").publish_json(
-        {
-            "bundle_id": bundle_id,
-            "model_name": name,
-            "target": target,
-            "features": model.inputs,
-            "scaler": {"means": model.means, "scales": model.scales},
-            **parameters,
-            "test_metrics": dict(metrics),
-            "saved_at": utc_now_text(),
-        }
-    )
+    content = {
+        "model_name": name,
+        "target": target,
+        "features": model.inputs,
+        "scaler": {"means": model.means, "scales": model.scales},
+        **parameters,
+        "test_metrics": dict(metrics),
+    }
+    return _publish_next(folder, content)
+
+
+def save_again(folder: Location, bundle_id: int) -> int:
+    """Save a copy of a bundle as the next one in its ``folder``, and return its id. The two share any pipeline."""
+    if not _bundle_file(folder, bundle_id).exists():
+        raise FileNotFoundError(f"There is no bundle {bundle_id} in {folder}.")
+    return _publish_next(folder, _bundle_file(folder, bundle_id).read_json())
+
+
+def saved_ids(folder: Location) -> list[int]:
+    """The ids of the bundles in ``folder``, oldest first."""
+    return [int(name.removesuffix(".json")) for name in folder.names()]
+
+
+def _bundle_file(folder: Location, bundle_id: int) -> Location:
+    return folder / f"{bundle_id:010d}.json"
+
+
+def _publish_next(folder: Location, content: dict) -> int:
+    bundle_id = max(saved_ids(folder), default=0) + 1
+    _bundle_file(folder, bundle_id).publish_json(content | {"bundle_id": bundle_id, "saved_at": utc_now_text()})
     return bundle_id
 
 

@@ -73,6 +73,19 @@ def fit_trees(
     return FittedPipeline(list(MODEL_INPUTS), means, scales, fitted)
 
 
+def fit_and_test_trees(examples: DataFrame, trees: int, depth: int, step: float) -> Training:
+    """Fit trees to the older four fifths of the examples and measure them on the rest, without saving anything."""
+    split = time_split(examples)
+    if split.examples < MIN_EXAMPLES:
+        raise NotEnoughExamples(split.examples)
+    model = fit_trees(examples.where(~split.is_test), trees, depth, step)
+    tested = model.with_prediction(examples.where(split.is_test), "yhat", zero_filled)
+    [errors] = tested.agg(*error_metrics("yhat", TARGET, "mae", "rmse", "r2"), F.count("*").alias("n_test")).collect()
+    metrics = errors.asDict() | {"n_train": split.examples - errors.n_test}
+    labelled = examples.withColumn("split", F.when(split.is_test, "test").otherwise("train"))
+    return Training(model, metrics, labelled, split.cut)
+
+
 def train_tree_model(
     spark: SparkSession,
     history_dir: str,
@@ -85,19 +98,11 @@ def train_tree_model(
 
     Raises :class:`NotEnoughExamples`, and saves nothing, if the history is too short.
     """
-    examples = stored_examples(spark, history_dir)
-    split = time_split(examples)
-    if split.examples < MIN_EXAMPLES:
-        raise NotEnoughExamples(split.examples)
-    model = fit_trees(examples.where(~split.is_test), trees, depth, step)
-    tested = model.with_prediction(examples.where(split.is_test), "yhat", zero_filled)
-    [errors] = tested.agg(*error_metrics("yhat", TARGET, "mae", "rmse", "r2"), F.count("*").alias("n_test")).collect()
-    metrics = errors.asDict() | {"n_train": split.examples - errors.n_test}
+    training = fit_and_test_trees(stored_examples(spark, history_dir), trees, depth, step)
     workspace = Workspace(spark, model_dir)
-    bundle_id = save_bundle(workspace.bundles, model, MODEL_NAME, TARGET, metrics)
-    workspace.record_status("train", bundle_id=bundle_id, model_name=MODEL_NAME, **metrics)
-    labelled = examples.withColumn("split", F.when(split.is_test, "test").otherwise("train"))
-    return Training(model, metrics, labelled, split.cut)
+    bundle_id = save_bundle(workspace.bundles, training.model, MODEL_NAME, TARGET, training.metrics)
+    workspace.record_status("train", bundle_id=bundle_id, model_name=MODEL_NAME, **training.metrics)
+    return training
 
 
 def roll_out_trees(
