@@ -43,7 +43,8 @@ def test_a_single_hour_is_no_evidence(spark):
 
 
 def test_better_trees_are_promoted_and_equal_ones_are_not(spark, tmp_path):
-    flat = PRICE_MODEL | {"bundle_id": 7, "coefficients": [0.0]}
+    # This model reads a feature that only serving builds.
+    flat = PRICE_MODEL | {"bundle_id": 7, "features": ["vol_24"], "coefficients": [0.0]}
     data_dir = write_tables(tmp_path / "in", market_ticks=rebounding_ticks(), model_bundles=[flat])
     first, again = (challenge_model(spark, data_dir, str(tmp_path), **ONE_TREE) for _ in range(2))
     assert (first["promoted"], first["bundle_id"], first["hours"]) == (True, 1, 78) and first["evidence"] > 2

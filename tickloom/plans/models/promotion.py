@@ -1,9 +1,9 @@
 """Changing the model in use safely: a new one has to beat it first, and any earlier one can be brought back.
 
-Both models predict the newest fifth of the history, which the challenger has never seen. Assets move together, so
-a thousand of them in one hour are not a thousand proofs. The squared errors are therefore averaged by hour, and
-the *evidence* is the t statistic of the hourly differences. A model in use that was trained on those
-hours has an advantage, which errs towards keeping it.
+Both models predict the hours after the challenger's training examples, from the hourly features that they are
+served in live use. Assets move together, so a thousand of them in one hour are not a thousand proofs. The squared
+errors are therefore averaged by hour, and the *evidence* is the t statistic of the hourly differences. A model in
+use that was trained on those hours has an advantage, which errs towards keeping it.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.times import floor_hour
 from tickloom.operators.ridge import LinearModel
+from tickloom.operators.series import in_time_order
 from tickloom.plans.features.definitions import TARGET
+from tickloom.plans.features.serving import feature_history
 from tickloom.plans.models.bundles import Model, current_bundle, save_again, save_bundle, saved_ids
 from tickloom.plans.models.scoring import zero_filled
 from tickloom.plans.models.training import stored_examples
 from tickloom.plans.models.trees import DEFAULT_DEPTH, DEFAULT_STEP, DEFAULT_TREES, MODEL_NAME, fit_and_test_trees
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import load_or_empty
+from tickloom.sources.tables import load, load_or_empty
 from tickloom.sources.workspace import Workspace
 
 DEFAULT_EVIDENCE = 2.0
@@ -66,7 +68,9 @@ def challenge_model(
     model_dir = output_dir if workspace.bundles.names() else data_dir
     in_use = current_bundle(load_or_empty(spark, model_dir, "model_bundles"))
     training = fit_and_test_trees(stored_examples(spark, data_dir), trees, depth, step)
-    held_out = training.examples.where(F.col("split") == "test")
+    served = feature_history(load(spark, data_dir, "market_ticks"))
+    outcomes = served.withColumn(TARGET, F.lead("return_1h").over(in_time_order()))
+    held_out = outcomes.where(F.col("ts_utc") > F.lit(training.cut))
     errors = hourly_errors(held_out, in_use.model if in_use.applicable else _ALWAYS_ZERO, training.model)
     figures = weigh_gains(workspace.publish("model_challenge", errors, order=["hour"]))
 
