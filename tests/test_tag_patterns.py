@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -11,11 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import column, frame, plan_of, records, write_tables
+from tests.support import settings as settings_of
 from tests.test_jobs import feed
-from tickloom.functions.regex_literals import required_literals
+from tickloom.functions.regex_literals import required_literals, required_together
 from tickloom.plans.news.ingest import ingest_feeds
 from tickloom.plans.news.patterns import PatternIndex
 from tickloom.plans.news.revision import retag_news, retagged_news
+from tickloom.session import BROADCAST_BYTES
 from tickloom.sources.workspace import Workspace
 
 LITERALS = {
@@ -56,6 +59,19 @@ def assert_tags_as_by_brute_force(spark, rules: list[dict], texts: list[str]) ->
     assert not re.search("CartesianProduct|NestedLoop", plan_of(tagged))
 
 
+def shuffled_bytes(result) -> int:
+    """What the shuffles of a computed result held, before compression."""
+    total, pending = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+    return total
+
+
 @pytest.mark.parametrize("pattern", LITERALS)
 def test_required_literals(pattern):
     assert required_literals(pattern) == LITERALS[pattern]
@@ -67,6 +83,37 @@ def test_no_match_lacks_a_required_literal(pattern, text):
     assert not re.search(pattern, text, re.IGNORECASE) or any(one in text for one in required_literals(pattern))
 
 
+def test_each_branch_names_all_its_literals():
+    assert required_together(r"(?:ab|c) network|x-token(?:s)?") == [("network",), ("token", "x")]
+    assert required_together(r"a (?:long-one|other)(?!not)") == [("long", "one", "a"), ("other", "a")]
+
+
+@settings(deadline=None, database=None, max_examples=1000)
+@given(PATTERNS, st.text("ab1. ", max_size=8))
+def test_every_match_holds_all_literals_of_a_branch(pattern, text):
+    is_possible = any(all(one in text for one in literals) for literals in required_together(pattern))
+    assert is_possible or not re.search(pattern, text, re.IGNORECASE)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10000000", "20000"], ids=["index_broadcast", "index_joined"])
+def test_texts_shuffle_nothing_for_rules_that_only_resemble_their_words(spark, broadcast_limit):
+    names = ["".join(letters) for letters in product("ab", repeat=9)]
+    patterns = [rf"\b{name}\b" for name in names] + [rf"\bq{n}-network\b" for n in range(300)]
+    text = " ".join(["network", names[7], *("".join(letters) for letters in product("ab", repeat=4))])
+    items = frame(spark, "feed_entries", [{"entry_id": n, "title": text} for n in range(1000)])
+    with settings_of(spark, {BROADCAST_BYTES: broadcast_limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        index = PatternIndex(frame(spark, "tag_patterns", ordered(patterns)))
+        tagged = index.match(items, F.col("title"), ["entry_id"])
+        assert [(row.rule_id, row.assets_matched) for row in tagged.collect()] == [(7, 1)] * 1000
+    assert 0 < shuffled_bytes(tagged) < 1000 * 2000
+
+
+def test_literals_of_any_length_are_found_anywhere_in_long_words(spark):
+    literal = "abcdefghijklmnopqrstuvw"
+    rules = ordered([literal[-length:] for length in range(len(literal), 0, -1)])
+    assert_tags_as_by_brute_force(spark, rules, ["𝐚" * n + literal[n % 3 :] + "x" * (n % 2) for n in range(150)])
+
+
 def test_thousands_of_rules(spark):
     draw = random.Random(1)
     words = ["".join(draw.choices("abcdeé", k=draw.randint(1, 7))) for _ in range(3000)]

@@ -1,8 +1,10 @@
 """Tying news to assets by an ordered table of regular expressions: ``rule_id``, ``crypto`` and ``pattern``.
 
-Trying thousands of patterns on every text would multiply the two tables. Instead each pattern is filed
-under a fragment of each literal that it can't match without. A text looks up its own fragments, and tries
-only the patterns filed there. A pattern without such a literal, like ``[0-9]+``, is tried on every text.
+Trying thousands of patterns on every text would multiply the two tables. Instead each branch of a pattern is
+filed under a *fragment* that it can't match without: a whole literal, or twelve characters of a longer one, which
+few other patterns share. A text looks up its own fragments and tries only the patterns filed there, so it meets
+no more of them as rules about other things are added. A pattern without a literal, like ``[0-9]+``, is tried on
+every text.
 
 Patterns have Java's syntax. They are searched for in the lower-cased text, with ASCII case ignored, and
 word characters are Unicode letters, digits and the underscore.
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import regex_literals
 from tickloom.functions.columns import settled
 from tickloom.functions.text import GENERAL
+from tickloom.operators.bloom import probably_among
 from tickloom.operators.ranking import first_per_key
 from tickloom.operators.skew import Lookup
 from tickloom.sources.scratch import materialize
@@ -28,7 +31,12 @@ from tickloom.sources.scratch import materialize
 # The one helper that runs in tasks travels with them, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(regex_literals)
 
-_FRAGMENT_LENGTH = 4
+_FRAGMENT_LENGTH = 12
+# Among fragments that at most this many branches share, the longest is taken, since fewer texts hold it.
+_FEW_BRANCHES = 4
+# Words, long ones as overlapping pieces, because taking a substring costs time in proportion to its position.
+_PIECE_STEP = 64
+_PIECE = rf"(?=([^\p{{Punct}}\s]{{1,{_PIECE_STEP + _FRAGMENT_LENGTH - 1}}}))[^\p{{Punct}}\s]{{1,{_PIECE_STEP}}}"
 _FLAGS = "(?iU-u)"
 
 
@@ -38,14 +46,8 @@ class PatternIndex:
     def __init__(self, rules: DataFrame) -> None:
         rules = rules.select(F.col("rule_id").cast("long"), "crypto", "pattern")
         _check(rules)
-        fragments = F.array_distinct(_fragments(F.col("literal"), ".", _FRAGMENT_LENGTH))
-        choices = materialize(_with_literals(rules)).withColumn("fragment", F.explode_outer(fragments))
-        choices = choices.withColumn("fragment", F.coalesce("fragment", "literal"))
-        counted = choices.join(choices.groupBy("fragment").count(), "fragment")
-        rarest = first_per_key(counted, ["rule_id", "crypto", "pattern", "literal"], ["count", "fragment"])
-        entry = F.struct("literal", F.struct("rule_id", "crypto", "pattern").alias("rule"))
-        filed = materialize(rarest.groupBy("fragment").agg(F.collect_list(entry).alias("_filed")))
-        self._lengths = [length for (length,) in filed.select(F.length("fragment")).distinct().collect()] or [0]
+        filed = materialize(_filed(materialize(_with_literals(rules))))
+        self._counts_by_length = dict(filed.groupBy(F.length("fragment")).count().collect())
         self._filed = Lookup(filed, ["fragment"])
 
     def match(self, items: DataFrame, text: Column, identity: Sequence[str]) -> DataFrame:
@@ -55,12 +57,8 @@ class PatternIndex:
         match. Without one, ``crypto`` is ``ALL``. ``assets_matched`` counts the assets of all rules that match.
         """
         texts, text = items.withColumn("_text", F.lower(text)), F.col("_text")
-        fragments = F.concat(*(_fragments(text, r"[^\p{Punct}\s]", length) for length in self._lengths))
-        looked_up = texts.select(*identity, F.explode(F.array_distinct(fragments)).alias("fragment"))
-        found = self._filed.attach(looked_up, spread_by=identity)
-        candidates = found.groupBy(*identity).agg(F.flatten(F.collect_list("_filed")).alias("_filed"))
-
-        possible = F.array_distinct(F.filter("_filed", lambda entry: text.contains(entry["literal"]))["rule"])
+        candidates = self._candidates(texts, identity)
+        possible = F.array_distinct(F.filter("_filed", lambda entry: _holds_all(text, entry["literals"]))["rule"])
         matching = F.filter(possible, lambda rule: F.regexp_like(text, rule["pattern"]))
         first = F.array_min("_rules")
         verdict = {
@@ -76,10 +74,42 @@ class PatternIndex:
         """Add the verdict on the title and summary of cleaned feed items."""
         return self.match(items, F.concat("title", F.lit(" "), "summary"), identity)
 
+    def _candidates(self, texts: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """For each text that holds a fragment of the index, all that is ``_filed`` under its fragments."""
+        pieces = F.array_union(F.regexp_extract_all("_text", F.lit(_PIECE), 1), F.lit([""]))
+        size = F.length("_piece")
+        fragments = (
+            texts.select(*identity, F.explode(pieces).alias("_piece"))
+            .withColumn("_length", F.explode(F.lit(sorted(self._counts_by_length) or [0])))
+            .where(F.col("_length").between(F.least(size, F.lit(1)), size))
+        )
+        fragments = _with_fragments(fragments, "_piece", F.col("_length")).select(*identity, "fragment")
+        if not self._filed.small:
+            # Hardly any fragment of a text is in the index, and the others needn't be shuffled to find that out.
+            fragments = probably_among(fragments, "fragment", self._filed.table, sum(self._counts_by_length.values()))
+        found = self._filed.attach(fragments, spread_by=identity)
+        return found.groupBy(*identity).agg(F.flatten(F.collect_set("_filed")).alias("_filed"))
+
+
+def _filed(branches: DataFrame) -> DataFrame:
+    """One row per ``fragment``, with the branches that are ``_filed`` under it because they have no rarer one."""
+    literals = branches.withColumn("literal", F.explode("literals"))
+    choices = _with_fragments(literals, "literal", F.least(F.length("literal"), F.lit(_FRAGMENT_LENGTH)))
+    shared = choices.groupBy("fragment").count().where(F.col("count") > _FEW_BRANCHES)
+    order = [F.asc_nulls_first("count"), F.length("fragment").desc(), "fragment"]
+    rarest = first_per_key(choices.join(shared, "fragment", "left"), branches.columns, order)
+    entry = F.struct("literals", F.struct("rule_id", "crypto", "pattern").alias("rule"))
+    return rarest.groupBy("fragment").agg(F.collect_list(entry).alias("_filed"))
+
+
+def _with_fragments(rows: DataFrame, text: str, length: Column) -> DataFrame:
+    """One row for each ``fragment`` of that length in a text that is no shorter, overlapping ones too."""
+    starts = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - length + 1)))
+    return starts.withColumn("fragment", F.col(text).substr(F.col("_start"), length)).drop("_start")
+
 
-def _fragments(text: Column, character: str, length: int) -> Column:
-    """All stretches of so many such characters, overlapping ones too."""
-    return F.regexp_extract_all(text, F.lit(f"(?=({character}{{{length}}}))"), 1) if length else F.lit([""])
+def _holds_all(text: Column, literals: Column) -> Column:
+    return F.forall(literals, lambda literal: text.contains(literal))
 
 
 def _check(rules: DataFrame) -> None:
@@ -97,15 +127,15 @@ def _check(rules: DataFrame) -> None:
 
 
 def _with_literals(rules: DataFrame) -> DataFrame:
-    """One row per rule and required ``literal``, with the pattern as it is to be run."""
-    flags, required, spelled_out = _FLAGS, regex_literals.required_literals, regex_literals.with_plain_boundaries
+    """One row per branch of a rule, with the ``literals`` that it requires and the pattern as it is to be run."""
+    flags, required, spelled_out = _FLAGS, regex_literals.required_together, regex_literals.with_plain_boundaries
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             patterns, kind = batch["pattern"].to_pylist(), batch["pattern"].type
             runnable = pa.array([flags + spelled_out(pattern) for pattern in patterns], kind)
-            literals = pa.array([required(pattern) for pattern in patterns], pa.list_(kind))
-            yield batch.set_column(2, "pattern", runnable).append_column("literals", literals)
+            branches = pa.array([required(pattern) for pattern in patterns], pa.list_(pa.list_(kind)))
+            yield batch.set_column(2, "pattern", runnable).append_column("branches", branches)
 
-    analysed = rules.mapInArrow(read, "rule_id long, crypto string, pattern string, literals array<string>")
-    return analysed.select("rule_id", "crypto", "pattern", F.explode("literals").alias("literal"))
+    analysed = rules.mapInArrow(read, "rule_id long, crypto string, pattern string, branches array<array<string>>")
+    return analysed.select("rule_id", "crypto", "pattern", F.explode("branches").alias("literals"))
