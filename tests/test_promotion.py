@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import at, records, write_tables
 from tests.test_jobs import PRICE_MODEL
-from tests.test_tree_models import rebounding_ticks
+from tests.test_tree_models import boosting_in_small_tasks, rebounding_ticks
 from tickloom.operators.frames import local_frame
 from tickloom.operators.ridge import LinearModel
 from tickloom.plans.models.bundles import current_bundle, save_bundle
@@ -59,6 +59,14 @@ def test_too_little_evidence_keeps_any_usable_model(spark, tmp_path, bundles, pr
     assert bool(Workspace(spark, str(tmp_path)).bundles.names()) == promoted
 
 
+def test_a_challenger_learns_from_all_examples_in_tasks_of_bounded_size(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", market_ticks=rebounding_ticks())
+    with boosting_in_small_tasks(spark) as sizes:
+        status = challenge_model(spark, data_dir, str(tmp_path), **ONE_TREE)
+    assert sum(sizes) == 315 and max(sizes) < 75
+    assert status["hours"] == 78 and status["evidence"] > 2
+
+
 def test_a_restored_model_is_in_use_and_the_record_stays(spark, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError, match="no earlier bundle"):

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 import shutil
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, column, frame, records, tick, write_tables
+from tests.support import assert_same_rows, at, column, frame, records, settings, tick, write_tables
 from tests.test_jobs import PRICE_MODEL, response
 from tests.test_streaming import drain
 from tickloom.plans.features.examples import MODEL_INPUTS
@@ -21,6 +25,7 @@ from tickloom.plans.models.forecast import forecast
 from tickloom.plans.models.scoring import score, score_as_of, score_with_all
 from tickloom.plans.models.training import NotEnoughExamples
 from tickloom.plans.models.trees import roll_out_trees, train_tree_model
+from tickloom.session import SLICE_ROWS
 from tickloom.sources.tables import load
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.predictions import start_live_predictions
@@ -40,6 +45,19 @@ def rebounding_ticks() -> list[dict]:
     return ticks
 
 
+@contextmanager
+def boosting_in_small_tasks(spark) -> Iterator[list[int]]:
+    """Allow a task about 50 examples, and note how many each task of the boosting is given."""
+    sizes, fit = [], GBTRegressor.fit
+
+    def watched(estimator, examples):
+        sizes.extend(column(examples.groupBy(F.spark_partition_id()).count(), "count"))
+        return fit(estimator, examples)
+
+    with settings(spark, {SLICE_ROWS: "10"}), mock.patch.object(GBTRegressor, "fit", watched):
+        yield sizes
+
+
 @pytest.fixture(scope="module")
 def rollout(spark, tmp_path_factory):
     """The input folder, a copy of the output folder under another name, and the model as it was before saving."""

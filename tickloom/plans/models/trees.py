@@ -6,6 +6,8 @@ bundle is the one in use, and every batch job and stream scores with it as with
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -25,7 +27,7 @@ from tickloom.plans.models.pipelines import FittedPipeline
 from tickloom.plans.models.predictions import predict
 from tickloom.plans.models.scoring import score, zero_filled
 from tickloom.plans.models.training import DEFAULT_SEED, MIN_EXAMPLES, NotEnoughExamples, Training, stored_examples
-from tickloom.session import run_together
+from tickloom.session import run_together, slice_rows
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import load
 from tickloom.sources.workspace import Workspace
@@ -39,6 +41,9 @@ DEFAULT_STEP = 0.15
 _SMALLEST_LEAF_SHARE = 0.01
 _SMALLEST_LEAF = 5
 
+# Boosting caches about 300 bytes per example, as one block per task, and reads them for every level of every tree.
+_SLICES_PER_TASK = 5
+
 # A tree tests one column at a time. These say what prices and averages say together, for an asset of any price.
 _RATIOS = {
     "above_ma_3": "try_divide(price_usd, ma_3) - 1",
@@ -67,12 +72,29 @@ def fit_trees(
         ),
     ]
     fitted, stats = run_together(
-        examples.sparkSession, lambda: Pipeline(stages=stages).fit(examples), scaler_stats(examples).collect
+        examples.sparkSession,
+        lambda: Pipeline(stages=stages).fit(_in_bounded_tasks(examples)),
+        scaler_stats(examples).collect,
     )
     means, scales = [row.mean_value for row in stats], [row.scale_value for row in stats]
     return FittedPipeline(list(MODEL_INPUTS), means, scales, fitted)
 
 
+def _in_bounded_tasks(examples: DataFrame) -> DataFrame:
+    """All examples, dealt out anew if any task would hold too many. Spark sizes a scan by its compressed bytes.
+
+    A hash decides each one's task and its place there, so every run draws the same thresholds for the splits.
+    """
+    spark = examples.sparkSession
+    limit, cores = _SLICES_PER_TASK * slice_rows(spark), spark.sparkContext.defaultParallelism
+    [(total, fullest)] = examples.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).collect()
+    if not total or fullest <= limit:
+        return examples
+    tasks = math.ceil(total / (limit * cores)) * cores
+    hashed = examples.select(F.xxhash64(*examples.columns).alias("_hash"), *MODEL_INPUTS, TARGET)
+    return hashed.repartition(tasks, "_hash").sortWithinPartitions("_hash").drop("_hash")
+
+
 def fit_and_test_trees(examples: DataFrame, trees: int, depth: int, step: float) -> Training:
     """Fit trees to the older four fifths of the examples and measure them on the rest, without saving anything."""
     split = time_split(examples)
