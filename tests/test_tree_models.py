@@ -24,7 +24,7 @@ from tickloom.plans.models.drift import daily_drift
 from tickloom.plans.models.forecast import forecast
 from tickloom.plans.models.scoring import score, score_as_of, score_with_all
 from tickloom.plans.models.training import NotEnoughExamples
-from tickloom.plans.models.trees import roll_out_trees, train_tree_model
+from tickloom.plans.models.trees import fit_trees, roll_out_trees, train_tree_model
 from tickloom.session import SLICE_ROWS
 from tickloom.sources.tables import load
 from tickloom.sources.workspace import Workspace
@@ -114,6 +114,17 @@ def test_test_examples_do_not_influence_the_model(spark, tmp_path, rollout):
     assert_same_rows(other.with_prediction(examples, "yhat"), model.with_prediction(examples, "yhat"))
 
 
+def test_a_rollout_learns_from_all_examples_in_tasks_of_bounded_size_however_they_lie(spark, tmp_path, rollout):
+    with boosting_in_small_tasks(spark) as sizes:
+        training = roll_out_trees(spark, rollout[0], str(tmp_path), **SMALL)
+        assert sum(sizes) == training.metrics["n_train"] == 315 and max(sizes) < 75
+        examples = training.examples
+        other = fit_trees(examples.where("split = 'train'").drop("split").repartition(2), **SMALL)
+    assert training.metrics["r2"] > 0.7
+    assert_same_rows(other.with_prediction(examples, "yhat"), training.model.with_prediction(examples, "yhat"))
+    assert_same_rows(other.with_prediction(examples, "yhat"), rollout[2].model.with_prediction(examples, "yhat"))
+
+
 def test_batch_and_stream_predict_with_the_trees(spark, tmp_path, rollout, bundle):
     data_dir, model_dir, _ = rollout
     batch, streamed = Workspace(spark, model_dir), Workspace(spark, str(tmp_path))
