@@ -11,11 +11,13 @@ from unittest import mock
 
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, column, frame, records, settings, tick, write_tables
 from tests.test_jobs import PRICE_MODEL, response
 from tests.test_streaming import drain
+from tickloom.plans.features.definitions import TARGET
 from tickloom.plans.features.examples import MODEL_INPUTS
 from tickloom.plans.features.serving import feature_history
 from tickloom.plans.market.prices import hourly_closes
@@ -45,6 +47,11 @@ def rebounding_ticks() -> list[dict]:
     return ticks
 
 
+def examples_in_one_task(spark, count: int) -> DataFrame:
+    """Numbered examples, all in one partition."""
+    return spark.range(count, numPartitions=1).withColumns(dict.fromkeys([*MODEL_INPUTS, TARGET], F.col("id") % 7.0))
+
+
 @contextmanager
 def boosting_in_small_tasks(spark) -> Iterator[list[int]]:
     """Allow a task about 50 examples, and note how many each task of the boosting is given."""
@@ -125,6 +132,21 @@ def test_a_rollout_learns_from_all_examples_in_tasks_of_bounded_size_however_the
     assert_same_rows(other.with_prediction(examples, "yhat"), rollout[2].model.with_prediction(examples, "yhat"))
 
 
+def test_large_slices_do_not_lift_the_bound_on_a_boosting_task(spark):
+    with boosting_in_small_tasks(spark) as sizes, settings(spark, {SLICE_ROWS: "3000000"}):
+        fit_trees(examples_in_one_task(spark, 600_000), trees=1, depth=1)
+    assert sum(sizes) == 600_000 and max(sizes) <= 500_000
+
+
+def test_examples_are_dealt_out_only_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    # Only the hash that deals the examples out reads their ids.
+    counted = F.udf(lambda number: reads.add(1) or number, "long")
+    with settings(spark, {SLICE_ROWS: "10"}):
+        fit_trees(examples_in_one_task(spark, 300).withColumn("id", counted("id")), **SMALL)
+    assert reads.value == 300
+
+
 def test_batch_and_stream_predict_with_the_trees(spark, tmp_path, rollout, bundle):
     data_dir, model_dir, _ = rollout
     batch, streamed = Workspace(spark, model_dir), Workspace(spark, str(tmp_path))

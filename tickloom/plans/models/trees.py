@@ -7,8 +7,11 @@ bundle is the one in use, and every batch job and stream scores with it as with
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +46,7 @@ _SMALLEST_LEAF = 5
 
 # Boosting caches about 300 bytes per example, as one block per task, and reads them for every level of every tree.
 _SLICES_PER_TASK = 5
+_MOST_EXAMPLES_PER_TASK = 500_000
 
 # A tree tests one column at a time. These say what prices and averages say together, for an asset of any price.
 _RATIOS = {
@@ -71,28 +75,37 @@ def fit_trees(
             seed=DEFAULT_SEED,
         ),
     ]
-    fitted, stats = run_together(
-        examples.sparkSession,
-        lambda: Pipeline(stages=stages).fit(_in_bounded_tasks(examples)),
-        scaler_stats(examples).collect,
-    )
+
+    def boost() -> PipelineModel:
+        with _in_bounded_tasks(examples) as bounded:
+            return Pipeline(stages=stages).fit(bounded)
+
+    fitted, stats = run_together(examples.sparkSession, boost, scaler_stats(examples).collect)
     means, scales = [row.mean_value for row in stats], [row.scale_value for row in stats]
     return FittedPipeline(list(MODEL_INPUTS), means, scales, fitted)
 
 
-def _in_bounded_tasks(examples: DataFrame) -> DataFrame:
+@contextmanager
+def _in_bounded_tasks(examples: DataFrame) -> Iterator[DataFrame]:
     """All examples, dealt out anew if any task would hold too many. Spark sizes a scan by its compressed bytes.
 
     A hash decides each one's task and its place there, so every run draws the same thresholds for the splits.
     """
     spark = examples.sparkSession
-    limit, cores = _SLICES_PER_TASK * slice_rows(spark), spark.sparkContext.defaultParallelism
+    limit = min(_SLICES_PER_TASK * slice_rows(spark), _MOST_EXAMPLES_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
     [(total, fullest)] = examples.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).collect()
     if not total or fullest <= limit:
-        return examples
+        yield examples
+        return
     tasks = math.ceil(total / (limit * cores)) * cores
     hashed = examples.select(F.xxhash64(*examples.columns).alias("_hash"), *MODEL_INPUTS, TARGET)
-    return hashed.repartition(tasks, "_hash").sortWithinPartitions("_hash").drop("_hash")
+    dealt = hashed.repartition(tasks, "_hash").sortWithinPartitions("_hash").drop("_hash")
+    # The estimator plans its input twice, and each plan would run the shuffle. Memory is left to its own caches.
+    try:
+        yield dealt.persist(StorageLevel.DISK_ONLY)
+    finally:
+        dealt.unpersist()
 
 
 def fit_and_test_trees(examples: DataFrame, trees: int, depth: int, step: float) -> Training:
